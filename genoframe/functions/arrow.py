@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def list_offsets(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The n + 1 offsets that delimit the n rows of a list column once it is flattened."""
+    return np.r_[0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum()]
+
+
 def flatten_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All elements of a list column, and the n + 1 offsets that delimit its n rows."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), np.r_[0, lengths.cumsum()]
+    """All elements of a list column, and its `list_offsets`."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), list_offsets(lists)
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -25,6 +29,12 @@ def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def replace_elements(lists: pa.Array, replacements: pa.Array) -> pa.ListArray:
+    """The lists with their flattened elements replaced, and dropped where that gives null."""
+    n_kept = np.r_[0, replacements.is_valid().to_numpy(zero_copy_only=False).cumsum()]
+    return to_lists(replacements.drop_null().to_numpy(), n_kept[list_offsets(lists)])
+
+
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A list column with one matrix row in each list."""
     n_rows, width = matrix.shape

@@ -33,9 +33,9 @@ def is_homozygous_reference(genotype: Column | str) -> Column:
     return ~is_nonzero(genotype)
 
 
-def alleles_from(genotype: Column | str, lowest: int) -> Column:
-    """The number of alleles numbered `lowest` or higher: 0 counts called alleles, 1 alternates."""
-    return list_length(F.filter(genotype, lambda allele: allele >= lowest))
+def dosage(genotype: Column | str) -> Column:
+    """The number of alternate alleles; null unless the genotype is complete."""
+    return F.when(is_complete(genotype), F.size(F.array_remove(genotype, 0)))
 
 
 def genotype_calls() -> Column:

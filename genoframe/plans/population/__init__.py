@@ -1,0 +1 @@
+"""Plans for sample similarity, population structure and relatedness."""

@@ -15,6 +15,7 @@ from genoframe.operators import alignments, bases, tumor_normal
 from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules
 from genoframe.operators.copy_number import DEFAULT_SEGMENT_RULES, SegmentRules, segment_copy_number
 from genoframe.operators.regions import Region
+from genoframe.plans.defaults import DIFF_REGION
 from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_difference_lines
@@ -29,8 +30,6 @@ _DIFFERENCE = (
     "tumor_depth",
 )
 
-DEFAULT_DIFF_REGION = Region("1", 100_000_000, 101_000_000)
-
 
 def base_frequencies(
     spark: SparkSession,
@@ -73,7 +72,7 @@ def tumor_normal_diff(
     data_dir: str,
     *,
     pairs: dict[str, str] | None = None,
-    region: Region = DEFAULT_DIFF_REGION,
+    region: Region = DIFF_REGION,
     rules: CallingRules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from genoframe.operators.depth import TRACK
 from genoframe.operators.groups import for_each
 from genoframe.operators.intervals import each_position, range_length
 from genoframe.operators.regions import Region, read_regions
+from genoframe.plans.defaults import REPORT_CONTIG
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_depth_lines
@@ -20,7 +21,7 @@ SUFFICIENT_DEPTH = 10
 
 
 def coverage_report(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), contig: str = "21"
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), contig: str = REPORT_CONTIG
 ) -> DataFrame:
     """Give each listed set's mean coverage of one chromosome: its bases over the chromosome's.
 
@@ -43,7 +44,7 @@ def depth_report(
     data_dir: str,
     *,
     sets: Sequence[str] = (),
-    contig: str = "21",
+    contig: str = REPORT_CONTIG,
     output: str | None = None,
 ) -> DataFrame:
     """Write each set's per-base depth along one chromosome as ordered text, and read it back.

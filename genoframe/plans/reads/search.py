@@ -9,11 +9,9 @@ from genoframe.functions.reads import MIN_MAPPING_QUALITY, is_mapped, is_well_ma
 from genoframe.operators import pileups
 from genoframe.operators.depth import TRACK
 from genoframe.operators.regions import Locus, reads_in_regions
+from genoframe.plans.defaults import CORIANDER_SNP
 from genoframe.sources.tables import Tables
 
-# The SNP near the olfactory gene OR10A2 that makes coriander taste of soap.
-CORIANDER_SNP = Locus("11", 6_889_648)
-
 
 def reads_region_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the reads that start in one of their set's scan regions. Repeated rows stay."""

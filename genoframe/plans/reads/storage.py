@@ -9,7 +9,8 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.reads import has_unknown_operation
 from genoframe.session import run_together
-from genoframe.sources.deliveries import Backlog
+from genoframe.sources import schemas
+from genoframe.sources.deliveries import Backlog, delivery_name
 from genoframe.sources.folders import new_folder, written
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.tables import Tables
@@ -58,9 +59,11 @@ def depth_store_merge(
     """
     output = output or new_folder(spark, "depth-store")
     store = DepthStore(spark, output)
-    backlog = Backlog.of(Tables(spark, data_dir), "aligned_reads", n_deliveries, f"{output}/landing")
+    tables, landing = Tables(spark, data_dir), f"{output}/landing"
+    backlog = Backlog.of(tables, "aligned_reads", n_deliveries, landing, schemas.PLACED_READS)
     applied = set(store.deliveries())
-    for name, delivered in backlog.deliveries().items():
+    for delivered in backlog.deliveries():
+        name = delivery_name(delivered)
         if name not in applied:
             store.merge(name, flatten_reads(delivered))
             log.info("Applied delivery %s", name)

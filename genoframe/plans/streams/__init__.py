@@ -1,0 +1 @@
+"""Plans that run the streaming jobs over the backlog of a delivered table."""

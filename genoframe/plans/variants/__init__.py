@@ -1,0 +1 @@
+"""Plans over variant records: search, cohort matching, genotypes and storage."""

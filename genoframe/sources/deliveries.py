@@ -1,17 +1,26 @@
-"""Backfills: taking in a table that exists already as a series of deliveries."""
+"""Deliveries of files, and backfills that take in an existing table as a series of them."""
 
 import math
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genoframe.sources.folders import Folder
 from genoframe.sources.tables import Tables
 
 
+def delivery_name(table: DataFrame) -> str:
+    """A name for the files behind a scan, which changes if one is added, dropped or rewritten."""
+    files = table.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    digest = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    return f"files-{digest or 'none'}"
+
+
 @dataclass(frozen=True)
 class Backlog:
     """A folder of Parquet files to be worked through, `files_per_delivery` at a time."""
@@ -22,29 +31,27 @@ class Backlog:
 
     @classmethod
     def of(
-        cls, tables: Tables, name: str, n_deliveries: int, landing: str, schema: str | None = None
+        cls, tables: Tables, name: str, n_deliveries: int, landing: str, needed: str
     ) -> "Backlog":
-        """Divide a table, or the fields of it in `schema`, into at least `n_deliveries`.
+        """Divide a table into `n_deliveries` or slightly more, as far as it has the rows.
 
-        A table of enough files is read where it lies. Any other is first cut into files under
-        `landing`, which a restarted run finds and uses again.
+        A table of enough files is read where it lies. Of any other, the fields in the schema
+        `needed` are first cut into files under `landing`, which a restarted run uses again.
         """
         if n_deliveries < 1:
             raise ValueError(f"n_deliveries must be positive, got {n_deliveries}")
-        reader = tables.spark.read.schema(schema or tables[name].schema)
-        path = tables.path(name)
-        table = reader.parquet(path)
+        spark, path, table = tables.spark, tables.path(name), tables[name]
         if len(table.inputFiles()) < max(n_deliveries, 2):
-            path = _cut_into_files(table, Folder(tables.spark, landing), n_deliveries)
-            table = reader.parquet(path)
-        return cls(path, table, _share(len(table.inputFiles()), n_deliveries))
+            fields = spark.read.schema(needed).parquet(path)
+            path = _cut_into_files(fields, Folder(spark, landing), n_deliveries)
+            table = spark.read.schema(table.schema).parquet(path)
+        return cls(path, table, _group_size(len(table.inputFiles()), n_deliveries))
 
-    def deliveries(self) -> dict[str, DataFrame]:
-        """Each delivery under a name that is the same in every run over the same files."""
+    def deliveries(self) -> list[DataFrame]:
+        """The deliveries, which are the same in every run over the same files."""
         files, step = sorted(map(unquote, self.table.inputFiles())), self.files_per_delivery
-        groups = (files[first : first + step] for first in range(0, len(files), step))
         reader = self.table.sparkSession.read.schema(self.table.schema)
-        return {_name_of(group): reader.parquet(*group) for group in groups}
+        return [reader.parquet(*files[at : at + step]) for at in range(0, len(files), step)]
 
     def stream(self) -> DataFrame:
         """The deliveries as the batches of a stream, followed by any files that land later."""
@@ -52,21 +59,17 @@ class Backlog:
         return reader.option("maxFilesPerTrigger", self.files_per_delivery).parquet(self.path)
 
 
-def _share(n_items: int, n_groups: int) -> int:
-    """A group size that cuts the items into even groups, and into no fewer than `n_groups`."""
+def _group_size(n_items: int, n_groups: int) -> int:
+    """A size that cuts the items into even groups, and into no fewer than `n_groups`."""
     even = max(1, math.ceil(n_items / n_groups))
     return even if math.ceil(n_items / even) >= n_groups else max(1, even - 1)
 
 
-def _name_of(files: Sequence[str]) -> str:
-    return f"files-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(files)).hex}"
-
-
 def _cut_into_files(table: DataFrame, landing: Folder, n_files: int) -> str:
     ready = landing / "ready"
     if not ready.exists():
         staging = landing / f"_staging-{uuid.uuid4().hex}"
-        rows_per_file = _share(table.count(), n_files)
+        rows_per_file = _group_size(table.count(), n_files)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
         staging.move_to(ready)
     return ready.path

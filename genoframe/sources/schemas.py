@@ -30,6 +30,16 @@ ALIGNED_READS = f"""
     alignment struct<position {POSITION}, mapping_quality int, cigar {CIGAR_UNITS}>,
     next_mate_position {POSITION}, info {INFO}"""
 
+# The fields that tell who carries which site, where reads lie, and what bases they show there.
+GENOTYPE_RECORDS = """
+    variant_id string, variant_set_id string, reference_name string, start_pos bigint,
+    end_pos bigint, reference_bases string, alternate_bases array<string>,
+    calls array<struct<callset_id string, genotype array<int>>>"""
+PLACED_READS = f"""
+    read_id string, read_group_set_id string, aligned_sequence string,
+    alignment struct<position {POSITION}, mapping_quality int>"""
+SCORED_READS = f"{PLACED_READS}, aligned_quality array<int>"
+
 CALLSETS = "callset_id string, callset_name string, variant_set_id string, population string"
 
 TABLES = {

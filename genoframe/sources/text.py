@@ -39,15 +39,10 @@ def write_difference_lines(differences: DataFrame, output: str, contig: str) ->
     )
 
 
-def write_coordinates(coordinates: DataFrame, output: str) -> None:
-    """Write name, pc1 .. pck and dataset, tab-separated without header, to `<output>-pca.tsv`."""
-    components = [name for name in coordinates.columns if name.startswith("pc")]
-    coordinates.select("callset_name", *components, "dataset").write.csv(
-        f"{output}-pca.tsv",
-        sep="\t",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+def write_tab_separated(rows: DataFrame, path: str) -> None:
+    """Write rows to a new folder as tab-separated lines, without a header and untrimmed."""
+    rows.write.csv(
+        path, sep="\t", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 

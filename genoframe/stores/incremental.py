@@ -30,6 +30,16 @@ def adding_up(*keys: str) -> MergeRule:
     return add
 
 
+def keeping_latest(version: str, *keys: str) -> MergeRule:
+    """The merge rule for revisions: of the rows with equal `keys`, the greatest `version` stays."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        fields = rows.drop(*keys).columns
+        return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in fields))
+
+    return keep
+
+
 class _Part(NamedTuple):
     """A folder of rows: one delivery, or without a delivery name, all earlier parts merged."""
 
