@@ -33,6 +33,9 @@ class Region:
         except ValueError:
             raise ValueError(f"expected contig:start:end, got {text!r}") from None
 
+    def __str__(self) -> str:
+        return f"{self.contig}:{self.start}:{self.end}"
+
     def holds_read(self) -> Column:
         """Whether a flat read starts here. Contig names must be equal."""
         return (F.col("contig") == self.contig) & self._holds(F.col("pos"))
@@ -62,6 +65,9 @@ class Locus:
         except ValueError:
             raise ValueError(f"expected contig:position, got {text!r}") from None
 
+    def __str__(self) -> str:
+        return f"{self.contig}:{self.pos}"
+
 
 @dataclass(frozen=True)
 class VariantScan:

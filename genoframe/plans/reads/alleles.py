@@ -3,7 +3,7 @@
 Unless a plan says otherwise, base i of a read lies at its position + i and repeated rows count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,7 @@ def tumor_normal_diff(
     spark: SparkSession,
     data_dir: str,
     *,
-    pairs: dict[str, str] | None = None,
+    pairs: Mapping[str, str] | None = None,
     region: Region = DIFF_REGION,
     rules: CallingRules = DEFAULT_RULES,
     output: str | None = None,
@@ -172,5 +172,5 @@ def _compare_genomes(tables: Tables, rules: CallingRules) -> DataFrame:
     return tumor_normal.compare_reads(tables.reads(), tables.tumor_normal_pairs(), rules)
 
 
-def _pairs_frame(spark: SparkSession, pairs: dict[str, str]) -> DataFrame:
+def _pairs_frame(spark: SparkSession, pairs: Mapping[str, str]) -> DataFrame:
     return spark.createDataFrame(pa.table([list(pairs), list(pairs.values())], tumor_normal.PAIR))
