@@ -24,6 +24,11 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets that delimit the runs of equal values in an ascending array of naturals."""
+    return np.r_[np.flatnonzero(np.diff(values, prepend=-1)), len(values)]
+
+
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The inverse of `flatten_lists`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -51,7 +56,13 @@ def flatten_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, count=len(texts) + 1, offset=8 * texts.offset)
-    return np.frombuffer(data, np.uint8), offsets
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_strings(codes: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The inverse of `flatten_bytes` for ASCII codes."""
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(codes.astype(np.uint8))
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
 def key_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

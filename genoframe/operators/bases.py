@@ -1,14 +1,30 @@
-"""Counting the bases that reads show at each position, and calling alleles from the counts."""
+"""Counting the bases that reads show at each position, and calling alleles from the counts.
 
-from collections.abc import Iterator
+This is a two-phase aggregation like Spark's own, but over short tiles of the genome instead of
+single bases, because a row per base costs far more than the counting. A `tally` is a partial
+count for one set and tile: the parallel lists `cells` (offset in the tile and letter) and
+`counts`. Each batch of reads leaves one tally per tile, so a very deep spot is reduced a
+thousandfold where it is read. Spark then gathers each tile's tallies to be added up.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import flatten_bytes, flatten_lists, key_changes, owners
+from genoframe.functions.arrow import (
+    flatten_bytes,
+    flatten_lists,
+    key_changes,
+    owners,
+    run_offsets,
+    to_lists,
+    to_strings,
+)
+from genoframe.functions.contigs import bin_of
 from genoframe.functions.reads import (
     MIN_BASE_QUALITY,
     MIN_MAPPING_QUALITY,
@@ -19,9 +35,12 @@ from genoframe.operators.depth import TRACK
 
 LOCUS = (*TRACK, "pos")
 
-BASE_COUNTS = "read_group_set_id string, contig string, pos bigint, base string, n_bases bigint"
+TALLY_TILE = 256
+_LETTERS = 128
+_TILE_CELLS = TALLY_TILE * _LETTERS
 
-_LETTER_BITS = 8
+_TALLIES = """read_group_set_id string, contig string, tile bigint, cells array<int>,
+    counts array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -36,82 +55,159 @@ class CallingRules:
 DEFAULT_RULES = CallingRules()
 
 
-def tally_bases(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
-    """Partial counts of trusted bases, as `BASE_COUNTS` rows that still have to be added up.
-
-    Base i of a read lies at pos + i, and a base without a quality is not trusted. Whole reads are
-    sorted along the genome and each batch of neighbours is counted in place, so no row is ever
-    made for a single base. A very deep spot is spread over as many tasks as it fills.
-    """
+def tally_reads(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
+    """Tally the trusted bases of reads. Base i lies at pos + i and needs a quality to count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_tally_batch(batch, rules.min_base_quality) for batch in batches if len(batch))
+        return (_tally_batch(batch, rules.min_base_quality) for batch in filter(len, batches))
 
     sequence = F.col("aligned_sequence").cast("binary").alias("aligned_sequence")
     return (
         reads.where(is_well_mapped(rules.min_mapping_quality) & (read_length() > 0))
         .select(*LOCUS, sequence, "aligned_quality")
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*LOCUS, "origin")
-        .sortWithinPartitions(*LOCUS)
-        .mapInArrow(tally, BASE_COUNTS)
+        .mapInArrow(tally, _TALLIES)
     )
 
 
-def base_shares(tallies: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
-    """Per set, position and base: n_bases, the position's depth, frequency, and `called`."""
+def tally_counts(counts: DataFrame) -> DataFrame:
+    """Rows of set, contig, pos, base and n_bases as tallies."""
+    cell = F.col("pos") % TALLY_TILE * _LETTERS + F.ascii("base")
+    return counts.select(
+        *TRACK,
+        bin_of("pos", TALLY_TILE).alias("tile"),
+        F.array(cell.cast("int")).alias("cells"),
+        F.array("n_bases").alias("counts"),
+    )
+
+
+def call_alleles(
+    tallies: DataFrame,
+    rules: CallingRules = DEFAULT_RULES,
+    keys: Sequence[str] = TRACK,
+    sides: Sequence[str] = ("",),
+) -> DataFrame:
+    """Add up tallies into one row per `keys` and position `pos` at which a base was counted.
+
+    `bases` spells the letters seen there in order, `counts` says how often, `depth` is their sum,
+    and `alleles` spells those that reach the minimum frequency, as in AG; it may be empty. To
+    count several sets side by side, number them in a column `side` and give a prefix for each
+    one's counts, depth and alleles in `sides`.
+    """
+    tile = [*keys, "tile"]
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for totals in filter(len, _add_up(batches, tile, len(sides))):
+            yield _by_position(totals, keys, sides, rules.min_frequency)
+
+    side = F.col("side") if len(sides) > 1 else F.lit(0)
+    fields = [f"{s}counts array<bigint>, {s}depth bigint, {s}alleles string" for s in sides]
+    schema = ", ".join([tallies.select(*keys).schema.toDDL(), "pos bigint, bases string", *fields])
     return (
-        tallies.repartition(*LOCUS)
-        .groupBy(*LOCUS, "base")
-        .agg(F.sum("n_bases").alias("n_bases"))
-        .withColumn("depth", F.sum("n_bases").over(Window.partitionBy(*LOCUS)))
-        .withColumn("frequency", F.col("n_bases") / F.col("depth"))
-        .withColumn("called", F.col("frequency") >= rules.min_frequency)
+        tallies.select(*tile, "cells", "counts", side.alias("side"))
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
+        .mapInArrow(call, schema)
     )
 
 
-def called_letters(called: str) -> Column:
-    """Aggregate a position's bases into the sorted string of those that are `called`, as in AG."""
-    return F.concat_ws("", F.sort_array(F.collect_list(F.when(F.col(called), F.col("base")))))
+def each_base(positions: DataFrame, side: str = "") -> DataFrame:
+    """One row per `base` of each position, with its `place` there and one side's n_bases."""
+    rows = positions.select("*", F.posexplode(f"{side}counts").alias("place", "n_bases"))
+    return rows.withColumn("base", F.substring("bases", F.col("place") + 1, 1))
 
 
-def call_alleles(tallies: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
-    """Per set and position, its depth and its `alleles`, which are empty if no letter is common."""
+def base_shares(tallies: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
+    """Per set, position and base: n_bases, their frequency there, and whether it is `called`."""
     return (
-        base_shares(tallies, rules)
-        .groupBy(*LOCUS, "depth")
-        .agg(called_letters("called").alias("alleles"))
+        each_base(call_alleles(tallies, rules))
+        .select(*LOCUS, "base", "n_bases", (F.col("n_bases") / F.col("depth")).alias("frequency"))
+        .withColumn("called", F.col("frequency") >= rules.min_frequency)
     )
 
 
 def _tally_batch(reads: pa.RecordBatch, min_quality: int) -> pa.RecordBatch:
+    reads = reads.sort_by([(key, "ascending") for key in LOCUS])
     letters, letter_offsets = flatten_bytes(reads["aligned_sequence"])
     scores, score_offsets = flatten_lists(reads["aligned_quality"])
+    if letters.max() >= _LETTERS:
+        raise ValueError("aligned_sequence must be ASCII")
     lengths = np.diff(letter_offsets)
-    starts = reads["pos"].to_numpy()
 
-    # Lay all reads along one axis on which only reads that truly overlap come together.
-    gaps = np.where(key_changes(reads, TRACK), lengths.max(), np.diff(starts))
-    origins = np.r_[0, gaps.clip(max=lengths.max()).cumsum()]
+    # Renumber tiles along one short axis, on which only reads that truly meet come together.
+    tiles, indents = np.divmod(reads["pos"].to_numpy(), TALLY_TILE)
+    apart = lengths.max() // TALLY_TILE + 2
+    gaps = np.where(key_changes(reads, TRACK), apart, np.diff(tiles).clip(max=apart))
+    slots = np.r_[0, gaps.cumsum()]
 
     trusted = np.flatnonzero(scores >= min_quality)
-    read = owners(score_offsets)[trusted]
+    read = owners(np.searchsorted(trusted, score_offsets))
     index = trusted - score_offsets[read]
     has_base = index < lengths[read]
     read, index = read[has_base], index[has_base]
+    places = (slots * TALLY_TILE + indents)[read] + index
     cells, counts = np.unique(
-        (origins[read] + index) << _LETTER_BITS | letters[letter_offsets[read] + index],
-        return_counts=True,
+        places * _LETTERS + letters[letter_offsets[read] + index], return_counts=True
     )
 
-    places, codes = np.divmod(cells, 1 << _LETTER_BITS)
-    nearest = np.searchsorted(origins, places, side="right") - 1
-    alphabet = pa.array([chr(code) for code in range(1 << _LETTER_BITS)])
-    return pa.record_batch(
-        {
-            **{key: reads[key].take(nearest) for key in TRACK},
-            "pos": starts[nearest] + places - origins[nearest],
-            "base": alphabet.take(codes),
-            "n_bases": counts,
-        }
-    )
+    used, lists = _split_cells(cells, counts, _TILE_CELLS)
+    nearest = np.searchsorted(slots, used, side="right") - 1
+    track = {key: reads[key].take(nearest) for key in TRACK}
+    return pa.record_batch({**track, "tile": (tiles - slots)[nearest] + used, **lists})
+
+
+def _split_cells(cells: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, dict]:
+    """For ascending cells of tiles with `size` cells each, the tiles in use and their lists."""
+    tiles, cells = np.divmod(cells, size)
+    offsets = run_offsets(tiles)
+    lists = {"cells": to_lists(cells.astype(np.int32), offsets), "counts": to_lists(counts, offsets)}
+    return tiles[offsets[:-1]], lists
+
+
+def _add_up(
+    batches: Iterator[pa.RecordBatch], tile: Sequence[str], n_sides: int
+) -> Iterator[pa.RecordBatch]:
+    """Merge sorted tallies into one per tile, in which every cell is split by side."""
+    size, unfinished = _TILE_CELLS * n_sides, []
+    for batch in filter(len, batches):
+        cells, offsets = flatten_lists(batch["cells"])
+        sided = to_lists(cells * n_sides + batch["side"].to_numpy()[owners(offsets)], offsets)
+        rows = pa.record_batch({key: batch[key] for key in tile} | {"cells": sided})
+        rows = pa.concat_batches([*unfinished, rows.append_column("counts", batch["counts"])])
+
+        cells, offsets = flatten_lists(rows["cells"])
+        group = np.r_[0, key_changes(rows, tile).cumsum()]
+        cells, merged = np.unique(group[owners(offsets)] * size + cells, return_inverse=True)
+        counts = np.bincount(merged, flatten_lists(rows["counts"])[0]).astype(np.int64)
+        used, lists = _split_cells(cells, counts, size)
+        first_rows = np.searchsorted(group, used)
+        totals = pa.record_batch({key: rows[key].take(first_rows) for key in tile} | lists)
+        # The last tile may go on in the next batch.
+        unfinished = [totals[-1:]]
+        yield totals[:-1]
+    yield from unfinished
+
+
+def _by_position(
+    totals: pa.RecordBatch, keys: Sequence[str], sides: Sequence[str], min_frequency: float
+) -> pa.RecordBatch:
+    sided_cells, offsets = flatten_lists(totals["cells"])
+    cells, side = np.divmod(sided_cells, len(sides))
+    cells = owners(offsets) * _TILE_CELLS + cells
+    cell_offsets = run_offsets(cells)
+    counts = np.zeros((len(sides), len(cell_offsets) - 1), np.int64)
+    counts[side, owners(cell_offsets)] = flatten_lists(totals["counts"])[0]
+
+    places, letters = np.divmod(cells[cell_offsets[:-1]], _LETTERS)
+    positions = run_offsets(places)
+    row, indent = np.divmod(places[positions[:-1]], TALLY_TILE)
+    columns = {key: totals[key].take(row) for key in keys}
+    columns["pos"] = totals["tile"].to_numpy()[row] * TALLY_TILE + indent
+    columns["bases"] = to_strings(letters, positions)
+    for prefix, n_bases in zip(sides, counts):
+        depth = np.add.reduceat(n_bases, positions[:-1])
+        frequency = n_bases / depth.clip(min=1)[owners(positions)]
+        called = np.flatnonzero((n_bases > 0) & (frequency >= min_frequency))
+        columns[f"{prefix}counts"] = to_lists(n_bases, positions)
+        columns[f"{prefix}depth"] = depth
+        columns[f"{prefix}alleles"] = to_strings(letters[called], called.searchsorted(positions))
+    return pa.record_batch(columns)

@@ -7,6 +7,7 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import normalized_contig
 from genoframe.functions.genotypes import call_count, genotype_calls, is_carrier, is_complete
 from genoframe.functions.variants import is_variant_by_alternates
+from genoframe.operators.groups import without_copies
 
 
 def audit_contig_names(records: DataFrame, contigs: DataFrame) -> DataFrame:
@@ -71,10 +72,9 @@ def genotype_counts(variants: DataFrame, callsets: DataFrame) -> DataFrame:
     carriers = F.filter("calls", lambda call: is_carrier(call["genotype"]))["callset_id"]
     is_sole = F.array_min("carriers") == F.array_max("carriers")
     sole_call = F.array_position("calls.callset_id", F.get("carriers", 0)) - 1
+    records = variants.where(is_variant_by_alternates()).withColumn("calls", genotype_calls())
     calls = (
-        variants.where(is_variant_by_alternates())
-        .select("variant_id", genotype_calls().alias("calls"))
-        .dropDuplicates(["variant_id"])
+        without_copies(records, "variant_id")
         .withColumn("carriers", carriers)
         .select("calls", F.when(is_sole, sole_call).alias("private_index"))
         .select("private_index", F.posexplode("calls").alias("call_index", "call"))

@@ -13,7 +13,7 @@ from genoframe.functions.arrays import empty_if_null
 from genoframe.functions.arrow import replace_elements
 from genoframe.functions.genotypes import carrier_ids, genotype_calls, is_carrier
 from genoframe.functions.variants import site_key
-from genoframe.operators.groups import number_catalog, shuffled, sized_for_join
+from genoframe.operators.groups import number_catalog, shuffled, sized_for_join, without_copies
 from genoframe.sources.folders import checkpointed
 
 # Samples per block. A task multiplies two blocks at a time, which takes 32 MB.
@@ -36,7 +36,7 @@ def carrier_calls(variants: DataFrame, *extra: str) -> DataFrame:
 def distinct_carriers(variants: DataFrame, *extra: str) -> DataFrame:
     """Each variant_id once, with its `extra` columns and the list of its distinct `carriers`."""
     carriers = F.array_distinct(carrier_ids()).alias("carriers")
-    return variants.select("variant_id", *extra, carriers).dropDuplicates(["variant_id"])
+    return without_copies(variants.select("variant_id", *extra, carriers), "variant_id")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.arrays import list_length
 from genoframe.functions.genotypes import genotype_calls, is_complete
 from genoframe.functions.variants import is_variant_by_alternates, site_key
-from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules, call_alleles
+from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules, call_alleles, tally_counts
 from genoframe.operators.groups import shuffled
 from genoframe.operators.pileups import count_bases, trusted_bases_at
 
@@ -45,7 +45,8 @@ def reads_against_genotypes(
         .select("variant_id", "call_index", *LOCUS, "expected")
         .distinct()
     )
-    observed = call_alleles(count_bases(trusted_bases_at(reads, _starts(snps), rules)), rules)
+    loci = snps.select("contig", F.col("start_pos").alias("pos"))
+    observed = call_alleles(tally_counts(count_bases(trusted_bases_at(reads, loci, rules))), rules)
     counts = (
         expected.join(shuffled(observed.where(F.col("depth") >= min_depth)), list(LOCUS))
         .groupBy("read_group_set_id")
@@ -104,7 +105,3 @@ def genotypes_against_genotypes(variants: DataFrame, pairs: DataFrame) -> DataFr
         .fillna(0)
         .withColumn("concordance", F.try_divide("n_equal", "n_compared"))
     )
-
-
-def _starts(variants: DataFrame) -> DataFrame:
-    return variants.select("contig", F.col("start_pos").alias("pos"))

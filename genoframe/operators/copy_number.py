@@ -16,7 +16,7 @@ from genoframe.functions.contigs import bin_of
 from genoframe.functions.reads import is_well_mapped
 from genoframe.operators.depth import starting_on_genome
 from genoframe.operators.groups import attach
-from genoframe.operators.tumor_normal import PAIR_LOCUS, compare_reads, depth_ratios
+from genoframe.operators.tumor_normal import compare_reads, compared_bases, depth_ratios
 from genoframe.sources.folders import checkpointed
 
 CHROMOSOME = ("tumor_set_id", "contig")
@@ -116,17 +116,18 @@ def _allele_imbalance(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -
     It is estimated without the bias that sampling few reads would give a balanced position.
     """
     depth, excess = F.col("depth"), F.col("excess")
+    heterozygous = compare_reads(reads, pairs).where(
+        (F.length("normal_alleles") == 2) & (F.col("normal_depth") >= rules.min_depth)
+    )
     return (
-        compare_reads(reads, pairs)
-        .where(F.col("normal_called") & (F.col("normal_frequency") < 1))
-        .where(F.col("normal_depth") >= rules.min_depth)
-        .groupBy(*PAIR_LOCUS)
+        compared_bases(heterozygous)
+        .where("normal_called")
+        .groupBy(*CHROMOSOME, "pos")
         .agg(
-            F.count("*").alias("n_alleles"),
             F.sum("tumor_bases").alias("depth"),
             (F.max("tumor_bases") - F.min("tumor_bases")).alias("excess"),
         )
-        .where((F.col("n_alleles") == 2) & (depth >= max(rules.min_depth, 2)))
+        .where(depth >= max(rules.min_depth, 2))
         .groupBy(*CHROMOSOME, bin_of("pos", rules.window).alias("bin"))
         .agg(
             F.count("*").alias("n_het_sites"),

@@ -87,16 +87,23 @@ def attach(
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for wide rows that are copies of each other if their keys are equal.
+
+    `dropDuplicates` would take every nested value apart and put it together again, twice. A
+    limited window moves rows whole, and it too drops copies before the shuffle.
+    """
+    return rows.dropDuplicates([key]) if rows.isStreaming else _at_most(rows, key, 1)
+
+
 def small_groups(rows: DataFrame, key: str, value: str, max_size: int) -> DataFrame:
     """The groups of at most `max_size` rows, each as its key and the list `members` of its values.
 
     One row beyond `max_size` proves that a group is too large, so every task passes on no more
     than that per key. The result is exact, and a hot key is never shuffled or collected.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return (
-        rows.select(key, value, place.alias("_place"))
-        .where(F.col("_place") <= max_size + 1)
+        _at_most(rows.select(key, value), key, max_size + 1)
         .groupBy(key)
         .agg(F.collect_list(value).alias("members"))
         .where(F.size("members") <= max_size)
@@ -121,3 +128,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def _at_most(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n_rows).drop("_place")

@@ -14,7 +14,7 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.arrow import flatten_lists, owners
 from genoframe.functions.contigs import bin_of
 from genoframe.functions.genotypes import dosage
-from genoframe.operators.groups import attach
+from genoframe.operators.groups import attach, without_copies
 from genoframe.sources.folders import checkpointed
 
 # A tile with more records than this is split, and its chunks are compared two at a time.
@@ -99,13 +99,14 @@ def _dosages(variants: DataFrame) -> DataFrame:
     def marked(genotype: Column) -> Column:
         return F.coalesce(dosage(genotype), F.lit(_NO_DOSAGE))
 
-    return variants.select(
+    records = variants.select(
         "variant_id",
         "contig",
         "start_pos",
         F.col("calls.callset_id").alias("callset_ids"),
         F.transform("calls.genotype", marked).alias("dosages"),
-    ).dropDuplicates(["variant_id"])
+    )
+    return without_copies(records, "variant_id")
 
 
 def _dosage_matrix(records: pa.Table) -> np.ndarray:

@@ -4,89 +4,64 @@
 reads are then still counted only once. The two sides meet in one aggregation, not in a self-join.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of, normalized_contig
 from genoframe.functions.reads import read_length
-from genoframe.operators.bases import DEFAULT_RULES, CallingRules, called_letters, tally_bases
+from genoframe.operators import bases
+from genoframe.operators.bases import DEFAULT_RULES, CallingRules
 from genoframe.operators.depth import TRACK
 from genoframe.operators.groups import attach
 from genoframe.operators.intervals import point_join, range_length
 
 PAIR = ("tumor_set_id", "normal_set_id")
-PAIR_LOCUS = (*PAIR, "contig", "pos")
-SIDES = ("normal", "tumor")
-
-
-def reads_of_pairs(reads: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The reads of sets that are a tumor or a normal."""
-    return reads.join(_roles(pairs), "read_group_set_id", "left_semi")
+SIDES = ("normal_", "tumor_")
 
 
 def compare_reads(
     reads: DataFrame, pairs: DataFrame, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
     """`compare_tallies` for the trusted bases of the pairs' reads."""
-    return compare_tallies(tally_bases(reads_of_pairs(reads, pairs), rules), pairs, rules)
+    paired = reads.join(_roles(pairs), "read_group_set_id", "left_semi")
+    return compare_tallies(bases.tally_reads(paired, rules), pairs, rules)
 
 
 def compare_tallies(
     tallies: DataFrame, pairs: DataFrame, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per pair, position that both sets show, and base that either shows there.
+    """One row per pair and position that both sets show, with `differs` for unequal alleles.
 
-    Each side has the columns `<side>_bases`, `<side>_depth`, `<side>_frequency`, `<side>_called`.
+    The columns of `bases.call_alleles` come once with the prefix normal_ and once with tumor_.
     """
-    at_locus = Window.partitionBy(*PAIR_LOCUS)
-    frequency = {side: F.try_divide(f"{side}_bases", f"{side}_depth") for side in SIDES}
-    # Tallies are aggregated already, so one shuffle by position serves all the steps that follow.
-    labelled = tallies.repartition("contig", "pos").join(_roles(pairs), "read_group_set_id")
+    sided = tallies.join(_roles(pairs), "read_group_set_id")
     return (
-        _side_by_side(labelled, ["contig", "pos", "base"])
-        .withColumns({f"{side}_depth": F.sum(f"{side}_bases").over(at_locus) for side in SIDES})
+        bases.call_alleles(sided, rules, [*PAIR, "contig"], SIDES)
         .where((F.col("normal_depth") > 0) & (F.col("tumor_depth") > 0))
-        .withColumns({f"{side}_frequency": frequency[side] for side in SIDES})
-        .withColumns({f"{side}_called": frequency[side] >= rules.min_frequency for side in SIDES})
-    )
-
-
-def paired_alleles(compared: DataFrame) -> DataFrame:
-    """Per pair and position: both depths, normal_alleles, tumor_alleles and `differs`."""
-    return (
-        compared.groupBy(*PAIR_LOCUS, "normal_depth", "tumor_depth")
-        .agg(*(called_letters(f"{side}_called").alias(f"{side}_alleles") for side in SIDES))
         .withColumn("differs", F.col("normal_alleles") != F.col("tumor_alleles"))
     )
 
 
-def allele_differences(compared: DataFrame) -> DataFrame:
-    """The rows of `paired_alleles` in which tumor and normal differ."""
-    # At nearly every position all bases of both sets are one letter; those need no strings.
-    mixed = compared.where(F.least("normal_frequency", "tumor_frequency") < 1)
-    return paired_alleles(mixed).where("differs").drop("differs")
-
-
-def position_verdicts(compared: DataFrame) -> DataFrame:
-    """Per pair and position, only whether the alleles differ."""
-    differs = F.bool_or(F.col("normal_called") != F.col("tumor_called"))
-    return compared.groupBy(*PAIR_LOCUS).agg(differs.alias("differs"))
+def compared_bases(compared: DataFrame) -> DataFrame:
+    """One row per base of compared positions, with each side's frequency and `called` flag."""
+    rows = bases.each_base(compared, "tumor_").withColumnRenamed("n_bases", "tumor_bases")
+    for side in SIDES:
+        rows = rows.withColumns(
+            {
+                f"{side}frequency": F.get(f"{side}counts", "place") / F.col(f"{side}depth"),
+                f"{side}called": F.contains(f"{side}alleles", "base"),
+            }
+        )
+    return rows
 
 
 def recurrence(compared: DataFrame) -> DataFrame:
     """Per position, the pairs compared and differing, and n_patients (normals) among the latter."""
-    return (
-        position_verdicts(compared)
-        .groupBy("contig", "pos", "normal_set_id")
-        .agg(F.count("*").alias("n_compared"), F.count_if("differs").alias("n_differing"))
-        .groupBy("contig", "pos")
-        .agg(
-            F.sum("n_compared").alias("n_compared"),
-            F.sum("n_differing").alias("n_differing"),
-            F.count_if(F.col("n_differing") > 0).alias("n_patients"),
-        )
+    patient = F.when(F.col("differs"), F.col("normal_set_id"))
+    return compared.groupBy("contig", "pos").agg(
+        F.count("*").alias("n_compared"),
+        F.count_if("differs").alias("n_differing"),
+        F.count_distinct(patient).alias("n_patients"),
     )
 
 
@@ -94,7 +69,7 @@ def burden_by_gene(compared: DataFrame, genes: DataFrame) -> DataFrame:
     """Per gene and tumor, the positions compared and differing, and the rate per megabase."""
     ranges = genes.select("gene_id", "contig", "start_pos", "end_pos")
     return (
-        point_join(position_verdicts(compared), "pos", ranges, ["contig"])
+        point_join(compared, "pos", ranges, ["contig"])
         .groupBy("gene_id", "tumor_set_id")
         .agg(F.count("*").alias("n_compared"), F.count_if("differs").alias("n_differing"))
         .withColumn("per_megabase", MEGABASE * F.col("n_differing") / F.col("n_compared"))
@@ -109,7 +84,8 @@ def novel_alleles(compared: DataFrame, variants: DataFrame) -> DataFrame:
         F.explode("alternate_bases").alias("base"),
     )
     return (
-        compared.where(F.col("tumor_called") & ~F.col("normal_called"))
+        compared_bases(compared.where("differs"))
+        .where(F.col("tumor_called") & ~F.col("normal_called"))
         .withColumn("numbered_contig", normalized_contig("contig"))
         .join(known.distinct(), known.columns, "left_anti")
         .drop("numbered_contig")
@@ -118,31 +94,25 @@ def novel_alleles(compared: DataFrame, variants: DataFrame) -> DataFrame:
 
 def depth_ratios(reads: DataFrame, pairs: DataFrame, width: int = MEGABASE) -> DataFrame:
     """Per pair, contig and bin, each side's bases and the `ratio` of their shares of all bases."""
-    binned = (
+    bins = (
         reads.where(read_length() > 0)
-        .groupBy(*TRACK, bin_of("pos", width).alias("bin"))
-        .agg(F.sum(read_length()).alias("n_bases"))
+        .join(_roles(pairs), "read_group_set_id")
+        .groupBy("tumor_set_id", "contig", bin_of("pos", width).alias("bin"))
+        .agg(
+            F.sum(read_length() * F.col("side")).alias("tumor_bases"),
+            F.sum(read_length() * (1 - F.col("side"))).alias("normal_bases"),
+        )
     )
-    bins = _side_by_side(binned.join(_roles(pairs), "read_group_set_id"), ["contig", "bin"])
     totals = bins.groupBy("tumor_set_id").agg(
-        *(F.sum(f"{side}_bases").alias(f"{side}_total") for side in SIDES)
+        *(F.sum(f"{side}bases").alias(f"{side}total") for side in SIDES)
     )
-    share = {side: F.try_divide(f"{side}_bases", f"{side}_total") for side in SIDES}
+    normal_share, tumor_share = (F.try_divide(f"{side}bases", f"{side}total") for side in SIDES)
     return attach(bins, totals, ["tumor_set_id"]).select(
-        *bins.columns, F.try_divide(share["tumor"], share["normal"]).alias("ratio")
+        *bins.columns, F.try_divide(tumor_share, normal_share).alias("ratio")
     )
 
 
 def _roles(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        *PAIR, "stack(2, tumor_set_id, 'tumor', normal_set_id, 'normal') AS (read_group_set_id, side)"
-    )
-
-
-def _side_by_side(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return labelled.groupBy(*PAIR, *keys).agg(
-        *(
-            F.sum(F.when(F.col("side") == side, F.col("n_bases")).otherwise(0)).alias(f"{side}_bases")
-            for side in SIDES
-        )
-    )
+    """Each pair twice: with its normal as read_group_set_id on side 0, and its tumor on side 1."""
+    members = F.array("normal_set_id", "tumor_set_id")
+    return pairs.select(*PAIR, F.posexplode(members).alias("side", "read_group_set_id"))

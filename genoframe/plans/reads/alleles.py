@@ -39,8 +39,8 @@ def base_frequencies(
     rules: CallingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Give each base's share at every position of every set, and whether it is an allele."""
-    tallies = bases.tally_bases(Tables(spark, data_dir).reads(*sets), rules)
-    return bases.base_shares(tallies, rules).drop("depth")
+    tallies = bases.tally_reads(Tables(spark, data_dir).reads(*sets), rules)
+    return bases.base_shares(tallies, rules)
 
 
 def allele_calls(
@@ -51,7 +51,7 @@ def allele_calls(
     rules: CallingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Call each set's alleles, such as A or AG, at every position that it shows."""
-    tallies = bases.tally_bases(Tables(spark, data_dir).reads(*sets), rules)
+    tallies = bases.tally_reads(Tables(spark, data_dir).reads(*sets), rules)
     return bases.call_alleles(tallies, rules).select(*LOCUS, "depth", "alleles")
 
 
@@ -85,7 +85,7 @@ def tumor_normal_diff(
     matched = _pairs_frame(spark, pairs) if pairs else tables.tumor_normal_pairs()
     compared = tumor_normal.compare_reads(tables.reads().where(region.holds_read()), matched, rules)
     # Sorting samples its input first, which would otherwise repeat the comparison.
-    differences = checkpointed(tumor_normal.allele_differences(compared))
+    differences = checkpointed(compared.where("differs").select(*_DIFFERENCE))
     stored = write_difference_lines(
         differences.repartitionByRange("tumor_set_id", "pos"),
         output or new_folder(spark, "differences"),
@@ -101,7 +101,7 @@ def discordant_positions(
 ) -> DataFrame:
     """Find the positions of the whole genome where a tumor's alleles differ from its normal's."""
     compared = _compare_genomes(Tables(spark, data_dir), rules)
-    return tumor_normal.allele_differences(compared).select(*_DIFFERENCE)
+    return compared.where("differs").select(*_DIFFERENCE)
 
 
 def cigar_tumor_normal_diff(
@@ -111,7 +111,7 @@ def cigar_tumor_normal_diff(
     tables = Tables(spark, data_dir)
     blocks = alignments.aligned_blocks(tables.reads())
     compared = tumor_normal.compare_reads(blocks, tables.tumor_normal_pairs(), rules)
-    return tumor_normal.allele_differences(compared).select(*_DIFFERENCE)
+    return compared.where("differs").select(*_DIFFERENCE)
 
 
 def recurrent_differences(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.contigs import MEGABASE, bin_of
 from genoframe.functions.reads import is_mapped, read_end, read_length
 from genoframe.operators.depth import TRACK
+from genoframe.operators.groups import without_copies
 from genoframe.operators.regions import Region
 from genoframe.session import run_together
 from genoframe.sources.reads import FLAT_READS
@@ -31,13 +32,12 @@ class ReadStore:
         store = cls(reads.sparkSession, path)
         order = [*TRACK, "bin", "pos", "read_id"]
         mapped = (
-            reads.where(is_mapped())
-            .dropDuplicates(["read_id"])
+            without_copies(reads.where(is_mapped()), "read_id")
             .withColumn("bin", bin_of("pos", bin_width))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
         )
-        unmapped = reads.where(~is_mapped()).dropDuplicates(["read_id"])
+        unmapped = without_copies(reads.where(~is_mapped()), "read_id")
         run_together(
             store.spark,
             lambda: mapped.write.partitionBy("read_group_set_id").parquet(f"{path}/mapped"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE
 from genoframe.operators import depth, pileups, tumor_normal
-from genoframe.operators.bases import BASE_COUNTS, DEFAULT_RULES, LOCUS, CallingRules
+from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules, tally_counts
 from genoframe.sources import schemas
 from genoframe.sources.folders import Folder
 from genoframe.sources.reads import flatten_reads
@@ -53,7 +53,11 @@ class TumorNormalWatch(MergingJob):
     ):
         super().__init__(folder)
         self.loci, self.pairs, self.rules = loci, pairs, rules
-        self.counts = IncrementalTable(folder / "counts", BASE_COUNTS, adding_up(*LOCUS, "base"))
+        self.counts = IncrementalTable(
+            folder / "counts",
+            "read_group_set_id string, contig string, pos bigint, base string, n_bases bigint",
+            adding_up(*LOCUS, "base"),
+        )
         self.calls = IncrementalTable(
             folder / "calls",
             """tumor_set_id string, contig string, pos bigint, normal_depth bigint,
@@ -69,8 +73,8 @@ class TumorNormalWatch(MergingJob):
         self.counts.merge(delivery, pileups.count_bases(batch))
         touched = batch.select("contig", "pos").distinct()
         counts = self.counts.read().join(touched, ["contig", "pos"], "left_semi")
-        compared = tumor_normal.compare_tallies(counts, self.pairs, self.rules)
-        calls = tumor_normal.paired_alleles(compared).drop("normal_set_id")
+        compared = tumor_normal.compare_tallies(tally_counts(counts), self.pairs, self.rules)
+        calls = compared.select("tumor_set_id", "contig", "pos", *_CALL)
         self.calls.merge(delivery, calls.withColumn("delivery", F.lit(delivery)))
 
     def result(self) -> DataFrame:
