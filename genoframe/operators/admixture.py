@@ -26,19 +26,27 @@ MIN_LABELLED_SAMPLES = 5
 _DESCENT_STEPS = 500
 
 
-def estimate_admixture(variants: DataFrame, callsets: DataFrame, n_populations: int) -> DataFrame:
-    """Per sample and `ancestry`, its `proportion`, and the n_sites carried that it rests on.
+def most_reported(callsets: DataFrame, n_populations: int) -> list[str]:
+    """Up to `n_populations` of the populations with enough labelled samples, largest first."""
+    sizes = callsets.dropna(subset="population").groupBy("population").count()
+    usable = sizes.where(F.col("count") >= MIN_LABELLED_SAMPLES)
+    largest = usable.orderBy(F.desc("count"), "population").take(n_populations)
+    return [row.population for row in largest]
+
+
+def estimate_admixture(
+    variants: DataFrame, callsets: DataFrame, populations: Sequence[str]
+) -> DataFrame:
+    """Per sample and `ancestry` among `populations`, its `proportion` and the n_sites it rests on.
 
-    The ancestries are the `n_populations` most reported ones. A sample that a record of its own
-    cohort does not list counts as matching the reference there. One that carries no usable site
-    gets equal shares.
+    A sample that a record of its own cohort does not list counts as matching the reference there.
+    One that carries no usable site gets equal shares.
     """
-    populations = _most_reported(callsets, n_populations)
     fitted = _fit(variants.where(is_variant_by_alternates()), callsets, populations)
     equal_share = F.lit(1 / len(populations))
     return (
         callsets.join(fitted, "callset_id", "left")
-        .select("*", F.posexplode(F.lit(populations)).alias("place", "ancestry"))
+        .select("*", F.posexplode(F.lit(list(populations))).alias("place", "ancestry"))
         .select(
             "callset_id",
             "population",
@@ -49,15 +57,6 @@ def estimate_admixture(variants: DataFrame, callsets: DataFrame, n_populations:
     )
 
 
-def _most_reported(callsets: DataFrame, n_populations: int) -> list[str]:
-    sizes = callsets.dropna(subset="population").groupBy("population").count()
-    usable = sizes.where(F.col("count") >= MIN_LABELLED_SAMPLES)
-    largest = usable.orderBy(F.desc("count"), "population").take(n_populations)
-    if not largest:
-        raise ValueError(f"no population is reported for {MIN_LABELLED_SAMPLES} or more samples")
-    return sorted(row.population for row in largest)
-
-
 def _fit(variants: DataFrame, callsets: DataFrame, populations: Sequence[str]) -> DataFrame:
     """Sum up each sample's normal equations, `curvature` and `pull`, and solve for its shares."""
     typed = variants.select(site_key().alias("site_key"), "variant_set_id").distinct()

@@ -5,6 +5,7 @@ are at most contig_length / window, are then cut where either signal changes, by
 squares (optimal partitioning, Jackson et al. 2005).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +29,17 @@ BALANCE_NOISE = 0.05**2
 
 @dataclass(frozen=True)
 class SegmentRules:
-    """How the genome is windowed and how readily it is cut."""
+    """How the genome is windowed, how readily it is cut, and when a change is believed."""
 
     window: int = 100_000
     # The drop in chi-square, per log of the number of windows, that a further segment must earn.
     penalty: float = 4.0
-    # Bases per independent observation, from which the counting noise of a window follows.
-    read_length: int = 100
+    # The bases that one sequenced fragment yields, from which a window's counting noise follows.
+    fragment_bases: int = 200
     # The depth from which both sets can tell a heterozygous position's allele balance.
     min_depth: int = 8
+    # The standard errors by which a segment must depart from two balanced copies to be called.
+    min_deviations: float = 2.5
 
 
 DEFAULT_SEGMENT_RULES = SegmentRules()
@@ -54,10 +57,11 @@ def segment_copy_number(
     and minor_copy_number are null where the normal shows no heterozygous position.
     """
     on_genome = starting_on_genome(reads, contigs)
-    windows = _log_ratios(on_genome, pairs, rules).join(
-        _allele_imbalance(on_genome, pairs, rules), [*CHROMOSOME, "bin"], "left"
+    windows = (
+        _log_ratios(on_genome, pairs, rules)
+        .join(_allele_imbalance(on_genome, pairs, rules), [*CHROMOSOME, "bin"], "left")
+        .fillna(0)
     )
-    windows = windows.fillna(0)
 
     def number_segments(chromosome: pa.Table) -> pa.Table:
         chromosome = chromosome.sort_by("bin")
@@ -66,9 +70,9 @@ def segment_copy_number(
         penalty = rules.penalty * np.log(max(len(signals), 10))
         return chromosome.append_column("segment", pa.array(partition(signals, weights, penalty)))
 
-    schema = f"{windows.schema.toDDL()}, segment bigint"
+    schema = f"{windows.schema.toNullable().toDDL()}, segment bigint"
     numbered = windows.groupBy(*CHROMOSOME).applyInArrow(number_segments, schema)
-    return _describe(numbered, contigs, rules.window)
+    return _call_copies(_summarise(numbered, contigs, rules.window), rules.min_deviations)
 
 
 def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
@@ -92,8 +96,10 @@ def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.nd
 
 def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
     """Per window, the log2 depth ratio less the tumor's median, and the inverse of its variance."""
-    tumor, normal = (F.col(f"{side}_bases") / rules.read_length + 0.5 for side in ("tumor", "normal"))
-    counting_noise = (1 / tumor + 1 / normal) / float(np.log(2) ** 2)
+    # Half an imagined fragment keeps the ratio of a fully deleted window finite.
+    tumor = F.col("tumor_bases") / rules.fragment_bases + 0.5
+    normal = F.col("normal_bases") / rules.fragment_bases + 0.5
+    counting_noise = (1 / tumor + 1 / normal) / math.log(2) ** 2
     windows = checkpointed(
         depth_ratios(reads.where(is_well_mapped()), pairs, rules.window)
         .where(F.col("ratio").isNotNull())
@@ -105,9 +111,12 @@ def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> Data
         )
     )
     # Rounding bounds the number of distinct values that the exact median has to hold.
-    medians = windows.groupBy("tumor_set_id").agg(F.median(F.round("log2_ratio", 3)).alias("median"))
-    centred = F.col("log2_ratio") - F.col("median")
-    return attach(windows, medians, ["tumor_set_id"]).withColumn("log2_ratio", centred).drop("median")
+    median = F.median(F.round("log2_ratio", 3)).alias("median")
+    return (
+        attach(windows, windows.groupBy("tumor_set_id").agg(median), ["tumor_set_id"])
+        .withColumn("log2_ratio", F.col("log2_ratio") - F.col("median"))
+        .drop("median")
+    )
 
 
 def _allele_imbalance(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
@@ -137,36 +146,50 @@ def _allele_imbalance(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -
     )
 
 
-def _describe(numbered: DataFrame, contigs: DataFrame, window: int) -> DataFrame:
-    def mean(value: str, weight: str) -> Column:
-        return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight)).alias(value)
+def _summarise(numbered: DataFrame, contigs: DataFrame, window: int) -> DataFrame:
+    """Per segment, its range up to the next one, and both signals with their standard errors."""
+
+    def estimate(value: str, weight: str) -> list[Column]:
+        mean = F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+        return [mean.alias(value), F.pow(F.sum(weight), -0.5).alias(f"{value}_error")]
 
     segments = numbered.groupBy(*CHROMOSOME, "segment").agg(
-        (F.min("bin") * window).alias("first_pos"),
+        F.when(F.col("segment") == 1, 0).otherwise(F.min("bin") * window).alias("start_pos"),
         F.count("*").alias("n_windows"),
         F.sum("n_het_sites").alias("n_het_sites"),
-        mean("log2_ratio", "ratio_weight"),
-        mean("imbalance", "imbalance_weight"),
+        *estimate("log2_ratio", "ratio_weight"),
+        *estimate("imbalance", "imbalance_weight"),
     )
-    next_start = F.lead("first_pos").over(Window.partitionBy(*CHROMOSOME).orderBy("segment"))
-    imbalance = F.when(F.col("imbalance") < 0, 0).otherwise(F.col("imbalance"))
-    minor_fraction = F.abs(1 - F.sqrt(imbalance)) / 2
-    copies = F.round(2 * F.pow(F.lit(2), "log2_ratio")).cast("long")
-    minor_copies = F.ceil(copies * minor_fraction - 0.5)
+    next_start = F.lead("start_pos").over(Window.partitionBy(*CHROMOSOME).orderBy("segment"))
+    end = F.coalesce(next_start, "contig_length")
+    return segments.join(contigs, "contig").withColumn("end_pos", end)
+
+
+def _call_copies(segments: DataFrame, min_deviations: float) -> DataFrame:
+    def believed(signal: str) -> Column:
+        is_clear = F.abs(signal) >= min_deviations * F.col(f"{signal}_error")
+        return F.col(signal) * is_clear.cast("int")
+
+    def minor_fraction(imbalance: Column) -> Column:
+        return F.abs(1 - F.sqrt(F.when(imbalance < 0, 0).otherwise(imbalance))) / 2
+
+    copies = F.round(2 * F.pow(F.lit(2), believed("log2_ratio"))).cast("long")
+    minor_copies = F.ceil(copies * minor_fraction(believed("imbalance")) - 0.5)
     state = (
         F.when(copies < 2, "loss")
         .when(copies > 2, "gain")
         .when(minor_copies == 0, "copy_neutral_loh")
         .otherwise("neutral")
     )
-    return segments.join(contigs, "contig").select(
+    return segments.select(
         *CHROMOSOME,
-        F.when(F.col("segment") == 1, 0).otherwise(F.col("first_pos")).alias("start_pos"),
-        F.coalesce(next_start, "contig_length").alias("end_pos"),
+        "start_pos",
+        "end_pos",
         "n_windows",
         "n_het_sites",
         F.round("log2_ratio", 6).alias("log2_ratio"),
-        F.round(minor_fraction, 6).alias("minor_allele_fraction"),
+        F.round("log2_ratio_error", 6).alias("log2_ratio_error"),
+        F.round(minor_fraction(F.col("imbalance")), 6).alias("minor_allele_fraction"),
         copies.alias("copy_number"),
         minor_copies.alias("minor_copy_number"),
         state.alias("state"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_length
-from genoframe.functions.arrow import flatten_lists, owners
+from genoframe.functions.arrow import flatten_lists, owners, stream_groups
 from genoframe.functions.contigs import bin_of
 from genoframe.functions.genotypes import dosage
 from genoframe.operators.groups import attach, without_copies
@@ -21,6 +21,7 @@ from genoframe.sources.folders import checkpointed
 CHUNK_RECORDS = 512
 
 _NO_DOSAGE = -1
+_CHUNK_PAIR = ("contig", "tile", "low", "high")
 _LINKS = """contig string, variant_a string, pos_a bigint, variant_b string, pos_b bigint,
     n_samples bigint, r2 double"""
 
@@ -69,10 +70,15 @@ def linked_pairs(variants: DataFrame, rules: LinkageRules = DEFAULT_LINKAGE_RULE
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
     )
 
-    def correlate(records: pa.Table) -> pa.Table:
-        return _correlate(records, rules)
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, slices in stream_groups(batches, _CHUNK_PAIR):
+            yield _correlate(pa.concat_batches(list(slices)), rules)
 
-    return chunked.groupBy("contig", "tile", "low", "high").applyInArrow(correlate, _LINKS)
+    return (
+        chunked.repartition(*_CHUNK_PAIR)
+        .sortWithinPartitions(*_CHUNK_PAIR, "start_pos", "variant_id")
+        .mapInArrow(correlate, _LINKS)
+    )
 
 
 def prune(variants: DataFrame, rules: LinkageRules = DEFAULT_LINKAGE_RULES) -> DataFrame:
@@ -109,9 +115,9 @@ def _dosages(variants: DataFrame) -> DataFrame:
     return without_copies(records, "variant_id")
 
 
-def _dosage_matrix(records: pa.Table) -> np.ndarray:
+def _dosage_matrix(records: pa.RecordBatch) -> np.ndarray:
     """Records by samples, from each sample's first call in a record."""
-    samples = pc.list_flatten(records["callset_ids"].combine_chunks()).dictionary_encode()
+    samples = pc.list_flatten(records["callset_ids"]).dictionary_encode()
     dosages, offsets = flatten_lists(records["dosages"])
     matrix = np.full((len(records), len(samples.dictionary)), float(_NO_DOSAGE))
     cells = owners(offsets) * matrix.shape[1] + samples.indices.to_numpy()
@@ -120,10 +126,10 @@ def _dosage_matrix(records: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _correlate(records: pa.Table, rules: LinkageRules) -> pa.Table:
-    records = records.sort_by([("start_pos", "ascending"), ("variant_id", "ascending")])
+def _correlate(records: pa.RecordBatch, rules: LinkageRules) -> pa.RecordBatch:
+    """The links among the sorted records of one chunk, or between those of two."""
     pos, chunk, other, is_home = (
-        records[name].to_numpy() for name in ("start_pos", "chunk", "other", "is_home")
+        np.asarray(records[name]) for name in ("start_pos", "chunk", "other", "is_home")
     )
     judged_here = is_home & (other[:, None] == chunk) & (pos - pos[:, None] <= rules.max_distance)
     a, b = np.nonzero(np.triu(judged_here, 1))
@@ -141,7 +147,7 @@ def _correlate(records: pa.Table, rules: LinkageRules) -> pa.Table:
     top, bottom = Fraction(str(rules.min_r2)).as_integer_ratio()
     linked = (possible > 0) & (explained * bottom >= possible * top)
     a, b = a[linked], b[linked]
-    return pa.table(
+    return pa.record_batch(
         {
             "contig": records["contig"].take(a),
             "variant_a": records["variant_id"].take(a),

@@ -1,11 +1,12 @@
 """Principal axes as weights on variants, so that further samples can be placed on them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
+from genoframe.functions.variants import site_key
+from genoframe.operators.carriers import CarrierMatrix, carrier_calls
 from genoframe.operators.groups import shuffled, sized_for_join
 from genoframe.operators.ordination import Ordination, is_real_axis
 
@@ -38,11 +39,12 @@ class SiteAxes:
     sites: DataFrame
 
     @classmethod
-    def learn(cls, variants: DataFrame, panel: DataFrame, k: int) -> "SiteAxes":
-        """Find `k` axes from the sites that the samples of `panel` carry."""
-        samples = SampleIndex.of(panel)
-        loadings = row_loadings(CarrierMatrix.of_sites(variants, samples), k, power=1)
-        frequency = (F.col("n_carriers") / samples.size).alias("frequency")
+    def learn(cls, panel: CarrierMatrix, targets: DataFrame, k: int) -> "SiteAxes":
+        """Find `k` axes from a panel's matrix `of_sites`, using the sites that `targets` have."""
+        typed = targets.select(site_key().alias("row_key")).distinct()
+        shared = replace(panel, pieces=panel.pieces.join(shuffled(typed), "row_key", "left_semi"))
+        loadings = row_loadings(shared, k, power=1)
+        frequency = (F.col("n_carriers") / panel.samples.size).alias("frequency")
         return cls(loadings.select(F.col("row_key").alias("site_key"), frequency, "loadings"))
 
     @classmethod

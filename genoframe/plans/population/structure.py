@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.functions.variants import site
-from genoframe.operators.admixture import estimate_admixture
+from genoframe.operators.admixture import estimate_admixture, most_reported
 from genoframe.operators.carriers import (
     CarrierMatrix,
     SampleIndex,
@@ -75,9 +74,8 @@ def pcoa_projection(
     """
     tables = Tables(spark, data_dir)
     path = output or new_folder(spark, "axes")
-    typed = tables.variants(cohort).select(site().alias("site")).distinct()
-    shared = tables.variants(panel).withColumn("site", site()).join(typed, "site", "left_semi")
-    SiteAxes.learn(shared, tables.callsets(panel), k).save(path)
+    matrix = CarrierMatrix.of_sites(tables.variants(panel), SampleIndex.of(tables.callsets(panel)))
+    SiteAxes.learn(matrix, tables.variants(cohort), k).save(path)
     saved = SiteAxes.load(spark, path)
     placed = saved.place(tables.variants(panel, cohort), tables.callsets(panel, cohort), k)
     return placed.select("callset_id", "variant_set_id", *component_columns(k))
@@ -125,9 +123,21 @@ def population_clusters(
 def admixture_proportions(
     spark: SparkSession, data_dir: str, *, n_populations: int = 4
 ) -> DataFrame:
-    """Estimate the share of each sample's genome that stems from each ancestral population."""
+    """Estimate the share of each sample's genome that stems from each ancestral population.
+
+    The populations are the most reported ones. If fewer than two are reported often enough, the
+    samples are labelled by their clusters on the principal coordinates instead.
+    """
     tables = Tables(spark, data_dir)
-    return estimate_admixture(tables.variants(), tables.callsets(), n_populations)
+    variants, callsets = tables.variants(), tables.callsets()
+    populations = most_reported(callsets, n_populations)
+    if len(populations) < 2:
+        axes = Ordination(CarrierMatrix.of_sites(variants, SampleIndex.of(callsets))).axes(2)
+        points = axes.select("callset_id", "variant_set_id", *component_columns(2))
+        label = F.format_string("cluster %d", "cluster_no")
+        callsets = cluster_samples(points, n_populations).withColumn("population", label)
+        populations = most_reported(callsets, n_populations) or ["cluster 1"]
+    return estimate_admixture(variants, callsets, populations)
 
 
 def _ordination(tables: Tables, cohort: str) -> Ordination:

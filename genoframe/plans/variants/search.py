@@ -14,7 +14,7 @@ from genoframe.functions.contigs import MEGABASE, bin_of
 from genoframe.functions.genotypes import call_count
 from genoframe.functions.variants import is_variant_by_alternates, is_variant_by_reference
 from genoframe.operators import panels
-from genoframe.operators.groups import for_each
+from genoframe.operators.groups import attach, for_each
 from genoframe.operators.intervals import cut_at_bins
 from genoframe.operators.regions import Region, VariantScan, records_overlapping
 from genoframe.plans.defaults import BRCA1, KLOTHO_SNP
@@ -80,9 +80,9 @@ def snp_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     loci = tables["snp_loci"]
     counts = panels.counts_at_loci(tables.variants(), loci)
+    wanted = for_each(loci, tables.cohorts(), "variant_set_id")
     return (
-        for_each(loci, tables.cohorts(), "variant_set_id")
-        .join(counts, ["contig", "pos", "variant_set_id"], "left")
+        attach(wanted, counts, ["contig", "pos", "variant_set_id"], "left")
         .select("locus_id", "variant_set_id", "n_variants", "n_blocks", "n_carriers")
         .fillna(0)
     )

@@ -27,6 +27,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -1,7 +1,6 @@
 """Deliveries of files, and backfills that take in an existing table as a series of them."""
 
 import math
-import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,10 +13,10 @@ from genoframe.sources.tables import Tables
 
 def delivery_name(table: DataFrame) -> str:
     """A name for the files behind a scan, which changes if one is added, dropped or rewritten."""
-    files = table.select(
+    files = table.where("_metadata.row_index = 0").select(
         "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
     )
-    digest = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
     return f"files-{digest or 'none'}"
 
 
@@ -68,8 +67,8 @@ def _group_size(n_items: int, n_groups: int) -> int:
 def _cut_into_files(table: DataFrame, landing: Folder, n_files: int) -> str:
     ready = landing / "ready"
     if not ready.exists():
-        staging = landing / f"_staging-{uuid.uuid4().hex}"
         rows_per_file = _group_size(table.count(), n_files)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
-        staging.move_to(ready)
+        with landing.staging() as staging:
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
+            staging.move_to(ready)
     return ready.path

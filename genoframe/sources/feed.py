@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from genoframe.functions.contigs import is_numbered_contig
 from genoframe.sources.schemas import VARIANT_JSON
@@ -11,6 +12,8 @@ ACCEPTED, MISFIT, REJECTED = "accepted", "misfit", "rejected"
 
 REJECTED_LINES = "line_id bigint, received_at timestamp, payload string, reason string"
 
+_REQUIRED_TEXT = ("id", "variantSetId", "referenceName")
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,7 +30,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """
     # Unpacking through a generator keeps the optimizer from repeating the parse in every filter.
     parsed = lines.select("*", F.inline(F.array(_parse_sealed(F.col("payload")))))
-    record = F.get("objects", 0).dropFields("seal")
+    record = F.get("objects", 0)
     status = (
         F.when(F.col("reason").isNotNull(), REJECTED)
         .when(is_numbered_contig(record["referenceName"]), ACCEPTED)
@@ -54,24 +57,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_sealed(payload: Column) -> Column:
-    """Parse the payload followed by a seal that holds its checksum.
+    """Parse the payload followed by a seal: a second record whose start is the payload's checksum.
 
     Spark's parser stops after the first JSON value and ignores the rest. The seal comes out as
     the second object only if the payload is complete and has nothing after it.
     """
     seal = F.xxhash64(payload).cast("string")
-    text = F.concat(F.lit('{"objects":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
-    schema = f"objects array<struct<{VARIANT_JSON}, seal bigint>>, unreadable string"
+    text = F.concat(F.lit('{"objects":['), payload, F.lit(',{"start":'), seal, F.lit("}]}"))
+    # A string field would take a number or an object as text, whereas a variant keeps its type.
+    fields = StructType.fromDDL(VARIANT_JSON)
+    for name in _REQUIRED_TEXT:
+        fields[name].dataType = VariantType()
+    schema = f"objects array<struct<{fields.toDDL()}>>, unreadable string"
     return F.from_json(text, schema, _STRICT_JSON)
 
 
 def _rejection_reason(record: Column) -> Column:
-    sealed = F.get("objects", 1)["seal"].eqNullSafe(F.xxhash64("payload"))
+    is_sealed = F.get("objects", 1)["start"].eqNullSafe(F.xxhash64("payload"))
+    is_mistyped = F.col("unreadable").isNotNull()
+    for name in _REQUIRED_TEXT:
+        is_mistyped |= F.schema_of_variant(record[name]) != "STRING"
     reason = (
         F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "empty payload")
-        .when(~sealed, "not one complete JSON object")
-        .when(F.col("unreadable").isNotNull(), "field of the wrong type")
+        .when(~is_sealed, "not one complete JSON object")
+        .when(is_mistyped, "field of the wrong type")
     )
-    for field in ("id", "variantSetId", "referenceName", "start", "end"):
-        reason = reason.when(record[field].isNull(), f"missing {field}")
+    for name in (*_REQUIRED_TEXT, "start", "end"):
+        reason = reason.when(record[name].isNull(), f"missing {name}")
     return reason.when(~record["start"].between(0, record["end"]), "impossible range")

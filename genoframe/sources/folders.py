@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,16 @@ class Folder:
         if not file_system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden subfolder in which to prepare output; it alone is removed afterwards."""
+        own = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield own
+        finally:
+            file_system, path = own._resolve()
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,7 +1,5 @@
 """Text outputs: per-position tracks with one folder per specimen, and coordinate tables."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +52,12 @@ def _write_track(rows: DataFrame, key: str, line: Column, output: str, name: str
     """Write all specimens in one job, move each one's folder into place and read the lines back."""
     spark = rows.sparkSession
     root = Folder(spark, output)
-    staging = root / f"_staging-{uuid.uuid4().hex}"
     lines = rows.sortWithinPartitions(key, "pos").select(key, line.alias("value"))
-    lines.write.partitionBy(key).text(staging.path)
-
-    targets = {specimen: root / specimen / name for specimen in staging.names()}
-    for specimen, target in targets.items():
-        (staging / specimen).move_to(target)
+    with root.staging() as staging:
+        lines.write.partitionBy(key).text(staging.path)
+        targets = {specimen: root / specimen / name for specimen in staging.names()}
+        for specimen, target in targets.items():
+            (staging / specimen).move_to(target)
 
     reader = spark.read.schema(f"value string, {key} string").option("basePath", output)
     stored = reader.text([folder.path for folder in targets.values()]) if targets else lines

@@ -190,9 +190,10 @@ def _line(rng, line_id, records):
     variant_id = rng.choice([row["variant_id"] for row in records[:8]] + ["new", "newer"])
     calls = rng.choice([None, [], [{"callSetId": "atlas-0", "genotype": [0, 1]}]])
     valid = payload(variant_id, created=rng.choice([None, 0, 5, 5]), calls=calls, note={"a": [1]})
+    misfit = payload(variant_id, referenceName="chrX", created=9)
     damaged = [None, "", "null", valid[:-1], f"[{valid}]", f"{valid} x", valid.replace('"', "'")]
     damaged += [payload(7), payload(start="5"), payload(start=-1), payload(start=7), payload(end=None)]
-    text = rng.choice([valid, valid, valid, payload(referenceName="chrX"), rng.choice(damaged)])
+    text = damaged[line_id] if line_id < len(damaged) else _sometimes(rng, valid, misfit)
     return feed_line(line_id, text, minutes=rng.choice([0, 59, 60, 61, 20_000]))
 
 

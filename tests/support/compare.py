@@ -1,6 +1,9 @@
 """Running the plans' equivalent SQL and comparing results as multisets of rows."""
 
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -45,3 +48,16 @@ def tuples(frame, *columns):
     """A frame's rows, or the given columns of them, as a sorted list of tuples."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(frame):
+    """The physical plan as text; it is the final adaptive one if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def lines_in(folder):
+    """The lines of a text output, file after file in name order."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [line for file in files for line in file.read_text().splitlines()]

@@ -80,9 +80,9 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def load(data_dir, name):
+def load(data_dir, name, columns=None):
     """A table's rows as dicts."""
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return pq.read_table(f"{data_dir}/{name}.parquet", columns=columns).to_pylist()
 
 
 def read(read_id, pos, sequence, *, set_id="s", contig="1", cigar=None, mapq=60, **columns):

@@ -1,7 +1,6 @@
 """Principal coordinates against dense NumPy decompositions."""
 
 import logging
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +9,7 @@ from genoframe.operators import krylov
 from genoframe.operators.regions import Region
 from genoframe.plans.population import biobank, pcoa, similarity, structure
 from tests.support import brute_force as plain
-from tests.support.compare import tuples
+from tests.support.compare import lines_in, tuples
 from tests.support.rows import load, record
 
 COHORTS = ("atlas", "study", "clinic")
@@ -32,9 +31,8 @@ def joined_axes(data_dir):
     return ids, axes_of(plain.joined_lists(atlas, study), ids)
 
 
-def lines_in(folder):
-    files = sorted(Path(folder).glob("part-*"))
-    return [line.split("\t") for file in files for line in file.read_text().splitlines()]
+def fields_in(folder):
+    return [line.split("\t") for line in lines_in(folder)]
 
 
 @pytest.fixture
@@ -68,7 +66,7 @@ def test_worked_example_with_its_listing_file_and_report(spark, four_samples, tm
         ("b-0", "Bo", "b", -0.5, 0.5),
         ("a-0", "Di", "a", 0.5, 0.5),
     ]
-    assert sorted(lines_in(tmp_path / "run-pca.tsv")) == [
+    assert sorted(fields_in(tmp_path / "run-pca.tsv")) == [
         ["", "-0.5", "-0.5", "b"],
         [" Cy", "0.5", "-0.5", "a"],
         ["Bo", "-0.5", "0.5", "b"],
@@ -134,7 +132,7 @@ def test_single_cohort_counts_no_calls_and_lists_by_id(spark, data_dir, tmp_path
     assert [row[:2] for row in rows] == [(sample, axis) for sample in ids for axis in (1, 2, 3)]
     np.testing.assert_allclose([row[2] for row in rows], expected.ravel(), atol=1e-9)
 
-    listing = np.array(lines_in(tmp_path / "listing"))
+    listing = np.array(fields_in(tmp_path / "listing"))
     assert listing[:, 0].tolist() == ids
     np.testing.assert_allclose(listing[:, 1:].astype(float), expected, atol=1e-9)
 
