@@ -61,10 +61,8 @@ def aligned_blocks(reads: DataFrame) -> DataFrame:
     fitting = with_readable_cigar(reads).where(list_sum(unit_lengths(USES_BASES)) == read_length())
     # Bytes can be cut at an offset directly, whereas text is searched for it from the start.
     sequence = F.col("aligned_sequence").cast("binary").alias("aligned_sequence")
-    units = placed_units(
-        fitting.select(*TRACK, "pos", "mapping_quality", "cigar_units", sequence, "aligned_quality"),
-        first_base=USES_BASES,
-    )
+    needed = [*TRACK, "pos", "mapping_quality", "cigar_units", sequence, "aligned_quality"]
+    units = placed_units(fitting.select(needed), first_base=USES_BASES)
     first, length = F.col("first_base").cast("int") + 1, F.col("operation_length").cast("int")
     return units.where(F.col("operation").isin(*PLACES_BASES)).select(
         *TRACK,

@@ -104,19 +104,19 @@ class AncestryModel:
     def predict(self, dosages: DataFrame, samples: DataFrame) -> DataFrame:
         """Add the likeliest population (`predicted`) and its posterior probability (`confidence`).
 
-        A sample that has a `fold` is judged by the model that held it out.
+        A sample that has a `fold` is scored by the model that held it out.
         """
         fold = F.col("fold") if "fold" in samples.columns else F.lit(None)
-        judged = samples.select("callset_id", F.coalesce(fold, F.lit(NO_FOLD)).alias("held_out"))
+        scored = samples.select("callset_id", F.coalesce(fold, F.lit(NO_FOLD)).alias("held_out"))
         evidence = (
-            dosages.join(judged, "callset_id")
+            dosages.join(scored, "callset_id")
             .join(shuffled(self.weights), ["site_key", "held_out"])
             .groupBy("callset_id", "predicted")
             .agg(F.sum(F.col("weight") * F.col("dosage")).alias("evidence"))
         )
         score = F.round(F.col("baseline") + F.coalesce("evidence", F.lit(0.0)), 6)
         best = (
-            judged.join(self.baselines, "held_out")
+            scored.join(self.baselines, "held_out")
             .join(shuffled(evidence), ["callset_id", "predicted"], "left")
             .withColumn("deficit", F.max(score).over(Window.partitionBy("callset_id")) - score)
             .groupBy("callset_id")

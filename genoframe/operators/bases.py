@@ -159,8 +159,8 @@ def _split_cells(cells: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.n
     """For ascending cells of tiles with `size` cells each, the tiles in use and their lists."""
     tiles, cells = np.divmod(cells, size)
     offsets = run_offsets(tiles)
-    lists = {"cells": to_lists(cells.astype(np.int32), offsets), "counts": to_lists(counts, offsets)}
-    return tiles[offsets[:-1]], lists
+    cells, counts = to_lists(cells.astype(np.int32), offsets), to_lists(counts, offsets)
+    return tiles[offsets[:-1]], {"cells": cells, "counts": counts}
 
 
 def _add_up(

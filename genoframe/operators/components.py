@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions (Kiveris et al. 2014).
+"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
 The number of passes grows with the logarithm of a chain's length, the number of links never
 grows, and no node's neighbours are ever gathered in one place.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_length
 from genoframe.functions.genotypes import genotype_calls, is_complete
-from genoframe.functions.variants import is_variant_by_alternates, site_key
+from genoframe.functions.variants import is_variant_by_alternates
 from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules, call_alleles, tally_counts
+from genoframe.operators.carriers import site_calls
 from genoframe.operators.groups import shuffled
 from genoframe.operators.pileups import count_bases, trusted_bases_at
 
@@ -79,9 +80,7 @@ def genotypes_against_genotypes(variants: DataFrame, pairs: DataFrame) -> DataFr
     """
     paired = pairs.select(F.explode(F.array("callset_a", "callset_b")).alias("callset_id"))
     genotypes = (
-        variants.where(is_variant_by_alternates())
-        .select(site_key().alias("site_key"), genotype_calls().alias("calls"))
-        .select("site_key", F.inline("calls"))
+        site_calls(variants.where(is_variant_by_alternates()))
         .join(paired.distinct(), "callset_id", "left_semi")
         .where(is_complete("genotype"))
         .withColumn("genotype", F.sort_array("genotype"))

@@ -51,7 +51,7 @@ def linked_pairs(variants: DataFrame, rules: LinkageRules = DEFAULT_LINKAGE_RULE
     """
     width = 4 * max(rules.max_distance, 1)
     home = bin_of("start_pos", width)
-    # A pair is judged in the tile of its later record, to which the earlier one is also sent.
+    # A pair is compared in the tile of its later record, to which the earlier one is also sent.
     tiles = F.explode(F.sequence(home, bin_of(F.col("start_pos") + rules.max_distance, width)))
     places = variants.select("variant_id", "contig", "start_pos").distinct()
     chunk_counts = (
@@ -131,22 +131,24 @@ def _correlate(records: pa.RecordBatch, rules: LinkageRules) -> pa.RecordBatch:
     pos, chunk, other, is_home = (
         np.asarray(records[name]) for name in ("start_pos", "chunk", "other", "is_home")
     )
-    judged_here = is_home & (other[:, None] == chunk) & (pos - pos[:, None] <= rules.max_distance)
-    a, b = np.nonzero(np.triu(judged_here, 1))
+    is_due = is_home & (other[:, None] == chunk) & (pos - pos[:, None] <= rules.max_distance)
 
     dosages = _dosage_matrix(records)
     known, x = (dosages != _NO_DOSAGE).astype(float), dosages.clip(min=0)
-    n, sums, squares, products = (
-        (left @ right.T).astype(np.int64)
-        for left, right in ((known, known), (x, known), (x * x, known), (x, x))
-    )
-    spread = n * squares - sums * sums
-    # Python integers decide pairs on the threshold exactly; their products overflow 64 bits.
-    explained = (n * products - sums * sums.T)[a, b].astype(object) ** 2
-    possible = spread[a, b].astype(object) * spread[b, a]
-    top, bottom = Fraction(str(rules.min_r2)).as_integer_ratio()
-    linked = (possible > 0) & (explained * bottom >= possible * top)
-    a, b = a[linked], b[linked]
+    n, sums = known @ known.T, x @ known.T
+    variance = n * ((x * x) @ known.T) - sums * sums
+    covariance = n * (x @ x.T) - sums * sums.T
+    variances = variance * variance.T
+    r2 = covariance * covariance / variances.clip(min=1)
+    a, b = np.nonzero(np.triu(is_due, 1) & (variances > 0) & (r2 >= rules.min_r2 - 1e-9))
+
+    # The moments are exact but their products are not, so fractions decide at the threshold.
+    is_linked = r2[a, b] >= rules.min_r2 + 1e-9
+    for pair in np.flatnonzero(~is_linked):
+        i, j = a[pair], b[pair]
+        exact = Fraction(int(covariance[i, j]) ** 2, int(variance[i, j]) * int(variance[j, i]))
+        is_linked[pair] = exact >= Fraction(str(rules.min_r2))
+    a, b = a[is_linked], b[is_linked]
     return pa.record_batch(
         {
             "contig": records["contig"].take(a),
@@ -154,8 +156,8 @@ def _correlate(records: pa.RecordBatch, rules: LinkageRules) -> pa.RecordBatch:
             "pos_a": pos[a],
             "variant_b": records["variant_id"].take(b),
             "pos_b": pos[b],
-            "n_samples": n[a, b],
-            "r2": (explained[linked] / possible[linked]).astype(float),
+            "n_samples": n[a, b].astype(np.int64),
+            "r2": r2[a, b],
         }
     )
 

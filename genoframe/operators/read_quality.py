@@ -52,6 +52,7 @@ def audit_reads(reads: DataFrame, contigs: DataFrame) -> DataFrame:
 def cycle_qualities(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
     """Per set and base_index: the bases there, those scored, their mean, and those trusted."""
     quality = F.get("aligned_quality", "base_index")
+    is_trusted = F.col("well_mapped") & (quality >= rules.min_base_quality)
     return (
         reads.where(read_length() > 0)
         .select(
@@ -65,7 +66,7 @@ def cycle_qualities(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> Da
             F.count("*").alias("n_bases"),
             F.count(quality).alias("n_scored"),
             F.avg(quality).alias("mean_quality"),
-            F.count_if(F.col("well_mapped") & (quality >= rules.min_base_quality)).alias("n_passing"),
+            F.count_if(is_trusted).alias("n_passing"),
         )
     )
 

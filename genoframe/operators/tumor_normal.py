@@ -11,7 +11,6 @@ from genoframe.functions.contigs import MEGABASE, bin_of, normalized_contig
 from genoframe.functions.reads import read_length
 from genoframe.operators import bases
 from genoframe.operators.bases import DEFAULT_RULES, CallingRules
-from genoframe.operators.depth import TRACK
 from genoframe.operators.groups import attach
 from genoframe.operators.intervals import point_join, range_length
 

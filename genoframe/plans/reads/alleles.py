@@ -107,7 +107,7 @@ def discordant_positions(
 def cigar_tumor_normal_diff(
     spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Find tumor/normal differences with bases placed by the cigar, so indels cause no false ones."""
+    """Find tumor/normal differences with bases placed by the cigar, so that indels fake none."""
     tables = Tables(spark, data_dir)
     blocks = alignments.aligned_blocks(tables.reads())
     compared = tumor_normal.compare_reads(blocks, tables.tumor_normal_pairs(), rules)

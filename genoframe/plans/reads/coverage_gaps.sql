@@ -5,7 +5,8 @@ WITH regions AS (
 covered AS (
     SELECT region_id, pos, depth
     FROM regions JOIN depths
-      ON set_id = read_group_set_id AND reference_name = contig AND start_pos <= pos AND pos < end_pos
+      ON set_id = read_group_set_id AND reference_name = contig
+         AND start_pos <= pos AND pos < end_pos
 ),
 -- A gap is whatever lies between two deep positions or the region's borders.
 gaps AS (

@@ -41,7 +41,7 @@ def duplicate_reads(spark: SparkSession, data_dir: str, *, sets: Sequence[str] =
 def approx_library_complexity(
     spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
 ) -> DataFrame:
-    """Estimate each set's distinct placements, to judge whether more sequencing would add any."""
+    """Estimate each set's distinct placements, to tell whether more sequencing would add any."""
     return read_quality.library_complexity(Tables(spark, data_dir).reads(*sets))
 
 

@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT s.read_group_set_id,
            alleles = array_to_string(
-               list_sort(list_distinct([if(g = 0, reference_bases, alternates) FOR g IN genotype])), ''
+               list_sort(list_distinct([if(g = 0, reference_bases, alternates) FOR g IN genotype])),
+               ''
            ) AS agrees
     FROM variant_calls c
     JOIN distinct_variants v USING (variant_id)

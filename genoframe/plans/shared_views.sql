@@ -64,7 +64,8 @@ alleles AS (
 distinct_read_alleles AS (
     SELECT read_group_set_id, contig, pos, depth,
            string_agg(if(4 * n_bases >= depth, base, ''), '' ORDER BY base) AS alleles
-    FROM (SELECT *, (sum(n_bases) OVER (PARTITION BY read_group_set_id, contig, pos))::BIGINT AS depth
+    FROM (SELECT *, (sum(n_bases) OVER (PARTITION BY read_group_set_id, contig, pos))::BIGINT
+                        AS depth
           FROM (SELECT read_group_set_id, contig, pos, base, count(DISTINCT read_id) AS n_bases
                 FROM trusted_bases GROUP BY ALL))
     GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genoframe.operators.depth import TRACK, read_spans
 from genoframe.operators.intervals import depth_runs, each_position
 from genoframe.sources.folders import Folder
-from genoframe.stores.incremental import IncrementalTable
+from genoframe.stores.incremental import IncrementalTable, keeping_all
 
 _RANGE = "read_group_set_id string, contig string, start_pos bigint, end_pos bigint"
 
@@ -16,7 +16,7 @@ class DepthStore:
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        self.ledger = IncrementalTable(root / "reads", f"read_id string, {_RANGE}", lambda rows: rows)
+        self.ledger = IncrementalTable(root / "reads", f"read_id string, {_RANGE}", keeping_all)
         self.runs = IncrementalTable(root / "depth", f"{_RANGE}, depth bigint", _stack_runs)
 
     def deliveries(self) -> list[str]:

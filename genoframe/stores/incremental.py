@@ -20,6 +20,11 @@ from genoframe.sources.folders import Folder
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
+def keeping_all(rows: DataFrame) -> DataFrame:
+    """The merge rule for a table that is only appended to."""
+    return rows
+
+
 def adding_up(*keys: str) -> MergeRule:
     """The merge rule for counts: rows with equal `keys` have their other columns summed."""
 

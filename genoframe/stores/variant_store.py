@@ -29,7 +29,8 @@ class VariantStore:
     def load(self, delivery: str, records: DataFrame) -> None:
         """Merge a bulk delivery of records. Those on misfit contigs are dropped."""
         variants = to_stored_shape(without_copies(records, "variant_id"))
-        self.table.merge(delivery, _versions(variants.withColumn("line_id", F.lit(None).cast("long"))))
+        no_line = F.lit(None).cast("long")
+        self.table.merge(delivery, _versions(variants.withColumn("line_id", no_line)))
 
     def apply_feed(self, delivery: str, lines: DataFrame) -> None:
         """Merge a delivery of distinct feed lines. A stopped call can simply be repeated."""

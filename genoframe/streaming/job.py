@@ -5,7 +5,7 @@ state grows with the input and is kept on disk in RocksDB, unless the session ch
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from genoframe.sources.folders import Folder
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One RocksDB instance per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -36,7 +38,7 @@ class StreamJob(ABC):
         """Start on a stream of delivered rows; `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self.sink(self.prepare(stream))
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _defaults(stream.sparkSession, STATE_DEFAULTS):
+        with _state_on_disk(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
@@ -73,13 +75,14 @@ class MergingJob(StreamJob):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for as long as it takes a starting query to copy the session."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless a state store is chosen, use `STATE_DEFAULTS` while a query copies the session."""
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    filled = unset if STATE_PROVIDER in unset else []
+    for key in filled:
+        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)

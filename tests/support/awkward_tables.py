@@ -8,7 +8,7 @@ import random
 
 from tests.support.rows import feed_line, payload, read, record
 
-CONTIGS = {"1": 101_000_050, "11": 7_000_000, "21": 60, "X": 2_000_000, "13": 4 * 10**7, "17": 10**8}
+CONTIGS = {"1": 101_000_050, "11": 7_000_000, "13": 10**8, "17": 10**8, "21": 60, "X": 2_000_000}
 READ_SPOTS = [
     ("1", 100_000_000),
     ("1", 101_000_000),
@@ -31,9 +31,11 @@ READ_GROUP_SETS = [
 ]
 SEQUENCED = ["n", "n", "n", "007", "007", "t/a=b %", "", "unlisted", "itself"]
 COHORT_SIZES = {"atlas": 22, "study": 7, "clinic": 4, "extra": 1}
+ALTERNATES = [["G"], ["T"], ["C"]] * 3 + [["C", "G"], ["G", "C"], ["CG"], [], []]
 GENOTYPES = [[0, 0]] * 9 + [[0, 1], [1, 0], [1, 1]] * 2
 ODD_GENOTYPES = [None, [], [-1, -1], [-1, 1], [0, -1], [1], [0], [0, 0, 1], [2, 2], [0, 3], [-2, 0]]
-FREQUENCIES = ["0.3"] * 9 + ["0.01"] * 4 + ["0.05", "5e-2", " .5 ", "0.049999", ".", "0,31", "NaN", "1f"]
+FREQUENCIES = ["0.3"] * 9 + ["0.01"] * 4
+FREQUENCIES += ["0.05", "5e-2", " .5 ", "0.049999", ".", "0,31", "NaN", "1f"]
 
 
 def awkward_tables(seed):
@@ -48,7 +50,8 @@ def awkward_tables(seed):
         "variant_feed": _with_repeats(rng, [_line(rng, n, records) for n in range(90)]),
         "callsets": _callsets(rng),
         "biobank_callsets": [
-            (sample, None, "biobank", rng.choice(["north", "south", None])) for sample in biobank_ids
+            (sample, None, "biobank", rng.choice(["north", "south", None]))
+            for sample in biobank_ids
         ],
         "read_group_sets": READ_GROUP_SETS,
         "contigs": CONTIGS.items(),
@@ -125,13 +128,14 @@ def _record(rng, variant_id, cohort, contig, start, **columns):
     samples = [f"{cohort}-{number}" for number in range(COHORT_SIZES.get(cohort, 1))]
     samples += _sometimes(rng, [], ["ghost"], ["study-1"], samples[:1], samples[:2])
     genotypes = [(s, _sometimes(rng, rng.choice(GENOTYPES), *ODD_GENOTYPES)) for s in samples]
+    annotated = {"AF": [rng.choice(FREQUENCIES), "0.9"]}
     row = record(
         variant_id,
         start,
         genotypes,
         set_id=cohort,
         contig=_sometimes(rng, contig, *[f"chr{contig}"] * 6, "chrx", "X", f"{contig}\n", "chr７"),
-        info=_sometimes(rng, {"AF": [rng.choice(FREQUENCIES), "0.9"]}, None, {"AF": []}, {"x": None}),
+        info=_sometimes(rng, annotated, None, {"AF": []}, {"x": None}),
         created=rng.choice([None, 0, 5]),
         variant_names=rng.choice([None, [], ["rs1", 'a "b"']]),
         **columns,
@@ -145,10 +149,11 @@ def _record(rng, variant_id, cohort, contig, start, **columns):
 def _records(rng):
     rows = []
     usual = ["atlas", "study", "clinic"]
-    memberships = [usual] * 70 + [rng.choices([*usual, "stray"], k=rng.randint(1, 4)) for _ in range(50)]
+    unusual = [rng.choices([*usual, "stray"], k=rng.randint(1, 4)) for _ in range(50)]
+    memberships = [usual] * 70 + unusual
     for cohorts in [*memberships, ["atlas", "study"] * 14, ["atlas"]]:
         contig, start = _near(rng, VARIANT_SPOTS)
-        alternates = rng.choice([["G"], ["T"], ["C"]] * 3 + [["C", "G"], ["G", "C"], ["CG"], [], []])
+        alternates = rng.choice(ALTERNATES)
         end = start + (1 if alternates else rng.choice([0, 4, 9, 600_000]))
         reference = _sometimes(rng, "ACGT"[start % 4], "N", "N", "", "AT")
         for cohort in cohorts:
@@ -192,7 +197,7 @@ def _line(rng, line_id, records):
     valid = payload(variant_id, created=rng.choice([None, 0, 5, 5]), calls=calls, note={"a": [1]})
     misfit = payload(variant_id, referenceName="chrX", created=9)
     damaged = [None, "", "null", valid[:-1], f"[{valid}]", f"{valid} x", valid.replace('"', "'")]
-    damaged += [payload(7), payload(start="5"), payload(start=-1), payload(start=7), payload(end=None)]
+    damaged += [payload(7), payload(end=None), *(payload(start=start) for start in ("5", -1, 7))]
     text = damaged[line_id] if line_id < len(damaged) else _sometimes(rng, valid, misfit)
     return feed_line(line_id, text, minutes=rng.choice([0, 59, 60, 61, 20_000]))
 

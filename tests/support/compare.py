@@ -25,7 +25,8 @@ def _database(data_dir):
 
 def assert_matches_sql(result, plan_name, data_dir):
     """Check a DataFrame against what the plan's SQL gives for the same tables."""
-    assert_same_rows(result.toArrow(), _database(data_dir).sql(STATEMENTS[plan_name]).to_arrow_table())
+    expected = _database(data_dir).sql(STATEMENTS[plan_name]).to_arrow_table()
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_same_rows(actual, expected):
@@ -38,10 +39,10 @@ def assert_same_rows(actual, expected):
     for field in exact_first:
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), 1e-12, err_msg=field.name)
+            np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=field.name)
         elif not ours.equals(theirs):
-            differing = (pair for pair in zip(actual.to_pylist(), expected.to_pylist()))
-            raise AssertionError(next((a, b) for a, b in differing if a[field.name] != b[field.name]))
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            raise AssertionError(next((a, b) for a, b in pairs if a[field.name] != b[field.name]))
 
 
 def tuples(frame, *columns):

@@ -17,9 +17,12 @@ def test_every_plan_has_help(name, capsys):
 
 
 def test_regions_are_given_per_set():
-    words = "two_cohort_pcoa tables --no-all-contigs --regions a=chr1:0:5,2:7:9 b=1:0:5 --min-af 0.2"
+    words = "two_cohort_pcoa in --no-all-contigs --regions a=chr1:0:5,2:7:9 b=1:0:5 --min-af 0.2"
     options = cli.build_parser().parse_args(words.split())
-    assert options.regions == {"a": [Region("chr1", 0, 5), Region("2", 7, 9)], "b": [Region("1", 0, 5)]}
+    assert options.regions == {
+        "a": [Region("chr1", 0, 5), Region("2", 7, 9)],
+        "b": [Region("1", 0, 5)],
+    }
     assert (options.all_contigs, options.min_af) == (False, 0.2)
 
 

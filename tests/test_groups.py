@@ -16,7 +16,10 @@ def hot(spark):
 
 def test_numbering_is_dense_and_splits_equal_rows(hot, configure):
     configure(
-        {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "9",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
     numbered = groups.number_rows(hot, ["key"], "place")
     rows = tuples(numbered.frame, "place", "key")

@@ -15,7 +15,8 @@ def random_ranges(seed, n):
     rng = random.Random(seed)
     starts = [rng.randrange(1200) for _ in range(n)]
     lengths = [rng.choice([-4, 0, 1, 5, 16, 32, 40, 700]) for _ in range(n)]
-    return [(i, rng.choice("ab"), s, max(0, s + n)) for i, (s, n) in enumerate(zip(starts, lengths))]
+    ends = [max(0, start + length) for start, length in zip(starts, lengths)]
+    return [(number, rng.choice("ab"), *span) for number, span in enumerate(zip(starts, ends))]
 
 
 ROWS, RANGES = random_ranges(1, 80), random_ranges(2, 30)
@@ -57,7 +58,10 @@ def test_overlap_join_finds_each_pair_once(rows, ranges):
 
 def test_points_join_every_range_around_them_but_are_selected_once(rows, ranges):
     expected = [
-        (i, j) for i, key, pos, _ in ROWS for j, other, c, d in RANGES if key == other and c <= pos < d
+        (i, j)
+        for i, key, pos, _ in ROWS
+        for j, other, c, d in RANGES
+        if key == other and c <= pos < d
     ]
     joined = intervals.point_join(rows, "start_pos", ranges, ["key"])
     selected = intervals.inside_any(rows, "start_pos", ranges, ["key"])
@@ -86,7 +90,8 @@ def test_touching_runs_merge(rows):
 
 def test_depth_at_points(spark, rows):
     points = [(key, pos) for key in "abc" for pos in range(0, 2000, 4)]
-    probed = intervals.depth_at(spark.createDataFrame(points, "key string, pos long"), rows, ["key"])
+    probes = spark.createDataFrame(points, "key string, pos long")
+    probed = intervals.depth_at(probes, rows, ["key"])
     assert tuples(probed) == [(*point, DEPTHS[point]) for point in points]
 
 

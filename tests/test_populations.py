@@ -68,7 +68,7 @@ def spread_and_slack(points, clusters):
 def clustered(spark, points, n_clusters):
     rows = [(f"s{number}", x, y) for number, (x, y) in enumerate(points)]
     frame = spark.createDataFrame(rows, "callset_id string, pc1 double, pc2 double")
-    return [number for _, number in tuples(cluster_samples(frame, n_clusters), "callset_id", "cluster_no")]
+    return [row[-1] for row in tuples(cluster_samples(frame, n_clusters))]
 
 
 def test_clusters_are_as_good_as_the_best_possible(spark):
@@ -121,7 +121,8 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, delivered, tables_of)
         for row in load(delivered, "biobank_callsets")
     ]
     records = load(delivered, "biobank_variants")
-    assert first_fold(tables_of(biobank_callsets=relabelled, biobank_variants=records * 2)) == before
+    folder = tables_of(biobank_callsets=relabelled, biobank_variants=records * 2)
+    assert first_fold(folder) == before
 
 
 def mixed_cohort(tables_of, labelled):
@@ -141,7 +142,8 @@ def mixed_cohort(tables_of, labelled):
 
 def test_admixture_recovers_planted_shares(spark, tables_of):
     folder, shares = mixed_cohort(tables_of, labelled=True)
-    rows = tuples(structure.admixture_proportions(spark, folder), "callset_id", "ancestry", "proportion")
+    result = structure.admixture_proportions(spark, folder)
+    rows = tuples(result, "callset_id", "ancestry", "proportion")
     found = np.array([row[2] for row in rows]).reshape(shares.shape)
     np.testing.assert_allclose(found, shares, atol=0.08)
     np.testing.assert_allclose(found.sum(axis=1), 1, atol=1e-6)
@@ -151,4 +153,5 @@ def test_admixture_without_labels_finds_the_populations_itself(spark, tables_of)
     folder, shares = mixed_cohort(tables_of, labelled=False)
     result = structure.admixture_proportions(spark, folder, n_populations=3)
     rows = tuples(result, "callset_id", "ancestry", "proportion")
-    np.testing.assert_allclose(np.reshape([row[2] for row in rows], shares.shape), shares, atol=0.12)
+    found = np.array([row[2] for row in rows]).reshape(shares.shape)
+    np.testing.assert_allclose(found, shares, atol=0.12)

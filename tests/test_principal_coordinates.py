@@ -55,7 +55,10 @@ def four_samples(tables_of):
 
 
 def test_worked_example_with_its_listing_file_and_report(spark, four_samples, tmp_path, caplog):
-    regions = {"a": [Region("17", 0, 1_500_000), Region("chrX", 0, 50)], "b": [Region("chr17", 0, 31)]}
+    regions = {
+        "a": [Region("17", 0, 1_500_000), Region("chrX", 0, 50)],
+        "b": [Region("chr17", 0, 31)],
+    }
     with caplog.at_level(logging.INFO, "genoframe"):
         result = pcoa.population_pcoa(
             spark, four_samples, sets=["a", "b"], regions=regions, output=f"{tmp_path}/run"
@@ -79,7 +82,9 @@ def test_worked_example_with_its_listing_file_and_report(spark, four_samples, tm
 
 def test_all_contigs_overrides_regions(spark, four_samples):
     nowhere = dict.fromkeys("ab", [Region("2", 0, 1)])
-    result = pcoa.population_pcoa(spark, four_samples, sets="ab", regions=nowhere, all_contigs=True)
+    result = pcoa.population_pcoa(
+        spark, four_samples, sets=["a", "b"], regions=nowhere, all_contigs=True
+    )
     assert tuples(result, "callset_id", "pc1")[0] == ("a-0", 0.5)
 
 
@@ -176,10 +181,11 @@ def assert_variance_explained(spark, data_dir):
     for cohort in sorted({row["variant_set_id"] for row in load(data_dir, "callsets")}):
         ids = plain.samples(data_dir, cohort)
         values, _ = plain.spectrum(plain.presence_matrix(plain.variants(data_dir, cohort), ids))
+        trace = values.sum()
         expected += [
-            (cohort, place + 1, value, value / values.sum(), values[: place + 1].sum() / values.sum())
+            (cohort, place + 1, value, value / trace, values[: place + 1].sum() / trace)
             for place, value in enumerate(values[:10])
-            if value > 1e-9 * values.sum()
+            if value > 1e-9 * trace
         ]
     rows = tuples(structure.pcoa_variance_explained(spark, data_dir))
     assert [row[:2] for row in rows] == [row[:2] for row in expected]
@@ -227,13 +233,14 @@ def test_projection_onto_saved_axes(spark, data_dir):
 
 
 def test_site_loadings(spark, data_dir):
-    records = sorted(plain.distinct(plain.variants(data_dir, "atlas")), key=lambda r: r["variant_id"])
+    records = plain.distinct(plain.variants(data_dir, "atlas"))
+    records.sort(key=lambda row: row["variant_id"])
     matrix = plain.presence_matrix(records, plain.samples(data_dir, "atlas"))
     values, vectors = plain.spectrum(matrix)
     carried = matrix.any(axis=1)
     expected = np.c_[matrix.sum(axis=1), matrix @ vectors[:, :2] / np.sqrt(values[:2])][carried]
     rows = tuples(structure.pcoa_site_loadings(spark, data_dir))
-    assert [row[0] for row in rows] == [r["variant_id"] for r, kept in zip(records, carried) if kept]
+    assert [row[0] for row in rows] == [records[n]["variant_id"] for n in np.flatnonzero(carried)]
     np.testing.assert_allclose([row[1:] for row in rows], expected, atol=1e-9)
 
 
@@ -260,7 +267,9 @@ def test_outliers_go_pass_by_pass(spark, tables_of):
 
 def test_centred_rows_are_written_as_vectors(spark, four_samples, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "genoframe"):
-        similarity.similarity_centered(spark, four_samples, sets="ab", output=f"{tmp_path}/rows")
+        similarity.similarity_centered(
+            spark, four_samples, sets=["a", "b"], output=f"{tmp_path}/rows"
+        )
     rows = tuples(spark.read.parquet(f"{tmp_path}/rows"), "callset_id", "vector")
     expected = [[3, 1, -1, -3], [1, 3, -3, -1], [-1, -3, 3, 1], [-3, -1, 1, 3]]
     assert (4 * np.array([vector for _, vector in rows])).tolist() == expected

@@ -30,7 +30,13 @@ def four_reads(tables_of):
 
 def test_pileup_text(spark, four_reads):
     lines = search.pileup_report(spark, four_reads, locus=Locus("1", 103)).collect()
-    assert [row.line for row in lines] == ["   v", "ACGT(33) A", "  GT(07) ACC", "   C(30) AC", "   ^"]
+    assert [row.line for row in lines] == [
+        "   v",
+        "ACGT(33) A",
+        "  GT(07) ACC",
+        "   C(30) AC",
+        "   ^",
+    ]
 
     near = search.pileup_report(spark, four_reads, locus=Locus("1", 105), flank=2).collect()
     assert [row.line for row in near] == ["  v", "CAC(??) ", "  ^"]
@@ -43,7 +49,8 @@ def test_mean_coverage(spark, four_reads):
 
 def test_only_trusted_bases_are_called(spark, four_reads):
     calls = alleles.allele_calls(spark, four_reads).where("pos BETWEEN 103 AND 105")
-    assert tuples(calls, "pos", "depth", "alleles") == [(103, 2, "CT"), (104, 2, "A"), (105, 1, "C")]
+    expected = [(103, 2, "CT"), (104, 2, "A"), (105, 1, "C")]
+    assert tuples(calls, "pos", "depth", "alleles") == expected
 
     strict = CallingRules(min_base_quality=99)
     assert alleles.allele_calls(spark, four_reads, rules=strict).isEmpty()
@@ -88,11 +95,13 @@ def test_difference_lines(spark, tables_of, tmp_path):
         region=Region("1", 0, 20),
         output=str(tmp_path),
     )
-    assert lines_in(tmp_path / "tumor_set_id=t" / "diff_1") == ["(10,(AC,A))", "(12,(,T))", "(13,(A,a))"]
+    lines = lines_in(tmp_path / "tumor_set_id=t" / "diff_1")
+    assert lines == ["(10,(AC,A))", "(12,(,T))", "(13,(A,a))"]
 
 
 def test_unreadable_cigars_are_quarantined_unchanged(spark, tables_of, tmp_path):
-    folder = tables_of(aligned_reads=[read("good", 1, "AC", cigar="1S1="), read("bad", 1, "A", cigar="1?")])
+    reads = [read("good", 1, "AC", cigar="1S1="), read("bad", 1, "A", cigar="1?")]
+    folder = tables_of(aligned_reads=reads)
     result = storage.reads_ingest(spark, folder, output=str(tmp_path))
     assert tuples(result, "read_id", "cigar", "status") == [
         ("bad", None, "quarantined"),
@@ -106,7 +115,8 @@ def test_unreadable_cigars_are_quarantined_unchanged(spark, tables_of, tmp_path)
 def test_library_complexity_is_close_to_the_exact_count(spark, request, tables):
     folder = request.getfixturevalue(tables)
     placements = Counter()
-    for row in load(folder, "aligned_reads", ["read_group_set_id", "alignment", "next_mate_position"]):
+    columns = ["read_group_set_id", "alignment", "next_mate_position"]
+    for row in load(folder, "aligned_reads", columns):
         own, mate = (row["alignment"] or {}).get("position") or {}, row["next_mate_position"] or {}
         ends = [end.get(field) for end in (own, mate) for field in ("reference_name", "position")]
         if None not in ends[:2]:
@@ -127,7 +137,8 @@ def test_partition_finds_the_best_of_all_segmentations():
     def cost(segments):
         parts = [segments == number for number in set(segments)]
         means = [np.average(signals[part], 0, weights[part]) for part in parts]
-        return sum(3 + (weights[p] * (signals[p] - mean) ** 2).sum() for p, mean in zip(parts, means))
+        errors = [(weights[p] * (signals[p] - mean) ** 2).sum() for p, mean in zip(parts, means)]
+        return sum(errors) + 3 * len(parts)
 
     every = [np.cumsum([1, *cuts]) for cuts in np.ndindex(*[2] * 8)]
     assert partition(signals, weights, 3).tolist() == min(every, key=cost).tolist()
@@ -148,7 +159,8 @@ def test_planted_copy_number_changes_are_found(spark, tables_of):
         aligned_reads=reads, contigs=[("1", 70_500)], read_group_sets=[("t", "n"), ("none", "n")]
     )
     segments = alleles.copy_number_segments(spark, folder, rules=SegmentRules(window=1000))
-    assert tuples(segments, "start_pos", "end_pos", "copy_number", "minor_copy_number", "state") == [
+    columns = ["start_pos", "end_pos", "copy_number", "minor_copy_number", "state"]
+    assert tuples(segments, *columns) == [
         (0, 20_000, 2, 1, "neutral"),
         (20_000, 30_000, 4, 1, "gain"),
         (30_000, 40_000, 2, 1, "neutral"),

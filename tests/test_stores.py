@@ -32,7 +32,8 @@ def test_deliveries_apply_once_and_compaction_keeps_them(spark, tmp_path, key):
     assert table.deliveries() == names
     assert tuples(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert len(table.unused_folders()) == 3
-    assert not any(old in file for old in table.unused_folders() for file in table.read().inputFiles())
+    in_use = " ".join(table.read().inputFiles())
+    assert not any(old in in_use for old in table.unused_folders())
 
 
 @pytest.mark.parametrize("commit", [3, 4], ids=["before the ledger", "between ledger and depth"])
@@ -63,7 +64,8 @@ def test_upsert_resumes_after_a_stop_and_can_be_repeated(spark, awkward, tmp_pat
 
 
 def test_a_rewritten_feed_replaces_whole_records(spark, tables_of, tmp_path):
-    folder = tables_of(variant_records=[record("v", 1, {"old": [1]}, created=5, variant_names=["n"])])
+    loaded = record("v", 1, {"old": [1]}, created=5, variant_names=["n"])
+    folder = tables_of(variant_records=[loaded])
     variant_store_upsert(spark, folder, output=str(tmp_path))
 
     correction = payload("v", created=5, calls=[{"callSetId": "new", "genotype": [0, 1]}])
@@ -74,7 +76,7 @@ def test_a_rewritten_feed_replaces_whole_records(spark, tables_of, tmp_path):
     assert [(call.callset_id, call.genotype) for call in stored.calls] == [("new", [0, 1])]
 
 
-def test_read_store_searches_touch_one_set_and_push_the_region_down(spark, tables_of, tmp_path, configure):
+def test_read_store_searches_prune_by_set_and_region(spark, tables_of, tmp_path, configure):
     reads = [
         read("long", 5, "A" * 300, set_id="007"),
         read("before", 190, "A" * 10, set_id="007"),

@@ -28,7 +28,8 @@ def test_restart_after_a_stop_in_the_second_batch(spark, awkward, tmp_path, plan
 
 
 @pytest.mark.parametrize(
-    "plan", [backfills.stream_bin_coverage, backfills.stream_similarity, backfills.stream_cohort_match]
+    "plan",
+    [backfills.stream_bin_coverage, backfills.stream_similarity, backfills.stream_cohort_match],
 )
 def test_a_batch_that_was_stored_but_not_committed_is_not_doubled(spark, awkward, tmp_path, plan):
     plan(spark, awkward, n_batches=2, output=str(tmp_path))

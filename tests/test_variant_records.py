@@ -31,7 +31,8 @@ def test_contig_names(spark):
 
 
 def test_frequencies_compare_as_32_bit_floats(spark, tables_of):
-    passing, failing = ["0.7", " 7e-1 ", "+.8", "1."], ["0.69", "0,8", "NaN", "Infinity", "1f", "0x1p3"]
+    passing = ["0.7", " 7e-1 ", "+.8", "1."]
+    failing = ["0.69", "0,8", "NaN", "Infinity", "1f", "0x1p3"]
     records = [record(text, 1, info={"AF": [text, "1"]}) for text in passing + failing]
     kept = genotypes.allele_frequency_filter(spark, tables_of(variant_records=records), min_af=0.7)
     assert {row.variant_id for row in kept.collect()} == set(passing)
@@ -108,19 +109,23 @@ def test_loading_and_exporting_again_changes_nothing(spark, awkward, tmp_path):
 
 
 def test_an_export_that_loses_a_field_fails(spark, tables_of, monkeypatch):
+    folder = tables_of(variant_records=[record("v", 1, calls=[FULL_CALL])])
     write = variants.write_json_lines
     unphased = F.transform("calls", lambda call: call.withField("phaseset", F.lit("")))
     monkeypatch.setattr(
-        variants, "write_json_lines", lambda rows, path: write(rows.withColumn("calls", unphased), path)
+        variants,
+        "write_json_lines",
+        lambda rows, path: write(rows.withColumn("calls", unphased), path),
     )
     with pytest.raises(RuntimeError, match="does not load as written"):
-        storage.variants_export(spark, tables_of(variant_records=[record("v", 1, calls=[FULL_CALL])]))
+        storage.variants_export(spark, folder)
 
 
 def test_refresh_changes_only_the_frequency_annotation(spark, tables_of, tmp_path):
     calls = {"a": [0, 1], "b": [2, 1], "c": [-1, 3]}
+    stale = {"AF": ["."], "DP": []}
     records = [
-        record("a", 1, calls, contig="chr1", alternate_bases=["C", "T"], info={"AF": ["."], "DP": []}),
+        record("a", 1, calls, contig="chr1", alternate_bases=["C", "T"], info=stale),
         record("b", 2, {"a": [-1, -1]}, info={"AF": ["0.5"]}),
         record("c", 3, calls=[FULL_CALL]),
     ]
@@ -157,7 +162,8 @@ def test_feed_lines_are_quarantined_with_payload_and_reason(spark, tables_of, tm
         payload(start=-1): "impossible range",
         payload(start=7): "impossible range",
     }
-    usable = [f" {valid}\n", payload("7", start=6, seal="?", extra=[{}]), payload(referenceName="X")]
+    with_unknown_fields = payload("7", start=6, seal="?", extra=[{}])
+    usable = [f" {valid}\n", with_unknown_fields, payload(referenceName="X")]
     lines = [feed_line(number, text) for number, text in enumerate([*reasons, *usable])]
     with caplog.at_level(logging.INFO, "genoframe"):
         storage.variant_feed_ingest(spark, tables_of(variant_feed=lines * 2), output=str(tmp_path))
