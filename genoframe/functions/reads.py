@@ -45,6 +45,11 @@ def read_length() -> Column:
     return F.coalesce(F.octet_length("aligned_sequence"), F.lit(0))
 
 
+def sequence_bytes() -> Column:
+    """The sequence as bytes, which can be cut at an offset without a search from the start."""
+    return F.col("aligned_sequence").cast("binary").alias("aligned_sequence")
+
+
 def read_end() -> Column:
     """The position after the last base if bases are laid end to end, ignoring the cigar."""
     return F.col("pos") + read_length()
@@ -52,18 +57,17 @@ def read_end() -> Column:
 
 def has_unknown_operation(units: Column) -> Column:
     """Whether some cigar unit has an operation outside `CIGAR_LETTERS`."""
-    unknown = F.exists(units["operation"], lambda operation: ~operation.isin(*CIGAR_LETTERS))
+    unknown = F.exists(units["operation"], lambda operation: _letter_of(operation).isNull())
     return F.coalesce(unknown, F.lit(False))
 
 
 def cigar_text(units: Column) -> Column:
     """Cigar units as text such as 2S8M; empty without units, null with an unknown operation."""
-    letters = F.map_from_arrays(F.lit(list(CIGAR_LETTERS)), F.lit(list(CIGAR_LETTERS.values())))
-    parts = F.transform(
-        units,
-        lambda unit: F.concat(unit["operation_length"].cast("string"), letters[unit["operation"]]),
-    )
-    return F.when(~has_unknown_operation(units), F.concat_ws("", parts))
+
+    def spelled(unit: Column) -> Column:
+        return F.concat(unit["operation_length"].cast("string"), _letter_of(unit["operation"]))
+
+    return F.when(~has_unknown_operation(units), F.concat_ws("", F.transform(units, spelled)))
 
 
 def unit_lengths(operations: Sequence[str]) -> Column:
@@ -84,6 +88,11 @@ def unit_offsets(operations: Sequence[str]) -> Column:
     return F.arrow_udf(_sums_before, "array<bigint>")(unit_lengths(operations))
 
 
+def _letter_of(operation: Column) -> Column:
+    entries = ",".join(f"{name}:{letter}" for name, letter in CIGAR_LETTERS.items())
+    return F.try_element_at(F.str_to_map(F.lit(entries)), operation)
+
+
 def _sums_before(lists: pa.Array) -> pa.Array:
     values, offsets = flatten_lists(lists)
     passed = np.r_[0, values.cumsum()]

@@ -13,6 +13,7 @@ from genoframe.functions.reads import (
     has_unknown_operation,
     is_mapped,
     read_length,
+    sequence_bytes,
     unit_lengths,
     unit_offsets,
 )
@@ -59,9 +60,7 @@ def aligned_blocks(reads: DataFrame) -> DataFrame:
     Inserted and clipped bases are discarded, as are reads whose cigar does not fit the sequence.
     """
     fitting = with_readable_cigar(reads).where(list_sum(unit_lengths(USES_BASES)) == read_length())
-    # Bytes can be cut at an offset directly, whereas text is searched for it from the start.
-    sequence = F.col("aligned_sequence").cast("binary").alias("aligned_sequence")
-    needed = [*TRACK, "pos", "mapping_quality", "cigar_units", sequence, "aligned_quality"]
+    needed = [*TRACK, "pos", "mapping_quality", "cigar_units", sequence_bytes(), "aligned_quality"]
     units = placed_units(fitting.select(needed), first_base=USES_BASES)
     first, length = F.col("first_base").cast("int") + 1, F.col("operation_length").cast("int")
     return units.where(F.col("operation").isin(*PLACES_BASES)).select(

@@ -30,6 +30,7 @@ from genoframe.functions.reads import (
     MIN_MAPPING_QUALITY,
     is_well_mapped,
     read_length,
+    sequence_bytes,
 )
 from genoframe.operators.depth import TRACK
 
@@ -55,16 +56,29 @@ class CallingRules:
 DEFAULT_RULES = CallingRules()
 
 
+def trusted_bases(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
+    """One row per base that `tally_reads` counts, with its read_id, pos and quality."""
+    index = F.col("base_index")
+    return (
+        reads.where(is_well_mapped(rules.min_mapping_quality))
+        .select("read_id", *LOCUS, sequence_bytes(), "aligned_quality")
+        .select("*", F.posexplode("aligned_quality").alias("base_index", "quality"))
+        .where((F.col("quality") >= rules.min_base_quality) & (index < read_length()))
+        .withColumn("pos", F.col("pos") + index)
+        .withColumn("base", F.substring("aligned_sequence", index + 1, 1).cast("string"))
+        .select("read_id", *LOCUS, "base", "quality")
+    )
+
+
 def tally_reads(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFrame:
     """Tally the trusted bases of reads. Base i lies at pos + i and needs a quality to count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_tally_batch(batch, rules.min_base_quality) for batch in filter(len, batches))
 
-    sequence = F.col("aligned_sequence").cast("binary").alias("aligned_sequence")
     return (
         reads.where(is_well_mapped(rules.min_mapping_quality) & (read_length() > 0))
-        .select(*LOCUS, sequence, "aligned_quality")
+        .select(*LOCUS, sequence_bytes(), "aligned_quality")
         .mapInArrow(tally, _TALLIES)
     )
 
@@ -126,6 +140,7 @@ def base_shares(tallies: DataFrame, rules: CallingRules = DEFAULT_RULES) -> Data
 
 
 def _tally_batch(reads: pa.RecordBatch, min_quality: int) -> pa.RecordBatch:
+    """Give every trusted base one number for its place and letter, and count equal numbers."""
     reads = reads.sort_by([(key, "ascending") for key in LOCUS])
     letters, letter_offsets = flatten_bytes(reads["aligned_sequence"])
     scores, score_offsets = flatten_lists(reads["aligned_quality"])
@@ -167,29 +182,35 @@ def _add_up(
     batches: Iterator[pa.RecordBatch], tile: Sequence[str], n_sides: int
 ) -> Iterator[pa.RecordBatch]:
     """Merge sorted tallies into one per tile, in which every cell is split by side."""
-    size, unfinished = _TILE_CELLS * n_sides, []
+    unfinished = []
     for batch in filter(len, batches):
         cells, offsets = flatten_lists(batch["cells"])
-        sided = to_lists(cells * n_sides + batch["side"].to_numpy()[owners(offsets)], offsets)
-        rows = pa.record_batch({key: batch[key] for key in tile} | {"cells": sided})
-        rows = pa.concat_batches([*unfinished, rows.append_column("counts", batch["counts"])])
-
-        cells, offsets = flatten_lists(rows["cells"])
-        group = np.r_[0, key_changes(rows, tile).cumsum()]
-        cells, merged = np.unique(group[owners(offsets)] * size + cells, return_inverse=True)
-        counts = np.bincount(merged, flatten_lists(rows["counts"])[0]).astype(np.int64)
-        used, lists = _split_cells(cells, counts, size)
-        first_rows = np.searchsorted(group, used)
-        totals = pa.record_batch({key: rows[key].take(first_rows) for key in tile} | lists)
+        columns = {key: batch[key] for key in tile}
+        sides = batch["side"].to_numpy()[owners(offsets)]
+        columns["cells"] = to_lists(cells * n_sides + sides, offsets)
+        columns["counts"] = to_lists(*flatten_lists(batch["counts"]))
+        tallies = pa.concat_batches([*unfinished, pa.record_batch(columns)])
+        totals = _merge_neighbours(tallies, tile, _TILE_CELLS * n_sides)
         # The last tile may go on in the next batch.
         unfinished = [totals[-1:]]
         yield totals[:-1]
     yield from unfinished
 
 
+def _merge_neighbours(tallies: pa.RecordBatch, tile: Sequence[str], size: int) -> pa.RecordBatch:
+    cells, offsets = flatten_lists(tallies["cells"])
+    group = np.r_[0, key_changes(tallies, tile).cumsum()]
+    cells, merged = np.unique(group[owners(offsets)] * size + cells, return_inverse=True)
+    counts = np.bincount(merged, flatten_lists(tallies["counts"])[0]).astype(np.int64)
+    used, lists = _split_cells(cells, counts, size)
+    first_rows = np.searchsorted(group, used)
+    return pa.record_batch({key: tallies[key].take(first_rows) for key in tile} | lists)
+
+
 def _by_position(
     totals: pa.RecordBatch, keys: Sequence[str], sides: Sequence[str], min_frequency: float
 ) -> pa.RecordBatch:
+    """Unpack the totals of `_add_up` into the rows that `call_alleles` describes."""
     sided_cells, offsets = flatten_lists(totals["cells"])
     cells, side = np.divmod(sided_cells, len(sides))
     cells = owners(offsets) * _TILE_CELLS + cells

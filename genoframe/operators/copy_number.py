@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,15 +63,15 @@ def segment_copy_number(
         .fillna(0)
     )
 
-    def number_segments(chromosome: pa.Table) -> pa.Table:
-        chromosome = chromosome.sort_by("bin")
-        signals = np.column_stack([chromosome["log2_ratio"], chromosome["imbalance"]])
-        weights = np.column_stack([chromosome["ratio_weight"], chromosome["imbalance_weight"]])
-        penalty = rules.penalty * np.log(max(len(signals), 10))
-        return chromosome.append_column("segment", pa.array(partition(signals, weights, penalty)))
+    def number_segments(chromosome: pd.DataFrame) -> pd.DataFrame:
+        chromosome = chromosome.sort_values("bin")
+        signals = chromosome[["log2_ratio", "imbalance"]].to_numpy()
+        weights = chromosome[["ratio_weight", "imbalance_weight"]].to_numpy()
+        penalty = rules.penalty * math.log(max(len(signals), 10))
+        return chromosome.assign(segment=partition(signals, weights, penalty))
 
     schema = f"{windows.schema.toNullable().toDDL()}, segment bigint"
-    numbered = windows.groupBy(*CHROMOSOME).applyInArrow(number_segments, schema)
+    numbered = windows.groupBy(*CHROMOSOME).applyInPandas(number_segments, schema)
     return _call_copies(_summarise(numbered, contigs, rules.window), rules.min_deviations)
 
 

@@ -15,6 +15,9 @@ from genoframe.sources.folders import checkpointed
 BROADCAST_ROWS = 1_000_000
 CATALOG_ROWS = 20_000
 
+# Rows that are to be repeated more often than this are spread over the cluster halfway.
+FAN_OUT = 128
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -69,7 +72,12 @@ def number_catalog(catalog: DataFrame, key: str, name: str) -> Numbered:
 def for_each(rows: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
     """The skeleton of a zero-filled report: each row once for every entry of a catalog."""
     entries = number_catalog(catalog, key, "_entry")
-    repeated = rows.withColumn("_entry", F.explode(F.sequence(F.lit(0), F.lit(entries.size - 1))))
+    last = F.lit(max(entries.size - 1, 0))
+    chunks = rows.withColumn("_entry", F.explode(F.sequence(F.lit(0), last, F.lit(FAN_OUT))))
+    if entries.size > FAN_OUT:
+        chunks = chunks.hint("rebalance")
+    in_chunk = F.sequence("_entry", F.least(F.col("_entry") + FAN_OUT - 1, last))
+    repeated = chunks.withColumn("_entry", F.explode(in_chunk))
     return repeated.join(sized_for_join(entries.frame, entries.size), "_entry").drop("_entry")
 
 

@@ -77,7 +77,7 @@ class Ordination:
             values, vectors, trace = _decompose(similarity, k)
             return pa.table(
                 {
-                    "part": placed["part"],
+                    "part": placed["part"].cast(pa.string()),
                     "sample_idx": chosen,
                     "coordinates": matrix_to_lists(vectors),
                     "eigenvalues": matrix_to_lists(np.tile(values, (len(chosen), 1))),
@@ -132,7 +132,7 @@ def explained_variance(axes: DataFrame) -> DataFrame:
         .select("part", "trace", F.posexplode("eigenvalues").alias("component", "eigenvalue"))
         .where(is_real_axis(F.col("eigenvalue")))
         .withColumn("component", F.col("component") + 1)
-        .withColumn("share", F.col("eigenvalue") / F.col("trace"))
+        .withColumn("share", F.least(F.col("eigenvalue") / F.col("trace"), F.lit(1.0)))
         .withColumn("cumulative_share", F.least(F.sum("share").over(so_far), F.lit(1.0)))
         .drop("trace")
     )
@@ -164,7 +164,7 @@ def _lies_beyond(n_deviations: float, n_samples: int) -> Column:
     """On a centred unit vector of n entries, one standard deviation is 1 / sqrt(n)."""
 
     def is_far(entry: Column, eigenvalue: Column) -> Column:
-        return is_real_axis(eigenvalue) & (entry * entry * n_samples > n_deviations**2)
+        return is_real_axis(eigenvalue) & (entry * entry * n_samples > n_deviations**2 + 1e-8)
 
     return F.array_contains(F.zip_with("coordinates", "eigenvalues", is_far), True)
 

@@ -1,9 +1,7 @@
 """Selecting variants and reads by region. A record belongs to the region that holds its start."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,6 +67,9 @@ class Locus:
         return f"{self.contig}:{self.pos}"
 
 
+RegionLists = Mapping[str, Sequence[Region]]
+
+
 @dataclass(frozen=True)
 class VariantScan:
     """The delivered records that a request selects, misfits included, and the requested regions.
@@ -87,18 +88,15 @@ class VariantScan:
         return cls(inside_any(records, "start_pos", ranges, on), regions)
 
     @classmethod
-    def of_lists(cls, records: DataFrame, lists: Mapping[str, Sequence[Region]]) -> "VariantScan":
+    def of_lists(cls, records: DataFrame, lists: RegionLists) -> "VariantScan":
         """Limit each set to a short list of regions, with a filter that Parquet applies."""
-        wanted = [(set_id, region) for set_id, regions in lists.items() for region in regions]
-        if not wanted:
-            raise ValueError("a scan needs at least one set with a region")
-        tests = [(F.col("variant_set_id") == s) & region.holds_record() for s, region in wanted]
+        selected = records.where(_in_lists("variant_set_id", lists, Region.holds_record))
         rows = [
-            {"set_id": s, "reference_name": r.contig, "start_pos": r.start, "end_pos": r.end}
-            for s, r in wanted
+            {"set_id": set_id, "reference_name": r.contig, "start_pos": r.start, "end_pos": r.end}
+            for set_id, regions in lists.items()
+            for r in regions
         ]
-        regions = records.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-        return cls(records.where(reduce(or_, tests)), regions)
+        return cls(selected, records.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
 
     @classmethod
     def of_genome(cls, records: DataFrame) -> "VariantScan":
@@ -155,5 +153,27 @@ def reads_in_regions(reads: DataFrame, regions: DataFrame) -> DataFrame:
     return inside_any(reads, "pos", read_regions(regions), ["read_group_set_id", "contig"])
 
 
+def reads_in_lists(reads: DataFrame, lists: RegionLists) -> DataFrame:
+    """`reads_in_regions` for short lists of regions, with a filter that Parquet applies."""
+    return reads.where(_in_lists("read_group_set_id", lists, Region.holds_read))
+
+
+def _in_lists(set_column: str, lists: RegionLists, holds: Callable[[Region], Column]) -> Column:
+    tests = [
+        (F.col(set_column) == set_id) & holds(region)
+        for set_id, regions in lists.items()
+        for region in regions
+    ]
+    if not tests:
+        raise ValueError("a scan needs at least one set with a region")
+    return _any_of(tests)
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced OR; a chain of some hundred would overflow the optimizer's stack."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
+
 def _unprefixed(name: Column) -> Column:
     return F.coalesce(normalized_contig(name), name)

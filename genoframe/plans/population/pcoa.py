@@ -5,7 +5,7 @@ sample is placed, even if it carries nothing; calls of other samples are counted
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from genoframe.operators import cohorts
 from genoframe.operators.carriers import SampleIndex
 from genoframe.operators.groups import use_all_cores
 from genoframe.operators.ordination import Ordination, component_columns
-from genoframe.operators.regions import Region, VariantScan
+from genoframe.operators.regions import Region, RegionLists, VariantScan
 from genoframe.plans.defaults import BRCA1, COHORTS, COMMON_FREQUENCY, PANEL, STUDY
 from genoframe.session import run_together
 from genoframe.sources.folders import Folder, new_folder
@@ -27,8 +27,6 @@ from genoframe.sources.variants import STORED_VARIANTS, normalize_contigs, to_st
 
 log = logging.getLogger(__name__)
 
-RegionLists = Mapping[str, Sequence[Region]]
-
 
 def population_pcoa(
     spark: SparkSession,

@@ -20,6 +20,7 @@ from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_difference_lines
 
+_BASE_IN_BOTH = ("tumor_set_id", "contig", "pos", "base", "tumor_frequency", "normal_frequency")
 _DIFFERENCE = (
     "tumor_set_id",
     "contig",
@@ -31,6 +32,17 @@ _DIFFERENCE = (
 )
 
 
+def read_bases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    rules: CallingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """List every base that passes the quality filters, to trace a call back to its reads."""
+    return bases.trusted_bases(Tables(spark, data_dir).reads(*sets), rules)
+
+
 def base_frequencies(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +108,14 @@ def tumor_normal_diff(
     )
 
 
+def tumor_normal_join(
+    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Put each base's frequency in tumor and normal side by side, wherever both have bases."""
+    paired = tumor_normal.compared_bases(_compare_genomes(Tables(spark, data_dir), rules))
+    return paired.select(*_BASE_IN_BOTH)
+
+
 def discordant_positions(
     spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -140,9 +160,7 @@ def novel_tumor_alleles(
     """List the alleles that tumors have gained and no cohort knows as an inherited variant."""
     tables = Tables(spark, data_dir)
     novel = tumor_normal.novel_alleles(_compare_genomes(tables, rules), tables.variants())
-    return novel.select(
-        "tumor_set_id", "contig", "pos", "base", "tumor_frequency", "normal_frequency"
-    )
+    return novel.select(*_BASE_IN_BOTH)
 
 
 def tumor_normal_depth_ratio(

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from genoframe.functions.reads import MIN_MAPPING_QUALITY, is_mapped, is_well_mapped
 from genoframe.operators import pileups
 from genoframe.operators.depth import TRACK
-from genoframe.operators.regions import Locus, reads_in_regions
+from genoframe.operators.regions import Locus, RegionLists, reads_in_lists, reads_in_regions
 from genoframe.plans.defaults import CORIANDER_SNP
 from genoframe.sources.tables import Tables
 
 
-def reads_region_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the reads that start in one of their set's scan regions. Repeated rows stay."""
+def reads_region_scan(
+    spark: SparkSession, data_dir: str, *, regions: RegionLists | None = None
+) -> DataFrame:
+    """Fetch the reads that start in their set's `regions`, by default its scan_regions.
+
+    Repeated rows stay repeated.
+    """
     tables = Tables(spark, data_dir)
-    return reads_in_regions(tables.reads(), tables["scan_regions"]).select(
-        "read_id", *TRACK, "pos", "mapping_quality", "aligned_sequence"
-    )
+    if regions is None:
+        found = reads_in_regions(tables.reads(), tables["scan_regions"])
+    else:
+        found = reads_in_lists(tables.reads(), regions)
+    return found.select("read_id", *TRACK, "pos", "mapping_quality", "aligned_sequence")
 
 
 def reads_genome_scan(

@@ -44,7 +44,7 @@ depths AS (
 ),
 trusted_bases AS (
     SELECT read_id, read_group_set_id, contig, pos AS read_pos, base_index,
-           pos + base_index AS pos, base
+           pos + base_index AS pos, base, quality
     FROM (SELECT read_id, read_group_set_id, contig, pos, unnest(range(read_length)) AS base_index,
                  unnest(string_split(aligned_sequence, '')) AS base,
                  unnest(aligned_quality) AS quality

@@ -10,7 +10,7 @@ from genoframe.functions.contigs import is_numbered_contig
 from genoframe.functions.genotypes import carrier_ids, dataset_of, is_carrier, is_nonzero
 from genoframe.functions.variants import annotated_frequency, frequency_at_least
 from genoframe.operators import call_quality, frequencies, linkage, panels
-from genoframe.operators.carriers import SampleIndex
+from genoframe.operators.carriers import SampleIndex, site_calls
 from genoframe.operators.groups import number_rows, without_copies
 from genoframe.operators.linkage import DEFAULT_LINKAGE_RULES, LinkageRules
 from genoframe.plans.defaults import CLINIC, COMMON_FREQUENCY, PANEL
@@ -28,6 +28,20 @@ def callset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.withColumn("dataset", dataset_of("callset_id"))
 
 
+def call_variation_flags(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
+) -> DataFrame:
+    """List every call of a listed sample, with that sample's index and whether it is a carrier."""
+    tables = Tables(spark, data_dir)
+    index = SampleIndex.of(tables.callsets()).lookup("callset_id", "sample_idx")
+    return (
+        site_calls(tables.variants(*sets), "variant_id")
+        .join(index, "callset_id")
+        .withColumn("has_variation", F.coalesce(is_carrier("genotype"), F.lit(False)))
+        .select("variant_id", "callset_id", "sample_idx", "has_variation")
+    )
+
+
 def variant_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the indexes of the samples that carry each record, without and with no-calls.
 

@@ -16,7 +16,7 @@ from genoframe.functions.variants import is_variant_by_alternates, is_variant_by
 from genoframe.operators import panels
 from genoframe.operators.groups import attach, for_each
 from genoframe.operators.intervals import cut_at_bins
-from genoframe.operators.regions import Region, VariantScan, records_overlapping
+from genoframe.operators.regions import Region, RegionLists, VariantScan, records_overlapping
 from genoframe.plans.defaults import BRCA1, KLOTHO_SNP
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
@@ -100,10 +100,15 @@ def gene_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def multi_set_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the records of all cohorts, each limited to its own scan regions."""
+def multi_set_scan(
+    spark: SparkSession, data_dir: str, *, regions: RegionLists | None = None
+) -> DataFrame:
+    """Fetch each cohort's records within its own `regions`, by default its scan_regions."""
     tables = Tables(spark, data_dir)
-    scan = VariantScan.of_table(tables["variant_records"], tables["scan_regions"])
+    if regions is None:
+        scan = VariantScan.of_table(tables["variant_records"], tables["scan_regions"])
+    else:
+        scan = VariantScan.of_lists(tables["variant_records"], regions)
     return normalize_contigs(scan.records).select(
         "variant_id",
         "variant_set_id",

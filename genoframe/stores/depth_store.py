@@ -16,7 +16,9 @@ class DepthStore:
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        self.ledger = IncrementalTable(root / "reads", f"read_id string, {_RANGE}", keeping_all)
+        self.ledger = IncrementalTable(
+            root / "reads", f"read_id string, {_RANGE}", keeping_all, max_parts=None
+        )
         self.runs = IncrementalTable(root / "depth", f"{_RANGE}, depth bigint", _stack_runs)
 
     def deliveries(self) -> list[str]:

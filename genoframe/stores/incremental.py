@@ -57,15 +57,16 @@ class IncrementalTable:
     """The rows of all applied deliveries, combined by an associative `merge_rule`.
 
     Merging costs only as much as the delivery; the rule is applied when the table is read, and
-    its result is written back once `max_parts` have gathered. A delivery's own rows must be
-    combined already. With `key`, a read leaves the rows that no later part touches unshuffled.
+    its result is written back once `max_parts` have gathered (never for None). A delivery's own
+    rows must be combined already. With `key`, a read applies the rule only to the keys that later
+    parts touch, and passes the rest of the first part through.
     """
 
     folder: Folder
     schema: str
     merge_rule: MergeRule
     key: Sequence[str] = ()
-    max_parts: int = 32
+    max_parts: int | None = 32
 
     def deliveries(self) -> list[str]:
         """The names of the applied deliveries, oldest first."""
@@ -79,7 +80,7 @@ class IncrementalTable:
         if any(part.delivery == delivery for part in parts):
             return
         self._add_part(len(parts), delivery, rows)
-        if len(self._live(parts)) + 1 >= self.max_parts:
+        if self.max_parts and len(self._live(parts)) + 1 >= self.max_parts:
             self.compact()
 
     def compact(self) -> None:

@@ -75,6 +75,7 @@ def as_if_large(monkeypatch, configure):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
     monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(groups, "CATALOG_ROWS", 1)
+    monkeypatch.setattr(groups, "FAN_OUT", 3)
     monkeypatch.setattr(carriers, "BLOCK_SIZE", 7)
     monkeypatch.setattr(ordination, "MAX_DENSE_SAMPLES", 0)
     monkeypatch.setattr(linkage, "CHUNK_RECORDS", 4)

@@ -17,6 +17,7 @@ SIZE_DEPENDENT = [
     "multi_set_scan",
     "nearest_samples",
     "pileup_lines",
+    "read_genotype_concordance",
     "reference_block_fill",
     "similarity_centered",
     "similarity_dense",

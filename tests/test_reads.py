@@ -42,6 +42,12 @@ def test_pileup_text(spark, four_reads):
     assert [row.line for row in near] == ["  v", "CAC(??) ", "  ^"]
 
 
+def test_a_thousand_listed_regions_select_by_start(spark, four_reads):
+    regions = {"s": [Region("1", start, start + 1) for start in range(0, 2000, 2)]}
+    found = search.reads_region_scan(spark, four_reads, regions=regions)
+    assert tuples(found, "read_id") == [("r1",), ("r2",)]
+
+
 def test_mean_coverage(spark, four_reads):
     assert tuples(coverage.coverage_report(spark, four_reads, contig="1")) == [("s", 4, 17, 0.085)]
     assert coverage.coverage_report(spark, four_reads, contig="2").isEmpty()

@@ -38,6 +38,13 @@ def test_frequencies_compare_as_32_bit_floats(spark, tables_of):
     assert {row.variant_id for row in kept.collect()} == set(passing)
 
 
+def test_listed_regions_match_a_contig_under_any_prefix(spark, tables_of):
+    records = [record("a", 5, contig="chr1"), record("b", 5), record("c", 5, set_id="study")]
+    regions = {"atlas": [Region("chrom1", 5, 6), Region("1", 0, 9)], "study": [Region("1", 0, 5)]}
+    found = search.multi_set_scan(spark, tables_of(variant_records=records), regions=regions)
+    assert tuples(found, "variant_id") == [("a",), ("b",)]
+
+
 def test_snp_report_lists_sites_in_order_and_exports_its_records(spark, tables_of, tmp_path):
     records = [
         record("b", 10, contig="chr1"),
