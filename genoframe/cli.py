@@ -4,10 +4,14 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import os
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from genoframe.plans.catalog import all_plans
 from genoframe.session import build_session
 
@@ -23,10 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = plan(spark, options["data_dir"], **dict(_settings(plan, options)))
     if options["result"]:
         result.write.parquet(options["result"])
-        return
-    print(*result.columns, sep="\t")
-    for row in result.toLocalIterator():
-        print(*("" if value is None else value for value in row), sep="\t")
+    else:
+        _print_rows(result)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -44,6 +46,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(result: DataFrame) -> None:
+    try:
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*("" if value is None else value for value in row), sep="\t")
+        sys.stdout.flush()
+    except BrokenPipeError:
+        # A reader such as `head` has seen enough; keep Python from flushing again on exit.
+        os.dup2(os.open(os.devnull, os.O_WRONLY), sys.stdout.fileno())
+
+
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(target).parameters.values()
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]
@@ -94,7 +107,14 @@ def _reader(annotation: Any) -> Callable[[str], Any]:
     if get_origin(annotation) is Sequence:
         read_item = _reader(get_args(annotation)[0])
         return lambda text: [read_item(item) for item in text.split(",")]
-    return getattr(annotation, "parse", annotation)
+
+    def read(text: str) -> Any:
+        try:
+            return getattr(annotation, "parse", annotation)(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from None
+
+    return read
 
 
 class _StoreMapping(argparse.Action):

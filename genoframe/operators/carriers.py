@@ -16,8 +16,8 @@ from genoframe.functions.variants import site_key
 from genoframe.operators.groups import number_catalog, shuffled, sized_for_join, without_copies
 from genoframe.sources.folders import checkpointed
 
-# Samples per block. A task multiplies two blocks at a time, which takes 32 MB.
-BLOCK_SIZE = 2048
+# Samples per block. A task multiplies two blocks at a time, into a tile of 128 MB.
+BLOCK_SIZE = 4096
 
 _PIECE = ("part", "row_key", "weight", "block")
 

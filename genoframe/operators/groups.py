@@ -95,13 +95,22 @@ def attach(
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per `key`, for wide rows that are copies of each other if their keys are equal.
+def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """One of every group of rows that are copies, as their equal `keys` show. Takes streams too.
 
-    `dropDuplicates` would take every nested value apart and put it together again, twice. A
-    limited window moves rows whole, and it too drops copies before the shuffle.
+    Most copies are dropped before the shuffle. `dropDuplicates` alone would not do so in a stream,
+    and in a batch it would take every nested value apart and put it together again, twice.
     """
-    return rows.dropDuplicates([key]) if rows.isStreaming else _at_most(rows, key, 1)
+    if not rows.isStreaming:
+        return _at_most(rows, keys, 1)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(list(keys))
 
 
 def small_groups(rows: DataFrame, key: str, value: str, max_size: int) -> DataFrame:
@@ -111,7 +120,7 @@ def small_groups(rows: DataFrame, key: str, value: str, max_size: int) -> DataFr
     than that per key. The result is exact, and a hot key is never shuffled or collected.
     """
     return (
-        _at_most(rows.select(key, value), key, max_size + 1)
+        _at_most(rows.select(key, value), [key], max_size + 1)
         .groupBy(key)
         .agg(F.collect_list(value).alias("members"))
         .where(F.size("members") <= max_size)
@@ -138,6 +147,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def _at_most(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+def _at_most(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     return rows.withColumn("_place", place).where(F.col("_place") <= n_rows).drop("_place")

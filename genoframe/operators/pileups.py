@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.reads import is_mapped, is_well_mapped, read_end
 from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules
 from genoframe.operators.depth import TRACK
-from genoframe.operators.groups import attach, number_rows
+from genoframe.operators.groups import attach, number_rows, without_copies
 from genoframe.operators.intervals import as_ranges, overlap_join
 from genoframe.operators.regions import Locus, Region
 
@@ -35,12 +35,12 @@ def trusted_bases_at(
     reads: DataFrame, loci: DataFrame, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The set, contig, pos and base that each distinct read shows at loci. Also takes a stream."""
-    return (
+    bases = (
         reads_at_loci(reads.where(is_well_mapped(rules.min_mapping_quality)), loci)
         .where(F.col("quality") >= rules.min_base_quality)
         .select("read_id", *TRACK, F.col("locus").alias("pos"), "base")
-        .distinct()
     )
+    return without_copies(bases, "read_id", "pos")
 
 
 def count_bases(bases: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.operators.carriers import carrier_calls
+from genoframe.operators import similarity
+from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
 from genoframe.operators.components import lowest_connected
 from genoframe.operators.groups import attach, shuffled, small_groups
 from genoframe.sources.folders import checkpointed
 
 PAIR = ("callset_a", "callset_b")
 
+# A site that is among the rarest of more samples than this would pair up too many of them.
+CROWDED_SAMPLES = 32
+
 
 def carried_sites(variants: DataFrame, callsets: DataFrame) -> DataFrame:
     """Each distinct (site_key, callset_id) that a listed sample carries."""
@@ -62,29 +66,27 @@ def near_duplicates(carried: DataFrame, min_jaccard: float) -> DataFrame:
     """All pairs callset_a < callset_b whose sites have a Jaccard index of `min_jaccard` or more.
 
     With each sample's sites ordered from rare to common, two such samples must share one of their
-    first few (prefix filtering, Xiao et al. 2008). Only samples that do are compared, so common
-    sites bring no pairs together and yet none is missed.
+    first few (prefix filtering, Xiao et al. 2008), and only samples that do are compared. Samples
+    that lack rare sites meet in crowds at common ones; those are compared by matrix products
+    instead. No pair is missed either way.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be in (0, 1], got {min_jaccard}")
     ranked = checkpointed(_rarest_first(carried))
-    small = ranked.selectExpr("site_key", "callset_id AS small_id")
-    large = ranked.selectExpr("site_key", "callset_id AS large_id")
-    return (
-        _candidates(ranked, min_jaccard)
-        .join(shuffled(small), "small_id")
-        .join(shuffled(large), ["large_id", "site_key"])
-        .groupBy("small_id", "large_id", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            F.least("small_id", "large_id").alias("callset_a"),
-            F.greatest("small_id", "large_id").alias("callset_b"),
-            "shared",
-            (F.col("shared") / (F.col("both_sizes") - F.col("shared"))).alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= min_jaccard)
+    size, rest = F.col("size"), F.col("rest")
+    as_smaller = ranked.where(_suffices(rest, 2 * size, min_jaccard))
+    as_larger = ranked.where(_suffices(rest, (1 + min_jaccard) * size, min_jaccard))
+    crowded = checkpointed(
+        as_smaller.groupBy("site_key").count().where(F.col("count") > CROWDED_SAMPLES)
     )
 
+    uncrowded = as_smaller.join(crowded, "site_key", "left_anti")
+    found = _compare_pairs(_candidates(uncrowded, as_larger, min_jaccard), ranked)
+    if not crowded.isEmpty():
+        crowd = as_larger.join(crowded, "site_key", "left_semi").select("callset_id").distinct()
+        found = found.unionByName(_compare_all(crowd, carried))
+    return found.where(F.col("jaccard") >= min_jaccard).distinct()
+
 
 def _rarest_first(carried: DataFrame) -> DataFrame:
     """Add each sample's number of sites (`size`) and how many are no rarer than this (`rest`)."""
@@ -101,20 +103,19 @@ def _rarest_first(carried: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ranked: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs that could still share enough sites if a given one were the rarest they share."""
+def _suffices(n_shared: Column, both_sizes: Column, min_jaccard: float) -> Column:
+    """Whether two samples with `both_sizes` sites in all qualify by sharing `n_shared`."""
+    return n_shared * (1 + min_jaccard) >= both_sizes * min_jaccard - 1e-6
 
-    def suffices(n_sites: Column, both_sizes: Column) -> Column:
-        return n_sites * (1 + min_jaccard) >= both_sizes * min_jaccard - 1e-6
 
-    size, rest = F.col("size"), F.col("rest")
-    small = ranked.where(suffices(rest, 2 * size)).alias("small")
-    large = ranked.where(suffices(rest, (1 + min_jaccard) * size)).alias("large")
+def _candidates(as_smaller: DataFrame, as_larger: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs that could still share enough sites if a given one were the rarest they share."""
     both_sizes = F.col("small.size") + F.col("large.size")
     return (
-        small.join(shuffled(large), "site_key")
+        as_smaller.alias("small")
+        .join(shuffled(as_larger.alias("large")), "site_key")
         .where("(small.size, small.callset_id) < (large.size, large.callset_id)")
-        .where(suffices(F.least("small.rest", "large.rest"), both_sizes))
+        .where(_suffices(F.least("small.rest", "large.rest"), both_sizes, min_jaccard))
         .select(
             F.col("small.callset_id").alias("small_id"),
             F.col("large.callset_id").alias("large_id"),
@@ -122,3 +123,26 @@ def _candidates(ranked: DataFrame, min_jaccard: float) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _compare_pairs(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+    small = ranked.selectExpr("site_key", "callset_id AS small_id")
+    large = ranked.selectExpr("site_key", "callset_id AS large_id")
+    return (
+        candidates.join(shuffled(small), "small_id")
+        .join(shuffled(large), ["large_id", "site_key"])
+        .groupBy("small_id", "large_id", "both_sizes")
+        .agg(F.count("*").alias("shared"))
+        .select(
+            F.least("small_id", "large_id").alias("callset_a"),
+            F.greatest("small_id", "large_id").alias("callset_b"),
+            "shared",
+            (F.col("shared") / (F.col("both_sizes") - F.col("shared"))).alias("jaccard"),
+        )
+    )
+
+
+def _compare_all(callsets: DataFrame, carried: DataFrame) -> DataFrame:
+    samples = SampleIndex.of(callsets)
+    matrix = CarrierMatrix.from_presence(carried.withColumnRenamed("site_key", "row_key"), samples)
+    return similarity.with_callset_ids(similarity.jaccard_cells(matrix).where("i < j"), samples)

@@ -1,6 +1,6 @@
 """The sample-by-sample similarity matrix S = X'X, which counts the variants two samples share.
 
-Pairs of carriers are never listed. Each task multiplies the rows of X that it holds, one pair of
+Pairs of carriers never become rows. Each task multiplies the rows of X that it holds, one pair of
 sample blocks at a time, and Spark adds up the partial products. With a single block the rows need
 no shuffle at all. S is passed on in strips: the `shared` counts of sample `i` with one `block`.
 """
@@ -9,18 +9,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_sum
-from genoframe.functions.arrow import flatten_lists, matrix_to_lists, owners, stream_groups
+from genoframe.functions.arrow import (
+    flatten_lists,
+    list_offsets,
+    matrix_to_lists,
+    owners,
+    stream_groups,
+)
 from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
 from genoframe.operators.groups import shuffled, sized_for_join, sum_vectors
 from genoframe.sources.folders import checkpointed
 
-# Rows of X that are made dense at a time.
+# Rows of X that are multiplied at a time.
 _SLAB_ROWS = 1024
 
+# A variant carried by no more than this share of a block is cheaper to add cell by cell.
+RARE_SHARE = 1 / 64
+
 _TILE = ("part", "left_block", "right_block")
 
 
@@ -31,7 +40,7 @@ def similarity_strips(matrix: CarrierMatrix) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (part, left, right), slices in stream_groups(batches, _TILE):
             rows, columns = (range(size)[b * block_size :][:block_size] for b in (left, right))
-            tile = sum(_product(piece, rows, columns) for piece in slices)
+            tile = _product(slices, rows, columns)
             yield _as_strips(tile, part, rows.start, right)
             if left != right:
                 yield _as_strips(tile.T, part, columns.start, left)
@@ -102,19 +111,21 @@ def row_vectors(cells: DataFrame, value: str) -> DataFrame:
     return cells.groupBy("i").agg(ordered[value].alias("vector"))
 
 
-def nearest_neighbors(matrix: CarrierMatrix, n_neighbors: int) -> DataFrame:
-    """Each sample's most similar others by the Jaccard index of a 0/1 matrix, ties by id."""
+def jaccard_cells(matrix: CarrierMatrix) -> DataFrame:
+    """i, j, shared and `jaccard` for different samples that share a row of a 0/1 matrix."""
     strips = checkpointed(similarity_strips(matrix))
-    either = F.col("diagonal_i") + F.col("diagonal_j") - F.col("shared")
-    best_first = Window.partitionBy("i").orderBy(F.desc("jaccard"), "j")
-    ranked = (
+    return (
         _with_both_rows(strips, matrix.samples, "diagonal")
         .where((F.col("i") != F.col("j")) & (F.col("shared") > 0))
-        .select("i", "j", "shared", (F.col("shared") / either).alias("jaccard"))
-        .withColumn("neighbor_rank", F.row_number().over(best_first))
-        .where(F.col("neighbor_rank") <= n_neighbors)
+        .select("i", "j", "shared", (F.col("shared") / _in_either()).alias("jaccard"))
     )
-    return with_callset_ids(ranked, matrix.samples)
+
+
+def nearest_neighbors(matrix: CarrierMatrix, n_neighbors: int) -> DataFrame:
+    """Each sample's most similar others by the Jaccard index of a 0/1 matrix, ties by id."""
+    best_first = Window.partitionBy("i").orderBy(F.desc("jaccard"), "j")
+    ranked = jaccard_cells(matrix).withColumn("neighbor_rank", F.row_number().over(best_first))
+    return with_callset_ids(ranked.where(F.col("neighbor_rank") <= n_neighbors), matrix.samples)
 
 
 def estimated_jaccard(variants: DataFrame, samples: SampleIndex, n_buckets: int) -> DataFrame:
@@ -136,12 +147,12 @@ def estimated_jaccard(variants: DataFrame, samples: SampleIndex, n_buckets: int)
     strips = checkpointed(similarity_strips(CarrierMatrix.from_presence(entries, samples)))
     filled = with_zero_strips(strips.where(F.col("part") == "filled"), samples)
     equal = to_cells(strips.where(F.col("part") == "equal"), samples)
-    either = F.col("diagonal_i") + F.col("diagonal_j") - F.col("shared")
+    estimate = F.coalesce("n_equal", F.lit(0)) / _in_either()
     estimates = (
         _with_both_rows(filled, samples, "diagonal")
         .where((F.col("i") < F.col("j")) & (F.least("diagonal_i", "diagonal_j") > 0))
         .join(shuffled(equal.withColumnRenamed("shared", "n_equal")), ["i", "j"], "left")
-        .select("i", "j", (F.coalesce("n_equal", F.lit(0)) / either).alias("jaccard_estimate"))
+        .select("i", "j", estimate.alias("jaccard_estimate"))
     )
     return with_callset_ids(estimates, samples)
 
@@ -155,6 +166,10 @@ def _with_both_rows(strips: DataFrame, samples: SampleIndex, statistic: str) ->
     return cells
 
 
+def _in_either() -> Column:
+    return F.col("diagonal_i") + F.col("diagonal_j") - F.col("shared")
+
+
 def _by_tile(matrix: CarrierMatrix) -> DataFrame:
     """Each row's entries once for every pair of blocks left <= right in which it has some."""
     if matrix.samples.n_blocks == 1:
@@ -180,22 +195,46 @@ def _by_tile(matrix: CarrierMatrix) -> DataFrame:
     )
 
 
-def _product(pieces: pa.RecordBatch, rows: range, columns: range) -> np.ndarray:
+def _product(batches: Iterator[pa.RecordBatch], rows: range, columns: range) -> np.ndarray:
+    """The tile of X'X for two blocks of samples. Doubles hold its counts exactly."""
     tile = np.zeros((len(rows), len(columns)))
-    for first in range(0, len(pieces), _SLAB_ROWS):
-        slab = pieces.slice(first, _SLAB_ROWS)
-        left = _dense(slab, rows)
-        right = left if rows == columns else _dense(slab, columns)
-        tile += (left.T * slab["weight"].to_numpy()) @ right
-    return tile.astype(np.int64)
+    for batch in batches:
+        is_rare = np.diff(list_offsets(batch["members"])) <= RARE_SHARE * len(rows)
+        for add, chosen in ((_add_rare, is_rare), (_add_common, ~is_rare)):
+            pieces = batch.filter(chosen)
+            for first in range(0, len(pieces), _SLAB_ROWS):
+                add(tile, pieces.slice(first, _SLAB_ROWS), rows, columns)
+    return tile
+
+
+def _add_common(tile: np.ndarray, slab: pa.RecordBatch, rows: range, columns: range) -> None:
+    left = _dense(slab, rows)
+    right = left if rows == columns else _dense(slab, columns)
+    tile += (left.T * slab["weight"].to_numpy()) @ right
+
+
+def _add_rare(tile: np.ndarray, slab: pa.RecordBatch, rows: range, columns: range) -> None:
+    left_variant, i, left_count = _entries_in(slab, rows)
+    right_variant, j, right_count = _entries_in(slab, columns)
+    first, end = (right_variant.searchsorted(left_variant, side) for side in ("left", "right"))
+    offsets = np.r_[0, (end - first).cumsum()]
+    left = owners(offsets)
+    right = first[left] + np.arange(len(left)) - offsets[left]
+    weighted = left_count * slab["weight"].to_numpy()[left_variant].astype(float)
+    np.add.at(tile, (i[left], j[right]), weighted[left] * right_count[right])
+
+
+def _entries_in(slab: pa.RecordBatch, block: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in the block, and the count of each entry that lies in a block."""
+    members, offsets = flatten_lists(slab["members"])
+    inside = (members >= block.start) & (members < block.stop)
+    counts, _ = flatten_lists(slab["counts"])
+    return owners(offsets)[inside], members[inside] - block.start, counts[inside]
 
 
 def _dense(slab: pa.RecordBatch, block: range) -> np.ndarray:
-    members, offsets = flatten_lists(slab["members"])
-    counts, _ = flatten_lists(slab["counts"])
-    inside = (members >= block.start) & (members < block.stop)
-    cells = owners(offsets) * len(block) + members - block.start
-    flat = np.bincount(cells[inside], counts[inside], minlength=len(slab) * len(block))
+    variant, place, count = _entries_in(slab, block)
+    flat = np.bincount(variant * len(block) + place, count, minlength=len(slab) * len(block))
     return flat.reshape(len(slab), len(block))
 
 
@@ -206,6 +245,6 @@ def _as_strips(tile: np.ndarray, part: str, first_row: int, block: int) -> pa.Re
             "part": pa.repeat(part, len(used)),
             "i": used + first_row,
             "block": np.full(len(used), block),
-            "shared": matrix_to_lists(tile[used]),
+            "shared": matrix_to_lists(tile[used].astype(np.int64)),
         }
     )

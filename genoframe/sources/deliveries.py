@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from genoframe.sources.folders import Folder
 from genoframe.sources.tables import Tables
 
+# About a terabyte at usual file sizes, and the most work that a stop can undo.
+MAX_DELIVERY_FILES = 8192
+
 
 def delivery_name(table: DataFrame) -> str:
     """A name for the files behind a scan, which changes if one is added, dropped or rewritten."""
@@ -32,7 +35,7 @@ class Backlog:
     def of(
         cls, tables: Tables, name: str, n_deliveries: int, landing: str, needed: str
     ) -> "Backlog":
-        """Divide a table into `n_deliveries` or slightly more, as far as it has the rows.
+        """Divide a table into at least `n_deliveries`, as far as it has the rows.
 
         A table of enough files is read where it lies. Of any other, the fields in the schema
         `needed` are first cut into files under `landing`, which a restarted run uses again.
@@ -44,7 +47,8 @@ class Backlog:
             fields = spark.read.schema(needed).parquet(path)
             path = _cut_into_files(fields, Folder(spark, landing), n_deliveries)
             table = spark.read.schema(table.schema).parquet(path)
-        return cls(path, table, _group_size(len(table.inputFiles()), n_deliveries))
+        n_files = _group_size(len(table.inputFiles()), n_deliveries)
+        return cls(path, table, min(n_files, MAX_DELIVERY_FILES))
 
     def deliveries(self) -> list[DataFrame]:
         """The deliveries, which are the same in every run over the same files."""

@@ -1,4 +1,7 @@
-"""Text outputs: per-position tracks with one folder per specimen, and coordinate tables."""
+"""Text outputs: per-position tracks and coordinate tables.
+
+A track has one folder for each specimen that has lines.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

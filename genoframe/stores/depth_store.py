@@ -32,7 +32,7 @@ class DepthStore:
         the ledger, so a stop between the two steps neither loses nor doubles a read.
         """
         counted = self.ledger.read().select("read_id")
-        spans = read_spans(reads, "read_id").dropDuplicates(["read_id"])
+        spans = read_spans(reads, "read_id").distinct()
         self.ledger.merge(delivery, spans.join(counted, "read_id", "left_anti"))
         self.runs.merge(delivery, depth_runs(self.ledger.read_delivery(delivery), TRACK))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_length
+from genoframe.operators.groups import without_copies
 from genoframe.sources import schemas
 from genoframe.sources.feed import ACCEPTED, MISFIT, REJECTED, parse_feed
 from genoframe.sources.folders import Folder
@@ -22,7 +23,7 @@ class FeedUpserter(MergingJob):
         self.store = VariantStore(folder.spark, folder.path)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["line_id"])
+        return without_copies(stream, "line_id")
 
     def merge(self, delivery: str, batch: DataFrame) -> None:
         self.store.apply_feed(delivery, batch)
@@ -48,7 +49,7 @@ class FeedAccountant(MergingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         n_calls = list_length("record.calls").alias("n_calls")
         lines = parse_feed(stream).select("line_id", "received_at", "status", n_calls)
-        return lines.dropDuplicates(["line_id"])
+        return without_copies(lines, "line_id")
 
     def merge(self, delivery: str, batch: DataFrame) -> None:
         counts = batch.groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start")).agg(

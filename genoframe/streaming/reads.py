@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.contigs import MEGABASE
 from genoframe.operators import depth, pileups, tumor_normal
 from genoframe.operators.bases import DEFAULT_RULES, LOCUS, CallingRules, tally_counts
+from genoframe.operators.groups import without_copies
 from genoframe.sources import schemas
 from genoframe.sources.folders import Folder
 from genoframe.sources.reads import flatten_reads
@@ -30,7 +31,7 @@ class CoverageTracker(MergingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return depth.read_spans(flatten_reads(stream), "read_id").dropDuplicates(["read_id"])
+        return without_copies(depth.read_spans(flatten_reads(stream), "read_id"), "read_id")
 
     def merge(self, delivery: str, batch: DataFrame) -> None:
         self.bins.merge(delivery, depth.bin_coverage(batch, self.bin_width))

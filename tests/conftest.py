@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from genoframe.operators import carriers, groups, intervals, linkage, ordination
+from genoframe.operators import carriers, groups, intervals, linkage, ordination, similarity
 from genoframe.session import build_session
 from tests.support.awkward_tables import awkward_tables
 from tests.support.rows import write_tables
@@ -77,6 +77,7 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(groups, "CATALOG_ROWS", 1)
     monkeypatch.setattr(groups, "FAN_OUT", 3)
     monkeypatch.setattr(carriers, "BLOCK_SIZE", 7)
+    monkeypatch.setattr(similarity, "RARE_SHARE", 0.5)
     monkeypatch.setattr(ordination, "MAX_DENSE_SAMPLES", 0)
     monkeypatch.setattr(linkage, "CHUNK_RECORDS", 4)
     monkeypatch.setattr(intervals, "JOIN_PIECES", 500)

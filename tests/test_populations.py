@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from genoframe.operators import ancestry
+from genoframe.operators import ancestry, relatedness
 from genoframe.operators.clustering import cluster_samples
 from genoframe.operators.components import lowest_connected
 from genoframe.plans.population import biobank, similarity, structure
@@ -19,15 +19,15 @@ from tests.support.rows import load, record
 
 
 @pytest.mark.parametrize(("n_buckets", "usual", "worst"), [(2048, 0.03, 0.06), (128, 0.14, 0.25)])
-def test_sketches_estimate_jaccard(spark, delivered, n_buckets, usual, worst):
-    ids = plain.samples(delivered)
-    matrix = plain.site_matrix(plain.variants(delivered), ids)
+def test_sketches_estimate_jaccard(spark, data_dir, n_buckets, usual, worst):
+    ids = plain.samples(data_dir)
+    matrix = plain.site_matrix(plain.variants(data_dir), ids)
     shared, sizes = matrix.T @ matrix, matrix.sum(axis=0)
     exact = {
         (ids[i], ids[j]): shared[i, j] / (sizes[i] + sizes[j] - shared[i, j])
         for i, j in combinations(np.flatnonzero(sizes), 2)
     }
-    rows = similarity.approx_similarity(spark, delivered, n_buckets=n_buckets).collect()
+    rows = similarity.approx_similarity(spark, data_dir, n_buckets=n_buckets).collect()
     assert sorted((a, b) for a, b, _ in rows) == list(exact)
     errors = np.abs([estimate - exact[a, b] for a, b, estimate in rows])
     assert np.quantile(errors, 0.99) <= usual and errors.max() <= worst
@@ -40,7 +40,9 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert tuples(roots) == [(node, 0) for node in range(1, 100)] + [(201, 200), (202, 200)]
 
 
-def test_no_near_duplicate_is_missed_even_without_rare_sites(spark, tables_of):
+@pytest.mark.parametrize("crowd_size", [40, 4], ids=["in pairs", "partly in a crowd"])
+def test_no_near_duplicate_is_missed_without_rare_sites(spark, tables_of, monkeypatch, crowd_size):
+    monkeypatch.setattr(relatedness, "CROWDED_SAMPLES", crowd_size)
     rng = random.Random(0)
     carried = {f"s{n:02d}": set(rng.sample(range(12), rng.randint(1, 10))) for n in range(40)}
     records = [
@@ -83,12 +85,12 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark):
     assert clustered(spark, [(1.0, 0.0), (0.0, 0.0), (1e-5, 0.0), (0.0, 3e-5)], 4) == [1, 2, 3, 4]
 
 
-def test_population_clusters_are_settled_and_reproducible(spark, delivered):
-    rows = tuples(structure.population_clusters(spark, delivered))
+def test_population_clusters_are_settled_and_reproducible(spark, data_dir):
+    rows = tuples(structure.population_clusters(spark, data_dir))
     clusters = [row[3] for row in rows]
     assert list(dict.fromkeys(clusters)) == [1, 2, 3, 4]
     assert spread_and_slack(np.array([row[1:3] for row in rows]), np.array(clusters))[1] < 1e-9
-    assert tuples(structure.population_clusters(spark, delivered)) == rows
+    assert tuples(structure.population_clusters(spark, data_dir)) == rows
 
 
 def test_ancestry_is_accurate_and_the_saved_model_agrees(spark, delivered_large, tmp_path, caplog):
@@ -109,18 +111,18 @@ def test_ancestry_is_accurate_and_the_saved_model_agrees(spark, delivered_large,
     assert tuples(again, "callset_id", "predicted") == tuples(unlabelled, "callset_id", "predicted")
 
 
-def test_a_fold_is_predicted_without_its_own_labels(spark, delivered, tables_of):
-    def first_fold(data_dir):
-        result = biobank.ancestry_classifier(spark, data_dir).where(F.col("fold") == 1)
+def test_a_fold_is_predicted_without_its_own_labels(spark, data_dir, tables_of):
+    def first_fold(folder):
+        result = biobank.ancestry_classifier(spark, folder).where(F.col("fold") == 1)
         return tuples(result, "callset_id", "predicted", "confidence")
 
-    before = first_fold(delivered)
+    before = first_fold(data_dir)
     in_fold = {row[0] for row in before}
     relabelled = [
         {**row, "population": "elsewhere"} if row["callset_id"] in in_fold else row
-        for row in load(delivered, "biobank_callsets")
+        for row in load(data_dir, "biobank_callsets")
     ]
-    records = load(delivered, "biobank_variants")
+    records = load(data_dir, "biobank_variants")
     folder = tables_of(biobank_callsets=relabelled, biobank_variants=records * 2)
     assert first_fold(folder) == before
 
@@ -149,6 +151,12 @@ def test_admixture_recovers_planted_shares(spark, tables_of):
     np.testing.assert_allclose(found.sum(axis=1), 1, atol=1e-6)
 
 
+def test_every_sample_gets_shares_that_sum_to_one(spark, awkward):
+    result = structure.admixture_proportions(spark, awkward)
+    totals = tuples(result.groupBy("callset_id").agg(F.round(F.sum("proportion"), 6)))
+    assert totals == [(sample, 1) for sample in plain.samples(awkward)]
+
+
 def test_admixture_without_labels_finds_the_populations_itself(spark, tables_of):
     folder, shares = mixed_cohort(tables_of, labelled=False)
     result = structure.admixture_proportions(spark, folder, n_populations=3)

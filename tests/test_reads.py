@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -150,6 +151,15 @@ def test_partition_finds_the_best_of_all_segmentations():
     assert partition(signals, weights, 3).tolist() == min(every, key=cost).tolist()
 
 
+def test_segments_tile_their_contigs(spark, data_dir):
+    lengths = {row["contig"]: row["contig_length"] for row in load(data_dir, "contigs")}
+    segments = tuples(alleles.copy_number_segments(spark, data_dir))
+    assert segments
+    for (_, contig), rows in groupby(segments, key=lambda row: row[:2]):
+        starts, ends = zip(*(row[2:4] for row in rows))
+        assert (*starts, lengths[contig]) == (0, *ends)
+
+
 def test_planted_copy_number_changes_are_found(spark, tables_of):
     rng = random.Random(0)
     # Each stretch of ten windows gives the tumor's copies of the two haplotypes.
