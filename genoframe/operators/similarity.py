@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_sum
@@ -20,7 +20,7 @@ from genoframe.functions.arrow import (
     owners,
     stream_groups,
 )
-from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
+from genoframe.operators.carriers import CarrierMatrix, SampleIndex
 from genoframe.operators.groups import shuffled, sized_for_join, sum_vectors
 from genoframe.sources.folders import checkpointed
 
@@ -114,10 +114,11 @@ def row_vectors(cells: DataFrame, value: str) -> DataFrame:
 def jaccard_cells(matrix: CarrierMatrix) -> DataFrame:
     """i, j, shared and `jaccard` for different samples that share a row of a 0/1 matrix."""
     strips = checkpointed(similarity_strips(matrix))
+    in_either = F.col("diagonal_i") + F.col("diagonal_j") - F.col("shared")
     return (
         _with_both_rows(strips, matrix.samples, "diagonal")
         .where((F.col("i") != F.col("j")) & (F.col("shared") > 0))
-        .select("i", "j", "shared", (F.col("shared") / _in_either()).alias("jaccard"))
+        .select("i", "j", "shared", (F.col("shared") / in_either).alias("jaccard"))
     )
 
 
@@ -128,35 +129,6 @@ def nearest_neighbors(matrix: CarrierMatrix, n_neighbors: int) -> DataFrame:
     return with_callset_ids(ranked.where(F.col("neighbor_rank") <= n_neighbors), matrix.samples)
 
 
-def estimated_jaccard(variants: DataFrame, samples: SampleIndex, n_buckets: int) -> DataFrame:
-    """Estimate the Jaccard index of the sites carried by every two samples that carry any.
-
-    Each sample keeps the lowest site hash in each of `n_buckets` (one-permutation MinHash, Li et
-    al. 2012), so everything after the scan is independent of the number of sites. The standard
-    error is at most 0.5 / sqrt(n_buckets).
-    """
-    site_hash = F.xxhash64("site_key")
-    sketches = (
-        carrier_calls(variants)
-        .groupBy("callset_id", F.pmod(site_hash, n_buckets).alias("bucket"))
-        .agg(F.min(site_hash).alias("lowest"))
-    )
-    entries = sketches.selectExpr(
-        "callset_id", "stack(2, 'filled', bucket, 'equal', lowest) AS (part, row_key)"
-    )
-    strips = checkpointed(similarity_strips(CarrierMatrix.from_presence(entries, samples)))
-    filled = with_zero_strips(strips.where(F.col("part") == "filled"), samples)
-    equal = to_cells(strips.where(F.col("part") == "equal"), samples)
-    estimate = F.coalesce("n_equal", F.lit(0)) / _in_either()
-    estimates = (
-        _with_both_rows(filled, samples, "diagonal")
-        .where((F.col("i") < F.col("j")) & (F.least("diagonal_i", "diagonal_j") > 0))
-        .join(shuffled(equal.withColumnRenamed("shared", "n_equal")), ["i", "j"], "left")
-        .select("i", "j", estimate.alias("jaccard_estimate"))
-    )
-    return with_callset_ids(estimates, samples)
-
-
 def _with_both_rows(strips: DataFrame, samples: SampleIndex, statistic: str) -> DataFrame:
     """Cells with one of the `row_statistics` of both samples, suffixed _i and _j."""
     cells, rows = to_cells(strips, samples), row_statistics(strips, samples)
@@ -166,10 +138,6 @@ def _with_both_rows(strips: DataFrame, samples: SampleIndex, statistic: str) ->
     return cells
 
 
-def _in_either() -> Column:
-    return F.col("diagonal_i") + F.col("diagonal_j") - F.col("shared")
-
-
 def _by_tile(matrix: CarrierMatrix) -> DataFrame:
     """Each row's entries once for every pair of blocks left <= right in which it has some."""
     if matrix.samples.n_blocks == 1:

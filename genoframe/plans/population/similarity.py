@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.operators import cohorts, similarity
+from genoframe.operators import cohorts, similarity, sketches
 from genoframe.operators.carriers import CarrierMatrix, SampleIndex
 from genoframe.plans.defaults import COHORTS, PANEL
 from genoframe.sources.folders import checkpointed, new_folder
@@ -76,11 +76,11 @@ def nearest_samples(spark: SparkSession, data_dir: str, *, n_neighbors: int = 5)
     )
 
 
-def approx_similarity(spark: SparkSession, data_dir: str, *, n_buckets: int = 2048) -> DataFrame:
+def approx_similarity(spark: SparkSession, data_dir: str, *, sketch_size: int = 2048) -> DataFrame:
     """Estimate the Jaccard index of every two samples from a small sketch of each."""
     tables = Tables(spark, data_dir)
     samples = SampleIndex.of(tables.callsets())
-    return similarity.estimated_jaccard(tables.variants(), samples, n_buckets)
+    return sketches.estimated_jaccard(tables.variants(), samples, sketch_size)
 
 
 def _full_matrix(tables: Tables, sets: Sequence[str]) -> tuple[DataFrame, SampleIndex]:

@@ -18,8 +18,8 @@ from tests.support.compare import tuples
 from tests.support.rows import load, record
 
 
-@pytest.mark.parametrize(("n_buckets", "usual", "worst"), [(2048, 0.03, 0.06), (128, 0.14, 0.25)])
-def test_sketches_estimate_jaccard(spark, data_dir, n_buckets, usual, worst):
+@pytest.mark.parametrize(("sketch_size", "usual", "worst"), [(2048, 0, 0), (64, 0.14, 0.25)])
+def test_sketches_estimate_jaccard(spark, data_dir, sketch_size, usual, worst):
     ids = plain.samples(data_dir)
     matrix = plain.site_matrix(plain.variants(data_dir), ids)
     shared, sizes = matrix.T @ matrix, matrix.sum(axis=0)
@@ -27,7 +27,7 @@ def test_sketches_estimate_jaccard(spark, data_dir, n_buckets, usual, worst):
         (ids[i], ids[j]): shared[i, j] / (sizes[i] + sizes[j] - shared[i, j])
         for i, j in combinations(np.flatnonzero(sizes), 2)
     }
-    rows = similarity.approx_similarity(spark, data_dir, n_buckets=n_buckets).collect()
+    rows = similarity.approx_similarity(spark, data_dir, sketch_size=sketch_size).collect()
     assert sorted((a, b) for a, b, _ in rows) == list(exact)
     errors = np.abs([estimate - exact[a, b] for a, b, estimate in rows])
     assert np.quantile(errors, 0.99) <= usual and errors.max() <= worst
