@@ -64,6 +64,19 @@ def sequenced_bases(reads: DataFrame) -> DataFrame:
     )
 
 
+def contig_totals(runs: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Per set and listed contig, all n_bases of its runs and the n_covered positions on it."""
+    on_contig = F.greatest(F.least("end_pos", "contig_length") - F.col("start_pos"), F.lit(0))
+    return (
+        runs.join(contigs, "contig")
+        .groupBy(*TRACK)
+        .agg(
+            F.sum(range_length() * F.col("depth")).alias("n_bases"),
+            F.sum(on_contig).alias("n_covered"),
+        )
+    )
+
+
 def bin_coverage(spans: DataFrame, width: int = MEGABASE) -> DataFrame:
     """Per set, contig and bin, n_reads that reach it and their n_bases inside it."""
     return (

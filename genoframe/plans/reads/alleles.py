@@ -94,8 +94,11 @@ def tumor_normal_diff(
     full if they start in `region`. Positions that only one of the two sets shows are left out.
     """
     tables = Tables(spark, data_dir)
-    matched = _pairs_frame(spark, pairs) if pairs else tables.tumor_normal_pairs()
-    compared = tumor_normal.compare_reads(tables.reads().where(region.holds_read()), matched, rules)
+    if pairs:
+        matched, reads = _pairs_frame(spark, pairs), tables.reads(*pairs, *pairs.values())
+    else:
+        matched, reads = tables.tumor_normal_pairs(), tables.reads()
+    compared = tumor_normal.compare_reads(reads.where(region.holds_read()), matched, rules)
     # Sorting samples its input first, which would otherwise repeat the comparison.
     differences = checkpointed(compared.where("differs").select(*_DIFFERENCE))
     stored = write_difference_lines(

@@ -9,7 +9,7 @@ from genoframe.functions.reads import MIN_MAPPING_QUALITY, is_well_mapped
 from genoframe.operators import alignments, depth
 from genoframe.operators.depth import TRACK
 from genoframe.operators.groups import for_each
-from genoframe.operators.intervals import each_position, range_length
+from genoframe.operators.intervals import each_position
 from genoframe.operators.regions import Region, read_regions
 from genoframe.plans.defaults import REPORT_CONTIG
 from genoframe.sources.folders import new_folder
@@ -79,16 +79,10 @@ def genome_coverage(spark: SparkSession, data_dir: str, *, sets: Sequence[str] =
     """Give each listed set's mean coverage of every listed contig, and the share it covers."""
     tables = Tables(spark, data_dir)
     contigs = tables["contigs"]
-    reads = depth.starting_on_genome(tables.reads(*sets), contigs)
-    covered = (
-        depth.clip_to_contigs(depth.read_depth_runs(reads), contigs)
-        .groupBy(*TRACK)
-        .agg(F.sum(range_length()).alias("n_covered"))
-    )
+    runs = depth.read_depth_runs(depth.starting_on_genome(tables.reads(*sets), contigs))
     return (
         for_each(tables.of_sets("read_group_sets", *sets), contigs, "contig")
-        .join(depth.sequenced_bases(reads), list(TRACK), "left")
-        .join(covered, list(TRACK), "left")
+        .join(depth.contig_totals(runs, contigs), list(TRACK), "left")
         .fillna(0)
         .select(
             *TRACK,

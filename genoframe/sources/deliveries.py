@@ -35,18 +35,19 @@ class Backlog:
     def of(
         cls, tables: Tables, name: str, n_deliveries: int, landing: str, needed: str
     ) -> "Backlog":
-        """Divide a table into at least `n_deliveries`, as far as it has the rows.
+        """Divide the fields in the schema `needed` into at least `n_deliveries`, rows permitting.
 
-        A table of enough files is read where it lies. Of any other, the fields in the schema
-        `needed` are first cut into files under `landing`, which a restarted run uses again.
+        A table of enough files is read where it lies. Any other is first cut into files under
+        `landing`, which a restarted run uses again.
         """
         if n_deliveries < 1:
             raise ValueError(f"n_deliveries must be positive, got {n_deliveries}")
-        spark, path, table = tables.spark, tables.path(name), tables[name]
+        reader, path = tables.spark.read.schema(needed), tables.path(name)
+        table = reader.parquet(path)
+        # A stream cannot follow a lone file, so that is always copied into a folder.
         if len(table.inputFiles()) < max(n_deliveries, 2):
-            fields = spark.read.schema(needed).parquet(path)
-            path = _cut_into_files(fields, Folder(spark, landing), n_deliveries)
-            table = spark.read.schema(table.schema).parquet(path)
+            path = _cut_into_files(table, Folder(tables.spark, landing), n_deliveries)
+            table = reader.parquet(path)
         n_files = _group_size(len(table.inputFiles()), n_deliveries)
         return cls(path, table, min(n_files, MAX_DELIVERY_FILES))
 

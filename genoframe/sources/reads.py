@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genoframe.functions.reads import cigar_text
-from genoframe.sources.schemas import CIGAR_UNITS, INFO
+from genoframe.sources.schemas import ALIGNED_READS, CIGAR_UNITS, INFO
 
 FLAT_READS = f"""
     read_id string, read_group_set_id string, fragment_name string, fragment_length int,
@@ -16,9 +17,12 @@ FLAT_READS = f"""
 def flatten_reads(delivered: DataFrame) -> DataFrame:
     """Reads with the columns of `FLAT_READS`. Contig names stay as they are.
 
-    A missing alignment or mate gives nulls. Columns that a query does not use cost nothing, since
-    Spark prunes them down to the nested Parquet fields.
+    A missing alignment or mate gives nulls, and so do fields that a narrower schema has left out.
+    Columns that a query does not use cost nothing, since Spark prunes them from the scan.
     """
+    every_field = StructType.fromDDL(ALIGNED_READS)
+    if delivered.schema != every_field:
+        delivered = delivered.to(every_field)
     units = F.col("alignment.cigar")
     return delivered.select(
         "read_id",

@@ -63,6 +63,10 @@ def test_grids_and_range_joins_are_equi_joins(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan_of(name))
 
 
+def test_genome_coverage_scans_the_reads_once(plan_of):
+    assert plan_of("genome_coverage").count("aligned_reads.parquet") == 1
+
+
 def test_many_regions_are_shuffled_instead_of_broadcast(plan_of, request):
     assert "BroadcastHashJoin" in plan_of("reads_region_scan")
     request.getfixturevalue("as_if_large")
