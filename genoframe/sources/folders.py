@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genoframe.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -69,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="genoframe-"))
     return context.getCheckpointDir()

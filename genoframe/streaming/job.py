@@ -5,12 +5,13 @@ state grows with the input and is kept on disk in RocksDB, unless the session ch
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from genoframe.session import is_local
 from genoframe.sources.folders import Folder
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -38,7 +39,7 @@ class StreamJob(ABC):
         """Start on a stream of delivered rows; `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self.sink(self.prepare(stream))
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_on_disk(stream.sparkSession):
+        with _filled_in(stream.sparkSession, _state_settings(stream.sparkSession)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
@@ -74,15 +75,26 @@ class MergingJob(StreamJob):
             batch.unpersist()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The state store and its number of partitions, as far as the session has not chosen them.
+
+    Adaptive execution cannot resize stateful shuffles, so they get a partition per core. A cluster
+    may grow later and gets no fewer than Spark's usual number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200))}
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        settings |= STATE_DEFAULTS
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless a state store is chosen, use `STATE_DEFAULTS` while a query copies the session."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    filled = unset if STATE_PROVIDER in unset else []
-    for key in filled:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+def _filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply otherwise unset settings while a starting query makes its copy of the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in filled:
+        for key in settings:
             spark.conf.unset(key)
