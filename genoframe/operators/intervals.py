@@ -5,10 +5,11 @@ a window over at most one row per position of a tile, however many ranges lie th
 backward ranges hold no position and never match.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import bin_of
@@ -20,6 +21,10 @@ MIN_JOIN_TILE = 256
 # Join tiles widen until the looked-up ranges fall into no more pieces than this, or four each.
 JOIN_PIECES = 50_000
 
+# A scan filter names up to this many values of a key, and bounds for up to this many contigs.
+FILTER_VALUES = 10_000
+FILTER_CONTIGS = 128
+
 
 def range_length() -> Column:
     """The number of positions in a range that is not backward."""
@@ -52,13 +57,13 @@ def point_join(rows: DataFrame, point: str, ranges: DataFrame, on: Sequence[str]
 
     The bounds of `ranges` come out as range_start and range_end.
     """
-    lookup = _TiledRanges.of(ranges)
+    lookup = _TiledRanges.of(ranges, on)
     return lookup.join_points(rows, point, lookup.pieces, on, "inner")
 
 
 def inside_any(rows: DataFrame, point: str, ranges: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose `point` lies in some range; overlapping ranges do not repeat a row."""
-    lookup = _TiledRanges.of(ranges)
+    lookup = _TiledRanges.of(ranges, on)
     # The longest range from each position of a tile answers for all that start there.
     start_in_tile = F.greatest("range_start", F.col("_tile") * lookup.width)
     longest = lookup.pieces.groupBy(*on, "_tile", start_in_tile.alias("range_start")).agg(
@@ -67,6 +72,17 @@ def inside_any(rows: DataFrame, point: str, ranges: DataFrame, on: Sequence[str]
     return lookup.join_points(rows, point, longest, on, "left_semi")
 
 
+def near_ranges(rows: DataFrame, point: str, ranges: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A superset of `inside_any` that needs no join, only a filter that Parquet applies."""
+    return rows.where(_TiledRanges.of(ranges, on).may_hold(point, on))
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """A balanced OR; a chain of some hundred would overflow the optimizer's stack."""
+    half = len(tests) // 2
+    return any_of(tests[:half]) | any_of(tests[half:]) if half else tests[0]
+
+
 def overlap_join(
     rows: DataFrame, ranges: DataFrame, on: Sequence[str], min_tile: int = MIN_JOIN_TILE
 ) -> DataFrame:
@@ -75,7 +91,7 @@ def overlap_join(
     Adds range_start and range_end, and overlap_start and overlap_end for the shared part.
     `min_tile` should not be below the usual length of a row.
     """
-    lookup = _TiledRanges.of(ranges, min_tile)
+    lookup = _TiledRanges.of(ranges, [], min_tile)
     start = F.greatest("start_pos", F.lit(lookup.first))
     end = F.least("end_pos", F.lit(lookup.end))
     tiled = _in_bins(rows, start, end, lookup.width, "_tile")
@@ -154,17 +170,45 @@ class _TiledRanges:
     width: int
     first: int
     end: int
+    extents: list[Row]
 
     @classmethod
-    def of(cls, ranges: DataFrame, min_tile: int = MIN_JOIN_TILE) -> "_TiledRanges":
-        measures = ranges.where(range_length() > 0).agg(
-            F.count("*"), F.sum(range_length().cast("double")), F.min("start_pos"), F.max("end_pos")
+    def of(
+        cls, ranges: DataFrame, on: Sequence[str], min_tile: int = MIN_JOIN_TILE
+    ) -> "_TiledRanges":
+        """Measure the ranges per value of the keys `on`, or all together if those are too many."""
+        extents = ranges.where(range_length() > 0).groupBy(*on).agg(
+            F.count("*").alias("n_ranges"),
+            F.sum(range_length().cast("double")).alias("n_positions"),
+            F.min("start_pos").alias("first"),
+            F.max("end_pos").alias("end"),
         )
-        n_ranges, n_positions, first, end = (int(value or 0) for value in measures.first())
+        extents = extents.where("n_ranges > 0").orderBy("first").take(FILTER_VALUES + 1)
+        if on and len(extents) > FILTER_VALUES:
+            return cls.of(ranges, [], min_tile)
+        n_ranges = sum(extent.n_ranges for extent in extents)
+        n_positions = int(sum(extent.n_positions for extent in extents))
         width = max(min_tile, n_positions // max(JOIN_PIECES, 4 * n_ranges))
         renamed = ranges.withColumnsRenamed({"start_pos": "range_start", "end_pos": "range_end"})
         pieces = _in_bins(renamed, F.col("range_start"), F.col("range_end"), width, "_tile")
-        return cls(pieces, n_positions // width + 2 * n_ranges, width, first, end)
+        max_pieces = n_positions // width + 2 * n_ranges
+        return cls(pieces, max_pieces, width, *_reach(extents), extents if on else [])
+
+    def may_hold(self, point: str, on: Sequence[str]) -> Column:
+        """Whether a row has keys that occur, and a point within the bounds for its last key."""
+        test = (F.col(point) >= self.first) & (F.col(point) < self.end)
+        if not self.extents:
+            return test
+        by_contig = defaultdict(list)
+        for extent in self.extents:
+            by_contig[extent[on[-1]]].append(extent)
+        for key in on:
+            test &= F.col(key).isin(sorted({extent[key] for extent in self.extents} - {None}))
+        if len(by_contig) > FILTER_CONTIGS:
+            return test
+        contig, position = F.col(on[-1]), F.col(point)
+        bounds = ((name, *_reach(own)) for name, own in by_contig.items())
+        return test & any_of([(contig == n) & position.between(a, b - 1) for n, a, b in bounds])
 
     def join_points(
         self, rows: DataFrame, point: str, pieces: DataFrame, on: Sequence[str], how: str
@@ -174,13 +218,18 @@ class _TiledRanges:
         matches = [F.col(key) == F.col(other) for key, other in keys.items()]
         matches += [position >= F.col("range_start"), position < F.col("range_end")]
         return (
-            rows.where((position >= self.first) & (position < self.end))
+            rows.where(self.may_hold(point, on))
             .withColumn("_tile", bin_of(point, self.width))
             .join(sized_for_join(pieces.withColumnsRenamed(keys), self.max_pieces), matches, how)
             .drop("_tile", *keys.values())
         )
 
 
+def _reach(extents: Sequence[Row]) -> tuple[int, int]:
+    firsts, ends = [extent.first for extent in extents], [extent.end for extent in extents]
+    return min(firsts, default=0), max(ends, default=0)
+
+
 def _in_bins(rows: DataFrame, start: Column, end: Column, width: int, name: str) -> DataFrame:
     bins = F.sequence(bin_of(start, width), bin_of(end - 1, width))
     return rows.where(start < end).withColumn(name, F.explode(bins))

@@ -1,5 +1,6 @@
 """Selecting variants and reads by region. A record belongs to the region that holds its start."""
 
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of, is_numbered_contig, normalized_contig
-from genoframe.operators.intervals import depth_runs, inside_any, overlap_join, range_length
+from genoframe.operators.intervals import any_of, depth_runs, inside_any, overlap_join, range_length
 
 # Reference-matching blocks are often a few thousand bases long.
 VARIANT_JOIN_TILE = 4096
@@ -41,7 +42,9 @@ class Region:
     def holds_record(self) -> Column:
         """Whether a delivered variant record starts here, however its contig is prefixed."""
         same_contig = _unprefixed(F.col("reference_name")) == _unprefixed(F.lit(self.contig))
-        return self._holds(F.col("start_pos")) & same_contig
+        # Parquet can test the end of a name, but not a pattern.
+        ends_alike = F.col("reference_name").endswith(self.contig.lstrip(string.ascii_lowercase))
+        return self._holds(F.col("start_pos")) & ends_alike & same_contig
 
     def _holds(self, position: Column) -> Column:
         return (position >= self.start) & (position < self.end)
@@ -74,11 +77,11 @@ RegionLists = Mapping[str, Sequence[Region]]
 class VariantScan:
     """The delivered records that a request selects, misfits included, and the requested regions.
 
-    `regions` has set_id, reference_name, start_pos and end_pos.
+    `listed` has set_id, reference_name, start_pos and end_pos, or is None for all contigs.
     """
 
     records: DataFrame
-    regions: DataFrame
+    listed: DataFrame | None
 
     @classmethod
     def of_table(cls, records: DataFrame, regions: DataFrame) -> "VariantScan":
@@ -100,11 +103,17 @@ class VariantScan:
 
     @classmethod
     def of_genome(cls, records: DataFrame) -> "VariantScan":
-        """Take all contigs; each counts as requested from position 0 to its last record."""
-        extents = records.groupBy(F.col("variant_set_id").alias("set_id"), "reference_name").agg(
+        """Take all contigs."""
+        return cls(records, None)
+
+    @property
+    def regions(self) -> DataFrame:
+        """The listed regions, or else each contig from position 0 to its last record."""
+        if self.listed is not None:
+            return self.listed
+        return self.records.groupBy(F.col("variant_set_id").alias("set_id"), "reference_name").agg(
             F.lit(0).cast("long").alias("start_pos"), (F.max("start_pos") + 1).alias("end_pos")
         )
-        return cls(records, extents)
 
     def requested(self, bin_width: int = MEGABASE) -> DataFrame:
         """Per variant_set_id, n_bins and bases_requested, with overlaps counted again."""
@@ -166,13 +175,7 @@ def _in_lists(set_column: str, lists: RegionLists, holds: Callable[[Region], Col
     ]
     if not tests:
         raise ValueError("a scan needs at least one set with a region")
-    return _any_of(tests)
-
-
-def _any_of(tests: Sequence[Column]) -> Column:
-    """A balanced OR; a chain of some hundred would overflow the optimizer's stack."""
-    half = len(tests) // 2
-    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+    return any_of(tests)
 
 
 def _unprefixed(name: Column) -> Column:

@@ -53,7 +53,7 @@ def depth_report(
     """
     tables = Tables(spark, data_dir)
     reads = tables.reads(*sets).where(_chromosome(tables, contig).holds_read())
-    # Runs are sorted while they are compact and only then spread into positions.
+    # Runs are shuffled while they are compact and only then spread into positions.
     runs = depth.read_depth_runs(reads).repartitionByRange("read_group_set_id", "start_pos")
     return write_depth_lines(each_position(runs), output or new_folder(spark, "depth"), contig)
 
