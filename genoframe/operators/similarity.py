@@ -5,7 +5,7 @@ sample blocks at a time, and Spark adds up the partial products. With a single b
 no shuffle at all. S is passed on in strips: the `shared` counts of sample `i` with one `block`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +32,34 @@ RARE_SHARE = 1 / 64
 
 _TILE = ("part", "left_block", "right_block")
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def similarity_strips(matrix: CarrierMatrix) -> DataFrame:
     """The strips of each part's whole symmetric S, except those that hold only zeros."""
-    size, block_size = matrix.samples.size, matrix.samples.block_size
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (part, left, right), slices in stream_groups(batches, _TILE):
-            rows, columns = (range(size)[b * block_size :][:block_size] for b in (left, right))
-            tile = _product(slices, rows, columns)
-            yield _as_strips(tile, part, rows.start, right)
-            if left != right:
-                yield _as_strips(tile.T, part, columns.start, left)
+    def as_strips(tile: np.ndarray, part: str, rows: range, columns: range) -> Batches:
+        yield _as_strips(tile, part, rows.start, columns.start // block_size)
+        if rows != columns:
+            yield _as_strips(tile.T, part, columns.start, rows.start // block_size)
 
+    block_size = matrix.samples.block_size
     schema = "part string, i bigint, block bigint, shared array<bigint>"
-    partial = _by_tile(matrix).sortWithinPartitions(*_TILE).mapInArrow(multiply, schema)
-    return sum_vectors(partial, ["part", "i", "block"], "shared")
+    return sum_vectors(_partial_tiles(matrix, as_strips, schema), ["part", "i", "block"], "shared")
+
+
+def upper_cells(matrix: CarrierMatrix) -> DataFrame:
+    """i, j and shared for the non-zero cells of one part with i <= j. No zero is shuffled."""
+
+    def as_cells(tile: np.ndarray, _: str, rows: range, columns: range) -> Batches:
+        for first in range(0, len(rows), _SLAB_ROWS):
+            slab = tile[first : first + _SLAB_ROWS]
+            i, j = np.nonzero(slab)
+            cells = {"i": i + rows[first], "j": j + columns.start, "shared": slab[i, j].astype(int)}
+            yield pa.record_batch(cells).filter(cells["i"] <= cells["j"])
+
+    partial = _partial_tiles(matrix, as_cells, "i bigint, j bigint, shared bigint")
+    return partial.groupBy("i", "j").agg(F.sum("shared").alias("shared")).where("shared > 0")
 
 
 def with_zero_strips(strips: DataFrame, samples: SampleIndex) -> DataFrame:
@@ -78,8 +90,38 @@ def with_callset_ids(cells: DataFrame, samples: SampleIndex) -> DataFrame:
 
 def nonzero_similarities(matrix: CarrierMatrix) -> DataFrame:
     """callset_a, callset_b and shared for the non-zero cells of S, in both directions."""
-    cells = to_cells(similarity_strips(matrix), matrix.samples).where(F.col("shared") > 0)
-    return with_callset_ids(cells, matrix.samples)
+    cells = with_callset_ids(upper_cells(matrix), matrix.samples)
+    ends = cells.withColumn("end", F.explode(F.array_distinct(F.array("callset_a", "callset_b"))))
+    return ends.selectExpr(
+        "end AS callset_a", "if(end = callset_a, callset_b, callset_a) AS callset_b", "shared"
+    )
+
+
+def margins(matrix: CarrierMatrix) -> DataFrame:
+    """The `row_statistics` of one part without forming S, in time linear in the entries of X.
+
+    The row sums are X'(X 1), and the diagonal is the sum of each sample's squared entries.
+    """
+
+    def add(batches: Batches) -> Batches:
+        for batch in batches:
+            members, offsets = flatten_lists(batch["members"])
+            cells, places = np.unique(owners(offsets) << 32 | members, return_inverse=True)
+            counts, rows = np.bincount(places, flatten_lists(batch["counts"])[0]), cells >> 32
+            weighted = counts * batch["weight"].to_numpy()[rows]
+            i, places = np.unique(cells & 0xFFFFFFFF, return_inverse=True)
+            factors = batch["total"].to_numpy()[rows], counts
+            sums = [np.bincount(places, weighted * factor).astype(int) for factor in factors]
+            yield pa.record_batch([i, *sums], ["i", "row_sum", "diagonal"])
+
+    if matrix.samples.n_blocks == 1:
+        pieces = matrix.pieces.withColumn("total", list_sum("counts"))
+    else:
+        pieces = matrix.checkpointed().pieces
+        totals = pieces.groupBy("row_key").agg(F.sum(list_sum("counts")).alias("total"))
+        pieces = pieces.join(shuffled(totals), "row_key")
+    partial = pieces.mapInArrow(add, "i bigint, row_sum bigint, diagonal bigint")
+    return partial.groupBy("i").agg(*(F.sum(name).alias(name) for name in ("row_sum", "diagonal")))
 
 
 def row_statistics(strips: DataFrame, samples: SampleIndex) -> DataFrame:
@@ -138,6 +180,20 @@ def _with_both_rows(strips: DataFrame, samples: SampleIndex, statistic: str) ->
     return cells
 
 
+def _partial_tiles(
+    matrix: CarrierMatrix, emit: Callable[[np.ndarray, str, range, range], Batches], schema: str
+) -> DataFrame:
+    """What `emit` makes of each task's share of each tile, given its part, rows and columns."""
+    size, block_size = matrix.samples.size, matrix.samples.block_size
+
+    def multiply(batches: Batches) -> Batches:
+        for (part, left, right), slices in stream_groups(batches, _TILE):
+            rows, columns = (range(size)[b * block_size :][:block_size] for b in (left, right))
+            yield from emit(_product(slices, rows, columns), part, rows, columns)
+
+    return _by_tile(matrix).sortWithinPartitions(*_TILE).mapInArrow(multiply, schema)
+
+
 def _by_tile(matrix: CarrierMatrix) -> DataFrame:
     """Each row's entries once for every pair of blocks left <= right in which it has some."""
     if matrix.samples.n_blocks == 1:
@@ -163,7 +219,7 @@ def _by_tile(matrix: CarrierMatrix) -> DataFrame:
     )
 
 
-def _product(batches: Iterator[pa.RecordBatch], rows: range, columns: range) -> np.ndarray:
+def _product(batches: Batches, rows: range, columns: range) -> np.ndarray:
     """The tile of X'X for two blocks of samples. Doubles hold its counts exactly."""
     tile = np.zeros((len(rows), len(columns)))
     for batch in batches:

@@ -35,11 +35,12 @@ def similarity_row_stats(
     spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS
 ) -> DataFrame:
     """Give each sample's diagonal cell and row sum, to see who shares too little or too much."""
-    strips, samples = _full_matrix(Tables(spark, data_dir), sets)
+    matrix = _matched(Tables(spark, data_dir), sets)
+    samples = matrix.samples.frame.selectExpr("sample_idx AS i", "callset_id")
     return (
-        similarity.row_statistics(strips, samples)
-        .join(samples.lookup("sample_idx AS i", "callset_id"), "i")
-        .withColumn("row_mean", F.col("row_sum") / samples.size)
+        samples.join(similarity.margins(matrix), "i", "left")
+        .fillna(0)
+        .withColumn("row_mean", F.col("row_sum") / matrix.samples.size)
         .select("callset_id", "diagonal", "row_sum", "row_mean")
     )
 
@@ -83,7 +84,12 @@ def approx_similarity(spark: SparkSession, data_dir: str, *, sketch_size: int =
     return sketches.estimated_jaccard(tables.variants(), samples, sketch_size)
 
 
-def _full_matrix(tables: Tables, sets: Sequence[str]) -> tuple[DataFrame, SampleIndex]:
+def _matched(tables: Tables, sets: Sequence[str]) -> CarrierMatrix:
     samples = SampleIndex.of(tables.callsets(*sets))
-    matrix = cohorts.combined_matrix(cohorts.carrier_records(tables.variants(*sets)), sets, samples)
-    return similarity.with_zero_strips(similarity.similarity_strips(matrix), samples), samples
+    return cohorts.combined_matrix(cohorts.carrier_records(tables.variants(*sets)), sets, samples)
+
+
+def _full_matrix(tables: Tables, sets: Sequence[str]) -> tuple[DataFrame, SampleIndex]:
+    matrix = _matched(tables, sets)
+    strips = similarity.similarity_strips(matrix)
+    return similarity.with_zero_strips(strips, matrix.samples), matrix.samples

@@ -20,6 +20,25 @@ def test_regions_reach_the_parquet_scan(plan_of):
     assert "GreaterThanOrEqual(start_pos,41196311)" in plan_of("gene_report")
     assert "EqualTo(alignment.position.reference_name,21)" in plan_of("coverage_report")
     assert "EqualTo(variant_set_id,atlas)" in plan_of("cohort_join")
+    assert "StringEndsWith(reference_name,17)" in plan_of("gene_report")
+
+
+@pytest.mark.parametrize(
+    ("name", "set_id", "contig"),
+    [
+        ("multi_set_scan", "variant_set_id", "reference_name"),
+        ("reads_region_scan", "read_group_set_id", "alignment.position.reference_name"),
+    ],
+)
+def test_tables_of_regions_push_their_sets_contigs_and_bounds(plan_of, name, set_id, contig):
+    pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(name)))
+    assert f"In({set_id}, " in pushed and f"In({contig}, " in pushed
+    assert re.search(rf"And\(EqualTo\({contig},\w+\),And\(GreaterThanOrEqual", pushed)
+
+
+def test_sparse_results_shuffle_no_dense_strips(plan_of):
+    assert "partial_sum(shared" in plan_of("similarity_sparse")
+    assert "shared" not in plan_of("similarity_row_stats")
 
 
 @pytest.mark.parametrize(

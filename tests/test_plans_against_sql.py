@@ -21,6 +21,8 @@ SIZE_DEPENDENT = [
     "reference_block_fill",
     "similarity_centered",
     "similarity_dense",
+    "similarity_row_stats",
+    "similarity_sparse",
     "variant_carriers",
 ]
 
