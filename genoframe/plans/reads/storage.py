@@ -9,10 +9,10 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.reads import has_unknown_operation
 from genoframe.session import run_together
-from genoframe.sources import schemas
-from genoframe.sources.deliveries import Backlog, delivery_name
-from genoframe.sources.folders import new_folder, written
+from genoframe.sources.deliveries import Landing
+from genoframe.sources.folders import Folder, new_folder, written
 from genoframe.sources.reads import flatten_reads
+from genoframe.sources.schemas import PLACED_READS
 from genoframe.sources.tables import Tables
 from genoframe.stores.depth_store import DepthStore
 from genoframe.stores.read_store import ReadStore
@@ -55,16 +55,15 @@ def depth_store_merge(
 ) -> DataFrame:
     """Merge the reads, delivery by delivery, into a stored table of per-base depth.
 
-    A read counts once even if it is delivered again. Run with the same `output` to resume.
+    A read counts once even if it is delivered again. Run with the same `output` to resume, or to
+    add the files that are new since.
     """
     output = output or new_folder(spark, "depth-store")
-    store = DepthStore(spark, output)
-    tables, landing = Tables(spark, data_dir), f"{output}/landing"
-    backlog = Backlog.of(tables, "aligned_reads", n_deliveries, landing, schemas.PLACED_READS)
+    store, landing = DepthStore(spark, output), Landing(Folder(spark, output) / "landing")
+    landing.receive(Tables(spark, data_dir).path("aligned_reads"), PLACED_READS, n_deliveries)
     applied = set(store.deliveries())
-    for delivered in backlog.deliveries():
-        name = delivery_name(delivered)
+    for name in landing.names():
         if name not in applied:
-            store.merge(name, flatten_reads(delivered))
+            store.merge(name, flatten_reads(landing.read(name, PLACED_READS)))
             log.info("Applied delivery %s", name)
     return store.depths()

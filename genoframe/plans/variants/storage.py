@@ -1,7 +1,7 @@
 """Loading variant records into stored tables, keeping those current, and exporting them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from genoframe.functions.contigs import is_numbered_contig
 from genoframe.functions.genotypes import call_count
 from genoframe.operators.groups import use_all_cores
 from genoframe.session import run_together
-from genoframe.sources import feed, variants
-from genoframe.sources.deliveries import delivery_name
-from genoframe.sources.folders import checkpointed, new_folder, written
+from genoframe.sources import feed, schemas, variants
+from genoframe.sources.deliveries import delivery_name, unseen_files
+from genoframe.sources.folders import Folder, checkpointed, new_folder, written
 from genoframe.sources.tables import Tables
 from genoframe.stores.variant_store import VariantStore
 
@@ -99,13 +99,18 @@ def variant_store_upsert(
 ) -> DataFrame:
     """Load the records into a store, merge the feed into it, and give each record's outcome.
 
-    Run with the same `output` to finish a stopped run or to merge a feed that has new files.
+    Run with the same `output` to finish a stopped run or to merge the files that are new since.
     """
-    tables = Tables(spark, data_dir)
-    records, lines = tables["variant_records"], tables["variant_feed"]
-    store = VariantStore(spark, output or new_folder(spark, "variant-store"))
-    store.load(delivery_name(records), records)
-    store.apply_feed(delivery_name(lines), lines.distinct())
+    tables, home = Tables(spark, data_dir), Folder(spark, output or new_folder(spark, "variants"))
+    store = VariantStore(spark, home.path)
+
+    def unseen(name: str) -> Iterator[DataFrame]:
+        return unseen_files(tables.path(name), schemas.TABLES[name], home / "seen" / name)
+
+    for records in unseen("variant_records"):
+        store.load(delivery_name(records), records)
+    for lines in unseen("variant_feed"):
+        store.apply_feed(delivery_name(lines), lines.distinct())
     outcome = (
         F.when(F.col("line_id").isNull(), "kept")
         .when(F.col("was_loaded"), "updated")

@@ -1,18 +1,21 @@
-"""Deliveries of files, and backfills that take in an existing table as a series of them."""
+"""Taking in a table that gains files: each file once, however often a job is run."""
 
 import math
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.sources.folders import Folder
-from genoframe.sources.tables import Tables
 
 # About a terabyte at usual file sizes, and the most work that a stop can undo.
 MAX_DELIVERY_FILES = 8192
 
+_FILE = ("path", "length", "modificationTime")
+
 
 def delivery_name(table: DataFrame) -> str:
     """A name for the files behind a scan, which changes if one is added, dropped or rewritten."""
@@ -23,57 +26,72 @@ def delivery_name(table: DataFrame) -> str:
     return f"files-{digest or 'none'}"
 
 
+def unseen_files(path: str, schema: str, ledger: Folder) -> Iterator[DataFrame]:
+    """The rows of the Parquet files at `path` that `ledger` lacks, a group of files at a time.
+
+    A file is known by its path, size and modification time. A group enters the ledger when the
+    caller asks for the next one, so after a stop it comes again and is never lost.
+    """
+    spark = ledger.spark
+    files = spark.read.format("binaryFile").load(path).select(*_FILE)
+    while True:
+        seen = spark.read.schema(files.schema).parquet(ledger.path) if ledger.names() else None
+        unseen = files if seen is None else files.join(seen, list(_FILE), "left_anti")
+        group = unseen.orderBy("path").limit(MAX_DELIVERY_FILES).toArrow()
+        if group.num_rows:
+            yield spark.read.schema(schema).parquet(*group["path"].to_pylist())
+            spark.createDataFrame(group).coalesce(1).write.mode("append").parquet(ledger.path)
+        if group.num_rows < MAX_DELIVERY_FILES:
+            return
+
+
 @dataclass(frozen=True)
-class Backlog:
-    """A folder of Parquet files to be worked through, `files_per_delivery` at a time."""
-
-    path: str
-    table: DataFrame
-    files_per_delivery: int
-
-    @classmethod
-    def of(
-        cls, tables: Tables, name: str, n_deliveries: int, landing: str, needed: str
-    ) -> "Backlog":
-        """Divide the fields in the schema `needed` into at least `n_deliveries`, rows permitting.
-
-        A table of enough files is read where it lies. Any other is first cut into files under
-        `landing`, which a restarted run uses again.
-        """
+class Landing:
+    """The one place from which a job reads: a folder per delivery, which never changes again.
+
+    The source may be a lone file, gain files or have them rewritten. Rewritten files, and those
+    of a stopped run, land again, so a job must count each id once.
+    """
+
+    folder: Folder
+
+    def receive(self, path: str, needed: str, n_deliveries: int) -> None:
+        """Land the `needed` fields of all unseen files, in `n_deliveries` if the rows suffice."""
         if n_deliveries < 1:
             raise ValueError(f"n_deliveries must be positive, got {n_deliveries}")
-        reader, path = tables.spark.read.schema(needed), tables.path(name)
-        table = reader.parquet(path)
-        # A stream cannot follow a lone file, so that is always copied into a folder.
-        if len(table.inputFiles()) < max(n_deliveries, 2):
-            path = _cut_into_files(table, Folder(tables.spark, landing), n_deliveries)
-            table = reader.parquet(path)
-        n_files = _group_size(len(table.inputFiles()), n_deliveries)
-        return cls(path, table, min(n_files, MAX_DELIVERY_FILES))
-
-    def deliveries(self) -> list[DataFrame]:
-        """The deliveries, which are the same in every run over the same files."""
-        files, step = sorted(map(unquote, self.table.inputFiles())), self.files_per_delivery
-        reader = self.table.sparkSession.read.schema(self.table.schema)
-        return [reader.parquet(*files[at : at + step]) for at in range(0, len(files), step)]
-
-    def stream(self) -> DataFrame:
-        """The deliveries as the batches of a stream, followed by any files that land later."""
-        reader = self.table.sparkSession.readStream.schema(self.table.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_delivery).parquet(self.path)
+        for rows in unseen_files(path, needed, self.folder / "seen"):
+            rows_per_file = _group_size(rows.count(), n_deliveries)
+            with self.folder.staging() as staging:
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
+                files = staging.names()
+                cuts = {len(files) * step // n_deliveries for step in range(n_deliveries + 1)}
+                for number, (first, end) in enumerate(pairwise(sorted(cuts)), len(self.names())):
+                    delivery = self._deliveries / f"{number:09d}-{uuid.uuid4().hex}"
+                    for name in files[first:end]:
+                        (staging / name).move_to(delivery / name)
+
+    def names(self) -> list[str]:
+        """The deliveries that have landed, oldest first."""
+        return self._deliveries.names()
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """The rows of one delivery."""
+        return self.folder.spark.read.schema(schema).parquet((self._deliveries / name).path)
+
+    def stream(self, schema: str) -> DataFrame:
+        """All deliveries as a stream, in batches of about the size of the latest ones."""
+        sizes = [len((self._deliveries / name).names()) for name in self.names()[-8:]]
+        reader = self.folder.spark.readStream.schema(schema)
+        options = {"maxFilesPerTrigger": max([1, *sizes]), "recursiveFileLookup": True}
+        # Spark would otherwise skip a file that is a week older than the newest it has seen.
+        return reader.options(**options, maxFileAge="100000d").parquet(self._deliveries.path)
+
+    @property
+    def _deliveries(self) -> Folder:
+        return self.folder / "deliveries"
 
 
 def _group_size(n_items: int, n_groups: int) -> int:
     """A size that cuts the items into even groups, and into no fewer than `n_groups`."""
     even = max(1, math.ceil(n_items / n_groups))
     return even if math.ceil(n_items / even) >= n_groups else max(1, even - 1)
-
-
-def _cut_into_files(table: DataFrame, landing: Folder, n_files: int) -> str:
-    ready = landing / "ready"
-    if not ready.exists():
-        rows_per_file = _group_size(table.count(), n_files)
-        with landing.staging() as staging:
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
-            staging.move_to(ready)
-    return ready.path

@@ -92,3 +92,8 @@ def written(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Like `checkpointed`, as a Parquet table of which later reads take only what they need."""
+    return written(frame, new_folder(frame.sparkSession, label))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.operators.depth import TRACK, read_spans
-from genoframe.operators.intervals import depth_runs, each_position
+from genoframe.operators.intervals import depth_runs, each_position, near_ranges, range_length
 from genoframe.sources.folders import Folder
 from genoframe.stores.incremental import IncrementalTable, keeping_all
 
@@ -17,7 +17,10 @@ class DepthStore:
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
         self.ledger = IncrementalTable(
-            root / "reads", f"read_id string, {_RANGE}", keeping_all, max_parts=None
+            root / "reads",
+            f"read_id string, {_RANGE}",
+            keeping_all,
+            order=[*TRACK, "start_pos", "read_id"],
         )
         self.runs = IncrementalTable(root / "depth", f"{_RANGE}, depth bigint", _stack_runs)
 
@@ -29,12 +32,16 @@ class DepthStore:
         """Add the flat reads that no earlier delivery held. Repeating a call changes nothing.
 
         The ledger settles which reads are new before any depth is added, and depth is taken from
-        the ledger, so a stop between the two steps neither loses nor doubles a read.
+        the ledger, so a stop between the two steps neither loses nor doubles a read. A copy lies
+        where its original does, so only the sets and stretches of the delivery are looked up.
         """
-        counted = self.ledger.read().select("read_id")
-        spans = read_spans(reads, "read_id").distinct()
-        self.ledger.merge(delivery, spans.join(counted, "read_id", "left_anti"))
-        self.runs.merge(delivery, depth_runs(self.ledger.read_delivery(delivery), TRACK))
+        spans = read_spans(reads, "read_id").where(range_length() > 0)
+        counted = near_ranges(self.ledger.read(), "start_pos", spans, TRACK).select("read_id")
+        self.ledger.merge(delivery, spans.distinct().join(counted, "read_id", "left_anti"))
+        applied = set(self.deliveries())
+        for name in self.ledger.deliveries():
+            if name not in applied:
+                self.runs.merge(name, depth_runs(self.ledger.read_delivery(name), TRACK))
 
     def depths(self) -> DataFrame:
         """The depth at every covered position of each set."""

@@ -57,16 +57,18 @@ class IncrementalTable:
     """The rows of all applied deliveries, combined by an associative `merge_rule`.
 
     Merging costs only as much as the delivery; the rule is applied when the table is read, and
-    its result is written back once `max_parts` have gathered (never for None). A delivery's own
-    rows must be combined already. With `key`, a read applies the rule only to the keys that later
-    parts touch, and passes the rest of the first part through.
+    its result is written back once `max_parts` have gathered. A delivery's own rows must be
+    combined already. With `key`, a read applies the rule only to the keys that later parts touch,
+    and passes the rest of the first part through. Parts are sorted by `order`, if there is one, so
+    that a filter on those columns skips most of their row groups.
     """
 
     folder: Folder
     schema: str
     merge_rule: MergeRule
     key: Sequence[str] = ()
-    max_parts: int | None = 32
+    max_parts: int = 32
+    order: Sequence[str] = ()
 
     def deliveries(self) -> list[str]:
         """The names of the applied deliveries, oldest first."""
@@ -80,7 +82,7 @@ class IncrementalTable:
         if any(part.delivery == delivery for part in parts):
             return
         self._add_part(len(parts), delivery, rows)
-        if self.max_parts and len(self._live(parts)) + 1 >= self.max_parts:
+        if len(self._live(parts)) + 1 >= self.max_parts:
             self.compact()
 
     def compact(self) -> None:
@@ -120,6 +122,7 @@ class IncrementalTable:
 
     def _add_part(self, place: int, delivery: str, rows: DataFrame) -> None:
         name = f"{place:09d}-{uuid.uuid4().hex}"
+        rows = rows.orderBy(*self.order) if self.order else rows
         rows.write.parquet((self.folder / "data" / name).path)
         (self.folder / "applied").create_marker(f"{name}@{quote(delivery, safe='')}")
 

@@ -11,20 +11,23 @@ from genoframe.sources.folders import Folder
 from genoframe.sources.variants import STORED_VARIANTS, to_stored_shape
 from genoframe.stores.incremental import IncrementalTable
 
-_VERSIONS = f"{STORED_VARIANTS}, line_id bigint, n_calls int, n_lines bigint, was_loaded boolean"
+_VERSIONS = f"{STORED_VARIANTS}, line_id bigint, n_calls int, was_loaded boolean"
+_LINES = "variant_id string, line_id bigint"
 
 
 class VariantStore:
     """Whole records by variant_id, and a quarantine of the feed lines that could not be used.
 
     The version with the greatest `created` wins, null being lowest. On a tie a feed line beats a
-    loaded record and a later line an earlier one, so the order of deliveries does not matter.
+    loaded record and a later line an earlier one, so neither the order of deliveries nor a line
+    that comes again in another changes anything.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
         self.table = IncrementalTable(root / "variants", _VERSIONS, _newest, key=["variant_id"])
         self.quarantine = IncrementalTable(root / "quarantine", REJECTED_LINES, _distinct_lines)
+        self.lines = IncrementalTable(root / "lines", _LINES, _distinct_lines)
 
     def load(self, delivery: str, records: DataFrame) -> None:
         """Merge a bulk delivery of records. Those on misfit contigs are dropped."""
@@ -35,11 +38,13 @@ class VariantStore:
     def apply_feed(self, delivery: str, lines: DataFrame) -> None:
         """Merge a delivery of distinct feed lines. A stopped call can simply be repeated."""
         parsed = parse_feed(lines).persist()
+        accepted = accepted_variants(parsed)
         try:
             run_together(
                 lines.sparkSession,
                 lambda: self.quarantine.merge(delivery, rejected_lines(parsed)),
-                lambda: self.table.merge(delivery, _newest(_versions(accepted_variants(parsed)))),
+                lambda: self.table.merge(delivery, _newest(_versions(accepted))),
+                lambda: self.lines.merge(delivery, accepted.select("variant_id", "line_id")),
             )
         finally:
             parsed.unpersist()
@@ -48,25 +53,22 @@ class VariantStore:
         """The current records in the stored shape, with n_calls and their history.
 
         line_id is the feed line a record came from, null for a loaded one; n_lines counts the
-        lines that deliveries brought for the id; was_loaded says whether a bulk load held it.
+        distinct lines that came for the id; was_loaded says whether a bulk load held it.
         """
-        return self.table.read()
+        counts = self.lines.read().groupBy("variant_id").agg(F.count("*").alias("n_lines"))
+        return self.table.read().join(counts, "variant_id", "left").fillna({"n_lines": 0})
 
 
 def _versions(variants: DataFrame) -> DataFrame:
-    from_feed = F.col("line_id").isNotNull()
-    return variants.withColumns(
-        {"n_calls": call_count(), "n_lines": from_feed.cast("long"), "was_loaded": ~from_feed}
-    )
+    return variants.withColumns({"n_calls": call_count(), "was_loaded": F.isnull("line_id")})
 
 
 def _newest(versions: DataFrame) -> DataFrame:
     age = F.struct("created", "line_id")
-    fields = versions.drop("variant_id", "n_lines", "was_loaded").columns
+    fields = versions.drop("variant_id", "was_loaded").columns
     # One aggregate per field, so that a reader pays only for the fields it selects.
     return versions.groupBy("variant_id").agg(
         *(F.max_by(name, age).alias(name) for name in fields),
-        F.sum("n_lines").alias("n_lines"),
         F.bool_or("was_loaded").alias("was_loaded"),
     )
 

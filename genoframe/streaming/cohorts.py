@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from genoframe.functions.genotypes import carrier_ids
 from genoframe.functions.variants import site_key
 from genoframe.operators.carriers import CarrierMatrix, SampleIndex, distinct_carriers
-from genoframe.operators.similarity import nonzero_similarities
+from genoframe.operators.groups import without_copies
+from genoframe.operators.intervals import near_ranges
+from genoframe.operators.similarity import upper_cells, with_callset_ids
 from genoframe.sources import schemas
 from genoframe.sources.folders import Folder
 from genoframe.sources.variants import normalize_contigs
-from genoframe.stores.incremental import IncrementalTable, adding_up
-from genoframe.streaming.job import MergingJob, StreamJob
+from genoframe.stores.incremental import IncrementalTable, adding_up, keeping_all
+from genoframe.streaming.job import StreamJob
 
+_RECORDS = """variant_id string, variant_set_id string, site_key binary, contig string,
+    start_pos bigint, n_carriers int"""
 _MATCHES = """left_variant_id string, right_variant_id string, contig string, start_pos bigint,
     n_carriers int"""
 
@@ -21,21 +24,46 @@ _MATCHES = """left_variant_id string, right_variant_id string, contig string, st
 class CohortMatcher(StreamJob):
     """Appends each pair of a left and a right record of one site to a table, once.
 
-    A stream-to-stream join cannot be split at run time, so each site is spread over a grid of
-    `n_salts` x `n_salts` keys: a left record takes one row of it and a right record one column.
+    Each batch is joined with the stored records near it. Unlike a stream-to-stream join, that is
+    planned anew every time, so a hot site is split over as many tasks as it needs.
     """
 
     input_schema = schemas.GENOTYPE_RECORDS
 
-    def __init__(self, folder: Folder, left_set: str, right_set: str, n_salts: int = 2):
+    def __init__(self, folder: Folder, left_set: str, right_set: str):
         super().__init__(folder)
-        self.left_set, self.right_set, self.n_salts = left_set, right_set, n_salts
-        self.matches = folder / "matches"
+        self.left_set, self.right_set = left_set, right_set
+        by_place = ["contig", "start_pos", "variant_id"]
+        self.records = IncrementalTable(folder / "records", _RECORDS, keeping_all, order=by_place)
+        self.matches = IncrementalTable(folder / "matches", _MATCHES, keeping_all)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        left = self._side(stream, self.left_set, "row", "column").alias("l")
-        right = self._side(stream, self.right_set, "column", "row").alias("r")
-        return left.join(right, ["site_key", "row", "column"]).selectExpr(
+        own = stream.where(F.col("variant_set_id").isin(self.left_set, self.right_set))
+        records = normalize_contigs(own).select(
+            "variant_id",
+            "variant_set_id",
+            site_key().alias("site_key"),
+            "contig",
+            "start_pos",
+            F.size(carrier_ids()).alias("n_carriers"),
+        )
+        return without_copies(records, "variant_id")
+
+    def merge(self, delivery: str, batch: DataFrame) -> None:
+        places = batch.withColumn("end_pos", F.col("start_pos") + 1)
+        earlier = near_ranges(self.records.read(), "start_pos", places, ["contig"])
+        matches = self._join(batch, earlier.union(batch)).union(self._join(earlier, batch))
+        # In this order, the stored records never include a batch whose matches are still due.
+        self.matches.merge(delivery, matches)
+        self.records.merge(delivery, batch)
+
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
+    def _join(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        left = lefts.where(F.col("variant_set_id") == self.left_set).alias("l")
+        right = rights.where(F.col("variant_set_id") == self.right_set).alias("r")
+        return left.join(right, "site_key").selectExpr(
             "l.variant_id AS left_variant_id",
             "r.variant_id AS right_variant_id",
             "l.contig",
@@ -43,24 +71,8 @@ class CohortMatcher(StreamJob):
             "l.n_carriers + r.n_carriers AS n_carriers",
         )
 
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        return prepared.writeStream.format("parquet").option("path", self.matches.path)
-
-    def result(self) -> DataFrame:
-        return self.folder.spark.read.schema(_MATCHES).parquet(self.matches.path)
-
-    def _side(self, stream: DataFrame, set_id: str, own_axis: str, other_axis: str) -> DataFrame:
-        return (
-            normalize_contigs(stream.where(F.col("variant_set_id") == set_id))
-            .withColumns({"site_key": site_key(), "n_carriers": F.size(carrier_ids())})
-            .select("variant_id", "site_key", "contig", "start_pos", "n_carriers")
-            .dropDuplicates(["variant_id"])
-            .withColumn(own_axis, F.pmod(F.hash("variant_id"), self.n_salts))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.lit(self.n_salts - 1))))
-        )
-
 
-class SimilarityTracker(MergingJob):
+class SimilarityTracker(StreamJob):
     """Keeps the number of records that both carry for each pair callset_a <= callset_b."""
 
     input_schema = schemas.GENOTYPE_RECORDS
@@ -78,8 +90,8 @@ class SimilarityTracker(MergingJob):
         return distinct_carriers(normalize_contigs(stream))
 
     def merge(self, delivery: str, batch: DataFrame) -> None:
-        cells = nonzero_similarities(CarrierMatrix.from_lists(batch, self.samples))
-        self.pairs.merge(delivery, cells.where(F.col("callset_a") <= F.col("callset_b")))
+        cells = upper_cells(CarrierMatrix.from_lists(batch, self.samples))
+        self.pairs.merge(delivery, with_callset_ids(cells, self.samples))
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -10,10 +10,10 @@ from genoframe.sources.feed import ACCEPTED, MISFIT, REJECTED, parse_feed
 from genoframe.sources.folders import Folder
 from genoframe.stores.incremental import IncrementalTable, adding_up
 from genoframe.stores.variant_store import VariantStore
-from genoframe.streaming.job import MergingJob
+from genoframe.streaming.job import StreamJob
 
 
-class FeedUpserter(MergingJob):
+class FeedUpserter(StreamJob):
     """Keeps a `VariantStore` of the newest version of each record, and quarantines bad lines."""
 
     input_schema = schemas.TABLES["variant_feed"]
@@ -32,7 +32,7 @@ class FeedUpserter(MergingJob):
         return self.store.variants()
 
 
-class FeedAccountant(MergingJob):
+class FeedAccountant(StreamJob):
     """Counts the lines received in each UTC hour by status, and the calls of the accepted ones."""
 
     input_schema = schemas.TABLES["variant_feed"]

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from genoframe.session import is_local
 from genoframe.sources.folders import Folder
@@ -27,7 +27,8 @@ STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in `folder`, so that starting it again resumes it.
 
-    `input_schema` names the fields of the delivered rows that it needs.
+    Each batch is merged into incremental tables, which ignore a replayed one. `input_schema` names
+    the fields of the delivered rows that the job needs.
     """
 
     input_schema: str
@@ -37,30 +38,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on a stream of delivered rows; `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self.sink(self.prepare(stream))
+        writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _filled_in(stream.sparkSession, _state_settings(stream.sparkSession)):
+        with _overridden(stream.sparkSession, _state_settings(stream.sparkSession)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which lets each id through once."""
 
-    @abstractmethod
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        """Where the prepared rows go."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-
-class MergingJob(StreamJob):
-    """A job that merges each batch into incremental tables, which ignore a replayed batch."""
-
-    def sink(self, prepared: DataFrame) -> DataStreamWriter:
-        return prepared.writeStream.foreachBatch(self._on_batch)
-
     @abstractmethod
     def merge(self, delivery: str, batch: DataFrame) -> None:
         """Merge a batch of prepared rows. Later batches have greater delivery names."""
@@ -70,7 +60,9 @@ class MergingJob(StreamJob):
         try:
             # State is committed only as the batch is read, so even a replay must read all of it.
             batch.write.format("noop").mode("append").save()
-            self.merge(f"batch-{batch_id:012d}", batch)
+            # A stateful query turns this off for its own shuffles, which are done by now.
+            with _overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                self.merge(f"batch-{batch_id:012d}", batch)
         finally:
             batch.unpersist()
 
@@ -89,12 +81,16 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def _filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply otherwise unset settings while a starting query makes its copy of the session."""
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while; a query that starts meanwhile keeps them in its own session."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -11,12 +11,12 @@ from genoframe.sources import schemas
 from genoframe.sources.folders import Folder
 from genoframe.sources.reads import flatten_reads
 from genoframe.stores.incremental import IncrementalTable, adding_up, keeping_latest
-from genoframe.streaming.job import MergingJob
+from genoframe.streaming.job import StreamJob
 
 _CALL = ("normal_depth", "tumor_depth", "normal_alleles", "tumor_alleles", "differs")
 
 
-class CoverageTracker(MergingJob):
+class CoverageTracker(StreamJob):
     """Keeps each set's reads and bases per bin; a read across a bin's edge is split."""
 
     input_schema = schemas.PLACED_READS
@@ -40,7 +40,7 @@ class CoverageTracker(MergingJob):
         return self.bins.read().withColumn("coverage", F.col("n_bases") / self.bin_width)
 
 
-class TumorNormalWatch(MergingJob):
+class TumorNormalWatch(StreamJob):
     """Keeps every pair's allele calls at a panel of loci, revising them as reads come in.
 
     Only reads that show a trusted base at a locus are remembered. `counts` holds their bases, and

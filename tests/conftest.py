@@ -21,15 +21,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def delivered():
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def delivered(samples_dir):
     """A small delivery of all tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def delivered_large():
+def delivered_large(samples_dir):
     """A delivery with enough biobank samples to measure accuracy on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

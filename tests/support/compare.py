@@ -10,15 +10,18 @@ import numpy as np
 import pyarrow as pa
 
 from genoframe.plans.equivalent_sql import statements
-from genoframe.sources.schemas import TABLES
+from tests.support.rows import COLUMNS
 
 STATEMENTS = statements()
 
+# Differences of long sums of logarithms, which keep fewer digits than other doubles.
+LOOSER = {"hwe_p": 1e-9, "genotype_quality": 1e-9}
+
 
 @cache
 def _database(data_dir):
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in COLUMNS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
@@ -39,7 +42,8 @@ def assert_same_rows(actual, expected):
     for field in exact_first:
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
-            np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=field.name)
+            tolerance = LOOSER.get(field.name, 1e-12)
+            np.testing.assert_allclose(ours, theirs, rtol=tolerance, err_msg=field.name)
         elif not ours.equals(theirs):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             raise AssertionError(next((a, b) for a, b in pairs if a[field.name] != b[field.name]))

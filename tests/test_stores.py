@@ -7,8 +7,8 @@ import pytest
 from genoframe.operators.regions import Region
 from genoframe.plans.reads.storage import depth_store_merge
 from genoframe.plans.variants.storage import variant_store_upsert
-from genoframe.sources import schemas
-from genoframe.sources.deliveries import Backlog
+from genoframe.sources import deliveries, schemas
+from genoframe.sources.deliveries import Landing, unseen_files
 from genoframe.sources.folders import Folder
 from genoframe.sources.tables import Tables
 from genoframe.stores.depth_store import DepthStore
@@ -95,12 +95,37 @@ def test_read_store_searches_prune_by_set_and_region(spark, tables_of, tmp_path,
     assert "007" in pruning and "EqualTo(contig,1), GreaterThanOrEqual(pos,200)" in pruning
 
 
-def test_a_table_of_enough_files_is_delivered_without_a_copy(spark, tmp_path):
-    table = Path(tmp_path, "with space", "aligned_reads.parquet")
-    table.mkdir(parents=True)
+def test_a_replayed_feed_changes_no_stored_column(spark, awkward, tmp_path):
+    store, lines = VariantStore(spark, str(tmp_path)), Tables(spark, awkward)["variant_feed"]
+    store.apply_feed("first", lines.distinct())
+    before = sorted(store.variants().toJSON().collect())
+    store.apply_feed("the same lines in another file", lines.distinct())
+    assert sorted(store.variants().toJSON().collect()) == before
+
+
+def test_each_file_is_taken_once_unless_its_run_stopped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_DELIVERY_FILES", 3)
+    table = Path(tmp_path, "with space")
+    table.mkdir()
     for number in range(7):
-        write_table(table / f"{number}.parquet", "aligned_reads", [read(f"r{number}", 1, "A")])
-    tables, landing = Tables(spark, str(table.parent)), tmp_path / "landing"
-    backlog = Backlog.of(tables, "aligned_reads", 3, str(landing), schemas.PLACED_READS)
-    assert [delivery.count() for delivery in backlog.deliveries()] == [3, 3, 1]
-    assert not landing.exists()
+        write_table(table / f"{number}.parquet", "aligned_reads", [read(str(number), 1, "A")])
+
+    def groups():
+        ledger = Folder(spark, f"{tmp_path}/seen")
+        for rows in unseen_files(str(table), schemas.PLACED_READS, ledger):
+            yield "".join(read_id for (read_id,) in tuples(rows, "read_id"))
+
+    stopped = groups()
+    assert [next(stopped), next(stopped)] == ["012", "345"]
+    assert list(groups()) == ["345", "6"]
+    assert list(groups()) == []
+    write_table(table / "2.parquet", "aligned_reads", [read("rewritten", 1, "A")])
+    assert list(groups()) == ["rewritten"]
+
+
+def test_a_lone_file_lands_once_in_several_deliveries(spark, tables_of, tmp_path):
+    folder = tables_of(aligned_reads=[read(f"r{number}", 1, "A") for number in range(7)])
+    landing = Landing(Folder(spark, str(tmp_path)))
+    for n_deliveries in (3, 5):
+        landing.receive(f"{folder}/aligned_reads.parquet", schemas.PLACED_READS, n_deliveries)
+    assert [landing.read(name, "read_id string").count() for name in landing.names()] == [3, 3, 1]
