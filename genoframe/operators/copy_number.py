@@ -2,7 +2,7 @@
 
 Spark reduces the reads to one row per window. The windows of one tumor and contig, of which there
 are at most contig_length / window, are then cut where either signal changes, by penalised least
-squares (optimal partitioning, Jackson et al. 2005).
+squares (optimal partitioning, Jackson et al. 2005), and wherever the reads leave a gap.
 """
 
 import math
@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.functions.contigs import bin_of
-from genoframe.functions.reads import is_well_mapped
+from genoframe.functions.contigs import MEGABASE, bin_of
+from genoframe.functions.reads import is_well_mapped, read_length
 from genoframe.operators.depth import starting_on_genome
 from genoframe.operators.groups import attach
-from genoframe.operators.tumor_normal import compare_reads, compared_bases, depth_ratios
+from genoframe.operators.tumor_normal import compare_reads, compared_bases, pair_roles
 from genoframe.sources.folders import checkpointed
 
 CHROMOSOME = ("tumor_set_id", "contig")
@@ -31,15 +31,17 @@ BALANCE_NOISE = 0.05**2
 class SegmentRules:
     """How the genome is windowed, how readily it is cut, and when a change is believed."""
 
-    window: int = 100_000
+    window: int = MEGABASE
+    # The most windows without reads in a row that a segment may span.
+    max_gap: int = 2
+    # The windows with reads of the normal, and the heterozygous sites, that a call must rest on.
+    min_evidence: int = 3
     # The drop in chi-square, per log of the number of windows, that a further segment must earn.
     penalty: float = 4.0
-    # The bases that one sequenced fragment yields, from which a window's counting noise follows.
-    fragment_bases: int = 200
     # The depth from which both sets can tell a heterozygous position's allele balance.
     min_depth: int = 8
     # The standard errors by which a segment must depart from two balanced copies to be called.
-    min_deviations: float = 2.5
+    min_deviations: float = 3.5
 
 
 DEFAULT_SEGMENT_RULES = SegmentRules()
@@ -51,10 +53,12 @@ def segment_copy_number(
     contigs: DataFrame,
     rules: SegmentRules = DEFAULT_SEGMENT_RULES,
 ) -> DataFrame:
-    """Segments that tile each listed contig on which a sequenced tumor's normal has reads.
+    """Segments that tile each listed contig on which a sequenced pair has reads.
 
-    Copy numbers assume a pure tumor whose median window has two copies. minor_allele_fraction
-    and minor_copy_number are null where the normal shows no heterozygous position.
+    A segment ends where its windows do. The stretches between have the state no_data, and segments
+    with too little evidence are `uncertain`; neither has a copy number. n_tumor_only counts the
+    windows that the normal does not cover, which weigh little. Copy numbers assume a pure tumor
+    whose median window has two copies, and minor_copy_number needs heterozygous positions.
     """
     on_genome = starting_on_genome(reads, contigs)
     windows = (
@@ -68,11 +72,16 @@ def segment_copy_number(
         signals = chromosome[["log2_ratio", "imbalance"]].to_numpy()
         weights = chromosome[["ratio_weight", "imbalance_weight"]].to_numpy()
         penalty = rules.penalty * math.log(max(len(signals), 10))
-        return chromosome.assign(segment=partition(signals, weights, penalty))
+        cuts = 1 + np.flatnonzero(np.diff(chromosome["bin"]) > rules.max_gap + 1)
+        stretches = zip([0, *cuts], np.split(signals, cuts), np.split(weights, cuts))
+        numbers = [first + partition(*stretch, penalty) for first, *stretch in stretches]
+        return chromosome.assign(segment=np.concatenate(numbers))
 
     schema = f"{windows.schema.toNullable().toDDL()}, segment bigint"
     numbered = windows.groupBy(*CHROMOSOME).applyInPandas(number_segments, schema)
-    return _call_copies(_summarise(numbered, contigs, rules.window), rules.min_deviations)
+    segments = checkpointed(_summarise(numbered, contigs, rules.window))
+    tiled = _call_copies(segments, rules).unionByName(_gaps(segments), allowMissingColumns=True)
+    return tiled.fillna(0, ["n_windows", "n_tumor_only", "n_het_sites"])
 
 
 def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
@@ -96,20 +105,28 @@ def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.nd
 
 def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
     """Per window, the log2 depth ratio less the tumor's median, and the inverse of its variance."""
-    # Half an imagined fragment keeps the ratio of a fully deleted window finite.
-    tumor = F.col("tumor_bases") / rules.fragment_bases + 0.5
-    normal = F.col("normal_bases") / rules.fragment_bases + 0.5
-    counting_noise = (1 / tumor + 1 / normal) / math.log(2) ** 2
-    windows = checkpointed(
-        depth_ratios(reads.where(is_well_mapped()), pairs, rules.window)
-        .where(F.col("ratio").isNotNull())
-        .select(
-            *CHROMOSOME,
-            "bin",
-            F.log2(tumor / normal).alias("log2_ratio"),
-            (1 / (counting_noise + RATIO_NOISE)).alias("ratio_weight"),
+    # Mates are sequenced together, so each counts as half a fragment.
+    fragments = F.when(F.col("mate_pos").isNull(), 1.0).otherwise(0.5)
+    counts = checkpointed(
+        reads.where(is_well_mapped() & (read_length() > 0))
+        .join(pair_roles(pairs), "read_group_set_id")
+        .groupBy(*CHROMOSOME, bin_of("pos", rules.window).alias("bin"))
+        .agg(
+            F.sum(fragments * F.col("side")).alias("tumor"),
+            F.sum(fragments * (1 - F.col("side"))).alias("normal"),
         )
     )
+    sequenced = counts.groupBy("tumor_set_id").agg((F.max("tumor") * F.max("normal")).alias("both"))
+    # Half an imagined fragment keeps the ratio finite where only one side has reads.
+    tumor, normal = F.col("tumor") + 0.5, F.col("normal") + 0.5
+    counting_noise = (1 / tumor + 1 / normal) / math.log(2) ** 2
+    windows = counts.join(sequenced.where("both > 0"), "tumor_set_id", "left_semi").select(
+        *CHROMOSOME,
+        "bin",
+        (F.col("normal") == 0).alias("is_tumor_only"),
+        F.log2(tumor / normal).alias("log2_ratio"),
+        (1 / (counting_noise + RATIO_NOISE)).alias("ratio_weight"),
+    )
     # Rounding bounds the number of distinct values that the exact median has to hold.
     median = F.median(F.round("log2_ratio", 3)).alias("median")
     return (
@@ -147,36 +164,53 @@ def _allele_imbalance(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -
 
 
 def _summarise(numbered: DataFrame, contigs: DataFrame, window: int) -> DataFrame:
-    """Per segment, its range up to the next one, and both signals with their standard errors."""
+    """Per segment, the range of its windows, and both signals with their standard errors."""
 
     def estimate(value: str, weight: str) -> list[Column]:
         mean = F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
         return [mean.alias(value), F.pow(F.sum(weight), -0.5).alias(f"{value}_error")]
 
     segments = numbered.groupBy(*CHROMOSOME, "segment").agg(
-        F.when(F.col("segment") == 1, 0).otherwise(F.min("bin") * window).alias("start_pos"),
+        (F.min("bin") * window).alias("start_pos"),
+        ((F.max("bin") + 1) * window).alias("end_pos"),
         F.count("*").alias("n_windows"),
+        F.count_if("is_tumor_only").alias("n_tumor_only"),
         F.sum("n_het_sites").alias("n_het_sites"),
         *estimate("log2_ratio", "ratio_weight"),
         *estimate("imbalance", "imbalance_weight"),
     )
-    next_start = F.lead("start_pos").over(Window.partitionBy(*CHROMOSOME).orderBy("segment"))
-    end = F.coalesce(next_start, "contig_length")
+    end = F.least("end_pos", "contig_length")
     return segments.join(contigs, "contig").withColumn("end_pos", end)
 
 
-def _call_copies(segments: DataFrame, min_deviations: float) -> DataFrame:
-    def believed(signal: str) -> Column:
-        is_clear = F.abs(signal) >= min_deviations * F.col(f"{signal}_error")
-        return F.col(signal) * is_clear.cast("int")
+def _gaps(segments: DataFrame) -> DataFrame:
+    """The stretches of each contig before, between and after its segments."""
+    ends = segments.selectExpr(*CHROMOSOME, "contig_length", "contig_length").distinct()
+    along = Window.partitionBy(*CHROMOSOME).orderBy("start_pos")
+    return (
+        segments.select(*CHROMOSOME, "start_pos", "end_pos")
+        .union(ends)
+        .select(*CHROMOSOME, F.lag("end_pos", default=0).over(along), "start_pos", F.lit("no_data"))
+        .toDF(*CHROMOSOME, "start_pos", "end_pos", "state")
+        .where("start_pos < end_pos")
+    )
+
+
+def _call_copies(segments: DataFrame, rules: SegmentRules) -> DataFrame:
+    def believed(signal: str, evidence: Column) -> Column:
+        is_clear = F.abs(signal) >= rules.min_deviations * F.col(f"{signal}_error")
+        return F.when(evidence >= rules.min_evidence, F.col(signal) * is_clear.cast("int"))
 
     def minor_fraction(imbalance: Column) -> Column:
         return F.abs(1 - F.sqrt(F.when(imbalance < 0, 0).otherwise(imbalance))) / 2
 
-    copies = F.round(2 * F.pow(F.lit(2), believed("log2_ratio"))).cast("long")
-    minor_copies = F.ceil(copies * minor_fraction(believed("imbalance")) - 0.5)
+    n_compared = F.col("n_windows") - F.col("n_tumor_only")
+    copies = F.round(2 * F.pow(F.lit(2), believed("log2_ratio", n_compared))).cast("long")
+    minor_share = minor_fraction(believed("imbalance", F.col("n_het_sites")))
+    minor_copies = F.ceil(copies * minor_share - 0.5)
     state = (
-        F.when(copies < 2, "loss")
+        F.when(copies.isNull(), "uncertain")
+        .when(copies < 2, "loss")
         .when(copies > 2, "gain")
         .when(minor_copies == 0, "copy_neutral_loh")
         .otherwise("neutral")
@@ -186,6 +220,7 @@ def _call_copies(segments: DataFrame, min_deviations: float) -> DataFrame:
         "start_pos",
         "end_pos",
         "n_windows",
+        "n_tumor_only",
         "n_het_sites",
         F.round("log2_ratio", 6).alias("log2_ratio"),
         F.round("log2_ratio_error", 6).alias("log2_ratio_error"),

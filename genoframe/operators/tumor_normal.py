@@ -22,7 +22,7 @@ def compare_reads(
     reads: DataFrame, pairs: DataFrame, rules: CallingRules = DEFAULT_RULES
 ) -> DataFrame:
     """`compare_tallies` for the trusted bases of the pairs' reads."""
-    paired = reads.join(_roles(pairs), "read_group_set_id", "left_semi")
+    paired = reads.join(pair_roles(pairs), "read_group_set_id", "left_semi")
     return compare_tallies(bases.tally_reads(paired, rules), pairs, rules)
 
 
@@ -33,7 +33,7 @@ def compare_tallies(
 
     The columns of `bases.call_alleles` come once with the prefix normal_ and once with tumor_.
     """
-    sided = tallies.join(_roles(pairs), "read_group_set_id")
+    sided = tallies.join(pair_roles(pairs), "read_group_set_id")
     return (
         bases.call_alleles(sided, rules, [*PAIR, "contig"], SIDES)
         .where((F.col("normal_depth") > 0) & (F.col("tumor_depth") > 0))
@@ -95,7 +95,7 @@ def depth_ratios(reads: DataFrame, pairs: DataFrame, width: int = MEGABASE) -> D
     """Per pair, contig and bin, each side's bases and the `ratio` of their shares of all bases."""
     bins = (
         reads.where(read_length() > 0)
-        .join(_roles(pairs), "read_group_set_id")
+        .join(pair_roles(pairs), "read_group_set_id")
         .groupBy("tumor_set_id", "contig", bin_of("pos", width).alias("bin"))
         .agg(
             F.sum(read_length() * F.col("side")).alias("tumor_bases"),
@@ -111,7 +111,7 @@ def depth_ratios(reads: DataFrame, pairs: DataFrame, width: int = MEGABASE) -> D
     )
 
 
-def _roles(pairs: DataFrame) -> DataFrame:
+def pair_roles(pairs: DataFrame) -> DataFrame:
     """Each pair twice: with its normal as read_group_set_id on side 0, and its tumor on side 1."""
     members = F.array("normal_set_id", "tumor_set_id")
     return pairs.select(*PAIR, F.posexplode(members).alias("side", "read_group_set_id"))

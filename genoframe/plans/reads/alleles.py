@@ -17,6 +17,7 @@ from genoframe.operators.copy_number import DEFAULT_SEGMENT_RULES, SegmentRules,
 from genoframe.operators.regions import Region
 from genoframe.plans.defaults import DIFF_REGION
 from genoframe.sources.folders import checkpointed, new_folder
+from genoframe.sources.reads import flatten_reads
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_difference_lines
 
@@ -183,10 +184,13 @@ def tumor_normal_depth_ratio(
 def copy_number_segments(
     spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_SEGMENT_RULES
 ) -> DataFrame:
-    """Cut each tumor's genome into stretches of equal copy number and allele balance."""
+    """Cut each tumor's genome into stretches of equal copy number and allele balance.
+
+    The probe reads are included if they were delivered.
+    """
     tables = Tables(spark, data_dir)
-    pairs = tables.tumor_normal_pairs()
-    return segment_copy_number(tables.reads(), pairs, tables["contigs"], rules)
+    reads = flatten_reads(tables.extended("aligned_reads", "probe_reads"))
+    return segment_copy_number(reads, tables.tumor_normal_pairs(), tables["contigs"], rules)
 
 
 def _compare_genomes(tables: Tables, rules: CallingRules) -> DataFrame:

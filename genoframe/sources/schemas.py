@@ -44,10 +44,13 @@ CALLSETS = "callset_id string, callset_name string, variant_set_id string, popul
 
 TABLES = {
     "aligned_reads": ALIGNED_READS,
+    "probe_reads": ALIGNED_READS,
     "variant_records": VARIANT_RECORDS,
+    "admixed_variants": VARIANT_RECORDS,
     "biobank_variants": VARIANT_RECORDS,
     "variant_feed": "line_id bigint, received_at timestamp, payload string",
     "callsets": CALLSETS,
+    "admixed_callsets": CALLSETS,
     "biobank_callsets": CALLSETS,
     "read_group_sets": "read_group_set_id string, normal_set_id string, callset_id string",
     "contigs": "contig string, contig_length bigint",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.sources import schemas
+from genoframe.sources.folders import Folder
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.variants import normalize_contigs
 
@@ -25,6 +26,11 @@ class Tables:
         """A table as delivered."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
+    def extended(self, name: str, supplement: str) -> DataFrame:
+        """A table together with an optional one of the same shape, if that was delivered."""
+        is_there = Folder(self.spark, self.path(supplement)).exists()
+        return self[name].union(self[supplement]) if is_there else self[name]
+
     def of_sets(self, name: str, *sets: str) -> DataFrame:
         """A table's rows for the given variant sets or read group sets; all if none is given."""
         table = self[name]

@@ -171,8 +171,10 @@ def test_planted_copy_number_changes_are_found(spark, tables_of):
         for allele, n_copies in zip("CG", copies)
         for number in range(round(n_copies * rng.gauss(25, 2)))
     ]
+    reads += [read(f"lone{number}", 80_000, "A", set_id="n") for number in range(50)]
+    reads.append(read("tumor only", 99_000, "A", set_id="t"))
     folder = tables_of(
-        aligned_reads=reads, contigs=[("1", 70_500)], read_group_sets=[("t", "n"), ("none", "n")]
+        aligned_reads=reads, contigs=[("1", 99_500)], read_group_sets=[("t", "n"), ("none", "n")]
     )
     segments = alleles.copy_number_segments(spark, folder, rules=SegmentRules(window=1000))
     columns = ["start_pos", "end_pos", "copy_number", "minor_copy_number", "state"]
@@ -182,5 +184,23 @@ def test_planted_copy_number_changes_are_found(spark, tables_of):
         (30_000, 40_000, 2, 1, "neutral"),
         (40_000, 50_000, 1, 0, "loss"),
         (50_000, 60_000, 2, 1, "neutral"),
-        (60_000, 70_500, 2, 0, "copy_neutral_loh"),
+        (60_000, 70_000, 2, 0, "copy_neutral_loh"),
+        (70_000, 80_000, None, None, "no_data"),
+        (80_000, 81_000, None, None, "uncertain"),
+        (81_000, 99_000, None, None, "no_data"),
+        (99_000, 99_500, None, None, "uncertain"),
     ]
+    assert tuples(segments.where("n_tumor_only > 0"), "start_pos") == [(99_000,)]
+
+
+def test_two_thin_samplings_of_one_genome_show_no_change(spark, tables_of):
+    rng = np.random.default_rng(0)
+    reads = [
+        read(f"{set_id}{window}-{number}", window * 1000, "CG"[rng.integers(2)], set_id=set_id)
+        for window in np.flatnonzero(rng.random(600) < 0.5).tolist()
+        for set_id in "nt"
+        for number in range(rng.poisson(2 + window % 9))
+    ]
+    folder = tables_of(aligned_reads=reads, contigs=[("1", 10**6)], read_group_sets=[("t", "n")])
+    segments = alleles.copy_number_segments(spark, folder, rules=SegmentRules(window=1000))
+    assert {row.state for row in segments.collect()} == {"neutral", "uncertain", "no_data"}
