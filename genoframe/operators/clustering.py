@@ -1,19 +1,21 @@
 """Reproducible k-means clustering of samples on two principal coordinates.
 
-Plain k-means depends on its start, and outlying samples mislead it easily. So Spark first reduces
-the points to a grid of bounded size, on which many starts are tried. The best centres are then
-refined over all points until no sample changes its cluster.
+Plain k-means depends on its start, and outlying samples mislead it easily. So many starts are
+seeded by k-means++ and refined side by side, each pass one aggregation over all the points, and
+the cheapest outcome is kept. Only the centres are collected.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRID_STEPS = 64
 N_STARTS = 100
 MAX_PASSES = 300
 
-_AXES = ("pc1", "pc2")
+# The centres of each start, as lists of [pc1, pc2].
+Starts = dict[int, list[list[float]]]
 
 
 def cluster_samples(points: DataFrame, n_clusters: int) -> DataFrame:
@@ -21,77 +23,60 @@ def cluster_samples(points: DataFrame, n_clusters: int) -> DataFrame:
 
     There are fewer than `n_clusters` only if there are fewer distinct points.
     """
-    cells = _grid_summary(points)
-    if len(cells) == 0:
+    starts = _seeded(points, n_clusters)
+    if not starts[0]:
         return points.withColumn("cluster_no", F.lit(1))
-    centres = _best_centres(cells[:, :2], cells[:, 2], n_clusters)
-    for _ in range(MAX_PASSES):
-        assigned = _assign(points, centres)
-        clusters = assigned.groupBy("centre").agg(
-            F.min("callset_id").alias("first_id"),
-            F.array([F.avg(axis) for axis in _AXES]).alias("mean"),
-            F.max(F.array("distance", *_AXES)).alias("farthest"),
-        )
-        found = sorted(clusters.collect(), key=lambda cluster: cluster.centre)
-        means = np.array([cluster.mean for cluster in found])
-        distance, *farthest = max(cluster.farthest for cluster in found)
-        if means.shape != centres.shape or np.abs(means - centres).max() > 1e-10:
-            centres = means
-        elif len(found) < n_clusters and distance > 1e-10:
-            centres = np.vstack([means, farthest])
-        else:
-            order = [cluster.centre for cluster in sorted(found, key=lambda c: c.first_id)]
-            number = F.array_position(F.lit(order), F.col("centre")).cast("int")
-            return assigned.select(*points.columns, number.alias("cluster_no"))
-    raise RuntimeError(f"clusters did not settle in {MAX_PASSES} passes")
-
-
-def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = F.array([F.hypot(F.col("pc1") - x, F.col("pc2") - y) for x, y in centres.tolist()])
-    nearest = F.array_min(distances)
-    return points.withColumns({"distance": nearest, "centre": F.array_position(distances, nearest)})
-
-
-def _grid_summary(points: DataFrame) -> np.ndarray:
-    """The mean and number of the points in each of at most (2 * GRID_STEPS + 1)^2 cells."""
-    reach = points.agg(F.max(F.greatest(*map(F.abs, _AXES)))).first()[0] or 1.0
-    cell = F.array([F.round(F.col(axis) / reach * GRID_STEPS) for axis in _AXES])
-    cells = points.groupBy(cell.alias("cell")).agg(*map(F.avg, _AXES), F.count("*"))
-    return np.array([row[1:] for row in sorted(cells.collect())])
+    assigned = _assigned(points, {0: _cheapest(points, starts)})
+    firsts = assigned.groupBy("centre").agg(F.min("callset_id")).collect()
+    order = [centre for centre, _ in sorted(firsts, key=lambda row: row[1])]
+    number = F.array_position(F.lit(order), F.col("centre")).cast("int")
+    return assigned.select(*points.columns, number.alias("cluster_no"))
 
 
-def _best_centres(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = (_spread_seeds(cells, weights, k, random) for _ in range(N_STARTS))
-    runs = (_settle(cells, weights, seeds) for seeds in starts)
-    return min(runs, key=lambda run: round(run[0], 12))[1]
+def _assigned(points: DataFrame, starts: Starts) -> DataFrame:
+    """Each point once per `start`, with its nearest `centre` and the squared distance as `cost`."""
+    listed = F.from_json(F.lit(json.dumps(starts)), "map<string, array<array<double>>>")
+    costs = F.expr("transform(centres, c -> pow(pc1 - c[0], 2) + pow(pc2 - c[1], 2))")
+    return (
+        points.select("*", F.explode(listed).alias("start", "centres"))
+        .withColumns({"start": F.col("start").cast("int"), "costs": costs})
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("centre", F.array_position("costs", F.col("cost")))
+    )
 
 
-def _spread_seeds(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++: draw each further centre with odds that grow with its distance from the rest."""
-    odds, chosen = weights, []
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
+def _seeded(points: DataFrame, n_clusters: int) -> Starts:
+    """Draw each further centre with odds that grow with a point's cost so far.
 
-
-def _settle(
-    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration on weighted cells; gives the sum of squared distances and the centres."""
-    cost = np.inf
-    while True:
-        distances = _squared_distances(cells, centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous:
-            return cost, centres
-        nearest = distances.argmin(axis=1)
-        membership = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = membership @ cells / membership.sum(axis=1, keepdims=True)
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(axis=2)
+    The draw is a race of exponential times that follow from the ids, not from the partitioning.
+    """
+    starts = {start: [] for start in range(N_STARTS)}
+    for step in range(n_clusters):
+        bits = F.shiftrightunsigned(F.xxhash64("callset_id", "start", F.lit(step)), 12)
+        time = -F.log((bits + 0.5) / 2**52) / F.col("cost")
+        contenders = _assigned(points, starts).fillna({"cost": 1.0}).where("cost > 0")
+        winners = contenders.groupBy("start").agg(F.min_by("pc1", time), F.min_by("pc2", time))
+        for start, *point in winners.collect():
+            starts[start].append(point)
+    return starts
+
+
+def _cheapest(points: DataFrame, starts: Starts) -> list[list[float]]:
+    """Lloyd's iteration on all starts, each until it rests; the best centres among them."""
+    outcomes = []
+    for _ in range(MAX_PASSES):
+        clusters = _assigned(points, starts).groupBy("start", "centre")
+        found = np.array(sorted(clusters.agg(F.avg("pc1"), F.avg("pc2"), F.sum("cost")).collect()))
+        moving = {}
+        for start, centres in starts.items():
+            own = found[found[:, 0] == start]
+            means = own[:, 2:4]
+            if len(means) == len(centres) and np.abs(means - centres).max() < 1e-13:
+                # Rounding lets the first of equally cheap starts win in every run.
+                outcomes.append((-len(means), float(f"{own[:, 4].sum():.9e}"), start, centres))
+            else:
+                moving[start] = means.tolist()
+        if not moving:
+            return min(outcomes)[-1]
+        starts = moving
+    raise RuntimeError(f"clusters did not settle in {MAX_PASSES} passes")
