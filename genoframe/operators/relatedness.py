@@ -1,18 +1,26 @@
 """Relatives and repeated samples in a cohort too wide for comparing every pair."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.operators import similarity
-from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
+from genoframe.functions.arrow import stream_groups
+from genoframe.operators.carriers import carrier_calls
 from genoframe.operators.components import lowest_connected
 from genoframe.operators.groups import attach, shuffled, small_groups
 from genoframe.sources.folders import checkpointed
 
 PAIR = ("callset_a", "callset_b")
 
-# A site that is among the rarest of more samples than this would pair up too many of them.
-CROWDED_SAMPLES = 32
+# The probability of overlooking a pair right on the threshold. It falls steeply above that.
+MISS_RATE = 1e-4
+
+# The hashes that a task holds at a time while it signs a sample.
+_SIGNING_CELLS = 1 << 18
 
 
 def carried_sites(variants: DataFrame, callsets: DataFrame) -> DataFrame:
@@ -63,86 +71,65 @@ def related_groups(related: DataFrame, callsets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(carried: DataFrame, min_jaccard: float) -> DataFrame:
-    """All pairs callset_a < callset_b whose sites have a Jaccard index of `min_jaccard` or more.
+    """The pairs callset_a < callset_b whose sites have a Jaccard index of `min_jaccard` or more.
 
-    With each sample's sites ordered from rare to common, two such samples must share one of their
-    first few (prefix filtering, Xiao et al. 2008), and only samples that do are compared. Samples
-    that lack rare sites meet in crowds at common ones; those are compared by matrix products
-    instead. No pair is missed either way.
+    The `duplicate_candidates` are compared site by site, so shared and jaccard are exact.
     """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError(f"min_jaccard must be in (0, 1], got {min_jaccard}")
-    ranked = checkpointed(_rarest_first(carried))
-    size, rest = F.col("size"), F.col("rest")
-    as_smaller = ranked.where(_suffices(rest, 2 * size, min_jaccard))
-    as_larger = ranked.where(_suffices(rest, (1 + min_jaccard) * size, min_jaccard))
-    crowded = checkpointed(
-        as_smaller.groupBy("site_key").count().where(F.col("count") > CROWDED_SAMPLES)
-    )
-
-    uncrowded = as_smaller.join(crowded, "site_key", "left_anti")
-    found = _compare_pairs(_candidates(uncrowded, as_larger, min_jaccard), ranked)
-    if not crowded.isEmpty():
-        crowd = as_larger.join(crowded, "site_key", "left_semi").select("callset_id").distinct()
-        found = found.unionByName(_compare_all(crowd, carried))
-    return found.where(F.col("jaccard") >= min_jaccard).distinct()
-
-
-def _rarest_first(carried: DataFrame) -> DataFrame:
-    """Add each sample's number of sites (`size`) and how many are no rarer than this (`rest`)."""
-    counts = carried.groupBy("site_key").agg(F.count("*").alias("n_carriers"))
-    # A window holds one person's variants, so the genome bounds it and the cohort does not.
-    commonest_first = Window.partitionBy("callset_id").orderBy(F.desc("n_carriers"), "site_key")
-    everything = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = checkpointed(carried)
+    first, second = (carried.toDF("site_key", side) for side in PAIR)
+    jaccard = F.col("shared") / (F.col("both_sizes") - F.col("shared"))
     return (
-        attach(carried, shuffled(counts), ["site_key"])
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .withColumn("size", F.count("*").over(everything))
-        .where(F.col("n_carriers") > 1)
-        .select("site_key", "callset_id", "size", "rest")
+        duplicate_candidates(carried, min_jaccard)
+        .join(shuffled(first), "callset_a")
+        .join(shuffled(second), ["callset_b", "site_key"])
+        .groupBy(*PAIR, "both_sizes")
+        .agg(F.count("*").alias("shared"))
+        .select(*PAIR, "shared", jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
     )
 
 
-def _suffices(n_shared: Column, both_sizes: Column, min_jaccard: float) -> Column:
-    """Whether two samples with `both_sizes` sites in all qualify by sharing `n_shared`."""
-    return n_shared * (1 + min_jaccard) >= both_sizes * min_jaccard - 1e-6
+def duplicate_candidates(carried: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pairs whose MinHash signatures agree in a whole band, with their `both_sizes`.
 
-
-def _candidates(as_smaller: DataFrame, as_larger: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs that could still share enough sites if a given one were the rarest they share."""
-    both_sizes = F.col("small.size") + F.col("large.size")
+    Bands lengthen with the cohort, so that a sample meets about one other of half the threshold
+    per band, and there are enough of them for `MISS_RATE`. Equal samples always meet.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError(f"min_jaccard must be in (0, 1], got {min_jaccard}")
+    n_samples = carried.select("callset_id").distinct().count()
+    band_length = math.ceil(math.log(max(n_samples, 2), 2 / min_jaccard))
+    n_bands = math.ceil(-math.log(MISS_RATE) / min_jaccard**band_length)
+    buckets = checkpointed(_band_buckets(carried, n_bands, band_length))
+    sizes = F.col("a.size"), F.col("b.size")
     return (
-        as_smaller.alias("small")
-        .join(shuffled(as_larger.alias("large")), "site_key")
-        .where("(small.size, small.callset_id) < (large.size, large.callset_id)")
-        .where(_suffices(F.least("small.rest", "large.rest"), both_sizes, min_jaccard))
-        .select(
-            F.col("small.callset_id").alias("small_id"),
-            F.col("large.callset_id").alias("large_id"),
-            both_sizes.alias("both_sizes"),
-        )
+        buckets.alias("a")
+        .join(shuffled(buckets.alias("b")), "bucket")
+        .where("a.callset_id < b.callset_id")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= min_jaccard)
+        .selectExpr("a.callset_id", "b.callset_id", "a.size + b.size")
+        .toDF(*PAIR, "both_sizes")
         .distinct()
     )
 
 
-def _compare_pairs(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
-    small = ranked.selectExpr("site_key", "callset_id AS small_id")
-    large = ranked.selectExpr("site_key", "callset_id AS large_id")
-    return (
-        candidates.join(shuffled(small), "small_id")
-        .join(shuffled(large), ["large_id", "site_key"])
-        .groupBy("small_id", "large_id", "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            F.least("small_id", "large_id").alias("callset_a"),
-            F.greatest("small_id", "large_id").alias("callset_b"),
-            "shared",
-            (F.col("shared") / (F.col("both_sizes") - F.col("shared"))).alias("jaccard"),
-        )
-    )
-
-
-def _compare_all(callsets: DataFrame, carried: DataFrame) -> DataFrame:
-    samples = SampleIndex.of(callsets)
-    matrix = CarrierMatrix.from_presence(carried.withColumnRenamed("site_key", "row_key"), samples)
-    return similarity.with_callset_ids(similarity.jaccard_cells(matrix).where("i < j"), samples)
+def _band_buckets(carried: DataFrame, n_bands: int, band_length: int) -> DataFrame:
+    """Each sample with its number of sites (`size`), once per band with that band's `bucket`."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Multiplying by an odd number permutes the 64-bit hashes.
+        factors = np.random.default_rng(0).integers(1 << 63, size=(n_bands, band_length)) | 1
+        step = max(1, _SIGNING_CELLS // factors.size)
+        for (callset_id,), slices in stream_groups(batches, ["callset_id"]):
+            least, size = np.full(factors.shape, np.iinfo(np.int64).max), 0
+            for sites in slices:
+                hashes, size = sites["hash"].to_numpy()[:, None, None], size + len(sites)
+                for first in range(0, len(hashes), step):
+                    least = np.minimum(least, (hashes[first : first + step] * factors).min(axis=0))
+            buckets = (least * factors).sum(axis=1)
+            yield pa.record_batch({"callset_id": [callset_id], "size": [size], "bucket": [buckets]})
+
+    sites = carried.select("callset_id", F.xxhash64("site_key").alias("hash"))
+    ordered = sites.repartition("callset_id").sortWithinPartitions("callset_id")
+    signed = ordered.mapInArrow(sign, "callset_id string, size bigint, bucket array<bigint>")
+    return signed.withColumn("bucket", F.explode("bucket"))
