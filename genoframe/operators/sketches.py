@@ -1,21 +1,30 @@
 """Estimating the similarity of samples from a coordinated sample of their sites.
 
 A site's hash gives it a level, which it reaches with probability 2^-level. Each sample keeps its
-sites from the level up at which about `sketch_size` to twice as many remain, and two samples are
-compared at the higher of their two levels. The standard error of the Jaccard index is then at most
-about 0.5 / sqrt(sketch_size), and samples with fewer sites are compared exactly.
+sites from the lowest level at which no more than twice `sketch_size` remain (distinct sampling,
+Gibbons 2001), and two samples are compared at the higher of their two levels. The standard error of
+the Jaccard index is then at most about 0.5 / sqrt(sketch_size), and samples with fewer sites are
+compared exactly. Tasks thin their own sites as they read them, so one pass over the calls suffices.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.variants import site_key
+from genoframe.functions.arrow import list_offsets, owners, run_offsets, stream_groups
+from genoframe.functions.genotypes import carrier_ids
+from genoframe.functions.variants import site
 from genoframe.operators import similarity
-from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
+from genoframe.operators.carriers import CarrierMatrix, SampleIndex
 from genoframe.operators.groups import sized_for_join
 from genoframe.sources.folders import checkpointed
 
-_HASH_BITS = 53
+_HASH_BITS = 62
+_SKETCHES = "callset_id string, level bigint, hashes array<bigint>, sizes array<bigint>"
 
 
 def estimated_jaccard(variants: DataFrame, samples: SampleIndex, sketch_size: int) -> DataFrame:
@@ -23,45 +32,69 @@ def estimated_jaccard(variants: DataFrame, samples: SampleIndex, sketch_size: in
 
     Only the sketches are shuffled and multiplied, so that work does not grow with the sites.
     """
-    site_hash = F.shiftrightunsigned(F.xxhash64(site_key()), 64 - _HASH_BITS)
-    carried = carrier_calls(variants.withColumn("row_key", site_hash), "row_key")
-    levels = checkpointed(_sample_levels(carried, samples, sketch_size))
-    kept = carried.join(sized_for_join(levels, samples.size), "callset_id").where(_reaches("level"))
-    sketches = CarrierMatrix.from_presence(kept, samples).checkpointed()
-
-    strips = similarity.with_zero_strips(similarity.similarity_strips(sketches), samples)
+    sketches = _sketches(variants, 2 * sketch_size)
+    sketches = checkpointed(sketches.join(samples.lookup("callset_id", "sample_idx"), "callset_id"))
+    entries = sketches.select("callset_id", F.explode("hashes").alias("row_key"))
+    strips = similarity.similarity_strips(CarrierMatrix.from_presence(entries, samples))
+    strips = similarity.with_zero_strips(strips, samples)
     cells = similarity.to_cells(strips, samples).where("i < j")
-    sizes = _sizes_by_level(sketches, levels)
-    for side in ("i", "j"):
-        renamed = sizes.toDF(side, f"level_{side}", f"sizes_{side}")
-        cells = cells.join(sized_for_join(renamed, samples.size), side)
-    level = F.greatest("level_i", "level_j")
-    in_either = F.get("sizes_i", level) + F.get("sizes_j", level) - F.col("shared")
-    estimates = cells.select("i", "j", (F.col("shared") / in_either).alias("jaccard_estimate"))
-    return similarity.with_callset_ids(estimates, samples)
-
-
-def _reaches(level: int | str) -> Column:
-    return F.expr(f"shiftright(row_key, {_HASH_BITS} - {level}) = 0")
-
-
-def _sample_levels(carried: DataFrame, samples: SampleIndex, sketch_size: int) -> DataFrame:
-    """Each sample's level, from a rough count of its sites at a level where few are left."""
-    probe = (sketch_size // 128).bit_length()
-    counts = (
-        carried.where(_reaches(probe))
-        .groupBy("callset_id")
-        .agg((F.approx_count_distinct("row_key", 0.1) * 2**probe).alias("n_sites"))
-    )
-    halvings = F.floor(F.log2(F.col("n_sites") / sketch_size)).cast("int")
-    return samples.frame.join(counts, "callset_id", "left").select(
-        "callset_id", "sample_idx", F.greatest(halvings, F.lit(0)).alias("level")
-    )
-
-
-def _sizes_by_level(sketches: CarrierMatrix, levels: DataFrame) -> DataFrame:
-    """Per sample_idx, its level and the `sizes` that its sketch has at every level in use."""
-    highest = levels.agg(F.max("level")).first()[0] or 0
-    sizes = F.array([F.count_if(_reaches(level)) for level in range(highest + 1)])
-    counted = sketches.entries().groupBy("sample_idx").agg(sizes.alias("sizes"))
-    return counted.join(levels, "sample_idx").select("sample_idx", "level", "sizes")
+    sizes = sketches.select("sample_idx", "callset_id", "level", "sizes")
+    for index, side in zip("ij", "ab"):
+        renamed = sizes.toDF(index, f"callset_{side}", f"level_{side}", f"sizes_{side}")
+        cells = cells.join(sized_for_join(renamed, samples.size), index)
+    level = F.greatest("level_a", "level_b").cast("int")
+    in_either = F.get("sizes_a", level) + F.get("sizes_b", level) - F.col("shared")
+    estimate = F.col("shared") / F.greatest(in_either, F.lit(1))
+    return cells.select("callset_a", "callset_b", estimate.alias("jaccard_estimate"))
+
+
+class _Sketch:
+    """One sample's ascending site hashes that reach its `level`."""
+
+    def __init__(self):
+        self.level, self.hashes = 0, np.zeros(0, np.int64)
+
+    def add(self, hashes: np.ndarray, capacity: int, level: int = 0) -> None:
+        """Take in hashes that are complete from `level` up."""
+        self.level = max(self.level, level)
+        self.hashes = np.union1d(self.hashes, hashes[hashes >> (_HASH_BITS - self.level) == 0])
+        sizes = self.sizes()
+        self.level = max(self.level, int((sizes > capacity).sum()))
+        self.hashes = self.hashes[: sizes[self.level]]
+
+    def sizes(self) -> np.ndarray:
+        """How many of the hashes reach each level."""
+        return np.searchsorted(self.hashes, 1 << np.arange(_HASH_BITS, _HASH_BITS - 40, -1))
+
+
+def _sketches(variants: DataFrame, capacity: int) -> DataFrame:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = defaultdict(_Sketch)
+        for batch in batches:
+            carriers = batch["carriers"].flatten().dictionary_encode()
+            numbers = carriers.indices.to_numpy()
+            order = np.argsort(numbers)
+            hashes = batch["hash"].to_numpy()[owners(list_offsets(batch["carriers"]))[order]]
+            parts = np.split(hashes, run_offsets(numbers[order])[1:-1])
+            for callset_id, own in zip(carriers.dictionary.to_pylist(), parts):
+                sketches[callset_id].add(own, capacity)
+        yield from _as_rows(sketches)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (callset_id,), slices in stream_groups(batches, ["callset_id"]):
+            sketch = _Sketch()
+            for parts in slices:
+                for level, hashes in zip(parts["level"].to_pylist(), parts["hashes"]):
+                    sketch.add(hashes.values.to_numpy(), capacity, level)
+            yield from _as_rows({callset_id: sketch})
+
+    site_hash = F.shiftrightunsigned(F.xxhash64(site()), 64 - _HASH_BITS)
+    records = variants.select(site_hash.alias("hash"), carrier_ids().alias("carriers"))
+    partial = records.mapInArrow(thin, _SKETCHES).drop("sizes").repartition("callset_id")
+    return partial.sortWithinPartitions("callset_id").mapInArrow(merge, _SKETCHES)
+
+
+def _as_rows(sketches: Mapping[str, _Sketch]) -> Iterator[pa.RecordBatch]:
+    rows = [{"callset_id": key, **vars(own), "sizes": own.sizes()} for key, own in sketches.items()]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
