@@ -20,40 +20,27 @@ from genoframe.operators.carriers import site_calls
 from genoframe.operators.groups import shuffled
 from genoframe.sources.folders import checkpointed
 
-# A site is used if every population has at least this many labelled samples genotyped there.
-MIN_LABELLED_SAMPLES = 5
-
 _DESCENT_STEPS = 500
 
 
-def most_reported(callsets: DataFrame, n_populations: int) -> list[str]:
-    """Up to `n_populations` of the populations with enough labelled samples, largest first."""
-    sizes = callsets.dropna(subset="population").groupBy("population").count()
-    usable = sizes.where(F.col("count") >= MIN_LABELLED_SAMPLES)
-    largest = usable.orderBy(F.desc("count"), "population").take(n_populations)
-    return [row.population for row in largest]
-
+def estimate_admixture(variants: DataFrame, callsets: DataFrame) -> DataFrame:
+    """Per sample and reported population (`ancestry`), its `proportion` and the n_sites it carries.
 
-def estimate_admixture(
-    variants: DataFrame, callsets: DataFrame, populations: Sequence[str]
-) -> DataFrame:
-    """Per sample and `ancestry` among `populations`, its `proportion` and the n_sites it rests on.
-
-    A sample that a record of its own cohort does not list counts as matching the reference there.
-    One that carries no usable site gets equal shares.
+    Every population and every site counts. A sample that a record of its own cohort does not list
+    is taken to match the reference there. Proportions are null for a sample that carries nothing;
+    if nobody reports a population, each sample has one row with a null ancestry.
     """
+    reported = callsets.select("population").dropna().distinct().collect()
+    populations = sorted(row.population for row in reported)
+    if not populations:
+        unknown = "string(NULL) AS ancestry", "double(NULL) AS proportion", "0L AS n_sites"
+        return callsets.selectExpr("callset_id", *unknown)
     fitted = _fit(variants.where(is_variant_by_alternates()), callsets, populations)
-    equal_share = F.lit(1 / len(populations))
     return (
         callsets.join(fitted, "callset_id", "left")
-        .select("*", F.posexplode(F.lit(list(populations))).alias("place", "ancestry"))
-        .select(
-            "callset_id",
-            "population",
-            "ancestry",
-            F.coalesce(F.get("shares", "place"), equal_share).alias("proportion"),
-            F.coalesce("n_sites", F.lit(0)).alias("n_sites"),
-        )
+        .select("*", F.posexplode(F.lit(populations)).alias("place", "ancestry"))
+        .select("callset_id", "ancestry", F.get("shares", "place").alias("proportion"), "n_sites")
+        .fillna({"n_sites": 0})
     )
 
 
@@ -104,7 +91,10 @@ def _allele_shares(variants: DataFrame, callsets: DataFrame) -> DataFrame:
 def _site_frequencies(
     typed: DataFrame, shares: DataFrame, callsets: DataFrame, populations: Sequence[str]
 ) -> DataFrame:
-    """Per usable site, each population's `sizes` and `frequencies`, and the site's `weight`."""
+    """Per site, each population's `sizes` and `frequencies`, the `overall` one and a `weight`.
+
+    A population that has no labelled sample at a site is given the frequency among all samples.
+    """
     is_in = [(F.col("population") == population).cast("int") for population in populations]
     cohorts = callsets.groupBy("variant_set_id", "population").agg(F.count("*").alias("n_samples"))
     listed = typed.join(cohorts, "variant_set_id").selectExpr(
@@ -120,23 +110,29 @@ def _site_frequencies(
         .agg(
             _sums([flag * F.col("n_samples") for flag in is_in]).alias("sizes"),
             _sums([flag * F.col("share") for flag in is_in]).alias("totals"),
+            F.zeroifnull(F.try_divide(F.sum("share"), F.sum("n_samples"))).alias("overall"),
         )
-        .where(F.array_min("sizes") >= MIN_LABELLED_SAMPLES)
-        .withColumn("frequencies", F.zip_with("totals", "sizes", F.try_divide))
-        .select("site_key", "sizes", "frequencies", weight.alias("weight"))
+        .withColumn("frequencies", F.zip_with("totals", "sizes", _frequency))
+        .select("site_key", "sizes", "frequencies", "overall", weight.alias("weight"))
     )
 
 
+def _frequency(total: Column, size: Column) -> Column:
+    return F.coalesce(F.try_divide(total, size), "overall")
+
+
 def _true_product(p: int, q: int) -> Column:
     """The product of two populations' frequencies, less the sampling variance in a square."""
     f, g = F.get("frequencies", p), F.get("frequencies", q)
-    return f * g if p != q else f * f - f * (1 - f) / (2 * F.get("sizes", p) - 1)
+    size = F.get("sizes", p)
+    variance = F.when(size > 0, f * (1 - f) / (2 * size - 1)).otherwise(0)
+    return f * g if p != q else f * f - variance
 
 
 def _frequency_in_others(place: int, population: str) -> Column:
     """A population's frequency without the sample itself, so that no label confirms itself."""
     frequency, size = F.get("frequencies", place), F.get("sizes", place)
-    without = (frequency * size - F.col("share")) / (size - 1)
+    without = _frequency(frequency * size - F.col("share"), size - 1)
     return F.when(F.col("population") == population, without).otherwise(frequency)
 
 

@@ -14,8 +14,9 @@ from genoframe.operators.carriers import carrier_calls
 from genoframe.operators.groups import for_each, number_rows, shuffled
 from genoframe.sources.folders import checkpointed
 
-# Rarer sites mostly mark families, and would count one kinship many times over.
-MIN_CARRIERS = 5
+# Rare sites mostly mark families, and would count one kinship many times over. So a site's evidence
+# is weighted by n^2 / (n^2 + h^2) for n carriers, which is one half at this h.
+HALF_WEIGHT_CARRIERS = 20
 
 # Each population's frequencies are pulled towards the cohort's by this many imagined alleles.
 PRIOR_ALLELES = 8.0
@@ -65,11 +66,12 @@ class AncestryModel:
             "callset_id", "fold", "population AS predicted", "1 AS n_samples"
         )
         classes = _outside_each_fold(labelled, "n_samples", n_folds)
+        overall = F.col("n_alleles") / (2 * samples.count() + 1)
+        trust = 1 / (1 + (HALF_WEIGHT_CARRIERS / F.col("n_carriers")) ** 2)
         sites = (
             dosages.groupBy("site_key")
             .agg(F.count("*").alias("n_carriers"), F.sum("dosage").alias("n_alleles"))
-            .where(F.col("n_carriers") >= MIN_CARRIERS)
-            .select("site_key", (F.col("n_alleles") / (2 * samples.count() + 1)).alias("overall"))
+            .select("site_key", overall.alias("overall"), trust.alias("trust"))
         )
         known = dosages.join(labelled, "callset_id")
         counts = _outside_each_fold(known, "dosage", n_folds, "site_key")
@@ -78,13 +80,13 @@ class AncestryModel:
         frequencies = checkpointed(
             for_each(sites, classes, "predicted")
             .join(shuffled(counts), ["site_key", *_CLASS], "left")
-            .select("site_key", *_CLASS, frequency.alias("frequency"))
+            .select("site_key", *_CLASS, "trust", frequency.alias("frequency"))
         )
 
-        log_absent = F.log1p(-F.col("frequency"))
+        log_absent = F.col("trust") * F.log1p(-F.col("frequency"))
         no_alleles = frequencies.groupBy(*_CLASS).agg(F.sum(2 * log_absent).alias("no_alleles"))
         baseline = (F.log("n_samples") + F.coalesce("no_alleles", F.lit(0.0))).alias("baseline")
-        weight = (F.log("frequency") - log_absent).alias("weight")
+        weight = (F.col("trust") * F.log("frequency") - log_absent).alias("weight")
         return cls(
             checkpointed(classes.join(no_alleles, _CLASS, "left").select(*_CLASS, baseline)),
             frequencies.select("site_key", *_CLASS, weight),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.operators.admixture import estimate_admixture, most_reported
+from genoframe.operators.admixture import estimate_admixture
 from genoframe.operators.carriers import (
     CarrierMatrix,
     SampleIndex,
@@ -22,6 +22,7 @@ from genoframe.operators.projection import SiteAxes, row_loadings
 from genoframe.plans.defaults import PANEL, STUDY
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
+from genoframe.sources.variants import normalize_contigs
 
 
 def pcoa_variance_explained(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -121,23 +122,23 @@ def population_clusters(
 
 
 def admixture_proportions(
-    spark: SparkSession, data_dir: str, *, n_populations: int = 4
+    spark: SparkSession, data_dir: str, *, n_clusters: int | None = None
 ) -> DataFrame:
     """Estimate the share of each sample's genome that stems from each ancestral population.
 
-    The populations are the most reported ones. If fewer than two are reported often enough, the
-    samples are labelled by their clusters on the principal coordinates instead.
+    The ancestries are all reported populations, or with `n_clusters`, that many clusters of the
+    samples on their principal coordinates. The admixed cohort is included if it was delivered.
     """
     tables = Tables(spark, data_dir)
-    variants, callsets = tables.variants(), tables.callsets()
-    populations = most_reported(callsets, n_populations)
-    if len(populations) < 2:
+    variants = normalize_contigs(tables.extended("variant_records", "admixed_variants"))
+    callsets = labelled = tables.extended("callsets", "admixed_callsets")
+    if n_clusters is not None:
         axes = Ordination(CarrierMatrix.of_sites(variants, SampleIndex.of(callsets))).axes(2)
         points = axes.select("callset_id", "variant_set_id", *component_columns(2))
         label = F.format_string("cluster %d", "cluster_no")
-        callsets = cluster_samples(points, n_populations).withColumn("population", label)
-        populations = most_reported(callsets, n_populations) or ["cluster 1"]
-    return estimate_admixture(variants, callsets, populations)
+        labelled = cluster_samples(points, n_clusters).withColumn("population", label)
+    shares = estimate_admixture(variants, labelled)
+    return callsets.select("callset_id", "population").join(shares, "callset_id")
 
 
 def _ordination(tables: Tables, cohort: str) -> Ordination:

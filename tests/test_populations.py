@@ -5,12 +5,15 @@ import random
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from genoframe.operators import ancestry, relatedness
+from genoframe.operators.carriers import SampleIndex
 from genoframe.operators.clustering import cluster_samples
 from genoframe.operators.components import lowest_connected
+from genoframe.operators.sketches import estimated_jaccard
 from genoframe.plans.population import biobank, similarity, structure
 from genoframe.sources.tables import Tables
 from tests.support import brute_force as plain
@@ -33,6 +36,29 @@ def test_sketches_estimate_jaccard(spark, data_dir, sketch_size, usual, worst):
     assert np.quantile(errors, 0.99) <= usual and errors.max() <= worst
 
 
+def test_sampled_sketches_keep_their_error_bounds(spark):
+    # Sample n carries a window of the sites; the first two carry very few.
+    windows = [(0, 40), (20, 900), *((2000 * n, 30_000 + 3000 * n) for n in range(13))]
+    calls = ", ".join(
+        f"struct('s{n:02d}' AS callset_id, array(int(id >= {first} AND id < {end})) AS genotype)"
+        for n, (first, end) in enumerate(windows)
+    )
+    variants = spark.range(70_000).selectExpr(
+        "'1' AS contig",
+        "id AS start_pos",
+        "id + 1 AS end_pos",
+        "'A' AS reference_bases",
+        "array('G') AS alternate_bases",
+        f"array({calls}) AS calls",
+    )
+    samples = SampleIndex.of(variants.limit(1).selectExpr("explode(calls.callset_id) callset_id"))
+    estimates = tuples(estimated_jaccard(variants, samples, 2048))
+    sites = [set(range(*window)) for window in windows]
+    exact = [len(a & b) / len(a | b) for a, b in combinations(sites, 2)]
+    assert 0 < np.abs(np.subtract([row[2] for row in estimates], exact)).max() <= 0.05
+    assert tuples(estimated_jaccard(variants.repartition(7), samples, 2048)) == estimates
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(0).sample(range(100), 100)
     links = [sorted(pair) for pair in pairwise(nodes)] + [(200, 202), (201, 202)]
@@ -40,9 +66,7 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert tuples(roots) == [(node, 0) for node in range(1, 100)] + [(201, 200), (202, 200)]
 
 
-@pytest.mark.parametrize("crowd_size", [40, 4], ids=["in pairs", "partly in a crowd"])
-def test_no_near_duplicate_is_missed_without_rare_sites(spark, tables_of, monkeypatch, crowd_size):
-    monkeypatch.setattr(relatedness, "CROWDED_SAMPLES", crowd_size)
+def test_no_near_duplicate_is_missed_without_rare_sites(spark, tables_of):
     rng = random.Random(0)
     carried = {f"s{n:02d}": set(rng.sample(range(12), rng.randint(1, 10))) for n in range(40)}
     records = [
@@ -59,6 +83,18 @@ def test_no_near_duplicate_is_missed_without_rare_sites(spark, tables_of, monkey
     assert tuples(biobank.biobank_duplicate_samples(spark, folder)) == expected
 
 
+def test_duplicates_among_common_sites_need_few_candidates(spark):
+    rng = np.random.default_rng(0)
+    carries = rng.random((3000, 200)) < rng.uniform(0.1, 0.5, 200)
+    carries[-20:] = carries[:20] ^ (rng.random((20, 200)) < 0.04)
+    entries = pa.table(list(np.nonzero(carries.T)), ["site_key", "callset_id"])
+    carried = spark.createDataFrame(entries).selectExpr("site_key", "lpad(callset_id, 4, '0')")
+    carried = carried.toDF("site_key", "callset_id")
+    found = tuples(relatedness.near_duplicates(carried, 0.7), *relatedness.PAIR)
+    assert found == [(f"{n:04d}", f"{2980 + n}") for n in range(20)]
+    assert relatedness.duplicate_candidates(carried, 0.7).count() < 0.002 * 3000**2 / 2
+
+
 def spread_and_slack(points, clusters):
     """The sum of squared distances to own means, and how much nearer any other mean is."""
     means = np.array([points[clusters == number].mean(axis=0) for number in np.unique(clusters)])
@@ -85,6 +121,19 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark):
     assert clustered(spark, [(1.0, 0.0), (0.0, 0.0), (1e-5, 0.0), (0.0, 3e-5)], 4) == [1, 2, 3, 4]
 
 
+def test_outliers_do_not_hide_two_close_populations(spark, tables_of):
+    def carried(first, n_sites, samples):
+        calls = {f"s{number:03d}": [1] for number in samples}
+        return [record(f"v{site}", site, calls) for site in range(first, first + n_sites)]
+
+    records = carried(0, 3, [0, *range(2, 152)]) + carried(3, 1997, [0])
+    records += carried(2000, 4, [1, 302]) + carried(2004, 1496, [1])
+    callsets = [(f"s{number:03d}", None, "atlas") for number in range(303)]
+    folder = tables_of(variant_records=records, callsets=callsets)
+    sizes = structure.population_clusters(spark, folder).groupBy("cluster_no").count()
+    assert tuples(sizes) == [(1, 1), (2, 1), (3, 150), (4, 151)]
+
+
 def test_population_clusters_are_settled_and_reproducible(spark, data_dir):
     rows = tuples(structure.population_clusters(spark, data_dir))
     clusters = [row[3] for row in rows]
@@ -109,6 +158,8 @@ def test_ancestry_is_accurate_and_the_saved_model_agrees(spark, delivered_large,
     dosages = ancestry.sample_dosages(Tables(spark, delivered_large).biobank_variants(), newcomers)
     again = ancestry.AncestryModel.load(spark, str(tmp_path)).predict(dosages, newcomers)
     assert tuples(again, "callset_id", "predicted") == tuples(unlabelled, "callset_id", "predicted")
+    weighted = spark.read.parquet(f"{tmp_path}/weights").where("weight != 0")
+    assert dosages.join(weighted, "site_key", "left_anti").isEmpty()
 
 
 def test_a_fold_is_predicted_without_its_own_labels(spark, data_dir, tables_of):
@@ -151,15 +202,38 @@ def test_admixture_recovers_planted_shares(spark, tables_of):
     np.testing.assert_allclose(found.sum(axis=1), 1, atol=1e-6)
 
 
-def test_every_sample_gets_shares_that_sum_to_one(spark, awkward):
+def test_a_small_fifth_population_is_recovered(spark, tables_of):
+    rng = np.random.default_rng(0)
+    shares = np.vstack([np.eye(5).repeat([12, 12, 12, 12, 4], axis=0), [0.5, 0, 0, 0, 0.5]])
+    ids = [f"s{number:02d}" for number in range(len(shares))]
+    alleles = rng.random((2, 1500, len(ids))) < rng.beta(0.7, 0.7, (1500, 5)) @ shares.T
+    genotypes = np.moveaxis(alleles, 0, 2).astype(int).tolist()
+    labels = [*("abcde"[row.argmax()] for row in shares[:-1]), None]
+    folder = tables_of(
+        variant_records=[record(f"v{n}", n, zip(ids, row)) for n, row in enumerate(genotypes)],
+        callsets=[(sample, None, "atlas", label) for sample, label in zip(ids, labels)],
+    )
+    result = structure.admixture_proportions(spark, folder)
+    found = [row[2] for row in tuples(result, "callset_id", "ancestry", "proportion")]
+    np.testing.assert_allclose(np.reshape(found, shares.shape), shares, atol=0.1)
+
+
+def test_shares_sum_to_one_or_are_null_without_evidence(spark, awkward):
     result = structure.admixture_proportions(spark, awkward)
     totals = tuples(result.groupBy("callset_id").agg(F.round(F.sum("proportion"), 6)))
-    assert totals == [(sample, 1) for sample in plain.samples(awkward)]
+    carrying = {
+        sample
+        for row in plain.variants(awkward)
+        for sample in set(plain.carriers(row)) & set(plain.samples(awkward, row["variant_set_id"]))
+    }
+    assert totals == [(s, 1 if s in carrying else None) for s in plain.samples(awkward)]
+    assert carrying < set(plain.samples(awkward))
 
 
 def test_admixture_without_labels_finds_the_populations_itself(spark, tables_of):
     folder, shares = mixed_cohort(tables_of, labelled=False)
-    result = structure.admixture_proportions(spark, folder, n_populations=3)
+    result = structure.admixture_proportions(spark, folder, n_clusters=3)
+    assert result.where("population IS NOT NULL").isEmpty()
     rows = tuples(result, "callset_id", "ancestry", "proportion")
     found = np.array([row[2] for row in rows]).reshape(shares.shape)
     np.testing.assert_allclose(found, shares, atol=0.12)
