@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_length
-from genoframe.functions.arrow import flatten_lists, owners, stream_groups
+from genoframe.functions.arrow import flatten_lists, owners, run_offsets, stream_groups
 from genoframe.functions.contigs import bin_of
 from genoframe.functions.genotypes import dosage
 from genoframe.operators.groups import attach, without_copies
@@ -21,6 +23,7 @@ from genoframe.sources.folders import checkpointed
 CHUNK_RECORDS = 512
 
 _NO_DOSAGE = -1
+_REMOVED, _OPEN, _KEPT = -1, 0, 1
 _CHUNK_PAIR = ("contig", "tile", "low", "high")
 _LINKS = """contig string, variant_a string, pos_a bigint, variant_b string, pos_b bigint,
     n_samples bigint, r2 double"""
@@ -89,7 +92,7 @@ def prune(variants: DataFrame, rules: LinkageRules = DEFAULT_LINKAGE_RULES) -> D
     """
     links = checkpointed(linked_pairs(variants, rules).drop("n_samples", "r2"))
     removers = (
-        links.join(_removed(links), "variant_a", "left_anti")
+        links.join(_removed(links, rules.max_distance), "variant_a", "left_anti")
         .groupBy(F.col("variant_b").alias("variant_id"))
         .agg(F.min(F.struct("pos_a", "variant_a"))["variant_a"].alias("removed_by"))
     )
@@ -162,42 +165,54 @@ def _correlate(records: pa.RecordBatch, rules: LinkageRules) -> pa.RecordBatch:
     )
 
 
-def _removed(links: DataFrame) -> DataFrame:
+def _removed(links: DataFrame, max_distance: int) -> DataFrame:
     """The records that the walk removes, as variant_a.
 
-    All stretches of the genome are walked at once. Only records whose fate hangs on an earlier
-    stretch stay open, and the next pass walks just their links.
+    A record without an earlier link is kept and removes all that are linked to it, which joins
+    settle. The links that remain are walked, all stretches of the genome at once. Only records
+    whose fate hangs on an earlier stretch stay open, and the next pass walks just their links.
     """
-    removed = links.select("variant_a").limit(0)
     order = ["contig", "pos_b", "variant_b"]
+    leading = links.join(links.selectExpr("variant_b AS variant_a"), "variant_a", "left_anti")
+    removed = newly_removed = checkpointed(leading.selectExpr("variant_b AS variant_a").distinct())
+    links = links.join(removed.toDF("variant_b"), "variant_b", "left_anti")
     while True:
+        links = checkpointed(links.join(newly_removed, "variant_a", "left_anti"))
+        if links.isEmpty():
+            return removed
         waiting = links.selectExpr("variant_b AS variant_a", "true AS a_waits").distinct()
         fates = checkpointed(
             attach(links, waiting, ["variant_a"], "left")
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .select("variant_a", "a_waits", "variant_b")
-            .mapInArrow(_walk, "variant_id string, kept boolean")
+            .mapInArrow(partial(_walk, max_distance=max_distance), "variant_id string, fate bigint")
         )
-        newly_removed = fates.where(~F.col("kept")).selectExpr("variant_id AS variant_a")
-        still_open = fates.where(F.col("kept").isNull()).selectExpr("variant_id AS variant_b")
+        newly_removed = fates.where(F.col("fate") == _REMOVED).selectExpr("variant_id AS variant_a")
+        still_open = fates.where(F.col("fate") == _OPEN).selectExpr("variant_id AS variant_b")
         removed = removed.union(newly_removed)
-        if still_open.isEmpty():
-            return removed
-        remaining = links.join(still_open, "variant_b", "left_semi")
-        links = checkpointed(remaining.join(newly_removed, "variant_a", "left_anti"))
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide the later record of each link of one sorted stretch; None stands for still open."""
-    kept: dict[str, bool | None] = {}
-    for batch in batches:
-        for a, a_waits, b in zip(*batch.to_pydict().values()):
-            a_kept = kept.get(a) if a_waits else True
-            b_kept = kept.get(b, True)
-            if a_kept or b_kept is False:
-                kept[b] = False
-            else:
-                kept[b] = None if a_kept is None else b_kept
-    columns = [pa.array(list(kept), pa.string()), pa.array(list(kept.values()), pa.bool_())]
-    yield pa.record_batch(columns, names=["variant_id", "kept"])
+        links = links.join(still_open, "variant_b", "left_semi")
+
+
+def _walk(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Decide the later record of each sorted link, remembering only those still within reach."""
+    for _, slices in stream_groups(batches, ["contig"]):
+        ids, positions, fates = pa.array([], pa.string()), np.zeros(0, int), np.zeros(0, int)
+        for links in slices:
+            named = pa.concat_arrays([ids, links["variant_b"], links["variant_a"]])
+            numbered = named.dictionary_encode()
+            later, earlier = numbered.indices.to_numpy()[len(ids) :].reshape(2, -1)
+            n_decided = later[-1] + 1
+
+            known = np.full(len(numbered.dictionary), _KEPT)
+            known[earlier[np.asarray(links["a_waits"].is_valid()) & (earlier >= n_decided)]] = _OPEN
+            known[: len(fates)] = fates
+            for first, end in pairwise(run_offsets(later).tolist()):
+                known[later[first]] = min(known[later[first]], -known[earlier[first:end]].max())
+
+            positions = np.r_[positions, np.zeros(n_decided - len(ids), int)]
+            positions[later] = links["pos_b"].to_numpy()
+            done = np.searchsorted(positions, positions[-1] - max_distance)
+            yield pa.record_batch({"variant_id": numbered.dictionary[:done], "fate": known[:done]})
+            ids, fates = numbered.dictionary[done:n_decided], known[done:n_decided]
+            positions = positions[done:]
+        yield pa.record_batch({"variant_id": ids, "fate": fates})

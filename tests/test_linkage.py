@@ -1,5 +1,6 @@
 """Linkage pruning against one sequential walk."""
 
+import random
 from collections import defaultdict
 
 from genoframe.plans.variants import genotypes
@@ -45,6 +46,16 @@ def test_a_chain_through_every_stretch_alternates(spark, tables_of, as_if_large)
     ]
 
 
+def test_a_dense_random_web_across_batches(spark, tables_of, as_if_large):
+    rng = random.Random(0)
+    records = [
+        with_dosages(f"v{number}", rng.randrange(40_000), rng.choices(range(3), k=5))
+        for number in range(300)
+    ]
+    folder = tables_of(variant_records=records)
+    assert tuples(genotypes.linkage_pruning(spark, folder)) == walk(spark, folder)
+
+
 def test_a_correlation_right_on_the_threshold_links(spark, tables_of):
     records = [
         with_dosages("a", 1, [0, 0, 1, 1]),
