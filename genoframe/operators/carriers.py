@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrays import empty_if_null
+from genoframe.functions.arrays import empty_if_null, list_length
 from genoframe.functions.arrow import replace_elements
 from genoframe.functions.genotypes import carrier_ids, genotype_calls, is_carrier
 from genoframe.functions.variants import site_key
@@ -67,10 +67,11 @@ class SampleIndex:
         """SQL expressions over the samples as a join side, broadcast if the samples are few."""
         return sized_for_join(self.frame.selectExpr(*columns), self.size)
 
-    def count_unknown_calls(self, variants: DataFrame) -> int:
-        """How many of the records' calls belong to no indexed sample."""
-        calls = variants.select(F.explode("calls.callset_id").alias("callset_id"))
-        return calls.join(self.lookup("callset_id"), "callset_id", "left_anti").count()
+    def with_unknown_calls(self, rows: DataFrame, called: str) -> DataFrame:
+        """Replace the list of callset ids `called` by n_unknown: how many are not indexed."""
+        encoded = self.encode(rows.withColumn("n_unknown", list_length(called)), called)
+        n_unknown = F.col("n_unknown") - list_length(called)
+        return encoded.withColumn("n_unknown", n_unknown).drop(called)
 
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Turn lists of callset ids into lists of indexes, in any order, without unknown ids."""

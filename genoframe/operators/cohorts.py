@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_sum
@@ -15,9 +15,12 @@ from genoframe.operators.groups import attach, shuffled, small_groups
 _CROWDED = 4
 
 
-def carrier_records(variants: DataFrame, test: GenotypeTest = is_carrier) -> DataFrame:
+def carrier_records(
+    variants: DataFrame, test: GenotypeTest = is_carrier, extra: Sequence[Column | str] = ()
+) -> DataFrame:
     """Reduce records to what matching needs: their ids, site, n_calls and list of `carriers`."""
     return variants.select(
+        *extra,
         "variant_id",
         "variant_set_id",
         site().alias("site"),

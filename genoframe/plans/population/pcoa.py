@@ -2,28 +2,34 @@
 
 One cohort is used row by row, two are joined on their sites, and more are merged. Every listed
 sample is placed, even if it carries nothing; calls of other samples are counted and ignored.
+
+With `snapshot`, the records come from the snapshot at that path, which is written first if there
+is none. Either way their calls are read once, for both the matrix and the reports in the log.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.functions.contigs import MEGABASE
+from genoframe.functions.contigs import MEGABASE, normalized_contig
 from genoframe.functions.genotypes import GenotypeTest, dataset_of, is_carrier, is_nonzero
 from genoframe.functions.variants import frequency_at_least
-from genoframe.operators import cohorts
-from genoframe.operators.carriers import SampleIndex
-from genoframe.operators.groups import use_all_cores
+from genoframe.operators import cohorts, linkage
+from genoframe.operators.carriers import CarrierMatrix, SampleIndex
+from genoframe.operators.groups import without_copies
+from genoframe.operators.linkage import DEFAULT_LINKAGE_RULES, LinkageRules
 from genoframe.operators.ordination import Ordination, component_columns
 from genoframe.operators.regions import Region, RegionLists, VariantScan
 from genoframe.plans.defaults import BRCA1, COHORTS, COMMON_FREQUENCY, PANEL, STUDY
 from genoframe.session import run_together
-from genoframe.sources.folders import Folder, new_folder
+from genoframe.sources.folders import checkpointed, new_folder
+from genoframe.sources.snapshots import snapshot_records
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_tab_separated
-from genoframe.sources.variants import STORED_VARIANTS, normalize_contigs, to_stored_shape
+from genoframe.sources.variants import normalize_contigs
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +44,7 @@ def population_pcoa(
     min_af: float | None = None,
     k: int = 2,
     bin_width: int = MEGABASE,
+    snapshot: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Place the samples of several cohorts on `k` principal coordinates, listed by name.
@@ -47,19 +54,10 @@ def population_pcoa(
     coordinates are also written to `<output>-pca.tsv` as name, pc1 to pck and dataset.
     """
     tables = Tables(spark, data_dir)
-    scan = _scan(tables, sets, regions, all_contigs)
-    variants = normalize_contigs(scan.records)
-    if min_af is not None:
-        variants = variants.where(frequency_at_least(min_af))
-    axes, totals = run_together(
-        spark, lambda: _place(tables, variants, sets, k), lambda: scan.totals(bin_width)
-    )
-    log.info(
-        "Bins scanned: %(n_bins)d, bases requested: %(bases_requested)d, "
-        "records read: %(n_read)d, on usable contigs: %(n_kept)d",
-        totals,
-    )
-    return _publish(axes, k, output)
+    samples = SampleIndex.of(tables.callsets(*sets))
+    scan = _reduced(_scan(tables, sets, regions, all_contigs, snapshot), samples, min_af)
+    matrix = cohorts.combined_matrix(scan.records.where("is_used"), sets, samples)
+    return _publish(_place(matrix, scan, k, bin_width), k, output)
 
 
 def two_cohort_pcoa(
@@ -71,6 +69,8 @@ def two_cohort_pcoa(
     regions: RegionLists | None = None,
     all_contigs: bool = True,
     min_af: float = COMMON_FREQUENCY,
+    k: int = 2,
+    bin_width: int = MEGABASE,
     output: str | None = None,
 ) -> DataFrame:
     """Join a reference panel and a study on common variants, genome-wide, and place both."""
@@ -81,6 +81,8 @@ def two_cohort_pcoa(
         regions=regions,
         all_contigs=all_contigs,
         min_af=min_af,
+        k=k,
+        bin_width=bin_width,
         output=output,
     )
 
@@ -91,11 +93,15 @@ def gene_pcoa(
     *,
     cohort: str = PANEL,
     region: Region = BRCA1,
+    k: int = 2,
+    bin_width: int = MEGABASE,
     output: str | None = None,
 ) -> DataFrame:
     """Place one cohort's samples by the variants of one gene."""
     regions = {cohort: [region]}
-    return population_pcoa(spark, data_dir, sets=[cohort], regions=regions, output=output)
+    return population_pcoa(
+        spark, data_dir, sets=[cohort], regions=regions, k=k, bin_width=bin_width, output=output
+    )
 
 
 def snapshot_pcoa(
@@ -104,23 +110,58 @@ def snapshot_pcoa(
     *,
     cohort: str = STUDY,
     snapshot: str | None = None,
+    min_af: float | None = None,
     k: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Place one cohort's samples from a snapshot of its variants.
 
     The snapshot is written first unless the path holds one already, in which case the delivered
-    records are not read at all.
+    records are not read at all. It holds all frequencies, whatever `min_af` is.
+    """
+    return population_pcoa(
+        spark,
+        data_dir,
+        sets=[cohort],
+        all_contigs=True,
+        min_af=min_af,
+        k=k,
+        snapshot=snapshot or new_folder(spark, "snapshot"),
+        output=output,
+    )
+
+
+def pruned_pcoa(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohort: str = PANEL,
+    min_af: float | None = None,
+    rules: LinkageRules = DEFAULT_LINKAGE_RULES,
+    k: int = 2,
+    bin_width: int = MEGABASE,
+    snapshot: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Place a cohort's samples by only the biallelic variants that linkage pruning keeps.
+
+    A block of correlated variants then cannot claim an axis of its own. Repeated rows and calls
+    count once. Pruning takes a pass of its own over the calls.
     """
     tables = Tables(spark, data_dir)
-    folder = Folder(spark, snapshot or new_folder(spark, "snapshot"))
-    if not (folder / "_SUCCESS").exists():
-        records = use_all_cores(tables.of_sets("variant_records", cohort))
-        to_stored_shape(records).write.parquet(folder.path)
-        log.info("Wrote a snapshot of %s to %s", cohort, folder.path)
-    stored = spark.read.schema(STORED_VARIANTS).parquet(folder.path)
-    axes = _place(tables, stored.where(F.col("variant_set_id") == cohort), [cohort], k)
-    return _publish(axes, k, output)
+    samples = SampleIndex.of(tables.callsets(cohort))
+    source = _scan(tables, [cohort], None, True, snapshot)
+    taken = linkage.biallelic(normalize_contigs(source.records)).where(_is_common(min_af))
+    fates, scan = run_together(
+        spark,
+        lambda: checkpointed(linkage.prune(taken, rules)),
+        lambda: _reduced(source, samples, min_af),
+    )
+    n_taken, n_kept = fates.agg(F.count("*"), F.count_if("kept")).first()
+    log.info("Records taken: %d, kept by pruning: %d", n_taken, n_kept)
+    records = scan.records.select("variant_id", F.array_distinct("carriers").alias("carriers"))
+    kept = without_copies(records, "variant_id").join(fates.where("kept"), "variant_id")
+    return _publish(_place(CarrierMatrix.from_lists(kept, samples), scan, k, bin_width), k, output)
 
 
 def single_cohort_pcoa(
@@ -130,6 +171,7 @@ def single_cohort_pcoa(
     cohort: str = PANEL,
     regions: Sequence[Region] = (),
     k: int = 2,
+    snapshot: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Give `k` coordinates for each sample of one cohort, with even no-calls marking a carrier.
@@ -138,8 +180,10 @@ def single_cohort_pcoa(
     `output`, tab-separated and in id order.
     """
     tables = Tables(spark, data_dir)
-    scan = _scan(tables, [cohort], {cohort: regions}, all_contigs=not regions)
-    axes = _place(tables, normalize_contigs(scan.records), [cohort], k, is_nonzero)
+    scan = _scan(tables, [cohort], {cohort: regions}, not regions, snapshot)
+    samples = SampleIndex.of(tables.callsets(cohort))
+    scan = _reduced(scan, samples, test=is_nonzero)
+    axes = _place(CarrierMatrix.from_lists(scan.records.where("is_used"), samples), scan, k)
     listing = axes.select("callset_id", *component_columns(k)).orderBy("callset_id")
     write_tab_separated(listing, output or new_folder(spark, "coordinates"))
     return (
@@ -150,9 +194,16 @@ def single_cohort_pcoa(
 
 
 def _scan(
-    tables: Tables, sets: Sequence[str], regions: RegionLists | None, all_contigs: bool
+    tables: Tables,
+    sets: Sequence[str],
+    regions: RegionLists | None,
+    all_contigs: bool,
+    snapshot: str | None,
 ) -> VariantScan:
-    records = tables.of_sets("variant_records", *sets)
+    if snapshot:
+        records = snapshot_records(tables, sets, snapshot)
+    else:
+        records = tables.of_sets("variant_records", *sets)
     if all_contigs:
         return VariantScan.of_genome(records)
     if regions is None:
@@ -163,26 +214,46 @@ def _scan(
     return VariantScan.of_lists(records, regions)
 
 
-def _place(
-    tables: Tables,
-    variants: DataFrame,
-    sets: Sequence[str],
-    k: int,
+def _is_common(min_af: float | None) -> Column:
+    return F.lit(True) if min_af is None else frequency_at_least(min_af)
+
+
+def _reduced(
+    scan: VariantScan,
+    samples: SampleIndex,
+    min_af: float | None = None,
     test: GenotypeTest = is_carrier,
+) -> VariantScan:
+    """Read the scan once into carrier records, each with is_used and its n_unknown calls."""
+    is_used = F.col("contig").isNotNull() & _is_common(min_af)
+    marked = scan.records.withColumn("contig", normalized_contig("reference_name"))
+    called = F.when(is_used, F.col("calls.callset_id")).alias("called")
+    extra = ["reference_name", "start_pos", is_used.alias("is_used"), called]
+    records = cohorts.carrier_records(marked, test, extra)
+    records = records.withColumn("carriers", F.when(F.col("is_used"), F.col("carriers")))
+    return replace(scan, records=checkpointed(samples.with_unknown_calls(records, "called")))
+
+
+def _place(
+    matrix: CarrierMatrix, scan: VariantScan, k: int, bin_width: int = MEGABASE
 ) -> DataFrame:
-    """Find the axes of the sets' samples, check that each has one place, and report on the run."""
-    samples = SampleIndex.of(tables.callsets(*sets))
-    records = cohorts.carrier_records(variants, test)
-    axes, n_unknown = run_together(
-        tables.spark,
-        lambda: Ordination(cohorts.combined_matrix(records, sets, samples)).axes(k),
-        lambda: samples.count_unknown_calls(variants),
+    """Find the axes, check that each sample has one place, and report on the reduced scan."""
+    axes, totals, n_unknown = run_together(
+        scan.records.sparkSession,
+        lambda: Ordination(matrix).axes(k),
+        lambda: scan.totals(bin_width),
+        lambda: scan.records.agg(F.sum("n_unknown")).first()[0] or 0,
     )
     n_placed, n_nonzero = axes.agg(F.count("*"), F.count_if("carries")).first()
-    if n_placed != samples.size:
-        raise RuntimeError(f"{samples.size} samples were given {n_placed} sets of coordinates")
-    log.info("Matrix size: %d, non-zero rows: %d", samples.size, n_nonzero)
+    if n_placed != matrix.samples.size:
+        raise RuntimeError(f"{matrix.samples.size} samples were given {n_placed} places")
+    log.info("Matrix size: %d, non-zero rows: %d", n_placed, n_nonzero)
     log.info("Calls of unknown samples, ignored: %d", n_unknown)
+    log.info(
+        "Bins scanned: %(n_bins)d, bases requested: %(bases_requested)d, "
+        "records read: %(n_read)d, on usable contigs: %(n_kept)d",
+        totals,
+    )
     return axes
 
 

@@ -1,0 +1,41 @@
+"""Saved copies of some cohorts' variants, from which later runs start instead of the source."""
+
+import logging
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from genoframe.operators.groups import use_all_cores
+from genoframe.sources.folders import Folder
+from genoframe.sources.tables import Tables
+from genoframe.sources.variants import RECORD_COLUMNS, STORED_VARIANTS, to_stored_shape
+
+log = logging.getLogger(__name__)
+
+
+def snapshot_records(tables: Tables, sets: Sequence[str], path: str) -> DataFrame:
+    """The sets' records from the snapshot at `path`, which is written first if there is none.
+
+    A snapshot holds the stored shape, so no misfits, and also each contig's name as delivered, so
+    that every filter works as on the source. It appears whole or not at all, and asking it for a
+    set that it was not taken of is an error.
+    """
+    folder = Folder(tables.spark, path)
+    complete = folder / "variants"
+    markers = {f"set-{quote(set_id, safe='')}": set_id for set_id in sets}
+    if not complete.exists():
+        records = use_all_cores(tables.of_sets("variant_records", *sets))
+        variants = to_stored_shape(records.withColumn("delivered_contig", F.col("reference_name")))
+        with folder.staging() as staging:
+            variants.write.parquet(staging.path)
+            for marker in markers:
+                (staging / "_sets").create_marker(marker)
+            staging.move_to(complete)
+        log.info("Wrote a snapshot of %s to %s", ", ".join(sets), path)
+    if absent := markers.keys() - (complete / "_sets").names():
+        raise ValueError(f"the snapshot at {path} lacks {sorted(markers[name] for name in absent)}")
+    reader = tables.spark.read.schema(f"{STORED_VARIANTS}, delivered_contig string")
+    saved = reader.parquet(complete.path).where(F.col("variant_set_id").isin(*sets))
+    return saved.withColumnRenamed("delivered_contig", "reference_name").select(*RECORD_COLUMNS)
