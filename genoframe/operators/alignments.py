@@ -54,16 +54,17 @@ def aligned_depth_runs(reads: DataFrame) -> DataFrame:
     return depth_runs(ranges, TRACK, weights)
 
 
-def aligned_blocks(reads: DataFrame) -> DataFrame:
+def aligned_blocks(reads: DataFrame, *extra: str) -> DataFrame:
     """Split reads into gapless pieces, to which the operators that ignore the cigar apply.
 
     Inserted and clipped bases are discarded, as are reads whose cigar does not fit the sequence.
     """
     fitting = with_readable_cigar(reads).where(list_sum(unit_lengths(USES_BASES)) == read_length())
     needed = [*TRACK, "pos", "mapping_quality", "cigar_units", sequence_bytes(), "aligned_quality"]
-    units = placed_units(fitting.select(needed), first_base=USES_BASES)
+    units = placed_units(fitting.select(*extra, *needed), first_base=USES_BASES)
     first, length = F.col("first_base").cast("int") + 1, F.col("operation_length").cast("int")
     return units.where(F.col("operation").isin(*PLACES_BASES)).select(
+        *extra,
         *TRACK,
         "pos",
         "mapping_quality",

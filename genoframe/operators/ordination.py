@@ -63,7 +63,7 @@ class Ordination:
             raise ValueError(f"k must be at least 1, got {k}")
         if members is None:
             members = self.samples.frame.withColumn("part", F.lit(""))
-        members = members.select("part", "sample_idx")
+        members = members.select("part", F.col("sample_idx").cast("long"))
         axes = self._dense_axes(members, k) if self._is_dense else self._iterated_axes(members, k)
         return checkpointed(axes.join(self.samples.lookup("*"), "sample_idx"))
 

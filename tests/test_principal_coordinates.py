@@ -1,6 +1,7 @@
 """Principal coordinates against dense NumPy decompositions."""
 
 import logging
+import math
 
 import numpy as np
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from genoframe.operators import krylov
 from genoframe.operators.regions import Region
 from genoframe.plans.population import biobank, pcoa, similarity, structure
+from genoframe.plans.variants import genotypes, studies
 from tests.support import brute_force as plain
 from tests.support.compare import lines_in, tuples
 from tests.support.rows import load, record
+from tests.support.stops import PlannedStop, stopping_at_commit
 
 COHORTS = ("atlas", "study", "clinic")
 
@@ -129,6 +132,57 @@ def test_a_later_run_needs_only_the_snapshot(spark, data_dir, tables_of, tmp_pat
     assert_placed(pcoa.snapshot_pcoa(spark, no_records, snapshot=snapshot), ids, expected)
 
 
+def test_a_stopped_snapshot_is_redone_and_serves_only_its_cohort(spark, awkward, tmp_path):
+    snapshot = f"{tmp_path}/snapshot"
+    with stopping_at_commit(1), pytest.raises(PlannedStop):
+        pcoa.snapshot_pcoa(spark, awkward, snapshot=snapshot)
+    ids = plain.samples(awkward, "study")
+    common = filter(plain.is_common, plain.variants(awkward, "study"))
+    expected = axes_of([plain.carriers(row) for row in common], ids)
+    assert_placed(pcoa.snapshot_pcoa(spark, awkward, snapshot=snapshot, min_af=0.05), ids, expected)
+    with pytest.raises(ValueError, match="lacks .'atlas'."):
+        pcoa.snapshot_pcoa(spark, awkward, cohort="atlas", snapshot=snapshot)
+
+
+def test_regions_select_the_same_records_from_a_snapshot(spark, delivered, tmp_path):
+    saved = pcoa.population_pcoa(spark, delivered, snapshot=str(tmp_path))
+    assert tuples(saved) == tuples(pcoa.population_pcoa(spark, delivered))
+
+
+def test_pruned_coordinates_use_just_the_kept_records(spark, data_dir, caplog):
+    fates = genotypes.linkage_pruning(spark, data_dir).collect()
+    kept = {row.variant_id for row in fates if row.kept}
+    rows = [row for row in plain.variants(data_dir, "atlas") if row["variant_id"] in kept]
+    ids = plain.samples(data_dir, "atlas")
+    with caplog.at_level(logging.INFO, "genoframe"):
+        result = pcoa.pruned_pcoa(spark, data_dir)
+    assert_placed(result, ids, plain.spectrum(plain.presence_matrix(rows, ids))[1])
+    assert f"kept by pruning: {len(kept)}" in caplog.text
+
+
+def test_associations_equal_a_regression_on_the_coordinates(spark, data_dir):
+    own = {cohort: plain.samples(data_dir, cohort) for cohort in COHORTS[:2]}
+    shared = {
+        (*site[:3], site[3][0], ",".join(site[3][1:])): {
+            s for row in rows for s in plain.carriers(row) if s in own[row["variant_set_id"]]
+        }
+        for site, rows in plain.by_site(plain.variants(data_dir, *own)).items()
+        if site[3][1:] and {row["variant_set_id"] for row in rows} == own.keys()
+    }
+    ids = sorted(set().union(*shared.values()))
+    x, y = plain.carrier_matrix(list(shared.values()), ids), np.isin(ids, own["study"])
+    basis = np.c_[np.ones(len(ids)), plain.spectrum(x)[1][:, :2]]
+    residual = np.eye(len(ids)) - basis @ np.linalg.pinv(basis)
+    found = {row[:5]: row[5:] for row in studies.cohort_association(spark, data_dir).collect()}
+    assert found.keys() == shared.keys()
+    for site, carries in zip(shared, x):
+        expected = [carries[~y].sum(), carries[y].sum(), None, None]
+        if np.square(residual @ carries).sum() >= 1e-9:
+            chi_square = (len(ids) - 3) * np.corrcoef(residual @ carries, residual @ y)[0, 1] ** 2
+            expected[2:] = chi_square, math.erfc(math.sqrt(chi_square / 2))
+        assert list(found[site]) == pytest.approx(expected, abs=1e-7)
+
+
 def test_single_cohort_counts_no_calls_and_lists_by_id(spark, data_dir, tmp_path):
     ids = plain.samples(data_dir, "atlas")
     lists = [plain.carriers(row, bool) for row in plain.variants(data_dir, "atlas")]
