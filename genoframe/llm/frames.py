@@ -1,11 +1,21 @@
 """Column expressions and intermediate tables that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.sources.folders import new_folder, written
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    By default a batch is 10,000 rows, of which the JVM and every worker hold several copies.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text as valid UTF-8; null is the empty text."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

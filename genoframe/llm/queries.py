@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from genoframe.llm import decontamination, simhash, token_files
 from genoframe.llm.context_tree import fit_context_tree
+from genoframe.llm.frames import limit_arrow_batches
 from genoframe.llm.identifiers import KINDS
 from genoframe.llm.lookups import add_up
 from genoframe.llm.mixing import Mixture, cyclic_weights
@@ -38,7 +39,8 @@ BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session that is set up for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

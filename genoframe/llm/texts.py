@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +21,24 @@ PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 
 
-def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts that hold up to `max_bytes`, or else one longer text."""
+def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts, each of about `n_bytes` unless one text is longer."""
     _, offsets = flatten_bytes(texts)
-    first = 0
-    while first < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        end = max(fitting, first + 1)
-        yield slice(first, end)
-        first = end
+    goals = np.linspace(0, offsets[-1], max(1, round(offsets[-1] / n_bytes)), endpoint=False)
+    cuts = np.unique(np.r_[np.searchsorted(offsets, goals), len(texts)])
+    return starmap(slice, pairwise(cuts.tolist()))
 
 
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     result_type: str,
     text: Column | str = "text",
-    max_bytes: int = PIECE_BYTES,
+    n_bytes: int = PIECE_BYTES,
 ) -> Column:
     """The column that `kernel` computes, a piece at a time, from whole texts without nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, max_bytes)])
+        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, n_bytes)])
 
     # Marked so that the optimizer does not evaluate it a second time for a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))

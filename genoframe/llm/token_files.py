@@ -46,7 +46,7 @@ def write_tokens(
 
     Null ids come first, rows with equal ids follow a hash of their text, and every repeated row
     is written. An empty text is just its end id. A task writes one part of about `part_bytes` of
-    text, in shards of whole documents with up to `shard_bytes`.
+    text, in shards of whole documents with about `shard_bytes`, or one Arrow batch if that is less.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))

@@ -33,6 +33,7 @@ def test_terms_hash_alike_just_if_they_read_alike(texts):
 def test_pieces_hold_whole_texts():
     texts = pa.array(["aa", "", "bb", "c" * 9, "d"])
     assert list(pieces(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
+    assert list(pieces(texts[1:2])) == [slice(0, 1)] and not list(pieces(texts[:0]))
 
 
 def test_groups_are_never_cut():
