@@ -40,9 +40,7 @@ def score_documents(
     The end mark counts as a byte, so an empty text has the code length of that alone.
     """
     sums = add_up(documents, fit_context_tree(documents, learn_from, depth))
-    return sums.withColumns(
-        {"n_bytes": F.col("n_bytes").cast("long"), "bits_per_byte": F.expr("bits / n_bytes")}
-    )
+    return sums.withColumn("bits_per_byte", F.col("bits") / F.col("n_bytes"))
 
 
 def fit_context_tree(
@@ -87,7 +85,7 @@ def fit_context_tree(
             yield from rows.select(["key", "uses"]).append_column("bits", [cost]).to_batches()
 
     prices = stored(subtrees.mapInArrow(price, "key long, uses long, bits double"), "code-lengths")
-    return Lookup(grams_of, prices.withColumn("n_bytes", F.lit(1.0)))
+    return Lookup(grams_of, prices, "n_bytes")
 
 
 @dataclass(frozen=True)

@@ -25,15 +25,22 @@ KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 # The most bytes of keys and values that are broadcast for one table.
 HEAD_BYTES = 16 << 20
 
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
+
+# A task adds up this many rows of counts itself before it passes any on.
+_HELD_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A `table` of key, uses and any columns of doubles, for the keys that `keys_of` finds."""
+    """A `table` of key, uses and any columns of doubles, for the keys that `keys_of` finds.
+
+    `counter` names the column in which a text's keys are counted.
+    """
 
     keys_of: KeysOf
     table: DataFrame
+    counter: str
 
     @property
     def values(self) -> list[str]:
@@ -57,12 +64,14 @@ def count_keys(documents: DataFrame, keys_of: KeysOf, key_type: str, among: Colu
                 yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
 
     texts = documents.select(whole_text().alias("text"), among.eqNullSafe(True).alias("among"))
-    partial = texts.mapInArrow(count, f"key {key_type}, uses long, n long")
+    partial = texts.mapInArrow(
+        lambda batches: _merged(count(batches)), f"key {key_type}, uses long, n long"
+    )
     return partial.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
 
 def add_up(documents: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Each row's doc_id, and for every value column the sum over all the keys of its text.
+    """Each row's doc_id, its counters, and for every value column the sum over its text's keys.
 
     The tables must have been counted on these documents, so that they hold every key.
     """
@@ -82,9 +91,29 @@ def add_up(documents: DataFrame, *lookups: Lookup) -> DataFrame:
     return result.drop("row")
 
 
+def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal keys, as far as `_HELD_ROWS` allows."""
+
+    def total(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, *amounts = pa.concat_batches(parts).columns
+        numbered = keys.dictionary_encode()
+        sums = [np.bincount(numbered.indices, amount).astype(np.int64) for amount in amounts]
+        return pa.record_batch([numbered.dictionary, *sums], parts[0].schema.names)
+
+    held = []
+    for batch in counts:
+        held.append(batch)
+        if sum(map(len, held)) > _HELD_ROWS:
+            held = [total(held)]
+            if 2 * len(held[0]) > _HELD_ROWS:
+                yield from pa.table(held.pop()).to_batches(_HELD_ROWS // 16)
+    if held:
+        yield from pa.table(total(held)).to_batches(_HELD_ROWS // 16)
+
+
 def _from_head(lookup: Lookup) -> Column:
     """The `sums` over a text's keys that are broadcast, and the list of those `missed`."""
-    names, keys_of = lookup.values, lookup.keys_of
+    names, keys_of, counter = lookup.values, lookup.keys_of, lookup.counter
     head = lookup.table.sparkSession.sparkContext.broadcast(_head(lookup))
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -98,15 +127,15 @@ def _from_head(lookup: Lookup) -> Column:
             sums = [segment_sums(column[places], offsets) for column in columns]
             absent = np.flatnonzero(places < 0)
             missed = to_lists(keys.take(absent), np.searchsorted(absent, offsets))
-            fields = [pa.StructArray.from_arrays(sums, names), missed]
+            fields = [pa.StructArray.from_arrays([*sums, np.diff(offsets)], [*names, counter]), missed]
             return pa.StructArray.from_arrays(fields, ["sums", "missed"])
 
         for texts in batches:
-            yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, _PIECE_BYTES)])
+            yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, 2 * _PIECE_BYTES)])
 
     sums_type = ", ".join(f"{name}: double" for name in names)
     key_type = lookup.table.schema["key"].dataType.simpleString()
-    result_type = f"sums struct<{sums_type}>, missed array<{key_type}>"
+    result_type = f"sums struct<{sums_type}, {counter}: long>, missed array<{key_type}>"
     return F.arrow_udf(look_up, result_type)(whole_text())
 
 

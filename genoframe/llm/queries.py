@@ -122,7 +122,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_up(documents, unigrams.lookup, fit_context_tree(documents, ~held_out)).select(
         "doc_id",
         held_out.alias("held_out"),
-        F.col("n_tokens").cast("long"),
+        "n_tokens",
         F.col("n_known").cast("long"),
         F.lit(unigrams.train_tokens).cast("long").alias("train_tokens"),
         "base_score",

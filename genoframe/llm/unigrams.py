@@ -31,13 +31,9 @@ def fit_unigrams(documents: DataFrame, learn_from: Column, smoothing: float = 0.
     total, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count_if(F.col("n") > 0)).first()
     probability = (F.col("n") + smoothing) / (total + smoothing * (distinct + 1))
     table = counts.select(
-        "key",
-        "uses",
-        F.lit(1.0).alias("n_tokens"),
-        F.signum("n").alias("n_known"),
-        F.log10(probability).alias("base_score"),
+        "key", "uses", F.signum("n").alias("n_known"), F.log10(probability).alias("base_score")
     )
-    return Unigrams(Lookup(_tokens, table), total)
+    return Unigrams(Lookup(_tokens, table, "n_tokens"), total)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
