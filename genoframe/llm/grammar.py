@@ -34,10 +34,15 @@ class Grammar:
         n_terminals = int(ids.max(initial=0)) + 1
         sequence = ids.astype(np.int32)
         rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(n_terminals, np.int32)
-        while len(sequence) > MIN_OCCURRENCES:
-            pairs, places, numbers = _choose_pairs(sequence, len(lengths))
+        is_open = np.ones(len(sequence), bool)
+        while len(starts := np.flatnonzero(is_open[:-1])) >= MIN_OCCURRENCES:
+            pairs, ranks = _frequent_pairs(sequence, starts, len(lengths))
+            pairs, places, numbers = _paying(pairs, ranks)
             sequence[places] = len(lengths) + numbers
-            sequence = np.delete(sequence, places + 1)
+            # A rare pair stays rare, so the next pass counts only the frequent and the new ones.
+            is_open, stays = ranks > 0, np.ones(len(sequence), bool)
+            is_open[places - 1], stays[places + 1] = True, False
+            sequence, is_open = sequence.compress(stays), is_open.compress(stays)
             rules.append(pairs)
             lengths = np.r_[lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]]
             if len(places) <= MIN_GAIN * len(sequence):
@@ -63,35 +68,39 @@ class Grammar:
         return ids[start - offsets[first] : end - offsets[first]]
 
 
-def _choose_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, ...]:
-    """The pairs that get a rule, where they are replaced, and which of them stands at each place."""
-    keys = sequence[:-1].astype(np.int64) * n_symbols + sequence[1:]
-    places, ordered = _sorted_with_places(keys)
+def _frequent_pairs(
+    sequence: np.ndarray, starts: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs at `starts`, rarest first, and for each place the rank of its pair or 0."""
+    keys = sequence[starts].astype(np.int64) * n_symbols + sequence[starts + 1]
+    places, ordered = _sorted_together(starts, keys)
     firsts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     counts = np.diff(firsts, append=len(keys))
     frequent = np.flatnonzero(counts >= MIN_OCCURRENCES)
     frequent = frequent[np.argsort(counts[frequent], kind="stable")]
 
-    # Rank 0 is a rare pair. The more frequent a pair is, the higher its rank.
-    pair_ranks = np.zeros(len(firsts), np.int32)
+    pair_ranks, ranks = np.zeros(len(firsts), np.int32), np.zeros(len(sequence), np.int32)
     pair_ranks[frequent] = np.arange(1, len(frequent) + 1)
-    ranks = np.empty(len(keys), np.int32)
     ranks[places] = np.repeat(pair_ranks, counts)
-    chosen = _without_overlaps(ranks)
+    return np.column_stack(np.divmod(ordered[firsts[frequent]], n_symbols)).astype(np.int32), ranks
+
 
-    pays = np.bincount(ranks[chosen], minlength=len(frequent) + 1) >= MIN_OCCURRENCES
-    chosen = chosen[pays[ranks[chosen]]]
-    pairs = np.column_stack(np.divmod(ordered[firsts[frequent[pays[1:]]]], n_symbols))
-    return pairs.astype(np.int32), chosen, (np.cumsum(pays) - 1)[ranks[chosen]]
+def _paying(pairs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs that get a rule, where they are replaced, and which of them stands at each place."""
+    chosen = _without_overlaps(ranks)
+    numbers = ranks[chosen] - 1
+    pays = np.bincount(numbers, minlength=len(pairs)) >= MIN_OCCURRENCES
+    kept = np.flatnonzero(pays[numbers])
+    return pairs[pays], chosen[kept], (np.cumsum(pays) - 1)[numbers[kept]]
 
 
-def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stood, and the keys, in ascending order. Packed together they sort faster."""
-    place_bits = len(keys).bit_length()
+def _sorted_together(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending places and their keys, reordered by key. Packed into one number they sort faster."""
+    place_bits = int(places[-1]).bit_length()
     if int(keys.max()).bit_length() + place_bits > 63:
-        places = np.argsort(keys)
-        return places, keys[places]
-    packed = keys << place_bits | np.arange(len(keys))
+        order = np.argsort(keys)
+        return places[order], keys[order]
+    packed = keys << place_bits | places
     packed.sort()
     return packed & ((1 << place_bits) - 1), packed >> place_bits
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
 from genoframe.llm.frames import stored, whole_text
-from genoframe.llm.texts import pieces, segment_sums
+from genoframe.llm.texts import pieces, places_among, segment_sums
 from genoframe.operators.groups import shuffled
 
 # The keys of some texts in order, and the offsets that delimit each text's.
@@ -157,11 +157,7 @@ def _finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
         return lambda keys: index.get_indexer(keys.to_numpy())
 
     def find(keys: pa.Array) -> np.ndarray:
-        # Arrow hashes the value set anew in each call, so that had better be the smaller side.
         numbered = keys.dictionary_encode()
-        places = np.full(len(numbered.dictionary) + 1, -1)
-        numbers = pc.index_in(known, numbered.dictionary).fill_null(-1).to_numpy()
-        places[numbers] = np.arange(len(known))
-        return places[numbered.indices.to_numpy()]
+        return places_among(numbered.dictionary, known)[numbered.indices.to_numpy()]
 
     return find

@@ -79,6 +79,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), np.r_[0, np.cumsum(is_word)][list_offsets(lists)]
 
 
+def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each of a few distinct values among many known ones, or -1."""
+    # Arrow hashes the value set anew in each call, so that had better be the smaller side.
+    numbers = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct) + 1, -1)
+    places[numbers] = np.arange(len(known))
+    return places[:-1]
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and the offsets that delimit each text's."""
     wide = str(flatten_bytes(texts)[0].data, "utf-8").encode("utf-32-le")

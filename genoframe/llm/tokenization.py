@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from genoframe.functions.arrow import flatten_bytes, flatten_lists, to_lists, to_strings
-from genoframe.llm.texts import pieces, split_words
+from genoframe.llm.texts import pieces, places_among, split_words
 
 # A task starts afresh once the words whose ids it remembers take this many bytes.
 REMEMBERED_BYTES = 16 << 20
@@ -104,11 +104,15 @@ class _Remembering:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        n_known = len(self._known) if self._known.nbytes <= REMEMBERED_BYTES else 0
-        numbered = pa.concat_arrays([self._known[:n_known], strings]).dictionary_encode()
-        self._known = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids[:n_known], self._encode(self._known[n_known:])])
-        return self._ids.take(numbered.indices[n_known:])
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known, self._ids = self._known[:0], self._ids[:0]
+        numbered = strings.dictionary_encode()
+        places = places_among(numbered.dictionary, self._known)
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        return self._ids.take(places[numbered.indices.to_numpy()])
 
 
 def _word_ends(definition: dict) -> np.ndarray | None:
