@@ -4,13 +4,12 @@ A table of keys grows with the corpus. Only its most used keys, a bounded number
 the others reach the texts through a join, in which no key is hot any more.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,25 +46,17 @@ class Lookup:
         """The names of the columns of doubles."""
         return [name for name in self.table.columns if name not in ("key", "uses")]
 
+    @property
+    def missed(self) -> str:
+        """The name for the list of a text's keys that were not broadcast."""
+        return f"missed_{self.counter}"
+
 
 def count_keys(documents: DataFrame, keys_of: KeysOf, key_type: str, among: Column) -> DataFrame:
     """Each `key` with its `uses` in all texts, and its count `n` in the rows where `among` holds."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_among = batch["among"].to_numpy(zero_copy_only=False)
-            for piece in pieces(batch["text"], _PIECE_BYTES):
-                keys, offsets = keys_of(batch["text"][piece])
-                numbered = keys.dictionary_encode()
-                numbers = numbered.indices.to_numpy()
-                uses = np.bincount(numbers)
-                counted = numbers[np.repeat(is_among[piece], np.diff(offsets))]
-                n = np.bincount(counted, minlength=len(uses))
-                yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
-
     texts = documents.select(whole_text().alias("text"), among.eqNullSafe(True).alias("among"))
     partial = texts.mapInArrow(
-        lambda batches: _merged(count(batches)), f"key {key_type}, uses long, n long"
+        lambda batches: _merged(_counted(batches, keys_of)), f"key {key_type}, uses long, n long"
     )
     return partial.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
@@ -75,12 +66,12 @@ def add_up(documents: DataFrame, *lookups: Lookup) -> DataFrame:
 
     The tables must have been counted on these documents, so that they hold every key.
     """
-    heads = (_from_head(lookup).alias(f"head{i}") for i, lookup in enumerate(lookups))
-    numbered = documents.select("doc_id", *heads).withColumn("row", F.monotonically_increasing_id())
+    numbered = documents.select("doc_id", _from_heads(lookups).alias("heads"))
+    numbered = numbered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "heads.*")
     numbered = stored(numbered, "partial-sums")
-    result = numbered.select("row", "doc_id", *(f"head{i}.sums.*" for i in range(len(lookups))))
-    for i, lookup in enumerate(lookups):
-        missed = numbered.select("row", F.explode(f"head{i}.missed").alias("key"))
+    result = numbered.drop(*(lookup.missed for lookup in lookups))
+    for lookup in lookups:
+        missed = numbered.select("row", F.explode(lookup.missed).alias("key"))
         tails = (
             missed.join(shuffled(lookup.table), "key")
             .groupBy("row")
@@ -91,6 +82,19 @@ def add_up(documents: DataFrame, *lookups: Lookup) -> DataFrame:
     return result.drop("row")
 
 
+def _counted(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_among = batch["among"].to_numpy(zero_copy_only=False)
+        for piece in pieces(batch["text"], _PIECE_BYTES):
+            keys, offsets = keys_of(batch["text"][piece])
+            numbered = keys.dictionary_encode()
+            numbers = numbered.indices.to_numpy()
+            uses = np.bincount(numbers)
+            counted = numbers[np.repeat(is_among[piece], np.diff(offsets))]
+            n = np.bincount(counted, minlength=len(uses))
+            yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
+
+
 def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of equal keys, as far as `_HELD_ROWS` allows."""
 
@@ -111,32 +115,29 @@ def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(total(held)).to_batches(_HELD_ROWS // 16)
 
 
-def _from_head(lookup: Lookup) -> Column:
-    """The `sums` over a text's keys that are broadcast, and the list of those `missed`."""
-    names, keys_of, counter = lookup.values, lookup.keys_of, lookup.counter
-    head = lookup.table.sparkSession.sparkContext.broadcast(_head(lookup))
+def _from_heads(lookups: Sequence[Lookup]) -> Column:
+    """Per lookup, the sums over a text's broadcast keys, the count of all, and those it missed.
+
+    One function serves all lookups, because each would otherwise need a Python worker of its own.
+    """
+    heads = lookups[0].table.sparkSession.sparkContext.broadcast(list(map(_head, lookups)))
+    finders, types = [lookup.keys_of for lookup in lookups], {}
+    for lookup in lookups:
+        key_type = lookup.table.schema["key"].dataType.simpleString()
+        types |= dict.fromkeys(lookup.values, "double")
+        types |= {lookup.counter: "long", lookup.missed: f"array<{key_type}>"}
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find = _finder(head.value["key"].combine_chunks())
-        # A key that is not found has place -1, which is this last value of 0.
-        columns = [np.r_[head.value[name].to_numpy(), 0.0] for name in names]
+        adders = [_adder(keys_of, head) for keys_of, head in zip(finders, heads.value)]
 
         def of_piece(texts: pa.Array) -> pa.Array:
-            keys, offsets = keys_of(texts)
-            places = find(keys)
-            sums = [segment_sums(column[places], offsets) for column in columns]
-            absent = np.flatnonzero(places < 0)
-            missed = to_lists(keys.take(absent), np.searchsorted(absent, offsets))
-            fields = [pa.StructArray.from_arrays([*sums, np.diff(offsets)], [*names, counter]), missed]
-            return pa.StructArray.from_arrays(fields, ["sums", "missed"])
+            fields = [field for add in adders for field in add(texts)]
+            return pa.StructArray.from_arrays(fields, list(types))
 
         for texts in batches:
-            yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, 2 * _PIECE_BYTES)])
+            yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, _PIECE_BYTES)])
 
-    sums_type = ", ".join(f"{name}: double" for name in names)
-    key_type = lookup.table.schema["key"].dataType.simpleString()
-    result_type = f"sums struct<{sums_type}, {counter}: long>, missed array<{key_type}>"
-    return F.arrow_udf(look_up, result_type)(whole_text())
+    return F.arrow_udf(look_up, ", ".join(map(" ".join, types.items())))(whole_text())
 
 
 def _head(lookup: Lookup) -> pa.Table:
@@ -150,14 +151,23 @@ def _head(lookup: Lookup) -> pa.Table:
     return lookup.table.where(level.isin(chosen)).drop("uses").toArrow().combine_chunks()
 
 
-def _finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives each key's place among the known ones, or -1."""
-    if pa.types.is_integer(known.type):
-        index = pd.Index(known.to_numpy())
-        return lambda keys: index.get_indexer(keys.to_numpy())
-
-    def find(keys: pa.Array) -> np.ndarray:
-        numbered = keys.dictionary_encode()
-        return places_among(numbered.dictionary, known)[numbered.indices.to_numpy()]
-
-    return find
+def _adder(keys_of: KeysOf, head: pa.Table) -> Callable[[pa.Array], list]:
+    """The function that gives one lookup's fields for some texts."""
+    known = head["key"].combine_chunks()
+    index = pd.Index(known.to_numpy()) if pa.types.is_integer(known.type) else None
+    # A key that is not found has place -1, which is this last value of 0.
+    columns = [np.r_[column.to_numpy(), 0.0] for column in head.drop_columns("key").columns]
+
+    def add(texts: pa.Array) -> list:
+        keys, offsets = keys_of(texts)
+        if index is None:
+            numbered = keys.dictionary_encode()
+            places = places_among(numbered.dictionary, known)[numbered.indices.to_numpy()]
+        else:
+            places = index.get_indexer(keys.to_numpy())
+        absent = np.flatnonzero(places < 0)
+        missed = to_lists(keys.take(absent), np.searchsorted(absent, offsets))
+        sums = [segment_sums(column[places], offsets) for column in columns]
+        return [*sums, np.diff(offsets), missed]
+
+    return add
