@@ -8,9 +8,10 @@ folder and read again, so no stage is computed twice and none is lost with an ex
 from pyspark.sql import DataFrame, SparkSession
 
 from genoframe.llm import decontamination, queries, simhash
-from genoframe.llm.frames import stored
+from genoframe.llm.frames import limit_arrow_batches
 from genoframe.llm.queries import read_table
 from genoframe.llm.toxicity import ToxicityModel
+from genoframe.sources.folders import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each SimHash group. Repeated rows form a group, as do all texts without words."""
+    limit_arrow_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -39,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's token ids, and give its place and checksum as read from the shards."""
+    limit_arrow_batches(spark)
     return queries.write_and_audit_tokens(docs)
 
 
