@@ -15,14 +15,14 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from genoframe.llm.frames import stored
+from genoframe.sources.folders import stored
 
 _ROWS_PER_TASK = 200_000
 
 
 @dataclass
 class Tree:
-    """Node 1 is the root. A split (feature, value) of node n sends rows above the value to 2n + 1."""
+    """Node 1 is the root. The split (feature, value) of node n sends higher values to 2n + 1."""
 
     splits: dict[int, tuple[str, int]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)
@@ -55,8 +55,8 @@ class BoostedTrees:
         ridge: float = 1.0,
     ) -> "BoostedTrees":
         """Learn from all rows whose boolean `label` is not null; without any, the odds are even."""
-        cells = rows.groupBy(*features).agg(F.count(label).alias("n"), F.count_if(label).alias("yes"))
-        cells = stored(cells.where("n > 0"), "feature-cells")
+        counts = F.count(label).alias("n"), F.count_if(label).alias("yes")
+        cells = stored(rows.groupBy(*features).agg(*counts).where("n > 0"), "feature-cells")
         n_cells, n, yes = cells.agg(F.count("*"), F.sum("n"), F.sum("yes")).first()
         if not n_cells:
             return cls(0.0)

@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_bytes
-from genoframe.llm.frames import stored
 from genoframe.llm.lookups import Lookup, add_up, count_keys
 from genoframe.llm.texts import ranges, whole_groups
+from genoframe.sources.folders import stored
 
 _BORDER = 0xFF
+_TRUNK_SUMS = "node long, zeros double, ones double, log_children double"
 
 
 def score_documents(
@@ -67,7 +68,7 @@ def fit_context_tree(
                 columns = [top.nodes, top.zeros, top.ones, top.log_children]
                 yield pa.record_batch(columns, ["node", "zeros", "ones", "log_children"])
 
-    sums = subtrees.mapInArrow(summarize, "node long, zeros double, ones double, log_children double")
+    sums = subtrees.mapInArrow(summarize, _TRUNK_SUMS)
     top = sums.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
     upper = _Level.gathered(trunk, *(column.to_numpy() for column in top.columns)).up_to(0)
     shared = documents.sparkSession.sparkContext.broadcast([vars(level) for level in upper])

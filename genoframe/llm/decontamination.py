@@ -19,8 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.llm.frames import row_key, spare_name, stored
+from genoframe.llm.frames import row_key, spare_name
 from genoframe.operators.groups import sized_for_join
+from genoframe.sources.folders import stored
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -49,7 +50,8 @@ def drop_contaminated(
     key = spare_name(documents)
     matches = _matches(documents, benchmark, shingle_words, threshold)
     found = stored(matches.select(F.col("row").alias(key)).distinct(), "contaminated")
-    return documents.join(sized_for_join(found, found.count()), row_key() == F.col(key), "left_anti")
+    found = sized_for_join(found, found.count())
+    return documents.join(found, row_key() == F.col(key), "left_anti")
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.sources.folders import new_folder, written
-
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
@@ -31,11 +29,6 @@ def spare_name(frame: DataFrame) -> str:
     return "_" * (1 + max(map(len, frame.columns)))
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into a table in the shared folder, where it outlives any executor."""
-    return written(frame, new_folder(frame.sparkSession, label))
-
-
 def seeded_draw(seed: int, *columns: Column | str) -> Column:
     """A number from 0 to 2**63 - 1 that looks random but follows from the seed and the columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1)

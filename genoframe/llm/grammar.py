@@ -71,7 +71,7 @@ class Grammar:
 def _frequent_pairs(
     sequence: np.ndarray, starts: np.ndarray, n_symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs at `starts`, rarest first, and for each place the rank of its pair or 0."""
+    """The frequent pairs at `starts`, rarest first, and the rank, or 0, at each place."""
     keys = sequence[starts].astype(np.int64) * n_symbols + sequence[starts + 1]
     places, ordered = _sorted_together(starts, keys)
     firsts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
@@ -86,7 +86,7 @@ def _frequent_pairs(
 
 
 def _paying(pairs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs that get a rule, where they are replaced, and which of them stands at each place."""
+    """The pairs that get a rule, where they are replaced, and which stands at each place."""
     chosen = _without_overlaps(ranks)
     numbers = ranks[chosen] - 1
     pays = np.bincount(numbers, minlength=len(pairs)) >= MIN_OCCURRENCES
@@ -95,7 +95,7 @@ def _paying(pairs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _sorted_together(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending places and their keys, reordered by key. Packed into one number they sort faster."""
+    """Ascending places and their keys, reordered by key. As one number they sort faster."""
     place_bits = int(places[-1]).bit_length()
     if int(keys.max()).bit_length() + place_bits > 63:
         order = np.argsort(keys)

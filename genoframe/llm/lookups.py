@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
-from genoframe.llm.frames import stored, whole_text
+from genoframe.llm.frames import whole_text
 from genoframe.llm.texts import pieces, places_among, segment_sums
 from genoframe.operators.groups import shuffled
+from genoframe.sources.folders import stored
 
 # The keys of some texts in order, and the offsets that delimit each text's.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -53,7 +54,7 @@ class Lookup:
 
 
 def count_keys(documents: DataFrame, keys_of: KeysOf, key_type: str, among: Column) -> DataFrame:
-    """Each `key` with its `uses` in all texts, and its count `n` in the rows where `among` holds."""
+    """Each `key` with its `uses` in all texts, and its count `n` in those where `among` holds."""
     texts = documents.select(whole_text().alias("text"), among.eqNullSafe(True).alias("among"))
     partial = texts.mapInArrow(
         lambda batches: _merged(_counted(batches, keys_of)), f"key {key_type}, uses long, n long"

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genoframe.llm.frames import seeded_draw, spare_name, stored
+from genoframe.llm.frames import seeded_draw, spare_name
 from genoframe.operators.groups import attach, number_rows, sized_for_join
+from genoframe.sources.folders import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -65,7 +66,8 @@ class Mixture:
         totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
         weighted = attach(totals, weights, ["source"], "left")
-        weighted = stored(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))), "weights")
+        weight = F.greatest("weight", F.lit(0.0))
+        weighted = stored(weighted.withColumn("weight", weight), "weights")
         epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
         targets = _water_filled(weighted, share, max_epochs).withColumn("epochs", epochs)
         sources = attach(targets, _last_draws(sizes, targets), ["source"], "left")
@@ -92,7 +94,8 @@ class Mixture:
 
     def _with_plan(self, rows: DataFrame) -> tuple[DataFrame, str]:
         plan = spare_name(rows)
-        packed = sized_for_join(self.sources.select(F.struct("*").alias(plan)), self.sources.count())
+        packed = self.sources.select(F.struct("*").alias(plan))
+        packed = sized_for_join(packed, packed.count())
         return rows.join(packed, F.col("source").eqNullSafe(F.col(f"{plan}.source"))), plan
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import lists_to_matrix, matrix_to_lists
-from genoframe.llm.frames import known_labels, seeded_draw, stored
+from genoframe.llm.frames import known_labels, seeded_draw
 from genoframe.llm.text_statistics import NAMES, text_statistics
 from genoframe.llm.texts import map_texts
 from genoframe.operators.groups import number_rows, sized_for_join
+from genoframe.sources.folders import stored
 
 # A statistic's effect is a broken line with corners at these quantiles of the training texts.
 _CORNERS = (0.0, 0.05, 0.2, 0.5, 0.8, 0.95, 1.0)
@@ -100,7 +101,7 @@ def classify_quality(
 
 
 def preference_pairs(labels: DataFrame, opponents: int = 4, seed: int = 0) -> DataFrame:
-    """Pair each labelled document with at least `opponents` of the other label, or all there are."""
+    """Pair each labelled document with `opponents` or more of the other label, or with all."""
     known = stored(known_labels(labels, "quality"), "quality-labels")
     order = [seeded_draw(seed, "doc_id"), "doc_id"]
     good, bad = (number_rows(known.where(side), order, "seat") for side in ("label", "NOT label"))

@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
-from genoframe.llm.frames import row_key, stored, whole_text
+from genoframe.llm.frames import row_key, whole_text
 from genoframe.llm.identifiers import find_identifiers
 from genoframe.llm.lookups import count_keys
 from genoframe.llm.texts import Terms, map_texts, pieces, ranges
 from genoframe.operators.groups import attach, sized_for_join
+from genoframe.sources.folders import stored
 
 REMOVED = "[REDACTED]"
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_bytes
-from genoframe.llm.frames import spare_name, stored
+from genoframe.llm.frames import spare_name
 from genoframe.llm.texts import (
     map_texts,
     ranges,
@@ -33,6 +33,7 @@ from genoframe.llm.texts import (
 )
 from genoframe.operators.components import lowest_connected
 from genoframe.operators.groups import attach, sized_for_join, without_copies
+from genoframe.sources.folders import stored
 
 HASH_SEED = 42
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_lists, owners, to_lists
 from genoframe.llm.factorization import Machine, fit_machine
-from genoframe.llm.frames import known_labels, seeded_draw, stored
+from genoframe.llm.frames import known_labels, seeded_draw
 from genoframe.llm.lookups import count_keys
 from genoframe.llm.texts import Terms, map_texts
 from genoframe.operators.groups import sized_for_join
+from genoframe.sources.folders import stored
 
 N_FEATURES = 1 << 20
 STEM_LENGTHS = (4, 6)

@@ -8,14 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.llm.frames import stored
 from genoframe.llm.lookups import Lookup, count_keys
 from genoframe.llm.texts import split_words
+from genoframe.sources.folders import stored
 
 
 @dataclass(frozen=True)
 class Unigrams:
-    """A `lookup` that adds up to n_tokens, n_known and base_score, and the tokens it learned from."""
+    """A `lookup` that adds up to n_tokens, n_known and base_score, and the tokens learned."""
 
     lookup: Lookup
     train_tokens: int

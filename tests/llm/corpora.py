@@ -43,8 +43,8 @@ def odd_rows(long_words=120_000):
 
 
 def frame(spark, rows, **types):
-    columns = {name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)}
-    return spark.createDataFrame(pa.table(columns))
+    columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types.values())]
+    return spark.createDataFrame(pa.table(columns, list(types)))
 
 
 def documents(spark, rows, clashing=False):

@@ -82,5 +82,6 @@ def test_delivered_documents_against_plain_word_counts(spark, delivered, monkeyp
         own = tokens[row.doc_id]
         known = sum(token in counts for token in own)
         assert row[1:5] == (row.doc_id in held_out, len(own), known, total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / room) for t in own))
+        expected = sum(math.log10((counts[token] + 0.1) / room) for token in own)
+        assert row.base_score == pytest.approx(expected)
         assert row.score < 0

@@ -68,7 +68,8 @@ def test_odd_rows(spark):
     assert [row.copies for row in account if row.doc_id == 20] == [3, 3]
     assert {(row.target, row.copies) for row in account if not row.size} == {(0, 0)}
     assert mix.columns == table.columns
-    assert tuples(mix, "doc_id") == ordered([row.doc_id] for row in account for _ in range(row.copies))
+    taken = [[row.doc_id] for row in account for _ in range(row.copies)]
+    assert tuples(mix, "doc_id") == ordered(taken)
 
 
 def test_empty_table(spark):

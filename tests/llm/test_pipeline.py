@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from genoframe.llm.frames import stored
+from genoframe.sources.folders import stored
 from tests.llm.corpora import documents, frame, odd_rows, prose
 from tests.support.compare import tuples
 
@@ -39,7 +39,8 @@ def stage_results(spark, docs, folder):
 
 def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     results = list(stage_results(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
-    polite, unique, clean, mixed, encoded = (Counter(r.doc_id for r in d.collect()) for d in results)
+    counts = (Counter(row.doc_id for row in docs.collect()) for docs in results)
+    polite, unique, clean, mixed, encoded = counts
     assert polite == Counter([*CLEAN, COPY, NEAR_COPY, LEAK])
     assert unique == Counter([*CLEAN, LEAK])
     assert clean == Counter(CLEAN)

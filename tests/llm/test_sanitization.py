@@ -78,7 +78,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
 
 
 def test_terms_become_their_nearest_safe_generalisation(spark):
-    texts = ["call HIV or zidovudine", "zidovudine to HIV", "a drug or drug for an illness, illness"]
+    texts = ["call HIV or zidovudine", "zidovudine to HIV", "a drug or drug for illness, illness"]
     broader = {"zidovudine": "antiretroviral", "antiretroviral": "drug", "hiv": "illness"}
     table = documents(spark, [*enumerate(texts), *background()])
     result = tuples(sanitize(table, Policy(protected_terms=["HIV"], broader=broader)))

@@ -21,7 +21,7 @@ def pages(spark, rows):
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("http://a.com/x", "a.com", "/x", "com/", "allow"),
-        ("https://Blog.EXAMPLE.com/en/1?a=/#b", "blog.example.com", "/en/1", "example.com/en/", "block"),
+        ("http://B.EXAMPLE.com/en/1?a=/#b", "b.example.com", "/en/1", "example.com/en/", "block"),
         ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("://net/fr/a://b\nc", "net", "/fr/a://b\nc", "net/fr/", "block"),
