@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
 from genoframe.llm.frames import whole_text
-from genoframe.llm.texts import pieces, places_among, segment_sums
+from genoframe.llm.texts import pieces, places_among, release_memory, segment_sums
 from genoframe.operators.groups import shuffled
 from genoframe.sources.folders import stored
 
@@ -94,6 +94,7 @@ def _counted(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.
             counted = numbers[np.repeat(is_among[piece], np.diff(offsets))]
             n = np.bincount(counted, minlength=len(uses))
             yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
+        release_memory()
 
 
 def _merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,7 @@ def _from_heads(lookups: Sequence[Lookup]) -> Column:
 
         for texts in batches:
             yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, _PIECE_BYTES)])
+            release_memory()
 
     return F.arrow_udf(look_up, ", ".join(map(" ".join, types.items())))(whole_text())
 

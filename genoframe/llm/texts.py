@@ -38,12 +38,19 @@ def map_texts(
     """The column that `kernel` computes, a piece at a time, from whole texts without nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, n_bytes)])
+        results = [kernel(texts[piece]) for piece in pieces(texts, n_bytes)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Marked so that the optimizer does not evaluate it a second time for a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed, which a reused worker would otherwise keep for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The batches of a partition that is sorted by an integer `key`, recut between groups."""
     held = []

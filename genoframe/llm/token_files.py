@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from genoframe.llm.frames import whole_text
 from genoframe.llm.grammar import Grammar
-from genoframe.llm.texts import pieces
+from genoframe.llm.texts import pieces, release_memory
 from genoframe.llm.tokenization import Encoder
 from genoframe.operators.groups import sized_for_join
 
@@ -57,6 +57,7 @@ def write_tokens(
         for batch in batches:
             for piece in pieces(batch["text"], shard_bytes):
                 ids, offsets = encoder.encode(batch["text"][piece])
+                release_memory()
                 grammar = Grammar.compress(np.insert(ids, offsets[1:], end_id))
                 yield _shard(batch["doc_id"][piece], np.diff(offsets) + 1, grammar)
 
@@ -65,6 +66,7 @@ def write_tokens(
         for shard in compress(batches):
             yield shard.add_column(0, "offset", pa.array([offset]))
             offset += shard["n_tokens"][0].as_py()
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -86,10 +88,10 @@ def write_tokens(
     }
     shards.write.options(**layout).parquet(f"{path}/shards", compression="none")
 
-    sizes = sorted(_shards(spark, path).groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = np.cumsum([0, *(size for _, size in sizes)]).tolist()
-    parts = [(part, start) for (part, _), start in zip(sizes, starts)]
-    spark.createDataFrame(parts, _PARTS).coalesce(1).write.parquet(f"{path}/parts")
+    sizes = _shards(spark, path).groupBy("part").agg(F.sum("n_tokens")).toArrow().sort_by("part")
+    starts = np.cumulative_sum(sizes[1].to_numpy(), include_initial=True)[:-1]
+    parts = spark.createDataFrame(pa.table({"part": sizes["part"], "part_start": starts}))
+    parts.coalesce(1).write.parquet(f"{path}/parts")
 
 
 def read_tokens(

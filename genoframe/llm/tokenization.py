@@ -52,8 +52,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_ends = _word_ends(json.loads(definition))
-        self._letters = _Remembering(self._encode_letters)
-        self._others = _Remembering(self._encode_each)
+        self._letters, self._others = _Memory(), _Memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that delimit each text's."""
@@ -72,8 +71,9 @@ class Encoder:
         cuts = np.repeat(edges, 2)[:-1]
         cuts[1::2] += pc.if_else(is_plain, pc.binary_length(letters), 0).to_numpy()
         halves, order = to_strings(codes, cuts), np.arange(2 * len(words))
-        firsts = self._letters(pc.utf8_lower(halves.take(order[::2])))
-        both = pa.concat_arrays([firsts, self._others(halves.take(order[1::2]))])
+        firsts = self._letters.ids_of(pc.utf8_lower(halves.take(order[::2])), self._encode_letters)
+        seconds = self._others.ids_of(halves.take(order[1::2]), self._encode_each)
+        both = pa.concat_arrays([firsts, seconds])
         ids, offsets = flatten_lists(both.take(order.reshape(2, -1).T.ravel()))
         return to_lists(ids, offsets[::2])
 
@@ -95,15 +95,15 @@ class Encoder:
         return to_lists(np.concatenate(parts), np.cumsum(lengths))
 
 
-class _Remembering:
-    """Wraps a function from strings to lists of ids, so that it sees each string only once."""
+class _Memory:
+    """The ids of the strings that have been encoded so far."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
+    def __init__(self):
         self._known = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def __call__(self, strings: pa.Array) -> pa.Array:
+    def ids_of(self, strings: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A list of ids for each string; `encode` sees only those that are new."""
         if self._known.nbytes > REMEMBERED_BYTES:
             self._known, self._ids = self._known[:0], self._ids[:0]
         numbered = strings.dictionary_encode()
@@ -111,7 +111,7 @@ class _Remembering:
         new = numbered.dictionary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._ids = pa.concat_arrays([self._ids, encode(new)])
         return self._ids.take(places[numbered.indices.to_numpy()])
 
 
