@@ -26,6 +26,9 @@ CHROMOSOME = ("tumor_set_id", "contig")
 RATIO_NOISE = 0.1**2
 BALANCE_NOISE = 0.05**2
 
+# About half the imbalance that one extra copy causes.
+MAX_BALANCED = 0.05
+
 
 @dataclass(frozen=True)
 class SegmentRules:
@@ -58,10 +61,10 @@ def segment_copy_number(
     A segment ends where its windows do. The stretches between have the state no_data, and segments
     with too little evidence are `uncertain`; neither has a copy number. n_tumor_only counts the
     windows that the normal does not cover, which weigh little. Copy numbers assume a pure tumor
-    whose median window has two copies, and minor_copy_number needs heterozygous positions.
+    whose median balanced window has two copies; minor_copy_number needs heterozygous positions.
     """
     on_genome = starting_on_genome(reads, contigs)
-    windows = (
+    windows = _centred(
         _log_ratios(on_genome, pairs, rules)
         .join(_allele_imbalance(on_genome, pairs, rules), [*CHROMOSOME, "bin"], "left")
         .fillna(0)
@@ -104,7 +107,7 @@ def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.nd
 
 
 def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
-    """Per window, the log2 depth ratio less the tumor's median, and the inverse of its variance."""
+    """Per window, the log2 depth ratio and the inverse of its variance."""
     # Mates are sequenced together, so each counts as half a fragment.
     fragments = F.when(F.col("mate_pos").isNull(), 1.0).otherwise(0.5)
     counts = checkpointed(
@@ -120,15 +123,22 @@ def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> Data
     # Half an imagined fragment keeps the ratio finite where only one side has reads.
     tumor, normal = F.col("tumor") + 0.5, F.col("normal") + 0.5
     counting_noise = (1 / tumor + 1 / normal) / math.log(2) ** 2
-    windows = counts.join(sequenced.where("both > 0"), "tumor_set_id", "left_semi").select(
+    return counts.join(sequenced.where("both > 0"), "tumor_set_id", "left_semi").select(
         *CHROMOSOME,
         "bin",
         (F.col("normal") == 0).alias("is_tumor_only"),
         F.log2(tumor / normal).alias("log2_ratio"),
         (1 / (counting_noise + RATIO_NOISE)).alias("ratio_weight"),
     )
+
+
+def _centred(windows: DataFrame) -> DataFrame:
+    """Subtract each tumor's median ratio: that of its balanced windows, if it has any."""
+    windows = checkpointed(windows)
     # Rounding bounds the number of distinct values that the exact median has to hold.
-    median = F.median(F.round("log2_ratio", 3)).alias("median")
+    ratio = F.round("log2_ratio", 3)
+    is_balanced = (F.col("n_het_sites") > 0) & (F.col("imbalance") < MAX_BALANCED)
+    median = F.coalesce(F.median(F.when(is_balanced, ratio)), F.median(ratio)).alias("median")
     return (
         attach(windows, windows.groupBy("tumor_set_id").agg(median), ["tumor_set_id"])
         .withColumn("log2_ratio", F.col("log2_ratio") - F.col("median"))
