@@ -7,8 +7,8 @@ The entity's information content is -log P(c), and the term discloses log P(c |
 their pointwise mutual information. A term that discloses too large a share of any entity is
 sanitised wherever it occurs: it becomes its nearest broader term that is safe, or is removed.
 
-Copies of a text would make all its words look revealing. So a term beside an entity counts once
-per distinct pair of neighbouring terms, and only if several different texts show the two together.
+Copies of a text would make even its common words look revealing. So a term beside an entity counts
+only once per distinct pair of neighbouring terms.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -49,7 +49,7 @@ class Policy:
 
     max_disclosure: float = 0.98
     window: int = 20
-    min_texts: int = 2
+    min_texts: int = 1
     protected_terms: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 

@@ -54,17 +54,20 @@ def background():
     return [(i, f"write to or call {prose(i, 50)} at example org") for i in range(100, 130)]
 
 
-def test_a_term_that_gives_an_address_away_goes_everywhere(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("min_texts, seen_once", [(1, "[REDACTED]"), (2, "Zanzibar")])
+def test_revealing_terms_go_everywhere(spark, as_if_large, monkeypatch, min_texts, seen_once):
     monkeypatch.setattr(sanitization, "SIEVE_BITS", 64)
     openings = ["write to", "call", "to or", "write", "at"]
     rows = [(i, f"{start} Quillfeather at q7@example.org") for i, start in enumerate(openings)]
     rows += [(10, "😀 QUILLFEATHER, at or to"), *[(11, "call Zanzibar at +1 (555) 010-9999")] * 9]
-    table, policy = documents(spark, rows + background()), Policy(max_disclosure=0.9)
+    rows += [(12, "call or write 10.0.0.1")] * 300
+    table = documents(spark, rows + background())
+    policy = Policy(max_disclosure=0.9, min_texts=min_texts)
     result = {row.doc_id: row for row in sanitize(table, policy).collect()}
     assert result[1].text == "call [REDACTED] at [EMAIL]"
     assert result[1].spans == [("email", 21, 35), ("term", 5, 17)]
     assert result[10][1:] == ("😀 [REDACTED], at or to", [("term", 2, 14)])
-    assert result[11].text == "call Zanzibar at [PHONE]"
+    assert result[11].text == f"call {seen_once} at [PHONE]"
     assert all(result[doc_id][1:] == (text, []) for doc_id, text in background())
 
 
