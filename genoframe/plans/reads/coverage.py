@@ -12,7 +12,7 @@ from genoframe.operators.groups import for_each
 from genoframe.operators.intervals import each_position
 from genoframe.operators.regions import Region, read_regions
 from genoframe.plans.defaults import REPORT_CONTIG
-from genoframe.sources.folders import new_folder
+from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_depth_lines
 
@@ -53,9 +53,10 @@ def depth_report(
     """
     tables = Tables(spark, data_dir)
     reads = tables.reads(*sets).where(_chromosome(tables, contig).holds_read())
-    # Runs are shuffled while they are compact and only then spread into positions.
-    runs = depth.read_depth_runs(reads).repartitionByRange("read_group_set_id", "start_pos")
-    return write_depth_lines(each_position(runs), output or new_folder(spark, "depth"), contig)
+    # Sorting samples its input first, which would otherwise repeat the sweep.
+    runs = checkpointed(depth.read_depth_runs(reads).drop("contig"))
+    in_order = runs.repartitionByRange("read_group_set_id", "start_pos")
+    return write_depth_lines(in_order, output or new_folder(spark, "depth"), contig)
 
 
 def read_depth(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from genoframe.sources.folders import Folder
 
 
-def write_depth_lines(depths: DataFrame, output: str, contig: str) -> DataFrame:
+def write_depth_lines(runs: DataFrame, output: str, contig: str) -> DataFrame:
     """Write `(pos,depth)` lines to `<output>/read_group_set_id=<set>/coverage_<contig>`.
 
-    `depths` must be range-partitioned by set and position, so that lines ascend across a folder's
-    files. Returns read_group_set_id, pos and depth as read back.
+    The `runs` of constant depth must be range-partitioned by set and start_pos, so that lines
+    ascend across a folder's files. A run stays one row until it is written, so no position is ever
+    sorted or shuffled. Returns read_group_set_id, pos and depth as read back.
     """
-    line = _bracketed(F.col("pos"), F.col("depth"))
-    fields = _write_track(depths, "read_group_set_id", line, output, f"coverage_{contig}")
+    positions = F.sequence("pos", F.col("end_pos") - 1).cast("array<string>")
+    between = F.concat(F.lit(","), F.col("depth").cast("string"), F.lit(")\n("))
+    lines = _bracketed(F.call_function("array_join", positions, between), F.col("depth"))
+    starts = runs.withColumnRenamed("start_pos", "pos")
+    fields = _write_track(starts, "read_group_set_id", lines, output, f"coverage_{contig}")
     return fields.select(
         "read_group_set_id",
         F.get("fields", 0).cast("long").alias("pos"),
@@ -67,5 +71,5 @@ def _write_track(rows: DataFrame, key: str, line: Column, output: str, name: str
     return stored.select(
         # Partition folders cannot tell an empty id from a null one, and ids are never null.
         F.coalesce(key, F.lit("")).alias(key),
-        F.split(F.translate("value", "()", ""), ",").alias("fields"),
+        F.split(F.replace(F.btrim("value", F.lit("()")), F.lit("(")), ",").alias("fields"),
     )

@@ -9,6 +9,7 @@ import pytest
 
 from genoframe.operators.bases import CallingRules
 from genoframe.operators.copy_number import SegmentRules, partition
+from genoframe.operators.intervals import SWEEP_TILE
 from genoframe.operators.regions import Locus, Region
 from genoframe.plans.reads import alleles, coverage, quality, search, storage
 from tests.support.compare import lines_in, tuples
@@ -73,6 +74,16 @@ def test_depth_lines(spark, four_reads, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["read_group_set_id=s"]
 
 
+def test_a_run_across_a_tile_edge_gets_a_line_per_position(spark, tables_of, tmp_path):
+    first = SWEEP_TILE - 2
+    folder = tables_of(aligned_reads=[read("r", first, "ACGTA")], contigs=[("1", 2 * SWEEP_TILE)])
+    result = coverage.depth_report(spark, folder, contig="1", output=str(tmp_path))
+    positions = range(first, first + 5)
+    assert tuples(result, "pos", "depth") == [(pos, 1) for pos in positions]
+    (track,) = tmp_path.glob("*/coverage_1")
+    assert lines_in(track) == [f"({pos},1)" for pos in positions]
+
+
 def test_depth_lines_ascend_across_files(spark, delivered, tmp_path, as_if_large):
     result = coverage.depth_report(spark, delivered, sets=["rgctl"], output=str(tmp_path))
     folder = tmp_path / "read_group_set_id=rgctl" / "coverage_21"
