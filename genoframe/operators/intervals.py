@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import bin_of
 from genoframe.operators.groups import sized_for_join
+from genoframe.sources.folders import stored
 
 SWEEP_TILE = 2**18
 MIN_JOIN_TILE = 256
@@ -156,7 +157,11 @@ def join_touching(runs: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()
 
 
 def join_across_tiles(runs: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """Merge runs that agree in `keys` and meet at a tile edge; at most two per tile are moved."""
+    """Merge runs that agree in `keys` and meet at a tile edge; at most two per tile are moved.
+
+    The runs are computed once, into a table from which both the inner and the outer ones are read.
+    """
+    runs = stored(runs, "runs")
     at_edge = (F.col("start_pos") % SWEEP_TILE == 0) | (F.col("end_pos") % SWEEP_TILE == 0)
     return runs.where(~at_edge).unionByName(_chains(runs.where(at_edge), keys, sums))
 

@@ -86,6 +86,11 @@ def test_genome_coverage_scans_the_reads_once(plan_of):
     assert plan_of("genome_coverage").count("aligned_reads.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["depth_intervals", "coverage_gaps"])
+def test_rejoining_runs_does_not_sweep_the_reads_again(plan_of, name):
+    assert "aligned_reads.parquet" not in plan_of(name)
+
+
 def test_many_regions_are_shuffled_instead_of_broadcast(plan_of, request):
     assert "BroadcastHashJoin" in plan_of("reads_region_scan")
     request.getfixturevalue("as_if_large")
