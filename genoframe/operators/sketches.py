@@ -9,23 +9,26 @@ compared exactly. Tasks thin their own sites as they read them, so one pass over
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import list_offsets, owners, run_offsets, stream_groups
-from genoframe.functions.genotypes import carrier_ids
+from genoframe.functions.arrow import stream_groups
 from genoframe.functions.variants import site
 from genoframe.operators import similarity
-from genoframe.operators.carriers import CarrierMatrix, SampleIndex
+from genoframe.operators.carriers import CarrierMatrix, SampleIndex, carrier_calls
 from genoframe.operators.groups import sized_for_join
 from genoframe.sources.folders import checkpointed
 
 _HASH_BITS = 62
 _SKETCHES = "callset_id string, level bigint, hashes array<bigint>, sizes array<bigint>"
 
+# Arrow batches that are thinned together, so that each sample gets many calls at a time.
+_BATCHES_AT_ONCE = 64
+
 
 def estimated_jaccard(variants: DataFrame, samples: SampleIndex, sketch_size: int) -> DataFrame:
     """A jaccard_estimate of the sites carried, for all callset_a < callset_b that carry any.
@@ -57,7 +60,8 @@ class _Sketch:
     def add(self, hashes: np.ndarray, capacity: int, level: int = 0) -> None:
         """Take in hashes that are complete from `level` up."""
         self.level = max(self.level, level)
-        self.hashes = np.union1d(self.hashes, hashes[hashes >> (_HASH_BITS - self.level) == 0])
+        pooled = np.sort(np.concatenate([self.hashes, hashes[_reach(hashes, self.level)]]))
+        self.hashes = pooled[np.diff(pooled, prepend=-1) > 0]
         sizes = self.sizes()
         self.level = max(self.level, int((sizes > capacity).sum()))
         self.hashes = self.hashes[: sizes[self.level]]
@@ -70,14 +74,15 @@ class _Sketch:
 def _sketches(variants: DataFrame, capacity: int) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketches = defaultdict(_Sketch)
-        for batch in batches:
-            carriers = batch["carriers"].flatten().dictionary_encode()
-            numbers = carriers.indices.to_numpy()
-            order = np.argsort(numbers)
-            hashes = batch["hash"].to_numpy()[owners(list_offsets(batch["carriers"]))[order]]
-            parts = np.split(hashes, run_offsets(numbers[order])[1:-1])
-            for callset_id, own in zip(carriers.dictionary.to_pylist(), parts):
-                sketches[callset_id].add(own, capacity)
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            calls = pa.Table.from_batches(held)
+            carriers = calls["callset_id"].combine_chunks().dictionary_encode()
+            owners = [sketches[callset_id] for callset_id in carriers.dictionary.to_pylist()]
+            numbers, hashes = carriers.indices.to_numpy(), calls["hash"].to_numpy()
+            kept = _reach(hashes, np.array([own.level for own in owners], np.int64)[numbers])
+            ends = np.bincount(numbers[kept], minlength=len(owners)).cumsum()
+            for own, new in zip(owners, np.split(hashes[kept][np.argsort(numbers[kept])], ends)):
+                own.add(new, capacity)
         yield from _as_rows(sketches)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +94,16 @@ def _sketches(variants: DataFrame, capacity: int) -> DataFrame:
             yield from _as_rows({callset_id: sketch})
 
     site_hash = F.shiftrightunsigned(F.xxhash64(site()), 64 - _HASH_BITS)
-    records = variants.select(site_hash.alias("hash"), carrier_ids().alias("carriers"))
-    partial = records.mapInArrow(thin, _SKETCHES).drop("sizes").repartition("callset_id")
+    calls = carrier_calls(variants.withColumn("hash", site_hash), "hash")
+    calls = calls.select("hash", "callset_id")
+    partial = calls.mapInArrow(thin, _SKETCHES).drop("sizes").repartition("callset_id")
     return partial.sortWithinPartitions("callset_id").mapInArrow(merge, _SKETCHES)
 
 
+def _reach(hashes: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    return hashes >> (_HASH_BITS - levels) == 0
+
+
 def _as_rows(sketches: Mapping[str, _Sketch]) -> Iterator[pa.RecordBatch]:
     rows = [{"callset_id": key, **vars(own), "sizes": own.sizes()} for key, own in sketches.items()]
     if rows:
