@@ -112,6 +112,7 @@ class CarrierMatrix:
 
     pieces: DataFrame
     samples: SampleIndex
+    is_checkpointed: bool = False
 
     @classmethod
     def from_lists(cls, rows: DataFrame, samples: SampleIndex) -> "CarrierMatrix":
@@ -152,11 +153,17 @@ class CarrierMatrix:
 
     def stacked(self, other: "CarrierMatrix") -> "CarrierMatrix":
         """The rows of both matrices, which must not share a row_key."""
-        return replace(self, pieces=self.pieces.unionByName(other.pieces))
+        return CarrierMatrix(self.pieces.unionByName(other.pieces), self.samples)
 
     def checkpointed(self) -> "CarrierMatrix":
         """The same matrix, computed once for repeated use."""
-        return replace(self, pieces=checkpointed(self.pieces))
+        if self.is_checkpointed:
+            return self
+        return CarrierMatrix(checkpointed(self.pieces), self.samples, is_checkpointed=True)
+
+    def of_part(self, part: str) -> "CarrierMatrix":
+        """The matrix that one `part` label stands for."""
+        return replace(self, pieces=self.pieces.where(F.col("part") == part))
 
     def entries(self) -> DataFrame:
         """One row per stored entry: part, row_key, weight, sample_idx and count."""

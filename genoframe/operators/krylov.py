@@ -148,7 +148,7 @@ class _JoinedPanel:
     """A panel of any height, kept as a table and multiplied through joins with the entries of X."""
 
     def __init__(self, matrix: CarrierMatrix, members: DataFrame, width: int):
-        self._entries = matrix.entries()
+        self._entries = matrix.checkpointed().entries()
         random = [F.xxhash64("sample_idx", F.lit(seed)) / 2.0**63 for seed in range(width)]
         self._table = members.select("sample_idx", F.array(F.lit(1.0), *random).alias("vector"))
 
@@ -187,9 +187,9 @@ class _JoinedPanel:
 
 
 def _whole_rows(matrix: CarrierMatrix) -> DataFrame:
-    """The rows of X in one piece each; none is longer than a column of the broadcast panel."""
+    """The rows of X, computed once and in one piece each; none outgrows a column of the panel."""
     if matrix.samples.n_blocks == 1:
-        return matrix.pieces.select("weight", "members", "counts")
+        return matrix.checkpointed().pieces.select("weight", "members", "counts")
     return checkpointed(
         matrix.pieces.groupBy("row_key", "weight")
         .agg(F.collect_list(F.struct("members", "counts")).alias("row"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.arrow import flatten_lists, matrix_to_lists, owners
 from genoframe.operators import krylov
 from genoframe.operators.carriers import CarrierMatrix
-from genoframe.operators.similarity import similarity_strips
+from genoframe.operators.similarity import diagonal, similarity_strips
 from genoframe.sources.folders import checkpointed
 
 # Up to this many samples the similarity matrix, at most 128 MB, is decomposed in one piece.
@@ -42,12 +42,12 @@ class Ordination:
     """Finds principal axes of a carrier matrix, for all of its samples or for subsets of them.
 
     Up to `MAX_DENSE_SAMPLES` the similarity matrix is formed once and each part is decomposed
-    exactly. For wider cohorts, or if `matrix_free` is set, it is never formed; see `krylov`.
+    exactly. For wider cohorts it is never formed; see `krylov`.
     """
 
-    def __init__(self, matrix: CarrierMatrix, matrix_free: bool = False):
+    def __init__(self, matrix: CarrierMatrix):
         self.samples = matrix.samples
-        self._is_dense = not matrix_free and matrix.samples.size <= MAX_DENSE_SAMPLES
+        self._is_dense = matrix.samples.size <= MAX_DENSE_SAMPLES
         if self._is_dense:
             self._strips = checkpointed(similarity_strips(matrix))
         else:
@@ -59,8 +59,7 @@ class Ordination:
         Every row of a part also has that part's `eigenvalues` and the `trace` of its centred
         matrix. `members` lists the (part, sample_idx) to place, by default all samples.
         """
-        if k < 1:
-            raise ValueError(f"k must be at least 1, got {k}")
+        _check_components(k)
         if members is None:
             members = self.samples.frame.withColumn("part", F.lit(""))
         members = members.select("part", F.col("sample_idx").cast("long"))
@@ -96,31 +95,29 @@ class Ordination:
         return axes
 
     def _iterated_part(self, part: str, members: DataFrame, k: int) -> DataFrame:
-        in_part = F.col("part") == part
-        matrix = CarrierMatrix(self._matrix.pieces.where(in_part), self.samples)
-        spectrum = krylov.leading_eigenpairs(matrix, members.where(in_part), k)
-        diagonal = (
-            matrix.entries()
-            .groupBy("row_key", "weight", "sample_idx")
-            .agg(F.sum("count").alias("count"))
-            .groupBy("sample_idx")
-            .agg(F.sum(F.col("weight") * F.pow("count", 2)).alias("diagonal"))
-        )
-        vectors = checkpointed(spectrum.vectors.join(diagonal, "sample_idx", "left").fillna(0))
-        entries = [F.round(F.get("vector", index), _DECIMALS) for index in range(k)]
-        *peaks, trace = vectors.agg(
-            *(F.min_by(entry, F.struct(-F.abs(entry), "sample_idx")) for entry in entries),
-            F.sum("diagonal") - spectrum.total / F.count("*"),
-        ).first()
-        signed = [-entry if peak < 0 else entry for entry, peak in zip(entries, peaks)]
-        return vectors.select(
-            F.lit(part).alias("part"),
-            "sample_idx",
-            F.array(signed).alias("coordinates"),
-            F.lit(spectrum.values).alias("eigenvalues"),
-            F.lit(trace).alias("trace"),
-            (F.col("diagonal") > 0).alias("carries"),
-        )
+        matrix = self._matrix.of_part(part)
+        spectrum = krylov.leading_eigenpairs(matrix, members.where(F.col("part") == part), k)
+        own_cells = diagonal(matrix).withColumnRenamed("i", "sample_idx")
+        placed = checkpointed(_signed(spectrum).join(own_cells, "sample_idx", "left").fillna(0))
+        (trace,) = placed.agg(F.sum("diagonal") - spectrum.total / F.count("*")).first()
+        return placed.withColumns(
+            {"part": F.lit(part), "trace": F.lit(trace), "carries": F.col("diagonal") > 0}
+        ).drop("diagonal")
+
+
+def matrix_free_axes(matrix: CarrierMatrix, k: int) -> DataFrame:
+    """Every sample's columns, its k `coordinates` and the `eigenvalues`, without forming S.
+
+    Unlike an `Ordination` this gives no trace and cannot be asked again, which saves a pass over
+    the matrix and a copy of it.
+    """
+    _check_components(k)
+    samples = matrix.samples
+    if samples.size == 0:
+        none = F.lit(None).cast("array<double>")
+        return samples.frame.withColumns({"coordinates": none, "eigenvalues": none})
+    spectrum = krylov.leading_eigenpairs(matrix, samples.frame, k)
+    return _signed(spectrum).join(samples.lookup("*"), "sample_idx")
 
 
 def explained_variance(axes: DataFrame) -> DataFrame:
@@ -160,6 +157,25 @@ def without_outliers(
     return reduce(lambda rows, more: rows.union(more), removed, staying)
 
 
+def _check_components(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+
+
+def _signed(spectrum: krylov.Spectrum) -> DataFrame:
+    """Per sample_idx, its `coordinates` on the signed eigenvectors, and the `eigenvalues`."""
+    entries = [F.round(F.get("vector", index), _DECIMALS) for index in range(len(spectrum.values))]
+    peaks = spectrum.vectors.agg(
+        *(F.min_by(entry, F.struct(-F.abs(entry), "sample_idx")) for entry in entries)
+    ).first()
+    signed = [-entry if peak < 0 else entry for entry, peak in zip(entries, peaks)]
+    return spectrum.vectors.select(
+        "sample_idx",
+        F.array(signed).alias("coordinates"),
+        F.lit(spectrum.values).alias("eigenvalues"),
+    )
+
+
 def _lies_beyond(n_deviations: float, n_samples: int) -> Column:
     """On a centred unit vector of n entries, one standard deviation is 1 / sqrt(n)."""
 

@@ -1,6 +1,6 @@
 """Principal axes as weights on variants, so that further samples can be placed on them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ class SiteAxes:
     def learn(cls, panel: CarrierMatrix, targets: DataFrame, k: int) -> "SiteAxes":
         """Find `k` axes from a panel's matrix `of_sites`, using the sites that `targets` have."""
         typed = targets.select(site_key().alias("row_key")).distinct()
-        shared = replace(panel, pieces=panel.pieces.join(shuffled(typed), "row_key", "left_semi"))
+        pieces = panel.pieces.join(shuffled(typed), "row_key", "left_semi")
+        shared = CarrierMatrix(pieces, panel.samples)
         loadings = row_loadings(shared, k, power=1)
         frequency = (F.col("n_carriers") / panel.samples.size).alias("frequency")
         return cls(loadings.select(F.col("row_key").alias("site_key"), frequency, "loadings"))

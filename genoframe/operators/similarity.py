@@ -102,26 +102,18 @@ def margins(matrix: CarrierMatrix) -> DataFrame:
 
     The row sums are X'(X 1), and the diagonal is the sum of each sample's squared entries.
     """
-
-    def add(batches: Batches) -> Batches:
-        for batch in batches:
-            members, offsets = flatten_lists(batch["members"])
-            cells, places = np.unique(owners(offsets) << 32 | members, return_inverse=True)
-            counts, rows = np.bincount(places, flatten_lists(batch["counts"])[0]), cells >> 32
-            weighted = counts * batch["weight"].to_numpy()[rows]
-            i, places = np.unique(cells & 0xFFFFFFFF, return_inverse=True)
-            factors = batch["total"].to_numpy()[rows], counts
-            sums = [np.bincount(places, weighted * factor).astype(int) for factor in factors]
-            yield pa.record_batch([i, *sums], ["i", "row_sum", "diagonal"])
-
     if matrix.samples.n_blocks == 1:
         pieces = matrix.pieces.withColumn("total", list_sum("counts"))
     else:
         pieces = matrix.checkpointed().pieces
         totals = pieces.groupBy("row_key").agg(F.sum(list_sum("counts")).alias("total"))
         pieces = pieces.join(shuffled(totals), "row_key")
-    partial = pieces.mapInArrow(add, "i bigint, row_sum bigint, diagonal bigint")
-    return partial.groupBy("i").agg(*(F.sum(name).alias(name) for name in ("row_sum", "diagonal")))
+    return _add_up_margins(pieces)
+
+
+def diagonal(matrix: CarrierMatrix) -> DataFrame:
+    """Per sample i that has entries in one part, its `diagonal` cell. No entry is shuffled."""
+    return _add_up_margins(matrix.pieces.withColumn("total", F.lit(0))).drop("row_sum")
 
 
 def row_statistics(strips: DataFrame, samples: SampleIndex) -> DataFrame:
@@ -171,6 +163,24 @@ def nearest_neighbors(matrix: CarrierMatrix, n_neighbors: int) -> DataFrame:
     return with_callset_ids(ranked.where(F.col("neighbor_rank") <= n_neighbors), matrix.samples)
 
 
+def _add_up_margins(pieces: DataFrame) -> DataFrame:
+    """Per sample i, row_sum and diagonal, from pieces that know the `total` of their whole row."""
+
+    def add(batches: Batches) -> Batches:
+        for batch in batches:
+            members, offsets = flatten_lists(batch["members"])
+            cells, places = np.unique(owners(offsets) << 32 | members, return_inverse=True)
+            counts, rows = np.bincount(places, flatten_lists(batch["counts"])[0]), cells >> 32
+            weighted = counts * batch["weight"].to_numpy()[rows]
+            i, places = np.unique(cells & 0xFFFFFFFF, return_inverse=True)
+            factors = batch["total"].to_numpy()[rows], counts
+            sums = [np.bincount(places, weighted * factor).astype(int) for factor in factors]
+            yield pa.record_batch([i, *sums], ["i", "row_sum", "diagonal"])
+
+    partial = pieces.mapInArrow(add, "i bigint, row_sum bigint, diagonal bigint")
+    return partial.groupBy("i").agg(*(F.sum(name).alias(name) for name in ("row_sum", "diagonal")))
+
+
 def _with_both_rows(strips: DataFrame, samples: SampleIndex, statistic: str) -> DataFrame:
     """Cells with one of the `row_statistics` of both samples, suffixed _i and _j."""
     cells, rows = to_cells(strips, samples), row_statistics(strips, samples)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.variants import frequency_at_least
 from genoframe.operators import ancestry, panels, relatedness
 from genoframe.operators.carriers import CarrierMatrix, SampleIndex
-from genoframe.operators.ordination import Ordination, component_columns
+from genoframe.operators.ordination import component_columns, matrix_free_axes
 from genoframe.plans.defaults import COMMON_FREQUENCY
 from genoframe.session import run_together
 from genoframe.sources.folders import checkpointed, new_folder
@@ -28,8 +28,7 @@ def biobank_pcoa(spark: SparkSession, data_dir: str, *, k: int = 2) -> DataFrame
     tables = Tables(spark, data_dir)
     samples = SampleIndex.of(tables["biobank_callsets"].select("callset_id"))
     matrix = CarrierMatrix.of_sites(tables.biobank_variants(), samples)
-    axes = Ordination(matrix, matrix_free=True).axes(k)
-    return axes.select(
+    return matrix_free_axes(matrix, k).select(
         "callset_id", *component_columns(k), *component_columns(k, "eigenvalues", "eigenvalue")
     )
 
