@@ -7,7 +7,8 @@ distances is above r, and the survivors are verified bit by bit.
 
 One such table over a whole corpus would be quadratic, so it is cut into tiles that tasks can hold:
 two linked fingerprints agree on all but r bands of their bits, and meet in the tile of those
-bands. No link is lost on the way.
+bands. A crowd of near copies agrees on most bits, so it is banded again by those that vary within
+it. No link is lost on the way.
 """
 
 import math
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_bytes
@@ -41,6 +42,9 @@ HASH_SEED = 42
 TYPICAL_BUCKET = 128
 CHUNK_SIZE = 512
 
+# A bucket of more chunks than this is banded again, if that at least halves its pairs.
+MAX_CHUNKS = 16
+
 
 def fingerprint(text: Column | str = "text", shingle_words: int = 4) -> Column:
     """The 64-bit SimHash of a text with A-Z lower-cased, as a signed long.
@@ -144,15 +148,54 @@ def spanning_links(prints: DataFrame, max_distance: int, n_pivots: int = 32) ->
 
 
 def _tiles(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint in all its tiles. A crowded bucket has a tile for each two of its chunks."""
+    """Each fingerprint in all its tiles."""
     masks = _band_masks(prints.count(), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     buckets = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    return _cut_buckets(buckets, max_distance)
+
+
+def _cut_buckets(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """Tiles of bounded size in which any two linked fingerprints of a bucket meet."""
     crowded = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK_SIZE).alias("n_chunks"))
     crowded = stored(crowded.where("n_chunks > 2"), "crowded-buckets")
+    is_huge = F.col("n_chunks") > MAX_CHUNKS
+    n_crowded, n_huge = crowded.agg(F.count("*"), F.count_if(is_huge)).first()
+    sized = buckets.join(sized_for_join(crowded, n_crowded), "bucket", "left")
+    if not n_huge:
+        return _chunk_pairs(sized)
+
+    banded = stored(_banded_again(sized.where(is_huge), n_huge, max_distance), "finer-buckets")
+    sizes = banded.groupBy("bucket", "finer").count()
+    n_members = F.sum("count") / (max_distance + 1)
+    shares = sizes.groupBy("bucket").agg((F.sum(F.pow("count", 2)) / n_members**2).alias("pairs"))
+    eased = sized_for_join(stored(shares.where("pairs <= 0.5"), "eased-buckets"), n_huge)
+    finer = banded.join(eased, "bucket", "left_semi").selectExpr("fingerprint", "finer AS bucket")
+    others = sized.join(eased, "bucket", "left_anti")
+    return _chunk_pairs(others).union(_cut_buckets(finer, max_distance))
+
+
+def _banded_again(members: DataFrame, n_buckets: int, max_distance: int) -> DataFrame:
+    """Each member in a `finer` bucket per band. Bits are dealt to the bands, most varied first."""
+    n_bands = max_distance + 1
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("bias", "bit"))
+    masks = (
+        members.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .groupBy("bucket", "bit")
+        .agg(F.abs(F.sum(2 * F.getbit("fingerprint", "bit") - 1)).alias("bias"))
+        .withColumn("band", turn % n_bands)
+        .groupBy("bucket", "band")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+    )
+    banded = members.join(sized_for_join(masks, n_buckets * n_bands), "bucket")
+    finer = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return banded.select("fingerprint", "bucket", finer.alias("finer"))
+
+
+def _chunk_pairs(members: DataFrame) -> DataFrame:
+    """A tile for each two of a bucket's n_chunks, and a single one where that is null."""
     chunked = (
-        buckets.join(sized_for_join(crowded, crowded.count()), "bucket", "left")
-        .fillna({"n_chunks": 2})
+        members.fillna({"n_chunks": 2})
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "n_chunks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
         .where("own != other")

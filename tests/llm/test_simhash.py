@@ -21,6 +21,14 @@ def lowest_reachable(linked):
     return labels
 
 
+def assert_links_connect_all_close_values(spark, values):
+    links = simhash.spanning_links(frame(spark, values[:, None], fingerprint="int64"), 4).collect()
+    found = np.eye(len(values), dtype=bool)
+    found[tuple(np.searchsorted(values, links).T)] = True
+    close = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4
+    assert (lowest_reachable(found | found.T) == lowest_reachable(close)).all()
+
+
 def test_groups_equal_those_of_all_pairs(spark, delivered):
     ids, texts = zip(*tuples(queries.read_table(spark, delivered, "documents"), "doc_id", "text"))
     prints = np.array([plain_fingerprint(text) for text in texts], np.uint64)
@@ -41,12 +49,18 @@ def test_no_link_is_lost_in_crowds_or_chains(spark, monkeypatch, typical_bucket,
 
     crowd = [flips(random.integers(3, 7)) for _ in range(400)]
     chains = np.bitwise_xor.accumulate([flips(random.choice([4, 4, 4, 5, 30])) for _ in range(400)])
-    values = np.unique(np.r_[crowd, chains])
-    links = simhash.spanning_links(frame(spark, values[:, None], fingerprint="int64"), 4).collect()
-    found = np.eye(len(values), dtype=bool)
-    found[tuple(np.searchsorted(values, links).T)] = True
-    close = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4
-    assert (lowest_reachable(found | found.T) == lowest_reachable(close)).all()
+    assert_links_connect_all_close_values(spark, np.unique(np.r_[crowd, chains]))
+
+
+def test_a_huge_bucket_is_banded_again_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CHUNK_SIZE", 8)
+    # No bit of the first band varies, so all fingerprints share one bucket.
+    varying = np.int64(1) << np.array([bit for bit in range(32, 64) if bit % 5])
+    values = np.unique(np.random.default_rng(2).integers(0, 2, (3000, len(varying))) @ varying)
+    assert_links_connect_all_close_values(spark, values)
+
+    n_shuffled = simhash._tiles(frame(spark, values[:, None], fingerprint="int64"), 4).count()
+    assert n_shuffled < len(values) ** 2 / simhash.CHUNK_SIZE / 3
 
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
