@@ -10,6 +10,10 @@ number of shingles that its largest item may lack, so an item that reaches the t
 missed. A document's size decides which partitions it could contain, and its sketch keeps only the
 hashes low enough for their signatures. Candidates are verified on the shingles themselves.
 
+Many items may share a passage, such as an instruction, and so may many documents. These are never
+all paired: copies of an item are searched as one, a signature takes shared shingles only if the
+item has too few of its own, and a candidate is verified against just its item.
+
 Words are runs of letters, marks and digits, lower-cased. A text of fewer words than a shingle has
 one shingle, so such an item matches only a document of just these words. No words match nothing.
 """
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.llm.frames import row_key, spare_name
-from genoframe.operators.groups import sized_for_join
+from genoframe.operators.groups import attach, shuffled, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -40,7 +44,9 @@ def find_contamination(
     `benchmark` has item_id and text. Repeated rows of either table are reported once.
     """
     matches = _matches(documents, benchmark, shingle_words, threshold)
-    return matches.select("row.doc_id", "item.item_id", "containment")
+    names = _worded_items(benchmark).select("item", "item_id")
+    named = matches.join(sized_for_join(names, benchmark.count()), "item")
+    return named.select("row.doc_id", "item_id", "containment")
 
 
 def drop_contaminated(
@@ -60,42 +66,63 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold:
     texts = documents.select(row_key().alias("row"), "text")
     items = stored(_signed_items(benchmark, width, threshold), "items")
     candidates = stored(_candidates(texts, items, width), "candidates")
-    n_candidates = candidates.count()
-
-    suspects = texts.join(sized_for_join(candidates, n_candidates), "row", "left_semi")
-    shingles = suspects.select("row", _words()).select(
-        "row", F.explode(F.array_distinct(_shingles(width, _spelled))).alias("shingle")
+    suspects = texts.join(sized_for_join(candidates, candidates.count()), "row", "left_semi")
+
+    spelled = items.select(F.explode("shingles").alias("shingle"))
+    weight = spelled.agg(F.sum(F.ceil(F.octet_length("shingle") / _ROW_BYTES))).first()[0] or 0
+    present = (
+        suspects.select("row", _words())
+        .select("row", F.explode(_shingles(width, _spelled)).alias("shingle"))
+        .join(sized_for_join(spelled.distinct(), weight), "shingle", "left_semi")
+        .distinct()
     )
-    wanted = items.select("item", "size", "needed", F.explode("shingles").alias("shingle"))
-    weight = wanted.agg(F.sum(F.ceil(F.octet_length("shingle") / _ROW_BYTES))).first()[0] or 0
     return (
-        shingles.join(sized_for_join(wanted, weight), "shingle")
-        .join(sized_for_join(candidates, n_candidates), ["row", "item"], "left_semi")
+        candidates.join(sized_for_join(items, weight), "item")
+        .select("row", "item", "size", "needed", F.explode("shingles").alias("shingle"))
+        .join(shuffled(present), ["row", "shingle"], "left_semi")
         .groupBy("row", "item", "size", "needed")
-        .agg(F.count_distinct("shingle").alias("shared"))
+        .agg(F.count("*").alias("shared"))
         .where("shared >= needed")
         .select("row", "item", (F.col("shared") / F.col("size")).alias("containment"))
     )
 
 
+def _worded_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct row's item_id, its words, and their digest `item`, which its copies share."""
+    worded = benchmark.select("item_id", "text").distinct().select("item_id", _words())
+    return worded.withColumn("item", F.md5(_spelled(F.col("words"))))
+
+
 def _signed_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """Items with their shingles, size, size partition, signature and the shingles they need."""
 
     def needed(size: Column) -> Column:
         return F.ceil(F.round(size * threshold, 9))
 
-    largest = F.pow(2, F.col("partition") + 1) - 1
-    k = (largest - needed(largest) + _SURE_HITS).cast("int")
-    hashes = F.array_sort(F.transform("shingles", lambda words: F.xxhash64(F.split(words, " "))))
-    return (
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"), _words())
+    items = (
+        without_copies(_worded_items(benchmark).drop("item_id"), "item")
         .select("item", F.array_distinct(_shingles(width, _spelled)).alias("shingles"))
         .withColumn("size", F.size("shingles"))
         .where("size > 0")
         .withColumns({"partition": F.floor(F.log2("size")), "needed": needed(F.col("size"))})
-        .withColumn("signature", F.slice(hashes, 1, k))
+    )
+    largest = F.pow(2, F.col("partition") + 1) - 1
+    k = F.least(largest - needed(largest) + _SURE_HITS, "n_own")
+    length = F.greatest(k, F.col("size") - F.col("needed") + 1).cast("int")
+    ranked = items.join(shuffled(_ranked_hashes(items)), "item")
+    return ranked.select(*items.columns, F.slice("hashes", 1, length).alias("signature"))
+
+
+def _ranked_hashes(items: DataFrame) -> DataFrame:
+    """Each item's `hashes`: in ascending order the n_own that no other has, then the rarest."""
+    hashes = items.select("item", F.explode("shingles").alias("shingle"))
+    hashes = hashes.select("item", F.xxhash64(F.split("shingle", " ")).alias("hash"))
+    owners = hashes.groupBy("hash").agg(F.count("*").alias("n_items"))
+    ranked = F.sort_array(F.collect_list(F.struct("n_items", "hash")))["hash"]
+    return (
+        attach(hashes, shuffled(owners), ["hash"])
+        .groupBy("item")
+        .agg(ranked.alias("hashes"), F.count_if(F.col("n_items") == 1).alias("n_own"))
     )
 
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 import regex
 
-from genoframe.llm import queries
+from genoframe.llm import decontamination, queries
 from genoframe.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import assert_same_rows, executed_plan, tuples
@@ -51,6 +51,27 @@ def test_edited_items_of_every_size_are_found_as_by_all_pairs(spark, as_if_large
     assert tuples(found) == expected
 
 
+def test_a_shared_instruction_and_copied_items_pair_no_document_with_all_items(spark):
+    instruction = prose(0, 25)
+    items = [(i, f"{instruction} {prose(i, 12)}") for i in range(1, 60)]
+    items += [(i, items[0][1].replace(" ", " - ", i % 3)) for i in range(60, 90)]
+    rows = [(i, f"{instruction} {prose(i, 40)}") for i in (1, 2, *range(100, 160))]
+    tests = benchmark(spark, items)
+    signed = decontamination._signed_items(tests, 5, 0.8).collect()
+    hashes = [value for item in signed for value in item.signature]
+    assert len(signed) == 59 and len(hashes) == len(set(hashes))
+    found = tuples(find_contamination(documents(spark, rows), tests))
+    assert found == all_pairs(rows, items) and len(found) == 32
+
+
+def test_items_with_hardly_a_shingle_of_their_own_are_found(spark):
+    passage = prose(0, 40)
+    items = [(0, passage), *((n, f"{passage} {prose(n, n)}") for n in range(1, 14))]
+    rows = [(1, passage), (2, f"{passage} {prose(12, 5)}"), (3, prose(0, 33))]
+    found = tuples(find_contamination(documents(spark, rows), benchmark(spark, items)))
+    assert found == all_pairs(rows, items) and len(found) == 22
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     ending = " ".join(dict(rows)[-9].split()[-20:])
