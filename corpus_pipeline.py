@@ -1,17 +1,27 @@
 """From raw documents to token shards for training a language model.
 
-Every stage takes all that the one before it kept. Its result is written as Parquet to the shared
-folder and read again, so no stage is computed twice and none is lost with an executor. The folder
-`sf_dir` holds the documents, their labels and the benchmark.
+Every stage takes all that the one before it kept. Its result is written as Parquet and read again,
+so no stage is computed twice and none is lost with an executor. The folder `sf_dir` holds the
+documents, their labels and the benchmark.
 """
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from genoframe.llm import decontamination, queries, simhash
 from genoframe.llm.frames import limit_arrow_batches
 from genoframe.llm.queries import read_table
 from genoframe.llm.toxicity import ToxicityModel
-from genoframe.sources.folders import stored
+from genoframe.session import build_session
+from genoframe.sources.deliveries import delivery_name
+from genoframe.sources.folders import Folder, new_folder
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.production_mixture(docs).apply(docs)
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row's token ids, and give its place and checksum as read from the shards."""
     limit_arrow_batches(spark)
-    return queries.write_and_audit_tokens(docs)
+    return queries.write_and_audit_tokens(docs, output)
 
 
 STAGES = [
@@ -54,9 +66,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Further columns pass all but the last."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Further columns pass all but the last.
+
+    Each stage leaves its rows in `<output>/<stage>/documents.parquet`, and the last one its shards
+    in `tokens` beside them. `output` defaults to a new shared folder. A stage appears whole or not
+    at all, so a run that is started again on its `output` goes on after the last finished one.
+    """
+    folder = Folder(spark, output or new_folder(spark, "pipeline"))
+    if output:
+        _tie_to_input(folder, sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        finished = folder / name
+        if not finished.exists():
+            with folder.staging() as staging:
+                if stage is write_token_shards:
+                    stage = partial(stage, output=(staging / "tokens").path)
+                stage(spark, docs, sf_dir).write.parquet((staging / "documents.parquet").path)
+                staging.move_to(finished)
+        docs = read_table(spark, finished.path, "documents")
+        log.info("Rows after %s: %d, in %s", name, docs.count(), finished.path)
     return docs
+
+
+def _tie_to_input(folder: Folder, sf_dir: str) -> None:
+    """Mark a new folder with the files of the input tables, and refuse one made from others."""
+    tables = (read_table(folder.spark, sf_dir, name) for name in INPUT_TABLES)
+    marks, mark = folder / "_input", "-".join(map(delivery_name, tables))
+    if not marks.names() and not folder.names():
+        marks.create_marker(mark)
+    if marks.names() != [mark]:
+        raise FileExistsError(f"{folder.path} was not made from the present files of {sf_dir}")
+
+
+def main() -> None:
+    """Run the pipeline from the command line or spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
