@@ -1,13 +1,18 @@
 """The insult here is made up for the tests."""
 
+import shutil
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 import corpus_pipeline
+from genoframe.llm import token_files
+from genoframe.llm.toxicity import ToxicityModel
 from genoframe.sources.folders import stored
 from tests.llm.corpora import documents, frame, odd_rows, prose
 from tests.support.compare import tuples
+from tests.support.stops import PlannedStop
 
 CLEAN, TOXIC, COPY, NEAR_COPY, LEAK = range(100, 200), range(200, 230), 300, 301, 302
 
@@ -49,6 +54,26 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(results[-1])
 
 
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, folder, tmp_path):
+    corpus, output = str(shutil.copytree(folder, tmp_path / "corpus")), tmp_path / "output"
+    with mock.patch.object(token_files, "read_tokens", side_effect=PlannedStop):
+        with pytest.raises(PlannedStop):
+            corpus_pipeline.run(spark, corpus, str(output))
+    assert (output / "mixing").exists() and not (output / "token_shards").exists()
+
+    with mock.patch.object(ToxicityModel, "fit", side_effect=PlannedStop):
+        result = corpus_pipeline.run(spark, corpus, str(output))
+    mixed = spark.read.parquet(f"{output}/mixing/documents.parquet")
+    shards = token_files.read_tokens(spark, f"{output}/token_shards/tokens")
+    assert tuples(result, "doc_id") == tuples(mixed, "doc_id")
+    assert tuples(result.drop("ids_crc32")) == tuples(shards.drop("ids"))
+
+    documents(spark, [(1, "more")]).write.mode("append").parquet(f"{corpus}/documents.parquet")
+    for taken in (output, tmp_path):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run(spark, corpus, str(taken))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_and_empty_input_keeps_its_columns(spark, folder, rows):
     table = documents(spark, rows, clashing=True)
