@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text is the set of its terms and their stems, hashed into a fixed number of features, so an insult
-weighs the same in a long text as in a short one. Besides a weight per feature the machine learns
-what any two mean together, such as an insult and the mention of a group.
+weighs the same in a long text as in a short one. A stem that the text uses in several forms is a
+feature once more, which tells a tirade from a chance word. Besides a weight per feature the machine
+learns what any two mean together, such as an insult and the mention of a group.
 
 Most terms say nothing about toxicity, and the rare ones would let the machine memorise its
 training texts. So each feature is scaled by the probability that it is associated with the label
@@ -128,13 +129,24 @@ def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct features of each text, and the offsets that delimit them."""
     terms = Terms.of(texts)
     rows, lengths = owners(terms.offsets) * N_FEATURES, terms.ends - terms.starts
-    stems = [(rows + (terms.hashes(n) + n) % N_FEATURES)[lengths >= n] for n in STEM_LENGTHS]
-    cells = np.sort(np.concatenate([rows + terms.hashes() % N_FEATURES, *stems]))
-    cells = cells[np.diff(cells, prepend=-1) > 0]
+    forms = terms.hashes() % N_FEATURES
+    kinds = [rows + forms]
+    for n in STEM_LENGTHS:
+        stems = rows + (terms.hashes(n) + n) % N_FEATURES
+        per_form = _distinct((stems * N_FEATURES + forms)[lengths >= n]) // N_FEATURES
+        in_several = per_form[np.diff(per_form, prepend=-1) == 0]
+        # Flipping a stem's bits gives it a second feature in the same row.
+        kinds += [per_form, in_several ^ (N_FEATURES - 1)]
+    cells = _distinct(np.concatenate(kinds))
     offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * N_FEATURES)
     return pa.array((cells % N_FEATURES).astype(np.int32)), offsets
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     return to_lists(*_features(texts))
 

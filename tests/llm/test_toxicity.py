@@ -37,6 +37,14 @@ def test_pairs_are_learned_that_no_linear_model_can(spark):
     assert accuracy(rank=0) < 0.8
 
 
+def test_a_stem_in_several_forms_is_told_from_one_repeated_word(spark):
+    phrases = ["grumble{0}a grumble{0}b", "grumble{0}a grumble{0}a", "grumble{0}a", ""]
+    rows = [(i, f"{prose(i, 20)} {phrases[i % 4].format(i)}") for i in range(400)]
+    table, known = documents(spark, rows), labels(spark, [(i, int(i % 4 == 0)) for i in range(200)])
+    kept = ToxicityModel.fit(table, known).drop_toxic(table.where("doc_id >= 200"))
+    assert tuples(kept, "doc_id") == [(i,) for i in range(200, 400) if i % 4]
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
     rows = [(i, prose(i, 30 + i) + " Dolt!" * (i % 4 == 0)) for i in range(100, 400)]
     marks = [(i, int(i % 4 == 0)) for i in range(100, 400)]
