@@ -70,8 +70,9 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "replacement"))).alias("edits"))
     )
     edits = stored(edits, "term-edits")
+    n_edits = edits.agg(F.sum(F.size("edits"))).first()[0] or 0
     texts = documents.select("doc_id", row_key().alias("row"), whole_text().alias("text"))
-    edited = texts.join(sized_for_join(edits, edits.count()), "row", "left")
+    edited = texts.join(sized_for_join(edits, n_edits), "row", "left")
     result = edited.withColumn("new", F.arrow_udf(_rewrite, _RESULT)("text", "edits"))
     return result.select("doc_id", F.coalesce("new.text", "text").alias("text"), "new.spans")
 

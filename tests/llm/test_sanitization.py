@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from genoframe.llm import queries, sanitization
 from genoframe.llm.identifiers import find_identifiers
 from genoframe.llm.sanitization import Policy, revealing_terms, sanitize
+from genoframe.operators import groups
 from tests.llm.corpora import documents, odd_rows, ordered, prose
-from tests.support.compare import tuples
+from tests.support.compare import executed_plan, tuples
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -88,6 +89,13 @@ def test_terms_become_their_nearest_safe_generalisation(spark):
     assert [row[1] for row in result[:3]] == ["call illness or drug", "drug to illness", texts[2]]
 
 
+def test_the_many_edits_of_one_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 100)
+    result = sanitize(documents(spark, [(1, "HIV " * 101)]), Policy(protected_terms=["HIV"]))
+    assert "Broadcast" not in executed_plan(result)
+    assert result.first().text == "[REDACTED] " * 101
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(9, 120_000)
     private = {(None, "+4222222222222"): "[PHONE]", (6, f"{long} 10.0.0.1"): f"{long} [IP]"}
