@@ -8,6 +8,7 @@ backward ranges hold no position and never match.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ MIN_JOIN_TILE = 256
 # Join tiles widen until the looked-up ranges fall into no more pieces than this, or four each.
 JOIN_PIECES = 50_000
 
-# A scan filter names up to this many values of a key, and bounds for up to this many contigs.
+# A scan filter names up to this many values of a key, and up to this many pairs of bounds.
 FILTER_VALUES = 10_000
-FILTER_CONTIGS = 128
+FILTER_BOUNDS = 128
 
 
 def range_length() -> Column:
@@ -204,16 +205,14 @@ class _TiledRanges:
         test = (F.col(point) >= self.first) & (F.col(point) < self.end)
         if not self.extents:
             return test
-        by_contig = defaultdict(list)
-        for extent in self.extents:
-            by_contig[extent[on[-1]]].append(extent)
         for key in on:
             test &= F.col(key).isin(sorted({extent[key] for extent in self.extents} - {None}))
-        if len(by_contig) > FILTER_CONTIGS:
-            return test
         contig, position = F.col(on[-1]), F.col(point)
-        bounds = ((name, *_reach(own)) for name, own in by_contig.items())
-        return test & any_of([(contig == n) & position.between(a, b - 1) for n, a, b in bounds])
+        bounded = [
+            contig.isin(bounds.contigs) & position.between(bounds.first, bounds.end - 1)
+            for bounds in _shared_bounds(self.extents, on[-1])
+        ]
+        return test & any_of(bounded) if bounded else test
 
     def join_points(
         self, rows: DataFrame, point: str, pieces: DataFrame, on: Sequence[str], how: str
@@ -230,7 +229,40 @@ class _TiledRanges:
         )
 
 
-def _reach(extents: Sequence[Row]) -> tuple[int, int]:
+class _Bounds(NamedTuple):
+    """The positions [first, end), which hold all ranges of some contigs."""
+
+    contigs: list[str]
+    first: int
+    end: int
+
+
+def _shared_bounds(extents: Sequence[Row], key: str) -> list[_Bounds]:
+    """Bounds for all contigs, at most twice as wide as each needs; none if they are too many.
+
+    The JVM does not compile the long method that a test per contig becomes. So broad requests,
+    whose rows all pass through it, share a few bounds, while narrow ones keep their own.
+    """
+    by_contig = defaultdict(list)
+    for extent in extents:
+        if extent[key] is not None:
+            by_contig[extent[key]].append(extent)
+    separate = [_Bounds([contig], *_reach(own)) for contig, own in by_contig.items()]
+    shared = []
+    for own in sorted(separate, key=lambda bounds: bounds.end - bounds.first, reverse=True):
+        for place, wider in enumerate(shared):
+            both = _Bounds(wider.contigs + own.contigs, *_reach([wider, own]))
+            if both.end - both.first <= 2 * (own.end - own.first):
+                shared[place] = both
+                break
+        else:
+            shared.append(own)
+        if len(shared) > FILTER_BOUNDS:
+            return []
+    return shared
+
+
+def _reach(extents: Sequence[Row | _Bounds]) -> tuple[int, int]:
     firsts, ends = [extent.first for extent in extents], [extent.end for extent in extents]
     return min(firsts, default=0), max(ends, default=0)
 

@@ -100,3 +100,15 @@ def test_regions_and_loci_are_read_from_text():
     assert Locus.parse(str(Locus("11", 7))) == Locus("11", 7)
     with pytest.raises(ValueError, match="contig:start:end"):
         Region.parse("17:5-9")
+
+
+def test_scan_filters_keep_every_range_and_at_most_twice_its_contigs_reach(spark):
+    spans = [(f"wide{n}", n, 500 + 10 * n) for n in range(20)]
+    spans += [(f"narrow{n}", 40 * n, 40 * n + 10) for n in range(20)]
+    ranges = spark.createDataFrame([*spans, (None, 0, 9)], ["key", "start_pos", "end_pos"])
+    points = ranges.selectExpr("key", "explode(sequence(0, 999)) AS pos")
+    near = set(tuples(intervals.near_ranges(points, "pos", ranges, ["key"])))
+    n_near = Counter(key for key, _ in near)
+    for key, start, end in spans:
+        assert {(key, pos) for pos in range(start, end)} <= near
+        assert n_near[key] <= 2 * (end - start)

@@ -36,6 +36,16 @@ def test_tables_of_regions_push_their_sets_contigs_and_bounds(plan_of, name, set
     assert re.search(rf"And\(EqualTo\({contig},\w+\),And\(GreaterThanOrEqual", pushed)
 
 
+@pytest.mark.parametrize("name", ["multi_set_scan", "reads_region_scan"])
+def test_generated_methods_are_short_enough_to_be_compiled(
+    spark, delivered_large, configure, capsys, name
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    PLANS[name](spark, delivered_large).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_sparse_results_shuffle_no_dense_strips(plan_of):
     assert "partial_sum(shared" in plan_of("similarity_sparse")
     assert "shared" not in plan_of("similarity_row_stats")
