@@ -7,8 +7,8 @@ The entity's information content is -log P(c), and the term discloses log P(c |
 their pointwise mutual information. A term that discloses too large a share of any entity is
 sanitised wherever it occurs: it becomes its nearest broader term that is safe, or is removed.
 
-Copies of a text would make even its common words look revealing. So a term beside an entity counts
-only once per distinct pair of neighbouring terms.
+Copies of a text would make even its common words look revealing. So every count, near an entity or
+not, is taken over the distinct texts. A passage that different texts share counts in each of them.
 """
 
 from collections.abc import Collection, Iterator, Mapping
@@ -26,7 +26,7 @@ from genoframe.llm.frames import row_key, whole_text
 from genoframe.llm.identifiers import find_identifiers
 from genoframe.llm.lookups import count_keys
 from genoframe.llm.texts import Terms, map_texts, pieces, ranges
-from genoframe.operators.groups import attach, sized_for_join
+from genoframe.operators.groups import attach, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
 REMOVED = "[REDACTED]"
@@ -86,22 +86,21 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
         climbed = rows.join(ladders, "term").withColumn("term", F.col("above"))
         return rows.union(climbed.select(rows.columns)) if policy.broader else rows
 
-    uses = count_keys(documents, _term_keys, "long", F.lit(True))
+    texts = _distinct_texts(documents)
+    uses = count_keys(texts, _term_keys, "long", F.lit(True))
     uses = stored(uses.select(F.col("key").alias("term"), "uses"), "term-counts")
     n_positions = uses.agg(F.sum("uses")).first()[0] or 0
-    near = stored(_near_entities(documents, policy.window, protected), "co-occurrences")
-    entities = near.groupBy("entity").agg(F.count_distinct("context").alias("around"))
+    near = stored(_near_entities(texts, policy.window, protected), "co-occurrences")
+    entities = near.groupBy("entity").agg(F.sum("n").alias("around"))
     pairs = with_broader(near).groupBy("entity", "term")
     pairs = pairs.agg(
-        F.sum("n").alias("with_copies"),
-        F.count_distinct("context").alias("together"),
+        F.sum("n").alias("together"),
         F.count_distinct("digest").alias("n_texts"),
     ).where(F.col("n_texts") >= policy.min_texts)
     totals = with_broader(uses).groupBy("term").agg(F.sum("uses").alias("uses"))
 
-    elsewhere = F.col("uses") - F.col("with_copies")
     content = -F.log2(F.col("around") / (n_positions + 1))
-    mutual = content + F.log2(F.col("together") / (F.col("together") + elsewhere))
+    mutual = content + F.log2(F.col("together") / F.col("uses"))
     named = pa.table({"term": protected, "disclosure": np.ones(len(protected))})
     revealing = (
         attach(attach(pairs, totals, ["term"]), entities, ["entity"])
@@ -116,8 +115,17 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     return revealing.join(nearest, "term", "left").fillna({"replacement": REMOVED})
 
 
-def _near_entities(documents: DataFrame, window: int, protected: np.ndarray) -> DataFrame:
-    """How often, per text digest, each term in each context of two neighbours is near an entity."""
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each different `text` once, with its `digest`. Only texts that have copies are grouped."""
+    texts = documents.select(F.xxhash64("text").alias("digest"), whole_text().alias("text"))
+    copied = stored(texts.groupBy("digest").count().where("count > 1"), "copied-digests")
+    copied = sized_for_join(copied.select("digest"), copied.count())
+    originals = without_copies(texts.join(copied, "digest", "left_semi"), "digest")
+    return texts.join(copied, "digest", "left_anti").unionByName(stored(originals, "copied-texts"))
+
+
+def _near_entities(texts: DataFrame, window: int, protected: np.ndarray) -> DataFrame:
+    """How often, per text digest, each term is near an entity."""
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +135,7 @@ def _near_entities(documents: DataFrame, window: int, protected: np.ndarray) ->
             for piece in pieces(batch["text"]):
                 yield _pairs_in(batch[piece], window, protected)
 
-    texts = documents.select(whole_text().alias("text"), F.xxhash64("text").alias("digest"))
-    pairs = texts.mapInArrow(pair_up, "entity long, term long, context long, digest long")
+    pairs = texts.mapInArrow(pair_up, "entity long, term long, digest long")
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
 
 
@@ -151,13 +158,10 @@ def _pairs_in(batch: pa.RecordBatch, window: int, protected: np.ndarray) -> pa.R
     firsts[again] = np.maximum(firsts[again], stops[again - 1])
     lengths = stops - firsts
     places, rows = ranges(firsts, lengths), np.repeat(rows, lengths)
-    before = np.maximum(places - 1, terms.offsets[rows])
-    after = np.minimum(places + 1, terms.offsets[rows + 1] - 1)
     return pa.record_batch(
         {
             "entity": np.repeat(entities, lengths),
             "term": hashes[places],
-            "context": 31 * (31 * hashes[before] + hashes[places]) + hashes[after],
             "digest": batch["digest"].take(rows),
         }
     )

@@ -72,6 +72,27 @@ def test_revealing_terms_go_everywhere(spark, as_if_large, monkeypatch, min_text
     assert all(result[doc_id][1:] == (text, []) for doc_id, text in background())
 
 
+def test_a_name_in_a_shared_signature_also_goes_where_it_stands_alone(spark):
+    signature = "write to Quillfeather at q7@example.org"
+    signed = [(i, f"{prose(i, 60)} {signature}") for i in range(1000)]
+    plain = [(i, f"write to or call {prose(i, 60)} at example org") for i in range(1000, 2000)]
+    table = documents(spark, [*signed, *plain, (-1, "call Quillfeather")])
+    result = dict(tuples(sanitize(table), "doc_id", "text"))
+    assert result[-1] == "call [REDACTED]"
+    assert all(result[doc_id].endswith("write to [REDACTED] at [EMAIL]") for doc_id, _ in signed)
+
+
+@pytest.mark.parametrize("copied", ["call Zanzibar at 10.0.0.1", "write to Zanzibar"])
+def test_copies_of_a_text_change_no_disclosure(spark, as_if_large, copied):
+    def disclosures(rows):
+        found = revealing_terms(documents(spark, rows), Policy(max_disclosure=0.1))
+        return dict(tuples(found, "term", "disclosure"))
+
+    rows = [(1, "call Zanzibar at 10.0.0.1"), (2, "write to Zanzibar"), *background()]
+    copies = [(i % 5, copied) for i in range(40)]
+    assert disclosures(rows + copies) == pytest.approx(disclosures(rows))
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = ["hiv rash", "rash hiv", "rash alone", "ten other terms that make up the rest of it"]
     policy = Policy(max_disclosure=0.1, protected_terms=["HIV"])
