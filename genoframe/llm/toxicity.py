@@ -22,7 +22,7 @@ from genoframe.llm.factorization import Machine, fit_machine
 from genoframe.llm.frames import known_labels, seeded_draw
 from genoframe.llm.lookups import count_keys
 from genoframe.llm.texts import Terms, map_texts
-from genoframe.operators.groups import sized_for_join
+from genoframe.operators.groups import attach, sized_for_join
 from genoframe.sources.folders import stored
 
 N_FEATURES = 1 << 20
@@ -32,6 +32,14 @@ STEM_LENGTHS = (4, 6)
 PRIOR_ODDS = 1e-3
 MIN_SCALE = 0.01
 
+# Near copies have this Jaccard similarity or more on the `SKETCH_SIZE` least of their shingle
+# hashes. A document is looked up under its `N_PROBES` least.
+MIN_SIMILARITY = 0.7
+SKETCH_SIZE = 128
+N_PROBES = 8
+
+_SHINGLE_BITS = 40
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -87,22 +95,50 @@ class ToxicityModel:
 
 
 def _distinct_examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
-    """One doc_id per label and least shingle hash, with its rows, their bytes and a seeded draw."""
+    """Each labelled doc_id that is no near copy, with its rows, their bytes and a seeded draw."""
     known = stored(known_labels(labels, "toxic"), "toxicity-labels")
-    return (
+    sketched = (
         documents.select("doc_id", "text")
         .join(sized_for_join(known, known.count()), "doc_id")
-        .withColumn("least", map_texts(_least_shingle, "long"))
+        .withColumn("sketch", map_texts(_least_shingles, "array<long>"))
         .groupBy("doc_id", "label")
         .agg(
-            F.min("least").alias("least"),
+            _least(F.flatten(F.collect_set("sketch"))).alias("sketch"),
             F.count("*").alias("n_rows"),
             F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes"),
         )
-        .groupBy("least", "label")
-        .agg(F.min(F.struct("doc_id", "n_rows", "n_bytes")).alias("first"))
-        .select("label", "first.*", seeded_draw(seed, "first.doc_id").alias("draw"))
     )
+    sketched = stored(sketched, "toxicity-sketches")
+    examples = sketched.drop("sketch").join(_near_copies(sketched), "doc_id", "left_anti")
+    return examples.withColumn("draw", seeded_draw(seed, "doc_id"))
+
+
+def _near_copies(sketched: DataFrame) -> DataFrame:
+    """The doc_ids that are found similar to a lower one with the same label.
+
+    A shared hash may come from a common passage, so it only proposes the lowest doc_id that has it
+    for comparison. The whole sketch is a probe too, so that exact copies always meet.
+    """
+    probes = F.array_append(F.slice("sketch", 1, N_PROBES), F.xxhash64("sketch"))
+    probed = sketched.select("doc_id", "label", F.explode(probes).alias("probe"))
+    firsts = probed.groupBy("label", "probe").agg(F.min("doc_id").alias("first"))
+    originals = sketched.select(F.col("doc_id").alias("first"), F.col("sketch").alias("original"))
+    either = _least(F.concat("sketch", "original"))
+    both = F.array_intersect(either, F.array_intersect("sketch", "original"))
+    return (
+        attach(probed, firsts, ["label", "probe"])
+        .where(F.col("first") < F.col("doc_id"))
+        .select("doc_id", "first")
+        .distinct()
+        .join(sketched, "doc_id")
+        .join(originals, "first")
+        .where(F.size(both) >= MIN_SIMILARITY * F.size(either))
+        .select("doc_id")
+    )
+
+
+def _least(hashes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
 
 
 def _last_draw(examples: DataFrame, max_rows: int, max_bytes: int) -> int:
@@ -151,13 +187,15 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return to_lists(*_features(texts))
 
 
-def _least_shingle(texts: pa.Array) -> pa.Array:
-    """The MinHash of each text's runs of eight terms, which near copies are likely to share."""
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    """The `SKETCH_SIZE` least distinct hashes of each text's runs of eight terms, ascending."""
     terms = Terms.of(texts)
     rows, n_terms = owners(terms.offsets), np.diff(terms.offsets)
     lasts = np.arange(len(rows)) + np.minimum(n_terms, 8)[rows] - 1
     whole = lasts < terms.offsets[rows + 1]
     hashes = terms.content.between(terms.starts[whole], terms.ends[lasts[whole]])
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, rows[whole], hashes)
-    return pa.array(least)
+    mask = (1 << _SHINGLE_BITS) - 1
+    cells = _distinct(rows[whole].astype(np.int64) << _SHINGLE_BITS | hashes & mask)
+    rows, bounds = cells >> _SHINGLE_BITS, np.arange(len(texts) + 1)
+    kept = np.arange(len(cells)) - np.searchsorted(rows, bounds)[rows] < SKETCH_SIZE
+    return to_lists(pa.array(cells[kept] & mask), np.searchsorted(rows[kept], bounds))

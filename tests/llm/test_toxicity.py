@@ -5,7 +5,7 @@ import pytest
 
 from genoframe.llm import queries
 from genoframe.llm.factorization import Machine
-from genoframe.llm.toxicity import ToxicityModel
+from genoframe.llm.toxicity import ToxicityModel, _distinct_examples
 from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import tuples
 
@@ -45,6 +45,16 @@ def test_a_stem_in_several_forms_is_told_from_one_repeated_word(spark):
     assert tuples(kept, "doc_id") == [(i,) for i in range(200, 400) if i % 4]
 
 
+def test_texts_that_share_a_passage_all_count_and_near_copies_once(spark):
+    rows = [(i, f"{prose(i, 200)} {prose(999, 150)}") for i in range(60)]
+    copies = [(100 + i, text) for i, text in rows]
+    copies += [(200 + i, f"{text} again") for i, text in rows]
+    marks = [(doc_id, 0) for doc_id, _ in rows + copies] + [(300, 1)]
+    table = documents(spark, [*rows, *copies, (300, rows[0][1])])
+    examples = _distinct_examples(table, labels(spark, marks), seed=0)
+    assert tuples(examples, "doc_id") == [(i,) for i in [*range(60), 300]]
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
     rows = [(i, prose(i, 30 + i) + " Dolt!" * (i % 4 == 0)) for i in range(100, 400)]
     marks = [(i, int(i % 4 == 0)) for i in range(100, 400)]
