@@ -2,7 +2,7 @@
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A pass replaces
 all frequent pairs at once, and where two overlap the more frequent one wins, as it would if they
-were replaced one at a time.
+were replaced one at a time. Passes go on until no pair occurs often enough to pay for a rule.
 """
 
 from dataclasses import dataclass
@@ -12,8 +12,8 @@ import numpy as np
 # A rule costs three stored numbers, so a pair must occur this often to save anything.
 MIN_OCCURRENCES = 4
 
-# Passes end once one shortens the sequence by less than this share.
-MIN_GAIN = 0.01
+# An odd 64-bit number, whose multiples put equally frequent pairs in a haphazard order.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -34,20 +34,30 @@ class Grammar:
         n_terminals = int(ids.max(initial=0)) + 1
         sequence = ids.astype(np.int32)
         rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(n_terminals, np.int32)
-        is_open = np.ones(len(sequence), bool)
-        while len(starts := np.flatnonzero(is_open[:-1])) >= MIN_OCCURRENCES:
-            pairs, ranks = _frequent_pairs(sequence, starts, len(lengths))
+        origins, settled = np.arange(len(ids), dtype=np.int32), np.full(len(ids), -1, np.int32)
+        is_open = origins < len(ids) - 1
+        while is_open.any():
+            overlapping = _overlapping_in_runs(sequence, is_open)
+            is_open[overlapping] = False
+            pairs, ranks = _frequent_pairs(sequence, np.flatnonzero(is_open), len(lengths))
             pairs, places, numbers = _paying(pairs, ranks)
             sequence[places] = len(lengths) + numbers
-            # A rare pair stays rare, so the next pass counts only the frequent and the new ones.
-            is_open, stays = ranks > 0, np.ones(len(sequence), bool)
-            is_open[places - 1], stays[places + 1] = True, False
-            sequence, is_open = sequence.compress(stays), is_open.compress(stays)
             rules.append(pairs)
             lengths = np.r_[lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]]
-            if len(places) <= MIN_GAIN * len(sequence):
-                break
-        return cls(n_terminals, np.concatenate(rules), lengths[n_terminals:], sequence)
+
+            # A rare pair stays rare whatever its symbols grow into, so a symbol between two rare
+            # pairs is settled, and later passes work on the rest alone.
+            is_open = ranks > 0
+            is_open[overlapping] = is_open[overlapping - 1]
+            is_open[places] = is_open[places + 1]
+            stays = is_open | np.r_[False, is_open[:-1]]
+            leaves = ~stays
+            stays[places + 1] = leaves[places + 1] = False
+            done, kept = np.flatnonzero(leaves), np.flatnonzero(stays)
+            settled[origins[done]] = sequence[done]
+            sequence, origins, is_open = sequence[kept], origins[kept], is_open[kept]
+        settled[origins] = sequence
+        return cls(n_terminals, np.concatenate(rules), lengths[n_terminals:], settled[settled >= 0])
 
     def expand(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from `start` up to `end`. Only the symbols that reach into them are expanded."""
@@ -68,6 +78,13 @@ class Grammar:
         return ids[start - offsets[first] : end - offsets[first]]
 
 
+def _overlapping_in_runs(sequence: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """The place of every second pair in a run of one symbol, which overlaps the pair before it."""
+    twins = np.flatnonzero((sequence[:-1] == sequence[1:]) & is_open[:-1])
+    run_starts = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, twins, 0))
+    return twins[(twins - run_starts) % 2 == 1]
+
+
 def _frequent_pairs(
     sequence: np.ndarray, starts: np.ndarray, n_symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +94,10 @@ def _frequent_pairs(
     firsts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     counts = np.diff(firsts, append=len(keys))
     frequent = np.flatnonzero(counts >= MIN_OCCURRENCES)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    # With ties in the order of the ids, a passage of rising ids would lose only two pairs a pass.
+    draws = ordered[firsts[frequent]].view(np.uint64) * _SCRAMBLE
+    draws = (draws ^ draws >> 32) * _SCRAMBLE >> 32
+    frequent = frequent[np.argsort(counts[frequent] << 32 | draws.view(np.int64), kind="stable")]
 
     pair_ranks, ranks = np.zeros(len(firsts), np.int32), np.zeros(len(sequence), np.int32)
     pair_ranks[frequent] = np.arange(1, len(frequent) + 1)
@@ -108,9 +128,6 @@ def _sorted_together(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray,
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
     """Places of frequent pairs that outrank both neighbours, then those in the gaps they leave."""
     open_ranks = np.r_[np.int32(0), ranks, np.int32(0)]
-    # Neighbours tie only in a run of one symbol, of which every other pair can be replaced.
-    ties = np.flatnonzero(ranks[1:] == ranks[:-1])
-    open_ranks[1 + (ties | 1)] = 0
     chosen = np.zeros(len(open_ranks), bool)
     for _ in range(2):
         chosen[1:-1] |= open_ranks[1:-1] > np.maximum(open_ranks[:-2], open_ranks[2:])

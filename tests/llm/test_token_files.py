@@ -1,5 +1,7 @@
 import os
 import zlib
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from genoframe.llm import queries, tokenization
-from genoframe.llm.grammar import Grammar
+from genoframe.llm.grammar import MIN_OCCURRENCES, Grammar
 from genoframe.llm.token_files import read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_rows, ordered
 from tests.support.compare import tuples
@@ -67,6 +69,30 @@ def test_repetition_compresses_into_nested_rules(motif):
     assert grammar.lengths.max() > 1000
 
 
+def most_occurrences(sequence):
+    """How often the most frequent pair occurs without overlapping itself."""
+    counts, lasts = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if lasts.get(pair) != place - 1:
+            counts[pair], lasts[pair] = counts[pair] + 1, place
+    return max(counts.values(), default=0)
+
+
+def test_a_passage_that_is_a_small_share_of_its_shard_becomes_one_rule():
+    passage, fillers = np.arange(300), np.split(np.arange(1000, 201_000), 4)
+    ids = np.concatenate([part for filler in fillers for part in (passage, filler)])
+    grammar = Grammar.compress(ids)
+    assert (grammar.lengths.max(), len(grammar.sequence)) == (300, 200_004)
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@given(st.lists(st.integers(0, 3), max_size=200), st.integers(1, 9))
+@settings(deadline=None, database=None, max_examples=300)
+def test_no_pair_that_would_pay_is_left(motif, repeats):
+    grammar = Grammar.compress(np.array(motif * repeats + sorted(motif), np.int32))
+    assert most_occurrences(grammar.sequence) < MIN_OCCURRENCES
+
+
 def test_odd_rows_round_trip_and_any_range_can_be_read(spark, tmp_path, plain_ids):
     rows, path = odd_rows(), str(tmp_path / "tokens")
     table = documents(spark, rows, clashing=True)
