@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genoframe.session import is_local
 
+_STAGING, _PUBLISHED = "_staging-", "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -28,10 +30,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark does not hide, sorted; none if the folder is missing."""
-        file_system, path = self._resolve()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in self._entries() if not name.startswith(("_", ".")))
+
+    def is_vacant(self) -> bool:
+        """Whether the folder is missing or holds nothing but what a killed run was preparing."""
+        return all(name.startswith(_STAGING) for name in self._entries())
+
+    def is_published(self) -> bool:
+        """Whether `publishing` has filled the folder to the end."""
+        return (self / _PUBLISHED).exists()
 
     def create_marker(self, name: str) -> None:
         """Create an empty file in the folder, failing if it is there already."""
@@ -51,13 +58,29 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new hidden subfolder in which to prepare output; it alone is removed afterwards."""
-        own = self / f"_staging-{uuid.uuid4().hex}"
+        own = self / f"{_STAGING}{uuid.uuid4().hex}"
         try:
             yield own
         finally:
             file_system, path = own._resolve()
             file_system.delete(path, True)
 
+    @contextmanager
+    def publishing(self) -> Iterator["Folder"]:
+        """A `staging` folder for a few tables, which fill this vacant one if nothing fails."""
+        if not self.is_vacant():
+            raise FileExistsError(f"{self.path} is not empty")
+        with self.staging() as staging:
+            yield staging
+            for name in staging.names():
+                (staging / name).move_to(self / name)
+            self.create_marker(_PUBLISHED)
+
+    def _entries(self) -> Iterator[str]:
+        file_system, path = self._resolve()
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        return (entry.getPath().getName() for entry in entries)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
