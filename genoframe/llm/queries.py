@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.llm import decontamination, simhash, token_files
+from genoframe.llm.collocations import mine_collocations
 from genoframe.llm.context_tree import fit_context_tree
+from genoframe.llm.credentials import FORMAL_KINDS
 from genoframe.llm.frames import limit_arrow_batches
 from genoframe.llm.identifiers import KINDS
 from genoframe.llm.lookups import add_up
 from genoframe.llm.mixing import Mixture, cyclic_weights
 from genoframe.llm.quality import classify_quality
 from genoframe.llm.sanitization import sanitize
+from genoframe.llm.secret_scans import EXAMPLE, LIVE, SHARED, SecretScan
 from genoframe.llm.toxicity import ToxicityModel
 from genoframe.llm.unigrams import fit_unigrams
 from genoframe.llm.urls import Rule, judge_pages
@@ -34,8 +37,9 @@ URL_RULES = (
     Rule("net", "/fr/", blocks=True),
 )
 
-# What `benchmark_contamination` returns, stated plainly for DuckDB.
+# What `benchmark_contamination` and `phrase_collocations` return, stated plainly for DuckDB.
 BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text()
+PHRASE_COLLOCATIONS_SQL = Path(__file__).with_name("phrase_collocations.sql").read_text()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,19 +53,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spans read kind:start:end, joined by commas; base_sha256 digests those of the identifiers.
     """
-
-    def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(written, ",")
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
-
     return sanitize(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(_of_kinds(*KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
         F.col("text").alias("sanitized_text"),
     )
 
@@ -152,6 +148,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, held_out, 0.5)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lang's 2,000 firmest phrases of two to four words among those that occur 30 times."""
+    documents = read_table(spark, data_dir, "documents")
+    return mine_collocations(documents, max_words=4, min_count=30, absorbed_percent=80, top=2000)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, counted by form and by verdict, and listed as in `personal_data`.
+
+    The table names no repositories, so each document is one, and its source is the owner.
+    """
+
+    def n_judged(verdict: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.verdict == verdict)).cast("long")
+
+    documents = read_table(spark, data_dir, "documents")
+    scan = SecretScan.of(documents, owner=F.col("source"), repository=F.col("doc_id"))
+    return scan.spans().select(
+        "doc_id",
+        *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORMAL_KINDS),
+        F.sha2(_listed(_of_kinds(*FORMAL_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.array_join("spans.verdict", ",").alias("verdicts"),
+        *(n_judged(verdict).alias(f"n_{verdict}") for verdict in (LIVE, SHARED, EXAMPLE)),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
