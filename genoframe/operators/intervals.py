@@ -94,11 +94,9 @@ def overlap_join(
     `min_tile` should not be below the usual length of a row.
     """
     lookup = _TiledRanges.of(ranges, [], min_tile)
-    start = F.greatest("start_pos", F.lit(lookup.first))
-    end = F.least("end_pos", F.lit(lookup.end))
-    tiled = _in_bins(rows, start, end, lookup.width, "_tile")
     return (
-        tiled.join(sized_for_join(lookup.pieces, lookup.max_pieces), [*on, "_tile"])
+        lookup.tiled(rows)
+        .join(sized_for_join(lookup.pieces, lookup.max_pieces), [*on, "_tile"])
         .withColumns(
             {
                 "overlap_start": F.greatest("start_pos", "range_start"),
@@ -111,6 +109,18 @@ def overlap_join(
     )
 
 
+def overlapping_any(
+    rows: DataFrame, ranges: DataFrame, on: Sequence[str], min_tile: int = MIN_JOIN_TILE
+) -> DataFrame:
+    """The rows that share a position with some range, at most once for each tile they reach."""
+    lookup = _TiledRanges.of(ranges, [], min_tile)
+    keys = {key: f"_range_{key}" for key in (*on, "_tile")}
+    matches = [F.col(key) == F.col(other) for key, other in keys.items()]
+    matches.append(F.greatest("start_pos", "range_start") < F.least("end_pos", "range_end"))
+    pieces = sized_for_join(lookup.pieces.withColumnsRenamed(keys), lookup.max_pieces)
+    return lookup.tiled(rows).join(pieces, matches, "left_semi").drop("_tile")
+
+
 def depth_runs(
     ranges: DataFrame, keys: Sequence[str], weights: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -200,6 +210,11 @@ class _TiledRanges:
         max_pieces = n_positions // width + 2 * n_ranges
         return cls(pieces, max_pieces, width, *_reach(extents), extents if on else [])
 
+    def tiled(self, rows: DataFrame) -> DataFrame:
+        """Each row under every tile that it reaches within the bounds of all ranges."""
+        start, end = F.greatest("start_pos", F.lit(self.first)), F.least("end_pos", F.lit(self.end))
+        return _in_bins(rows, start, end, self.width, "_tile")
+
     def may_hold(self, point: str, on: Sequence[str]) -> Column:
         """Whether a row has keys that occur, and a point within the bounds for its last key."""
         test = (F.col(point) >= self.first) & (F.col(point) < self.end)

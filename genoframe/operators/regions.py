@@ -2,10 +2,10 @@
 
 import string
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of, is_numbered_contig, normalized_contig
@@ -72,6 +72,22 @@ class Locus:
 
 RegionLists = Mapping[str, Sequence[Region]]
 
+# What a job asks for: one region of every set, a list for each set, or a table of regions.
+Request = Region | RegionLists | DataFrame
+
+
+def regions_table(spark: SparkSession, request: Request) -> DataFrame:
+    """A request as rows of reference_name, start_pos, end_pos and, if it names sets, set_id."""
+    if isinstance(request, DataFrame):
+        return request
+    if isinstance(request, Region):
+        return regions_table(spark, {"": [request]}).drop("set_id")
+    rows = [(set_id, *astuple(region)) for set_id, own in request.items() for region in own]
+    if not rows:
+        raise ValueError("a scan needs at least one set with a region")
+    names = ["set_id", "reference_name", "start_pos", "end_pos"]
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names))
+
 
 @dataclass(frozen=True)
 class VariantScan:
@@ -94,12 +110,7 @@ class VariantScan:
     def of_lists(cls, records: DataFrame, lists: RegionLists) -> "VariantScan":
         """Limit each set to a short list of regions, with a filter that Parquet applies."""
         selected = records.where(_in_lists("variant_set_id", lists, Region.holds_record))
-        rows = [
-            {"set_id": set_id, "reference_name": r.contig, "start_pos": r.start, "end_pos": r.end}
-            for set_id, regions in lists.items()
-            for r in regions
-        ]
-        return cls(selected, records.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
+        return cls(selected, regions_table(records.sparkSession, lists))
 
     @classmethod
     def of_genome(cls, records: DataFrame) -> "VariantScan":

@@ -3,8 +3,9 @@
 One cohort is used row by row, two are joined on their sites, and more are merged. Every listed
 sample is placed, even if it carries nothing; calls of other samples are counted and ignored.
 
-With `snapshot`, the records come from the snapshot at that path, which is written first if there
-is none. Either way their calls are read once, for both the matrix and the reports in the log.
+With `store`, records and samples come from what `cohort_store` or `variants_ingest` saved there,
+and results and reports are as on the source. So it is with `snapshot`, which is first taken if its
+folder is missing or empty. Calls are read once, for both the matrix and the reports in the log.
 """
 
 import logging
@@ -26,10 +27,10 @@ from genoframe.operators.regions import Region, RegionLists, VariantScan
 from genoframe.plans.defaults import BRCA1, COHORTS, COMMON_FREQUENCY, PANEL, STUDY
 from genoframe.session import run_together
 from genoframe.sources.folders import checkpointed, new_folder
-from genoframe.sources.snapshots import snapshot_records
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_tab_separated
 from genoframe.sources.variants import normalize_contigs
+from genoframe.stores.cohort_store import Cohorts, open_cohorts
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,7 @@ def population_pcoa(
     min_af: float | None = None,
     k: int = 2,
     bin_width: int = MEGABASE,
+    store: str | None = None,
     snapshot: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -53,9 +55,9 @@ def population_pcoa(
     overrides both. With `min_af`, only records annotated as at least that common are used. The
     coordinates are also written to `<output>-pca.tsv` as name, pc1 to pck and dataset.
     """
-    tables = Tables(spark, data_dir)
-    samples = SampleIndex.of(tables.callsets(*sets))
-    scan = _reduced(_scan(tables, sets, regions, all_contigs, snapshot), samples, min_af)
+    source = open_cohorts(Tables(spark, data_dir), sets, store, snapshot)
+    samples = SampleIndex.of(source.callsets())
+    scan = _reduced(_scan(source, regions, all_contigs), samples, min_af)
     matrix = cohorts.combined_matrix(scan.records.where("is_used"), sets, samples)
     return _publish(_place(matrix, scan, k, bin_width), k, output)
 
@@ -71,6 +73,7 @@ def two_cohort_pcoa(
     min_af: float = COMMON_FREQUENCY,
     k: int = 2,
     bin_width: int = MEGABASE,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Join a reference panel and a study on common variants, genome-wide, and place both."""
@@ -83,6 +86,7 @@ def two_cohort_pcoa(
         min_af=min_af,
         k=k,
         bin_width=bin_width,
+        store=store,
         output=output,
     )
 
@@ -95,12 +99,19 @@ def gene_pcoa(
     region: Region = BRCA1,
     k: int = 2,
     bin_width: int = MEGABASE,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Place one cohort's samples by the variants of one gene."""
-    regions = {cohort: [region]}
     return population_pcoa(
-        spark, data_dir, sets=[cohort], regions=regions, k=k, bin_width=bin_width, output=output
+        spark,
+        data_dir,
+        sets=[cohort],
+        regions={cohort: [region]},
+        k=k,
+        bin_width=bin_width,
+        store=store,
+        output=output,
     )
 
 
@@ -116,8 +127,8 @@ def snapshot_pcoa(
 ) -> DataFrame:
     """Place one cohort's samples from a snapshot of its variants.
 
-    The snapshot is written first unless the path holds one already, in which case the delivered
-    records are not read at all. It holds all frequencies, whatever `min_af` is.
+    If the path holds a snapshot, a cohort store or an ingested table, no delivered table is read.
+    A missing or empty folder first gets a snapshot of all frequencies, and any other is refused.
     """
     return population_pcoa(
         spark,
@@ -140,6 +151,7 @@ def pruned_pcoa(
     rules: LinkageRules = DEFAULT_LINKAGE_RULES,
     k: int = 2,
     bin_width: int = MEGABASE,
+    store: str | None = None,
     snapshot: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -148,14 +160,13 @@ def pruned_pcoa(
     A block of correlated variants then cannot claim an axis of its own. Repeated rows and calls
     count once. Pruning takes a pass of its own over the calls.
     """
-    tables = Tables(spark, data_dir)
-    samples = SampleIndex.of(tables.callsets(cohort))
-    source = _scan(tables, [cohort], None, True, snapshot)
-    taken = linkage.biallelic(normalize_contigs(source.records)).where(_is_common(min_af))
+    source = open_cohorts(Tables(spark, data_dir), [cohort], store, snapshot)
+    samples, genome = SampleIndex.of(source.callsets()), source.scan()
+    taken = linkage.biallelic(normalize_contigs(genome.records)).where(_is_common(min_af))
     fates, scan = run_together(
         spark,
         lambda: checkpointed(linkage.prune(taken, rules)),
-        lambda: _reduced(source, samples, min_af),
+        lambda: _reduced(genome, samples, min_af),
     )
     n_taken, n_kept = fates.agg(F.count("*"), F.count_if("kept")).first()
     log.info("Records taken: %d, kept by pruning: %d", n_taken, n_kept)
@@ -171,6 +182,7 @@ def single_cohort_pcoa(
     cohort: str = PANEL,
     regions: Sequence[Region] = (),
     k: int = 2,
+    store: str | None = None,
     snapshot: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -179,10 +191,9 @@ def single_cohort_pcoa(
     Without `regions` the whole genome is used. Each id and its coordinates are also written to
     `output`, tab-separated and in id order.
     """
-    tables = Tables(spark, data_dir)
-    scan = _scan(tables, [cohort], {cohort: regions}, not regions, snapshot)
-    samples = SampleIndex.of(tables.callsets(cohort))
-    scan = _reduced(scan, samples, test=is_nonzero)
+    source = open_cohorts(Tables(spark, data_dir), [cohort], store, snapshot)
+    samples = SampleIndex.of(source.callsets())
+    scan = _reduced(_scan(source, {cohort: regions}, not regions), samples, test=is_nonzero)
     axes = _place(CarrierMatrix.from_lists(scan.records.where("is_used"), samples), scan, k)
     listing = axes.select("callset_id", *component_columns(k)).orderBy("callset_id")
     write_tab_separated(listing, output or new_folder(spark, "coordinates"))
@@ -193,25 +204,14 @@ def single_cohort_pcoa(
     )
 
 
-def _scan(
-    tables: Tables,
-    sets: Sequence[str],
-    regions: RegionLists | None,
-    all_contigs: bool,
-    snapshot: str | None,
-) -> VariantScan:
-    if snapshot:
-        records = snapshot_records(tables, sets, snapshot)
-    else:
-        records = tables.of_sets("variant_records", *sets)
+def _scan(source: Cohorts, regions: RegionLists | None, all_contigs: bool) -> VariantScan:
     if all_contigs:
-        return VariantScan.of_genome(records)
+        return source.scan()
     if regions is None:
-        listed = tables["scan_regions"].where(F.col("set_id").isin(*sets))
-        return VariantScan.of_table(records, listed)
-    if set(regions) != set(sets):
-        raise ValueError(f"regions are given for {sorted(regions)}, not for {sorted(sets)}")
-    return VariantScan.of_lists(records, regions)
+        return source.scan(source.tables["scan_regions"].where(F.col("set_id").isin(*source.sets)))
+    if set(regions) != set(source.sets):
+        raise ValueError(f"regions are given for {sorted(regions)}, not for {sorted(source.sets)}")
+    return source.scan(regions)
 
 
 def _is_common(min_af: float | None) -> Column:

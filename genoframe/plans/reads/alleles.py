@@ -20,6 +20,7 @@ from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_difference_lines
+from genoframe.stores.read_store import fetch_reads
 
 _BASE_IN_BOTH = ("tumor_set_id", "contig", "pos", "base", "tumor_frequency", "normal_frequency")
 _DIFFERENCE = (
@@ -87,18 +88,21 @@ def tumor_normal_diff(
     pairs: Mapping[str, str] | None = None,
     region: Region = DIFF_REGION,
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write the positions where tumor and normal alleles differ as ordered text; read it back.
 
     `pairs` maps tumors to their normals and defaults to those of read_group_sets. Reads count in
     full if they start in `region`. Positions that only one of the two sets shows are left out.
+    With `store`, just the region's bins are fetched from what `reads_binned_store` wrote there.
     """
     tables = Tables(spark, data_dir)
     if pairs:
-        matched, reads = _pairs_frame(spark, pairs), tables.reads(*pairs, *pairs.values())
+        matched, sets = _pairs_frame(spark, pairs), [*pairs, *pairs.values()]
     else:
-        matched, reads = tables.tumor_normal_pairs(), tables.reads()
+        matched, sets = tables.tumor_normal_pairs(), []
+    reads = fetch_reads(tables, store, region, sets)
     compared = tumor_normal.compare_reads(reads.where(region.holds_read()), matched, rules)
     # Sorting samples its input first, which would otherwise repeat the comparison.
     differences = checkpointed(compared.where("differs").select(*_DIFFERENCE))

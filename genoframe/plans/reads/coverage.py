@@ -1,4 +1,7 @@
-"""How deeply and how widely reads cover the genome. Repeated rows each count."""
+"""How deeply and how widely reads cover the genome. Repeated rows each count.
+
+With `store`, a plan fetches just the bins it needs from what `reads_binned_store` wrote there.
+"""
 
 from collections.abc import Sequence
 
@@ -15,13 +18,19 @@ from genoframe.plans.defaults import REPORT_CONTIG
 from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_depth_lines
+from genoframe.stores.read_store import fetch_reads
 
 # The depth from which a heterozygous position is unlikely to be missed.
 SUFFICIENT_DEPTH = 10
 
 
 def coverage_report(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), contig: str = REPORT_CONTIG
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    contig: str = REPORT_CONTIG,
+    store: str | None = None,
 ) -> DataFrame:
     """Give each listed set's mean coverage of one chromosome: its bases over the chromosome's.
 
@@ -29,7 +38,8 @@ def coverage_report(
     """
     tables = Tables(spark, data_dir)
     region = _chromosome(tables, contig)
-    totals = depth.sequenced_bases(tables.reads(*sets).where(region.holds_read()))
+    reads = fetch_reads(tables, store, region, sets).where(region.holds_read())
+    totals = depth.sequenced_bases(reads)
     listed = tables.of_sets("read_group_sets", *sets).where(F.lit(region.end > 0))
     return (
         listed.join(totals, "read_group_set_id", "left")
@@ -45,6 +55,7 @@ def depth_report(
     *,
     sets: Sequence[str] = (),
     contig: str = REPORT_CONTIG,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Write each set's per-base depth along one chromosome as ordered text, and read it back.
@@ -52,7 +63,8 @@ def depth_report(
     Reads count in full if they start in [1, contig_length). Uncovered positions have no line.
     """
     tables = Tables(spark, data_dir)
-    reads = tables.reads(*sets).where(_chromosome(tables, contig).holds_read())
+    region = _chromosome(tables, contig)
+    reads = fetch_reads(tables, store, region, sets).where(region.holds_read())
     # Sorting samples its input first, which would otherwise repeat the sweep.
     runs = checkpointed(depth.read_depth_runs(reads).drop("contig"))
     in_order = runs.repartitionByRange("read_group_set_id", "start_pos")
@@ -124,22 +136,30 @@ def gene_coverage(
     sets: Sequence[str] = (),
     min_mapping_quality: int = MIN_MAPPING_QUALITY,
     min_depth: int = SUFFICIENT_DEPTH,
+    store: str | None = None,
 ) -> DataFrame:
     """Measure the depth and breadth of each set's well-mapped reads over every gene they touch."""
     tables = Tables(spark, data_dir)
-    runs = depth.read_depth_runs(tables.reads(*sets).where(is_well_mapped(min_mapping_quality)))
-    return depth.gene_depths(runs, tables["gene_regions"], min_depth)
+    genes = tables["gene_regions"]
+    reads = fetch_reads(tables, store, genes, sets, reaching=True)
+    runs = depth.read_depth_runs(reads.where(is_well_mapped(min_mapping_quality)))
+    return depth.gene_depths(runs, genes, min_depth)
 
 
 def coverage_gaps(
-    spark: SparkSession, data_dir: str, *, min_depth: int = SUFFICIENT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_depth: int = SUFFICIENT_DEPTH,
+    store: str | None = None,
 ) -> DataFrame:
     """Find the stretches of each listed set's scan regions that it covers too thinly."""
     tables = Tables(spark, data_dir)
     regions = read_regions(tables["scan_regions"]).join(
         tables["read_group_sets"], "read_group_set_id", "left_semi"
     )
-    gaps = depth.thin_stretches(tables.reads(), regions, min_depth)
+    reads = fetch_reads(tables, store, regions, reaching=True)
+    gaps = depth.thin_stretches(reads, regions, min_depth)
     return gaps.withColumnsRenamed({"start_pos": "gap_start", "end_pos": "gap_end"})
 
 

@@ -1,4 +1,7 @@
-"""Finding reads by region and piling them up over loci."""
+"""Finding reads by region and piling them up over loci.
+
+With `store`, a plan fetches just the bins it needs from what `reads_binned_store` wrote there.
+"""
 
 from collections.abc import Sequence
 
@@ -8,13 +11,19 @@ from pyspark.sql import functions as F
 from genoframe.functions.reads import MIN_MAPPING_QUALITY, is_mapped, is_well_mapped
 from genoframe.operators import pileups
 from genoframe.operators.depth import TRACK
-from genoframe.operators.regions import Locus, RegionLists, reads_in_lists, reads_in_regions
+from genoframe.operators.intervals import as_ranges
+from genoframe.operators.regions import Locus, Region, RegionLists, reads_in_lists, reads_in_regions
 from genoframe.plans.defaults import CORIANDER_SNP
 from genoframe.sources.tables import Tables
+from genoframe.stores.read_store import fetch_reads
 
 
 def reads_region_scan(
-    spark: SparkSession, data_dir: str, *, regions: RegionLists | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    regions: RegionLists | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Fetch the reads that start in their set's `regions`, by default its scan_regions.
 
@@ -22,9 +31,10 @@ def reads_region_scan(
     """
     tables = Tables(spark, data_dir)
     if regions is None:
-        found = reads_in_regions(tables.reads(), tables["scan_regions"])
+        listed = tables["scan_regions"]
+        found = reads_in_regions(fetch_reads(tables, store, listed), listed)
     else:
-        found = reads_in_lists(tables.reads(), regions)
+        found = reads_in_lists(fetch_reads(tables, store, regions), regions)
     return found.select("read_id", *TRACK, "pos", "mapping_quality", "aligned_sequence")
 
 
@@ -53,31 +63,43 @@ def pileup_report(
     sets: Sequence[str] = (),
     locus: Locus = CORIANDER_SNP,
     flank: int = 1000,
+    store: str | None = None,
 ) -> DataFrame:
     """Draw each set's text pileup at one locus, with every read's base quality there.
 
     Reads that start more than `flank` positions before the locus are not searched.
     """
-    covering = pileups.reads_at_locus(Tables(spark, data_dir).reads(*sets), locus, flank)
+    searched = Region(locus.contig, max(locus.pos - flank, 0), locus.pos + 1)
+    reads = fetch_reads(Tables(spark, data_dir), store, searched, sets)
+    covering = pileups.reads_at_locus(reads, locus, flank)
     lines = pileups.draw_pileups(covering).drop("contig", "locus")
     return lines.orderBy("read_group_set_id", "line_no")
 
 
-def pileup_lines(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def pileup_lines(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Draw each set's text pileup at every position of the SNP panel, for review by eye."""
-    tables = Tables(spark, data_dir)
-    return pileups.draw_pileups(pileups.reads_at_loci(tables.reads(*sets), tables["snp_loci"]))
+    return pileups.draw_pileups(_over_panel(Tables(spark, data_dir), store, sets))
 
 
-def panel_pileups(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def panel_pileups(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """List the distinct reads over every locus of the SNP panel, with their base and quality."""
     tables = Tables(spark, data_dir)
     loci = tables["snp_loci"]
     shown = ["read_offset", "base", "quality"]
-    covering = pileups.reads_at_loci(tables.reads(*sets), loci)
+    covering = _over_panel(tables, store, sets)
     distinct = covering.select("read_id", *pileups.PILEUP, "pos", *shown).distinct()
     return (
         pileups.with_indents(distinct)
         .join(loci.withColumnRenamed("pos", "locus"), ["contig", "locus"])
         .select("locus_id", "read_id", "read_group_set_id", *shown, "indent")
     )
+
+
+def _over_panel(tables: Tables, store: str | None, sets: Sequence[str]) -> DataFrame:
+    loci = tables["snp_loci"]
+    reads = fetch_reads(tables, store, as_ranges(loci), sets, reaching=True)
+    return pileups.reads_at_loci(reads, loci)

@@ -9,7 +9,7 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.reads import has_unknown_operation
 from genoframe.session import run_together
-from genoframe.sources.deliveries import Landing
+from genoframe.sources.deliveries import take_in
 from genoframe.sources.folders import Folder, new_folder, written
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.schemas import PLACED_READS
@@ -45,7 +45,10 @@ def reads_ingest(spark: SparkSession, data_dir: str, *, output: str | None = Non
 def reads_binned_store(
     spark: SparkSession, data_dir: str, *, bin_width: int = MEGABASE, output: str | None = None
 ) -> DataFrame:
-    """Store the distinct reads for searches by set and region, and list the store's bins."""
+    """Store the distinct reads for searches by set and region, and list the store's bins.
+
+    The region, pileup, coverage, depth and tumor/normal plans take `output` as their `store`.
+    """
     reads = Tables(spark, data_dir).reads()
     return ReadStore.create(reads, output or new_folder(spark, "read-store"), bin_width).bins()
 
@@ -58,12 +61,12 @@ def depth_store_merge(
     A read counts once even if it is delivered again. Run with the same `output` to resume, or to
     add the files that are new since.
     """
-    output = output or new_folder(spark, "depth-store")
-    store, landing = DepthStore(spark, output), Landing(Folder(spark, output) / "landing")
-    landing.receive(Tables(spark, data_dir).path("aligned_reads"), PLACED_READS, n_deliveries)
-    applied = set(store.deliveries())
-    for name in landing.names():
-        if name not in applied:
-            store.merge(name, flatten_reads(landing.read(name, PLACED_READS)))
-            log.info("Applied delivery %s", name)
+    home = Folder(spark, output or new_folder(spark, "depth-store"))
+    store = DepthStore(spark, home.path)
+
+    def merge(delivery: str, reads: DataFrame) -> None:
+        store.merge(delivery, flatten_reads(reads))
+        log.info("Applied delivery %s", delivery)
+
+    take_in(Tables(spark, data_dir).path("aligned_reads"), PLACED_READS, home, merge, n_deliveries)
     return store.depths()

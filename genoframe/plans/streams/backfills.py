@@ -1,6 +1,6 @@
 """The streaming jobs, each run until it has caught up with a delivered table.
 
-What is new in the table is taken in `n_batches`. The job's tables and its checkpoint lie under
+The table is taken in `n_batches` or more. The job's tables and its checkpoint lie under
 `output`; run with the same `output` to resume after a stop or to take in further files. Rows with
 one id count once, however late they repeat, and neither arrival order nor batch boundaries matter.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genoframe.functions.contigs import MEGABASE
 from genoframe.operators.bases import DEFAULT_RULES, CallingRules
 from genoframe.plans.defaults import PANEL, STUDY
-from genoframe.sources.deliveries import Landing
+from genoframe.sources.deliveries import table_stream
 from genoframe.sources.folders import Folder, new_folder
 from genoframe.sources.tables import Tables
 from genoframe.streaming.cohorts import CohortMatcher, SimilarityTracker
@@ -101,8 +101,6 @@ def _home(spark: SparkSession, output: str | None) -> Folder:
 
 
 def _catch_up(job: StreamJob, tables: Tables, name: str, n_batches: int) -> DataFrame:
-    landing = Landing(job.folder / "landing")
-    landing.receive(tables.path(name), job.input_schema, n_batches)
-    if landing.names():
-        job.start(landing.stream(job.input_schema), availableNow=True).awaitTermination()
+    stream = table_stream(tables.path(name), job.input_schema, job.folder, n_batches)
+    job.start(stream, availableNow=True).awaitTermination()
     return job.result()

@@ -2,6 +2,9 @@
 
 Records on contigs that cannot be normalised, X and Y among them, are dropped. Unless a plan says
 otherwise, a record lies in the region that holds its start and repeated rows each count.
+
+With `store`, a plan fetches just the bins it needs from what `cohort_store` wrote there. The table
+that `variants_ingest` wrote serves too.
 """
 
 from collections.abc import Sequence
@@ -16,11 +19,12 @@ from genoframe.functions.variants import is_variant_by_alternates, is_variant_by
 from genoframe.operators import panels
 from genoframe.operators.groups import attach, for_each
 from genoframe.operators.intervals import cut_at_bins
-from genoframe.operators.regions import Region, RegionLists, VariantScan, records_overlapping
+from genoframe.operators.regions import Region, RegionLists, records_overlapping
 from genoframe.plans.defaults import BRCA1, KLOTHO_SNP
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.variants import normalize_contigs, to_delivered_shape, write_json_lines
+from genoframe.stores.cohort_store import Cohorts, open_cohorts
 
 
 def snp_report(
@@ -29,6 +33,7 @@ def snp_report(
     *,
     sets: Sequence[str] = (),
     region: Region = KLOTHO_SNP,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Count each cohort's variants and reference blocks at one SNP, and list their sites.
@@ -37,8 +42,8 @@ def snp_report(
     The records found are also written to `output` as JSON lines in the delivered shape. For the
     sites of a long region, one to a row, use `variant_sites`.
     """
-    records = Tables(spark, data_dir).of_sets("variant_records", *sets)
-    found = normalize_contigs(records.where(region.holds_record()))
+    cohorts = open_cohorts(Tables(spark, data_dir), sets, store)
+    found = normalize_contigs(cohorts.records(region).where(region.holds_record()))
     write_json_lines(to_delivered_shape(found), output or new_folder(spark, "snp-records"))
 
     line = F.format_string("Reference: %s @ %d\n", "contig", "start_pos")
@@ -51,24 +56,34 @@ def snp_report(
         *(F.sum(name).alias(name) for name in ("n_records", "n_variants", "n_blocks")),
         F.rtrim(F.concat_ws("", lines), F.lit("\n")).alias("site_lines"),
     )
-    return _for_every_set(records, report).fillna("")
+    return _for_every_set(cohorts, report).fillna("")
 
 
 def gene_report(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), region: Region = BRCA1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    region: Region = BRCA1,
+    store: str | None = None,
 ) -> DataFrame:
     """Count each cohort's variants and reference blocks in one gene; blocks have reference N."""
-    records = Tables(spark, data_dir).of_sets("variant_records", *sets)
-    found = normalize_contigs(records.where(region.holds_record()))
+    cohorts = open_cohorts(Tables(spark, data_dir), sets, store)
+    found = normalize_contigs(cohorts.records(region).where(region.holds_record()))
     report = found.groupBy("variant_set_id").agg(*panels.class_counts(is_variant_by_reference()))
-    return _for_every_set(records, report)
+    return _for_every_set(cohorts, report)
 
 
 def variant_sites(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), region: Region | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    region: Region | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """List where the records start whose reference is not N, in one region or genome-wide."""
-    records = Tables(spark, data_dir).of_sets("variant_records", *sets)
+    records = open_cohorts(Tables(spark, data_dir), sets, store).records(region)
     found = normalize_contigs(records.where(region.holds_record()) if region else records)
     return found.where(is_variant_by_reference()).select(
         "variant_id", "variant_set_id", "contig", "start_pos"
@@ -101,14 +116,16 @@ def gene_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_set_scan(
-    spark: SparkSession, data_dir: str, *, regions: RegionLists | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    regions: RegionLists | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Fetch each cohort's records within its own `regions`, by default its scan_regions."""
     tables = Tables(spark, data_dir)
-    if regions is None:
-        scan = VariantScan.of_table(tables["variant_records"], tables["scan_regions"])
-    else:
-        scan = VariantScan.of_lists(tables["variant_records"], regions)
+    request = tables["scan_regions"] if regions is None else regions
+    scan = open_cohorts(tables, store=store).scan(request)
     return normalize_contigs(scan.records).select(
         "variant_id",
         "variant_set_id",
@@ -165,12 +182,17 @@ def genomic_bins(spark: SparkSession, data_dir: str, *, bin_width: int = MEGABAS
     )
 
 
-def scan_stats(spark: SparkSession, data_dir: str, *, bin_width: int = MEGABASE) -> DataFrame:
+def scan_stats(
+    spark: SparkSession, data_dir: str, *, bin_width: int = MEGABASE, store: str | None = None
+) -> DataFrame:
     """Account for each cohort's region scan: bins and bases requested, records read and kept."""
     tables = Tables(spark, data_dir)
-    scan = VariantScan.of_table(tables["variant_records"], tables["scan_regions"])
+    cohorts = open_cohorts(tables, store=store)
+    scan = cohorts.scan(tables["scan_regions"])
     return (
-        tables.cohorts()
+        cohorts.callsets()
+        .select("variant_set_id")
+        .distinct()
         .join(scan.requested(bin_width), "variant_set_id", "left")
         .join(scan.distinct_bases(), "variant_set_id", "left")
         .join(scan.delivered(), "variant_set_id", "left")
@@ -178,6 +200,6 @@ def scan_stats(spark: SparkSession, data_dir: str, *, bin_width: int = MEGABASE)
     )
 
 
-def _for_every_set(records: DataFrame, report: DataFrame) -> DataFrame:
-    sets = records.select("variant_set_id").distinct()
+def _for_every_set(cohorts: Cohorts, report: DataFrame) -> DataFrame:
+    sets = cohorts.accounts().select("variant_set_id")
     return sets.join(report, "variant_set_id", "left").fillna(0)

@@ -1,20 +1,26 @@
 """Loading variant records into stored tables, keeping those current, and exporting them."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import joined, list_length
-from genoframe.functions.contigs import is_numbered_contig
+from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.genotypes import call_count
-from genoframe.operators.groups import use_all_cores
+from genoframe.operators import extracts
+from genoframe.operators.groups import number_rows, use_all_cores
+from genoframe.operators.regions import RegionLists, regions_table
 from genoframe.session import run_together
 from genoframe.sources import feed, schemas, variants
-from genoframe.sources.deliveries import delivery_name, unseen_files
+from genoframe.sources.deliveries import take_in
 from genoframe.sources.folders import Folder, checkpointed, new_folder, written
+from genoframe.sources.reads import nest_reads
 from genoframe.sources.tables import Tables
+from genoframe.stores.cohort_store import SavedCohorts, open_cohorts
+from genoframe.stores.read_store import ReadStore
 from genoframe.stores.variant_store import VariantStore
 
 log = logging.getLogger(__name__)
@@ -27,17 +33,13 @@ def variants_ingest(
 ) -> DataFrame:
     """Store delivered records with normalised contigs and absent lists as null; list the rows.
 
-    Repeated rows stay repeated. The table at `output` can serve `snapshot_pcoa` as its snapshot.
+    Repeated rows stay repeated. The table at `output` also keeps the samples, so it can serve any
+    plan as its `snapshot` or `store`, without the delivered tables.
     """
-    counts = Observation()
-    records = use_all_cores(Tables(spark, data_dir).of_sets("variant_records", *sets)).observe(
-        counts,
-        F.count("*").alias("read"),
-        F.count_if(~is_numbered_contig("reference_name")).alias("dropped"),
-    )
-    stored = written(variants.to_stored_shape(records), output or new_folder(spark, "variants"))
-    log.info("Rows read: %(read)d, dropped for their contig name: %(dropped)d", counts.get)
-    return stored.select(
+    cohorts = open_cohorts(Tables(spark, data_dir), sets)
+    saved = cohorts.save_table(output or new_folder(spark, "variants"))
+    _report(saved)
+    return saved.variants().select(
         *_PLACE,
         "reference_bases",
         F.array_join("variant_names", ",").alias("name_list"),
@@ -49,6 +51,78 @@ def variants_ingest(
     )
 
 
+def cohort_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    bin_width: int = MEGABASE,
+    source: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Save cohorts with their samples, by set, contig and bin, and list the bins of that store.
+
+    The records are the delivered ones, or those that `variants_ingest` saved at `source`. Repeated
+    rows stay repeated. The region reports and coordinate jobs take `output` as their `store`.
+    """
+    cohorts = open_cohorts(Tables(spark, data_dir), sets, source)
+    store = cohorts.save_store(output or new_folder(spark, "cohort-store"), bin_width)
+    _report(store)
+    samples = store.callsets().groupBy("variant_set_id").agg(F.count("*").alias("n_samples"))
+    return (
+        store.bins()
+        .join(samples, "variant_set_id", "left")
+        .join(store.accounts().drop("n_read"), "variant_set_id")
+        .fillna({"n_samples": 0})
+    )
+
+
+def region_extract(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    regions: RegionLists | None = None,
+    read_store: str | None = None,
+    variant_store: str | None = None,
+    bin_width: int = MEGABASE,
+    output: str | None = None,
+) -> DataFrame:
+    """Cut regions out of the read and cohort stores, and count what each region has in the extract.
+
+    `regions` defaults to scan_regions; listed ones are numbered from 0 in ascending order. A store
+    is first written if its path holds none. `output` becomes a smaller folder of delivered tables
+    for other plans to run on, with each read and record that starts in a region or reaches into
+    it once and whole.
+    """
+    tables, folder = Tables(spark, data_dir), Folder(spark, output or new_folder(spark, "extract"))
+    wanted = tables["scan_regions"] if regions is None else _numbered(spark, regions)
+
+    def cut_reads() -> DataFrame:
+        path = read_store or new_folder(spark, "read-store")
+        if Folder(spark, path).is_vacant():
+            ReadStore.create(tables.reads(), path, bin_width)
+        reads = ReadStore.open(spark, path).near(wanted, reaching=True)
+        return nest_reads(extracts.reads_of_regions(reads, wanted))
+
+    def open_variants() -> SavedCohorts:
+        path = variant_store or new_folder(spark, "cohort-store")
+        if Folder(spark, path).is_vacant():
+            open_cohorts(tables).save_store(path, bin_width)
+        return SavedCohorts.open(tables, (), path)
+
+    with folder.publishing() as new:
+        reads, cohorts = run_together(spark, cut_reads, open_variants)
+        records = extracts.records_of_regions(cohorts.records(wanted, reaching=True), wanted)
+        parts = {"aligned_reads": reads, "variant_records": records, "scan_regions": wanted}
+        parts |= {name: tables[name] for name in ("read_group_sets", "contigs") if tables.has(name)}
+        parts |= {"callsets": cohorts.callsets()} if cohorts.has_callsets() else {}
+        paths = map(Tables(spark, new.path).path, parts)
+        run_together(spark, *map(partial, (rows.write.parquet for rows in parts.values()), paths))
+    extract = Tables(spark, folder.path)
+    records, wanted = extract["variant_records"], extract["scan_regions"]
+    return extracts.count_by_region(extract.reads(), records, wanted)
+
+
 def variants_export(
     spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), output: str | None = None
 ) -> DataFrame:
@@ -104,13 +178,14 @@ def variant_store_upsert(
     tables, home = Tables(spark, data_dir), Folder(spark, output or new_folder(spark, "variants"))
     store = VariantStore(spark, home.path)
 
-    def unseen(name: str) -> Iterator[DataFrame]:
-        return unseen_files(tables.path(name), schemas.TABLES[name], home / "seen" / name)
+    def load(batch: str, records: DataFrame) -> None:
+        store.load(f"records-{batch}", records)
+
+    def apply(batch: str, lines: DataFrame) -> None:
+        store.apply_feed(f"feed-{batch}", lines.distinct())
 
-    for records in unseen("variant_records"):
-        store.load(delivery_name(records), records)
-    for lines in unseen("variant_feed"):
-        store.apply_feed(delivery_name(lines), lines.distinct())
+    for name, merge in {"variant_records": load, "variant_feed": apply}.items():
+        take_in(tables.path(name), schemas.TABLES[name], home / "intake" / name, merge)
     outcome = (
         F.when(F.col("line_id").isNull(), "kept")
         .when(F.col("was_loaded"), "updated")
@@ -120,6 +195,16 @@ def variant_store_upsert(
     return store.variants().select(*_PLACE, "created", "n_calls", "line_id", outcome)
 
 
+def _report(saved: SavedCohorts) -> None:
+    totals = saved.accounts().agg(F.sum("n_read"), F.sum("n_dropped")).fillna(0).first()
+    log.info("Rows read: %d, dropped for their contig name: %d", *totals)
+
+
+def _numbered(spark: SparkSession, regions: RegionLists) -> DataFrame:
+    table = regions_table(spark, regions)
+    return number_rows(table, table.columns, "region_id").frame
+
+
 def _checksums() -> list[Column]:
     total = F.sum(variants.record_checksum().cast("decimal(38, 0)"))
     return [F.count("*").alias("rows"), total.alias("checksum")]

@@ -1,97 +1,102 @@
-"""Taking in a table that gains files: each file once, however often a job is run."""
+"""Following a table that gains files, with Spark's file source on the table's root.
+
+The job's checkpoint records which files it has taken, and partition columns come from the folder
+names as in any scan. Only a table with too few files for several batches is ever copied.
+"""
 
 import math
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genoframe.sources.folders import Folder
 
+CHECKPOINT = "checkpoint"
+
 # About a terabyte at usual file sizes, and the most work that a stop can undo.
-MAX_DELIVERY_FILES = 8192
+MAX_BATCH_FILES = 8192
+
+_STAMP = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 
-_FILE = ("path", "length", "modificationTime")
+class RewrittenFileError(RuntimeError):
+    """A file has changed since a job first saw it. The file source would never read it again."""
 
 
 def delivery_name(table: DataFrame) -> str:
     """A name for the files behind a scan, which changes if one is added, dropped or rewritten."""
-    files = table.where("_metadata.row_index = 0").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
+    files = table.where("_metadata.row_index = 0").select(*_STAMP)
     digest = files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
     return f"files-{digest or 'none'}"
 
 
-def unseen_files(path: str, schema: str, ledger: Folder) -> Iterator[DataFrame]:
-    """The rows of the Parquet files at `path` that `ledger` lacks, a group of files at a time.
+def batch_name(batch_id: int) -> str:
+    """The delivery name of a batch, which a replay keeps and later batches exceed."""
+    return f"batch-{batch_id:012d}"
 
-    A file is known by its path, size and modification time. A group enters the ledger when the
-    caller asks for the next one, so after a stop it comes again and is never lost.
-    """
-    spark = ledger.spark
-    files = spark.read.format("binaryFile").load(path).select(*_FILE)
-    while True:
-        seen = spark.read.schema(files.schema).parquet(ledger.path) if ledger.names() else None
-        unseen = files if seen is None else files.join(seen, list(_FILE), "left_anti")
-        group = unseen.orderBy("path").limit(MAX_DELIVERY_FILES).toArrow()
-        if group.num_rows:
-            yield spark.read.schema(schema).parquet(*group["path"].to_pylist())
-            spark.createDataFrame(group).coalesce(1).write.mode("append").parquet(ledger.path)
-        if group.num_rows < MAX_DELIVERY_FILES:
-            return
-
-
-@dataclass(frozen=True)
-class Landing:
-    """The one place from which a job reads: a folder per delivery, which never changes again.
-
-    The source may be a lone file, gain files or have them rewritten. Rewritten files, and those
-    of a stopped run, land again, so a job must count each id once.
-    """
 
-    folder: Folder
-
-    def receive(self, path: str, needed: str, n_deliveries: int) -> None:
-        """Land the `needed` fields of all unseen files, in `n_deliveries` if the rows suffice."""
-        if n_deliveries < 1:
-            raise ValueError(f"n_deliveries must be positive, got {n_deliveries}")
-        for rows in unseen_files(path, needed, self.folder / "seen"):
-            rows_per_file = _group_size(rows.count(), n_deliveries)
-            with self.folder.staging() as staging:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging.path)
-                files = staging.names()
-                cuts = {len(files) * step // n_deliveries for step in range(n_deliveries + 1)}
-                for number, (first, end) in enumerate(pairwise(sorted(cuts)), len(self.names())):
-                    delivery = self._deliveries / f"{number:09d}-{uuid.uuid4().hex}"
-                    for name in files[first:end]:
-                        (staging / name).move_to(delivery / name)
-
-    def names(self) -> list[str]:
-        """The deliveries that have landed, oldest first."""
-        return self._deliveries.names()
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        """The rows of one delivery."""
-        return self.folder.spark.read.schema(schema).parquet((self._deliveries / name).path)
-
-    def stream(self, schema: str) -> DataFrame:
-        """All deliveries as a stream, in batches of about the size of the latest ones."""
-        sizes = [len((self._deliveries / name).names()) for name in self.names()[-8:]]
-        reader = self.folder.spark.readStream.schema(schema)
-        options = {"maxFilesPerTrigger": max([1, *sizes]), "recursiveFileLookup": True}
-        # Spark would otherwise skip a file that is a week older than the newest it has seen.
-        return reader.options(**options, maxFileAge="100000d").parquet(self._deliveries.path)
-
-    @property
-    def _deliveries(self) -> Folder:
-        return self.folder / "deliveries"
-
-
-def _group_size(n_items: int, n_groups: int) -> int:
-    """A size that cuts the items into even groups, and into no fewer than `n_groups`."""
-    even = max(1, math.ceil(n_items / n_groups))
-    return even if math.ceil(n_items / even) >= n_groups else max(1, even - 1)
+def table_stream(path: str, schema: str, home: Folder, n_batches: int = 1) -> DataFrame:
+    """The fields `schema` of the table at `path`, for the job whose checkpoint lies in `home`.
+
+    A batch takes at most one in `n_batches` of the files. If a job's first run finds fewer files
+    than that, it reads their rows from a copy in smaller ones, and only later files in place.
+    """
+    if n_batches < 1:
+        raise ValueError(f"n_batches must be positive, got {n_batches}")
+    table, split = Folder(home.spark, path), home / "split"
+    files = home.spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(*_STAMP)
+    _refuse_rewritten(files, home / "stamps")
+    n_files = len(files.inputFiles())
+    if 0 < n_files < n_batches and not (home / CHECKPOINT).exists() and split.is_vacant():
+        _split(home.spark.read.schema(schema).parquet(path), split, n_batches)
+
+    names, stream = StructType.fromDDL(schema).names, _files(table, schema, n_files // n_batches)
+    if not split.is_published():
+        return stream.select(names)
+    copied = [row.file_path for row in home.spark.read.parquet((split / "origin").path).collect()]
+    copy = _files(split / "rows", schema, len((split / "rows").names()) // n_batches)
+    return stream.where(~F.col(_STAMP[0]).isin(copied)).select(names).union(copy.select(names))
+
+
+def take_in(
+    path: str,
+    schema: str,
+    home: Folder,
+    merge: Callable[[str, DataFrame], None],
+    n_batches: int = 1,
+) -> None:
+    """Hand each batch of `table_stream` that is due to `merge`, with its name, and then stop."""
+    writer = table_stream(path, schema, home, n_batches).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, batch_id: merge(batch_name(batch_id), rows))
+    writer.start(checkpointLocation=(home / CHECKPOINT).path).awaitTermination()
+
+
+def _files(table: Folder, schema: str, per_batch: int) -> DataFrame:
+    # Spark would otherwise skip a file that is a week older than the newest it has seen.
+    reader = table.spark.readStream.schema(schema).option("maxFileAge", "100000d")
+    reader = reader.option("maxFilesPerTrigger", min(max(per_batch, 1), MAX_BATCH_FILES))
+    # The source takes a plain path for a folder, so a lone file is given as a pattern.
+    return reader.parquet(f"{table.path[:-1]}[{table.path[-1]}]" if table.is_file() else table.path)
+
+
+def _refuse_rewritten(files: DataFrame, stamps: Folder) -> None:
+    """Compare each file's size and time with those of earlier runs, and note those of new ones."""
+    if stamps.names():
+        known = stamps.spark.read.schema(files.schema).parquet(stamps.path)
+        files = files.join(known, files.columns, "left_anti")
+        if changed := files.join(known, "file_path", "left_semi").first():
+            raise RewrittenFileError(f"{changed.file_path} was rewritten; add rows as new files")
+    files.hint("rebalance").write.mode("append").parquet(stamps.path)
+
+
+def _split(rows: DataFrame, split: Folder, n_files: int) -> None:
+    """Copy the rows into at least `n_files` even files, as far as they suffice."""
+    origin = rows.groupBy(F.col(_STAMP[0]).alias("file_path")).count().toArrow()
+    n_rows = sum(origin["count"].to_pylist())
+    even = max(1, math.ceil(n_rows / n_files))
+    per_file = even if math.ceil(n_rows / even) >= n_files else max(1, n_rows // n_files)
+    with split.publishing() as new:
+        rows.write.option("maxRecordsPerFile", per_file).parquet((new / "rows").path)
+        split.spark.createDataFrame(origin).write.parquet((new / "origin").path)

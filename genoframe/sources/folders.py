@@ -28,6 +28,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a lone file."""
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def names(self) -> list[str]:
         """The entries that Spark does not hide, sorted; none if the folder is missing."""
         return sorted(name for name in self._entries() if not name.startswith(("_", ".")))

@@ -1,6 +1,6 @@
 """From reads as delivered, with nested alignments, to the flat reads that operators take."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,3 +40,23 @@ def flatten_reads(delivered: DataFrame) -> DataFrame:
         F.col("next_mate_position.position").alias("mate_pos"),
         "info",
     )
+
+
+def nest_reads(reads: DataFrame) -> DataFrame:
+    """The way back from `flatten_reads`. An alignment or position without any value is null."""
+
+    def unless_blank(*fields: Column | str) -> Column:
+        return F.when(F.greatest(*map(F.isnotnull, fields)), F.struct(*fields))
+
+    fields = F.struct(
+        "read_id",
+        "read_group_set_id",
+        "fragment_name",
+        "fragment_length",
+        "aligned_sequence",
+        "aligned_quality",
+        unless_blank(unless_blank("contig", "pos"), "mapping_quality", "cigar_units"),
+        unless_blank("mate_contig", "mate_pos"),
+        "info",
+    )
+    return reads.select(fields.cast(f"struct<{ALIGNED_READS}>").alias("read")).select("read.*")

@@ -22,14 +22,17 @@ class Tables:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether a table was delivered."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table as delivered."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def extended(self, name: str, supplement: str) -> DataFrame:
         """A table together with an optional one of the same shape, if that was delivered."""
-        is_there = Folder(self.spark, self.path(supplement)).exists()
-        return self[name].union(self[supplement]) if is_there else self[name]
+        return self[name].unionByName(self[supplement]) if self.has(supplement) else self[name]
 
     def of_sets(self, name: str, *sets: str) -> DataFrame:
         """A table's rows for the given variant sets or read group sets; all if none is given."""

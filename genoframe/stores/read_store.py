@@ -1,84 +1,101 @@
-"""Reads laid out by set, contig and genomic bin, so that a region search reads little else."""
+"""Reads laid out by set, contig and genomic bin, so that a region job reads little else."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoframe.functions.contigs import MEGABASE, bin_of
+from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.reads import is_mapped, read_end, read_length
-from genoframe.operators.depth import TRACK
 from genoframe.operators.groups import without_copies
-from genoframe.operators.regions import Region
+from genoframe.operators.regions import Region, Request, read_regions, regions_table
 from genoframe.session import run_together
+from genoframe.sources.folders import Folder
 from genoframe.sources.reads import FLAT_READS
+from genoframe.sources.tables import Tables
+from genoframe.stores.binned import BinnedTable
 
 
-@dataclass(frozen=True)
-class ReadStore:
-    """Three tables under `path`: the `mapped` reads, the `unmapped` ones and the list of `bins`.
+def fetch_reads(
+    tables: Tables,
+    store: str | None,
+    request: Request,
+    sets: Sequence[str] = (),
+    reaching: bool = False,
+) -> DataFrame:
+    """The flat reads from which a job selects those of its request, repeated as delivered.
 
-    Each set has a folder of files that are sorted by contig, bin and position and cut to an even
-    size, so Parquet statistics lead a search to the right row groups. A folder per bin would give
-    one huge file for a deep bin and countless tiny ones for the rest.
+    They are all of the delivered table's, or with a `store`, those that `ReadStore.near` gives.
     """
+    if store is None:
+        return tables.reads(*sets)
+    reads = ReadStore.open(tables.spark, store).near(request, sets, reaching)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("n_copies").cast("int")))
+    return reads.withColumn("n_copies", copies).drop("n_copies", "bin")
 
-    spark: SparkSession
-    path: str
+
+@dataclass(frozen=True)
+class ReadStore:
+    """Three tables in a folder: the `mapped` reads, the `unmapped` ones and the list of `bins`."""
+
+    folder: Folder
 
     @classmethod
     def create(cls, reads: DataFrame, path: str, bin_width: int = MEGABASE) -> "ReadStore":
-        """Store each distinct flat read in the bin of its position."""
-        store = cls(reads.sparkSession, path)
-        order = [*TRACK, "bin", "pos", "read_id"]
-        mapped = (
-            without_copies(reads.where(is_mapped()), "read_id")
-            .withColumn("bin", bin_of("pos", bin_width))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
-        unmapped = without_copies(reads.where(~is_mapped()), "read_id")
-        run_together(
-            store.spark,
-            lambda: mapped.write.partitionBy("read_group_set_id").parquet(f"{path}/mapped"),
-            lambda: unmapped.write.parquet(f"{path}/unmapped"),
+        """Store each distinct flat read in the bin of its position. `path` must be vacant."""
+        mapped, unmapped = reads.where(is_mapped()), reads.where(~is_mapped())
+        repeated = mapped.groupBy("read_id").agg(F.count("*").alias("n_copies"))
+        distinct = (
+            without_copies(mapped, "read_id")
+            .join(repeated.where("n_copies > 1"), "read_id", "left")
+            .fillna({"n_copies": 1})
         )
-        bins = store.mapped().groupBy(*TRACK, "bin")
-        bins.agg(
-            F.count("*").alias("n_reads"),
-            F.sum(read_length()).alias("n_bases"),
-            F.min("pos").alias("first_pos"),
-            F.max(read_end()).alias("reach"),
-        ).write.parquet(f"{path}/bins")
-        return store
+        totals = F.count("*").alias("n_reads"), F.sum(read_length()).alias("n_bases")
+        folder = Folder(reads.sparkSession, path)
+        with folder.publishing() as new:
+            run_together(
+                folder.spark,
+                lambda: cls(new)._table.write(distinct, read_end(), bin_width, *totals),
+                lambda: without_copies(unmapped, "read_id").write.parquet((new / "unmapped").path),
+            )
+        return cls(folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ReadStore":
+        """The store that `create` has completed at `path`."""
+        folder = Folder(spark, path)
+        if not (folder.is_published() and (folder / "mapped").exists()):
+            raise FileNotFoundError(f"{path} holds no read store")
+        return cls(folder)
 
     def mapped(self) -> DataFrame:
-        """All mapped reads, each with its bin."""
-        reads = self.spark.read.schema(f"{FLAT_READS}, bin bigint").parquet(f"{self.path}/mapped")
-        # Partition folders cannot tell an empty id from a null one, and ids are never null.
-        return reads.fillna({"read_group_set_id": ""})
+        """All mapped reads, each with its bin and the n_copies in which it was delivered."""
+        return self._table.rows()
 
     def unmapped(self) -> DataFrame:
         """The reads without a contig or position."""
-        return self.spark.read.schema(FLAT_READS).parquet(f"{self.path}/unmapped")
+        return self.folder.spark.read.schema(FLAT_READS).parquet((self.folder / "unmapped").path)
 
     def bins(self) -> DataFrame:
         """Per set, contig and bin: n_reads, n_bases, first_pos and how far its reads `reach`."""
-        return self.spark.read.parquet(f"{self.path}/bins")
+        return self._table.bins()
+
+    def near(self, request: Request, sets: Sequence[str] = (), reaching: bool = False) -> DataFrame:
+        """The reads of just the bins where one may start in a region, or be `reaching` into it."""
+        ranges = read_regions(regions_table(self.folder.spark, request))
+        return self._table.near(ranges, sets, reaching)
 
     def starting_in(self, set_id: str, region: Region) -> DataFrame:
         """A set's reads that start in a region."""
-        return self.mapped().where((F.col("read_group_set_id") == set_id) & region.holds_read())
+        return self.near(region, [set_id]).where(region.holds_read())
 
     def overlapping(self, set_id: str, region: Region) -> DataFrame:
-        """A set's reads that cover part of a region. The bin list tells how far back to look."""
-        reaching = self.bins().where(
-            (F.col("read_group_set_id") == set_id)
-            & (F.col("contig") == region.contig)
-            & (F.col("reach") > region.start)
-        )
-        earliest = reaching.agg(F.least(F.min("first_pos"), F.lit(region.start))).first()[0]
-        shared_start = F.greatest("pos", F.lit(region.start))
-        return self.starting_in(set_id, Region(region.contig, earliest, region.end)).where(
-            shared_start < F.least(read_end(), F.lit(region.end))
-        )
+        """A set's reads that cover part of a region."""
+        start, end = F.greatest("pos", F.lit(region.start)), F.least(read_end(), F.lit(region.end))
+        return self.near(region, [set_id], reaching=True).where(start < end)
+
+    @property
+    def _table(self) -> BinnedTable:
+        schema = f"{FLAT_READS}, n_copies bigint"
+        return BinnedTable(self.folder, "mapped", schema, "read_group_set_id", "pos")

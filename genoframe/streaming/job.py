@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from genoframe.session import is_local
+from genoframe.sources.deliveries import CHECKPOINT, batch_name
 from genoframe.sources.folders import Folder
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -39,7 +40,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on a stream of delivered rows; `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
+        writer = writer.option("checkpointLocation", (self.folder / CHECKPOINT).path)
         with _overridden(stream.sparkSession, _state_settings(stream.sparkSession)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -62,7 +63,7 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             # A stateful query turns this off for its own shuffles, which are done by now.
             with _overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                self.merge(f"batch-{batch_id:012d}", batch)
+                self.merge(batch_name(batch_id), batch)
         finally:
             batch.unpersist()
 

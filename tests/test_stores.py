@@ -1,23 +1,18 @@
-"""Stored tables: searching them, and merging into them through stops and replays."""
-
-from pathlib import Path
+"""Merging into stored tables through stops and replays."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from genoframe.operators.regions import Region
 from genoframe.plans.reads.storage import depth_store_merge
 from genoframe.plans.variants.storage import variant_store_upsert
-from genoframe.sources import deliveries, schemas
-from genoframe.sources.deliveries import Landing, unseen_files
 from genoframe.sources.folders import Folder
 from genoframe.sources.tables import Tables
 from genoframe.stores.depth_store import DepthStore
 from genoframe.stores.incremental import IncrementalTable, adding_up
-from genoframe.stores.read_store import ReadStore
 from genoframe.stores.variant_store import VariantStore
-from tests.support.compare import assert_matches_sql, executed_plan, tuples
-from tests.support.rows import feed_line, payload, read, record, write_table
-from tests.support.stops import PlannedStop, stopping_at_commit
+from tests.support.compare import assert_matches_sql, tuples
+from tests.support.rows import feed_line, payload, record, write_table
+from tests.support.stops import stopping_at_commit
 
 
 @pytest.mark.parametrize("key", [(), ["id"]])
@@ -38,7 +33,7 @@ def test_deliveries_apply_once_and_compaction_keeps_them(spark, tmp_path, key):
 
 @pytest.mark.parametrize("commit", [3, 4], ids=["before the ledger", "between ledger and depth"])
 def test_depth_store_resumes_after_a_stop(spark, awkward, tmp_path, commit):
-    with stopping_at_commit(commit), pytest.raises(PlannedStop):
+    with stopping_at_commit(commit), pytest.raises(StreamingQueryException, match="PlannedStop"):
         depth_store_merge(spark, awkward, output=str(tmp_path))
     assert len(DepthStore(spark, str(tmp_path)).deliveries()) == 1
 
@@ -55,7 +50,7 @@ def test_reads_delivered_again_under_another_name_count_once(spark, awkward, tmp
 
 
 def test_upsert_resumes_after_a_stop_and_can_be_repeated(spark, awkward, tmp_path):
-    with stopping_at_commit(3), pytest.raises(PlannedStop):
+    with stopping_at_commit(3), pytest.raises(StreamingQueryException, match="PlannedStop"):
         variant_store_upsert(spark, awkward, output=str(tmp_path))
     feed = Tables(spark, awkward)["variant_feed"].distinct()
     VariantStore(spark, str(tmp_path)).apply_feed("newest first", feed.where("line_id > 40"))
@@ -63,69 +58,24 @@ def test_upsert_resumes_after_a_stop_and_can_be_repeated(spark, awkward, tmp_pat
     assert_matches_sql(resumed, "variant_store_upsert", awkward)
 
 
-def test_a_rewritten_feed_replaces_whole_records(spark, tables_of, tmp_path):
+def test_a_later_feed_file_replaces_whole_records(spark, tmp_path_factory, tmp_path):
+    folder = tmp_path_factory.mktemp("tables")
     loaded = record("v", 1, {"old": [1]}, created=5, variant_names=["n"])
-    folder = tables_of(variant_records=[loaded])
-    variant_store_upsert(spark, folder, output=str(tmp_path))
+    write_table(folder / "variant_records.parquet", "variant_records", [loaded])
+    (folder / "variant_feed.parquet").mkdir()
+    assert variant_store_upsert(spark, str(folder), output=str(tmp_path)).first().outcome == "kept"
 
-    correction = payload("v", created=5, calls=[{"callSetId": "new", "genotype": [0, 1]}])
-    write_table(f"{folder}/variant_feed.parquet", "variant_feed", [feed_line(1, correction)])
-    variant_store_upsert(spark, folder, output=str(tmp_path))
+    line = feed_line(1, payload("v", created=5, calls=[{"callSetId": "new", "genotype": [0, 1]}]))
+    write_table(folder / "variant_feed.parquet" / "late.parquet", "variant_feed", [line])
+    variant_store_upsert(spark, str(folder), output=str(tmp_path))
     (stored,) = VariantStore(spark, str(tmp_path)).variants().collect()
     assert (stored.variant_names, stored.reference_bases, stored.start_pos) == (None, None, 5)
     assert [(call.callset_id, call.genotype) for call in stored.calls] == [("new", [0, 1])]
 
 
-def test_read_store_searches_prune_by_set_and_region(spark, tables_of, tmp_path, configure):
-    reads = [
-        read("long", 5, "A" * 300, set_id="007"),
-        read("before", 190, "A" * 10, set_id="007"),
-        read("inside", 200, "AC", set_id="007"),
-        read("other set", 200, "AC", set_id="7"),
-        read("unmapped", None, "AC"),
-    ]
-    flat = Tables(spark, tables_of(aligned_reads=reads * 2)).reads()
-    store, region = ReadStore.create(flat, str(tmp_path), bin_width=100), Region("1", 200, 210)
-    assert tuples(store.starting_in("007", region), "read_id", "bin") == [("inside", 2)]
-    assert tuples(store.overlapping("007", region), "read_id") == [("inside",), ("long",)]
-    assert tuples(store.unmapped(), "read_id") == [("unmapped",)]
-
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-    _, pruning = executed_plan(store.starting_in("007", region)).split("PartitionFilters")
-    assert "007" in pruning and "EqualTo(contig,1), GreaterThanOrEqual(pos,200)" in pruning
-
-
 def test_a_replayed_feed_changes_no_stored_column(spark, awkward, tmp_path):
     store, lines = VariantStore(spark, str(tmp_path)), Tables(spark, awkward)["variant_feed"]
     store.apply_feed("first", lines.distinct())
     before = sorted(store.variants().toJSON().collect())
     store.apply_feed("the same lines in another file", lines.distinct())
     assert sorted(store.variants().toJSON().collect()) == before
-
-
-def test_each_file_is_taken_once_unless_its_run_stopped(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_DELIVERY_FILES", 3)
-    table = Path(tmp_path, "with space")
-    table.mkdir()
-    for number in range(7):
-        write_table(table / f"{number}.parquet", "aligned_reads", [read(str(number), 1, "A")])
-
-    def groups():
-        ledger = Folder(spark, f"{tmp_path}/seen")
-        for rows in unseen_files(str(table), schemas.PLACED_READS, ledger):
-            yield "".join(read_id for (read_id,) in tuples(rows, "read_id"))
-
-    stopped = groups()
-    assert [next(stopped), next(stopped)] == ["012", "345"]
-    assert list(groups()) == ["345", "6"]
-    assert list(groups()) == []
-    write_table(table / "2.parquet", "aligned_reads", [read("rewritten", 1, "A")])
-    assert list(groups()) == ["rewritten"]
-
-
-def test_a_lone_file_lands_once_in_several_deliveries(spark, tables_of, tmp_path):
-    folder = tables_of(aligned_reads=[read(f"r{number}", 1, "A") for number in range(7)])
-    landing = Landing(Folder(spark, str(tmp_path)))
-    for n_deliveries in (3, 5):
-        landing.receive(f"{folder}/aligned_reads.parquet", schemas.PLACED_READS, n_deliveries)
-    assert [landing.read(name, "read_id string").count() for name in landing.names()] == [3, 3, 1]

@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from genoframe.plans.reads.storage import depth_store_merge
 from genoframe.plans.streams import backfills
+from genoframe.plans.variants.storage import variant_store_upsert
 from genoframe.sources import schemas
 from genoframe.sources.folders import Folder
+from genoframe.sources.tables import Tables
 from genoframe.streaming.feed import FeedUpserter
 from genoframe.streaming.job import STATE_DEFAULTS
 from tests.support.compare import assert_matches_sql, tuples
@@ -44,30 +46,43 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_doubled(spark, awkward
     assert_matches_sql(replayed, plan.__name__, awkward)
 
 
-@pytest.mark.parametrize(
-    ("plan", "name"),
-    [
-        (depth_store_merge, "aligned_reads"),
-        (backfills.stream_bin_coverage, "aligned_reads"),
-        (backfills.stream_tumor_normal_watch, "aligned_reads"),
-        (backfills.stream_cohort_match, "variant_records"),
-        (backfills.stream_similarity, "variant_records"),
-        (backfills.stream_variant_upsert, "variant_feed"),
-        (backfills.stream_feed_stats, "variant_feed"),
-    ],
-)
-def test_reruns_take_in_just_the_files_that_are_new(spark, awkward, tmp_path, plan, name):
+FOLLOWERS = [
+    (depth_store_merge, "aligned_reads"),
+    (variant_store_upsert, "variant_records"),
+    (backfills.stream_bin_coverage, "aligned_reads"),
+    (backfills.stream_tumor_normal_watch, "aligned_reads"),
+    (backfills.stream_cohort_match, "variant_records"),
+    (backfills.stream_similarity, "variant_records"),
+    (backfills.stream_variant_upsert, "variant_feed"),
+    (backfills.stream_feed_stats, "variant_feed"),
+]
+
+
+@pytest.mark.parametrize(("plan", "name"), FOLLOWERS)
+def test_reruns_take_in_the_files_that_are_new(spark, awkward, tmp_path, plan, name):
     data, output, rows = tmp_path / "data", f"{tmp_path}/job", load(awkward, name)
     shutil.copytree(awkward, data, ignore=shutil.ignore_patterns(f"{name}.*"))
     (data / f"{name}.parquet").mkdir()
     for numbers in ([0], [1], [2, 3]):
         for number in numbers:
             write_table(data / f"{name}.parquet" / f"{number}.parquet", name, rows[number::4])
-        in_one = {"n_deliveries" if plan is depth_store_merge else "n_batches": 1}
+        in_one = dict.fromkeys(plan.__kwdefaults__.keys() & {"n_deliveries", "n_batches"}, 1)
         result = plan(spark, str(data), output=output, **in_one)
     assert_matches_sql(result, plan.__name__, awkward)
-    landed = spark.read.parquet(f"{output}/landing/deliveries", recursiveFileLookup=True)
-    assert landed.count() == len(rows)
+
+
+@pytest.mark.parametrize(("plan", "name"), FOLLOWERS)
+def test_a_partitioned_table_gives_the_same_rows_uncopied(spark, delivered, tmp_path, plan, name):
+    for small in ("variant_feed", "callsets", "read_group_sets", "snp_loci"):
+        if small != name:
+            shutil.copyfile(f"{delivered}/{small}.parquet", tmp_path / f"{small}.parquet")
+    rows = Tables(spark, delivered)[name]
+    if name == "variant_feed":
+        rows = rows.selectExpr("line_id", "line_id % 3 AS shard", "received_at", "payload")
+    rows.write.partitionBy(rows.columns[1]).parquet(f"{tmp_path}/{name}.parquet")
+    result = plan(spark, str(tmp_path), output=f"{tmp_path}/job")
+    assert_matches_sql(result, plan.__name__, delivered)
+    assert not list(tmp_path.glob("job/**/split"))
 
 
 def test_a_running_job_follows_files_as_they_land(spark, tmp_path):
