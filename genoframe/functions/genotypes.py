@@ -38,6 +38,11 @@ def dosage(genotype: Column | str) -> Column:
     return F.when(is_complete(genotype), F.size(F.array_remove(genotype, 0)))
 
 
+def count_alleles(genotype: Column | str, lowest: int) -> Column:
+    """The number of alleles from `lowest` up: with 0 the called ones, with 1 the alternates."""
+    return list_length(F.filter(genotype, lambda allele: allele >= lowest))
+
+
 def genotype_calls() -> Column:
     """A record's calls as (callset_id, genotype), so that Parquet skips their other fields."""
     return F.arrays_zip("calls.callset_id", "calls.genotype")

@@ -1,156 +1,218 @@
 """Admixture: the share of each sample's genome that comes from each ancestral population.
 
-Samples with a reported population give that population's allele frequencies. Each sample is then
-fitted as the mixture of populations, with shares that are not negative and sum to 1, whose
-frequencies come closest to its own genotypes in weighted least squares. The fit needs only a few
-sums per sample, so it takes one pass over the calls however many sites there are.
+Samples with a reported population give that population's allele frequencies. A sample's shares,
+which are not negative and sum to 1, mix those frequencies, and the most likely shares are found by
+Newton's method under these constraints (Alexander et al. 2009).
+
+The genotypes are laid out once, in tiles of some sites by a block of samples. Each pass sums the
+slope and curvature of every sample's log likelihood over the tiles, and solves its small quadratic
+problem exactly. Passes go on until all samples have settled, which takes about ten.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import lists_to_matrix, matrix_to_lists
-from genoframe.functions.genotypes import dosage, is_nonzero
+from genoframe.functions.arrow import list_offsets, lists_to_matrix, owners
+from genoframe.functions.genotypes import count_alleles, genotype_calls
 from genoframe.functions.variants import is_variant_by_alternates, site_key
-from genoframe.operators.carriers import site_calls
-from genoframe.operators.groups import shuffled
+from genoframe.operators.carriers import SampleIndex
+from genoframe.operators.groups import shuffled, sized_for_join, sum_vectors
 from genoframe.sources.folders import checkpointed
 
-_DESCENT_STEPS = 500
+TILE_SAMPLES, TILE_SITES = 512, 256
+
+# A block's curvatures have this many squared numbers per sample at most, which is 64 MB.
+MAX_POPULATIONS = 128
+MAX_PASSES = 100
+
+# A sample has settled if a step changes no share by more than this, and promises no more gain.
+SHARE_TOLERANCE, GAIN_TOLERANCE = 1e-3, 1e-2
 
+_RESULT = "callset_id string, population string, proportion double, n_entries bigint"
+_STATE = """block bigint, shares array<double>, accepted array<double>, fits array<double>,
+    n_entries array<bigint>, has_settled boolean"""
 
-def estimate_admixture(variants: DataFrame, callsets: DataFrame) -> DataFrame:
-    """Per sample and reported population (`ancestry`), its `proportion` and the n_sites it carries.
 
-    Every population and every site counts. A sample that a record of its own cohort does not list
-    is taken to match the reference there. Proportions are null for a sample that carries nothing;
-    if nobody reports a population, each sample has one row with a null ancestry.
+def estimate_admixture(
+    variants: DataFrame, callsets: DataFrame, carriers_only: Sequence[str] = ()
+) -> DataFrame:
+    """Per sample and reported population, its `proportion`, and the sample's n_entries.
+
+    A sample's entries at a site are the called alleles of its first call in the lowest variant_id.
+    In the sets that list `carriers_only`, a sample without a call at one of the set's sites has
+    two reference alleles there. A population with k alternates among n entries has the frequency
+    (k + 0.5) / (n + 1). Proportions are null without entries, and no populations give no rows.
     """
-    reported = callsets.select("population").dropna().distinct().collect()
+    reported = callsets.select("population").dropna().distinct().take(MAX_POPULATIONS + 1)
     populations = sorted(row.population for row in reported)
+    if len(populations) > MAX_POPULATIONS:
+        raise ValueError(f"more than {MAX_POPULATIONS} populations are reported")
     if not populations:
-        unknown = "string(NULL) AS ancestry", "double(NULL) AS proportion", "0L AS n_sites"
-        return callsets.selectExpr("callset_id", *unknown)
-    fitted = _fit(variants.where(is_variant_by_alternates()), callsets, populations)
+        return callsets.sparkSession.createDataFrame([], _RESULT)
+    samples = SampleIndex.of(callsets.select("callset_id", "variant_set_id", "population"))
+    width = min(samples.size, TILE_SAMPLES)
+    place = {"block": F.expr(f"sample_idx DIV {width}"), "member": F.col("sample_idx") % width}
+    entries = _entries(variants.where(is_variant_by_alternates()), samples, carriers_only)
+    tiles = checkpointed(_tiles(entries.withColumns(place), populations, width))
+    fitted = _fit(tiles, width, len(populations), samples.size)
+
+    def own(n_entries: Column, member: Column) -> Column:
+        shares = F.slice("shares", member * len(populations) + 1, len(populations))
+        return F.struct(member, n_entries, F.when(n_entries > 0, shares))
+
+    unpacked = F.inline(F.transform("n_entries", own)).alias("member", "n_entries", "shares")
     return (
-        callsets.join(fitted, "callset_id", "left")
-        .select("*", F.posexplode(F.lit(populations)).alias("place", "ancestry"))
-        .select("callset_id", "ancestry", F.get("shares", "place").alias("proportion"), "n_sites")
-        .fillna({"n_sites": 0})
+        samples.frame.withColumns(place)
+        .join(fitted.select("block", unpacked), list(place), "left")
+        .select("callset_id", "shares", "n_entries", F.posexplode(F.lit(populations)))
+        .select("callset_id", "col", F.get("shares", "pos"), F.zeroifnull("n_entries"))
+        .toDF("callset_id", "population", "proportion", "n_entries")
     )
 
 
-def _fit(variants: DataFrame, callsets: DataFrame, populations: Sequence[str]) -> DataFrame:
-    """Sum up each sample's normal equations, `curvature` and `pull`, and solve for its shares."""
-    typed = variants.select(site_key().alias("site_key"), "variant_set_id").distinct()
-    shares = checkpointed(_allele_shares(variants, callsets))
-    sites = shuffled(checkpointed(_site_frequencies(typed, shares, callsets, populations)))
-
-    places = range(len(populations))
-    share, weight = F.col("share"), F.col("weight")
-    curvature = [weight * _true_product(p, q) for p in places for q in places]
-    pull = [weight * share * _frequency_in_others(p, populations[p]) for p in places]
-    of_cohort = (
-        typed.join(sites, "site_key")
-        .groupBy("variant_set_id")
-        .agg(_sums(curvature).alias("curvature"))
+def best_shares(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The shares start + d that maximise slope'd - d'curvature d / 2, by the active-set method."""
+    scale = max(np.trace(curvature), 1.0)
+    # A trace of further curvature keeps the shares of populations that no entry tells apart.
+    slope, curvature = slope / scale, curvature / scale + 1e-11 * np.eye(len(start))
+    shares, is_free = start.copy(), start > 0
+    for _ in range(50 * len(start)):
+        pull, move = slope - curvature @ (shares - start), np.zeros(len(start))
+        system = np.pad(curvature[np.ix_(is_free, is_free)], (0, 1), constant_values=1)
+        system[-1, -1] = 0
+        *move[is_free], level = np.linalg.solve(system, np.r_[pull[is_free], 0])
+        room = np.divide(shares, -move, out=np.full(len(start), np.inf), where=move < 0)
+        shares = (shares + min(room.min(), 1) * move).clip(min=0)
+        gains = np.where(is_free, 0, pull - curvature @ move - level)
+        if room.min() < 1:
+            shares[room.argmin()], is_free[room.argmin()] = 0, False
+        elif gains.max() > 1e-13:
+            is_free[gains.argmax()] = True
+        else:
+            return shares / shares.sum()
+    raise ArithmeticError("the constrained Newton step was not found")
+
+
+def _entries(variants: DataFrame, samples: SampleIndex, carriers_only: Sequence[str]) -> DataFrame:
+    """Per site_key and sample_idx, with its population, the n entries of which k are alternates."""
+    records = variants.withColumn("site_key", site_key())
+    counts = {"n": count_alleles("genotype", 0), "k": count_alleles("genotype", 1)}
+    called = (
+        records.select("site_key", "variant_id", F.posexplode(genotype_calls()))
+        .select("site_key", "variant_id", "pos", "col.*")
+        .withColumns(counts)
     )
-    of_sample = (
-        shares.join(sites, "site_key")
-        .groupBy("callset_id")
-        .agg(
-            F.count("share").alias("n_sites"),
-            _sums([F.when(share.isNull(), term) for term in curvature]).alias("uncalled"),
-            _sums(pull).alias("pull"),
-        )
+    implied = (
+        records.where(F.col("variant_set_id").isin(list(carriers_only)))
+        .select("site_key", "variant_set_id")
+        .distinct()
+        .join(samples.lookup("callset_id", "variant_set_id"), "variant_set_id")
+        .selectExpr("site_key", "callset_id", "2 AS n", "0 AS k")
     )
-    own_curvature = F.zip_with("curvature", "uncalled", lambda total, part: total - part)
-    solved = F.arrow_udf(_solve_shares, "array<double>")(own_curvature, "pull")
     return (
-        callsets.join(of_sample.where(F.col("n_sites") > 0), "callset_id")
-        .join(of_cohort, "variant_set_id")
-        .select("callset_id", "n_sites", solved.alias("shares"))
+        called.unionByName(implied, allowMissingColumns=True)
+        .groupBy("site_key", "callset_id")
+        .agg(F.min(F.struct(F.isnull("variant_id"), "variant_id", "pos", "n", "k")).alias("call"))
+        .join(samples.lookup("callset_id", "sample_idx", "population"), "callset_id")
+        .select("site_key", "sample_idx", "population", "call.n", "call.k")
     )
 
 
-def _allele_shares(variants: DataFrame, callsets: DataFrame) -> DataFrame:
-    """Per site and sample that is not all reference, its `share` of alternates, null if unknown."""
-    return (
-        site_calls(variants, "variant_set_id")
-        .where(F.coalesce(is_nonzero("genotype"), F.lit(True)))
-        .join(callsets, ["callset_id", "variant_set_id"])
-        .groupBy("site_key", "callset_id", "population")
-        .agg(F.max(F.try_divide(dosage("genotype"), F.size("genotype"))).alias("share"))
-    )
+def _tiles(entries: DataFrame, populations: Sequence[str], width: int) -> DataFrame:
+    """Per tile: its block, each site's `frequencies`, and the samples' allele `counts` there."""
 
+    def in_each(name: str) -> Column:
+        own = (F.when(F.col("population") == population, F.col(name)) for population in populations)
+        return F.array([F.zeroifnull(F.sum(amount)) for amount in own]).alias(name)
 
-def _site_frequencies(
-    typed: DataFrame, shares: DataFrame, callsets: DataFrame, populations: Sequence[str]
-) -> DataFrame:
-    """Per site, each population's `sizes` and `frequencies`, the `overall` one and a `weight`.
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _each_row(batches):
+            frequencies, calls = tile["sites"].values.flatten()
+            members, n, k = (field.to_numpy() for field in calls.flatten().flatten())
+            counts = np.zeros((2, len(calls), width), np.int32)
+            counts[:, owners(list_offsets(calls)), members] = k, n - k
+            matrices = lists_to_matrix(frequencies).tobytes(), counts.tobytes()
+            yield _one_row(block=tile["block"], frequencies=matrices[0], counts=matrices[1])
 
-    A population that has no labelled sample at a site is given the frequency among all samples.
-    """
-    is_in = [(F.col("population") == population).cast("int") for population in populations]
-    cohorts = callsets.groupBy("variant_set_id", "population").agg(F.count("*").alias("n_samples"))
-    listed = typed.join(cohorts, "variant_set_id").selectExpr(
-        "site_key", "population", "n_samples", "0D AS share"
-    )
-    called = shares.selectExpr("site_key", "population", "if(share IS NULL, -1, 0)", "share")
-    mean = F.aggregate("frequencies", F.lit(0.0), lambda a, b: a + b) / len(populations)
-    # The inverse of the binomial variance, limited so that rare variants cannot dominate.
-    weight = 1 / (mean * (1 - mean) + 0.02)
+    calls = F.collect_list(F.struct("member", "n", "k")).alias("calls")
+    rows = checkpointed(entries.groupBy("site_key", "block").agg(calls, in_each("n"), in_each("k")))
+    places = range(len(populations))
+    smoothed = [(F.sum(F.get("k", p)) + 0.5) / (F.sum(F.get("n", p)) + 1) for p in places]
+    sites = checkpointed(rows.groupBy("site_key").agg(F.array(smoothed).alias("frequencies")))
+    n_tiles = max(1, math.ceil(sites.count() / TILE_SITES))
     return (
-        listed.union(called)
-        .groupBy("site_key")
-        .agg(
-            _sums([flag * F.col("n_samples") for flag in is_in]).alias("sizes"),
-            _sums([flag * F.col("share") for flag in is_in]).alias("totals"),
-            F.zeroifnull(F.try_divide(F.sum("share"), F.sum("n_samples"))).alias("overall"),
-        )
-        .withColumn("frequencies", F.zip_with("totals", "sizes", _frequency))
-        .select("site_key", "sizes", "frequencies", "overall", weight.alias("weight"))
+        rows.join(shuffled(sites), "site_key")
+        .groupBy("block", F.pmod(F.xxhash64("site_key"), F.lit(n_tiles)).alias("tile"))
+        .agg(F.collect_list(F.struct("frequencies", "calls")).alias("sites"))
+        .mapInArrow(fill, "block bigint, frequencies binary, counts binary")
     )
 
 
-def _frequency(total: Column, size: Column) -> Column:
-    return F.coalesce(F.try_divide(total, size), "overall")
-
-
-def _true_product(p: int, q: int) -> Column:
-    """The product of two populations' frequencies, less the sampling variance in a square."""
-    f, g = F.get("frequencies", p), F.get("frequencies", q)
-    size = F.get("sizes", p)
-    variance = F.when(size > 0, f * (1 - f) / (2 * size - 1)).otherwise(0)
-    return f * g if p != q else f * f - variance
-
-
-def _frequency_in_others(place: int, population: str) -> Column:
-    """A population's frequency without the sample itself, so that no label confirms itself."""
-    frequency, size = F.get("frequencies", place), F.get("sizes", place)
-    without = _frequency(frequency * size - F.col("share"), size - 1)
-    return F.when(F.col("population") == population, without).otherwise(frequency)
-
-
-def _sums(terms: Sequence[Column]) -> Column:
-    return F.array([F.coalesce(F.sum(term), F.lit(0.0)) for term in terms])
-
-
-def _solve_shares(curvatures: pa.Array, pulls: pa.Array) -> pa.Array:
-    """Minimise q'Aq - 2b'q over shares q by projected gradient descent, for all rows at once."""
-    b = lists_to_matrix(pulls)
-    n, k = b.shape
-    a = lists_to_matrix(curvatures).reshape(n, k, k)
-    centring = np.eye(k) - 1 / k
-    step = 1 / np.linalg.norm(centring @ a @ centring, axis=(1, 2)).clip(min=1e-9)
-    shares = np.full((n, k), 1 / k)
-    for _ in range(_DESCENT_STEPS):
-        slope = (np.einsum("npq,nq->np", a, shares) - b) @ centring
-        moved = shares - step[:, None] * slope
-        excess = (np.sort(moved)[:, ::-1].cumsum(axis=1) - 1) / np.arange(1, k + 1)
-        shares = (moved - excess.max(axis=1, keepdims=True)).clip(min=0)
-    return matrix_to_lists(shares.round(9))
+def _fit(tiles: DataFrame, width: int, n_populations: int, n_samples: int) -> DataFrame:
+    """Per block, the `shares` and n_entries of its samples, one after another."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _each_row(batches):
+            frequencies = np.frombuffer(tile["frequencies"].as_py()).reshape(-1, n_populations)
+            counts = np.frombuffer(tile["counts"].as_py(), np.int32).reshape(-1, width)
+            sums = _derivatives(frequencies, counts, _matrix(tile["shares"], width))
+            yield _one_row(block=tile["block"], sums=sums.ravel())
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for old in _each_row(batches):
+            inputs = (_matrix(old[name], width) for name in ("shares", "accepted", "fits", "sums"))
+            *new, settled = map(np.array, zip(*map(_step, *inputs)))
+            columns = zip(("shares", "accepted", "fits", "n_entries"), map(np.ravel, new))
+            yield _one_row(block=old["block"], **dict(columns), has_settled=bool(settled.all()))
+
+    even = F.array_repeat(F.lit(1 / n_populations), width * n_populations)
+    start = {"shares": even, "accepted": even, "fits": F.array_repeat(F.lit(-math.inf), width)}
+    state = checkpointed(tiles.select("block").distinct().withColumns(start))
+    for _ in range(MAX_PASSES):
+        shares = sized_for_join(state.select("block", "shares"), n_samples * n_populations)
+        sums = tiles.join(shares, "block").mapInArrow(measure, "block bigint, sums array<double>")
+        measured = state.join(shuffled(sum_vectors(sums, ["block"], "sums")), "block")
+        state = checkpointed(measured.mapInArrow(advance, _STATE))
+        if state.where("NOT has_settled").isEmpty():
+            return state
+    raise ArithmeticError(f"the shares have not settled in {MAX_PASSES} passes")
+
+
+def _derivatives(frequencies: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Per sample: its entries, their log likelihood, and that one's slope and curvature."""
+    chances = np.vstack([frequencies, 1 - frequencies])
+    mixed = chances @ shares.T
+    products = (chances[:, :, None] * chances[:, None, :]).reshape(len(chances), -1)
+    totals = counts.sum(axis=0), (counts * np.log(mixed)).sum(axis=0)
+    slopes, curvatures = (counts / mixed).T @ chances, (counts / mixed**2).T @ products
+    return np.column_stack([*totals, slopes, curvatures])
+
+
+def _step(tried: np.ndarray, accepted: np.ndarray, best_fit: np.ndarray, sums: np.ndarray) -> tuple:
+    """A sample's next shares, its best so far with their fit, n_entries, and if it has settled."""
+    (n_entries, fit), slope, curvature = np.split(sums, [2, 2 + len(tried)])
+    if fit < best_fit[0] - 1e-10 * n_entries:
+        return (tried + accepted) / 2, accepted, best_fit[0], int(n_entries), False
+    curvature = curvature.reshape(len(tried), -1)
+    move = best_shares(tried, slope, curvature) - tried
+    length = np.abs(move).max()
+    has_settled = length <= SHARE_TOLERANCE and move @ curvature @ move <= GAIN_TOLERANCE
+    # A long step stops short, because a share that is wrongly set to 0 takes many passes to return.
+    return tried + (0.9 if length > 0.05 else 1) * move, tried, fit, int(n_entries), has_settled
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _one_row(**values: object) -> pa.RecordBatch:
+    return pa.record_batch({name: [value] for name, value in values.items()})
+
+
+def _matrix(values: pa.ListScalar, n_rows: int) -> np.ndarray:
+    return values.values.to_numpy().reshape(n_rows, -1)

@@ -1,50 +1,49 @@
 """Copy-number segments of tumors, from depth and allele balance against the matched normal.
 
-Spark reduces the reads to one row per window. The windows of one tumor and contig, of which there
-are at most contig_length / window, are then cut where either signal changes, by penalised least
-squares (optimal partitioning, Jackson et al. 2005), and wherever the reads leave a gap.
+Spark reduces the reads to one row per window, with an estimate of the tumor's copies there and of
+those of its rarer haplotype. The windows of one tumor and contig, of which there are at most
+contig_length / window, then get the whole numbers of copies that lie closest to these estimates,
+where each run of abnormal copies costs a penalty. Dynamic programming finds the least cost exactly.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of
-from genoframe.functions.reads import is_well_mapped, read_length
+from genoframe.functions.reads import is_well_mapped
+from genoframe.operators import bases
 from genoframe.operators.depth import starting_on_genome
-from genoframe.operators.groups import attach
-from genoframe.operators.tumor_normal import compare_reads, compared_bases, pair_roles
-from genoframe.sources.folders import checkpointed
+from genoframe.operators.groups import for_each, without_copies
+from genoframe.operators.tumor_normal import SIDES, pair_roles
 
 CHROMOSOME = ("tumor_set_id", "contig")
 
-# The variance that counting does not explain, such as that from uneven capture.
-RATIO_NOISE = 0.1**2
-BALANCE_NOISE = 0.05**2
+# The total and the minor copies of a healthy chromosome pair.
+NORMAL_COPIES = (2, 1)
 
-# About half the imbalance that one extra copy causes.
-MAX_BALANCED = 0.05
+_SEGMENTS = "array<struct<start_pos: long, end_pos: long, total_copies: int, minor_copies: int>>"
+_SEGMENT = pa.struct(
+    dict.fromkeys(["start_pos", "end_pos"], pa.int64())
+    | dict.fromkeys(["total_copies", "minor_copies"], pa.int32())
+)
 
 
 @dataclass(frozen=True)
 class SegmentRules:
-    """How the genome is windowed, how readily it is cut, and when a change is believed."""
+    """How the genome is windowed, where it can be measured, and how readily a change is called."""
 
     window: int = MEGABASE
-    # The most windows without reads in a row that a segment may span.
-    max_gap: int = 2
-    # The windows with reads of the normal, and the heterozygous sites, that a call must rest on.
-    min_evidence: int = 3
-    # The drop in chi-square, per log of the number of windows, that a further segment must earn.
-    penalty: float = 4.0
-    # The depth from which both sets can tell a heterozygous position's allele balance.
-    min_depth: int = 8
-    # The standard errors by which a segment must depart from two balanced copies to be called.
-    min_deviations: float = 3.5
+    # The trusted bases that the normal needs in a window, and at a heterozygous position.
+    min_window_bases: int = 1000
+    min_depth: int = 10
+    # The summed deviation, in copies, that a run of abnormal copies must save to be called.
+    penalty: float = 2.0
 
 
 DEFAULT_SEGMENT_RULES = SegmentRules()
@@ -56,186 +55,114 @@ def segment_copy_number(
     contigs: DataFrame,
     rules: SegmentRules = DEFAULT_SEGMENT_RULES,
 ) -> DataFrame:
-    """Segments that tile each listed contig on which a sequenced pair has reads.
+    """For every tumor, segments of total_copies and minor_copies that tile every listed contig.
 
-    A segment ends where its windows do. The stretches between have the state no_data, and segments
-    with too little evidence are `uncertain`; neither has a copy number. n_tumor_only counts the
-    windows that the normal does not cover, which weigh little. Copy numbers assume a pure tumor
-    whose median balanced window has two copies; minor_copy_number needs heterozygous positions.
+    Neighbours differ in their copies, which are null where `measure_windows` has no window.
     """
-    on_genome = starting_on_genome(reads, contigs)
-    windows = _centred(
-        _log_ratios(on_genome, pairs, rules)
-        .join(_allele_imbalance(on_genome, pairs, rules), [*CHROMOSOME, "bin"], "left")
-        .fillna(0)
-    )
-
-    def number_segments(chromosome: pd.DataFrame) -> pd.DataFrame:
-        chromosome = chromosome.sort_values("bin")
-        signals = chromosome[["log2_ratio", "imbalance"]].to_numpy()
-        weights = chromosome[["ratio_weight", "imbalance_weight"]].to_numpy()
-        penalty = rules.penalty * math.log(max(len(signals), 10))
-        cuts = 1 + np.flatnonzero(np.diff(chromosome["bin"]) > rules.max_gap + 1)
-        stretches = zip([0, *cuts], np.split(signals, cuts), np.split(weights, cuts))
-        numbers = [first + partition(*stretch, penalty) for first, *stretch in stretches]
-        return chromosome.assign(segment=np.concatenate(numbers))
-
-    schema = f"{windows.schema.toNullable().toDDL()}, segment bigint"
-    numbered = windows.groupBy(*CHROMOSOME).applyInPandas(number_segments, schema)
-    segments = checkpointed(_summarise(numbered, contigs, rules.window))
-    tiled = _call_copies(segments, rules).unionByName(_gaps(segments), allowMissingColumns=True)
-    return tiled.fillna(0, ["n_windows", "n_tumor_only", "n_het_sites"])
-
-
-def partition(signals: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
-    """Number each row by its segment, minimising weighted squared error plus `penalty` per cut."""
-    mass = np.cumulative_sum(weights, axis=0, include_initial=True)
-    moment = np.cumulative_sum(weights * signals, axis=0, include_initial=True)
-    best = np.zeros(len(mass))
-    previous = np.zeros(len(mass), np.int64)
-    for end in range(1, len(mass)):
-        explained = (moment[end] - moment[:end]) ** 2 / (mass[end] - mass[:end]).clip(min=1e-9)
-        costs = best[:end] + penalty - explained.sum(axis=1)
-        previous[end], best[end] = costs.argmin(), costs.min()
-
-    opens_segment = np.zeros(len(signals), np.int64)
-    end = len(signals)
-    while end > 0:
-        end = previous[end]
-        opens_segment[end] = 1
-    return opens_segment.cumsum()
-
-
-def _log_ratios(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
-    """Per window, the log2 depth ratio and the inverse of its variance."""
-    # Mates are sequenced together, so each counts as half a fragment.
-    fragments = F.when(F.col("mate_pos").isNull(), 1.0).otherwise(0.5)
-    counts = checkpointed(
-        reads.where(is_well_mapped() & (read_length() > 0))
-        .join(pair_roles(pairs), "read_group_set_id")
-        .groupBy(*CHROMOSOME, bin_of("pos", rules.window).alias("bin"))
-        .agg(
-            F.sum(fragments * F.col("side")).alias("tumor"),
-            F.sum(fragments * (1 - F.col("side"))).alias("normal"),
-        )
-    )
-    sequenced = counts.groupBy("tumor_set_id").agg((F.max("tumor") * F.max("normal")).alias("both"))
-    # Half an imagined fragment keeps the ratio finite where only one side has reads.
-    tumor, normal = F.col("tumor") + 0.5, F.col("normal") + 0.5
-    counting_noise = (1 / tumor + 1 / normal) / math.log(2) ** 2
-    return counts.join(sequenced.where("both > 0"), "tumor_set_id", "left_semi").select(
-        *CHROMOSOME,
-        "bin",
-        (F.col("normal") == 0).alias("is_tumor_only"),
-        F.log2(tumor / normal).alias("log2_ratio"),
-        (1 / (counting_noise + RATIO_NOISE)).alias("ratio_weight"),
-    )
 
+    @F.arrow_udf(_SEGMENTS)
+    def segment(windows: pa.Array, lengths: pa.Array) -> pa.Array:
+        chromosomes = zip(windows.to_pylist(), lengths.to_pylist())
+        tilings = [list(_tiling(own or [], length, rules)) for own, length in chromosomes]
+        return pa.array(tilings, pa.list_(_SEGMENT))
 
-def _centred(windows: DataFrame) -> DataFrame:
-    """Subtract each tumor's median ratio: that of its balanced windows, if it has any."""
-    windows = checkpointed(windows)
-    # Rounding bounds the number of distinct values that the exact median has to hold.
-    ratio = F.round("log2_ratio", 3)
-    is_balanced = (F.col("n_het_sites") > 0) & (F.col("imbalance") < MAX_BALANCED)
-    median = F.coalesce(F.median(F.when(is_balanced, ratio)), F.median(ratio)).alias("median")
+    in_order = F.sort_array(F.collect_list(F.struct("bin", "total", "minor"))).alias("windows")
+    measured = measure_windows(reads, pairs, contigs, rules).groupBy(*CHROMOSOME).agg(in_order)
     return (
-        attach(windows, windows.groupBy("tumor_set_id").agg(median), ["tumor_set_id"])
-        .withColumn("log2_ratio", F.col("log2_ratio") - F.col("median"))
-        .drop("median")
+        for_each(pairs, contigs, "contig")
+        .join(measured, list(CHROMOSOME), "left")
+        .select(*CHROMOSOME, F.inline_outer(segment("windows", "contig_length")))
     )
 
 
-def _allele_imbalance(reads: DataFrame, pairs: DataFrame, rules: SegmentRules) -> DataFrame:
-    """Per window, the mean of (2f - 1)^2 where the normal has two alleles and the tumor f of one.
+def measure_windows(
+    reads: DataFrame,
+    pairs: DataFrame,
+    contigs: DataFrame,
+    rules: SegmentRules = DEFAULT_SEGMENT_RULES,
+) -> DataFrame:
+    """Per tumor, contig and `bin`, the estimated `total` and `minor` copies, from distinct reads.
 
-    It is estimated without the bias that sampling few reads would give a balanced position.
+    A window is measured if the normal has enough bases in it and the tumor has any on its contig.
+    The total is their ratio, scaled so that the median of a tumor's positive ones is 2. The minor
+    copies follow from the tumor's rarer allele wherever the normal has two, and are null without.
     """
-    depth, excess = F.col("depth"), F.col("excess")
-    heterozygous = compare_reads(reads, pairs).where(
-        (F.length("normal_alleles") == 2) & (F.col("normal_depth") >= rules.min_depth)
-    )
+
+    def in_tumor(allele: int) -> Column:
+        place = F.position(F.substring("normal_alleles", allele, 1), F.col("bases"))
+        is_telling = (F.length("normal_alleles") == 2) & (F.col("normal_depth") >= rules.min_depth)
+        return F.when(is_telling, F.get("tumor_counts", place - 1))
+
+    roles = pair_roles(pairs)
+    paired = reads.where(is_well_mapped()).join(roles, "read_group_set_id", "left_semi")
+    distinct = without_copies(starting_on_genome(paired, contigs), "read_id")
+    tallies = bases.tally_reads(distinct).join(roles, "read_group_set_id")
+    # These two gather a row per window, so the genome's length bounds them, and no depth.
+    on_contig = F.sum("tumor").over(Window.partitionBy(*CHROMOSOME))
+    median = F.median(F.nullifzero("ratio")).over(Window.partitionBy("tumor_set_id"))
     return (
-        compared_bases(heterozygous)
-        .where("normal_called")
-        .groupBy(*CHROMOSOME, "pos")
-        .agg(
-            F.sum("tumor_bases").alias("depth"),
-            (F.max("tumor_bases") - F.min("tumor_bases")).alias("excess"),
-        )
-        .where(depth >= max(rules.min_depth, 2))
+        bases.call_alleles(tallies, keys=CHROMOSOME, sides=SIDES)
+        .join(contigs, "contig")
+        .where("pos < contig_length")
         .groupBy(*CHROMOSOME, bin_of("pos", rules.window).alias("bin"))
         .agg(
-            F.count("*").alias("n_het_sites"),
-            (F.sum((F.pow(excess, 2) - depth) / (depth - 1)) / F.sum(depth)).alias("imbalance"),
-            (1 / (1 / F.sum(depth) + BALANCE_NOISE)).alias("imbalance_weight"),
+            F.sum("normal_depth").alias("normal"),
+            F.sum("tumor_depth").alias("tumor"),
+            F.sum(F.least(in_tumor(1), in_tumor(2))).alias("rarer"),
+            F.sum(in_tumor(1) + in_tumor(2)).alias("both"),
         )
+        .withColumns({"on_contig": on_contig, "ratio": F.try_divide("tumor", "normal")})
+        .where((F.col("on_contig") > 0) & (F.col("normal") >= max(rules.min_window_bases, 1)))
+        .withColumn("total", F.zeroifnull(2 * F.col("ratio") / median))
+        .withColumn("minor", F.col("total") * F.try_divide("rarer", "both"))
+        .select(*CHROMOSOME, "bin", "total", "minor")
     )
 
 
-def _summarise(numbered: DataFrame, contigs: DataFrame, window: int) -> DataFrame:
-    """Per segment, the range of its windows, and both signals with their standard errors."""
+def fit_copies(estimates: np.ndarray, penalty: float) -> np.ndarray:
+    """The whole total and minor copies of each window, for estimates that may be NaN.
 
-    def estimate(value: str, weight: str) -> list[Column]:
-        mean = F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
-        return [mean.alias(value), F.pow(F.sum(weight), -0.5).alias(f"{value}_error")]
-
-    segments = numbered.groupBy(*CHROMOSOME, "segment").agg(
-        (F.min("bin") * window).alias("start_pos"),
-        ((F.max("bin") + 1) * window).alias("end_pos"),
-        F.count("*").alias("n_windows"),
-        F.count_if("is_tumor_only").alias("n_tumor_only"),
-        F.sum("n_het_sites").alias("n_het_sites"),
-        *estimate("log2_ratio", "ratio_weight"),
-        *estimate("imbalance", "imbalance_weight"),
-    )
-    end = F.least("end_pos", "contig_length")
-    return segments.join(contigs, "contig").withColumn("end_pos", end)
-
-
-def _gaps(segments: DataFrame) -> DataFrame:
-    """The stretches of each contig before, between and after its segments."""
-    ends = segments.selectExpr(*CHROMOSOME, "contig_length", "contig_length").distinct()
-    along = Window.partitionBy(*CHROMOSOME).orderBy("start_pos")
-    return (
-        segments.select(*CHROMOSOME, "start_pos", "end_pos")
-        .union(ends)
-        .select(*CHROMOSOME, F.lag("end_pos", default=0).over(along), "start_pos", F.lit("no_data"))
-        .toDF(*CHROMOSOME, "start_pos", "end_pos", "state")
-        .where("start_pos < end_pos")
-    )
-
-
-def _call_copies(segments: DataFrame, rules: SegmentRules) -> DataFrame:
-    def believed(signal: str, evidence: Column) -> Column:
-        is_clear = F.abs(signal) >= rules.min_deviations * F.col(f"{signal}_error")
-        return F.when(evidence >= rules.min_evidence, F.col(signal) * is_clear.cast("int"))
-
-    def minor_fraction(imbalance: Column) -> Column:
-        return F.abs(1 - F.sqrt(F.when(imbalance < 0, 0).otherwise(imbalance))) / 2
-
-    n_compared = F.col("n_windows") - F.col("n_tumor_only")
-    copies = F.round(2 * F.pow(F.lit(2), believed("log2_ratio", n_compared))).cast("long")
-    minor_share = minor_fraction(believed("imbalance", F.col("n_het_sites")))
-    minor_copies = F.ceil(copies * minor_share - 0.5)
-    state = (
-        F.when(copies.isNull(), "uncertain")
-        .when(copies < 2, "loss")
-        .when(copies > 2, "gain")
-        .when(minor_copies == 0, "copy_neutral_loh")
-        .otherwise("neutral")
-    )
-    return segments.select(
-        *CHROMOSOME,
-        "start_pos",
-        "end_pos",
-        "n_windows",
-        "n_tumor_only",
-        "n_het_sites",
-        F.round("log2_ratio", 6).alias("log2_ratio"),
-        F.round("log2_ratio_error", 6).alias("log2_ratio_error"),
-        F.round(minor_fraction(F.col("imbalance")), 6).alias("minor_allele_fraction"),
-        copies.alias("copy_number"),
-        minor_copies.alias("minor_copy_number"),
-        state.alias("state"),
-    )
+    They minimise the summed absolute deviations plus `penalty` per run of equal, abnormal copies.
+    """
+    states = _possible_copies(estimates)
+    entry = np.where((states == NORMAL_COPIES).all(axis=1), 0, penalty)
+    costs, starts = np.full(len(states), np.inf), np.zeros(len(states), int)
+    least, last_runs = 0.0, []
+    for window, estimate in enumerate(estimates):
+        starts[least + entry < costs] = window
+        costs = np.minimum(costs, least + entry) + np.nansum(np.abs(states - estimate), axis=1)
+        least = costs.min()
+        last_runs.append((starts[costs.argmin()], states[costs.argmin()]))
+
+    copies, end = np.zeros(estimates.shape, int), len(estimates)
+    while end:
+        start, state = last_runs[end - 1]
+        copies[start:end], end = state, start
+    return copies
+
+
+def _possible_copies(estimates: np.ndarray) -> np.ndarray:
+    """A run's best copies lie next to one of its estimates, or have half the total as minor."""
+
+    def around(values: np.ndarray) -> np.ndarray:
+        known = values[~np.isnan(values)]
+        return np.unique(np.r_[0, np.floor(known), np.ceil(known)]).astype(int)
+
+    minors = around(np.r_[estimates[:, 1], estimates[:, 0] / 2])
+    totals = np.union1d(around(estimates[:, 0]), 2 * minors)
+    grid = np.stack(np.meshgrid(totals, minors[::-1], indexing="ij"), axis=-1).reshape(-1, 2)
+    # Of equally good states the first wins: the normal one, or else the most balanced.
+    return np.vstack([NORMAL_COPIES, grid[2 * grid[:, 1] <= grid[:, 0]]])
+
+
+def _tiling(windows: list[dict], length: int, rules: SegmentRules) -> Iterator[tuple]:
+    """The segments of one chromosome. A run of equal copies goes on across unmeasured windows."""
+    estimates = np.array([(own["total"], own["minor"]) for own in windows], float).reshape(-1, 2)
+    copies = [[None, None]] * -(-length // rules.window)
+    for own, fitted in zip(windows, fit_copies(estimates, rules.penalty).tolist()):
+        copies[own["bin"]] = fitted
+    start = 0
+    for state, run in groupby(copies):
+        end = min(start + len(list(run)) * rules.window, length)
+        yield start, end, *state
+        start = end

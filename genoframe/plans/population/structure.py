@@ -1,8 +1,11 @@
 """Closer looks at population structure. Repeated records and repeated calls count once here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genoframe.functions.contigs import MEGABASE
 from genoframe.operators.admixture import estimate_admixture
 from genoframe.operators.carriers import (
     CarrierMatrix,
@@ -11,6 +14,7 @@ from genoframe.operators.carriers import (
     distinct_carriers,
 )
 from genoframe.operators.clustering import cluster_samples
+from genoframe.operators.differentiation import pairwise_fst
 from genoframe.operators.groups import for_each
 from genoframe.operators.ordination import (
     Ordination,
@@ -19,7 +23,7 @@ from genoframe.operators.ordination import (
     without_outliers,
 )
 from genoframe.operators.projection import SiteAxes, row_loadings
-from genoframe.plans.defaults import PANEL, STUDY
+from genoframe.plans.defaults import CLINIC, PANEL, STUDY
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.variants import normalize_contigs
@@ -121,24 +125,43 @@ def population_clusters(
     return cluster_samples(axes.select("callset_id", *component_columns(2)), n_clusters)
 
 
+def population_differentiation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (PANEL, STUDY),
+    block_width: int = MEGABASE,
+) -> DataFrame:
+    """Measure the genetic distance (Fst) between every two reported populations of each cohort.
+
+    With its standard error, it tells whether the groups in a coordinate plot really differ.
+    """
+    tables = Tables(spark, data_dir)
+    return pairwise_fst(tables.variants(*sets), tables.callsets(*sets), block_width)
+
+
 def admixture_proportions(
-    spark: SparkSession, data_dir: str, *, n_clusters: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    carriers_only: Sequence[str] = (CLINIC,),
+    n_clusters: int | None = None,
 ) -> DataFrame:
     """Estimate the share of each sample's genome that stems from each ancestral population.
 
     The ancestries are all reported populations, or with `n_clusters`, that many clusters of the
     samples on their principal coordinates. The admixed cohort is included if it was delivered.
+    In the sets that list `carriers_only`, a sample without a call matches the reference.
     """
     tables = Tables(spark, data_dir)
     variants = normalize_contigs(tables.extended("variant_records", "admixed_variants"))
-    callsets = labelled = tables.extended("callsets", "admixed_callsets")
+    callsets = tables.extended("callsets", "admixed_callsets")
     if n_clusters is not None:
         axes = Ordination(CarrierMatrix.of_sites(variants, SampleIndex.of(callsets))).axes(2)
         points = axes.select("callset_id", "variant_set_id", *component_columns(2))
         label = F.format_string("cluster %d", "cluster_no")
-        labelled = cluster_samples(points, n_clusters).withColumn("population", label)
-    shares = estimate_admixture(variants, labelled)
-    return callsets.select("callset_id", "population").join(shares, "callset_id")
+        callsets = cluster_samples(points, n_clusters).withColumn("population", label)
+    return estimate_admixture(variants, callsets, carriers_only)
 
 
 def _ordination(tables: Tables, cohort: str) -> Ordination:

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import joined
+from genoframe.functions.genotypes import call_count, carrier_ids
 from genoframe.functions.variants import is_variant_by_alternates
 from genoframe.operators import cohorts, concordance
+from genoframe.operators.frequencies import with_allele_counts
+from genoframe.operators.harmonization import SOURCE_RECORDS, harmonize
 from genoframe.plans.defaults import COHORTS, PANEL, STUDY
+from genoframe.sources.folders import new_folder, written
 from genoframe.sources.tables import Tables
+from genoframe.sources.variants import normalize_contigs
 
 
 def cohort_join(
@@ -43,6 +48,31 @@ def cohort_merge(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = CO
     )
 
 
+def cohort_harmonization(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
+    """Split multi-allelic records, merge each cohort's doubled sites, and list the alleles.
+
+    `output` gets a table like variant_records, with one record per cohort and alternate allele,
+    on which cohorts match without losing or multiplying a variant. Blocks stay as they are.
+    """
+    records = Tables(spark, data_dir).of_sets("variant_records", *sets)
+    table = written(harmonize(records), output or new_folder(spark, "harmonized"))
+    return with_allele_counts(normalize_contigs(table).where(is_variant_by_alternates())).select(
+        "variant_set_id",
+        "contig",
+        "start_pos",
+        "end_pos",
+        "reference_bases",
+        F.get("alternate_bases", 0).alias("alternate"),
+        F.col("info")[SOURCE_RECORDS][0].cast("long").alias("n_records"),
+        call_count().cast("long").alias("n_calls"),
+        F.get("allele_counts", 0).alias("allele_count"),
+        "allele_number",
+        joined(F.sort_array(carrier_ids())).alias("carriers"),
+    )
+
+
 def cohort_site_overlap(
     spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
 ) -> DataFrame:

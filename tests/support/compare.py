@@ -14,8 +14,8 @@ from tests.support.rows import COLUMNS
 
 STATEMENTS = statements()
 
-# Differences of long sums of logarithms, which keep fewer digits than other doubles.
-LOOSER = {"hwe_p": 1e-9, "genotype_quality": 1e-9}
+# Differences of long sums, which keep fewer digits than other doubles.
+LOOSER = {"hwe_p": 1e-9, "genotype_quality": 1e-9, "fst": 1e-9, "standard_error": 1e-9}
 
 
 @cache

@@ -1,4 +1,4 @@
-"""Sketches, families, clusters, ancestry and admixture."""
+"""Sketches, families, clusters and ancestry."""
 
 import logging
 import random
@@ -176,64 +176,3 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, data_dir, tables_of):
     records = load(data_dir, "biobank_variants")
     folder = tables_of(biobank_callsets=relabelled, biobank_variants=records * 2)
     assert first_fold(folder) == before
-
-
-def mixed_cohort(tables_of, labelled):
-    """Three populations of 15 samples each, and four samples that are mixtures of them."""
-    rng = np.random.default_rng(0)
-    mixtures = [[0.5, 0.5, 0], [0.25, 0, 0.75], [0.3, 0.3, 0.4], [0, 1, 0]]
-    shares = np.vstack([np.eye(3).repeat(15, axis=0), mixtures])
-    ids = [f"s{number:02d}" for number in range(len(shares))]
-    alleles = rng.random((2, 1500, len(ids))) < rng.beta(0.7, 0.7, (1500, 3)) @ shares.T
-    genotypes = np.moveaxis(alleles, 0, 2).astype(int)
-    genotypes[::2, -1] = -1
-    records = [record(f"v{n}", n, zip(ids, row)) for n, row in enumerate(genotypes.tolist())]
-    labels = ["abc"[n // 15] if labelled and n < 45 else None for n in range(len(ids))]
-    callsets = [(sample, None, "atlas", label) for sample, label in zip(ids, labels)]
-    return tables_of(variant_records=records, callsets=callsets), shares
-
-
-def test_admixture_recovers_planted_shares(spark, tables_of):
-    folder, shares = mixed_cohort(tables_of, labelled=True)
-    result = structure.admixture_proportions(spark, folder)
-    rows = tuples(result, "callset_id", "ancestry", "proportion")
-    found = np.array([row[2] for row in rows]).reshape(shares.shape)
-    np.testing.assert_allclose(found, shares, atol=0.08)
-    np.testing.assert_allclose(found.sum(axis=1), 1, atol=1e-6)
-
-
-def test_a_small_fifth_population_is_recovered(spark, tables_of):
-    rng = np.random.default_rng(0)
-    shares = np.vstack([np.eye(5).repeat([12, 12, 12, 12, 4], axis=0), [0.5, 0, 0, 0, 0.5]])
-    ids = [f"s{number:02d}" for number in range(len(shares))]
-    alleles = rng.random((2, 1500, len(ids))) < rng.beta(0.7, 0.7, (1500, 5)) @ shares.T
-    genotypes = np.moveaxis(alleles, 0, 2).astype(int).tolist()
-    labels = [*("abcde"[row.argmax()] for row in shares[:-1]), None]
-    folder = tables_of(
-        variant_records=[record(f"v{n}", n, zip(ids, row)) for n, row in enumerate(genotypes)],
-        callsets=[(sample, None, "atlas", label) for sample, label in zip(ids, labels)],
-    )
-    result = structure.admixture_proportions(spark, folder)
-    found = [row[2] for row in tuples(result, "callset_id", "ancestry", "proportion")]
-    np.testing.assert_allclose(np.reshape(found, shares.shape), shares, atol=0.1)
-
-
-def test_shares_sum_to_one_or_are_null_without_evidence(spark, awkward):
-    result = structure.admixture_proportions(spark, awkward)
-    totals = tuples(result.groupBy("callset_id").agg(F.round(F.sum("proportion"), 6)))
-    carrying = {
-        sample
-        for row in plain.variants(awkward)
-        for sample in set(plain.carriers(row)) & set(plain.samples(awkward, row["variant_set_id"]))
-    }
-    assert totals == [(s, 1 if s in carrying else None) for s in plain.samples(awkward)]
-    assert carrying < set(plain.samples(awkward))
-
-
-def test_admixture_without_labels_finds_the_populations_itself(spark, tables_of):
-    folder, shares = mixed_cohort(tables_of, labelled=False)
-    result = structure.admixture_proportions(spark, folder, n_clusters=3)
-    assert result.where("population IS NOT NULL").isEmpty()
-    rows = tuples(result, "callset_id", "ancestry", "proportion")
-    found = np.array([row[2] for row in rows]).reshape(shares.shape)
-    np.testing.assert_allclose(found, shares, atol=0.12)

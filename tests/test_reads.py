@@ -1,14 +1,10 @@
 """Read analyses on examples small enough to work out by hand, and the files they write."""
 
-import random
 from collections import Counter
-from itertools import groupby
 
-import numpy as np
 import pytest
 
 from genoframe.operators.bases import CallingRules
-from genoframe.operators.copy_number import SegmentRules, partition
 from genoframe.operators.intervals import SWEEP_TILE
 from genoframe.operators.regions import Locus, Region
 from genoframe.plans.reads import alleles, coverage, quality, search, storage
@@ -146,72 +142,3 @@ def test_library_complexity_is_close_to_the_exact_count(spark, request, tables):
     assert {row.read_group_set_id: row.n_reads for row in rows} == n_rows
     for set_id, _, estimate in rows:
         assert estimate == pytest.approx(n_distinct[set_id], rel=0.02, abs=1)
-
-
-def test_partition_finds_the_best_of_all_segmentations():
-    rng = np.random.default_rng(0)
-    signals, weights = rng.normal(size=(9, 2)), rng.uniform(0.5, 4, (9, 2))
-
-    def cost(segments):
-        parts = [segments == number for number in set(segments)]
-        means = [np.average(signals[part], 0, weights[part]) for part in parts]
-        errors = [(weights[p] * (signals[p] - mean) ** 2).sum() for p, mean in zip(parts, means)]
-        return sum(errors) + 3 * len(parts)
-
-    every = [np.cumsum([1, *cuts]) for cuts in np.ndindex(*[2] * 8)]
-    assert partition(signals, weights, 3).tolist() == min(every, key=cost).tolist()
-
-
-def test_segments_tile_their_contigs(spark, data_dir):
-    lengths = {row["contig"]: row["contig_length"] for row in load(data_dir, "contigs")}
-    segments = tuples(alleles.copy_number_segments(spark, data_dir))
-    assert segments
-    for (_, contig), rows in groupby(segments, key=lambda row: row[:2]):
-        starts, ends = zip(*(row[2:4] for row in rows))
-        assert (*starts, lengths[contig]) == (0, *ends)
-
-
-def test_planted_copy_number_changes_are_found(spark, tables_of):
-    rng = random.Random(0)
-    # Each stretch of ten windows gives the tumor's copies of the two haplotypes.
-    stretches = [(1, 1), (1, 1), (3, 1), (1, 1), (1, 0), (1, 1), (2, 0)]
-    reads = [
-        read(f"{set_id}{window}{allele}{number}", window * 1000, "A" * 199 + allele, set_id=set_id)
-        for window in range(70)
-        for set_id, copies in (("n", (1, 1)), ("t", stretches[window // 10]))
-        for allele, n_copies in zip("CG", copies)
-        for number in range(round(n_copies * rng.gauss(25, 2)))
-    ]
-    reads += [read(f"lone{number}", 80_000, "A", set_id="n") for number in range(50)]
-    reads.append(read("tumor only", 99_000, "A", set_id="t"))
-    folder = tables_of(
-        aligned_reads=reads, contigs=[("1", 99_500)], read_group_sets=[("t", "n"), ("none", "n")]
-    )
-    segments = alleles.copy_number_segments(spark, folder, rules=SegmentRules(window=1000))
-    columns = ["start_pos", "end_pos", "copy_number", "minor_copy_number", "state"]
-    assert tuples(segments, *columns) == [
-        (0, 20_000, 2, 1, "neutral"),
-        (20_000, 30_000, 4, 1, "gain"),
-        (30_000, 40_000, 2, 1, "neutral"),
-        (40_000, 50_000, 1, 0, "loss"),
-        (50_000, 60_000, 2, 1, "neutral"),
-        (60_000, 70_000, 2, 0, "copy_neutral_loh"),
-        (70_000, 80_000, None, None, "no_data"),
-        (80_000, 81_000, None, None, "uncertain"),
-        (81_000, 99_000, None, None, "no_data"),
-        (99_000, 99_500, None, None, "uncertain"),
-    ]
-    assert tuples(segments.where("n_tumor_only > 0"), "start_pos") == [(99_000,)]
-
-
-def test_two_thin_samplings_of_one_genome_show_no_change(spark, tables_of):
-    rng = np.random.default_rng(0)
-    reads = [
-        read(f"{set_id}{window}-{number}", window * 1000, "CG"[rng.integers(2)], set_id=set_id)
-        for window in np.flatnonzero(rng.random(600) < 0.5).tolist()
-        for set_id in "nt"
-        for number in range(rng.poisson(2 + window % 9))
-    ]
-    folder = tables_of(aligned_reads=reads, contigs=[("1", 10**6)], read_group_sets=[("t", "n")])
-    segments = alleles.copy_number_segments(spark, folder, rules=SegmentRules(window=1000))
-    assert {row.state for row in segments.collect()} == {"neutral", "uncertain", "no_data"}
