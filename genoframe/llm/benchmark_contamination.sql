@@ -12,9 +12,11 @@ worded AS (
 shingled AS (
     SELECT is_item, id, digest,
            list_distinct([
-               array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+               array_to_string(words[i:i + width - 1], ' ')
+               FOR i IN range(1, len(words) - width + 2)
            ]) AS shingles
-    FROM worded WHERE len(words) > 0
+    FROM worded, range(1, 6) widths(width)
+    WHERE NOT is_item OR width = least(len(words), 5)
 ),
 shingles AS (
     SELECT is_item, id, digest, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled

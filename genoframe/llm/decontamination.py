@@ -14,16 +14,18 @@ Many items may share a passage, such as an instruction, and so may many document
 all paired: copies of an item are searched as one, a signature takes shared shingles only if the
 item has too few of its own, and a candidate is verified against just its item.
 
-Words are runs of letters, marks and digits, lower-cased. A text of fewer words than a shingle has
-one shingle, so such an item matches only a document of just these words. No words match nothing.
+Words are runs of letters, marks and digits, lower-cased. An item of fewer words than a shingle is
+its own only shingle, in a partition with that width, and is found wherever its words stand in a
+row. So leave items such as "yes" out of a benchmark. No words match nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from genoframe.llm.frames import row_key, spare_name
+from genoframe.operators import groups
 from genoframe.operators.groups import attach, shuffled, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
@@ -35,6 +37,9 @@ _SURE_HITS = 3
 # The bytes that count as one narrow row when shingles are weighed for a broadcast.
 _ROW_BYTES = 32
 
+# Signatures that are too many to broadcast are first stood in for by this many words of 64 bits.
+SIEVE_WORDS = 1 << 20
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
@@ -65,14 +70,16 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = documents.select(row_key().alias("row"), "text")
     items = stored(_signed_items(benchmark, width, threshold), "items")
-    candidates = stored(_candidates(texts, items, width), "candidates")
+    partitions = _partitions(items)
+    widths = {row.width for row in partitions} or {width}
+    candidates = stored(_candidates(texts, items, partitions, widths), "candidates")
     suspects = texts.join(sized_for_join(candidates, candidates.count()), "row", "left_semi")
 
     spelled = items.select(F.explode("shingles").alias("shingle"))
     weight = spelled.agg(F.sum(F.ceil(F.octet_length("shingle") / _ROW_BYTES))).first()[0] or 0
     present = (
         suspects.select("row", _words())
-        .select("row", F.explode(_shingles(width, _spelled)).alias("shingle"))
+        .select("row", F.explode(_all_shingles(widths, _spelled)).alias("shingle"))
         .join(sized_for_join(spelled.distinct(), weight), "shingle", "left_semi")
         .distinct()
     )
@@ -101,9 +108,10 @@ def _signed_items(benchmark: DataFrame, width: int, threshold: float) -> DataFra
 
     items = (
         without_copies(_worded_items(benchmark).drop("item_id"), "item")
-        .select("item", F.array_distinct(_shingles(width, _spelled)).alias("shingles"))
-        .withColumn("size", F.size("shingles"))
-        .where("size > 0")
+        .withColumn("width", F.least(F.size("words"), F.lit(width)))
+        .where("width > 0")
+        .withColumn("shingles", F.array_distinct(_shingles(F.col("width"), _spelled)))
+        .select("item", "width", "shingles", F.size("shingles").alias("size"))
         .withColumns({"partition": F.floor(F.log2("size")), "needed": needed(F.col("size"))})
     )
     largest = F.pow(2, F.col("partition") + 1) - 1
@@ -126,26 +134,35 @@ def _ranked_hashes(items: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The rows and items whose signature misses no more hashes than the item may lack shingles."""
-    partitions = items.groupBy("partition").agg(
+def _partitions(items: DataFrame) -> list[Row]:
+    """Per shingle width and power of two, what a document needs to reach one of its items."""
+    partitions = items.groupBy("width", "partition").agg(
         F.max(F.array_max("signature")).alias("ceiling"),
         F.min("needed").alias("least_size"),
         F.sum(F.size("signature")).alias("n_hashes"),
     )
-    partitions = partitions.collect()
+    return partitions.collect()
+
+
+def _candidates(
+    texts: DataFrame, items: DataFrame, partitions: list[Row], widths: Collection[int]
+) -> DataFrame:
+    """The rows and items whose signature misses no more hashes than the item may lack shingles."""
     nothing = F.lit(None).cast("long")
     reachable = (F.when(F.size("words") >= row.least_size, row.ceiling) for row in partitions)
     sketches = (
         texts.select("row", _words())
         .withColumn("ceiling", F.greatest(nothing, nothing, *reachable))
-        .select("row", "ceiling", F.explode(_shingles(width, F.xxhash64)).alias("hash"))
+        .select("row", "ceiling", F.explode(_all_shingles(widths, F.xxhash64)).alias("hash"))
         .where("hash <= ceiling")
     )
     least_hits = F.size("signature") - (F.col("size") - F.col("needed"))
     index = items.select("item", least_hits.alias("least"), F.explode("signature").alias("hash"))
+    n_hashes = sum(row.n_hashes for row in partitions)
+    if n_hashes > groups.BROADCAST_ROWS:
+        sketches = _sieved(sketches, index)
     return (
-        sketches.join(sized_for_join(index, sum(row.n_hashes for row in partitions)), "hash")
+        sketches.join(sized_for_join(index, n_hashes), "hash")
         .groupBy("row", "item", "least")
         .agg(F.count_distinct("hash").alias("hits"))
         .where("hits >= least")
@@ -153,16 +170,30 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _sieved(sketches: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose hash is in the index, and a few others by chance, found without a shuffle."""
+    slot = F.pmod(F.shiftright("hash", 6), F.lit(SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    sieve = index.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return sketches.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def _words() -> Column:
     lowered = F.lower(F.coalesce("text", F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
-def _shingles(width: int, form: Callable[[Column], Column]) -> Column:
+def _all_shingles(widths: Collection[int], form: Callable[[Column], Column]) -> Column:
+    lists = [_shingles(F.lit(width), form) for width in sorted(widths)]
+    return F.concat(*lists) if len(lists) > 1 else lists[0]
+
+
+def _shingles(width: Column, form: Callable[[Column], Column]) -> Column:
     """The `form` of each run of `width` of the column `words`."""
-    n_words = F.size("words")
-    firsts = F.sequence(F.lit(1), F.greatest(n_words - width + 1, F.lit(1)))
-    return F.when(n_words > 0, F.transform(firsts, lambda i: form(F.slice("words", i, width))))
+    n_shingles = F.size("words") - width + 1
+    runs = F.transform(F.sequence(F.lit(1), n_shingles), lambda i: form(F.slice("words", i, width)))
+    return F.when(n_shingles > 0, runs).otherwise(F.array())
 
 
 def _spelled(words: Column) -> Column:

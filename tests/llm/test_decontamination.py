@@ -14,15 +14,19 @@ def benchmark(spark, rows):
     return frame(spark, rows, item_id="int64", text="string")
 
 
-def shingles(text):
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+def words(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
 
 def all_pairs(rows, items, threshold=0.8):
-    texts, items = ([(key, shingles(text)) for key, text in set(side)] for side in (rows, items))
-    shares = ((d, i, len(own & has) / len(own)) for d, has in texts for i, own in items if own)
-    return ordered(match for match in shares if match[2] >= threshold)
+    """Search every text for each of every item's runs of five words, or for all of fewer."""
+    texts = [(doc_id, f" {' '.join(words(text))} ") for doc_id, text in set(rows)]
+    matches = []
+    for item_id, own in ((item_id, words(text)) for item_id, text in set(items)):
+        runs = {f" {' '.join(own[i : i + 5])} " for i in range(max(len(own) - 4, 1))}
+        shares = ((doc_id, sum(run in text for run in runs) / len(runs)) for doc_id, text in texts)
+        matches += [(d, item_id, share) for d, share in shares if own and share >= threshold]
+    return ordered(matches)
 
 
 def test_delivered_documents_match_the_sql_without_python(spark, delivered):
@@ -72,11 +76,23 @@ def test_items_with_hardly_a_shingle_of_their_own_are_found(spark):
     assert found == all_pairs(rows, items) and len(found) == 22
 
 
+def test_short_items_are_found_inside_long_texts(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(decontamination, "SIEVE_WORDS", 2)
+    items = list(enumerate(["Who wrote Moby Dick?", "wrote Moby Dick", "moby dick", "Ishmael"]))
+    items.append((4, prose(1, 12)))
+    quotes = ["Who wrote Moby-Dick", "who wrote, Dick Moby", "she wrote MOBY DICK. Ishmaels", ""]
+    rows = [(i, f"{prose(i, 3000)} {quote} {prose(-i, 50)}") for i, quote in enumerate(quotes)]
+    rows += [(4, "Moby Dick"), (5, f"{prose(5, 3000)} ishmael")]
+    found = tuples(find_contamination(documents(spark, rows), benchmark(spark, items)))
+    assert found == all_pairs(rows, items)
+    assert [f"{d}-{i}" for d, i, _ in found] == "0-0 0-1 0-2 1-4 2-1 2-2 4-2 5-3".split()
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     ending = " ".join(dict(rows)[-9].split()[-20:])
     items = [(1, ending), (1, ending), (None, prose(66, 30)), (2, prose(7, 9)), (3, "ONE!")]
-    items += [(4, None), (5, "..."), (6, "ba"), (7, prose(5, 40))]
+    items += [(4, None), (5, "..."), (6, "ba ba ba ba"), (7, prose(5, 40))]
     table, tests = documents(spark, rows, clashing=True), benchmark(spark, items)
     expected = [(None, 2, 1), (-9, 1, 1), (5, 7, 1), (6, None, 1), (10, 3, 1)]
     assert tuples(find_contamination(table, tests)) == all_pairs(rows, items) == expected
