@@ -7,6 +7,10 @@ The entity's information content is -log P(c), and the term discloses log P(c |
 their pointwise mutual information. A term that discloses too large a share of any entity is
 sanitised wherever it occurs: it becomes its nearest broader term that is safe, or is removed.
 
+A person has several identifiers, and a name that narrows the choice down to those gives as much
+away. So the few entities that a term is most often near are also taken as one. A position near m
+entities then counts as 1/m for each, so that their probabilities add up.
+
 Copies of a text would make even its common words look revealing. So every count, near an entity or
 not, is taken over the distinct texts. A passage that different texts share counts in each of them.
 """
@@ -18,14 +22,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
 from genoframe.llm.frames import row_key, whole_text
 from genoframe.llm.identifiers import find_identifiers
 from genoframe.llm.lookups import count_keys
-from genoframe.llm.texts import Terms, map_texts, pieces, ranges
+from genoframe.llm.texts import Terms, map_texts, pieces, ranges, term_hashes
 from genoframe.operators.groups import attach, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
@@ -34,6 +38,9 @@ REMOVED = "[REDACTED]"
 # Tasks get a bit table of this fixed size that tells which terms may have to be sanitised.
 SIEVE_BITS = 1 << 26
 
+# A position is shared out in whole numbers of this many parts, which 1 to 16 all divide.
+_PARTS = 720_720
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = "spans array<struct<kind: string, start: long, end: long>>, text string"
 
@@ -42,16 +49,20 @@ _RESULT = "spans array<struct<kind: string, start: long, end: long>>, text strin
 class Policy:
     """What is protected, and how strictly.
 
-    A term is sanitised if it discloses `max_disclosure` or more of an entity's information, lying
-    within `window` terms of it in at least `min_texts` different texts. `protected_terms` are
-    further entities, and `broader` maps a term to its generalisation; both hold single terms.
+    A term is sanitised if it discloses `max_disclosure` or more of the information of an entity,
+    or of up to `max_entities` as one, and more than `min_share` of its uses are near them. That is
+    within `window` terms, for each entity in at least `min_texts` different texts.
+    `protected_terms` are further entities, and `broader` maps a term to its generalisation; both
+    hold single terms.
     """
 
-    max_disclosure: float = 0.98
+    max_disclosure: float = 0.95
     window: int = 20
     min_texts: int = 1
     protected_terms: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
+    max_entities: int = 8
+    min_share: float = 0.5
 
 
 def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -91,10 +102,11 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     uses = stored(uses.select(F.col("key").alias("term"), "uses"), "term-counts")
     n_positions = uses.agg(F.sum("uses")).first()[0] or 0
     near = stored(_near_entities(texts, policy.window, protected), "co-occurrences")
-    entities = near.groupBy("entity").agg(F.sum("n").alias("around"))
+    entities = near.groupBy("entity").agg(*(F.sum(n).alias(f"all_{n}") for n in ("n", "parts")))
     pairs = with_broader(near).groupBy("entity", "term")
     pairs = pairs.agg(
-        F.sum("n").alias("together"),
+        F.sum("n").alias("n"),
+        F.sum("parts").alias("parts"),
         F.count_distinct("digest").alias("n_texts"),
     ).where(F.col("n_texts") >= policy.min_texts)
     totals = with_broader(uses).groupBy("term").agg(F.sum("uses").alias("uses"))
@@ -103,7 +115,8 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     mutual = content + F.log2(F.col("together") / F.col("uses"))
     named = pa.table({"term": protected, "disclosure": np.ones(len(protected))})
     revealing = (
-        attach(attach(pairs, totals, ["term"]), entities, ["entity"])
+        attach(_guesses(pairs, entities, policy.max_entities), totals, ["term"])
+        .where(F.col("together") > policy.min_share * F.col("uses"))
         .select("term", (mutual / content).alias("disclosure"))
         .where(F.col("disclosure") >= policy.max_disclosure)
         .union(spark.createDataFrame(named))
@@ -115,6 +128,23 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     return revealing.join(nearest, "term", "left").fillna({"replacement": REMOVED})
 
 
+def _guesses(pairs: DataFrame, entities: DataFrame, max_entities: int) -> DataFrame:
+    """What each term may point to: one of its likeliest entities, or all down to one of them.
+
+    A guess has the term's uses `together` with it, and all positions `around` it.
+    """
+    in_order = Window.partitionBy("term").orderBy(F.desc("n"), F.desc("parts"), "entity")
+    ranked = pairs.withColumn("rank", F.row_number().over(in_order))
+    likeliest = attach(ranked.where(F.col("rank") <= max_entities), entities, ["entity"])
+    one = F.array("n", "all_n").cast("array<double>")
+    several = F.array([F.sum(name).over(in_order) / _PARTS for name in ("parts", "all_parts")])
+    return (
+        likeliest.withColumn("guesses", F.array(one, several))
+        .select("term", F.explode("guesses").alias("guess"))
+        .selectExpr("term", "guess[0] AS together", "guess[1] AS around")
+    )
+
+
 def _distinct_texts(documents: DataFrame) -> DataFrame:
     """Each different `text` once, with its `digest`. Only texts that have copies are grouped."""
     texts = documents.select(F.xxhash64("text").alias("digest"), whole_text().alias("text"))
@@ -125,7 +155,7 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
 
 
 def _near_entities(texts: DataFrame, window: int, protected: np.ndarray) -> DataFrame:
-    """How often, per text digest, each term is near an entity."""
+    """How often, per text digest, each term is near an entity, in whole and in `parts`."""
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +165,9 @@ def _near_entities(texts: DataFrame, window: int, protected: np.ndarray) -> Data
             for piece in pieces(batch["text"]):
                 yield _pairs_in(batch[piece], window, protected)
 
-    pairs = texts.mapInArrow(pair_up, "entity long, term long, digest long")
-    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n"))
+    pairs = texts.mapInArrow(pair_up, "entity long, term long, digest long, parts long")
+    counts = F.count("*").alias("n"), F.sum("parts").alias("parts")
+    return pairs.groupBy("entity", "term", "digest").agg(*counts)
 
 
 def _pairs_in(batch: pa.RecordBatch, window: int, protected: np.ndarray) -> pa.RecordBatch:
@@ -163,6 +194,7 @@ def _pairs_in(batch: pa.RecordBatch, window: int, protected: np.ndarray) -> pa.R
             "entity": np.repeat(entities, lengths),
             "term": hashes[places],
             "digest": batch["digest"].take(rows),
+            "parts": _PARTS // np.bincount(places)[places],
         }
     )
 
@@ -244,5 +276,5 @@ def _term_hashes(spellings: Collection[str]) -> np.ndarray:
 
 
 def _term_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    terms = Terms.of(texts)
-    return pa.array(terms.hashes()), terms.offsets
+    hashes, offsets = term_hashes(texts)
+    return pa.array(hashes), offsets

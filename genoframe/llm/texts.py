@@ -1,5 +1,6 @@
 """Words, terms and substring hashes of many texts at once, for use inside tasks."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ PIECE_BYTES = 1 << 19
 # An odd 64-bit number, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about `n_bytes` unless one text is longer."""
@@ -29,6 +32,32 @@ def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     return starmap(slice, pairwise(cuts.tolist()))
 
 
+def cut_long(texts: pa.Array, n_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts of about `n_bytes` at most, and the offsets that delimit each text's.
+
+    Parts end after ASCII white space, so that no word is cut, and share the texts' memory.
+    """
+    data, offsets = flatten_bytes(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > n_bytes):
+        done, end = offsets[row : row + 2].tolist()
+        while space := _WHITE_SPACE.search(data.data, done + n_bytes, end - 1):
+            cuts.append(done := space.end())
+    buffers = map(pa.py_buffer, (np.sort(np.r_[offsets, np.array(cuts, np.int64)]), data))
+    parts = pa.LargeStringArray.from_buffers(len(texts) + len(cuts), *buffers)
+    return parts, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
+def piecewise(
+    items_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The items and offsets that `items_of` finds word by word, shown one piece at a time."""
+    parts, firsts = cut_long(texts, PIECE_BYTES)
+    items, offsets = zip(*(items_of(parts[piece]) for piece in pieces(parts, PIECE_BYTES)))
+    counts = np.concatenate([np.diff(own) for own in offsets])
+    return np.concatenate(items), np.r_[0, np.cumsum(counts)][firsts]
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     result_type: str,
@@ -155,3 +184,13 @@ class Terms:
         """A hash of each term, or of its first `stem` code points."""
         ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
         return self.content.between(self.starts, ends)
+
+
+def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each of the texts' `Terms`, and the offsets that delimit each text's."""
+
+    def of_parts(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        terms = Terms.of(parts)
+        return terms.hashes(), terms.offsets
+
+    return piecewise(of_parts, texts)

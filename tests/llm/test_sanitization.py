@@ -3,6 +3,8 @@
 import hashlib
 import math
 import re
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -82,10 +84,57 @@ def test_a_name_in_a_shared_signature_also_goes_where_it_stands_alone(spark):
     assert all(result[doc_id].endswith("write to [REDACTED] at [EMAIL]") for doc_id, _ in signed)
 
 
+def plain_term_spans(texts, window=20):
+    """The term spans of the production policy, from a recount of every position."""
+    positions = []
+    for text in set(texts):
+        terms, near = list(re.finditer(r"\w+", text)), defaultdict(set)
+        for _, start, end in plain_spans(text):
+            inside = [i for i, t in enumerate(terms) if t.start() < end and t.end() > start]
+            for i in range(inside[0] - window, inside[-1] + window + 1):
+                near[i].add(text[start:end].lower())
+        positions += [(term[0].lower(), near[i]) for i, term in enumerate(terms)]
+    whole, shared = defaultdict(Counter), defaultdict(Counter)
+    for term, entities in positions:
+        for key in (term, None):
+            whole[key].update(entities)
+            shared[key].update({entity: Fraction(1, len(entities)) for entity in entities})
+
+    def reveals(term, uses):
+        top = sorted(whole[term], key=lambda e: (-whole[term][e], -shared[term][e]))[:8]
+        guesses = [(whole, [e]) for e in top] + [(shared, top[: n + 1]) for n in range(len(top))]
+        sums = ([sum(n[key][e] for e in own) for key in (term, None)] for n, own in guesses)
+        shares = ((together / uses, around / (len(positions) + 1)) for together, around in sums)
+        return any(p > 0.5 and math.log(p / q) / -math.log(q) >= 0.95 for p, q in shares)
+
+    revealing = {t for t, uses in Counter(t for t, _ in positions).items() if reveals(t, uses)}
+    for text in texts:
+        found = (m.span() for m in re.finditer(r"\w+", text) if m[0].lower() in revealing)
+        taken = list(plain_spans(text))
+        yield [(a, b) for a, b in found if not any(a < end and b > s for _, s, end in taken)]
+
+
+def test_a_name_with_a_few_identifiers_goes_and_common_words_stay(spark):
+    own = {
+        "Quillfeather": ["home@example.org", "work@example.org"],
+        "Marrowgate": ["a@example.org", "b@example.org +1 555 010 9999", "10.0.0.7"],
+        "helpdesk": [f"10.1.0.{n}" for n in range(30)],
+    }
+    signed = [f"{name} {ids[i % len(ids)]}" for name, ids in own.items() for i in range(30)]
+    texts = [f"{prose(i, 60)} write to {ending}" for i, ending in enumerate(signed)]
+    texts += [f"write to {prose(i, 60)}" for i in range(100, 400)] + ["to Quillfeather"]
+    rows = sorted(sanitize(documents(spark, list(enumerate(texts)))).collect())
+    cleaned = " ".join(row.text for row in rows)
+    assert "Quillfeather" not in cleaned and "Marrowgate" not in cleaned
+    assert (cleaned.count("helpdesk"), cleaned.count("write to")) == (30, 390)
+    found = [[span[1:] for span in row.spans if span.kind == "term"] for row in rows]
+    assert found == list(plain_term_spans(texts))
+
+
 @pytest.mark.parametrize("copied", ["call Zanzibar at 10.0.0.1", "write to Zanzibar"])
 def test_copies_of_a_text_change_no_disclosure(spark, as_if_large, copied):
     def disclosures(rows):
-        found = revealing_terms(documents(spark, rows), Policy(max_disclosure=0.1))
+        found = revealing_terms(documents(spark, rows), Policy(max_disclosure=0.1, min_share=0))
         return dict(tuples(found, "term", "disclosure"))
 
     rows = [(1, "call Zanzibar at 10.0.0.1"), (2, "write to Zanzibar"), *background()]

@@ -4,7 +4,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from genoframe.llm.texts import Terms, pieces, split_words, whole_groups
+from genoframe.llm.texts import Terms, cut_long, pieces, split_words, whole_groups
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.text("aAbé É1\t\n\v\x1c\u00a0.-😀", max_size=12), min_size=1, max_size=6)
@@ -30,6 +30,16 @@ def test_terms_hash_alike_just_if_they_read_alike(texts):
     assert len(set(zip(spellings, hashes))) == len(set(spellings)) == len(set(hashes))
 
 
+@given(TEXTS, st.integers(1, 6))
+@settings(deadline=None, database=None)
+def test_long_texts_are_cut_between_words(texts, n_bytes):
+    parts, offsets = cut_long(pa.array(["sliced off", *texts])[1:], n_bytes)
+    for text, first, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        own = parts[first:end].to_pylist()
+        assert "".join(own) == text and sum(map(words_of, own), []) == words_of(text)
+        assert not any(regex.search(rb"[ \t-\r]", part.encode()[n_bytes:-1]) for part in own)
+
+
 def test_pieces_hold_whole_texts():
     texts = pa.array(["aa", "", "bb", "c" * 9, "d"])
     assert list(pieces(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
