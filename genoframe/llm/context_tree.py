@@ -10,27 +10,34 @@ Texts are scored with the trained tree, which they do not update. Byte 0xFF, whi
 stands before a text and marks its end, so the probabilities of all texts add up to 1.
 
 A gram is a byte with its context, as a big-endian number. A node is the same with the last byte
-replaced by a 1 and the bits decided so far. Subtrees below the `trunk` depth are independent and
-are weighted in tasks; each has at most 2**24 grams. So has the trunk, which alone is collected.
+replaced by a 1 and the bits decided so far. Subtrees are independent, and each is weighted in one
+task. A context with too many grams for that belongs to the trunk, and its children are looked at in
+its place. The trunk is a table: it is weighted level by level, and joined to the subtrees below it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_bytes
 from genoframe.llm.lookups import Lookup, add_up, count_keys
 from genoframe.llm.texts import ranges, whole_groups
+from genoframe.operators.groups import sized_for_join
 from genoframe.sources.folders import stored
 
+# The most grams of a subtree. A context of full depth is never split, and has 256 at most.
+MAX_SUBTREE_GRAMS = 1 << 16
+
 _BORDER = 0xFF
-_TRUNK_SUMS = "node long, zeros double, ones double, log_children double"
+_NODES = "depth long, node long, zeros double, ones double, log_weighted double, trust double"
+_WEIGHTS = ("zeros", "ones", "log_weighted", "trust")
 
 
 def score_documents(
@@ -54,39 +61,94 @@ def fit_context_tree(
     """
     if not 1 <= depth <= 5:
         raise ValueError("depth must be between 1 and 5 bytes")
-    grams_of, trunk = partial(_grams, depth=depth), max(depth - 3, 0)
+    grams_of = partial(_grams, depth=depth)
     among = F.lit(True) if learn_from is None else learn_from
     grams = stored(count_keys(documents, grams_of, "long", among), "gram-counts")
-    subtree = F.shiftright("key", 8).bitwiseAND(_mask(trunk))
-    subtrees = grams.withColumn("subtree", subtree).repartition("subtree")
-    subtrees = subtrees.sortWithinPartitions("subtree")
+    grams, deepest = _in_subtrees(grams, depth)
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "subtree"):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for top, rows in _subtrees(batches):
             for nodes, bits in _decisions(rows["key"].to_numpy()):
-                top = _Level.of_leaves(depth, nodes, bits, rows["n"].to_numpy()).up_to(trunk)[-1]
-                columns = [top.nodes, top.zeros, top.ones, top.log_children]
-                yield pa.record_batch(columns, ["node", "zeros", "ones", "log_children"])
-
-    sums = subtrees.mapInArrow(summarize, _TRUNK_SUMS)
-    top = sums.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
-    upper = _Level.gathered(trunk, *(column.to_numpy() for column in top.columns)).up_to(0)
-    shared = documents.sparkSession.sparkContext.broadcast([vars(level) for level in upper])
+                leaves = _Level.of_leaves(depth, nodes, bits, rows["n"].to_numpy())
+                yield leaves.up_to(top)[-1].to_rows()
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = [_Level(**fields) for fields in shared.value]
-        for rows in whole_groups(batches, "subtree"):
+        for top, mixed in _subtrees(batches):
+            upper = [_Level.of_rows(above, mixed) for above in reversed(range(top))]
+            rows = mixed.filter(pc.is_valid(mixed["key"]))
             cost = np.zeros(len(rows))
             for nodes, bits in _decisions(rows["key"].to_numpy()):
-                lower = _Level.of_leaves(depth, nodes, bits, rows["n"].to_numpy()).up_to(trunk + 1)
+                lower = _Level.of_leaves(depth, nodes, bits, rows["n"].to_numpy()).up_to(top)
                 probability = 0.0
                 for level in lower + upper:
                     probability = level.mix(nodes, bits, probability)
                 cost -= np.log2(probability)
             yield from rows.select(["key", "uses"]).append_column("bits", [cost]).to_batches()
 
-    prices = stored(subtrees.mapInArrow(price, "key long, uses long, bits double"), "code-lengths")
-    return Lookup(grams_of, prices, "n_bytes")
+    tops = stored(_gathered(grams).mapInArrow(weigh, _NODES), "subtree-tops")
+    both = grams.unionByName(_ancestors(tops, deepest), allowMissingColumns=True)
+    prices = _gathered(both).mapInArrow(price, "key long, uses long, bits double")
+    return Lookup(grams_of, stored(prices, "code-lengths"), "n_bytes")
+
+
+def _in_subtrees(grams: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """Each gram with its `subtree`, the shortest context not crowded; and the longest's length."""
+    contexts = [_context("key", F.lit(length)) for length in range(1, depth + 1)]
+    length = F.col("subtree").bitwiseAND(0xFF)
+    sizes = grams.select(F.explode(F.array(contexts)).alias("subtree")).where(length < depth)
+    crowded = sizes.groupBy("subtree").count().where(F.col("count") > MAX_SUBTREE_GRAMS)
+    crowded = stored(crowded, "crowded-contexts")
+    n_crowded, longest = crowded.agg(F.count("*"), F.zeroifnull(F.max(length))).first()
+    grams = grams.withColumn("subtree", contexts[0])
+    for longer in contexts[1 : longest + 1]:
+        subtree = F.when(F.isnull("count"), F.col("subtree")).otherwise(longer)
+        grams = grams.join(sized_for_join(crowded, n_crowded), "subtree", "left")
+        grams = grams.withColumn("subtree", subtree).drop("count")
+    return grams, longest + 1
+
+
+def _ancestors(tops: DataFrame, deepest: int) -> DataFrame:
+    """Weigh the trunk from the subtrees' top nodes, and list each `subtree` with those above it."""
+
+    def weigh(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+        for sums in filter(len, batches):
+            yield _Level.gathered(depth, *(column.to_numpy() for column in sums.columns)).to_rows()
+
+    levels = []
+    for depth in reversed(range(deepest)):
+        children = reduce(DataFrame.union, levels[-1:], tops.where(F.col("depth") == depth + 1))
+        sums = children.groupBy(F.col("node").bitwiseAND(_mask(depth))).sum(*_WEIGHTS[:3])
+        weighed = sums.toDF("node", *_WEIGHTS[:3]).mapInArrow(partial(weigh, depth=depth), _NODES)
+        levels.append(stored(weighed, "trunk"))
+    trunk = reduce(DataFrame.union, levels)
+    return (
+        tops.withColumn("subtree", _context("node", F.col("depth")))
+        .selectExpr("subtree", "node", "explode(sequence(0, depth - 1)) AS depth")
+        .withColumn("node", _shortened("node", F.col("depth")))
+        .join(sized_for_join(trunk, 2 * trunk.count()), ["depth", "node"])
+    )
+
+
+def _shortened(node: str, depth: Column) -> Column:
+    """A node or gram with only `depth` bytes of its context."""
+    n_bits = (8 * depth + 8).cast("int")
+    return F.col(node).bitwiseAND(F.call_function("shiftleft", F.expr("1L"), n_bits) - 1)
+
+
+def _context(node: str, length: Column) -> Column:
+    """The last `length` bytes before a node or gram, followed by their number."""
+    return _shortened(node, length).bitwiseAND(~0xFF).bitwiseOR(length)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.repartition("subtree").sortWithinPartitions("subtree")
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """A few whole subtrees at a time, with the depth at which all of them begin."""
+    for rows in whole_groups(batches, "subtree"):
+        tops = rows["subtree"].to_numpy() & 0xFF
+        yield from ((top, rows.filter(tops == top)) for top in np.unique(tops).tolist())
 
 
 @dataclass(frozen=True)
@@ -97,7 +159,6 @@ class _Level:
     nodes: np.ndarray
     zeros: np.ndarray
     ones: np.ndarray
-    log_children: np.ndarray | None
     log_weighted: np.ndarray
     trust: np.ndarray
 
@@ -113,10 +174,22 @@ class _Level:
         log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
         log_own -= _log_gamma(zeros + ones + 1) + math.log(math.pi)
         if not children:
-            return cls(depth, nodes, zeros, ones, None, log_own, np.ones(len(nodes)))
+            return cls(depth, nodes, zeros, ones, log_own, np.ones(len(nodes)))
         log_both = np.logaddexp(log_own, children[0])
         trust = np.exp(log_own - log_both)
-        return cls(depth, nodes, zeros, ones, children[0], log_both - math.log(2), trust)
+        return cls(depth, nodes, zeros, ones, log_both - math.log(2), trust)
+
+    @classmethod
+    def of_rows(cls, depth: int, rows: pa.Table) -> "_Level":
+        """The nodes of one depth among rows that `to_rows` made, which may be repeated."""
+        own = rows.filter(pc.equal(rows["depth"], depth))
+        nodes, firsts = np.unique(own["node"].to_numpy(), return_index=True)
+        return cls(depth, nodes, *(own[name].to_numpy()[firsts] for name in _WEIGHTS))
+
+    def to_rows(self) -> pa.RecordBatch:
+        """A row per node, with the columns of `_NODES`."""
+        places = {"depth": np.full(len(self.nodes), self.depth), "node": self.nodes}
+        return pa.record_batch(places | {name: getattr(self, name) for name in _WEIGHTS})
 
     def up_to(self, depth: int) -> list["_Level"]:
         """This level and those above it, the last at `depth`."""

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from genoframe.llm import lookups, queries
+from genoframe.llm import context_tree, lookups, queries
 from genoframe.llm.context_tree import score_documents
-from tests.llm.corpora import ASCII_LOWER, documents, odd_rows, ordered, prose, words_of
+from genoframe.llm.unigrams import fit_unigrams
+from tests.llm.corpora import ASCII_LOWER, documents, frame, odd_rows, ordered, prose, words_of
 from tests.support.compare import tuples
 
 
@@ -42,8 +43,11 @@ def plain_bits(text, training, depth):
     )
 
 
-@pytest.mark.parametrize("depth, head_bytes", [(1, 1 << 20), (3, 0), (5, 500)])
-def test_code_lengths_follow_the_definition(spark, as_if_large, monkeypatch, depth, head_bytes):
+@pytest.mark.parametrize("depth, head_bytes, max_grams", [(1, 1 << 20, 0), (3, 0, 99), (5, 500, 1)])
+def test_code_lengths_follow_the_definition(
+    spark, as_if_large, monkeypatch, depth, head_bytes, max_grams
+):
+    monkeypatch.setattr(context_tree, "MAX_SUBTREE_GRAMS", max_grams)
     monkeypatch.setattr(lookups, "HEAD_BYTES", head_bytes)
     training = ["abracadabra abracadabra", "cadabra é", "cadabra é", None, "abcabdabcabe"]
     texts = [*training, "abra zé😀", ""]
@@ -53,6 +57,31 @@ def test_code_lengths_follow_the_definition(spark, as_if_large, monkeypatch, dep
     assert [row[1] for row in scored] == pytest.approx(expected, rel=1e-9)
 
 
+def test_crowded_contexts_are_split_until_no_subtree_exceeds_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "MAX_SUBTREE_GRAMS", 300)
+    endings = [[b, *b"the", c] for b in range(5) for c in range(10 + 3 * b)]
+    crowd = [bytes([a, *ending]) for a in range(20) for ending in endings]
+    keys = [(int.from_bytes(gram),) for gram in [*crowd, b"a rose", b"a weed"]]
+    grams, deepest = context_tree._in_subtrees(frame(spark, keys, key="int64"), depth=5)
+    sizes = dict(tuples(grams.groupBy("subtree").count()))
+    assert sum(sizes.values()) == len(keys) and max(sizes.values()) <= 300 and deepest == 5
+    assert Counter(subtree & 0xFF for subtree in sizes) == {1: 1, 2: 1, 4: 2, 5: 60}
+
+
+def test_unigrams_of_null_texts_repeated_rows_and_an_empty_table(spark):
+    table = documents(spark, [(1, "A a"), (1, "A a"), (2, None), (3, "b")], clashing=True)
+    model = fit_unigrams(table, F.col("doc_id") < 3)
+    a, end, unknown = (math.log10((count + 0.1) / 7.3) for count in (4, 3, 0))
+    scored = lookups.add_up(table, model.lookup)
+    assert model.train_tokens == 7
+    assert tuples(scored, "doc_id", "n_tokens", "n_known", "base_score") == [
+        *[(1, 3, 3, pytest.approx(2 * a + end))] * 2,
+        (2, 1, 1, pytest.approx(end)),
+        (3, 2, 1, pytest.approx(unknown + end)),
+    ]
+    assert fit_unigrams(documents(spark, []), F.lit(True)).train_tokens == 0
+
+
 def test_odd_rows_and_noise_costs_more_than_held_out_prose(spark):
     rows = [*odd_rows(), (100, prose(100, 300)), (101, prose(100, 300)[::-1])]
     scored = score_documents(documents(spark, rows, clashing=True), F.col("doc_id") < 100).collect()
