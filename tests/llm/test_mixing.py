@@ -17,6 +17,26 @@ def corpus(spark, **n_documents):
     return documents(spark, [(i, prose(i, 10), source) for i, source in enumerate(sources)])
 
 
+def test_targets_equal_a_bisection_and_copies_a_walk_in_draw_order(spark):
+    shares = {"a": 9.0, "b": 4.0, "c": 1.0, "d": 0.5}
+    rows = [(i, prose(i, 1 + i * i % 37), "abbbcccccccccddddddddddd"[i % 24]) for i in range(240)]
+    mixture = Mixture.plan(documents(spark, rows), weights(spark, **shares), max_epochs=2.5)
+    drawn = mixture.sizes.orderBy("draw").collect()
+    sizes = {name: sum(len(words_of(r[1])) for r in rows if r[2] == name) for name in shares}
+    low, high = 0, 1e6
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(2.5 * sizes[name], level * shares[name]) for name in shares}
+        low, high = (level, high) if sum(targets.values()) < sum(sizes.values()) else (low, level)
+    expected = []
+    for name, target in targets.items():
+        epochs, missing = divmod(target, sizes[name])
+        for row in (row for row in drawn if row.source == name):
+            expected.append((row.doc_id, pytest.approx(target), epochs + (2 * missing >= row.size)))
+            missing -= row.size
+    assert tuples(mixture.account(), "doc_id", "target", "copies") == sorted(expected)
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     table = corpus(spark, a=2, b=10, c=30, d=48, unweighted=10)
     mixture = Mixture.plan(table, weights(spark, a=1, b=1, c=1, d=1, absent=9))

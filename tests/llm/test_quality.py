@@ -1,10 +1,12 @@
 """The junk here is prose that is corrupted on purpose for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from genoframe.llm import quality, queries
 from genoframe.llm.quality import QualityRanker, classify_quality, preference_pairs
+from genoframe.llm.text_statistics import text_statistics
 from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import tuples
 
@@ -13,6 +15,20 @@ def labels(spark, rows):
     return frame(spark, rows, doc_id="int64", quality="int32")
 
 
+def test_strengths_equal_those_of_plain_gradient_descent_on_the_pairs(spark):
+    texts = [prose(i, 20 + i) + " #" * (i % 5) for i in range(12)]
+    pairs = [(i, j) for i in range(12) for j in range(12) if i % 5 < j % 5 or i == j + 7]
+    table = documents(spark, list(enumerate(texts)))
+    ranker = QualityRanker.fit(table, frame(spark, pairs, winner="int64", loser="int64"))
+    features = quality._features(text_statistics(pa.array(texts)), ranker.corners)
+    gaps = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights, rate = np.zeros(gaps.shape[1]), 1 / (1 + np.square(gaps).sum() / 4)
+    for _ in range(20_000):
+        weights += rate * (gaps.T @ (1 / (1 + np.exp(gaps @ weights))) - weights)
+    found = [strength for _, strength in tuples(ranker.strengths(table))]
+    assert found == pytest.approx(features @ weights, abs=1e-6)
+
+
 def test_a_ranking_is_learned_from_preferences_alone(spark):
     table = documents(spark, [(i, prose(i, 200) + " ###" * (i % 10) * 4) for i in range(200)])
     pairs = [(i, j) for i in range(100) for j in range(100) if j % 10 - i % 10 in (1, 2)]

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -49,5 +51,15 @@ def test_matching_finds_a_moved_passage(spark):
     assert tuple(repetitive) == (0.5, 100, 0, 100)
 
 
+def test_likeness_is_the_jaccard_similarity_of_the_anchors_as_multisets(spark):
+    texts = [prose(1, 60), prose(1, 40) * 3, prose(1, 30) + prose(2, 30), "ab" * 40, "ab" * 9, ""]
+    pairs = [(left, right) for left in texts for right in texts]
+    bags = {text: Counter(value for _, value in plain_anchors(text, 12, 4)) for text in texts}
+    expected = [(bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() for a, b in pairs]
+    compared = syncmers.match(*(syncmers.anchors(side, 12, 4) for side in ("left", "right")))
+    found = frame(spark, pairs, left="string", right="string").select(compared).collect()
+    assert [row[0].likeness for row in found] == pytest.approx(expected)
+
+
 def test_empty_table(spark):
     assert syncmers.fingerprint_documents(documents(spark, [])).collect() == []
