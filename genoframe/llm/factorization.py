@@ -19,11 +19,16 @@ class Machine(NamedTuple):
     bias: float
     parameters: np.ndarray
 
-    def probabilities(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How likely the label is for each row, whose distinct features the offsets delimit."""
+    def log_odds(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log odds of the label for each row, whose distinct features the offsets delimit."""
         return _forward(self.bias, self.parameters.take(features, axis=0), offsets)[0]
 
 
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def fit_machine(
     features: np.ndarray,
     offsets: np.ndarray,
@@ -54,8 +59,8 @@ def fit_machine(
             lengths = offsets[rows + 1] - offsets[rows]
             own = features[ranges(offsets[rows], lengths)]
             entries = parameters.take(own, axis=0) * values.take(own, axis=0)
-            predicted, sums = _forward(bias, entries, np.r_[0, np.cumsum(lengths)])
-            errors = (predicted - labels[rows]).astype(np.float32)
+            log_odds, sums = _forward(bias, entries, np.r_[0, np.cumsum(lengths)])
+            errors = (probability(log_odds) - labels[rows]).astype(np.float32)
 
             slopes = np.repeat(sums, lengths, axis=0) - entries
             slopes[:, 0] = 1
@@ -71,8 +76,8 @@ def fit_machine(
 
 
 def _forward(bias: float, entries: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each row's probability, and the sum of its features' parameters."""
+    """Each row's log odds, and the sum of its features' parameters."""
     sums = segment_sums(entries, offsets)
     own = segment_sums(np.einsum("ij,ij->i", entries[:, 1:], entries[:, 1:]), offsets)
     log_odds = bias + sums[:, 0] + (np.square(sums[:, 1:]).sum(axis=1) - own) / 2
-    return np.exp(-np.logaddexp(0, -log_odds.astype(np.float64))), sums
+    return log_odds.astype(np.float64), sums

@@ -8,6 +8,10 @@ learns what any two mean together, such as an insult and the mention of a group.
 Most terms say nothing about toxicity, and the rare ones would let the machine memorise its
 training texts. So each feature is scaled by the probability that it is associated with the label
 at all, from its counts in all labelled documents. No feature is left out.
+
+A long text holds some harmless look-alike of every insult. So it is scored in overlapping windows,
+and its odds are their mean: those of one toxic passage at an unknown place. Chance hits then do not
+add up with length, while a clear passage outweighs any usual number of clean windows.
 """
 
 from dataclasses import dataclass
@@ -17,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import flatten_lists, owners, to_lists
-from genoframe.llm.factorization import Machine, fit_machine
+from genoframe.functions.arrow import flatten_lists, to_lists
+from genoframe.llm.factorization import Machine, fit_machine, probability
 from genoframe.llm.frames import known_labels, seeded_draw
 from genoframe.llm.lookups import count_keys
-from genoframe.llm.texts import Terms, map_texts
-from genoframe.operators.groups import attach, sized_for_join
+from genoframe.llm.texts import SubstringHashes, Terms, map_texts, piecewise, ranges, term_hashes
+from genoframe.operators.groups import attach, shuffled, sized_for_join
 from genoframe.sources.folders import stored
 
 N_FEATURES = 1 << 20
@@ -32,10 +36,11 @@ STEM_LENGTHS = (4, 6)
 PRIOR_ODDS = 1e-3
 MIN_SCALE = 0.01
 
-# Near copies have this Jaccard similarity or more on the `SKETCH_SIZE` least of their shingle
-# hashes. A document is looked up under its `N_PROBES` least.
-MIN_SIMILARITY = 0.7
-SKETCH_SIZE = 128
+# The terms in a window; each overlaps the next by half. So many windows are scored at a time.
+WINDOW_TERMS = 256
+_WINDOWS_AT_ONCE = 512
+
+# A document looks for its original under this many of its least shingle hashes.
 N_PROBES = 8
 
 _SHINGLE_BITS = 40
@@ -55,19 +60,23 @@ class ToxicityModel:
         rank: int = 4,
         max_rows: int = 20_000,
         max_bytes: int = 48 << 20,
+        min_similarity: float | None = 0.7,
         seed: int = 0,
     ) -> "ToxicityModel":
         """Learn from the documents that `labels` marks, by doc_id, as `toxic` 1 or 0.
 
-        Near copies with the same label count once. Feature scales come from all the rest, and the
-        machine from a seeded sample of at most `max_rows` rows and `max_bytes` of text. Without
-        any label, every text scores 0.1.
+        A crowd of near copies would make all its words look telling. So a document is skipped if
+        it is found to have `min_similarity` (Jaccard, of all their runs of eight terms) with a
+        lower doc_id of the same label; None skips none. Feature scales come from all the rest, and
+        the machine from a seeded sample of at most `max_rows` rows and `max_bytes` of text.
+        Without any label, every text scores 0.1.
         """
-        examples = stored(_distinct_examples(documents, labels, seed), "toxicity-examples")
-        examples = sized_for_join(examples, examples.count())
-        labelled = documents.select("doc_id", "text").join(examples, "doc_id")
+        examples = stored(_examples(documents, labels, min_similarity), "toxicity-examples")
+        texts = documents.select("doc_id", "text")
+        labelled = texts.join(sized_for_join(examples, examples.count()), "doc_id")
+        drawn = _sampled(examples, max_rows, max_bytes, seed)
         sample = (
-            labelled.where(F.col("draw") <= _last_draw(examples, max_rows, max_bytes))
+            texts.join(sized_for_join(drawn, max_rows), "doc_id")
             .select("draw", "label", map_texts(_feature_lists, "array<int>").alias("features"))
             .toArrow()
             .sort_by("draw")
@@ -88,69 +97,83 @@ class ToxicityModel:
         shared = documents.sparkSession.sparkContext.broadcast(tuple(self.machine))
 
         def predict(texts: pa.Array) -> pa.Array:
-            features, offsets = _features(texts)
-            return pa.array(Machine(*shared.value).probabilities(features.to_numpy(), offsets))
+            return pa.array(probability(_pooled_log_odds(Machine(*shared.value), texts)))
 
         return map_texts(predict, "double")
 
 
-def _distinct_examples(documents: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
-    """Each labelled doc_id that is no near copy, with its rows, their bytes and a seeded draw."""
+def _examples(documents: DataFrame, labels: DataFrame, min_similarity: float | None) -> DataFrame:
+    """Each labelled doc_id that is no near copy, with its label, n_rows and their n_bytes."""
     known = stored(known_labels(labels, "toxic"), "toxicity-labels")
+    texts = documents.select("doc_id", "text")
+    labelled = texts.join(sized_for_join(known, known.count()), "doc_id")
+    sizes = F.count("*").alias("n_rows"), F.expr("zeroifnull(sum(octet_length(text))) AS n_bytes")
+    if min_similarity is None:
+        return labelled.groupBy("doc_id", "label").agg(*sizes)
     sketched = (
-        documents.select("doc_id", "text")
-        .join(sized_for_join(known, known.count()), "doc_id")
-        .withColumn("sketch", map_texts(_least_shingles, "array<long>"))
+        labelled.withColumn("shingles", map_texts(_shingle_sets, "array<long>"))
         .groupBy("doc_id", "label")
         .agg(
-            _least(F.flatten(F.collect_set("sketch"))).alias("sketch"),
-            F.count("*").alias("n_rows"),
-            F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes"),
+            F.slice(_united(F.slice("shingles", 1, N_PROBES)), 1, N_PROBES).alias("probes"),
+            F.xxhash64(F.sort_array(F.collect_set(F.xxhash64("shingles")))).alias("digest"),
+            *sizes,
         )
     )
     sketched = stored(sketched, "toxicity-sketches")
-    examples = sketched.drop("sketch").join(_near_copies(sketched), "doc_id", "left_anti")
-    return examples.withColumn("draw", seeded_draw(seed, "doc_id"))
+    # Of documents with equal shingles, the lowest stands for all without a comparison.
+    fields = F.min(F.struct("doc_id", "probes", "n_rows", "n_bytes")).alias("lowest")
+    different = sketched.groupBy("label", "digest").agg(fields).select("label", "lowest.*")
+    copies = _near_copies(texts, different, min_similarity)
+    return different.drop("probes").join(copies, "doc_id", "left_anti")
 
 
-def _near_copies(sketched: DataFrame) -> DataFrame:
-    """The doc_ids that are found similar to a lower one with the same label.
+def _near_copies(texts: DataFrame, sketched: DataFrame, min_similarity: float) -> DataFrame:
+    """The doc_ids that prove similar, on all their shingles, to a lower one with the same label.
 
-    A shared hash may come from a common passage, so it only proposes the lowest doc_id that has it
-    for comparison. The whole sketch is a probe too, so that exact copies always meet.
+    A shared probe may come from a common passage, so it only proposes the lowest doc_id that has
+    it for comparison. A near copy to which no probe leads is not lost; it merely counts again.
     """
-    probes = F.array_append(F.slice("sketch", 1, N_PROBES), F.xxhash64("sketch"))
-    probed = sketched.select("doc_id", "label", F.explode(probes).alias("probe"))
+    probed = sketched.select("doc_id", "label", F.explode("probes").alias("probe"))
     firsts = probed.groupBy("label", "probe").agg(F.min("doc_id").alias("first"))
-    originals = sketched.select(F.col("doc_id").alias("first"), F.col("sketch").alias("original"))
-    either = _least(F.concat("sketch", "original"))
-    both = F.array_intersect(either, F.array_intersect("sketch", "original"))
+    pairs = attach(probed, firsts, ["label", "probe"]).where(F.col("first") < F.col("doc_id"))
+    pairs = stored(pairs.select("doc_id", "first").distinct(), "toxicity-pairs")
+    named = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id"))
+    sets = (
+        texts.join(sized_for_join(named, 2 * pairs.count()), "doc_id", "left_semi")
+        .withColumn("shingles", map_texts(_shingle_sets, "array<long>"))
+        .groupBy("doc_id")
+        .agg(_united(F.col("shingles")).alias("own"))
+    )
+    sets = stored(sets, "toxicity-shingles")
     return (
-        attach(probed, firsts, ["label", "probe"])
-        .where(F.col("first") < F.col("doc_id"))
-        .select("doc_id", "first")
-        .distinct()
-        .join(sketched, "doc_id")
-        .join(originals, "first")
-        .where(F.size(both) >= MIN_SIMILARITY * F.size(either))
+        pairs.join(shuffled(sets), "doc_id")
+        .join(shuffled(sets.toDF("first", "original")), "first")
+        .withColumn("n_both", F.size(F.array_intersect("own", "original")))
+        .where(F.expr("n_both / (size(own) + size(original) - n_both)") >= min_similarity)
         .select("doc_id")
     )
 
 
-def _least(hashes: Column) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_SIZE)
+def _united(hashes: Column) -> Column:
+    """The distinct hashes of a group's lists, ascending."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(hashes))))
 
 
-def _last_draw(examples: DataFrame, max_rows: int, max_bytes: int) -> int:
-    """The highest draw up to which the examples stay within both bounds."""
-    head = examples.orderBy("draw").limit(max_rows).toArrow()
-    fits = (np.cumsum(head["n_rows"]) <= max_rows) & (np.cumsum(head["n_bytes"]) <= max_bytes)
-    return int(head["draw"].to_numpy()[fits].max(initial=-1))
+def _sampled(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
+    """Examples by their seeded `draw`, but very long ones last; any that does not fit is passed."""
+    drawn = examples.withColumn("draw", seeded_draw(seed, "doc_id"))
+    head = drawn.orderBy(16 * F.col("n_bytes") > max_bytes, "draw").limit(max_rows).toArrow()
+    room, taken = np.array([max_rows, max_bytes]), []
+    for place, size in enumerate(np.column_stack([head["n_rows"], head["n_bytes"]])):
+        if (size <= room).all():
+            room -= size
+            taken.append(place)
+    return examples.sparkSession.createDataFrame(head.take(pa.array(taken, pa.int64())))
 
 
 def _scales(labelled: DataFrame) -> np.ndarray:
     """Per feature, the posterior probability that its toxic share differs from the overall one."""
-    counts = count_keys(labelled, _features, "int", F.col("label")).toArrow()
+    counts = count_keys(labelled, _text_features, "int", F.col("label")).toArrow()
     uses, toxic = counts["uses"].to_numpy(), counts["n"].to_numpy()
     overall = (toxic.sum() + 1) / (uses.sum() + 2)
     own = (toxic + overall) / (uses + 1)
@@ -161,41 +184,64 @@ def _scales(labelled: DataFrame) -> np.ndarray:
     return np.maximum(scales, MIN_SCALE)
 
 
-def _features(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct features of each text, and the offsets that delimit them."""
+def _pooled_log_odds(machine: Machine, texts: pa.Array) -> np.ndarray:
+    """The log of the mean odds of each text's windows. A text without terms has one, too."""
+    table, offsets = piecewise(_term_features, texts)
+    stride = WINDOW_TERMS // 2
+    n_windows = np.maximum((np.diff(offsets) - 1) // stride, 1)
+    starts = np.repeat(offsets[:-1], n_windows) + stride * ranges(0 * n_windows, n_windows)
+    lengths = np.minimum(np.repeat(offsets[1:], n_windows) - starts, WINDOW_TERMS)
+    cuts = range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE)
+    runs = zip(np.split(starts, cuts), np.split(lengths, cuts))
+    log_odds = np.concatenate([machine.log_odds(*_features(table, *run)) for run in runs])
+    return np.logaddexp.reduceat(log_odds, np.cumsum(n_windows) - n_windows) - np.log(n_windows)
+
+
+def _term_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row per term, with its own feature and that of each stem, or -1 if it is too short."""
     terms = Terms.of(texts)
-    rows, lengths = owners(terms.offsets) * N_FEATURES, terms.ends - terms.starts
-    forms = terms.hashes() % N_FEATURES
+    lengths = terms.ends - terms.starts
+    stems = [np.where(lengths >= n, (terms.hashes(n) + n) % N_FEATURES, -1) for n in STEM_LENGTHS]
+    return np.column_stack([terms.hashes() % N_FEATURES, *stems]).astype(np.int32), terms.offsets
+
+
+def _features(table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct features of each run of terms, and the offsets that delimit them."""
+    edges = np.arange(len(starts) + 1) * N_FEATURES
+    rows, (forms, *stem_kinds) = np.repeat(edges[:-1], lengths), table[ranges(starts, lengths)].T
     kinds = [rows + forms]
-    for n in STEM_LENGTHS:
-        stems = rows + (terms.hashes(n) + n) % N_FEATURES
-        per_form = _distinct((stems * N_FEATURES + forms)[lengths >= n]) // N_FEATURES
+    for stems in stem_kinds:
+        per_form = _distinct(((rows + stems) * N_FEATURES + forms)[stems >= 0]) // N_FEATURES
         in_several = per_form[np.diff(per_form, prepend=-1) == 0]
         # Flipping a stem's bits gives it a second feature in the same row.
         kinds += [per_form, in_several ^ (N_FEATURES - 1)]
     cells = _distinct(np.concatenate(kinds))
-    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * N_FEATURES)
-    return pa.array((cells % N_FEATURES).astype(np.int32)), offsets
+    return (cells % N_FEATURES).astype(np.int32), np.searchsorted(cells, edges)
 
 
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    ordered = np.sort(numbers)
-    return ordered[np.diff(ordered, prepend=-1) > 0]
+def _text_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    table, offsets = piecewise(_term_features, texts)
+    features, offsets = _features(table, offsets[:-1], np.diff(offsets))
+    return pa.array(features), offsets
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    return to_lists(*_features(texts))
+    return to_lists(*_text_features(texts))
 
 
-def _least_shingles(texts: pa.Array) -> pa.Array:
-    """The `SKETCH_SIZE` least distinct hashes of each text's runs of eight terms, ascending."""
-    terms = Terms.of(texts)
-    rows, n_terms = owners(terms.offsets), np.diff(terms.offsets)
-    lasts = np.arange(len(rows)) + np.minimum(n_terms, 8)[rows] - 1
-    whole = lasts < terms.offsets[rows + 1]
-    hashes = terms.content.between(terms.starts[whole], terms.ends[lasts[whole]])
+def _shingle_sets(texts: pa.Array) -> pa.Array:
+    """The distinct hashes of each text's runs of eight terms, or of all of fewer, ascending."""
+    terms, offsets = term_hashes(texts)
+    widths = np.diff(offsets).clip(1, 8)
+    n_shingles = np.diff(offsets) - widths + 1
+    starts, rows = ranges(offsets[:-1], n_shingles), np.repeat(np.arange(len(texts)), n_shingles)
+    hashes = SubstringHashes(terms.view(np.uint64)).between(starts, starts + widths[rows])
     mask = (1 << _SHINGLE_BITS) - 1
-    cells = _distinct(rows[whole].astype(np.int64) << _SHINGLE_BITS | hashes & mask)
-    rows, bounds = cells >> _SHINGLE_BITS, np.arange(len(texts) + 1)
-    kept = np.arange(len(cells)) - np.searchsorted(rows, bounds)[rows] < SKETCH_SIZE
-    return to_lists(pa.array(cells[kept] & mask), np.searchsorted(rows[kept], bounds))
+    cells = _distinct(rows << _SHINGLE_BITS | hashes & mask)
+    edges = np.arange(len(offsets)) << _SHINGLE_BITS
+    return to_lists(pa.array(cells & mask), np.searchsorted(cells, edges))
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]

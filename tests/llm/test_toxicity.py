@@ -1,11 +1,16 @@
 """The insults and groups here are made up for the tests."""
 
+from collections import defaultdict
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 
-from genoframe.llm import queries
+from genoframe.llm import queries, texts, toxicity
 from genoframe.llm.factorization import Machine
-from genoframe.llm.toxicity import ToxicityModel, _distinct_examples
+from genoframe.llm.toxicity import N_FEATURES, ToxicityModel, _examples, _sampled
 from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import tuples
 
@@ -18,8 +23,37 @@ def test_a_score_sums_weights_and_all_pairs():
     parameters = np.random.default_rng(1).normal(size=(5, 4)).astype(np.float32)
     pairs = sum(parameters[i, 1:] @ parameters[j, 1:] for i, j in [(0, 2), (0, 3), (2, 3)])
     log_odds = np.array([0.5, 0.5 + parameters[[0, 2, 3], 0].sum() + pairs])
-    found = Machine(0.5, parameters).probabilities(np.array([0, 2, 3]), np.array([0, 0, 3]))
-    assert found == pytest.approx(1 / (1 + np.exp(-log_odds)), rel=1e-5)
+    found = Machine(0.5, parameters).log_odds(np.array([0, 2, 3]), np.array([0, 0, 3]))
+    assert found == pytest.approx(log_odds, rel=1e-5)
+
+
+def plain_features(terms):
+    def hashed(spelling, shift=0):
+        return (int(texts.Terms.of(pa.array([spelling])).hashes()[0]) + shift) % N_FEATURES
+
+    forms = defaultdict(set)
+    for term, n in ((term, n) for term in terms for n in (4, 6) if len(term) >= n):
+        forms[hashed(term[:n], n)].add(term)
+    in_several = {stem ^ (N_FEATURES - 1) for stem, own in forms.items() if len(own) > 1}
+    return sorted({*map(hashed, terms), *forms, *in_several})
+
+
+def test_odds_are_the_mean_over_windows_of_all_weights_and_pairs(monkeypatch):
+    monkeypatch.setattr(texts, "PIECE_BYTES", 50)
+    monkeypatch.setattr(toxicity, "WINDOW_TERMS", 10)
+    monkeypatch.setattr(toxicity, "_WINDOWS_AT_ONCE", 3)
+    parameters = np.random.default_rng(1).standard_normal((N_FEATURES, 3), np.float32) / 4
+    cases = ["", "...", "Grumbled grumbles, GRUMBLED 😀", *(prose(n, n) for n in (10, 11, 15, 61))]
+    expected = []
+    for text in cases:
+        terms, odds = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()), []
+        for start in range(0, max(len(terms) - 5, 1), 5):
+            own = parameters[plain_features(terms[start : start + 10])].astype(float)
+            pairs = sum(a[1:] @ b[1:] for a, b in combinations(own, 2))
+            odds.append(np.exp(0.5 + own[:, 0].sum() + pairs))
+        expected.append(np.log(np.mean(odds)))
+    found = toxicity._pooled_log_odds(Machine(0.5, parameters), pa.array(cases))
+    assert found == pytest.approx(expected, abs=1e-4)
 
 
 def test_pairs_are_learned_that_no_linear_model_can(spark):
@@ -51,8 +85,23 @@ def test_texts_that_share_a_passage_all_count_and_near_copies_once(spark):
     copies += [(200 + i, f"{text} again") for i, text in rows]
     marks = [(doc_id, 0) for doc_id, _ in rows + copies] + [(300, 1)]
     table = documents(spark, [*rows, *copies, (300, rows[0][1])])
-    examples = _distinct_examples(table, labels(spark, marks), seed=0)
+    examples = _examples(table, labels(spark, marks), min_similarity=0.7)
     assert tuples(examples, "doc_id") == [(i,) for i in [*range(60), 300]]
+    assert _examples(table, labels(spark, marks), min_similarity=None).count() == len(marks)
+
+
+def test_one_shingle_in_a_thousand_decides_on_a_near_copy(spark):
+    sizes = [1000, 700, 1000, 699] * 10
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(n + 7))) for i, n in enumerate(sizes)]
+    examples = _examples(documents(spark, rows), labels(spark, [(i, 1) for i, _ in rows]), 0.7)
+    assert tuples(examples, "doc_id") == [(i,) for i, n in enumerate(sizes) if n != 700]
+
+
+def test_oversized_texts_cannot_empty_the_sample(spark):
+    rows = [(i, 1, [10, 10, 1500, 5000][i % 4]) for i in range(100)]
+    examples = frame(spark, rows, doc_id="int64", n_rows="int64", n_bytes="int64")
+    sample = _sampled(examples, max_rows=100, max_bytes=2000, seed=0)
+    assert tuples(sample, "n_bytes") == [(10,)] * 50 + [(1500,)]
 
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
@@ -77,5 +126,22 @@ def test_without_labels_or_documents(spark):
 def test_held_out_accuracy_on_delivered_documents(spark, delivered_large):
     scores = queries.toxicity_scores(spark, delivered_large).where("held_out")
     judged = scores.join(queries.read_table(spark, delivered_large, "labels"), "doc_id").toPandas()
-    assert judged.predicted[judged.toxic == 1].mean() > 0.85
+    assert judged.predicted[judged.toxic == 1].mean() >= 0.9
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
+
+
+def test_long_clean_texts_pass_and_a_toxic_passage_in_one_is_caught(spark, delivered_large):
+    table, known = (queries.read_table(spark, delivered_large, n) for n in ("documents", "labels"))
+    machine = ToxicityModel.fit(table, known.where("doc_id % 3 > 0")).machine
+    held_out = table.join(known.where("doc_id % 3 = 0"), "doc_id").orderBy("doc_id").collect()
+
+    def flagged(cases):
+        return toxicity._pooled_log_odds(machine, pa.array(cases)) >= np.log(0.3 / 0.7)
+
+    clean, toxic = ([row.text for row in held_out if row.toxic == label] for label in (0, 1))
+    words = " ".join(text for text, is_out in zip(clean, flagged(clean)) if not is_out).split()
+    for n_words in (5000, 20_000, 60_000):
+        starts = range(0, len(words) - n_words, n_words)
+        assert flagged([" ".join(words[i : i + n_words]) for i in starts]).mean() < 0.025
+    before, after = " ".join(words[:10_000]), " ".join(words[10_000:20_000])
+    assert flagged([f"{before} {text} {after}" for text in toxic[:60]]).mean() > 0.8
