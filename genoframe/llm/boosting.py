@@ -9,7 +9,7 @@ histograms are all that is collected, and their size does not depend on the numb
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row
@@ -53,8 +53,12 @@ class BoostedTrees:
         depth: int = 3,
         learning_rate: float = 0.5,
         ridge: float = 1.0,
+        min_gain: float = 0.0,
     ) -> "BoostedTrees":
-        """Learn from all rows whose boolean `label` is not null; without any, the odds are even."""
+        """Learn from all rows whose boolean `label` is not null; without any, the odds are even.
+
+        A split must gain more than `min_gain`, in twice the loss, which is about a chi-square.
+        """
         counts = F.count(label).alias("n"), F.count_if(label).alias("yes")
         cells = stored(rows.groupBy(*features).agg(*counts).where("n > 0"), "feature-cells")
         n_cells, n, yes = cells.agg(F.count("*"), F.sum("n"), F.sum("yes")).first()
@@ -68,7 +72,7 @@ class BoostedTrees:
                 for level in range(depth):
                     histograms = model._histograms(cells, features, tree, level)
                     for node, bins in groupby(sorted(histograms), itemgetter(0)):
-                        _split(tree, node, list(bins), features, learning_rate, ridge)
+                        _split(tree, node, list(bins), features, learning_rate, ridge, min_gain)
                     if max(tree.splits, default=0) < 2**level:
                         break
                 model = cls(model.prior, (*model.trees, tree))
@@ -95,21 +99,28 @@ class BoostedTrees:
 
 
 def _split(
-    tree: Tree, node: int, bins: list[Row], features: Sequence[str], rate: float, ridge: float
+    tree: Tree,
+    node: int,
+    bins: list[Row],
+    features: Sequence[str],
+    rate: float,
+    ridge: float,
+    min_gain: float,
 ) -> None:
     """Give a node its Newton step, and the split that lowers the loss most, if any does."""
     all_pull = sum(row.pull for row in bins) / len(features)
     all_curvature = sum(row.curvature for row in bins) / len(features)
     tree.values[node] = rate * all_pull / (all_curvature + ridge)
-    best = all_pull**2 / (all_curvature + ridge)
+    best = all_pull**2 / (all_curvature + ridge) + min_gain
     for feature, rows in groupby(bins, itemgetter(1)):
         pull = curvature = 0.0
-        for row in list(rows)[:-1]:
+        for row, following in pairwise(rows):
             pull, curvature = pull + row.pull, curvature + row.curvature
             low = pull / (curvature + ridge)
             high = (all_pull - pull) / (all_curvature - curvature + ridge)
             gain = low * pull + high * (all_pull - pull)
             # The margin lets the first of tied splits win, whatever order the sums were taken in.
             if gain > best * (1 + 1e-9) + 1e-9:
-                best, tree.splits[node] = gain, (features[feature], row.value)
+                midway = (row.value + following.value) // 2
+                best, tree.splits[node] = gain, (features[feature], midway)
                 tree.values |= {2 * node: rate * low, 2 * node + 1: rate * high}

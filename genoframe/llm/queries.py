@@ -26,6 +26,7 @@ from genoframe.llm.urls import Rule, judge_pages
 from genoframe.sources.folders import new_folder
 
 TOXICITY_THRESHOLD = 0.3
+CONFIDENT_BLOCK = 0.9
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
@@ -103,9 +104,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by `URL_RULES`, or else by trees that learn from their verdicts."""
-    return judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Allow or block each page by `URL_RULES`, or else by boosted trees.
+
+    They learn from the table `labels` of the folder, with url and blocked, or without one from the
+    rules' verdicts. Those are no fair sample of the other pages, so a block then needs confidence.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if labels is None:
+        return judge_pages(pages, URL_RULES, threshold=CONFIDENT_BLOCK)
+    return judge_pages(pages, URL_RULES, read_table(spark, data_dir, labels))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """Allow or block pages by their URL: by rules where one fits, else by gradient-boosted trees.
 
 The trees see only how a URL is spelled. Everything here is a DataFrame expression or aggregation.
+
+A suffix's block rate would give a label away if it were counted over the very URL that it describes
+in training. So it comes from the other folds, which hold whole hosts, or whole domains for the top
+level. Each URL is also learned with suffixes hidden, as if no label had them. Such a suffix has a
+value of its own, between those that lean to either verdict, so the trees know how little is left to
+go by when they meet a new one.
 """
 
 from collections.abc import Sequence
@@ -15,6 +21,13 @@ from genoframe.sources.folders import stored
 
 # A suffix's block rate is drawn towards the overall one as if by this many further URLs.
 SUFFIX_PRIOR = 20
+N_FOLDS = 5
+
+# The chi-square that a split must earn, so that the quirks of a few URLs decide nothing.
+MIN_SPLIT_EVIDENCE = 6.0
+
+# The suffixes that are hidden in each of the copies in which a labelled URL is learned.
+_VIEWS = ((), (), ("domain",), ("domain", "top_level"), ("domain", "top_level", "extension"))
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -66,22 +79,20 @@ class UrlModel:
         """Learn from all rows of url and blocked; a null label is skipped."""
         urls = _parsed(labelled.where("blocked IS NOT NULL"), F.col("blocked").cast("boolean"))
         block_rate = urls.agg(F.avg(F.col("blocked").cast("int"))).first()[0] or 0.0
-        suffixes = (
-            urls.select("blocked", F.explode(F.array(*_suffixes().values())).alias("suffix"))
-            .groupBy("suffix")
-            .agg(F.count("*").alias("n_seen"), F.count_if("blocked").alias("n_blocked"))
-        )
-        suffixes = stored(suffixes, "suffixes")
-        suffixes = sized_for_join(suffixes, suffixes.count())
-        described = _described(urls, suffixes, block_rate)
+        suffixes = stored(_count_suffixes(urls), "suffixes")
+        suffixes = sized_for_join(suffixes, N_FOLDS * suffixes.count())
+        described = _described(urls, suffixes, block_rate, _folds())
         features = [name for name in described.columns if name not in urls.columns]
-        trees = BoostedTrees.fit(described, features, "blocked", n_trees, depth)
+        weights = {"ridge": len(_VIEWS), "min_gain": MIN_SPLIT_EVIDENCE * len(_VIEWS)}
+        views = _in_all_views(described)
+        trees = BoostedTrees.fit(views, features, "blocked", n_trees, depth, **weights)
         return cls(trees, suffixes, block_rate)
 
     def score(self, pages: DataFrame) -> DataFrame:
         """The rows with the host, path and block_probability of their url, replacing any such."""
         urls = _parsed(pages, F.struct("*").alias("page"))
-        described = _described(urls, self.suffixes, self.block_rate)
+        every_fold = dict.fromkeys(_suffixes(), F.lit(N_FOLDS))
+        described = _described(urls, self.suffixes, self.block_rate, every_fold)
         scored = described.withColumn("block_probability", self.trees.probability())
         added = ["host", "path", "block_probability"]
         kept = [F.col("page")[name].alias(name) for name in pages.columns if name not in added]
@@ -117,8 +128,43 @@ def _suffixes() -> dict[str, Column]:
     return {name: F.xxhash64(F.lit(name), end) for name, end in ends.items()}
 
 
-def _described(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
-    """Add the features, each on a fixed scale of at most 256 whole numbers."""
+def _folds() -> dict[str, Column]:
+    """For each suffix, a URL's fold. URLs that share the next longer suffix share it too."""
+    holders = {"top_level": _suffixes()["domain"], "domain": "host", "extension": "host"}
+    return {name: F.pmod(F.hash(holder), F.lit(N_FOLDS)) for name, holder in holders.items()}
+
+
+def _count_suffixes(urls: DataFrame) -> DataFrame:
+    """Per suffix, lists of its n_seen and n_blocked URLs: outside each fold, and lastly in all."""
+    folds = _folds()
+    own = [F.struct(end.alias("suffix"), folds[n].alias("fold")) for n, end in _suffixes().items()]
+    outside = [F.col("fold") != fold for fold in range(N_FOLDS + 1)]
+    return (
+        urls.select("blocked", F.inline(F.array(own)))
+        .groupBy("suffix")
+        .agg(
+            F.array([F.count_if(test) for test in outside]).alias("n_seen"),
+            F.array([F.count_if(test & F.col("blocked")) for test in outside]).alias("n_blocked"),
+        )
+    )
+
+
+def _in_all_views(described: DataFrame) -> DataFrame:
+    views = described.withColumn("view", F.explode(F.lit(list(range(len(_VIEWS))))))
+    for name in _suffixes():
+        is_hidden = F.col("view").isin([n for n, hidden in enumerate(_VIEWS) if name in hidden])
+        views = views.withColumn(name, F.when(is_hidden, 0).otherwise(F.col(name)))
+    return views
+
+
+def _described(
+    urls: DataFrame, suffixes: DataFrame, block_rate: float, left_out: dict[str, Column]
+) -> DataFrame:
+    """Add the features, each on a fixed scale of at most 256 whole numbers.
+
+    A suffix's lean is how far its block rate lies above or below the overall one, without the fold
+    that is `left_out` for it. Only that of an unseen suffix is 0.
+    """
 
     def amount(count: Column) -> Column:
         return F.floor(8 * F.log2(1 + count))
@@ -139,13 +185,13 @@ def _described(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> DataF
             "entropy": F.floor(8 * _entropy("url") + 1e-9),
         }
     )
-    n_seen, n_blocked = F.zeroifnull("n_seen"), F.zeroifnull("n_blocked")
-    rate = (n_blocked + SUFFIX_PRIOR * block_rate) / (n_seen + SUFFIX_PRIOR)
     for name, suffix in _suffixes().items():
+        n_seen, n_blocked = (F.get(counts, left_out[name]) for counts in ("n_seen", "n_blocked"))
+        excess = (n_blocked - n_seen * block_rate) / (n_seen + SUFFIX_PRIOR)
         described = (
             described.withColumn("suffix", suffix)
             .join(suffixes, "suffix", "left")
-            .withColumns({f"{name}_rate": F.floor(64 * rate), f"{name}_uses": amount(n_seen)})
+            .withColumn(name, F.when(n_seen > 0, 2 * F.floor(16 * excess) + 1).otherwise(0))
             .drop("suffix", "n_seen", "n_blocked")
         )
     return described

@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,62 @@ def test_held_out_urls_are_judged_by_their_spelling(spark):
     assert len(hits) == 300 and sum(hits) >= 294
 
 
+def test_an_unseen_suffix_alone_gives_no_confident_verdict(spark):
+    ends = ["example.com", "example.net", "example.org", "other.net"]
+    rows = [(i, f"http://h{i // 4 % 50:02d}.{ends[i % 4]}/fr/{i // 4}") for i in range(800)]
+    judged = judge_pages(pages(spark, rows), queries.URL_RULES).collect()
+    allowed, blocked, unseen = (
+        [row.block_probability for row in judged if row.host.endswith(end)] for end in ends[:3]
+    )
+    assert max(allowed) < 0.1 < min(unseen) <= max(unseen) < 0.9 < min(blocked)
+
+
+def test_hosts_and_domains_without_a_label_are_judged_from_a_table_of_labels(spark, tmp_path):
+    chance = random.Random(2)
+
+    def invented(is_spam, ending):
+        name = "".join(chance.choices("abcdefgh" + "0123456789" * is_spam, k=chance.randint(6, 12)))
+        query = "?" + "&".join("a=1" for _ in range(chance.randint(0, 1 + 4 * is_spam)))
+        return f"https://{name}.{ending}/{chance.choice(['news', 'a/b', ''])}{query}"
+
+    known = [(invented(i % 2, ["org", "biz"][i % 2]), i % 2 == 1) for i in range(600)]
+    new = [(i, invented(i % 2, "info")) for i in range(300)]
+    frame(spark, known, url="string", blocked="bool").write.parquet(f"{tmp_path}/marked.parquet")
+    pages(spark, new).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path), labels="marked").collect()
+    assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in judged]) > 0.95
+
+
+def plain_tree(values, pulls, curvatures, depth):
+    """Each row's Newton step in the tree that tries every split of the rows themselves."""
+
+    def gain(part):
+        return pulls[part].sum() ** 2 / (curvatures[part].sum() + 1)
+
+    lows = [column <= value for column in values.T for value in np.unique(column)[:-1]]
+    low = max(lows, key=lambda part: gain(part) + gain(~part), default=None)
+    steps = np.full(len(pulls), pulls.sum() / (curvatures.sum() + 1))
+    if depth and low is not None and gain(low) + gain(~low) > gain(...) + 2:
+        for part in (low, ~low):
+            steps[part] = plain_tree(values[part], pulls[part], curvatures[part], depth - 1)
+    return steps
+
+
+def test_boosting_equals_a_search_of_all_splits(spark):
+    rng = np.random.default_rng(0)
+    values = rng.integers(6, size=(400, 3))
+    labels = rng.random(400) < 0.1 + 0.6 * (values[:, 0] > values[:, 1])
+    rows = [(i, *values[i].tolist(), bool(labels[i])) for i in range(400)]
+    table = frame(spark, rows, id="int32", a="int32", b="int32", c="int32", label="bool")
+    model = BoostedTrees.fit(table, "abc", "label", n_trees=3, depth=2, min_gain=2)
+    odds = np.full(400, (labels.sum() + 0.5) / ((~labels).sum() + 0.5))
+    for _ in range(3):
+        p = odds / (1 + odds)
+        odds *= np.exp(0.5 * plain_tree(values, labels - p, p * (1 - p), depth=2))
+    found = [p for _, p in tuples(table.select("id", model.probability()))]
+    assert found == pytest.approx(odds / (1 + odds))
+
+
 def test_leaves_take_newton_steps(spark):
     rows = [(0, 5, False)] * 4 + [(1, 5, True)] * 4 + [(1, 9, None)]
     table = frame(spark, rows, a="int32", b="int32", label="bool")
