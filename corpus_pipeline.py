@@ -2,7 +2,8 @@
 
 Every stage takes all that the one before it kept. Its result is written as Parquet and read again,
 so no stage is computed twice and none is lost with an executor. The folder `sf_dir` holds the
-documents, their labels and the benchmark.
+documents, their labels and the benchmark. No stage hides personal data or secrets, so apply
+`sanitization.sanitize` to the documents first if those must not reach the shards.
 """
 
 import argparse
@@ -27,32 +28,49 @@ log = logging.getLogger(__name__)
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a model of the folder's labelled documents does not reject.
 
-    Each row is judged by its text alone, and a null text as an empty one.
+    Each row is judged by its text alone, a null text as an empty one, and a very long one in windows.
+    Repeated rows share their fate, a score on the threshold rejects, and no rows give none.
     """
     labelled, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     return ToxicityModel.fit(labelled, labels).drop_toxic(docs, queries.TOXICITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each SimHash group. Repeated rows form a group, as do all texts without words."""
+    """One row of each SimHash group: of those with its lowest doc_id, exactly one.
+
+    Repeated rows form a group, as do all null and blank texts. Every shingle of a very long text
+    votes, a tied bit is 0, and no rows give none.
+    """
     limit_arrow_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that contain no benchmark item, which includes empty and null texts."""
+    """The rows that contain no benchmark item, which includes empty and null texts.
+
+    An item is found anywhere in a very long text, and a containment on the threshold counts.
+    Repeated rows share their fate. No rows give none, and an empty benchmark keeps all.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row up to three times, under its own doc_id. Null is a source of its own."""
+    """Each row up to three times, under its own doc_id. Null is a source of its own.
+
+    A null or empty text has no words, and even a very long one is taken whole or not at all.
+    Repeated rows tie in the draw and are taken equally often. No rows give none.
+    """
     return queries.production_mixture(docs).apply(docs)
 
 
 def write_token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids, and give its place and checksum as read from the shards."""
+    """Write every row's token ids, and give its place and checksum as read from the shards.
+
+    A null or empty text is just the end id, and a very long one is encoded whole. Null ids come
+    first, rows with one id follow a hash of their text, and no rows give no shards.
+    """
     limit_arrow_batches(spark)
     return queries.write_and_audit_tokens(docs, output)
 
