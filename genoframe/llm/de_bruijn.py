@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import stream_groups
 from genoframe.llm.frames import whole_text
-from genoframe.llm.grams import Grams, longest_grams
-from genoframe.llm.texts import release_memory
+from genoframe.llm.grams import HASH_BITS, Grams, longest_grams
 from genoframe.operators.groups import shuffled, sized_for_join
 from genoframe.sources.folders import stored
 
@@ -100,7 +99,6 @@ def _frequent_grams(documents: DataFrame, order: int, min_count: int) -> DataFra
             for own in slices:
                 for grams in longest_grams(own["text"], order, n_bytes):
                     yield from _packs(grams, *key)
-            release_memory()
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _spelled(_settled(batches, 1, min_count))
@@ -127,22 +125,21 @@ def _settled(
             yield packs.filter(pc.invert(is_due))
             held.append(Grams.unpacked(order, packs.filter(is_due)))
             if sum(grams.spellings.nbytes for grams in held[1:]) > 8 * BUCKET_BYTES:
-                held = [Grams.total(held)]
-        grams = Grams.total(held)
+                held = [Grams.joined(held).merged()[0]]
+        grams = Grams.joined(held)
         held.clear()
-        frequent = grams.take(np.flatnonzero(grams.counts[:, 0] >= min_count))
-        yield from _packs(frequent, lang, n_buckets, bucket)
+        yield from _packs(grams.frequent(min_count), lang, n_buckets, bucket)
         yield from _packs(grams.flow(), lang, n_buckets)
-        release_memory()
 
 
 def _packs(
     grams: Grams, lang: str, n_buckets: int, bucket: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Deal grams to the buckets of their lang, or leave all in one `bucket`."""
-    if n_grams := len(grams.spellings):
-        buckets = grams.buckets(n_buckets) if bucket is None else np.full(n_grams, bucket)
-        packs = grams.packed(buckets)
+    """Add up grams and deal them to the buckets of their lang, or leave all in one `bucket`."""
+    if len(grams.spellings):
+        grams, hashes = grams.merged()
+        dealt = hashes * n_buckets >> HASH_BITS
+        packs = grams.packed(dealt if bucket is None else np.full_like(dealt, bucket))
         labels = {"lang": lang, "n_buckets": n_buckets, "order": grams.order}
         columns = [pa.repeat(value, len(packs)) for value in labels.values()]
         yield pa.record_batch([*columns, *packs.columns], [*labels, *packs.column_names])

@@ -8,14 +8,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from genoframe.functions.arrow import flatten_bytes, run_offsets
-from genoframe.llm.texts import SubstringHashes, pieces, with_suffix
+from genoframe.llm.texts import pieces, ranges, with_suffix
 
 # What ends a piece of text, and what merely ends a word.
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 
+HASH_BITS = 31
+
 _SPACE, _BREAK = b" \n"
 _FOLDING = bytes.maketrans(
     string.ascii_uppercase.encode() + BREAKS + BLANKS,
@@ -35,49 +38,65 @@ class Grams(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def total(cls, parts: Sequence["Grams"]) -> "Grams":
-        """Each different gram of the parts once, with its counts added up."""
-        numbered = pa.concat_arrays([part.spellings for part in parts]).dictionary_encode()
-        sums = np.zeros((2, len(numbered.dictionary)), np.int64)
-        for own, counts in zip(sums, np.concatenate([part.counts for part in parts]).T):
-            np.add.at(own, numbered.indices.to_numpy(), counts)
-        return cls(parts[0].order, numbered.dictionary, sums.T)
+    def joined(cls, parts: Sequence["Grams"]) -> "Grams":
+        """The grams of all the parts, one part after another."""
+        if len(parts) == 1:
+            return parts[0]
+        _, spellings, counts = zip(*parts)
+        return cls(parts[0].order, pa.concat_arrays(spellings), np.concatenate(counts))
 
     @classmethod
     def unpacked(cls, order: int, packs: pa.RecordBatch) -> "Grams":
         """All grams of some rows that `packed` made."""
         inflate = zstandard.ZstdDecompressor().decompress
-        spelled, counts = (
-            b"".join(map(inflate, packs[name].to_pylist())) for name in ("spellings", "counts")
-        )
-        spellings = _split(np.frombuffer(spelled, np.uint8), max(order, 1))
-        return cls(order, spellings, np.frombuffer(counts, "<i8").reshape(-1, 2))
+        spelled, counts = (map(inflate, packs[n].to_pylist()) for n in ("spellings", "counts"))
+        spellings = _split(np.frombuffer(b"".join(spelled), np.uint8), max(order, 1))
+        numbers = [np.frombuffer(own, f"<u{own[0]}", offset=1) for own in counts]
+        widened = np.concatenate([np.zeros(0, np.int64), *numbers], dtype=np.int64)
+        return cls(order, spellings, widened.reshape(-1, 2))
 
     def packed(self, buckets: np.ndarray) -> pa.RecordBatch:
-        """A row of bucket, spellings and counts for the grams of each bucket that has any."""
-        places = np.argsort(buckets)
-        buckets, grams = buckets[places], self.take(places)
-        spelled, offsets = flatten_bytes(grams.spellings)
-        counts = np.ascontiguousarray(grams.counts, "<i8")
+        """A row of bucket, spellings and counts for each run of the grams' ascending `buckets`."""
+        spelled, offsets = flatten_bytes(self.spellings)
+        width = np.min_scalar_type(self.counts.max()).itemsize
+        header, counts = bytes([width]), self.counts.astype(f"<u{width}")
         cuts, deflate = run_offsets(buckets), zstandard.ZstdCompressor(level=1).compress
         columns = {
             "bucket": buckets[cuts[:-1]],
             "spellings": [deflate(spelled[a:b]) for a, b in pairwise(offsets[cuts].tolist())],
-            "counts": [deflate(counts[a:b].tobytes()) for a, b in pairwise(cuts.tolist())],
+            "counts": [deflate(header + counts[a:b].tobytes()) for a, b in pairwise(cuts.tolist())],
         }
         return pa.record_batch(columns)
 
-    def buckets(self, n_buckets: int) -> np.ndarray:
-        """A number below `n_buckets` for each gram, which follows from its whole spelling."""
-        hashes = np.zeros(len(self.spellings), np.int64)
-        for piece in pieces(self.spellings, 1 << 15):
-            spelled, offsets = flatten_bytes(self.spellings[piece])
-            hashes[piece] = SubstringHashes(spelled).between(offsets[:-1], offsets[1:])
-        return hashes % n_buckets
+    def merged(self) -> tuple["Grams", np.ndarray]:
+        """The grams in the order of their hashes, with equal neighbours added up; and the hashes.
+
+        That is far quicker than a hash table. It misses the few grams between whose copies another
+        with the same hash lies, which does no harm before `frequent` has the last word.
+        """
+        keys = np.sort(_hashes(self.spellings) << 32 | np.arange(len(self.spellings)))
+        hashes, places = keys >> 32, keys & 0xFFFFFFFF
+        later = 1 + np.flatnonzero(hashes[1:] == hashes[:-1])
+        are_equal = pc.equal(*(self.spellings.take(places[later - n]) for n in (0, 1)))
+        later = later[are_equal.to_numpy(zero_copy_only=False)]
+        firsts = self.take(np.delete(places, later))
+        _add(firsts.counts, later - np.arange(1, len(later) + 1), self.counts[places[later]])
+        return firsts, np.delete(hashes, later)
+
+    def frequent(self, min_count: int) -> "Grams":
+        """Each gram whose occurrences add up to `min_count`, once and with its exact counts."""
+        slots = _hashes(self.spellings) % max(len(self.spellings), 1)
+        is_heavy = np.bincount(slots, self.counts[:, 0]) >= min_count
+        suspects = self.take(np.flatnonzero(is_heavy[slots]))
+        numbered = suspects.spellings.dictionary_encode()
+        totals = np.zeros((len(numbered.dictionary), 2), np.int64)
+        _add(totals, numbered.indices.to_numpy(), suspects.counts)
+        distinct = Grams(self.order, numbered.dictionary, totals)
+        return distinct.take(np.flatnonzero(totals[:, 0] >= min_count))
 
     def take(self, places: np.ndarray) -> "Grams":
         """The grams at these places."""
-        return Grams(self.order, self.spellings.take(places), self.counts[places])
+        return Grams(self.order, self.spellings.take(places), self.counts.take(places, axis=0))
 
     def flow(self) -> "Grams":
         """What these grams, as edges, add to the counts of their nodes, which are a word shorter.
@@ -92,7 +111,7 @@ class Grams(NamedTuple):
         firsts, final = np.arange(0, len(words), self.order), np.flatnonzero(self.counts[:, 1])
         left = Grams(shorter, _runs(words, firsts, shorter), self.counts * [1, 0])
         entered = _runs(words, firsts[final] + 1, shorter)
-        return Grams.total([left, Grams(shorter, entered, self.counts[final][:, [1, 1]])])
+        return Grams.joined([left, Grams(shorter, entered, self.counts[final][:, [1, 1]])])
 
 
 def longest_grams(texts: pa.Array, order: int, n_bytes: int) -> Iterator[Grams]:
@@ -130,7 +149,32 @@ def _words(folded: bytes) -> tuple[pa.Array, np.ndarray]:
 def _counted(words: pa.Array, firsts: np.ndarray, order: int, is_final: np.ndarray | bool) -> Grams:
     counts = np.ones((len(firsts), 2), np.int64)
     counts[:, 1] = is_final
-    return Grams.total([Grams(order, _runs(words, firsts, order), counts)])
+    return Grams(order, _runs(words, firsts, order), counts)
+
+
+def _add(totals: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> None:
+    for column, amounts in zip(totals.T, counts.T):
+        np.add.at(column, rows, amounts)
+
+
+def _hashes(spellings: pa.Array) -> np.ndarray:
+    """`HASH_BITS` bits from each whole spelling, which is read eight bytes at a time."""
+    hashes = np.zeros(len(spellings), np.uint64)
+    for piece in pieces(spellings, 1 << 17):
+        spelled, offsets = flatten_bytes(spellings[piece])
+        eights = np.ndarray(len(spelled), "<u8", np.pad(spelled, (0, 7)), strides=(1,))
+        lengths = np.diff(offsets)
+        n_reads = (lengths + 7) >> 3
+        steps, ends = ranges(0 * n_reads, n_reads) << 3, np.cumsum(n_reads)
+        reads = eights[np.repeat(offsets[:-1], n_reads) + steps]
+        reads[ends - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
+        sums = np.cumsum(_scrambled(reads) * (steps * steps + 1).view(np.uint64))[ends - 1]
+        hashes[piece] = _scrambled(np.diff(sums, prepend=np.uint64(0)))
+    return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return (numbers ^ numbers >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _runs(words: pa.Array, firsts: np.ndarray, order: int) -> pa.Array:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -57,16 +58,19 @@ def plain_collocations(rows, min_count, top):
     st.lists(st.text("aAbÉ\x00\xa0    \t.\n\v", max_size=40), min_size=1, max_size=4),
     st.integers(2, 5),
     st.integers(1, 50),
+    st.sampled_from([1, 31]),
 )
 @settings(deadline=None, database=None, max_examples=300)
-def test_flow_and_piece_ends_give_every_shorter_count(texts, order, n_bytes):
-    parts, found = list(longest_grams(pa.array(texts), order, n_bytes)), {}
-    for size in range(order, 0, -1):
-        grams = Grams.total([part for part in parts if part.order == size])
-        for spelling, count in zip(grams.spellings.to_pylist(), grams.counts[:, 0]):
-            found[tuple(spelling.decode().split(" ")[:-1])] = count
-        parts.append(grams.flow())
-    assert found == plain_counts(texts, order)
+def test_flow_and_piece_ends_give_every_count_even_if_hashes_collide(texts, order, n_bytes, bits):
+    parts, found = list(longest_grams(pa.array(texts * 2), order, n_bytes)), {}
+    with mock.patch("genoframe.llm.grams.HASH_BITS", bits):
+        for size in range(order, 0, -1):
+            grams, _ = Grams.joined([part for part in parts if part.order == size]).merged()
+            _, spellings, counts = grams.frequent(min_count=2)
+            for spelling, (count, _) in zip(spellings.to_pylist(), counts):
+                found[tuple(spelling.decode().split(" ")[:-1])] = count
+            parts.append(grams.flow())
+    assert found == plain_counts(texts * 2, order)
 
 
 def test_odd_rows_in_many_buckets_match_a_plain_count(spark, as_if_large, monkeypatch):
@@ -77,7 +81,8 @@ def test_odd_rows_in_many_buckets_match_a_plain_count(spark, as_if_large, monkey
     rows += [("ties", "b \uffff, b 😀, a\x01 c, a c")] * 5 + [("blank", " . "), ("none", None)]
     rows += [("long", prose(1, 30_000).replace(".", ""))]
     found = tuples(mine_collocations(table(spark, rows), min_count=5, top=300))
-    assert found == list(plain_collocations(rows, 5, 300)) and found[303][:2] == ("long", 300)
+    assert found == list(plain_collocations(rows, 5, 300))
+    assert max(row[1] for row in found) == 300
     assert ("en", "new york city", 1_000_000) in [(row[0], row[2], row[-1]) for row in found]
 
 
