@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a model of the folder's labelled documents does not reject.
 
-    Each row is judged by its text alone, a null text as an empty one, and a very long one in windows.
+    A row is judged by its text alone: a null text as an empty one, a very long one in windows.
     Repeated rows share their fate, a score on the threshold rejects, and no rows give none.
     """
     labelled, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
