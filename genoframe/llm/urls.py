@@ -173,16 +173,21 @@ def _described(
         return F.floor(64 * F.regexp_count(text, F.lit(pattern)) / (1 + F.length(text)))
 
     query = F.regexp_extract("url", r"^[^?#]*\?([^#]*)", 1)
-    described = urls.withColumns(
+    # The letters of the top level would tell the trees which it is, even where it is hidden.
+    bare = {
+        "bare_url": F.regexp_replace("url", r"(://[^/?#]*)\.[^./?#]*+", "$1"),
+        "bare_host": F.regexp_replace("host", r"\.[^.]*+\z", ""),
+    }
+    described = urls.withColumns(bare).withColumns(
         {
-            "length": amount(F.length("url")),
-            "host_length": amount(F.length("host")),
+            "length": amount(F.length("bare_url")),
+            "host_length": amount(F.length("bare_host")),
             "host_depth": amount(F.regexp_count("host", F.lit(r"[^.]+"))),
             "path_depth": amount(F.regexp_count("path", F.lit("[^/]+"))),
             "n_parameters": amount(F.regexp_count(query, F.lit("[^&;]+"))),
-            "digit_ratio": share("[0-9]", "url"),
-            "host_digit_ratio": share("[0-9]", "host"),
-            "entropy": F.floor(8 * _entropy("url") + 1e-9),
+            "digit_ratio": share("[0-9]", "bare_url"),
+            "host_digit_ratio": share("[0-9]", "bare_host"),
+            "entropy": F.floor(8 * _entropy("bare_url") + 1e-9),
         }
     )
     for name, suffix in _suffixes().items():
@@ -194,7 +199,7 @@ def _described(
             .withColumn(name, F.when(n_seen > 0, 2 * F.floor(16 * excess) + 1).otherwise(0))
             .drop("suffix", "n_seen", "n_blocked")
         )
-    return described
+    return described.drop(*bare)
 
 
 def _entropy(text: str) -> Column:

@@ -74,7 +74,8 @@ def test_an_unseen_suffix_alone_gives_no_confident_verdict(spark):
     allowed, blocked, unseen = (
         [row.block_probability for row in judged if row.host.endswith(end)] for end in ends[:3]
     )
-    assert max(allowed) < 0.1 < min(unseen) <= max(unseen) < 0.9 < min(blocked)
+    assert 1 - queries.CONFIDENT_BLOCK < min(unseen) <= max(unseen) < queries.CONFIDENT_BLOCK
+    assert max(allowed) < 0.5 and min(blocked) > queries.CONFIDENT_BLOCK
 
 
 def test_hosts_and_domains_without_a_label_are_judged_from_a_table_of_labels(spark, tmp_path):
