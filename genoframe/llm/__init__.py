@@ -6,4 +6,8 @@ Unless an operator says otherwise, it takes `documents` with a doc_id and a text
 - treats a null doc_id like any other, and gives each repeated row its own, equal result;
 - ignores further columns, whatever their names, or passes them on untouched if it is a filter;
 - returns no rows for an empty table.
+
+A text is one row, so a task must be able to hold it. Phrase counts and toxicity scores go through a
+long text piece by piece. Other kernels need up to about 32 times its size, which allows texts of
+some 10 MB on an executor of 3 GB.
 """

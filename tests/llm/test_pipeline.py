@@ -10,7 +10,7 @@ import corpus_pipeline
 from genoframe.llm import token_files
 from genoframe.llm.toxicity import ToxicityModel
 from genoframe.sources.folders import stored
-from tests.llm.corpora import documents, frame, odd_rows, prose
+from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import tuples
 from tests.support.stops import PlannedStop
 
@@ -80,3 +80,8 @@ def test_odd_and_empty_input_keeps_its_columns(spark, folder, rows):
     *filtered, encoded = stage_results(spark, table, folder)
     assert all(docs.columns == table.columns for docs in filtered)
     assert encoded.count() == filtered[-1].count() == (9 if rows else 0)
+    # One of the four blank texts stays, and one of the two repeated rows.
+    distinct = [row for place, row in enumerate(rows) if place not in (1, 2, 5, 10)]
+    kept = [tuples(docs, "doc_id", "text") for docs in filtered]
+    assert kept == [ordered(rows), *[ordered(distinct)] * 3]
+    assert tuples(encoded.where("doc_id = 1"), "n_tokens") == ([(1,)] if rows else [])
