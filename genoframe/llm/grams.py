@@ -85,14 +85,17 @@ class Grams(NamedTuple):
 
     def frequent(self, min_count: int) -> "Grams":
         """Each gram whose occurrences add up to `min_count`, once and with its exact counts."""
-        slots = _hashes(self.spellings) % max(len(self.spellings), 1)
+        slots = _rough_hashes(self.spellings) * len(self.spellings) >> HASH_BITS
         is_heavy = np.bincount(slots, self.counts[:, 0]) >= min_count
-        suspects = self.take(np.flatnonzero(is_heavy[slots]))
-        numbered = suspects.spellings.dictionary_encode()
+        suspects = self.take(np.flatnonzero(is_heavy[slots])).distinct()
+        return suspects.take(np.flatnonzero(suspects.counts[:, 0] >= min_count))
+
+    def distinct(self) -> "Grams":
+        """Each gram once, with its counts added up. This is quick if few of them differ."""
+        numbered = self.spellings.dictionary_encode()
         totals = np.zeros((len(numbered.dictionary), 2), np.int64)
-        _add(totals, numbered.indices.to_numpy(), suspects.counts)
-        distinct = Grams(self.order, numbered.dictionary, totals)
-        return distinct.take(np.flatnonzero(totals[:, 0] >= min_count))
+        _add(totals, numbered.indices.to_numpy(), self.counts)
+        return Grams(self.order, numbered.dictionary, totals)
 
     def take(self, places: np.ndarray) -> "Grams":
         """The grams at these places."""
@@ -107,11 +110,13 @@ class Grams(NamedTuple):
         if self.order == 1:
             n_words = np.array([[self.counts[:, 0].sum(), 0]])
             return Grams(0, pa.array([b" "], pa.large_binary()), n_words)
-        words, shorter = _split(flatten_bytes(self.spellings)[0], 1), self.order - 1
-        firsts, final = np.arange(0, len(words), self.order), np.flatnonzero(self.counts[:, 1])
-        left = Grams(shorter, _runs(words, firsts, shorter), self.counts * [1, 0])
-        entered = _runs(words, firsts[final] + 1, shorter)
-        return Grams.joined([left, Grams(shorter, entered, self.counts[final][:, [1, 1]])])
+        spelled, offsets = flatten_bytes(self.spellings)
+        word_ends = 1 + np.flatnonzero(spelled == _SPACE).reshape(-1, self.order)
+        final, shorter = np.flatnonzero(self.counts[:, 1]), self.order - 1
+        left = Grams(shorter, _parts(spelled, offsets[:-1], word_ends[:, -2]), self.counts * [1, 0])
+        entered = _parts(spelled, word_ends[final, 0], word_ends[final, -1])
+        nodes = Grams.joined([left, Grams(shorter, entered, self.counts[final][:, [1, 1]])])
+        return nodes if shorter > 1 else nodes.distinct()
 
 
 def longest_grams(texts: pa.Array, order: int, n_bytes: int) -> Iterator[Grams]:
@@ -162,17 +167,30 @@ def _hashes(spellings: pa.Array) -> np.ndarray:
     hashes = np.zeros(len(spellings), np.uint64)
     for piece in pieces(spellings, 1 << 17):
         spelled, offsets = flatten_bytes(spellings[piece])
-        eights = np.ndarray(len(spelled), "<u8", np.pad(spelled, (0, 7)), strides=(1,))
         lengths = np.diff(offsets)
         n_reads = (lengths + 7) >> 3
         steps, ends = ranges(0 * n_reads, n_reads) << 3, np.cumsum(n_reads)
-        reads = eights[np.repeat(offsets[:-1], n_reads) + steps]
+        reads = _eights(spelled)[np.repeat(offsets[:-1], n_reads) + steps]
         reads[ends - 1] <<= (8 * (-lengths & 7)).view(np.uint64)
         sums = np.cumsum(_scrambled(reads) * (steps * steps + 1).view(np.uint64))[ends - 1]
         hashes[piece] = _scrambled(np.diff(sums, prepend=np.uint64(0)))
     return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
+def _rough_hashes(spellings: pa.Array) -> np.ndarray:
+    """`HASH_BITS` bits from just the first and the last eight bytes of each spelling."""
+    spelled, offsets = flatten_bytes(spellings)
+    eights, spare = _eights(spelled), (64 - 8 * np.diff(offsets)).clip(min=0).view(np.uint64)
+    first, last = eights[offsets[:-1]], eights[np.maximum(offsets[1:] - 8, offsets[:-1])]
+    hashes = _scrambled(_scrambled(first << spare) + (last << spare))
+    return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+
+
+def _eights(spelled: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(len(spelled), "<u8", np.append(spelled, np.zeros(7, np.uint8)), strides=(1,))
+
+
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
     return (numbers ^ numbers >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -182,6 +200,12 @@ def _runs(words: pa.Array, firsts: np.ndarray, order: int) -> pa.Array:
     return _binary(spelled, offsets[::order])
 
 
+def _parts(spelled: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes from each start up to its end, for ascending stretches that do not overlap."""
+    edges = np.append(np.column_stack([starts, ends]), len(spelled))
+    return _binary(spelled, edges).take(np.arange(0, 2 * len(starts), 2))
+
+
 def _split(spelled: np.ndarray, order: int) -> pa.Array:
     return _binary(spelled, np.r_[0, 1 + np.flatnonzero(spelled == _SPACE)[order - 1 :: order]])
 
