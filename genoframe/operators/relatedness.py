@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import stream_groups
+from genoframe.operators import groups
 from genoframe.operators.carriers import carrier_calls
 from genoframe.operators.components import lowest_connected
-from genoframe.operators.groups import attach, shuffled, small_groups
+from genoframe.operators.groups import attach, shuffled, sized_for_join, small_groups
 from genoframe.sources.folders import checkpointed
 
 PAIR = ("callset_a", "callset_b")
@@ -73,20 +74,30 @@ def related_groups(related: DataFrame, callsets: DataFrame) -> DataFrame:
 def near_duplicates(carried: DataFrame, min_jaccard: float) -> DataFrame:
     """The pairs callset_a < callset_b whose sites have a Jaccard index of `min_jaccard` or more.
 
+    Of samples with the very same sites only one is searched, and its pairs then hold for all.
     The `duplicate_candidates` are compared site by site, so shared and jaccard are exact.
     """
     carried = checkpointed(carried)
-    first, second = (carried.toDF("site_key", side) for side in PAIR)
-    jaccard = F.col("shared") / (F.col("both_sizes") - F.col("shared"))
-    return (
-        duplicate_candidates(carried, min_jaccard)
-        .join(shuffled(first), "callset_a")
-        .join(shuffled(second), ["callset_b", "site_key"])
-        .groupBy(*PAIR, "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .select(*PAIR, "shared", jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
+    members = checkpointed(equal_samples(carried))
+    leaders = members.where("callset_id = leader")
+    different = carried.join(sized_for_join(leaders, leaders.count()), "callset_id", "left_semi")
+    between = _verified_pairs(different.select("site_key", "callset_id"), min_jaccard)
+    within = leaders.where("n_members > 1").selectExpr("callset_id", "leader", "size", "1D")
+    return _for_all_members(between.union(within), members)
+
+
+def equal_samples(carried: DataFrame) -> DataFrame:
+    """Each sample's number of sites (`size`), and the n_members and `leader` of those equal to it.
+
+    The leader is their lowest callset_id. Sets of sites are compared by a 128-bit digest.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(n), "site_key")).alias(f"half{n}") for n in (0, 1))
+    samples = carried.groupBy("callset_id").agg(F.count("*").alias("size"), *halves)
+    samples = samples.selectExpr("callset_id", "size", "struct(size, half0, half1) AS digest")
+    classes = samples.groupBy("digest").agg(
+        F.min("callset_id").alias("leader"), F.count("*").alias("n_members")
     )
+    return attach(samples, classes, ["digest"]).drop("digest")
 
 
 def duplicate_candidates(carried: DataFrame, min_jaccard: float) -> DataFrame:
@@ -113,6 +124,38 @@ def duplicate_candidates(carried: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
+def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Repeat each pair of leaders for every two of their members, a chunk of them at a time."""
+    n_chunks = F.ceil(F.col("n_members") / groups.FAN_OUT)
+    chunk = F.pmod(F.xxhash64("callset_id"), n_chunks).alias("chunk")
+    chunked = members.select("leader", chunk, "callset_id")
+    chunks = chunked.drop("callset_id").distinct()
+    for side in PAIR:
+        pairs = pairs.join(chunks.toDF(side, "chunk"), side)
+        pairs = pairs.join(shuffled(chunked.toDF(side, "chunk", f"of_{side}")), [side, "chunk"])
+        pairs = pairs.drop("chunk")
+    ids = [F.col(f"of_{side}") for side in PAIR]
+    return (
+        pairs.where((F.col("callset_a") != F.col("callset_b")) | (ids[0] < ids[1]))
+        .select(F.least(*ids), F.greatest(*ids), "shared", "jaccard")
+        .toDF(*PAIR, "shared", "jaccard")
+    )
+
+
+def _verified_pairs(carried: DataFrame, min_jaccard: float) -> DataFrame:
+    first, second = (carried.toDF("site_key", side) for side in PAIR)
+    jaccard = F.col("shared") / (F.col("both_sizes") - F.col("shared"))
+    return (
+        duplicate_candidates(carried, min_jaccard)
+        .join(shuffled(first), "callset_a")
+        .join(shuffled(second), ["callset_b", "site_key"])
+        .groupBy(*PAIR, "both_sizes")
+        .agg(F.count("*").alias("shared"))
+        .select(*PAIR, "shared", jaccard.alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
 def _band_buckets(carried: DataFrame, n_bands: int, band_length: int) -> DataFrame:
     """Each sample with its number of sites (`size`), once per band with that band's `bucket`."""
 

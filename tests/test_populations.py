@@ -95,6 +95,27 @@ def test_duplicates_among_common_sites_need_few_candidates(spark):
     assert relatedness.duplicate_candidates(carried, 0.7).count() < 0.002 * 3000**2 / 2
 
 
+def test_equal_samples_are_searched_as_one_and_reported_in_every_pair(spark, monkeypatch):
+    kinds = [set(range(10)), set(range(1, 11)), set(range(9)), {20, 21}, {22}]
+    sites = {f"s{n:02d}": kinds[n % 2 if n < 40 else 2 + n % 3] for n in range(44)}
+    entries = [(site, sample) for sample, own in sites.items() for site in own]
+    carried = spark.createDataFrame(entries, "site_key long, callset_id string")
+    searched, search = [], relatedness.duplicate_candidates
+
+    def watched(rows, min_jaccard):
+        searched.append(rows.select("callset_id").distinct().count())
+        return search(rows, min_jaccard)
+
+    monkeypatch.setattr(relatedness, "duplicate_candidates", watched)
+    monkeypatch.setattr(relatedness.groups, "FAN_OUT", 3)
+    assert tuples(relatedness.near_duplicates(carried, 0.8)) == [
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(sites.items(), 2)
+        if 10 * len(x & y) >= 8 * len(x | y)
+    ]
+    assert searched == [len(kinds)]
+
+
 def spread_and_slack(points, clusters):
     """The sum of squared distances to own means, and how much nearer any other mean is."""
     means = np.array([points[clusters == number].mean(axis=0) for number in np.unique(clusters)])
