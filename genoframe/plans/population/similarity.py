@@ -11,31 +11,34 @@ from genoframe.operators.carriers import CarrierMatrix, SampleIndex
 from genoframe.plans.defaults import COHORTS, PANEL
 from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.tables import Tables
+from genoframe.stores.cohort_store import cohort_tables
 
 log = logging.getLogger(__name__)
 
 
 def similarity_dense(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS, store: str | None = None
 ) -> DataFrame:
     """Give every cell of the similarity matrix of matched cohorts, zeros and diagonal included."""
-    strips, samples = _full_matrix(Tables(spark, data_dir), sets)
+    strips, samples = _full_matrix(cohort_tables(spark, data_dir, store), sets)
     return similarity.with_callset_ids(similarity.to_cells(strips, samples), samples)
 
 
-def similarity_sparse(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def similarity_sparse(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Give the non-zero cells of the similarity matrix over all rows, without matching cohorts."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     records = cohorts.carrier_records(tables.variants(*sets))
     matrix = CarrierMatrix.from_lists(records, SampleIndex.of(tables.callsets(*sets)))
     return similarity.nonzero_similarities(matrix)
 
 
 def similarity_row_stats(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS, store: str | None = None
 ) -> DataFrame:
     """Give each sample's diagonal cell and row sum, to see who shares too little or too much."""
-    matrix = _matched(Tables(spark, data_dir), sets)
+    matrix = _matched(cohort_tables(spark, data_dir, store), sets)
     samples = matrix.samples.frame.selectExpr("sample_idx AS i", "callset_id")
     return (
         samples.join(similarity.margins(matrix), "i", "left")
@@ -46,13 +49,18 @@ def similarity_row_stats(
 
 
 def similarity_centered(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (PANEL,), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (PANEL,),
+    store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Give every cell of the double-centred similarity matrix, with the sum of its raw row.
 
     Each matrix row is also written to `output` as one vector in callset_id order.
     """
-    strips, samples = _full_matrix(Tables(spark, data_dir), sets)
+    strips, samples = _full_matrix(cohort_tables(spark, data_dir, store), sets)
     strips = checkpointed(strips)
     summary = similarity.row_statistics(strips, samples).agg(
         F.sum("row_sum").alias("total"), F.count_if(F.col("row_sum") > 0).alias("n_nonzero")
@@ -68,18 +76,22 @@ def similarity_centered(
     return similarity.with_callset_ids(cells, samples)
 
 
-def nearest_samples(spark: SparkSession, data_dir: str, *, n_neighbors: int = 5) -> DataFrame:
+def nearest_samples(
+    spark: SparkSession, data_dir: str, *, n_neighbors: int = 5, store: str | None = None
+) -> DataFrame:
     """Rank each sample's most similar others in any cohort, to reveal relatives and repeats."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     matrix = CarrierMatrix.of_sites(tables.variants(), SampleIndex.of(tables.callsets()))
     return similarity.nearest_neighbors(matrix, n_neighbors).selectExpr(
         "callset_a AS callset_id", "neighbor_rank", "callset_b AS neighbor_id", "shared", "jaccard"
     )
 
 
-def approx_similarity(spark: SparkSession, data_dir: str, *, sketch_size: int = 2048) -> DataFrame:
+def approx_similarity(
+    spark: SparkSession, data_dir: str, *, sketch_size: int = 2048, store: str | None = None
+) -> DataFrame:
     """Estimate the Jaccard index of every two samples from a small sketch of each."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     samples = SampleIndex.of(tables.callsets())
     return sketches.estimated_jaccard(tables.variants(), samples, sketch_size)
 

@@ -27,11 +27,14 @@ from genoframe.plans.defaults import CLINIC, PANEL, STUDY
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.variants import normalize_contigs
+from genoframe.stores.cohort_store import cohort_tables
 
 
-def pcoa_variance_explained(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def pcoa_variance_explained(
+    spark: SparkSession, data_dir: str, *, k: int = 10, store: str | None = None
+) -> DataFrame:
     """Give each cohort's share of variation on its `k` leading axes, to choose how many to use."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     samples = SampleIndex.of(tables.callsets())
     variants = tables.variants().withColumnRenamed("variant_set_id", "part")
     matrix = CarrierMatrix.from_lists(distinct_carriers(variants, "part"), samples)
@@ -40,10 +43,10 @@ def pcoa_variance_explained(spark: SparkSession, data_dir: str, *, k: int = 10)
 
 
 def pcoa_by_contig(
-    spark: SparkSession, data_dir: str, *, cohort: str = PANEL, k: int = 2
+    spark: SparkSession, data_dir: str, *, cohort: str = PANEL, k: int = 2, store: str | None = None
 ) -> DataFrame:
     """Place a cohort by each listed contig alone, to see whether its structure holds throughout."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     samples = SampleIndex.of(tables.callsets(cohort))
     parts = tables["contigs"].selectExpr("contig AS part")
     variants = tables.variants(cohort).withColumnRenamed("contig", "part")
@@ -71,13 +74,14 @@ def pcoa_projection(
     panel: str = PANEL,
     cohort: str = STUDY,
     k: int = 2,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Learn axes on a reference panel alone, save them to `output`, and place a cohort on them.
 
     Only sites of which both have a record are used. The panel's own samples are placed too.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     path = output or new_folder(spark, "axes")
     matrix = CarrierMatrix.of_sites(tables.variants(panel), SampleIndex.of(tables.callsets(panel)))
     SiteAxes.learn(matrix, tables.variants(cohort), k).save(path)
@@ -87,10 +91,10 @@ def pcoa_projection(
 
 
 def pcoa_site_loadings(
-    spark: SparkSession, data_dir: str, *, cohort: str = PANEL, k: int = 2
+    spark: SparkSession, data_dir: str, *, cohort: str = PANEL, k: int = 2, store: str | None = None
 ) -> DataFrame:
     """Give how strongly each carried variant drives a cohort's leading principal coordinates."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     variants = tables.variants(cohort).withColumnRenamed("variant_id", "row_key")
     samples = SampleIndex.of(tables.callsets(cohort))
     matrix = CarrierMatrix.from_presence(carrier_calls(variants, "row_key"), samples)
@@ -109,19 +113,25 @@ def pcoa_outlier_removal(
     n_components: int = 5,
     max_deviations: float = 4.0,
     max_passes: int = 5,
+    store: str | None = None,
 ) -> DataFrame:
     """Repeatedly remove samples that lie far out on a leading axis, and place the rest."""
-    ordination = _ordination(Tables(spark, data_dir), cohort)
+    ordination = _ordination(cohort_tables(spark, data_dir, store), cohort)
     return without_outliers(ordination, n_components, max_deviations, max_passes).select(
         "callset_id", F.col("removed_in").alias("removed_in_round"), *component_columns(2)
     )
 
 
 def population_clusters(
-    spark: SparkSession, data_dir: str, *, cohort: str = PANEL, n_clusters: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohort: str = PANEL,
+    n_clusters: int = 4,
+    store: str | None = None,
 ) -> DataFrame:
     """Discover populations without labels, by clustering samples on two principal coordinates."""
-    axes = _ordination(Tables(spark, data_dir), cohort).axes(2)
+    axes = _ordination(cohort_tables(spark, data_dir, store), cohort).axes(2)
     return cluster_samples(axes.select("callset_id", *component_columns(2)), n_clusters)
 
 
@@ -131,12 +141,13 @@ def population_differentiation(
     *,
     sets: Sequence[str] = (PANEL, STUDY),
     block_width: int = MEGABASE,
+    store: str | None = None,
 ) -> DataFrame:
     """Measure the genetic distance (Fst) between every two reported populations of each cohort.
 
     With its standard error, it tells whether the groups in a coordinate plot really differ.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     return pairwise_fst(tables.variants(*sets), tables.callsets(*sets), block_width)
 
 
@@ -146,6 +157,7 @@ def admixture_proportions(
     *,
     carriers_only: Sequence[str] = (CLINIC,),
     n_clusters: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Estimate the share of each sample's genome that stems from each ancestral population.
 
@@ -153,7 +165,7 @@ def admixture_proportions(
     samples on their principal coordinates. The admixed cohort is included if it was delivered.
     In the sets that list `carriers_only`, a sample without a call matches the reference.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     variants = normalize_contigs(tables.extended("variant_records", "admixed_variants"))
     callsets = tables.extended("callsets", "admixed_callsets")
     if n_clusters is not None:

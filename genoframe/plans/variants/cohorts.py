@@ -13,16 +13,21 @@ from genoframe.operators.frequencies import with_allele_counts
 from genoframe.operators.harmonization import SOURCE_RECORDS, harmonize
 from genoframe.plans.defaults import COHORTS, PANEL, STUDY
 from genoframe.sources.folders import new_folder, written
-from genoframe.sources.tables import Tables
 from genoframe.sources.variants import normalize_contigs
+from genoframe.stores.cohort_store import cohort_tables
 
 
 def cohort_join(
-    spark: SparkSession, data_dir: str, *, left_set: str = PANEL, right_set: str = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    left_set: str = PANEL,
+    right_set: str = STUDY,
+    store: str | None = None,
 ) -> DataFrame:
     """Match every row of one cohort with the other's rows of its site, and pool their calls."""
-    records = cohorts.carrier_records(Tables(spark, data_dir).variants())
-    return cohorts.join_cohorts(records, left_set, right_set).select(
+    variants = cohort_tables(spark, data_dir, store).variants(left_set, right_set)
+    return cohorts.join_cohorts(cohorts.carrier_records(variants), left_set, right_set).select(
         "left_variant_id",
         "right_variant_id",
         "site.contig",
@@ -33,9 +38,11 @@ def cohort_join(
     )
 
 
-def cohort_merge(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS) -> DataFrame:
+def cohort_merge(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = COHORTS, store: str | None = None
+) -> DataFrame:
     """Merge cohorts into one record per site that has as many rows as there are cohorts."""
-    records = cohorts.carrier_records(Tables(spark, data_dir).variants(*sets))
+    records = cohorts.carrier_records(cohort_tables(spark, data_dir, store).variants(*sets))
     return cohorts.merge_cohorts(records, len(sets)).select(
         "site.contig",
         "site.start_pos",
@@ -49,14 +56,19 @@ def cohort_merge(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = CO
 
 
 def cohort_harmonization(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    store: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Split multi-allelic records, merge each cohort's doubled sites, and list the alleles.
 
     `output` gets a table like variant_records, with one record per cohort and alternate allele,
     on which cohorts match without losing or multiplying a variant. Blocks stay as they are.
     """
-    records = Tables(spark, data_dir).of_sets("variant_records", *sets)
+    records = cohort_tables(spark, data_dir, store).of_sets("variant_records", *sets)
     table = written(harmonize(records), output or new_folder(spark, "harmonized"))
     return with_allele_counts(normalize_contigs(table).where(is_variant_by_alternates())).select(
         "variant_set_id",
@@ -74,15 +86,17 @@ def cohort_harmonization(
 
 
 def cohort_site_overlap(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
 ) -> DataFrame:
     """Count the variant sites of each combination of cohorts, to see what matching would lose."""
-    variants = Tables(spark, data_dir).variants(*sets)
+    variants = cohort_tables(spark, data_dir, store).variants(*sets)
     return cohorts.site_memberships(variants.where(is_variant_by_alternates()))
 
 
-def cross_cohort_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_cohort_concordance(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Measure how well genotypes agree for people who were sequenced in two cohorts."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     pairs = concordance.namesakes(tables.callsets())
     return concordance.genotypes_against_genotypes(tables.variants(), pairs)

@@ -16,6 +16,7 @@ from genoframe.operators.linkage import DEFAULT_LINKAGE_RULES, LinkageRules
 from genoframe.plans.defaults import CLINIC, COMMON_FREQUENCY, PANEL
 from genoframe.sources.folders import new_folder, written
 from genoframe.sources.tables import Tables
+from genoframe.stores.cohort_store import cohort_tables
 
 
 def callset_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,10 @@ def callset_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_variation_flags(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
 ) -> DataFrame:
     """List every call of a listed sample, with that sample's index and whether it is a carrier."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     index = SampleIndex.of(tables.callsets()).lookup("callset_id", "sample_idx")
     return (
         site_calls(tables.variants(*sets), "variant_id")
@@ -42,12 +43,12 @@ def call_variation_flags(
     )
 
 
-def variant_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_carriers(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """List the indexes of the samples that carry each record, without and with no-calls.
 
     Records in which no listed sample has anything but reference alleles are left out.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     tests = {"carriers": is_carrier, "nonzero_carriers": is_nonzero}
     lists = tables.variants().select(
         "variant_id",
@@ -69,10 +70,11 @@ def allele_frequency_filter(
     *,
     sets: Sequence[str] = (),
     min_af: float = COMMON_FREQUENCY,
+    store: str | None = None,
 ) -> DataFrame:
     """Keep the records whose first AF annotation reaches `min_af`; unusable annotations fail."""
     return (
-        Tables(spark, data_dir)
+        cohort_tables(spark, data_dir, store)
         .variants(*sets)
         .where(frequency_at_least(min_af))
         .withColumn("af", annotated_frequency())
@@ -81,22 +83,25 @@ def allele_frequency_filter(
 
 
 def allele_frequency_refresh(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Recompute allele frequencies from each distinct record's own calls.
 
     The records are written to `output` as delivered but for their AF annotation, and each
     alternate's frequency is reported from there.
     """
-    records = Tables(spark, data_dir)["variant_records"].where(is_numbered_contig("reference_name"))
+    tables = cohort_tables(spark, data_dir, store)
+    records = tables["variant_records"].where(is_numbered_contig("reference_name"))
     refreshed = frequencies.refresh_annotation(without_copies(records, "variant_id"))
     stored = written(refreshed, output or new_folder(spark, "refreshed-records"))
     return frequencies.alternate_frequencies(stored)
 
 
-def population_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_allele_frequencies(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Give each variant's frequency in every reported population, and in the others together."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     return frequencies.population_frequencies(tables.variants(), tables.callsets())
 
 
@@ -106,9 +111,10 @@ def linked_variant_pairs(
     *,
     cohort: str = PANEL,
     rules: LinkageRules = DEFAULT_LINKAGE_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find nearby biallelic variants so correlated that they count twice in sample similarity."""
-    variants = linkage.biallelic(Tables(spark, data_dir).variants(cohort))
+    variants = linkage.biallelic(cohort_tables(spark, data_dir, store).variants(cohort))
     return linkage.linked_pairs(variants, rules).selectExpr(
         "variant_a", "variant_b", "pos_b - pos_a AS distance", "n_samples", "r2"
     )
@@ -120,20 +126,24 @@ def linkage_pruning(
     *,
     cohort: str = PANEL,
     rules: LinkageRules = DEFAULT_LINKAGE_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Thin a cohort's biallelic variants to a set without strongly correlated neighbours."""
-    return linkage.prune(linkage.biallelic(Tables(spark, data_dir).variants(cohort)), rules)
+    variants = linkage.biallelic(cohort_tables(spark, data_dir, store).variants(cohort))
+    return linkage.prune(variants, rules)
 
 
-def sample_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_call_stats(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count each sample's genotypes by kind, to spot poor samples before a population analysis."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     return call_quality.genotype_counts(tables.variants(), tables.callsets())
 
 
-def reference_block_fill(spark: SparkSession, data_dir: str, *, cohort: str = CLINIC) -> DataFrame:
+def reference_block_fill(
+    spark: SparkSession, data_dir: str, *, cohort: str = CLINIC, store: str | None = None
+) -> DataFrame:
     """Complete a carriers-only cohort's genotypes, telling reference matches from missing data."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     return panels.fill_from_blocks(tables.variants(cohort), tables.callsets(cohort))
 
 

@@ -18,13 +18,13 @@ from genoframe.functions.genotypes import call_count
 from genoframe.functions.variants import is_variant_by_alternates, is_variant_by_reference
 from genoframe.operators import panels
 from genoframe.operators.groups import attach, for_each
-from genoframe.operators.intervals import cut_at_bins
+from genoframe.operators.intervals import as_ranges, cut_at_bins
 from genoframe.operators.regions import Region, RegionLists, records_overlapping
 from genoframe.plans.defaults import BRCA1, KLOTHO_SNP
 from genoframe.sources.folders import new_folder
 from genoframe.sources.tables import Tables
 from genoframe.sources.variants import normalize_contigs, to_delivered_shape, write_json_lines
-from genoframe.stores.cohort_store import Cohorts, open_cohorts
+from genoframe.stores.cohort_store import Cohorts, cohort_tables, open_cohorts
 
 
 def snp_report(
@@ -90,12 +90,12 @@ def variant_sites(
     )
 
 
-def snp_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def snp_panel_report(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count each cohort's variants, blocks and carriers over every locus of the SNP panel."""
     tables = Tables(spark, data_dir)
-    loci = tables["snp_loci"]
-    counts = panels.counts_at_loci(tables.variants(), loci)
-    wanted = for_each(loci, tables.cohorts(), "variant_set_id")
+    cohorts, loci = open_cohorts(tables, store=store), tables["snp_loci"]
+    counts = panels.counts_at_loci(_near_panel(cohorts, as_ranges(loci), reaching=True), loci)
+    wanted = for_each(loci, _sets_with_samples(cohorts), "variant_set_id")
     return (
         attach(wanted, counts, ["contig", "pos", "variant_set_id"], "left")
         .select("locus_id", "variant_set_id", "n_variants", "n_blocks", "n_carriers")
@@ -103,13 +103,13 @@ def snp_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gene_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_panel_report(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count each cohort's variants, N blocks and distinct variant sites in every gene."""
     tables = Tables(spark, data_dir)
-    genes = tables["gene_regions"]
-    counts = panels.counts_in_genes(tables.variants(), genes)
+    cohorts, genes = open_cohorts(tables, store=store), tables["gene_regions"]
+    counts = panels.counts_in_genes(_near_panel(cohorts, genes), genes)
     return (
-        for_each(genes.select("gene_id"), tables.cohorts(), "variant_set_id")
+        for_each(genes.select("gene_id"), _sets_with_samples(cohorts), "variant_set_id")
         .join(counts, ["gene_id", "variant_set_id"], "left")
         .fillna(0)
     )
@@ -138,12 +138,15 @@ def multi_set_scan(
     )
 
 
-def variants_overlap_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def variants_overlap_scan(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Find the distinct records that overlap each scan region, even if they start before it."""
     tables = Tables(spark, data_dir)
-    overlaps = records_overlapping(tables["variant_records"], tables["scan_regions"])
+    regions = tables["scan_regions"]
+    records = open_cohorts(tables, store=store).records(regions, reaching=True)
     return (
-        normalize_contigs(overlaps)
+        normalize_contigs(records_overlapping(records, regions))
         .select(
             "region_id",
             "variant_id",
@@ -156,12 +159,17 @@ def variants_overlap_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variants_genome_scan(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), bin_width: int = MEGABASE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    bin_width: int = MEGABASE,
+    store: str | None = None,
 ) -> DataFrame:
     """Give each cohort's variant density per bin, under both definitions of a variant."""
     by_alternates, by_reference = is_variant_by_alternates(), is_variant_by_reference()
     return (
-        Tables(spark, data_dir)
+        cohort_tables(spark, data_dir, store)
         .variants(*sets)
         .groupBy("variant_set_id", "contig", bin_of("start_pos", bin_width).alias("bin"))
         .agg(
@@ -190,9 +198,7 @@ def scan_stats(
     cohorts = open_cohorts(tables, store=store)
     scan = cohorts.scan(tables["scan_regions"])
     return (
-        cohorts.callsets()
-        .select("variant_set_id")
-        .distinct()
+        _sets_with_samples(cohorts)
         .join(scan.requested(bin_width), "variant_set_id", "left")
         .join(scan.distinct_bases(), "variant_set_id", "left")
         .join(scan.delivered(), "variant_set_id", "left")
@@ -200,6 +206,15 @@ def scan_stats(
     )
 
 
+def _near_panel(cohorts: Cohorts, ranges: DataFrame, reaching: bool = False) -> DataFrame:
+    request = ranges.selectExpr("contig AS reference_name", "start_pos", "end_pos")
+    return normalize_contigs(cohorts.records(request, reaching))
+
+
+def _sets_with_samples(cohorts: Cohorts) -> DataFrame:
+    return cohorts.callsets().select("variant_set_id").distinct()
+
+
 def _for_every_set(cohorts: Cohorts, report: DataFrame) -> DataFrame:
     sets = cohorts.accounts().select("variant_set_id")
     return sets.join(report, "variant_set_id", "left").fillna(0)

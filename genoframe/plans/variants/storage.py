@@ -63,7 +63,7 @@ def cohort_store(
     """Save cohorts with their samples, by set, contig and bin, and list the bins of that store.
 
     The records are the delivered ones, or those that `variants_ingest` saved at `source`. Repeated
-    rows stay repeated. The region reports and coordinate jobs take `output` as their `store`.
+    rows stay repeated. The variant and population jobs take `output` as their `store`.
     """
     cohorts = open_cohorts(Tables(spark, data_dir), sets, source)
     store = cohorts.save_store(output or new_folder(spark, "cohort-store"), bin_width)

@@ -27,6 +27,7 @@ from genoframe.plans.defaults import PANEL, STUDY
 from genoframe.session import run_together
 from genoframe.sources.folders import checkpointed, new_folder, stored, written
 from genoframe.sources.tables import Tables
+from genoframe.stores.cohort_store import cohort_tables
 
 
 def read_genotyping(
@@ -55,6 +56,7 @@ def cohort_quality_control(
     *,
     sets: Sequence[str] = (PANEL, STUDY),
     rules: ScreeningRules = DEFAULT_SCREENING_RULES,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Remove poorly called samples, then unreliable variants, and give each variant's status.
@@ -62,7 +64,7 @@ def cohort_quality_control(
     Distinct records with alternates are screened. What fails is written, with its reason, to the
     tables removed_callsets and removed_records beside what stays.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     records = tables.of_sets("variant_records", *sets)
     records = records.where(is_numbered_contig("reference_name") & is_variant_by_alternates())
     records = stored(without_copies(records, "variant_id"), "records")
@@ -89,13 +91,14 @@ def cohort_association(
     panel: str = PANEL,
     cohort: str = STUDY,
     k: int = 2,
+    store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Test each shared variant for a difference between a cohort and a panel, beyond ancestry.
 
     Ancestry is their `k` leading principal coordinates. The result is also written to `output`.
     """
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, store)
     tests = associations(tables.variants(panel, cohort), tables.callsets(panel, cohort), cohort, k)
     listing = tests.select(
         *(f"site.{name}" for name in ("contig", "start_pos", "end_pos", "reference_bases")),

@@ -56,10 +56,6 @@ class Tables:
         """The samples of the variant records."""
         return self.of_sets("callsets", *sets)
 
-    def cohorts(self) -> DataFrame:
-        """Each variant_set_id that has samples."""
-        return self["callsets"].select("variant_set_id").distinct()
-
     def tumor_normal_pairs(self) -> DataFrame:
         """Each tumor_set_id with the normal_set_id of its matched normal."""
         return (

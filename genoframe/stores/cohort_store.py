@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, is_numbered_contig, normalized_contig
@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 _SAVED_VARIANTS = f"{STORED_VARIANTS}, delivered_contig string"
 _ACCOUNTS = "variant_set_id string, n_read bigint, n_dropped bigint"
 _HIDDEN_CATALOG, _SET_MARK = "_cohorts", "set-"
+_SAVED_TABLES = ("variant_records", "callsets")
 
 
 def open_cohorts(
@@ -52,6 +53,11 @@ def open_cohorts(
     return SavedCohorts.open(tables, sets, store or snapshot) if store or snapshot else delivered
 
 
+def cohort_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> Tables:
+    """The tables of a genome-wide job: all as delivered, or with the cohorts saved at `store`."""
+    return SavedTables(spark, data_dir, store) if store else Tables(spark, data_dir)
+
+
 @dataclass(frozen=True)
 class Cohorts:
     """The records and samples of some delivered `sets`, or of all if none is named."""
@@ -59,8 +65,8 @@ class Cohorts:
     tables: Tables
     sets: tuple[str, ...]
 
-    def records(self, request: Request | None = None) -> DataFrame:
-        """The rows, misfits included, from which a job selects those that start in its request."""
+    def records(self, request: Request | None = None, reaching: bool = False) -> DataFrame:
+        """At least the rows, misfits included, that start in a request or are `reaching` it."""
         return self._chosen(self.tables["variant_records"])
 
     def scan(self, regions: RegionLists | DataFrame | None = None) -> VariantScan:
@@ -186,5 +192,32 @@ class SavedCohorts(Cohorts):
         return self._chosen(reader.parquet((self.catalog / name).path))
 
 
+@dataclass(frozen=True)
+class SavedTables(Tables):
+    """Delivered tables, with the cohorts at `store` in place of variant_records and callsets.
+
+    Those two need not exist. Asking for a set that was left out of the store is an error.
+    """
+
+    store: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.of_sets(name) if name in _SAVED_TABLES else super().__getitem__(name)
+
+    def of_sets(self, name: str, *sets: str) -> DataFrame:
+        if name not in _SAVED_TABLES:
+            return super().of_sets(name, *sets)
+        saved = self._open(sets)
+        return saved.callsets() if name == "callsets" else saved.records()
+
+    def variants(self, *sets: str) -> DataFrame:
+        """The saved rows as they are, so that a filter on set or contig skips a store's folders."""
+        columns = ["contig" if name == "reference_name" else name for name in RECORD_COLUMNS]
+        return self._open(sets).variants().select(columns)
+
+    def _open(self, sets: Sequence[str]) -> SavedCohorts:
+        return SavedCohorts.open(Tables(self.spark, self.folder), sets, self.store)
+
+
 def _binned(home: Folder) -> BinnedTable:
     return BinnedTable(home, "variants", _SAVED_VARIANTS, "variant_set_id", "start_pos")

@@ -1,25 +1,42 @@
 """Jobs give the same rows and reports from saved cohorts, without any delivered variant table."""
 
 import logging
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from genoframe.operators.regions import Region
 from genoframe.plans.catalog import all_plans
 from genoframe.plans.population import pcoa
 from genoframe.plans.variants import search, storage
 from genoframe.sources.tables import Tables
-from tests.support.compare import assert_matches_sql, executed_plan, tuples
+from genoframe.stores.cohort_store import open_cohorts
+from tests.support.compare import assert_matches_sql, assert_same_rows, executed_plan, tuples
 from tests.support.rows import read, record
 
+PANEL_JOBS = ["snp_panel_report", "gene_panel_report", "variants_overlap_scan"]
+JOBS_WITH_SQL = """
+    variants_genome_scan call_variation_flags variant_carriers allele_frequency_filter
+    allele_frequency_refresh population_allele_frequencies linked_variant_pairs sample_call_stats
+    reference_block_fill cohort_join cohort_merge cohort_harmonization cohort_site_overlap
+    cross_cohort_concordance cohort_quality_control similarity_dense similarity_sparse
+    similarity_row_stats similarity_centered nearest_samples population_differentiation
+""".split()
+OTHER_JOBS = """
+    linkage_pruning approx_similarity pcoa_variance_explained pcoa_by_contig pcoa_projection
+    pcoa_site_loadings pcoa_outlier_removal population_clusters cohort_association
+""".split()
+
 
 @pytest.fixture(scope="module")
 def saved(spark, awkward, tmp_path_factory):
-    """Just the scan regions, an `ingested` table, and a `store` that was made from that alone."""
+    """Just the lists of ranges, an `ingested` table, and a `store` made from that alone."""
     folder = str(tmp_path_factory.mktemp("saved"))
-    shutil.copy(f"{awkward}/scan_regions.parquet", folder)
+    for name in ("scan_regions", "gene_regions", "snp_loci", "contigs"):
+        shutil.copy(f"{awkward}/{name}.parquet", folder)
     ingested = f"{folder}/ingested"
     storage.variants_ingest(spark, awkward, output=ingested)
     bins = storage.cohort_store(spark, folder, source=ingested, output=f"{folder}/store")
@@ -47,6 +64,56 @@ def test_searches_give_the_same_rows(spark, awkward, saved, layout, name):
     assert_matches_sql(all_plans()[name](spark, saved, store=f"{saved}/{layout}"), name, awkward)
 
 
+@pytest.mark.parametrize("name", PANEL_JOBS + JOBS_WITH_SQL)
+def test_jobs_on_a_store_match_their_sql_on_the_source(spark, awkward, saved, name):
+    assert_matches_sql(all_plans()[name](spark, saved, store=f"{saved}/store"), name, awkward)
+
+
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_give_the_same_rows_from_the_ingested_table(spark, awkward, saved, name):
+    def rounded(rows):
+        doubles = [column for column, kind in rows.dtypes if kind == "double"]
+        return rows.withColumns({column: F.round(column, 7) for column in doubles}).toArrow()
+
+    job = all_plans()[name]
+    expected = rounded(job(spark, awkward))
+    assert_same_rows(rounded(job(spark, saved, store=f"{saved}/ingested")), expected)
+
+
+def test_a_job_refuses_a_snapshot_that_lacks_one_of_its_sets(spark, awkward, tmp_path):
+    open_cohorts(Tables(spark, awkward), ["study"], snapshot=str(tmp_path))
+    for name in ("cohort_join", "similarity_dense", "pcoa_projection"):
+        with pytest.raises(ValueError, match="lacks.*atlas"):
+            all_plans()[name](spark, awkward, store=str(tmp_path))
+
+
+def test_panels_open_only_the_bins_whose_records_can_reach_them(spark, tables_of, tmp_path):
+    starts = {"block": 5, "before": 150, "inside": 305, "after": 450}
+    records = [
+        record(name, start, {"a": [1]}, end_pos=320 if name == "block" else start + 1)
+        for name, start in starts.items()
+    ]
+    source = tables_of(
+        variant_records=records,
+        callsets=[("a", None, "atlas")],
+        snp_loci=[(1, "1", 305), (2, "X", 305)],
+        gene_regions=[(1, "g", "1", 300, 310)],
+        scan_regions=[(1, "atlas", "1", 300, 310)],
+    )
+    open_cohorts(Tables(spark, source)).save_store(str(tmp_path), bin_width=100)
+    for name, bins in zip(PANEL_JOBS, (["0", "3"], ["3"], ["0", "3"])):
+        result = all_plans()[name](spark, source, store=str(tmp_path))
+        assert sorted(re.findall(r"/bin=(\d+)/", " ".join(result.inputFiles()))) == bins
+        assert_matches_sql(result, name, source)
+
+
+def test_a_cohort_job_skips_other_sets_and_unused_call_fields(spark, saved, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    plan = executed_plan(all_plans()["cohort_merge"](spark, saved, store=f"{saved}/store"))
+    assert re.search(r"PartitionFilters: \[[^\]]*variant_set_id", plan)
+    assert "genotype_likelihood" not in plan
+
+
 @pytest.mark.parametrize("job", [pcoa.population_pcoa, pcoa.gene_pcoa])
 def test_coordinates_and_reports_are_the_same_from_a_store(spark, awkward, saved, reported, job):
     assert reported(job, spark, saved, store=f"{saved}/store") == reported(job, spark, awkward)
