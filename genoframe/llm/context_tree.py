@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import flatten_bytes
 from genoframe.llm.lookups import Lookup, add_up, count_keys
-from genoframe.llm.texts import ranges, whole_groups
+from genoframe.llm.texts import PIECE_BYTES, ranges, whole_groups
 from genoframe.operators.groups import sized_for_join
 from genoframe.sources.folders import stored
 
@@ -61,9 +61,9 @@ def fit_context_tree(
     """
     if not 1 <= depth <= 5:
         raise ValueError("depth must be between 1 and 5 bytes")
-    grams_of = partial(_grams, depth=depth)
+    grams_of, of_long = partial(_grams, depth=depth), partial(_grams_of_long, depth=depth)
     among = F.lit(True) if learn_from is None else learn_from
-    grams = stored(count_keys(documents, grams_of, "long", among), "gram-counts")
+    grams = stored(count_keys(documents, grams_of, "long", among, of_long), "gram-counts")
     grams, deepest = _in_subtrees(grams, depth)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,7 @@ def fit_context_tree(
     tops = stored(_gathered(grams).mapInArrow(weigh, _NODES), "subtree-tops")
     both = grams.unionByName(_ancestors(tops, deepest), allowMissingColumns=True)
     prices = _gathered(both).mapInArrow(price, "key long, uses long, bits double")
-    return Lookup(grams_of, stored(prices, "code-lengths"), "n_bytes")
+    return Lookup(grams_of, stored(prices, "code-lengths"), "n_bytes", of_long)
 
 
 def _in_subtrees(grams: DataFrame, depth: int) -> tuple[DataFrame, int]:
@@ -219,6 +219,15 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array((numbers & _mask(depth))[is_gram]), offsets + rows
 
 
+def _grams_of_long(text: pa.Array, depth: int) -> Iterator[pa.Array]:
+    """The `_grams` of a lone text, from stretches that each begin with the context they need."""
+    codes, _ = flatten_bytes(text)
+    for first in range(0, len(codes) + 1, PIECE_BYTES):
+        n_before = min(first, depth)
+        stretch = pa.array([codes[first - n_before : first + PIECE_BYTES].tobytes()])
+        yield _grams(stretch, depth)[0][n_before : n_before + PIECE_BYTES]
+
+
 def _decisions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each of a byte's eight bits, every gram's deepest node and the bit decided there."""
     for shift in range(8):

@@ -29,7 +29,10 @@ from genoframe.operators import groups
 from genoframe.operators.groups import attach, shuffled, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_WORD, _GAP = r"[\p{L}\p{M}\p{N}]+", r"[^\p{L}\p{M}\p{N}]+"
+
+# A longer text is split into words in overlapping parts of about this many characters.
+PART_CHARS = 1 << 20
 
 # Signatures are long enough for a contained item to be hit this often, which one phrase won't do.
 _SURE_HITS = 3
@@ -78,7 +81,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, width: int, threshold:
     spelled = items.select(F.explode("shingles").alias("shingle"))
     weight = spelled.agg(F.sum(F.ceil(F.octet_length("shingle") / _ROW_BYTES))).first()[0] or 0
     present = (
-        suspects.select("row", _words())
+        _worded_parts(suspects, max(widths))
         .select("row", F.explode(_all_shingles(widths, _spelled)).alias("shingle"))
         .join(sized_for_join(spelled.distinct(), weight), "shingle", "left_semi")
         .distinct()
@@ -149,9 +152,12 @@ def _candidates(
 ) -> DataFrame:
     """The rows and items whose signature misses no more hashes than the item may lack shingles."""
     nothing = F.lit(None).cast("long")
-    reachable = (F.when(F.size("words") >= row.least_size, row.ceiling) for row in partitions)
+    reachable = (
+        F.when(F.col("is_cut") | (F.size("words") >= row.least_size), row.ceiling)
+        for row in partitions
+    )
     sketches = (
-        texts.select("row", _words())
+        _worded_parts(texts, max(widths))
         .withColumn("ceiling", F.greatest(nothing, nothing, *reachable))
         .select("row", "ceiling", F.explode(_all_shingles(widths, F.xxhash64)).alias("hash"))
         .where("hash <= ceiling")
@@ -179,6 +185,18 @@ def _sieved(sketches: DataFrame, index: DataFrame) -> DataFrame:
     return sketches.join(F.broadcast(sieve), is_set, "left_semi")
 
 
+def _worded_parts(texts: DataFrame, width: int) -> DataFrame:
+    """Each row's `words`. A text that `is_cut` has several lists, and each shingle lies in one."""
+    # A part ends at white space, where neither a word nor its lower case depends on what follows.
+    own = rf".{{1,{PART_CHARS}}}+\S*+"
+    overlapping = rf"(?s)(?=({own}(?:{_GAP}+{_WORD}+){{0,{width - 1}}}+\S*+)){own}"
+    is_cut = F.octet_length("text") > PART_CHARS
+    parts = F.when(is_cut, F.regexp_extract_all("text", F.lit(overlapping), 1))
+    part = F.explode(parts.otherwise(F.array("text"))).alias("text")
+    marked = texts.withColumn("is_cut", is_cut)
+    return marked.select("row", "is_cut", part).select("row", "is_cut", _words())
+
+
 def _words() -> Column:
     lowered = F.lower(F.coalesce("text", F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")

@@ -6,12 +6,16 @@ were replaced one at a time. Passes go on until no pair occurs often enough to p
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 # A rule costs three stored numbers, so a pair must occur this often to save anything.
 MIN_OCCURRENCES = 4
 
+# A shard with more ids, which takes a very long document, is compressed and expanded in blocks.
+BLOCK_IDS = 1 << 22
+
 # An odd 64-bit number, whose multiples put equally frequent pairs in a haphazard order.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,8 +34,19 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> "Grammar":
-        """The grammar whose expansion is `ids`."""
+        """The grammar whose expansion is `ids`. Each block of them gets rules of its own."""
         n_terminals = int(ids.max(initial=0)) + 1
+        blocks, n_rules = [], 0
+        for block in np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS)):
+            own = cls._of_block(block, n_terminals)
+            for symbols in (own.rules, own.sequence):
+                symbols += (symbols >= n_terminals) * np.int32(n_rules)
+            blocks.append((own.rules, own.lengths, own.sequence))
+            n_rules += len(own.rules)
+        return cls(n_terminals, *map(np.concatenate, zip(*blocks)))
+
+    @classmethod
+    def _of_block(cls, ids: np.ndarray, n_terminals: int) -> "Grammar":
         sequence = ids.astype(np.int32)
         rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(n_terminals, np.int32)
         origins, settled = np.arange(len(ids), dtype=np.int32), np.full(len(ids), -1, np.int32)
@@ -67,14 +82,16 @@ class Grammar:
         if end <= start:
             return np.zeros(0, np.int32)
         first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
-        places = offsets[first:last] - offsets[first]
         ids = np.zeros(offsets[last] - offsets[first], np.int32)
-        ids[places] = self.sequence[first:last]
-        while len(places := places[ids[places] >= self.n_terminals]):
-            left, right = self.rules.take(ids[places] - self.n_terminals, axis=0).T
-            seconds = places + lengths[left]
-            ids[places], ids[seconds] = left, right
-            places = np.r_[places, seconds]
+        cuts = np.searchsorted(offsets, range(offsets[first], offsets[last], BLOCK_IDS))
+        for low, high in pairwise([*cuts, last]):
+            places = offsets[low:high] - offsets[first]
+            ids[places] = self.sequence[low:high]
+            while len(places := places[ids[places] >= self.n_terminals]):
+                left, right = self.rules.take(ids[places] - self.n_terminals, axis=0).T
+                seconds = places + lengths[left]
+                ids[places], ids[seconds] = left, right
+                places = np.r_[places, seconds]
         return ids[start - offsets[first] : end - offsets[first]]
 
 

@@ -4,7 +4,7 @@ A table of keys grows with the corpus. Only its most used keys, a bounded number
 the others reach the texts through a join, in which no key is hot any more.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import to_lists
 from genoframe.llm.frames import whole_text
-from genoframe.llm.texts import pieces, places_among, release_memory, segment_sums
+from genoframe.llm.texts import long_apart, places_among, release_memory, segment_sums
 from genoframe.operators.groups import shuffled
 from genoframe.sources.folders import stored
 
 # The keys of some texts in order, and the offsets that delimit each text's.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
+# The same keys of one very long text, a run of them at a time.
+KeysOfLong = Callable[[pa.Array], Iterable[pa.Array]]
+
 # The most bytes of keys and values that are broadcast for one table.
 HEAD_BYTES = 16 << 20
 
@@ -41,6 +44,7 @@ class Lookup:
     keys_of: KeysOf
     table: DataFrame
     counter: str
+    of_long: KeysOfLong | None = None
 
     @property
     def values(self) -> list[str]:
@@ -53,12 +57,17 @@ class Lookup:
         return f"missed_{self.counter}"
 
 
-def count_keys(documents: DataFrame, keys_of: KeysOf, key_type: str, among: Column) -> DataFrame:
+def count_keys(
+    documents: DataFrame,
+    keys_of: KeysOf,
+    key_type: str,
+    among: Column,
+    of_long: KeysOfLong | None = None,
+) -> DataFrame:
     """Each `key` with its `uses` in all texts, and its count `n` in those where `among` holds."""
     texts = documents.select(whole_text().alias("text"), among.eqNullSafe(True).alias("among"))
-    partial = texts.mapInArrow(
-        lambda batches: _merged(_counted(batches, keys_of)), f"key {key_type}, uses long, n long"
-    )
+    schema = f"key {key_type}, uses long, n long"
+    partial = texts.mapInArrow(lambda rows: _merged(_counted(rows, keys_of, of_long)), schema)
     return partial.groupBy("key").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n"))
 
 
@@ -83,17 +92,28 @@ def add_up(documents: DataFrame, *lookups: Lookup) -> DataFrame:
     return result.drop("row")
 
 
-def _counted(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
+def _runs_of_keys(
+    texts: pa.Array, is_long: bool, keys_of: KeysOf, of_long: KeysOfLong | None
+) -> Iterable[tuple[pa.Array, np.ndarray]]:
+    """The keys and offsets of a piece at once, or those of a very long text in several runs."""
+    if is_long and of_long:
+        return ((keys, np.array([0, len(keys)])) for keys in of_long(texts))
+    return [keys_of(texts)]
+
+
+def _counted(
+    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, of_long: KeysOfLong | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_among = batch["among"].to_numpy(zero_copy_only=False)
-        for piece in pieces(batch["text"], _PIECE_BYTES):
-            keys, offsets = keys_of(batch["text"][piece])
-            numbered = keys.dictionary_encode()
-            numbers = numbered.indices.to_numpy()
-            uses = np.bincount(numbers)
-            counted = numbers[np.repeat(is_among[piece], np.diff(offsets))]
-            n = np.bincount(counted, minlength=len(uses))
-            yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
+        for piece, is_long in long_apart(batch["text"], _PIECE_BYTES):
+            for keys, offsets in _runs_of_keys(batch["text"][piece], is_long, keys_of, of_long):
+                numbered = keys.dictionary_encode()
+                numbers = numbered.indices.to_numpy()
+                uses = np.bincount(numbers)
+                counted = numbers[np.repeat(is_among[piece], np.diff(offsets))]
+                n = np.bincount(counted, minlength=len(uses))
+                yield pa.record_batch({"key": numbered.dictionary, "uses": uses, "n": n})
         release_memory()
 
 
@@ -123,21 +143,23 @@ def _from_heads(lookups: Sequence[Lookup]) -> Column:
     One function serves all lookups, because each would otherwise need a Python worker of its own.
     """
     heads = lookups[0].table.sparkSession.sparkContext.broadcast(list(map(_head, lookups)))
-    finders, types = [lookup.keys_of for lookup in lookups], {}
+    finders, types = [(lookup.keys_of, lookup.of_long) for lookup in lookups], {}
     for lookup in lookups:
         key_type = lookup.table.schema["key"].dataType.simpleString()
         types |= dict.fromkeys(lookup.values, "double")
         types |= {lookup.counter: "long", lookup.missed: f"array<{key_type}>"}
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        adders = [_adder(keys_of, head) for keys_of, head in zip(finders, heads.value)]
+        adders = list(map(_adder, heads.value))
 
-        def of_piece(texts: pa.Array) -> pa.Array:
-            fields = [field for add in adders for field in add(texts)]
+        def of_piece(texts: pa.Array, is_long: bool) -> pa.Array:
+            runs = (_runs_of_keys(texts, is_long, *finder) for finder in finders)
+            fields = [field for add, own in zip(adders, runs) for field in add(own)]
             return pa.StructArray.from_arrays(fields, list(types))
 
         for texts in batches:
-            yield pa.concat_arrays([of_piece(texts[at]) for at in pieces(texts, _PIECE_BYTES)])
+            pieces = long_apart(texts, _PIECE_BYTES)
+            yield pa.concat_arrays([of_piece(texts[piece], is_long) for piece, is_long in pieces])
             release_memory()
 
     return F.arrow_udf(look_up, ", ".join(map(" ".join, types.items())))(whole_text())
@@ -154,23 +176,25 @@ def _head(lookup: Lookup) -> pa.Table:
     return lookup.table.where(level.isin(chosen)).drop("uses").toArrow().combine_chunks()
 
 
-def _adder(keys_of: KeysOf, head: pa.Table) -> Callable[[pa.Array], list]:
-    """The function that gives one lookup's fields for some texts."""
+def _adder(head: pa.Table) -> Callable[[Iterable[tuple[pa.Array, np.ndarray]]], list]:
+    """The function that gives one lookup's fields for the `_runs_of_keys` of some texts."""
     known = head["key"].combine_chunks()
     index = pd.Index(known.to_numpy()) if pa.types.is_integer(known.type) else None
     # A key that is not found has place -1, which is this last value of 0.
     columns = [np.r_[column.to_numpy(), 0.0] for column in head.drop_columns("key").columns]
 
-    def add(texts: pa.Array) -> list:
-        keys, offsets = keys_of(texts)
+    def of_run(keys: pa.Array, offsets: np.ndarray) -> list:
         if index is None:
             numbered = keys.dictionary_encode()
             places = places_among(numbered.dictionary, known)[numbered.indices.to_numpy()]
         else:
             places = index.get_indexer(keys.to_numpy())
         absent = np.flatnonzero(places < 0)
-        missed = to_lists(keys.take(absent), np.searchsorted(absent, offsets))
         sums = [segment_sums(column[places], offsets) for column in columns]
-        return [*sums, np.diff(offsets), missed]
+        return [*sums, np.diff(offsets), keys.take(absent), np.searchsorted(absent, offsets)]
+
+    def add(runs: Iterable[tuple[pa.Array, np.ndarray]]) -> list:
+        *amounts, missed, missed_offsets = zip(*(of_run(*run) for run in runs))
+        return [*map(sum, amounts), to_lists(pa.concat_arrays(missed), sum(missed_offsets))]
 
     return add

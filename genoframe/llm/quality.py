@@ -7,16 +7,17 @@ line between good and bad is drawn at a quantile of the strengths of the whole c
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import lists_to_matrix, matrix_to_lists
 from genoframe.llm.frames import known_labels, seeded_draw
-from genoframe.llm.text_statistics import NAMES, text_statistics
+from genoframe.llm.text_statistics import NAMES, long_text_statistics, text_statistics
 from genoframe.llm.texts import map_texts
 from genoframe.operators.groups import number_rows, sized_for_join
 from genoframe.sources.folders import stored
@@ -55,7 +56,7 @@ class QualityRanker:
         named = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
         described = (
             documents.join(sized_for_join(named, 2 * max_pairs), "doc_id", "left_semi")
-            .select("doc_id", map_texts(_statistic_lists, "array<double>").alias("statistics"))
+            .select("doc_id", _of_statistics(matrix_to_lists, "array<double>").alias("statistics"))
             .groupBy("doc_id")
             .agg(F.min("statistics").alias("statistics"))
             .toArrow()
@@ -75,11 +76,10 @@ class QualityRanker:
     def strengths(self, documents: DataFrame) -> DataFrame:
         """Each row's doc_id and `strength`."""
 
-        def weigh(texts: pa.Array) -> pa.Array:
-            features = _features(text_statistics(texts), self.corners)
-            return pa.array((features * self.weights).sum(axis=1))
+        def weigh(statistics: np.ndarray) -> pa.Array:
+            return pa.array((_features(statistics, self.corners) * self.weights).sum(axis=1))
 
-        return documents.select("doc_id", map_texts(weigh, "double").alias("strength"))
+        return documents.select("doc_id", _of_statistics(weigh, "double").alias("strength"))
 
 
 def classify_quality(
@@ -148,8 +148,12 @@ def _labelled_quantile(strengths: DataFrame, known: DataFrame) -> float:
     return strengths.agg(F.avg(is_below.cast("int"))).first()[0]
 
 
-def _statistic_lists(texts: pa.Array) -> pa.Array:
-    return matrix_to_lists(text_statistics(texts))
+def _of_statistics(finish: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
+    return map_texts(
+        lambda texts: finish(text_statistics(texts)),
+        result_type,
+        of_long=lambda text: finish(long_text_statistics(text)),
+    )
 
 
 def _features(statistics: np.ndarray, corners: np.ndarray) -> np.ndarray:

@@ -29,7 +29,15 @@ from genoframe.functions.arrow import to_lists
 from genoframe.llm.frames import row_key, whole_text
 from genoframe.llm.identifiers import find_identifiers
 from genoframe.llm.lookups import count_keys
-from genoframe.llm.texts import Terms, map_texts, pieces, ranges, term_hashes
+from genoframe.llm.texts import (
+    Terms,
+    map_texts,
+    pieces,
+    placed_terms,
+    ranges,
+    term_hashes,
+    text_origins,
+)
 from genoframe.operators.groups import attach, sized_for_join, without_copies
 from genoframe.sources.folders import stored
 
@@ -171,19 +179,18 @@ def _near_entities(texts: DataFrame, window: int, protected: np.ndarray) -> Data
 
 
 def _pairs_in(batch: pa.RecordBatch, window: int, protected: np.ndarray) -> pa.RecordBatch:
-    terms = Terms.of(batch["text"])
-    hashes = terms.hashes()
+    (terms, offsets), origins = placed_terms(batch["text"]), text_origins(batch["text"])
+    hashes, term_starts, term_ends = terms.T
     found = [
-        (xxhash.xxh64_intdigest(match[0].lower().encode()) >> 1, *match.span() + terms.origins[row])
+        (xxhash.xxh64_intdigest(match[0].lower().encode()) >> 1, *match.span() + origins[row])
         for row, _, match in find_identifiers(batch["text"])
     ]
-    named = np.column_stack([hashes, terms.starts, terms.ends])[np.isin(hashes, protected)]
-    mentions = np.r_[np.array(found, np.int64).reshape(-1, 3), named]
+    mentions = np.r_[np.array(found, np.int64).reshape(-1, 3), terms[np.isin(hashes, protected)]]
     entities, starts, ends = mentions[np.lexsort(mentions.T[::-1])].T
 
-    rows = np.searchsorted(terms.origins, starts, "right") - 1
-    firsts = np.maximum(np.searchsorted(terms.ends, starts, "right") - window, terms.offsets[rows])
-    stops = np.minimum(np.searchsorted(terms.starts, ends) + window, terms.offsets[rows + 1])
+    rows = np.searchsorted(origins, starts, "right") - 1
+    firsts = np.maximum(np.searchsorted(term_ends, starts, "right") - window, offsets[rows])
+    stops = np.minimum(np.searchsorted(term_starts, ends) + window, offsets[rows + 1])
     # A position counts once for an entity, however many of its mentions are near.
     again = 1 + np.flatnonzero(entities[1:] == entities[:-1])
     firsts[again] = np.maximum(firsts[again], stops[again - 1])
@@ -208,14 +215,14 @@ def _sieved(revealing: DataFrame) -> Column:
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     sieve = revealing.sparkSession.sparkContext.broadcast(words)
 
-    def sift(texts: pa.Array) -> pa.Array:
-        terms = Terms.of(texts)
-        hashes = terms.hashes()
+    def passes(hashes: np.ndarray) -> np.ndarray:
         slots = hashes % (64 * len(sieve.value))
-        kept = np.flatnonzero(sieve.value[slots >> 6] >> (slots & 63) & 1)
-        offsets = np.searchsorted(kept, terms.offsets)
-        origins = np.repeat(terms.origins[:-1], np.diff(offsets))
-        fields = [hashes[kept], terms.starts[kept] - origins, terms.ends[kept] - origins]
+        return sieve.value[slots >> 6] >> (slots & 63) & 1
+
+    def sift(texts: pa.Array) -> pa.Array:
+        terms, offsets = placed_terms(texts, passes)
+        origins = np.repeat(text_origins(texts)[:-1], np.diff(offsets))
+        fields = [terms[:, 0], terms[:, 1] - origins, terms[:, 2] - origins]
         return to_lists(pa.StructArray.from_arrays(fields, ["term", "start", "end"]), offsets)
 
     return map_texts(sift, "array<struct<term: long, start: long, end: long>>")

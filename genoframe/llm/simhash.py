@@ -26,6 +26,7 @@ from genoframe.functions.arrow import flatten_bytes
 from genoframe.llm.frames import spare_name
 from genoframe.llm.texts import (
     map_texts,
+    parts_of,
     ranges,
     segment_sums,
     split_words,
@@ -54,23 +55,19 @@ def fingerprint(text: Column | str = "text", shingle_words: int = 4) -> Column:
     """
 
     def vote(texts: pa.Array) -> pa.Array:
-        words, offsets = split_words(pc.ascii_lower(texts))
-        spaced, starts = flatten_bytes(with_suffix(words, " "))
-        n_words = np.diff(offsets)
-        n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
-        firsts = ranges(offsets[:-1], n_shingles)
-        ends = np.minimum(firsts + shingle_words, np.repeat(offsets[1:], n_shingles))
-        data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-        spans = zip(starts[firsts].tolist(), (starts[ends] - 1).tolist())
-        hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in spans], np.uint64)
-        shingle_offsets = np.r_[0, np.cumsum(n_shingles)]
-        result = np.zeros(len(texts), np.int64)
-        for bit in range(64):
-            votes = segment_sums(hashes.view(np.int64) >> bit & 1, shingle_offsets)
-            result |= (2 * votes > n_shingles).astype(np.int64) << bit
-        return pa.array(result)
-
-    return map_texts(vote, "long", text)
+        return _majorities(_margins(*split_words(pc.ascii_lower(texts)), shingle_words))
+
+    def vote_in_parts(text: pa.Array) -> pa.Array:
+        margins, words = [], pa.array([], pa.large_string())
+        for part in parts_of(text):
+            words = pa.concat_arrays([words, split_words(pc.ascii_lower(part))[0]])
+            if len(words) >= shingle_words:
+                margins.append(_margins(words, np.array([0, len(words)]), shingle_words))
+                words = words[len(words) - shingle_words + 1 :]
+        margins = margins or [_margins(words, np.array([0, len(words)]), shingle_words)]
+        return _majorities(sum(margins))
+
+    return map_texts(vote, "long", text, of_long=vote_in_parts)
 
 
 def near_duplicate_groups(
@@ -247,3 +244,22 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
         while ((above := roots[roots]) != roots).any():
             roots = above
     return roots
+
+
+def _margins(words: pa.Array, offsets: np.ndarray, shingle_words: int) -> np.ndarray:
+    """For each bit and each run of words, how many more of its shingles have the bit than not."""
+    spaced, starts = flatten_bytes(with_suffix(words, " "))
+    n_words = np.diff(offsets)
+    n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    firsts = ranges(offsets[:-1], n_shingles)
+    ends = np.minimum(firsts + shingle_words, np.repeat(offsets[1:], n_shingles))
+    data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
+    spans = zip(starts[firsts].tolist(), (starts[ends] - 1).tolist())
+    hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in spans], np.uint64)
+    shingle_offsets = np.r_[0, np.cumsum(n_shingles)]
+    votes = [segment_sums(hashes.view(np.int64) >> bit & 1, shingle_offsets) for bit in range(64)]
+    return 2 * np.array(votes) - n_shingles
+
+
+def _majorities(margins: np.ndarray) -> pa.Array:
+    return pa.array(np.bitwise_or.reduce((margins > 0) << np.arange(64)[:, None]))

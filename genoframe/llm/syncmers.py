@@ -46,11 +46,20 @@ def anchors(text: Column | str = "text", k: int = 32, s: int = 8) -> Column:
         places = np.searchsorted(rows, bare)
         ends = np.insert(starts + k, places, offsets[bare + 1])
         starts, rows = np.insert(starts, places, offsets[bare]), np.insert(rows, places, bare)
-        fields = [(starts - offsets[rows]).astype(np.int32), content.between(starts, ends)]
-        found = pa.StructArray.from_arrays(fields, ["position", "hash"])
+        found = _as_anchors(starts - offsets[rows], content.between(starts, ends))
         return to_lists(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    return map_texts(choose, ANCHORS, text, _PIECE_BYTES)
+    def choose_in_parts(text: pa.Array) -> pa.Array:
+        whole, found = text[0].as_py(), []
+        for first in range(0, len(whole), _PIECE_BYTES):
+            points, _ = code_points(pa.array([whole[first : first + _PIECE_BYTES + k - 1]]))
+            content = SubstringHashes(points)
+            starts = _syncmer_starts(content, len(points), k, s)
+            found.append(_as_anchors(first + starts, content.between(starts, starts + k)))
+        n_found = sum(map(len, found))
+        return to_lists(pa.concat_arrays(found), [0, n_found]) if n_found else choose(text)
+
+    return map_texts(choose, ANCHORS, text, _PIECE_BYTES, choose_in_parts)
 
 
 def digest(found: Column | str) -> Column:
@@ -75,6 +84,10 @@ def match(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(compare, MATCH)(left, right)
 
 
+def _as_anchors(positions: np.ndarray, hashes: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([positions.astype(np.int32), hashes], ["position", "hash"])
+
+
 def _syncmer_starts(content: SubstringHashes, length: int, k: int, s: int) -> np.ndarray:
     if length < k:
         return np.zeros(0, np.int64)

@@ -1,13 +1,15 @@
 """Statistics that tell running prose from junk, whatever its language."""
 
+import re
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from genoframe.functions.arrow import flatten_bytes, list_offsets, owners
-from genoframe.llm.texts import segment_sums, split_words
+from genoframe.llm.texts import parts_of, segment_sums, split_words
 
 # Bytes in none of these classes are lower-case letters or belong to non-ASCII characters.
 _BYTE_CLASSES = {
@@ -30,34 +32,55 @@ NAMES = (
     "repeated_lines",
 )
 
+_LINE_BREAK = re.compile(rb"\n")
+
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of the statistics in `NAMES` for each text. The shares of an empty text are 0."""
-    words, offsets = split_words(texts)
-    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-    n_words = np.diff(offsets)
+    words = split_words(texts)
+    repeats = _repeated_share(*words), _repeated_share(*_split_lines(texts))
+    return np.column_stack([*_from_totals(_totals(texts, *words)), *repeats])
+
+
+def long_text_statistics(text: pa.Array) -> np.ndarray:
+    """The `text_statistics` of a lone text, which is taken part by part."""
+    totals = sum(_totals(part, *split_words(part)) for part in parts_of(text))
+    words = (split_words(part)[0] for part in parts_of(text))
+    lines = (_split_lines(part)[0] for part in parts_of(text, _LINE_BREAK))
+    return np.column_stack([*_from_totals(totals), *map(_repeated_over_parts, (words, lines))])
+
+
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lines = pc.split_pattern(texts, "\n")
-    return np.column_stack(
-        [
-            _class_shares(texts),
-            np.log1p(n_words),
-            1 / np.sqrt(1 + n_words),
-            np.log1p(segment_sums(lengths, offsets) / np.maximum(n_words, 1)),
-            segment_sums((lengths <= 3).astype(np.int64), offsets) / np.maximum(n_words, 1),
-            _repeated_share(words, offsets),
-            _repeated_share(lines.flatten(), list_offsets(lines)),
-        ]
-    )
-
-
-def _class_shares(texts: pa.Array) -> np.ndarray:
+    return lines.flatten(), list_offsets(lines)
+
+
+def _totals(texts: pa.Array, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Each text's words, their code points and the short ones, then its bytes by class."""
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+    sums = (segment_sums(values, offsets) for values in (lengths, (lengths <= 3).astype(np.int64)))
+    return np.column_stack([np.diff(offsets), *sums, _class_counts(texts)])
+
+
+def _from_totals(totals: np.ndarray) -> list[np.ndarray]:
+    (n_words, n_points, n_short), classes = totals[:, :3].T, totals[:, 3:]
+    return [
+        classes[:, 1:] / np.maximum(classes.sum(axis=1, keepdims=True), 1),
+        np.log1p(n_words),
+        1 / np.sqrt(1 + n_words),
+        np.log1p(n_points / np.maximum(n_words, 1)),
+        n_short / np.maximum(n_words, 1),
+    ]
+
+
+def _class_counts(texts: pa.Array) -> np.ndarray:
+    """Each text's bytes in no class, and then in each."""
     classes, width = np.zeros(256, np.uint8), len(_BYTE_CLASSES) + 1
     for number, members in enumerate(_BYTE_CLASSES.values(), 1):
         classes[list(members.encode())] = number
     codes, offsets = flatten_bytes(texts)
     cells = np.repeat(np.arange(len(texts)) * width, np.diff(offsets)) + classes.take(codes)
-    counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
-    return counts[:, 1:] / np.maximum(np.diff(offsets), 1)[:, None]
+    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
 
 
 def _repeated_share(parts: pa.Array, offsets: np.ndarray) -> np.ndarray:
@@ -68,3 +91,13 @@ def _repeated_share(parts: pa.Array, offsets: np.ndarray) -> np.ndarray:
     sizes = sizes[cells & 0xFFFFFFFF]
     repeated = segment_sums(sizes * (np.diff(cells, prepend=-1) == 0), offsets)
     return repeated / np.maximum(segment_sums(sizes, offsets), 1)
+
+
+def _repeated_over_parts(runs: Iterable[pa.Array]) -> float:
+    """The `_repeated_share` of one text whose words or lines come a run at a time."""
+    n_bytes, seen = 0, []
+    for run in runs:
+        n_bytes += pc.sum(pc.binary_length(run), min_count=0).as_py()
+        seen.append(run.unique())
+    n_once = pc.sum(pc.binary_length(pa.chunked_array(seen).unique()), min_count=0).as_py()
+    return (n_bytes - n_once) / max(n_bytes, 1)

@@ -12,12 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import flatten_bytes, list_offsets
+from genoframe.functions.arrow import flatten_bytes, list_offsets, owners
 from genoframe.llm.frames import whole_text
 
 # Kernels see about this much text at a time, which bounds their memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 19
 
+# A text of more bytes than this is too long to be a kernel's piece, and is taken in parts.
+LONG_BYTES = 1 << 21
+
 # An odd 64-bit number, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -32,16 +35,33 @@ def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     return starmap(slice, pairwise(cuts.tolist()))
 
 
-def cut_long(texts: pa.Array, n_bytes: int) -> tuple[pa.Array, np.ndarray]:
+def long_apart(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, bool]]:
+    """The `pieces`, with each text of over `LONG_BYTES` as one of its own, and whether it is."""
+    is_long = pc.binary_length(texts).to_numpy() > LONG_BYTES
+    for piece in pieces(texts, n_bytes):
+        rows = piece.start + np.flatnonzero(is_long[piece])
+        cuts = sorted({piece.start, *rows.tolist(), *(rows + 1).tolist(), piece.stop})
+        yield from ((slice(first, end), bool(is_long[first])) for first, end in pairwise(cuts))
+
+
+def parts_of(text: pa.Array, after: re.Pattern = _WHITE_SPACE) -> Iterator[pa.Array]:
+    """A lone text as `cut_long` cuts it, each part in an array of its own."""
+    parts, _ = cut_long(text, PIECE_BYTES, after)
+    return (parts[place : place + 1] for place in range(len(parts)))
+
+
+def cut_long(
+    texts: pa.Array, n_bytes: int, after: re.Pattern = _WHITE_SPACE
+) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts of about `n_bytes` at most, and the offsets that delimit each text's.
 
-    Parts end after ASCII white space, so that no word is cut, and share the texts' memory.
+    Parts share the texts' memory. They end `after` a match, by default so that no word is cut.
     """
     data, offsets = flatten_bytes(texts)
     cuts = []
     for row in np.flatnonzero(np.diff(offsets) > n_bytes):
         done, end = offsets[row : row + 2].tolist()
-        while space := _WHITE_SPACE.search(data.data, done + n_bytes, end - 1):
+        while space := after.search(data.data, done + n_bytes, end - 1):
             cuts.append(done := space.end())
     buffers = map(pa.py_buffer, (np.sort(np.r_[offsets, np.array(cuts, np.int64)]), data))
     parts = pa.LargeStringArray.from_buffers(len(texts) + len(cuts), *buffers)
@@ -63,11 +83,16 @@ def map_texts(
     result_type: str,
     text: Column | str = "text",
     n_bytes: int = PIECE_BYTES,
+    of_long: Callable[[pa.Array], pa.Array] | None = None,
 ) -> Column:
-    """The column that `kernel` computes, a piece at a time, from whole texts without nulls."""
+    """The column that `kernel` computes, a piece at a time, from whole texts without nulls.
+
+    A kernel that cannot take a very long text names another, `of_long`, which gets each alone.
+    """
+    kernels = {False: kernel, True: of_long or kernel}
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = [kernel(texts[piece]) for piece in pieces(texts, n_bytes)]
+        results = [kernels[is_long](texts[piece]) for piece, is_long in long_apart(texts, n_bytes)]
         release_memory()
         return pa.concat_arrays(results)
 
@@ -127,7 +152,12 @@ def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and the offsets that delimit each text's."""
     wide = str(flatten_bytes(texts)[0].data, "utf-8").encode("utf-32-le")
-    return np.frombuffer(wide, "<u4"), np.r_[0, np.cumsum(pc.utf8_length(texts).to_numpy())]
+    return np.frombuffer(wide, "<u4"), text_origins(texts)
+
+
+def text_origins(texts: pa.Array) -> np.ndarray:
+    """The number of code points before each text, and at last that of all."""
+    return np.r_[0, np.cumsum(pc.utf8_length(texts).to_numpy())]
 
 
 def with_suffix(texts: pa.Array, suffix: str) -> pa.Array:
@@ -194,3 +224,28 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return terms.hashes(), terms.offsets
 
     return piecewise(of_parts, texts)
+
+
+def placed_terms(
+    texts: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row of hash, start and end for each of the texts' `Terms`, and each text's offsets.
+
+    Places count code points through all texts, which begin at their `text_origins`. A test of
+    hashes, `is_wanted`, leaves the other terms out as each piece is done.
+    """
+    n_done = 0
+
+    def of_parts(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal n_done
+        terms = Terms.of(parts)
+        hashes = terms.hashes()
+        kept = np.flatnonzero(is_wanted(hashes)) if is_wanted else np.arange(len(hashes))
+        offsets = np.searchsorted(kept, terms.offsets)
+        # `Terms` counts a space after every part.
+        shift = n_done - owners(offsets)
+        n_done += terms.origins[-1] - len(parts)
+        fields = [hashes[kept], terms.starts[kept] + shift, terms.ends[kept] + shift]
+        return np.column_stack(fields), offsets
+
+    return piecewise(of_parts, texts)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from genoframe.functions.arrow import flatten_bytes, flatten_lists, to_lists, to_strings
-from genoframe.llm.texts import pieces, places_among, split_words
+from genoframe.llm.texts import LONG_BYTES, pieces, piecewise, places_among, split_words
 
 # A task starts afresh once the words whose ids it remembers take this many bytes.
 REMEMBERED_BYTES = 16 << 20
@@ -58,6 +58,11 @@ class Encoder:
         """The ids of all texts, and the offsets that delimit each text's."""
         if self._word_ends is None:
             return flatten_lists(self._encode_each(texts))
+        if pc.binary_length(texts).to_numpy().max(initial=0) > LONG_BYTES:
+            return piecewise(self._encode_by_word, texts)
+        return self._encode_by_word(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = split_words(texts.cast(pa.string()))
         numbered = words.dictionary_encode()
         ids, offsets = flatten_lists(self._encode_words(numbered.dictionary).take(numbered.indices))

@@ -17,6 +17,7 @@ add up with length, while a clear passage outweighs any usual number of clean wi
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,15 @@ from genoframe.functions.arrow import flatten_lists, to_lists
 from genoframe.llm.factorization import Machine, fit_machine, probability
 from genoframe.llm.frames import known_labels, seeded_draw
 from genoframe.llm.lookups import count_keys
-from genoframe.llm.texts import SubstringHashes, Terms, map_texts, piecewise, ranges, term_hashes
+from genoframe.llm.texts import (
+    SubstringHashes,
+    Terms,
+    map_texts,
+    parts_of,
+    piecewise,
+    ranges,
+    term_hashes,
+)
 from genoframe.operators.groups import attach, shuffled, sized_for_join
 from genoframe.sources.folders import stored
 
@@ -43,7 +52,7 @@ _WINDOWS_AT_ONCE = 512
 # A document looks for its original under this many of its least shingle hashes.
 N_PROBES = 8
 
-_SHINGLE_BITS = 40
+_SHINGLE_TERMS, _SHINGLE_BITS = 8, 40
 
 
 @dataclass(frozen=True)
@@ -77,7 +86,7 @@ class ToxicityModel:
         drawn = _sampled(examples, max_rows, max_bytes, seed)
         sample = (
             texts.join(sized_for_join(drawn, max_rows), "doc_id")
-            .select("draw", "label", map_texts(_feature_lists, "array<int>").alias("features"))
+            .select("draw", "label", _feature_lists().alias("features"))
             .toArrow()
             .sort_by("draw")
         )
@@ -111,7 +120,7 @@ def _examples(documents: DataFrame, labels: DataFrame, min_similarity: float | N
     if min_similarity is None:
         return labelled.groupBy("doc_id", "label").agg(*sizes)
     sketched = (
-        labelled.withColumn("shingles", map_texts(_shingle_sets, "array<long>"))
+        labelled.withColumn("shingles", _shingles())
         .groupBy("doc_id", "label")
         .agg(
             F.slice(_united(F.slice("shingles", 1, N_PROBES)), 1, N_PROBES).alias("probes"),
@@ -140,7 +149,7 @@ def _near_copies(texts: DataFrame, sketched: DataFrame, min_similarity: float) -
     named = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id"))
     sets = (
         texts.join(sized_for_join(named, 2 * pairs.count()), "doc_id", "left_semi")
-        .withColumn("shingles", map_texts(_shingle_sets, "array<long>"))
+        .withColumn("shingles", _shingles())
         .groupBy("doc_id")
         .agg(_united(F.col("shingles")).alias("own"))
     )
@@ -173,7 +182,9 @@ def _sampled(examples: DataFrame, max_rows: int, max_bytes: int, seed: int) -> D
 
 def _scales(labelled: DataFrame) -> np.ndarray:
     """Per feature, the posterior probability that its toxic share differs from the overall one."""
-    counts = count_keys(labelled, _text_features, "int", F.col("label")).toArrow()
+    counts = count_keys(
+        labelled, _text_features, "int", F.col("label"), lambda text: _long_features(text)[:1]
+    ).toArrow()
     uses, toxic = counts["uses"].to_numpy(), counts["n"].to_numpy()
     overall = (toxic.sum() + 1) / (uses.sum() + 2)
     own = (toxic + overall) / (uses + 1)
@@ -225,21 +236,51 @@ def _text_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.array(features), offsets
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    return to_lists(*_text_features(texts))
+def _long_features(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The `_text_features` of a lone text, from the distinct terms of each part."""
+    tables = (_term_features(part)[0] for part in parts_of(text))
+    table = np.concatenate([pd.DataFrame(own).drop_duplicates() for own in tables])
+    features, offsets = _features(table, np.array([0]), np.array([len(table)]))
+    return pa.array(features), offsets
+
+
+def _feature_lists() -> Column:
+    return map_texts(
+        lambda texts: to_lists(*_text_features(texts)),
+        "array<int>",
+        of_long=lambda text: to_lists(*_long_features(text)),
+    )
+
+
+def _shingles() -> Column:
+    return map_texts(_shingle_sets, "array<long>", of_long=_long_shingle_set)
 
 
 def _shingle_sets(texts: pa.Array) -> pa.Array:
     """The distinct hashes of each text's runs of eight terms, or of all of fewer, ascending."""
-    terms, offsets = term_hashes(texts)
-    widths = np.diff(offsets).clip(1, 8)
+    return to_lists(*_hashed_runs(*term_hashes(texts)))
+
+
+def _long_shingle_set(text: pa.Array) -> pa.Array:
+    found, terms = [], np.zeros(0, np.int64)
+    for part in parts_of(text):
+        terms = np.r_[terms, term_hashes(part)[0]]
+        if len(terms) >= _SHINGLE_TERMS:
+            found.append(_hashed_runs(terms, np.array([0, len(terms)]))[0])
+            terms = terms[1 - _SHINGLE_TERMS :]
+    hashes = _distinct(np.concatenate(found or _hashed_runs(terms, np.array([0, len(terms)]))[:1]))
+    return to_lists(hashes, [0, len(hashes)])
+
+
+def _hashed_runs(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    widths = np.diff(offsets).clip(1, _SHINGLE_TERMS)
     n_shingles = np.diff(offsets) - widths + 1
-    starts, rows = ranges(offsets[:-1], n_shingles), np.repeat(np.arange(len(texts)), n_shingles)
+    starts, rows = ranges(offsets[:-1], n_shingles), np.repeat(np.arange(len(widths)), n_shingles)
     hashes = SubstringHashes(terms.view(np.uint64)).between(starts, starts + widths[rows])
     mask = (1 << _SHINGLE_BITS) - 1
     cells = _distinct(rows << _SHINGLE_BITS | hashes & mask)
     edges = np.arange(len(offsets)) << _SHINGLE_BITS
-    return to_lists(pa.array(cells & mask), np.searchsorted(cells, edges))
+    return cells & mask, np.searchsorted(cells, edges)
 
 
 def _distinct(numbers: np.ndarray) -> np.ndarray:

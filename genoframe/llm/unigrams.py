@@ -1,5 +1,6 @@
 """An additively smoothed word unigram model, the yardstick for better language models."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.llm.lookups import Lookup, count_keys
-from genoframe.llm.texts import split_words
+from genoframe.llm.texts import parts_of, split_words
 from genoframe.sources.folders import stored
 
 
@@ -27,13 +28,14 @@ def fit_unigrams(documents: DataFrame, learn_from: Column, smoothing: float = 0.
     A text's tokens are its words, with A-Z lower-cased, and one end. With N tokens learned, V of
     them distinct, one seen c times scores log10((c + smoothing) / (N + smoothing * (V + 1))).
     """
-    counts = stored(count_keys(documents, _tokens, "string", learn_from), "word-counts")
+    counts = count_keys(documents, _tokens, "string", learn_from, _tokens_of_long)
+    counts = stored(counts, "word-counts")
     total, distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count_if(F.col("n") > 0)).first()
     probability = (F.col("n") + smoothing) / (total + smoothing * (distinct + 1))
     table = counts.select(
         "key", "uses", F.signum("n").alias("n_known"), F.log10(probability).alias("base_score")
     )
-    return Unigrams(Lookup(_tokens, table, "n_tokens"), total)
+    return Unigrams(Lookup(_tokens, table, "n_tokens", _tokens_of_long), total)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -42,3 +44,9 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     order = np.insert(np.arange(len(words)), offsets[1:], len(words))
     tokens = pa.concat_arrays([words, pa.array([""], words.type)]).take(order)
     return tokens, offsets + np.arange(len(offsets))
+
+
+def _tokens_of_long(text: pa.Array) -> Iterator[pa.Array]:
+    for part in parts_of(text):
+        yield split_words(pc.ascii_lower(part))[0].cast(text.type)
+    yield pa.array([""], text.type)
