@@ -18,10 +18,15 @@ from genoframe.sources.folders import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark counts matches by listing them, which takes too much memory for texts of more bytes.
+LISTED_BYTES = 1 << 21
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+    marked, bare = (F.octet_length(F.regexp_replace(text, _WORD, mark)) for mark in ("x", ""))
+    of_long = F.when(F.octet_length(text) > LISTED_BYTES, marked - bare)
+    return F.coalesce(of_long, F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
 def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame:

@@ -16,6 +16,7 @@ from genoframe.llm import (
     decontamination,
     grammar,
     lookups,
+    mixing,
     simhash,
     syncmers,
     texts,
@@ -48,6 +49,7 @@ def cut_finely(patch, n_bytes=7):
         (syncmers, "_PIECE_BYTES"),
         (tokenization, "LONG_BYTES"),
         (decontamination, "PART_CHARS"),
+        (mixing, "LISTED_BYTES"),
     ]:
         patch.setattr(module, name, n_bytes)
 
@@ -95,10 +97,11 @@ def test_kernels_agree_on_parts_and_on_the_whole(text, n_bytes):
     [
         lambda table: table.select("doc_id", simhash.fingerprint()),
         lambda table: table.select("doc_id", simhash.fingerprint(shingle_words=1)),
+        lambda table: table.select("doc_id", mixing.word_count()),
         syncmers.fingerprint_documents,
         sanitize,
     ],
-    ids=["simhash", "simhash of words", "syncmers", "sanitize"],
+    ids=["simhash", "simhash of words", "word count", "syncmers", "sanitize"],
 )
 def test_operators_give_the_same_rows(spark, monkeypatch, operator):
     table = documents(spark, ROWS)
