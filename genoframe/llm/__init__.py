@@ -7,7 +7,8 @@ Unless an operator says otherwise, it takes `documents` with a doc_id and a text
 - ignores further columns, whatever their names, or passes them on untouched if it is a filter;
 - returns no rows for an empty table.
 
-A text is one row, so a task must be able to hold it. Phrase counts and toxicity scores go through a
-long text piece by piece. Other kernels need up to about 32 times its size, which allows texts of
-some 10 MB on an executor of 3 GB.
+A text is one row, so a task must be able to hold several copies of it and of its result. Beyond
+that, a text of several megabytes is worked through part by part, with the same result. Parts mostly
+end at ASCII white space; a stretch without any needs up to about 32 times its size. Tokenizers that
+do not work word by word are given whole texts.
 """
