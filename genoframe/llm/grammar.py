@@ -143,10 +143,15 @@ def _sorted_together(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray,
 
 
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
-    """Places of frequent pairs that outrank both neighbours, then those in the gaps they leave."""
-    open_ranks = np.r_[np.int32(0), ranks, np.int32(0)]
-    chosen = np.zeros(len(open_ranks), bool)
-    for _ in range(2):
-        chosen[1:-1] |= open_ranks[1:-1] > np.maximum(open_ranks[:-2], open_ranks[2:])
-        open_ranks[1:-1] *= ~(chosen[:-2] | chosen[1:-1] | chosen[2:])
-    return np.flatnonzero(chosen) - 1
+    """The places that frequent pairs get if each, in order of rank, takes those that are free.
+
+    These are the peaks of the ranks, and every second place on the way down from them.
+    """
+    are_even = (_descent(ranks) | _descent(ranks[::-1])[::-1]) & 1 == 0
+    return np.flatnonzero(are_even & (ranks > 0))
+
+
+def _descent(ranks: np.ndarray) -> np.ndarray:
+    """For how many steps the ranks have been falling at each place."""
+    places = np.arange(len(ranks), dtype=np.int32)
+    return places - np.maximum.accumulate(places * np.r_[True, ranks[1:] >= ranks[:-1]])

@@ -1,7 +1,7 @@
 import os
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from genoframe.llm import queries, tokenization
-from genoframe.llm.grammar import MIN_OCCURRENCES, Grammar
+from genoframe.llm.grammar import MIN_OCCURRENCES, Grammar, _without_overlaps
 from genoframe.llm.token_files import read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_rows, ordered
 from tests.support.compare import tuples
@@ -93,6 +93,16 @@ def test_no_pair_that_would_pay_is_left(motif, repeats):
     assert most_occurrences(grammar.sequence) < MIN_OCCURRENCES
 
 
+@given(st.lists(st.integers(0, 9), min_size=1))
+@settings(deadline=None, database=None, max_examples=300)
+def test_a_pass_takes_the_places_that_one_pair_after_another_would(ranks):
+    ranks, taken = [rank for rank, _ in groupby([*ranks, *range(12, 0, -1)])], set()
+    for place in sorted(range(len(ranks)), key=ranks.__getitem__, reverse=True):
+        if ranks[place] and not taken & {place - 1, place + 1}:
+            taken.add(place)
+    assert _without_overlaps(np.array(ranks, np.int32)).tolist() == sorted(taken)
+
+
 def test_odd_rows_round_trip_and_any_range_can_be_read(spark, tmp_path, plain_ids):
     rows, path = odd_rows(), str(tmp_path / "tokens")
     table = documents(spark, rows, clashing=True)
