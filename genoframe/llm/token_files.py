@@ -33,6 +33,12 @@ _SHARDS = (
 _PARTS = "part int, part_start long"
 _HEADER = "<BQ"
 
+# Parts are cut at rows that are drawn by their bytes: so many for each part, and at most in all.
+_MARKS_PER_PART, _MAX_MARKS = 1024, 1 << 20
+
+# What a row weighs beside its text.
+_ROW_BYTES = 32
+
 
 def write_tokens(
     documents: DataFrame,
@@ -69,12 +75,8 @@ def write_tokens(
         release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(math.ceil(n_bytes / part_bytes), spark.sparkContext.defaultParallelism)
-    # The origin only lets a crowd of identical rows straddle parts.
     ordered = (
-        texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(n_parts, "doc_id", "digest", "origin")
+        _in_parts(texts.withColumn("digest", F.xxhash64("text")), part_bytes)
         .sortWithinPartitions("doc_id", "digest")
         .select("doc_id", whole_text().alias("text"))
     )
@@ -126,6 +128,34 @@ def read_tokens(
     return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_parts(texts: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal the rows into ascending ranges of doc_id and digest, with about equal bytes in each."""
+    weight = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+    n_bytes = texts.agg(F.sum(weight)).first()[0]
+    if not n_bytes:
+        return texts
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_parts = n_cores * math.ceil(n_bytes / (n_cores * part_bytes))
+    stride = n_bytes / min(_MARKS_PER_PART * n_parts, _MAX_MARKS)
+
+    # The key sorts as its numbers do. The last only lets a crowd of identical rows straddle parts.
+    numbers = F.col("doc_id"), F.col("digest"), F.spark_partition_id().cast("long")
+    digits = (F.lpad(F.hex(number.bitwiseXOR(-(1 << 63))), 16, "0") for number in numbers)
+    keyed = texts.withColumn("key", F.concat(*(F.coalesce(own, F.lit("-")) for own in digits)))
+    drawn = keyed.where(F.rand(0) * stride < weight)
+    marks = drawn.select("key", F.greatest(weight, F.lit(stride))).toArrow().sort_by("key")
+    before = np.cumulative_sum(marks[1].to_numpy(), include_initial=True)
+    firsts = np.searchsorted(before, before[-1] * np.arange(1, n_parts) / n_parts, "right") - 1
+    bounds = np.array(marks["key"].take(firsts).to_pylist(), bytes)
+
+    @F.arrow_udf("int")
+    def part_of(keys: pa.Array) -> pa.Array:
+        parts = np.searchsorted(bounds, np.array(keys.to_pylist(), bytes), "right")
+        return pa.array(parts, pa.int32())
+
+    return keyed.withColumn("part", part_of("key")).drop("key").repartitionById(n_parts, "part")
+
+
 def _shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_SHARDS}, part int").parquet(f"{path}/shards")
 

@@ -121,6 +121,16 @@ def test_odd_rows_round_trip_and_any_range_can_be_read(spark, tmp_path, plain_id
         write_tokens(table, path, tokenizer_file(), 2)
 
 
+def test_parts_hold_equal_bytes_where_long_texts_lie_together(spark, tmp_path):
+    rows = [(doc_id, "word " * (4000 if doc_id < 0 else 20)) for doc_id in range(-100, 2000)]
+    write_tokens(documents(spark, rows), f"{tmp_path}/tokens", tokenizer_file(), 2)
+    shards = spark.read.parquet(f"{tmp_path}/tokens/shards")
+    sizes = [size for _, size in tuples(shards.groupBy("part").sum("n_tokens"))]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.25 * min(sizes)
+    stream = read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [row.doc_id for row in stream] == [doc_id for doc_id, _ in rows]
+
+
 def test_delivered_documents(spark, delivered, plain_ids):
     expected, start = [], 0
     for doc_id, text in tuples(queries.read_table(spark, delivered, "documents"), "doc_id", "text"):
