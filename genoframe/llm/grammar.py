@@ -147,11 +147,16 @@ def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
 
     These are the peaks of the ranks, and every second place on the way down from them.
     """
-    are_even = (_descent(ranks) | _descent(ranks[::-1])[::-1]) & 1 == 0
-    return np.flatnonzero(are_even & (ranks > 0))
-
-
-def _descent(ranks: np.ndarray) -> np.ndarray:
-    """For how many steps the ranks have been falling at each place."""
-    places = np.arange(len(ranks), dtype=np.int32)
-    return places - np.maximum.accumulate(places * np.r_[True, ranks[1:] >= ranks[:-1]])
+    from_left = _odd_in_run(np.r_[False, ranks[1:] < ranks[:-1]])
+    from_right = _odd_in_run(np.r_[False, (ranks[:-1] < ranks[1:])[::-1]])[::-1]
+    return np.flatnonzero((ranks > 0) & ~(from_left | from_right))
+
+
+def _odd_in_run(falls: np.ndarray) -> np.ndarray:
+    """Whether an odd number of falls in a row ends at each place, looking ever twice as far."""
+    is_odd, reach = falls.copy(), 1
+    while falls.any():
+        is_odd[reach:] ^= falls[reach:] & is_odd[:-reach]
+        falls = np.r_[np.zeros_like(falls[:reach]), falls[reach:] & falls[:-reach]]
+        reach *= 2
+    return is_odd
