@@ -135,7 +135,7 @@ def _in_parts(texts: DataFrame, part_bytes: int) -> DataFrame:
     if not n_bytes:
         return texts
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_parts = n_cores * math.ceil(n_bytes / (n_cores * part_bytes))
+    n_parts = max(math.ceil(n_bytes / part_bytes), n_cores)
     stride = n_bytes / min(_MARKS_PER_PART * n_parts, _MAX_MARKS)
 
     # The key sorts as its numbers do. The last only lets a crowd of identical rows straddle parts.
