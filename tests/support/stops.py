@@ -12,12 +12,12 @@ class PlannedStop(Exception):
 
 
 @contextmanager
-def stopping_at_commit(number):
-    """Let the `number`-th commit to any incremental table, counted from 1, fail."""
+def stopping_at_commit(number, any_marker=False):
+    """Let the `number`-th commit to an incremental table, or of `any_marker`, fail."""
     commits, create_marker = count(1), Folder.create_marker
 
     def commit_or_stop(folder, name):
-        if next(commits) == number:
+        if (any_marker or folder.path.endswith("/applied")) and next(commits) == number:
             raise PlannedStop
         create_marker(folder, name)
 

@@ -134,7 +134,7 @@ def test_a_later_run_needs_only_the_snapshot(spark, data_dir, tables_of, tmp_pat
 
 def test_a_stopped_snapshot_is_redone_and_serves_only_its_cohort(spark, awkward, tmp_path):
     snapshot = f"{tmp_path}/snapshot"
-    with stopping_at_commit(1), pytest.raises(PlannedStop):
+    with stopping_at_commit(1, any_marker=True), pytest.raises(PlannedStop):
         pcoa.snapshot_pcoa(spark, awkward, snapshot=snapshot)
     ids = plain.samples(awkward, "study")
     common = filter(plain.is_common, plain.variants(awkward, "study"))
