@@ -1,6 +1,7 @@
 """The alleles that reads show, and how tumors differ in them from their matched normals.
 
 Unless a plan says otherwise, base i of a read lies at its position + i and repeated rows count.
+With `store`, a plan starts from the reads that `reads_binned_store` or `reads_ingest` wrote there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from genoframe.sources.folders import checkpointed, new_folder
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.tables import Tables
 from genoframe.sources.text import write_difference_lines
+from genoframe.stores.cohort_store import cohort_tables
 from genoframe.stores.read_store import fetch_reads
 
 _BASE_IN_BOTH = ("tumor_set_id", "contig", "pos", "base", "tumor_frequency", "normal_frequency")
@@ -40,9 +42,10 @@ def read_bases(
     *,
     sets: Sequence[str] = (),
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """List every base that passes the quality filters, to trace a call back to its reads."""
-    return bases.trusted_bases(Tables(spark, data_dir).reads(*sets), rules)
+    return bases.trusted_bases(fetch_reads(Tables(spark, data_dir), store, sets=sets), rules)
 
 
 def base_frequencies(
@@ -51,9 +54,10 @@ def base_frequencies(
     *,
     sets: Sequence[str] = (),
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Give each base's share at every position of every set, and whether it is an allele."""
-    tallies = bases.tally_reads(Tables(spark, data_dir).reads(*sets), rules)
+    tallies = bases.tally_reads(fetch_reads(Tables(spark, data_dir), store, sets=sets), rules)
     return bases.base_shares(tallies, rules)
 
 
@@ -63,9 +67,10 @@ def allele_calls(
     *,
     sets: Sequence[str] = (),
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Call each set's alleles, such as A or AG, at every position that it shows."""
-    tallies = bases.tally_reads(Tables(spark, data_dir).reads(*sets), rules)
+    tallies = bases.tally_reads(fetch_reads(Tables(spark, data_dir), store, sets=sets), rules)
     return bases.call_alleles(tallies, rules).select(*LOCUS, "depth", "alleles")
 
 
@@ -75,9 +80,10 @@ def indel_evidence(
     *,
     sets: Sequence[str] = (),
     min_mapping_quality: int = MIN_MAPPING_QUALITY,
+    store: str | None = None,
 ) -> DataFrame:
     """Collect insertions and deletions, with the distinct reads that support and span each."""
-    reads = Tables(spark, data_dir).reads(*sets)
+    reads = fetch_reads(Tables(spark, data_dir), store, sets=sets)
     return alignments.indel_events(reads.where(is_well_mapped(min_mapping_quality)))
 
 
@@ -117,27 +123,39 @@ def tumor_normal_diff(
 
 
 def tumor_normal_join(
-    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Put each base's frequency in tumor and normal side by side, wherever both have bases."""
-    paired = tumor_normal.compared_bases(_compare_genomes(Tables(spark, data_dir), rules))
+    paired = tumor_normal.compared_bases(_compare_genomes(Tables(spark, data_dir), store, rules))
     return paired.select(*_BASE_IN_BOTH)
 
 
 def discordant_positions(
-    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find the positions of the whole genome where a tumor's alleles differ from its normal's."""
-    compared = _compare_genomes(Tables(spark, data_dir), rules)
+    compared = _compare_genomes(Tables(spark, data_dir), store, rules)
     return compared.where("differs").select(*_DIFFERENCE)
 
 
 def cigar_tumor_normal_diff(
-    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find tumor/normal differences with bases placed by the cigar, so that indels fake none."""
     tables = Tables(spark, data_dir)
-    blocks = alignments.aligned_blocks(tables.reads())
+    blocks = alignments.aligned_blocks(fetch_reads(tables, store))
     compared = tumor_normal.compare_reads(blocks, tables.tumor_normal_pairs(), rules)
     return compared.where("differs").select(*_DIFFERENCE)
 
@@ -148,27 +166,43 @@ def recurrent_differences(
     *,
     min_patients: int = 2,
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Find the positions where tumor and normal differ in several patients."""
-    compared = _compare_genomes(Tables(spark, data_dir), rules)
+    compared = _compare_genomes(Tables(spark, data_dir), store, rules)
     return tumor_normal.recurrence(compared).where(F.col("n_patients") >= min_patients)
 
 
 def gene_difference_burden(
-    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
-    """Count each tumor's differences per gene, against the positions that could be compared."""
+    """Count each tumor's differences per gene, against the positions that could be compared.
+
+    Of a binned `store`, just the bins whose reads reach a gene are opened.
+    """
     tables = Tables(spark, data_dir)
-    return tumor_normal.burden_by_gene(_compare_genomes(tables, rules), tables["gene_regions"])
+    genes = tables["gene_regions"]
+    reads = fetch_reads(tables, store, genes, reaching=True)
+    compared = tumor_normal.compare_reads(reads, tables.tumor_normal_pairs(), rules)
+    return tumor_normal.burden_by_gene(compared, genes)
 
 
 def novel_tumor_alleles(
-    spark: SparkSession, data_dir: str, *, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CallingRules = DEFAULT_RULES,
+    read_store: str | None = None,
+    variant_store: str | None = None,
 ) -> DataFrame:
     """List the alleles that tumors have gained and no cohort knows as an inherited variant."""
-    tables = Tables(spark, data_dir)
-    novel = tumor_normal.novel_alleles(_compare_genomes(tables, rules), tables.variants())
-    return novel.select(*_BASE_IN_BOTH)
+    tables = cohort_tables(spark, data_dir, variant_store)
+    compared = _compare_genomes(tables, read_store, rules)
+    return tumor_normal.novel_alleles(compared, tables.variants()).select(*_BASE_IN_BOTH)
 
 
 def tumor_normal_depth_ratio(
@@ -177,28 +211,36 @@ def tumor_normal_depth_ratio(
     *,
     bin_width: int = MEGABASE,
     min_mapping_quality: int = MIN_MAPPING_QUALITY,
+    store: str | None = None,
 ) -> DataFrame:
     """Compare tumor and normal coverage bin by bin, as a signal of gained or lost copies."""
     tables = Tables(spark, data_dir)
-    reads = tables.reads().where(is_well_mapped(min_mapping_quality))
+    reads = fetch_reads(tables, store).where(is_well_mapped(min_mapping_quality))
     ratios = tumor_normal.depth_ratios(reads, tables.tumor_normal_pairs(), bin_width)
     return ratios.select("tumor_set_id", "contig", "bin", "tumor_bases", "normal_bases", "ratio")
 
 
 def copy_number_segments(
-    spark: SparkSession, data_dir: str, *, rules: SegmentRules = DEFAULT_SEGMENT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: SegmentRules = DEFAULT_SEGMENT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Cut each tumor's genome into stretches of equal copy number and allele balance.
 
     The probe reads are included if they were delivered.
     """
     tables = Tables(spark, data_dir)
-    reads = flatten_reads(tables.extended("aligned_reads", "probe_reads"))
+    reads = fetch_reads(tables, store)
+    if tables.has("probe_reads"):
+        reads = reads.unionByName(flatten_reads(tables["probe_reads"]))
     return segment_copy_number(reads, tables.tumor_normal_pairs(), tables["contigs"], rules)
 
 
-def _compare_genomes(tables: Tables, rules: CallingRules) -> DataFrame:
-    return tumor_normal.compare_reads(tables.reads(), tables.tumor_normal_pairs(), rules)
+def _compare_genomes(tables: Tables, store: str | None, rules: CallingRules) -> DataFrame:
+    reads = fetch_reads(tables, store)
+    return tumor_normal.compare_reads(reads, tables.tumor_normal_pairs(), rules)
 
 
 def _pairs_frame(spark: SparkSession, pairs: Mapping[str, str]) -> DataFrame:

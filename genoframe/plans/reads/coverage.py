@@ -71,28 +71,38 @@ def depth_report(
     return write_depth_lines(in_order, output or new_folder(spark, "depth"), contig)
 
 
-def read_depth(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def read_depth(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Give each set's depth at every position that it covers, on all contigs."""
-    runs = depth.read_depth_runs(Tables(spark, data_dir).reads(*sets))
+    runs = depth.read_depth_runs(fetch_reads(Tables(spark, data_dir), store, sets=sets))
     return each_position(runs).select(*TRACK, "pos", "depth")
 
 
-def cigar_depth(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def cigar_depth(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Give per-base depth that follows each read's alignment, and the reads deleting each base."""
-    runs = alignments.aligned_depth_runs(Tables(spark, data_dir).reads(*sets))
+    runs = alignments.aligned_depth_runs(fetch_reads(Tables(spark, data_dir), store, sets=sets))
     return each_position(runs).select(*TRACK, "pos", "depth", "n_deleted")
 
 
-def depth_intervals(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def depth_intervals(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Give each set's depth as a compact track of the longest intervals of constant depth."""
-    return depth.longest_runs(depth.read_depth_runs(Tables(spark, data_dir).reads(*sets)))
+    reads = fetch_reads(Tables(spark, data_dir), store, sets=sets)
+    return depth.longest_runs(depth.read_depth_runs(reads))
 
 
-def genome_coverage(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def genome_coverage(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Give each listed set's mean coverage of every listed contig, and the share it covers."""
     tables = Tables(spark, data_dir)
     contigs = tables["contigs"]
-    runs = depth.read_depth_runs(depth.starting_on_genome(tables.reads(*sets), contigs))
+    reads = fetch_reads(tables, store, sets=sets)
+    runs = depth.read_depth_runs(depth.starting_on_genome(reads, contigs))
     return (
         for_each(tables.of_sets("read_group_sets", *sets), contigs, "contig")
         .join(depth.contig_totals(runs, contigs), list(TRACK), "left")
@@ -107,10 +117,12 @@ def genome_coverage(spark: SparkSession, data_dir: str, *, sets: Sequence[str] =
     )
 
 
-def depth_histogram(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def depth_histogram(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Count the genome's positions that each listed set covers at each depth, 0 included."""
     tables = Tables(spark, data_dir)
-    runs = depth.read_depth_runs(tables.reads(*sets))
+    runs = depth.read_depth_runs(fetch_reads(tables, store, sets=sets))
     return depth.genome_histogram(runs, tables.of_sets("read_group_sets", *sets), tables["contigs"])
 
 
@@ -120,12 +132,13 @@ def approx_depth_quantiles(
     *,
     sets: Sequence[str] = (),
     percentiles: Sequence[int] = (10, 50, 90, 99),
+    store: str | None = None,
 ) -> DataFrame:
     """Give the median and spread of each set's depth over the positions it covers.
 
     The histogram of depths is smaller than a quantile sketch would be, so the result is exact.
     """
-    runs = depth.read_depth_runs(Tables(spark, data_dir).reads(*sets))
+    runs = depth.read_depth_runs(fetch_reads(Tables(spark, data_dir), store, sets=sets))
     return depth.depth_percentiles(runs, percentiles)
 
 

@@ -1,4 +1,4 @@
-"""Quality control of sequenced specimens."""
+"""Quality control of sequenced specimens, from their delivered reads or those saved at `store`."""
 
 from collections.abc import Sequence
 
@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from genoframe.operators import concordance, read_quality
 from genoframe.operators.bases import DEFAULT_RULES, CallingRules
 from genoframe.sources.tables import Tables
+from genoframe.stores.cohort_store import cohort_tables
+from genoframe.stores.read_store import fetch_reads
 
 
 def read_integrity_audit(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
 ) -> DataFrame:
     """Count each set's reads that are repeated, unmapped, off the genome or inconsistent."""
     tables = Tables(spark, data_dir)
-    return read_quality.audit_reads(tables.reads(*sets), tables["contigs"])
+    return read_quality.audit_reads(fetch_reads(tables, store, sets=sets), tables["contigs"])
 
 
 def quality_by_cycle(
@@ -23,33 +25,46 @@ def quality_by_cycle(
     *,
     sets: Sequence[str] = (),
     rules: CallingRules = DEFAULT_RULES,
+    store: str | None = None,
 ) -> DataFrame:
     """Follow base quality along each set's reads, and count the bases that the filters pass."""
-    return read_quality.cycle_qualities(Tables(spark, data_dir).reads(*sets), rules)
+    reads = fetch_reads(Tables(spark, data_dir), store, sets=sets)
+    return read_quality.cycle_qualities(reads, rules)
 
 
-def mate_pairs(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def mate_pairs(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Reunite the mates of each fragment, measure its span, and flag lone and split pairs."""
-    return read_quality.reunite_mates(Tables(spark, data_dir).reads(*sets))
+    return read_quality.reunite_mates(fetch_reads(Tables(spark, data_dir), store, sets=sets))
 
 
-def duplicate_reads(spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()) -> DataFrame:
+def duplicate_reads(
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
+) -> DataFrame:
     """Mark amplification copies, which inflate depth, and name the read kept in their place."""
-    return read_quality.amplification_copies(Tables(spark, data_dir).reads(*sets))
+    return read_quality.amplification_copies(fetch_reads(Tables(spark, data_dir), store, sets=sets))
 
 
 def approx_library_complexity(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), store: str | None = None
 ) -> DataFrame:
     """Estimate each set's distinct placements, to tell whether more sequencing would add any."""
-    return read_quality.library_complexity(Tables(spark, data_dir).reads(*sets))
+    return read_quality.library_complexity(fetch_reads(Tables(spark, data_dir), store, sets=sets))
 
 
 def read_genotype_concordance(
-    spark: SparkSession, data_dir: str, *, min_depth: int = 8, rules: CallingRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_depth: int = 8,
+    rules: CallingRules = DEFAULT_RULES,
+    read_store: str | None = None,
+    variant_store: str | None = None,
 ) -> DataFrame:
     """Detect swapped specimens: compare each set's reads with its supposed donor's genotypes."""
-    tables = Tables(spark, data_dir)
+    tables = cohort_tables(spark, data_dir, variant_store)
+    reads = fetch_reads(tables, read_store)
     return concordance.reads_against_genotypes(
-        tables.reads(), tables.variants(), tables["read_group_sets"], min_depth, rules
+        reads, tables.variants(), tables["read_group_sets"], min_depth, rules
     )

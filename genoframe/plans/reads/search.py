@@ -44,9 +44,10 @@ def reads_genome_scan(
     *,
     sets: Sequence[str] = (),
     min_mapping_quality: int = MIN_MAPPING_QUALITY,
+    store: str | None = None,
 ) -> DataFrame:
     """Summarise each set's mapped reads on every contig, X, Y and unlisted ones included."""
-    reads = Tables(spark, data_dir).reads(*sets).where(is_mapped())
+    reads = fetch_reads(Tables(spark, data_dir), store, sets=sets).where(is_mapped())
     return reads.groupBy(*TRACK).agg(
         F.count("*").alias("n_reads"),
         F.count_if(is_well_mapped(min_mapping_quality)).alias("n_passing"),

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import MEGABASE
-from genoframe.functions.reads import has_unknown_operation
-from genoframe.session import run_together
 from genoframe.sources.deliveries import take_in
-from genoframe.sources.folders import Folder, new_folder, written
+from genoframe.sources.folders import Folder, new_folder
 from genoframe.sources.reads import flatten_reads
 from genoframe.sources.schemas import PLACED_READS
 from genoframe.sources.tables import Tables
 from genoframe.stores.depth_store import DepthStore
-from genoframe.stores.read_store import ReadStore
+from genoframe.stores.read_store import IngestedReads, ReadStore
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +21,12 @@ log = logging.getLogger(__name__)
 def reads_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten delivered reads into `<output>/reads`, and list what was written.
 
-    Reads with an unknown cigar operation go unchanged to `<output>/quarantine` instead.
+    Reads with an unknown cigar operation go unchanged to `<output>/quarantine` instead. The read
+    plans take `output` as their `store`, and see both kinds as they would in the delivered table.
     """
-    output = output or new_folder(spark, "reads")
     delivered = Tables(spark, data_dir)["aligned_reads"]
-    unreadable = has_unknown_operation(F.col("alignment.cigar"))
-    stored, quarantined = run_together(
-        spark,
-        lambda: written(flatten_reads(delivered.where(~unreadable)), f"{output}/reads"),
-        lambda: written(delivered.where(unreadable), f"{output}/quarantine"),
-    )
+    ingested = IngestedReads.create(delivered, output or new_folder(spark, "reads"))
+    stored, quarantined = ingested.reads(), ingested.quarantine()
     return (
         stored.withColumn("status", F.lit("stored"))
         .unionByName(flatten_reads(quarantined).withColumn("status", F.lit("quarantined")))
@@ -47,7 +41,7 @@ def reads_binned_store(
 ) -> DataFrame:
     """Store the distinct reads for searches by set and region, and list the store's bins.
 
-    The region, pileup, coverage, depth and tumor/normal plans take `output` as their `store`.
+    The read plans take `output` as their `store`.
     """
     reads = Tables(spark, data_dir).reads()
     return ReadStore.create(reads, output or new_folder(spark, "read-store"), bin_width).bins()

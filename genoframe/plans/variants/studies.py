@@ -28,6 +28,7 @@ from genoframe.session import run_together
 from genoframe.sources.folders import checkpointed, new_folder, stored, written
 from genoframe.sources.tables import Tables
 from genoframe.stores.cohort_store import cohort_tables
+from genoframe.stores.read_store import fetch_reads
 
 
 def read_genotyping(
@@ -37,13 +38,15 @@ def read_genotyping(
     cohort: str = "genotyped",
     min_mapping_quality: int = MIN_MAPPING_QUALITY,
     min_base_quality: int = MIN_BASE_QUALITY,
+    read_store: str | None = None,
+    variant_store: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Genotype every read group set at the known SNPs, and write the calls as a new `cohort`."""
-    tables = Tables(spark, data_dir)
-    snps = genotyping.known_snps(tables.variants())
+    tables = cohort_tables(spark, data_dir, variant_store)
+    reads, snps = fetch_reads(tables, read_store), genotyping.known_snps(tables.variants())
     calls = checkpointed(
-        genotyping.call_genotypes(tables.reads(), snps, min_mapping_quality, min_base_quality)
+        genotyping.call_genotypes(reads, snps, min_mapping_quality, min_base_quality)
     )
     records, callsets = genotyping.as_cohort(calls, cohort)
     _write_tables(spark, output, variant_records=records, callsets=callsets)

@@ -1,38 +1,85 @@
-"""Reads laid out by set, contig and genomic bin, so that a region job reads little else."""
+"""Reads laid out by set, contig and genomic bin, so that a region job reads little else.
+
+Every read job can start from such a store, or from plainly ingested reads, instead of the delivered
+table. Both keep unmapped reads and the number of repeated rows, so the results are the same.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genoframe.functions.contigs import MEGABASE
-from genoframe.functions.reads import is_mapped, read_end, read_length
+from genoframe.functions.reads import has_unknown_operation, is_mapped, read_end, read_length
 from genoframe.operators.groups import without_copies
 from genoframe.operators.regions import Region, Request, read_regions, regions_table
 from genoframe.session import run_together
 from genoframe.sources.folders import Folder
-from genoframe.sources.reads import FLAT_READS
+from genoframe.sources.reads import FLAT_READS, flatten_reads
+from genoframe.sources.schemas import ALIGNED_READS
 from genoframe.sources.tables import Tables
 from genoframe.stores.binned import BinnedTable
 
+_COUNTED_READS = f"{FLAT_READS}, n_copies bigint"
+_INGESTED = "_INGESTED"
+
 
 def fetch_reads(
     tables: Tables,
     store: str | None,
-    request: Request,
+    request: Request | None = None,
     sets: Sequence[str] = (),
     reaching: bool = False,
 ) -> DataFrame:
     """The flat reads from which a job selects those of its request, repeated as delivered.
 
-    They are all of the delivered table's, or with a `store`, those that `ReadStore.near` gives.
+    They are all that were delivered or saved at `store` for the `sets`, unmapped ones included.
+    Only a `ReadStore` narrows them by a request, to those that its `near` gives.
     """
     if store is None:
         return tables.reads(*sets)
-    reads = ReadStore.open(tables.spark, store).near(request, sets, reaching)
+    if (ingested := IngestedReads(Folder(tables.spark, store))).is_complete():
+        return _of_sets(ingested.reads().unionByName(flatten_reads(ingested.quarantine())), sets)
+    binned = ReadStore.open(tables.spark, store)
+    reads = binned.all_reads(sets) if request is None else binned.near(request, sets, reaching)
     copies = F.explode(F.array_repeat(F.lit(True), F.col("n_copies").cast("int")))
-    return reads.withColumn("n_copies", copies).drop("n_copies", "bin")
+    return reads.withColumn("n_copies", copies).select(StructType.fromDDL(FLAT_READS).names)
+
+
+@dataclass(frozen=True)
+class IngestedReads:
+    """Two tables in a folder that hold every delivered row: flat `reads` and the `quarantine`."""
+
+    folder: Folder
+
+    @classmethod
+    def create(cls, delivered: DataFrame, path: str) -> "IngestedReads":
+        """Write both tables, neither of which may exist."""
+        folder = Folder(delivered.sparkSession, path)
+        unreadable = has_unknown_operation(F.col("alignment.cigar"))
+        readable = flatten_reads(delivered.where(~unreadable))
+        run_together(
+            folder.spark,
+            lambda: readable.write.parquet((folder / "reads").path),
+            lambda: delivered.where(unreadable).write.parquet((folder / "quarantine").path),
+        )
+        folder.create_marker(_INGESTED)
+        return cls(folder)
+
+    def is_complete(self) -> bool:
+        """Whether `create` has written both tables to the end."""
+        return (self.folder / _INGESTED).exists()
+
+    def reads(self) -> DataFrame:
+        """The flat reads whose cigar operations are all known."""
+        return self.folder.spark.read.schema(FLAT_READS).parquet((self.folder / "reads").path)
+
+    def quarantine(self) -> DataFrame:
+        """The other reads, as delivered."""
+        reader = self.folder.spark.read.schema(ALIGNED_READS)
+        return reader.parquet((self.folder / "quarantine").path)
 
 
 @dataclass(frozen=True)
@@ -44,20 +91,15 @@ class ReadStore:
     @classmethod
     def create(cls, reads: DataFrame, path: str, bin_width: int = MEGABASE) -> "ReadStore":
         """Store each distinct flat read in the bin of its position. `path` must be vacant."""
-        mapped, unmapped = reads.where(is_mapped()), reads.where(~is_mapped())
-        repeated = mapped.groupBy("read_id").agg(F.count("*").alias("n_copies"))
-        distinct = (
-            without_copies(mapped, "read_id")
-            .join(repeated.where("n_copies > 1"), "read_id", "left")
-            .fillna({"n_copies": 1})
-        )
+        mapped = _counted_once(reads.where(is_mapped()))
+        unmapped = _counted_once(reads.where(~is_mapped()))
         totals = F.count("*").alias("n_reads"), F.sum(read_length()).alias("n_bases")
         folder = Folder(reads.sparkSession, path)
         with folder.publishing() as new:
             run_together(
                 folder.spark,
-                lambda: cls(new)._table.write(distinct, read_end(), bin_width, *totals),
-                lambda: without_copies(unmapped, "read_id").write.parquet((new / "unmapped").path),
+                lambda: cls(new)._table.write(mapped, read_end(), bin_width, *totals),
+                lambda: unmapped.write.parquet((new / "unmapped").path),
             )
         return cls(folder)
 
@@ -74,8 +116,13 @@ class ReadStore:
         return self._table.rows()
 
     def unmapped(self) -> DataFrame:
-        """The reads without a contig or position."""
-        return self.folder.spark.read.schema(FLAT_READS).parquet((self.folder / "unmapped").path)
+        """The reads without a contig or position, with n_copies; 1 if the store has no count."""
+        reader = self.folder.spark.read.schema(_COUNTED_READS)
+        return reader.parquet((self.folder / "unmapped").path).fillna({"n_copies": 1})
+
+    def all_reads(self, sets: Sequence[str] = ()) -> DataFrame:
+        """The mapped and unmapped reads of some sets, or of all. Other sets' bins are not read."""
+        return _of_sets(self.mapped().drop("bin").unionByName(self.unmapped()), sets)
 
     def bins(self) -> DataFrame:
         """Per set, contig and bin: n_reads, n_bases, first_pos and how far its reads `reach`."""
@@ -97,5 +144,15 @@ class ReadStore:
 
     @property
     def _table(self) -> BinnedTable:
-        schema = f"{FLAT_READS}, n_copies bigint"
-        return BinnedTable(self.folder, "mapped", schema, "read_group_set_id", "pos")
+        return BinnedTable(self.folder, "mapped", _COUNTED_READS, "read_group_set_id", "pos")
+
+
+def _of_sets(reads: DataFrame, sets: Sequence[str]) -> DataFrame:
+    return reads.where(F.col("read_group_set_id").isin(*sets)) if sets else reads
+
+
+def _counted_once(reads: DataFrame) -> DataFrame:
+    """One row per read_id, with the n_copies in which it was delivered."""
+    repeated = reads.groupBy("read_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    distinct = without_copies(reads, "read_id")
+    return distinct.join(repeated, "read_id", "left").fillna({"n_copies": 1})

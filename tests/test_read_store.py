@@ -1,4 +1,4 @@
-"""Region jobs give the same rows from the read store, and open only the bins that they need."""
+"""Read jobs give the same rows from saved reads, and open only the bins that they need."""
 
 import re
 import shutil
@@ -8,21 +8,32 @@ import pytest
 from genoframe.operators.regions import Region
 from genoframe.plans.catalog import all_plans
 from genoframe.plans.reads.search import reads_region_scan
+from genoframe.plans.reads.storage import reads_ingest
 from genoframe.sources.tables import Tables
 from genoframe.stores import binned
-from genoframe.stores.read_store import ReadStore
+from genoframe.stores.cohort_store import Cohorts
+from genoframe.stores.read_store import ReadStore, fetch_reads
 from tests.support.compare import assert_matches_sql, executed_plan, tuples
 from tests.support.rows import read
 
 JOBS = """pileup_report coverage_report depth_report tumor_normal_diff reads_region_scan
-    panel_pileups pileup_lines gene_coverage coverage_gaps""".split()
+    panel_pileups pileup_lines gene_coverage coverage_gaps gene_difference_burden""".split()
+GENOME_JOBS = """reads_genome_scan read_depth cigar_depth depth_intervals genome_coverage
+    depth_histogram approx_depth_quantiles read_integrity_audit quality_by_cycle mate_pairs
+    duplicate_reads read_bases base_frequencies allele_calls indel_evidence tumor_normal_join
+    discordant_positions cigar_tumor_normal_diff recurrent_differences
+    tumor_normal_depth_ratio""".split()
+JOBS_WITH_VARIANTS = ["read_genotyping", "read_genotype_concordance", "novel_tumor_alleles"]
 
 
 @pytest.fixture(scope="module")
 def without_reads(spark, awkward, tmp_path_factory):
-    """The awkward tables, with a `store` in place of their reads."""
+    """The awkward tables, with a `store`, `ingested` reads and `cohorts` for their sources."""
     folder = tmp_path_factory.mktemp("stored") / "tables"
-    shutil.copytree(awkward, folder, ignore=shutil.ignore_patterns("aligned_reads.*"))
+    sources = shutil.ignore_patterns("aligned_reads.*", "variant_records.*")
+    shutil.copytree(awkward, folder, ignore=sources)
+    reads_ingest(spark, awkward, output=f"{folder}/ingested")
+    Cohorts(Tables(spark, awkward), ()).save_snapshot(f"{folder}/cohorts")
     ReadStore.create(Tables(spark, awkward).reads(), f"{folder}/store")
     return str(folder)
 
@@ -35,12 +46,56 @@ def partition_filters(frame):
     return " ".join(re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", executed_plan(frame)))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", JOBS + GENOME_JOBS)
 def test_a_job_gives_the_same_rows_from_the_store(spark, awkward, without_reads, name):
     result = all_plans()[name](spark, without_reads, store=f"{without_reads}/store")
     assert_matches_sql(result, name, awkward)
 
 
+@pytest.mark.parametrize("name", ["approx_library_complexity", "copy_number_segments"])
+def test_an_estimate_is_the_same_from_the_store(spark, awkward, without_reads, name):
+    plan = all_plans()[name]
+    from_store = plan(spark, without_reads, store=f"{without_reads}/store").collect()
+    expected = [pytest.approx(tuple(row)) for row in sorted(plan(spark, awkward).collect())]
+    assert list(map(tuple, sorted(from_store))) == expected
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_VARIANTS)
+def test_a_job_on_reads_and_variants_needs_neither_source(spark, awkward, without_reads, name):
+    stores = {"read_store": f"{without_reads}/store", "variant_store": f"{without_reads}/cohorts"}
+    assert_matches_sql(all_plans()[name](spark, without_reads, **stores), name, awkward)
+
+
+@pytest.mark.parametrize("name", ["pileup_report", "depth_report", "read_integrity_audit"])
+def test_ingested_reads_serve_as_a_store(spark, awkward, without_reads, name):
+    result = all_plans()[name](spark, without_reads, store=f"{without_reads}/ingested")
+    assert_matches_sql(result, name, awkward)
+
+
+def test_saved_reads_come_back_whole_and_repeated_as_delivered(spark, tables_of, tmp_path):
+    reads = [read("mapped", 5, "AC"), read("unmapped", None, "GT")]
+    tables = Tables(spark, tables_of(aligned_reads=[*reads * 3, read("once", 9, "A", set_id="b")]))
+    ReadStore.create(tables.reads(), f"{tmp_path}/store")
+    reads_ingest(spark, tables.folder, output=f"{tmp_path}/ingested")
+    for layout in ("store", "ingested"):
+        for sets in ([], ["b"], ["absent"]):
+            fetched = fetch_reads(tables, f"{tmp_path}/{layout}", sets=sets)
+            assert sorted(fetched.collect()) == sorted(tables.reads(*sets).collect())
+
+
+def test_half_ingested_reads_are_refused(spark, awkward, tmp_path):
+    tables = Tables(spark, awkward)
+    tables.reads().write.parquet(f"{tmp_path}/reads")
+    with pytest.raises(FileNotFoundError):
+        fetch_reads(tables, str(tmp_path))
+
+
+def test_a_genome_job_skips_the_folders_of_other_sets(spark, without_reads, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    reads = fetch_reads(Tables(spark, without_reads), f"{without_reads}/store", sets=["wanted"])
+    assert "wanted" in partition_filters(reads)
+
+
 def test_set_contig_and_bin_are_partition_filters(spark, without_reads, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     scan = reads_region_scan(spark, without_reads, store=f"{without_reads}/store")
