@@ -122,6 +122,34 @@ class Manifest:
             *_LEAF, "new_leaf", "element_at(copies, -1).digest AS root", "copies"
         )
 
+    def audit(self, documents: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+        """The doc_ids whose rows differ from those of the manifest; none if the table is intact.
+
+        Each has n_missing listed rows, n_added unlisted ones, and the `status` missing, added or,
+        with both, altered. Every repeat of a row counts, and null ids count as one id. Where just
+        one row took another's place, `leaf` and `new_leaf` make it a revision for `branch`.
+        """
+        listed = self._tiers[0].selectExpr("inline(arrays_zip(doc_ids, levels[0]))", "-1")
+        found = documents.select(F.col("doc_id").cast("long"), leaf_digest(fields), F.lit(1))
+        surplus, is_swap = F.col("surplus"), F.expr("n_missing = 1 AND n_added = 1")
+        status = F.when(F.col("n_added") == 0, "missing").when(F.col("n_missing") == 0, "added")
+        return (
+            listed.union(found)
+            .toDF("doc_id", "digest", "surplus")
+            .groupBy("doc_id", "digest")
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+            .groupBy("doc_id")
+            .agg(
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("n_missing"),
+                F.sum(F.greatest(surplus, F.lit(0))).alias("n_added"),
+                F.min_by("digest", surplus).alias("leaf"),
+                F.max_by("digest", surplus).alias("new_leaf"),
+            )
+            .withColumns({name: F.when(is_swap, F.col(name)) for name in ("leaf", "new_leaf")})
+            .withColumn("status", status.otherwise("altered"))
+        )
+
     def nodes(self, version: DataFrame | None = None) -> DataFrame:
         """Every node's tree, level, index and digest: as stored, or in one row of `branch`."""
         shared = reduce(DataFrame.union, _tier_nodes(self._tiers))

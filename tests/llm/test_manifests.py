@@ -72,11 +72,33 @@ def test_a_version_shares_all_other_nodes_and_leaves_the_manifest_as_it_was(spar
         manifest.nodes(versions)
 
 
+def test_an_audit_names_what_was_altered_lost_and_added(spark, manifest):
+    assert manifest.audit(table(spark, ROWS[::-1])).isEmpty()
+    edited, lost, doubled = ROWS[1:4]
+    revised, new = (*edited[:4], "another text"), (5000, None, None, None, None)
+    rows = [row for row in ROWS if row not in (edited, lost) and row[0] is not None]
+    rows.remove(next(row for row in rows if row[0] == 5))
+    report = manifest.audit(table(spark, [*rows, revised, doubled, new]))
+    assert tuples(report, "doc_id", "status", "n_missing", "n_added") == [
+        (None, "missing", 6, 0),
+        (5, "missing", 1, 0),
+        (doubled[0], "added", 0, 1),
+        (lost[0], "missing", 1, 0),
+        (edited[0], "altered", 1, 1),
+        (5000, "added", 0, 1),
+    ]
+    (version,) = manifest.branch(report).collect()
+    rebuilt = [[leaf_of(revised if row == edited else row) for row in own] for own in grouped(ROWS)]
+    assert (version.doc_id, version.root) == (edited[0], forest(rebuilt)[-1][-1][0])
+
+
 def test_a_lone_row_is_its_own_root_and_no_row_has_none(spark, tmp_path):
     lone, leaf = Manifest.write(table(spark, ROWS[:1]), f"{tmp_path}/lone"), leaf_of(ROWS[0])
     assert tuples(lone.proofs(), "leaf", "subroot", "root", "proof") == [(leaf, leaf, leaf, [])]
     empty = Manifest.write(table(spark, []), f"{tmp_path}/empty")
     assert empty.root() is None and empty.proofs().isEmpty() and empty.nodes().isEmpty()
+    assert tuples(lone.audit(table(spark, [])), "status") == [("missing",)]
+    assert tuples(empty.audit(table(spark, ROWS[:1])), "status") == [("added",)]
     with pytest.raises(FileExistsError):
         Manifest.write(table(spark, []), lone.path)
     with pytest.raises(FileNotFoundError):
