@@ -16,6 +16,7 @@ Values never leave the task that found them; only their hashes are shuffled and
 """
 
 import hmac
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from genoframe.llm.credentials import DECLARING_KINDS, FORMAL_KINDS, KINDS, find_candidates
+from genoframe.llm.frames import row_key, spare_name, whole_text
 from genoframe.llm.texts import map_texts
 from genoframe.operators.groups import sized_for_join
 from genoframe.sources.folders import stored
@@ -133,6 +135,49 @@ class SecretScan:
         )
 
 
+def redact_secrets(
+    documents: DataFrame,
+    owner: Column,
+    repository: Column,
+    rules: OwnershipRules = OwnershipRules(),
+    verdicts: Collection[str] = (LIVE, SHARED),
+    mark: str = "[secret]",
+) -> DataFrame:
+    """All rows and columns, with `mark` for each finding of a `SecretScan` with these `verdicts`.
+
+    Overlapping findings share one mark. Other texts, null and empty ones included, stay as they
+    are, so by default a tutorial keeps its example key. Repeated rows stay repeated.
+    """
+    holders = owner.alias("owner"), repository.alias("repository")
+    keyed = documents.select(row_key().alias("doc_id"), "text", *holders)
+    findings = SecretScan.of(keyed, F.col("owner"), F.col("repository"), rules).findings()
+    places = findings.where(F.col("verdict").isin(list(verdicts))).select("doc_id", "start", "end")
+    places = stored(places.distinct(), "secret-places")
+    spans = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
+    own = spare_name(documents)
+    found = places.groupBy("doc_id").agg(spans).select(F.struct("doc_id", "spans").alias(own))
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), lists.to_pylist())
+        return pa.array([text and _marked(text, spans, mark) for text, spans in rows], pa.string())
+
+    redacted = redact(F.when(F.isnotnull(own), whole_text()), f"{own}.spans")
+    is_its_row = row_key() == F.col(f"{own}.doc_id")
+    joined = documents.join(sized_for_join(found, 3 * places.count()), is_its_row, "left")
+    return joined.withColumn("text", F.coalesce(redacted, "text")).drop(own)
+
+
+def _marked(text: str, spans: list[list[int]], mark: str) -> str:
+    """The text with a mark for each run of overlapping spans, which come in order of start."""
+    kept, done = [], 0
+    for start, end in spans:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return mark.join([*kept, text[done:]])
+
+
 def _hashed_candidates(key: bytes) -> Column:
     def describe(texts: pa.Array) -> pa.Array:
         lists = [[] for _ in range(len(texts))]

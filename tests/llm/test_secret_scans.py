@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from genoframe.llm import queries
 from genoframe.llm.credentials import find_candidates
-from genoframe.llm.secret_scans import OwnershipRules, SecretScan
+from genoframe.llm.secret_scans import OwnershipRules, SecretScan, redact_secrets
 from tests.llm.corpora import documents, frame, odd_rows, ordered, prose
 from tests.support.compare import tuples
 
@@ -123,6 +123,23 @@ def test_odd_rows(spark):
     assert scan(spark, []).spans().collect() == []
 
 
+def test_redaction_removes_exposed_secrets_and_nothing_else(spark):
+    long, tutorial = prose(1, 120_000), f"api_key = {generated(0)}"
+    leaks = {
+        f"😀 token={'0f1e2d3c' * 3} é AKIA{generated(1).upper()}": "😀 [secret] é [secret]",
+        f"{generated(2)} {long} {generated(2)}!": f"[secret] {long} [secret]!",
+    }
+    rows = [(*row, None) for row in odd_rows(500)]
+    rows += [(20 + i, tutorial, f"user{i}") for i in range(5)]
+    rows += [(doc_id, text, "ada") for text in leaks for doc_id in (6, 6, None)]
+    table, holders = documents(spark, rows, clashing=True), (F.col("source"), F.col("doc_id"))
+    result = redact_secrets(table, *holders)
+    assert result.columns == table.columns
+    expected = [(doc_id, leaks.get(text, text), source) for doc_id, text, source in rows]
+    assert ordered(row[:3] for row in result.collect()) == ordered(expected)
+    assert redact_secrets(documents(spark, []), *holders).collect() == []
+
+
 def test_delivered_documents(spark, delivered):
     texts = dict(tuples(queries.read_table(spark, delivered, "documents"), "doc_id", "text"))
     result = queries.secret_findings(spark, delivered).collect()
