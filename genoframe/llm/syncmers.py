@@ -6,16 +6,24 @@ every text that holds it. About 2 in k - s + 1 k-mers are chosen, and at least o
 a row: texts that share 2k - s - 1 code points share an anchor.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrow import list_offsets, to_lists
-from genoframe.llm.texts import SubstringHashes, code_points, map_texts
+from genoframe.llm.frames import whole_text
+from genoframe.llm.texts import SubstringHashes, code_points, long_apart, map_texts, release_memory
 
 ANCHORS = "array<struct<position: int, hash: long>>"
 MATCH = "likeness double, n_shared long, shift long, n_aligned long"
+COMPARISONS = f"array<struct<digest string, n_anchors long, {MATCH}>>"
+
+_MATCH_FIELDS = ["likeness", "n_shared", "shift", "n_aligned"]
 
 # Every code point takes part in a dozen passes, which are quickest over short arrays.
 _PIECE_BYTES = 1 << 16
@@ -31,41 +39,43 @@ def anchors(text: Column | str = "text", k: int = 32, s: int = 8) -> Column:
 
     A text too short to have one, also an empty or null one, is its own single anchor.
     """
-    if not 0 < s < k:
-        raise ValueError("s must be positive and less than k")
+    choose, choose_in_parts = _choosers(k, s)
+    return map_texts(choose, ANCHORS, text, _PIECE_BYTES, choose_in_parts)
 
-    def choose(texts: pa.Array) -> pa.Array:
-        points, offsets = code_points(texts)
-        content = SubstringHashes(points)
-        starts = _syncmer_starts(content, len(points), k, s)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        inside = starts + k <= offsets[rows + 1]
-        starts, rows = starts[inside], rows[inside]
-
-        bare = np.flatnonzero(np.bincount(rows, minlength=len(texts)) == 0)
-        places = np.searchsorted(rows, bare)
-        ends = np.insert(starts + k, places, offsets[bare + 1])
-        starts, rows = np.insert(starts, places, offsets[bare]), np.insert(rows, places, bare)
-        found = _as_anchors(starts - offsets[rows], content.between(starts, ends))
-        return to_lists(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
-
-    def choose_in_parts(text: pa.Array) -> pa.Array:
-        whole, found = text[0].as_py(), []
-        for first in range(0, len(whole), _PIECE_BYTES):
-            points, _ = code_points(pa.array([whole[first : first + _PIECE_BYTES + k - 1]]))
-            content = SubstringHashes(points)
-            starts = _syncmer_starts(content, len(points), k, s)
-            found.append(_as_anchors(first + starts, content.between(starts, starts + k)))
-        n_found = sum(map(len, found))
-        return to_lists(pa.concat_arrays(found), [0, n_found]) if n_found else choose(text)
 
-    return map_texts(choose, ANCHORS, text, _PIECE_BYTES, choose_in_parts)
+def compare_texts(text: Column | str, *others: Column | str, k: int = 32, s: int = 8) -> Column:
+    """Fingerprint a row's texts and `match` the first with each, without returning any anchors.
+
+    Gives a list with an entry per text, the first included: the `digest` of its anchors in 32
+    hexadecimal digits, n_anchors and the fields of `match`. Null is the empty text. A text that
+    recurs within a batch of rows, such as one row's partner that is the next row's own, is
+    fingerprinted once.
+    """
+    choosers = _choosers(k, s)
 
+    def compare(*columns: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays(columns).dictionary_encode()
+        distinct, keyed = numbered.dictionary, []
+        for piece, is_long in long_apart(distinct, _PIECE_BYTES):
+            keyed += _unpacked(choosers[is_long](distinct[piece]))
+        summaries = [(_digest(*own), len(own[0])) for own in keyed]
 
-def digest(found: Column | str) -> Column:
-    """A list of `anchors` in 32 hexadecimal digits, which are equal for equal lists."""
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), found)), 16, "0") for seed in (0, 1))
-    return F.lower(F.concat(*halves))
+        def entry(first: int, other: int) -> tuple:
+            n_anchors = summaries[other][1]
+            if first == other:
+                return *summaries[other], 1.0, n_anchors, 0, n_anchors
+            return *summaries[other], *_match_one(keyed[first], keyed[other])
+
+        rows = numbered.indices.to_numpy().reshape(len(columns), -1).T.tolist()
+        fields = zip(*(entry(row[0], other) for row in rows for other in row))
+        names = ["digest", "n_anchors", *_MATCH_FIELDS]
+        entries = pa.StructArray.from_arrays([pa.array(field) for field in fields], names)
+        release_memory()
+        return to_lists(entries, np.arange(len(rows) + 1) * len(columns))
+
+    # Marked so that the optimizer does not evaluate it a second time for a filter.
+    once = F.arrow_udf(compare, COMPARISONS).asNondeterministic()
+    return once(*map(whole_text, (text, *others)))
 
 
 def match(left: Column | str, right: Column | str) -> Column:
@@ -78,12 +88,51 @@ def match(left: Column | str, right: Column | str) -> Column:
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         columns = zip(*map(_match_one, _unpacked(lefts), _unpacked(rights)))
-        names = ["likeness", "n_shared", "shift", "n_aligned"]
-        return pa.StructArray.from_arrays([pa.array(column) for column in columns], names)
+        return pa.StructArray.from_arrays([pa.array(column) for column in columns], _MATCH_FIELDS)
 
     return F.arrow_udf(compare, MATCH)(left, right)
 
 
+def _choosers(k: int, s: int) -> tuple[Callable[[pa.Array], pa.Array], ...]:
+    """The kernels that find the anchors of a piece of texts, and of one very long text."""
+    if not 0 < s < k:
+        raise ValueError("s must be positive and less than k")
+    return partial(_choose, k=k, s=s), partial(_choose_in_parts, k=k, s=s)
+
+
+def _choose(texts: pa.Array, k: int, s: int) -> pa.Array:
+    points, offsets = code_points(texts)
+    content = SubstringHashes(points)
+    starts = _syncmer_starts(content, len(points), k, s)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    inside = starts + k <= offsets[rows + 1]
+    starts, rows = starts[inside], rows[inside]
+
+    bare = np.flatnonzero(np.bincount(rows, minlength=len(texts)) == 0)
+    places = np.searchsorted(rows, bare)
+    ends = np.insert(starts + k, places, offsets[bare + 1])
+    starts, rows = np.insert(starts, places, offsets[bare]), np.insert(rows, places, bare)
+    found = _as_anchors(starts - offsets[rows], content.between(starts, ends))
+    return to_lists(found, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _choose_in_parts(text: pa.Array, k: int, s: int) -> pa.Array:
+    whole, found = text[0].as_py(), []
+    for first in range(0, len(whole), _PIECE_BYTES):
+        points, _ = code_points(pa.array([whole[first : first + _PIECE_BYTES + k - 1]]))
+        content = SubstringHashes(points)
+        starts = _syncmer_starts(content, len(points), k, s)
+        found.append(_as_anchors(first + starts, content.between(starts, starts + k)))
+    n_found = sum(map(len, found))
+    return to_lists(pa.concat_arrays(found), [0, n_found]) if n_found else _choose(text, k, s)
+
+
+def _digest(positions: np.ndarray, keys: np.ndarray) -> str:
+    state = xxhash.xxh3_128(positions.data)
+    state.update(keys.data)
+    return state.hexdigest()
+
+
 def _as_anchors(positions: np.ndarray, hashes: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([positions.astype(np.int32), hashes], ["position", "hash"])
 

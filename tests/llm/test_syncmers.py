@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genoframe.llm import syncmers
 from genoframe.llm.texts import SubstringHashes
@@ -61,5 +62,20 @@ def test_likeness_is_the_jaccard_similarity_of_the_anchors_as_multisets(spark):
     assert [row[0].likeness for row in found] == pytest.approx(expected)
 
 
+def test_comparing_texts_equals_matching_their_anchors(spark):
+    texts = [prose(1, 60), prose(1, 40) * 3, prose(2, 9) + prose(1, 60)]
+    texts += ["😀é" * 40, "x", "", None]
+    long = prose(3, 400) * 1200
+    pairs = [(left, right) for left in texts for right in texts] + [(long, "moved " + long)]
+    left, right = syncmers.anchors("left"), syncmers.anchors("right")
+    columns = syncmers.compare_texts("left", "right"), syncmers.match(left, right), F.size(right)
+    found = frame(spark, pairs, left="string", right="string").select(*columns).collect()
+    for (a, b), ((own, other), matched, n_anchors) in zip(pairs, found, strict=True):
+        assert other[1:] == (n_anchors, *matched)
+        assert own[2:] == (1, own.n_anchors, 0, own.n_anchors)
+        assert (own.digest == other.digest) == ((a or "") == (b or ""))
+
+
 def test_empty_table(spark):
+    assert documents(spark, []).select(syncmers.compare_texts("text", "text")).collect() == []
     assert syncmers.fingerprint_documents(documents(spark, [])).collect() == []
