@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.contigs import is_numbered_contig
 from genoframe.functions.genotypes import call_count
 from genoframe.functions.reads import read_end, read_length
-from genoframe.operators.groups import without_copies
+from genoframe.operators.groups import without_rare_copies
 from genoframe.operators.intervals import overlap_join, overlapping_any
 from genoframe.operators.regions import VARIANT_JOIN_TILE
 
@@ -50,9 +50,11 @@ def count_by_region(reads: DataFrame, records: DataFrame, regions: DataFrame) ->
 
 
 def _belonging(items: DataFrame, span: list[Column], regions: DataFrame, key: str) -> DataFrame:
-    spans = items.select(*span, F.struct("*").alias("item"))
+    # Plain columns, unlike a struct of them, let the search for copies read just the key and span.
+    own = {name: f"_item_{name}" for name in items.columns}
+    spans = items.select(*span, *(F.col(name).alias(alias) for name, alias in own.items()))
     found = overlapping_any(spans, regions.select(*_SPAN), _TRACK, VARIANT_JOIN_TILE)
-    return without_copies(found.select("item.*"), key)
+    return without_rare_copies(found.select(*own.values()).toDF(*own), key)
 
 
 def _read_span() -> list[Column]:

@@ -113,6 +113,30 @@ def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(list(keys))
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of `key` that several rows have, with their number n_copies. Computed once."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("n_copies"))
+    return checkpointed(counts.where("n_copies > 1"))
+
+
+def without_rare_copies(rows: DataFrame, key: str, repeated: DataFrame | None = None) -> DataFrame:
+    """`without_copies` for a scan of wide rows, which costs less to repeat than to sort.
+
+    Only the rows with one of the `repeated_keys`, which may be given, are sorted and shuffled.
+    If those keys are too many to broadcast, all rows are.
+    """
+    repeated = repeated_keys(rows, key) if repeated is None else repeated
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return rows
+    if n_repeated > BROADCAST_ROWS:
+        return without_copies(rows, key)
+    keys = F.broadcast(repeated.select(F.col(key).alias("_key")))
+    is_repeated = F.col(key).eqNullSafe(F.col("_key"))
+    firsts = without_copies(rows.join(keys, is_repeated, "left_semi"), key)
+    return rows.join(keys, is_repeated, "left_anti").union(firsts)
+
+
 def small_groups(rows: DataFrame, key: str, value: str, max_size: int) -> DataFrame:
     """The groups of at most `max_size` rows, each as its key and the list `members` of its values.
 

@@ -1,25 +1,30 @@
-"""Tables with a folder per set, contig and genomic bin, of which a search opens only what it needs.
+"""Tables laid out by set, contig and genomic bin, of which a search opens only what it needs.
 
 A row lies in the bin of its start, however far it reaches. A list beside the table says where each
 bin's rows start and end. A search is first answered from that list, so it neither lists nor opens
 any other folder, and one long row makes it look back to just that row's bin.
+
+A table of few bins has a folder for each. A file costs as much time as thousands of rows do, so in
+any other table a set's neighbouring bins share a folder, a *pack*, until it has enough rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of
+from genoframe.operators.groups import attach, sized_for_join
 from genoframe.operators.intervals import as_ranges, near_ranges, overlap_join
-from genoframe.sources.folders import Folder
+from genoframe.sources.folders import Folder, checkpointed
 
-# A search for more bins than this leaves the choice of folders to its partition filters alone.
+# A search for more bins than this leaves the choice of what to read to its filters alone.
 MAX_OPENED_BINS = 100_000
 
-_BIN_FOLDER = r"([^/]+/[^/]+/[^/]+)/[^/]+\z"
+# A table with more bins than this is written in packs.
+MAX_BIN_FOLDERS = 256
 
 
 @dataclass(frozen=True)
@@ -31,16 +36,27 @@ class BinnedTable:
     schema: str
     set_column: str
     start: str
+    pack_rows: int = 2**16
 
     def write(self, rows: DataFrame, end: Column, bin_width: int, *totals: Column) -> None:
         """Write the rows in order of position, and the list of bins with these aggregates.
 
-        One task writes a bin, as one file, unless the bin is so deep that it is split.
+        One task writes a folder, as one file, unless it holds so much that it is split.
         """
         key = [self.set_column, "contig", "bin"]
-        binned = rows.withColumn("bin", bin_of(self.start, bin_width)).hint("rebalance", *key)
-        binned.sortWithinPartitions(*key, self.start).write.partitionBy(key).parquet(self._root)
-        folder = F.regexp_extract("_metadata.file_path", _BIN_FOLDER, 1).alias("folder")
+        binned = rows.withColumn("bin", bin_of(self.start, bin_width))
+        packs = checkpointed(self._packs(binned.groupBy(key).count()))
+        pack = [self.set_column, "pack"]
+        n_bins, n_packs = packs.agg(F.count("*"), F.count_distinct(F.struct(*pack))).first()
+        if n_bins <= MAX_BIN_FOLDERS:
+            levels, dealt = key, binned.hint("rebalance", *key)
+        else:
+            packed = attach(binned, sized_for_join(packs, n_bins), key)
+            levels, dealt = pack, packed.hint("rebalance", n_packs, *pack)
+        ordered = dealt.sortWithinPartitions(*dict.fromkeys([*levels, *key, self.start]))
+        ordered.write.partitionBy(levels).parquet(self._root)
+        file = F.substring_index("_metadata.file_path", "/", -len(levels) - 1)
+        folder = F.substring_index(file, "/", len(levels)).alias("folder")
         self._read([self._root], folder).groupBy(*key, "folder").agg(
             *totals,
             F.min(self.start).alias("first_pos"),
@@ -78,7 +94,8 @@ class BinnedTable:
         listed, paths = wanted.limit(MAX_OPENED_BINS + 1).toArrow(), [self._root]
         if len(listed) <= MAX_OPENED_BINS:
             wanted = self.home.spark.createDataFrame(listed)
-            paths = [f"{self._root}/{unquote(folder)}" for folder in listed["folder"].to_pylist()]
+            folders = listed["folder"].unique().to_pylist()
+            paths = [f"{self._root}/{unquote(folder)}" for folder in folders]
         return near_ranges(self._read(paths), "bin", as_ranges(wanted), track)
 
     @property
@@ -88,10 +105,17 @@ class BinnedTable:
     def _bins(self) -> DataFrame:
         return self.home.spark.read.parquet((self.home / "bins").path)
 
+    def _packs(self, sizes: DataFrame) -> DataFrame:
+        """Replace each bin's `count` of rows by the number of its `pack` within its set."""
+        along = Window.partitionBy(self.set_column).orderBy("contig", "bin")
+        n_before = F.sum("count").over(along) - F.col("count")
+        return sizes.withColumn("pack", bin_of(n_before, self.pack_rows)).drop("count")
+
     def _read(self, paths: Sequence[str], *extra: Column) -> DataFrame:
         spark, schema = self.home.spark, f"{self.schema}, bin bigint"
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         rows = spark.read.schema(schema).option("basePath", self._root).parquet(*paths)
         # A folder's name cannot tell an empty value from null, and these two are never null.
-        return rows.select("*", *extra).fillna("", [self.set_column, "contig"])
+        named = [self.set_column] if "pack" in rows.columns else [self.set_column, "contig"]
+        return rows.select("*", *extra).drop("pack").fillna("", named)

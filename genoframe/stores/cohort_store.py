@@ -37,6 +37,9 @@ _ACCOUNTS = "variant_set_id string, n_read bigint, n_dropped bigint"
 _HIDDEN_CATALOG, _SET_MARK = "_cohorts", "set-"
 _SAVED_TABLES = ("variant_records", "callsets")
 
+# A record holds a call per sample, so that few of them fill a file.
+_PACK_ROWS = 2**13
+
 
 def open_cohorts(
     tables: Tables, sets: Sequence[str] = (), store: str | None = None, snapshot: str | None = None
@@ -220,4 +223,4 @@ class SavedTables(Tables):
 
 
 def _binned(home: Folder) -> BinnedTable:
-    return BinnedTable(home, "variants", _SAVED_VARIANTS, "variant_set_id", "start_pos")
+    return BinnedTable(home, "variants", _SAVED_VARIANTS, "variant_set_id", "start_pos", _PACK_ROWS)

@@ -77,6 +77,19 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def sorted_for_copies(monkeypatch):
+    """A list that gains the number of rows of every frame that is sorted to drop its copies."""
+    sizes, at_most = [], groups._at_most
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return at_most(rows, *arguments)
+
+    monkeypatch.setattr(groups, "_at_most", counting)
+    return sizes
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, configure):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""

@@ -13,6 +13,7 @@ from genoframe.plans.catalog import all_plans
 from genoframe.plans.population import pcoa
 from genoframe.plans.variants import search, storage
 from genoframe.sources.tables import Tables
+from genoframe.stores import cohort_store
 from genoframe.stores.cohort_store import open_cohorts
 from tests.support.compare import assert_matches_sql, assert_same_rows, executed_plan, tuples
 from tests.support.rows import read, record
@@ -184,3 +185,22 @@ def test_an_extract_holds_whole_items_once_and_later_needs_no_source(spark, tabl
         for name in ("aligned_reads", "variant_records"):
             before, after = (Tables(spark, at)[name].toJSON().collect() for at in (source, output))
             assert sorted(after) == sorted({row for row in before if '"in ' in row})
+
+
+def test_an_extract_over_many_thin_bins_needs_few_files(spark, tables_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohort_store, "_PACK_ROWS", 100)
+    records = [record(f"v{n}", 10 * n, {"a": [0, 1]}) for n in range(1, 400)]
+    source = tables_of(
+        aligned_reads=[read(f"r{n}", 10 * n, "AC") for n in range(400)],
+        variant_records=[record("block", 0, end_pos=3000), *records, records[-1]],
+        scan_regions=[(1, "atlas", "1", 2500, 2530), (2, "s", "1", 11, 3000)],
+    )
+    stores = {"read_store": f"{tmp_path}/reads", "variant_store": f"{tmp_path}/cohorts"}
+    counts = storage.region_extract(spark, source, bin_width=10, **stores)
+    assert_matches_sql(counts, "region_extract", source)
+    assert len(list(tmp_path.glob("reads/mapped/**/part-*"))) == 1
+    assert len(list(tmp_path.glob("cohorts/variants/**/part-*"))) == 4
+
+    found = search.variants_overlap_scan(spark, source, store=stores["variant_store"])
+    assert sorted(re.findall(r"/pack=(\d+)/", " ".join(found.inputFiles()))) == ["0", "2"]
+    assert_matches_sql(found, "variants_overlap_scan", source)

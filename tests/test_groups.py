@@ -58,6 +58,15 @@ def test_copies_are_dropped_before_the_shuffle(hot):
     assert "1, Partial" in executed_plan(distinct)
 
 
+@pytest.mark.parametrize(("max_keys", "n_sorted"), [(2, 10_002), (1, 30_000)])
+def test_rare_copies_alone_are_sorted(hot, monkeypatch, sorted_for_copies, max_keys, n_sorted):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", max_keys)
+    distinct = groups.without_rare_copies(hot, "key")
+    assert distinct.columns == hot.columns
+    assert tuples(distinct, "key") == tuples(hot.select("key").distinct())
+    assert sorted_for_copies == [n_sorted]
+
+
 @pytest.mark.parametrize("local_rows", [10, 0])
 def test_report_skeleton(spark, monkeypatch, local_rows):
     monkeypatch.setattr(groups, "CATALOG_ROWS", local_rows)
