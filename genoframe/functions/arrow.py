@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A kernel holds some twenty 8-byte numbers per list element, which makes 20 MB for a slice.
+SLICE_ELEMENTS = 2**17
+
 
 def list_offsets(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The n + 1 offsets that delimit the n rows of a list column once it is flattened."""
@@ -71,6 +74,17 @@ def key_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.any([change.to_numpy(zero_copy_only=False) for change in changes], axis=0)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """All rows, in non-empty slices with at most `SLICE_ELEMENTS` in a list column, plus one row.
+
+    Spark fills a batch with thousands of rows, however much a kernel makes of their lists.
+    """
+    for batch in batches:
+        cuts = run_offsets(list_offsets(batch[column])[:-1] // SLICE_ELEMENTS)
+        for first, end in pairwise(cuts.tolist()):
+            yield batch[first:end]
+
+
 def stream_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.arrays import list_sum
 from genoframe.functions.arrow import (
     flatten_lists,
+    in_slices,
     list_offsets,
     matrix_to_lists,
     owners,
@@ -167,7 +168,7 @@ def _add_up_margins(pieces: DataFrame) -> DataFrame:
     """Per sample i, row_sum and diagonal, from pieces that know the `total` of their whole row."""
 
     def add(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches, "members"):
             members, offsets = flatten_lists(batch["members"])
             cells, places = np.unique(owners(offsets) << 32 | members, return_inverse=True)
             counts, rows = np.bincount(places, flatten_lists(batch["counts"])[0]), cells >> 32

@@ -1,13 +1,16 @@
 """What is derived from a carrier matrix without forming the similarity matrix."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from genoframe.functions.arrow import matrix_to_lists
 from genoframe.operators import carriers, krylov, similarity
 from genoframe.operators.carriers import CarrierMatrix, SampleIndex
 from genoframe.operators.ordination import Ordination, matrix_free_axes
 from genoframe.sources.folders import checkpointed
 from tests.support.compare import tuples
+from tests.support.kernels import kernel_of, with_peak_mb
 
 
 @pytest.fixture(params=[2, 8], ids=["two blocks", "one block"])
@@ -36,3 +39,15 @@ def test_matrix_free_axes_equal_the_dense_ones_and_store_the_matrix_once(matrix,
     monkeypatch.setattr(krylov, "checkpointed", counted)
     assert coordinates(matrix_free_axes(matrix, 2)) == pytest.approx(expected, abs=1e-6)
     assert len(copies) == 1
+
+
+def test_margins_of_a_full_batch_take_little_memory(spark):
+    ones = np.ones((10_000, 300), int)
+    lists = {"members": matrix_to_lists(ones * np.arange(300)), "counts": matrix_to_lists(ones)}
+    batch = pa.record_batch({**lists, "weight": ones[:, 0], "total": ones.sum(axis=1)})
+    add = kernel_of(similarity._add_up_margins, spark.createDataFrame(pa.table(batch[:1])))
+    partial, peak = with_peak_mb(lambda: pa.Table.from_batches(add([batch, batch[:0]])))
+    sums = partial.group_by("i").aggregate([("row_sum", "sum"), ("diagonal", "sum")])
+    assert sums["row_sum_sum"].to_pylist() == [3_000_000] * 300
+    assert sums["diagonal_sum"].to_pylist() == [10_000] * 300
+    assert peak < 30
