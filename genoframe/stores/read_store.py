@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from genoframe.functions.contigs import MEGABASE
 from genoframe.functions.reads import has_unknown_operation, is_mapped, read_end, read_length
-from genoframe.operators.groups import without_copies
+from genoframe.operators.groups import repeated_keys, sized_for_join, without_rare_copies
 from genoframe.operators.regions import Region, Request, read_regions, regions_table
 from genoframe.session import run_together
 from genoframe.sources.folders import Folder
@@ -91,15 +91,15 @@ class ReadStore:
     @classmethod
     def create(cls, reads: DataFrame, path: str, bin_width: int = MEGABASE) -> "ReadStore":
         """Store each distinct flat read in the bin of its position. `path` must be vacant."""
-        mapped = _counted_once(reads.where(is_mapped()))
-        unmapped = _counted_once(reads.where(~is_mapped()))
+        mapped, unmapped = reads.where(is_mapped()), reads.where(~is_mapped())
         totals = F.count("*").alias("n_reads"), F.sum(read_length()).alias("n_bases")
         folder = Folder(reads.sparkSession, path)
         with folder.publishing() as new:
+            table = cls(new)._table
             run_together(
                 folder.spark,
-                lambda: cls(new)._table.write(mapped, read_end(), bin_width, *totals),
-                lambda: unmapped.write.parquet((new / "unmapped").path),
+                lambda: table.write(_counted_once(mapped), read_end(), bin_width, *totals),
+                lambda: _counted_once(unmapped).write.parquet((new / "unmapped").path),
             )
         return cls(folder)
 
@@ -153,6 +153,7 @@ def _of_sets(reads: DataFrame, sets: Sequence[str]) -> DataFrame:
 
 def _counted_once(reads: DataFrame) -> DataFrame:
     """One row per read_id, with the n_copies in which it was delivered."""
-    repeated = reads.groupBy("read_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    distinct = without_copies(reads, "read_id")
-    return distinct.join(repeated, "read_id", "left").fillna({"n_copies": 1})
+    repeated = repeated_keys(reads, "read_id")
+    distinct = without_rare_copies(reads, "read_id", repeated)
+    counts = sized_for_join(repeated, repeated.count())
+    return distinct.join(counts, "read_id", "left").fillna({"n_copies": 1})

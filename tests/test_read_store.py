@@ -130,3 +130,23 @@ def test_searches_open_just_the_bins_that_they_need(spark, tables_of, tmp_path,
         ReadStore.create(flat, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         ReadStore.open(spark, f"{tmp_path}/mapped")
+
+
+def test_thin_bins_share_files_and_only_copies_are_sorted(
+    spark, tables_of, tmp_path, sorted_for_copies
+):
+    reads = [read(f"r{n}", n * 10**6, "AC", set_id="007", contig="01") for n in range(300)]
+    reads += [reads[5], read("odd names", 7, "A", set_id="{a,*}:[+ %41", contig="")]
+    source = tables_of(aligned_reads=reads)
+    bins = all_plans()["reads_binned_store"](spark, source, output=str(tmp_path))
+    assert_matches_sql(bins, "reads_binned_store", source)
+    assert sorted_for_copies == [2]
+
+    store = ReadStore.open(spark, str(tmp_path))
+    assert len(opened(store.mapped())) == 2
+    found = store.starting_in("007", Region("01", 5 * 10**6, 7 * 10**6))
+    assert tuples(found, "read_id", "bin", "n_copies") == [("r5", 5, 2), ("r6", 6, 1)]
+    assert opened(found) == ["read_group_set_id=007/pack=0"]
+    assert tuples(store.near(Region("", 0, 10**18)), "read_id") == [("odd names",)]
+    tables = Tables(spark, source)
+    assert sorted(fetch_reads(tables, str(tmp_path)).collect()) == sorted(tables.reads().collect())
