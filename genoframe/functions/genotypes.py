@@ -48,6 +48,22 @@ def genotype_calls() -> Column:
     return F.arrays_zip("calls.callset_id", "calls.genotype")
 
 
+def first_calls() -> Column:
+    """The first of each sample's `genotype_calls` in a record, in any order."""
+
+    def unless_repeated(call: Column, before: Column) -> Column:
+        own = F.struct(call["callset_id"].alias("callset_id"), call["genotype"].alias("genotype"))
+        return F.when(call.isNotNull() & ~call["callset_id"].eqNullSafe(before), own)
+
+    ids = F.col("calls.callset_id")
+    places = F.transform(ids, lambda _, place: place)
+    by_sample = F.sort_array(F.arrays_zip("calls.callset_id", places, "calls.genotype"))
+    firsts = F.zip_with(by_sample, F.array_prepend(F.sort_array(ids), None), unless_repeated)
+    # Only a record that repeats a sample, or has a call without one, needs to be sorted.
+    is_plain = F.size(F.array_except(ids, F.array(F.lit(None).cast("string")))) == F.size(ids)
+    return F.when(is_plain, genotype_calls()).otherwise(F.array_compact(firsts))
+
+
 def call_count() -> Column:
     """A record's number of calls."""
     return list_length("calls.callset_id")

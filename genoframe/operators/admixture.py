@@ -10,15 +10,19 @@ problem exactly. Passes go on until all samples have settled, which takes about
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrow import list_offsets, lists_to_matrix, owners
-from genoframe.functions.genotypes import count_alleles, genotype_calls
+from genoframe.functions.arrays import list_length
+from genoframe.functions.arrow import flatten_lists, stream_groups
+from genoframe.functions.genotypes import count_alleles, first_calls
 from genoframe.functions.variants import is_variant_by_alternates, site_key
 from genoframe.operators.carriers import SampleIndex
 from genoframe.operators.groups import shuffled, sized_for_join, sum_vectors
@@ -26,6 +30,9 @@ from genoframe.sources.folders import checkpointed
 
 TILE_SAMPLES, TILE_SITES = 512, 256
 
+# Tiles get fewer sites where those of all blocks would together pass this many cells (32 MB).
+_STRIP_CELLS = 2**22
+
 # A block's curvatures have this many squared numbers per sample at most, which is 64 MB.
 MAX_POPULATIONS = 128
 MAX_PASSES = 100
@@ -33,6 +40,7 @@ MAX_PASSES = 100
 # A sample has settled if a step changes no share by more than this, and promises no more gain.
 SHARE_TOLERANCE, GAIN_TOLERANCE = 1e-3, 1e-2
 
+_SAMPLE_LISTS = ("called", "alternates", "references")
 _RESULT = "callset_id string, population string, proportion double, n_entries bigint"
 _STATE = """block bigint, shares array<double>, accepted array<double>, fits array<double>,
     n_entries array<bigint>, has_settled boolean"""
@@ -48,17 +56,18 @@ def estimate_admixture(
     two reference alleles there. A population with k alternates among n entries has the frequency
     (k + 0.5) / (n + 1). Proportions are null without entries, and no populations give no rows.
     """
-    reported = callsets.select("population").dropna().distinct().take(MAX_POPULATIONS + 1)
-    populations = sorted(row.population for row in reported)
+    reported = callsets.dropna(subset="population").groupBy("population").count()
+    sizes = dict(sorted(reported.take(MAX_POPULATIONS + 1)))
+    populations = list(sizes)
     if len(populations) > MAX_POPULATIONS:
         raise ValueError(f"more than {MAX_POPULATIONS} populations are reported")
     if not populations:
         return callsets.sparkSession.createDataFrame([], _RESULT)
-    samples = SampleIndex.of(callsets.select("callset_id", "variant_set_id", "population"))
+    samples = _by_population(callsets, populations)
     width = min(samples.size, TILE_SAMPLES)
     place = {"block": F.expr(f"sample_idx DIV {width}"), "member": F.col("sample_idx") % width}
     entries = _entries(variants.where(is_variant_by_alternates()), samples, carriers_only)
-    tiles = checkpointed(_tiles(entries.withColumns(place), populations, width))
+    tiles = checkpointed(_tiles(entries, list(sizes.values()), samples.size, width))
     fitted = _fit(tiles, width, len(populations), samples.size)
 
     def own(n_entries: Column, member: Column) -> Column:
@@ -98,70 +107,110 @@ def best_shares(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray) ->
     raise ArithmeticError("the constrained Newton step was not found")
 
 
+def _by_population(callsets: DataFrame, populations: Sequence[str]) -> SampleIndex:
+    """The samples numbered population by population, those without one last."""
+    rank = F.array_position(F.lit(populations), F.col("population"))
+    order = F.format_string("%03d%s", F.coalesce(rank, F.lit(len(populations) + 1)), "callset_id")
+    listed = callsets.select("callset_id", "variant_set_id", order.alias("order"))
+    samples = SampleIndex.of(listed, "order")
+    # Only a join finds every index of an id that is listed twice.
+    is_unique = samples.ids is not None and len(samples.ids.unique()) == samples.size
+    return samples if is_unique else replace(samples, ids=None)
+
+
 def _entries(variants: DataFrame, samples: SampleIndex, carriers_only: Sequence[str]) -> DataFrame:
-    """Per site_key and sample_idx, with its population, the n entries of which k are alternates."""
+    """Per record, the samples `called`, and each once for each of its alternates and references.
+
+    What a set of carriers implies at a site is one more record, without a variant_id.
+    """
+
+    def each_repeated(times: Callable[[Column], Column]) -> Column:
+        def repeated(call: Column) -> Column:
+            return F.array_repeat(call["callset_id"], times(call["genotype"]))
+
+        return F.flatten(F.transform("calls", repeated))
+
+    def n_references(genotype: Column) -> Column:
+        return list_length(genotype) - list_length(F.array_remove(genotype, 0))
+
     records = variants.withColumn("site_key", site_key())
-    counts = {"n": count_alleles("genotype", 0), "k": count_alleles("genotype", 1)}
-    called = (
-        records.select("site_key", "variant_id", F.posexplode(genotype_calls()))
-        .select("site_key", "variant_id", "pos", "col.*")
-        .withColumns(counts)
+    called = records.withColumn("calls", first_calls()).select(
+        "site_key",
+        "variant_id",
+        F.col("calls.callset_id").alias("called"),
+        each_repeated(lambda genotype: count_alleles(genotype, 1)).alias("alternates"),
+        each_repeated(n_references).alias("references"),
     )
+    lists_carriers = F.col("variant_set_id").isin(list(carriers_only))
+    members = samples.frame.where(lists_carriers).groupBy("variant_set_id")
+    members = members.agg(F.collect_set("callset_id").alias("called"))
     implied = (
-        records.where(F.col("variant_set_id").isin(list(carriers_only)))
+        records.where(lists_carriers)
         .select("site_key", "variant_set_id")
         .distinct()
-        .join(samples.lookup("callset_id", "variant_set_id"), "variant_set_id")
-        .selectExpr("site_key", "callset_id", "2 AS n", "0 AS k")
-    )
-    return (
-        called.unionByName(implied, allowMissingColumns=True)
-        .groupBy("site_key", "callset_id")
-        .agg(F.min(F.struct(F.isnull("variant_id"), "variant_id", "pos", "n", "k")).alias("call"))
-        .join(samples.lookup("callset_id", "sample_idx", "population"), "callset_id")
-        .select("site_key", "sample_idx", "population", "call.n", "call.k")
+        .join(sized_for_join(samples.encode(members, "called"), samples.size), "variant_set_id")
+        .select("site_key", "called", F.concat("called", "called").alias("references"))
     )
+    return samples.encode(called, *_SAMPLE_LISTS).unionByName(implied, allowMissingColumns=True)
 
 
-def _tiles(entries: DataFrame, populations: Sequence[str], width: int) -> DataFrame:
-    """Per tile: its block, each site's `frequencies`, and the samples' allele `counts` there."""
+def _tiles(entries: DataFrame, sizes: Sequence[int], n_samples: int, width: int) -> DataFrame:
+    """Per tile: its block, each site's `frequencies`, and the samples' allele `counts` there.
 
-    def in_each(name: str) -> Column:
-        own = (F.when(F.col("population") == population, F.col(name)) for population in populations)
-        return F.array([F.zeroifnull(F.sum(amount)) for amount in own]).alias(name)
+    `sizes` are those of the populations. Counts take as few bytes as the tile's largest needs.
+    """
+    n_blocks, bounds = math.ceil(n_samples / width), np.cumsum([0, *sizes])
+    n_sites = max(1, min(TILE_SITES, _STRIP_CELLS // n_samples))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _each_row(batches):
-            frequencies, calls = tile["sites"].values.flatten()
-            members, n, k = (field.to_numpy() for field in calls.flatten().flatten())
-            counts = np.zeros((2, len(calls), width), np.int32)
-            counts[:, owners(list_offsets(calls)), members] = k, n - k
-            matrices = lists_to_matrix(frequencies).tobytes(), counts.tobytes()
-            yield _one_row(block=tile["block"], frequencies=matrices[0], counts=matrices[1])
-
-    calls = F.collect_list(F.struct("member", "n", "k")).alias("calls")
-    rows = checkpointed(entries.groupBy("site_key", "block").agg(calls, in_each("n"), in_each("k")))
-    places = range(len(populations))
-    smoothed = [(F.sum(F.get("k", p)) + 0.5) / (F.sum(F.get("n", p)) + 1) for p in places]
-    sites = checkpointed(rows.groupBy("site_key").agg(F.array(smoothed).alias("frequencies")))
-    n_tiles = max(1, math.ceil(sites.count() / TILE_SITES))
-    return (
-        rows.join(shuffled(sites), "site_key")
-        .groupBy("block", F.pmod(F.xxhash64("site_key"), F.lit(n_tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("frequencies", "calls")).alias("sites"))
+        sites = _site_counts(batches, n_blocks * width)
+        while strip := list(islice(sites, n_sites)):
+            counts = np.stack(strip, axis=1)
+            k, others = np.add.reduceat(counts[:, :, : bounds[-1]], bounds[:-1], axis=2)
+            frequencies = (k + 0.5) / (k + others + 1)
+            for block, tile in enumerate(np.split(counts, n_blocks, axis=2)):
+                if (used := tile.any(axis=(0, 2))).any():
+                    own = tile[:, used].astype(np.min_scalar_type(tile.max())).tobytes()
+                    yield _one_row(block=block, frequencies=frequencies[used].tobytes(), counts=own)
+
+    tiles = (
+        entries.repartition("site_key")
+        .sortWithinPartitions("site_key", F.asc_nulls_last("variant_id"))
         .mapInArrow(fill, "block bigint, frequencies binary, counts binary")
     )
+    # In order of blocks, a task can add up its tiles of each before anything is shuffled.
+    return tiles.sortWithinPartitions("block") if n_blocks > 1 else tiles
+
+
+def _site_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """Per site, each sample's alternates and references in the first record that calls it."""
+
+    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+        lists = [flatten_lists(batch[name]) for name in _SAMPLE_LISTS]
+        for row, site in enumerate(batch["site_key"].to_pylist()):
+            yield site, *(values[offsets[row] : offsets[row + 1]] for values, offsets in lists)
+
+    for _, own in groupby(chain.from_iterable(map(records, batches)), key=itemgetter(0)):
+        counts, is_open = np.zeros((2, size), np.int32), np.ones(size, bool)
+        for _, called, *kinds in own:
+            for total, members in zip(counts, kinds):
+                total += np.bincount(members, minlength=size) * is_open
+            is_open[called] = False
+        yield counts
 
 
 def _fit(tiles: DataFrame, width: int, n_populations: int, n_samples: int) -> DataFrame:
     """Per block, the `shares` and n_entries of its samples, one after another."""
 
+    def of_tile(tile: pa.StructScalar) -> np.ndarray:
+        frequencies = np.frombuffer(tile["frequencies"].as_py()).reshape(-1, n_populations)
+        cells = tile["counts"].as_py()
+        counts = np.frombuffer(cells, f"u{len(cells) // (2 * len(frequencies) * width)}")
+        return _derivatives(frequencies, counts.reshape(-1, width), _matrix(tile["shares"], width))
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _each_row(batches):
-            frequencies = np.frombuffer(tile["frequencies"].as_py()).reshape(-1, n_populations)
-            counts = np.frombuffer(tile["counts"].as_py(), np.int32).reshape(-1, width)
-            sums = _derivatives(frequencies, counts, _matrix(tile["shares"], width))
-            yield _one_row(block=tile["block"], sums=sums.ravel())
+        for (block,), slices in stream_groups(batches, ["block"]):
+            yield _one_row(block=block, sums=sum(map(of_tile, _each_row(slices))).ravel())
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for old in _each_row(batches):

@@ -52,9 +52,9 @@ class SampleIndex:
     block_size: int
 
     @classmethod
-    def of(cls, callsets: DataFrame) -> "SampleIndex":
-        """Index all given samples, whether or not they have calls."""
-        numbered = number_catalog(callsets, "callset_id", "sample_idx")
+    def of(cls, callsets: DataFrame, order: str = "callset_id") -> "SampleIndex":
+        """Index all given samples, whether or not they have calls, by id or in another `order`."""
+        numbered = number_catalog(callsets, order, "sample_idx")
         ids = None if numbered.local is None else numbered.local["callset_id"].combine_chunks()
         return cls(numbered.frame, numbered.size, ids, BLOCK_SIZE)
 

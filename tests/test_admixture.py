@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from genoframe.operators import admixture
+from genoframe.operators.groups import sum_vectors
 from genoframe.plans.population import structure
+from genoframe.sources.folders import checkpointed
 from genoframe.sources.tables import Tables
 from tests.support import brute_force as plain
-from tests.support.compare import tuples
+from tests.support.compare import executed_plan, tuples
 from tests.support.rows import load, record
 
 
@@ -138,3 +140,25 @@ def test_admixture_without_labels_finds_the_populations_itself(spark, tables_of)
     rows = tuples(result, "callset_id", "population", "proportion")
     found = np.array([row[2] for row in rows]).reshape(shares.shape)
     np.testing.assert_allclose(found, shares, atol=0.12)
+
+
+def test_no_row_per_call_or_per_tile_is_shuffled(spark, tables_of, monkeypatch):
+    def counting(rows, *arguments):
+        n_sums.append(rows.count())
+        return sum_vectors(rows, *arguments)
+
+    def explaining(frame):
+        plans.append(executed_plan(frame))
+        return checkpointed(frame)
+
+    n_sums, plans = [], []
+    monkeypatch.setattr(admixture, "TILE_SITES", 1)
+    monkeypatch.setattr(admixture, "sum_vectors", counting)
+    monkeypatch.setattr(admixture, "checkpointed", explaining)
+    records = [record(f"v{n}", n, {"a": [0, 0], "b": [1, 1], "c": [0, n % 2]}) for n in range(40)]
+    records.append(record("pooled", 99, [("c", [1] * 300), ("a", [0, -1]), ("c", [0])]))
+    callsets = [("a", None, "atlas", "B"), ("b", None, "atlas", "A"), ("c", None, "atlas", None)]
+    folder = tables_of(variant_records=records, callsets=callsets)
+    assert_most_likely(structure.admixture_proportions(spark, folder), folder)
+    assert max(n_sums) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert not any("Generate" in plan for plan in plans)
