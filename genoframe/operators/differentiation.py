@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genoframe.functions.contigs import MEGABASE, bin_of
-from genoframe.functions.genotypes import count_alleles, genotype_calls
+from genoframe.functions.genotypes import count_alleles, first_calls
 from genoframe.functions.variants import is_variant_by_alternates
-from genoframe.operators.groups import sized_for_join, without_copies
+from genoframe.operators.groups import sized_for_join, without_rare_copies
 
 _PAIR = ("variant_set_id", "population_a", "population_b")
 _RECORD = ("variant_id", "variant_set_id", "contig", "block")
@@ -58,20 +58,18 @@ def pairwise_fst(
 def _frequencies(variants: DataFrame, callsets: DataFrame, block_width: int) -> DataFrame:
     """Per record, the `populations` with n > 1 called alleles, of which a share p is alternate.
 
-    The one shuffle that drops the copies of a record serves all three aggregations.
+    Calls are added up where they are read, so a task holds sums per record and never per call.
     """
-    labels = callsets.select("callset_id", "variant_set_id", "population").dropna()
+    labels = callsets.select("callset_id", "variant_set_id", "population").dropna().distinct()
     records = variants.where(is_variant_by_alternates()).withColumns(
-        {"block": bin_of("start_pos", block_width), "calls": genotype_calls()}
+        {"block": bin_of("start_pos", block_width), "calls": first_calls()}
     )
     counts = {"n": count_alleles("genotype", 0), "k": count_alleles("genotype", 1)}
     return (
-        without_copies(records.select(*_RECORD, "calls"), "variant_id")
-        .select(*_RECORD, F.posexplode("calls").alias("place", "call"))
-        .select(*_RECORD, "place", "call.*")
+        without_rare_copies(records.select(*_RECORD, "calls"), "variant_id")
+        .select(*_RECORD, F.inline_outer("calls"))
         .join(sized_for_join(labels, labels.count()), ["callset_id", "variant_set_id"])
-        .groupBy(*_RECORD, "population", "callset_id")
-        .agg(*(F.min_by(count, "place").alias(name) for name, count in counts.items()))
+        .withColumns(counts)
         .groupBy(*_RECORD, "population")
         .agg(F.sum("n").alias("n"), F.try_divide(F.sum("k"), F.sum("n")).alias("p"))
         .where("n > 1")
