@@ -8,17 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genoframe.functions.arrays import list_length
-from genoframe.functions.genotypes import dosage
+from genoframe.functions.arrays import empty_if_null, list_length
+from genoframe.functions.genotypes import dosage, first_calls
 from genoframe.functions.statistics import hardy_weinberg_p
-from genoframe.operators.groups import sized_for_join
-from genoframe.sources.folders import checkpointed
+from genoframe.operators import groups
+from genoframe.operators.groups import attach, shuffled, sized_for_join
+from genoframe.sources.folders import checkpointed, stored
 
 PASS = "pass"
 GENOTYPE_COUNTS = ("n_hom_ref", "n_het", "n_hom_alt")
 
 _SAMPLE = ["variant_set_id", "callset_id"]
 
+# All that a record's status depends on.
+_TALLY = ["n_samples", *GENOTYPE_COUNTS]
+
 
 @dataclass(frozen=True)
 class ScreeningRules:
@@ -35,7 +39,11 @@ DEFAULT_SCREENING_RULES = ScreeningRules()
 
 @dataclass(frozen=True)
 class Screening:
-    """Distinct `records`, and the `status` of their samples and of each of them (`verdicts`)."""
+    """Distinct `records`, and the `status` of their samples and of each of them (`verdicts`).
+
+    The records are kept with their genotype counts and find their status by those. Different
+    counts are far fewer than records, so the records need no shuffle to meet them.
+    """
 
     records: DataFrame
     samples: DataFrame
@@ -46,19 +54,24 @@ class Screening:
         """Screen each cohort on its own, in two passes over the calls."""
         samples = checkpointed(_screened_samples(records, callsets, rules.min_sample_call_rate))
         staying = samples.where(F.col("status") == PASS)
-        return cls(records, samples, checkpointed(_screened_variants(records, staying, rules)))
+        tallied = stored(_with_tallies(records, staying), "records")
+        return cls(tallied, samples, checkpointed(_screened_variants(tallied, rules)))
 
     def passing_records(self) -> DataFrame:
         """The records that pass, with only the calls of the samples that stay."""
-        passing = self.verdicts.where(F.col("status") == PASS).select("variant_id", "foreign")
         staying = F.array_except(_places("calls"), "foreign")
         calls = F.transform(staying, lambda place: F.get("calls", place))
-        return self.records.join(passing, "variant_id").withColumn("calls", calls).drop("foreign")
+        passing = self._records_where(F.col("status") == PASS)
+        return passing.withColumn("calls", calls).drop("foreign", "status")
 
     def failing_records(self) -> DataFrame:
         """The other records, unchanged, each with its `reason`."""
-        failing = self.verdicts.where(F.col("status") != PASS)
-        return self.records.join(failing.selectExpr("variant_id", "status AS reason"), "variant_id")
+        failing = self._records_where(F.col("status") != PASS)
+        return failing.drop("foreign").withColumnRenamed("status", "reason")
+
+    def _records_where(self, has_status: Column) -> DataFrame:
+        tallies = checkpointed(self.verdicts.where(has_status).select(*_TALLY, "status").distinct())
+        return self.records.join(sized_for_join(tallies, tallies.count()), _TALLY).drop(*_TALLY)
 
 
 def _screened_samples(records: DataFrame, callsets: DataFrame, min_call_rate: float) -> DataFrame:
@@ -73,20 +86,60 @@ def _screened_samples(records: DataFrame, callsets: DataFrame, min_call_rate: fl
     )
 
 
-def _screened_variants(records: DataFrame, staying: DataFrame, rules: ScreeningRules) -> DataFrame:
-    """Also lists the places of each record's `foreign` calls, whose samples do not stay."""
+def _with_tallies(records: DataFrame, staying: DataFrame) -> DataFrame:
+    """Add n_samples, the genotype counts, and the places of `foreign` calls, whose samples go."""
+    n_rows, n_distinct = staying.agg(F.count("*"), F.count_distinct(*_SAMPLE)).first()
+    count = _counted_in_place if n_distinct == n_rows <= groups.CATALOG_ROWS else _counted_by_join
+    sizes = staying.groupBy("variant_set_id").agg(F.count("*").alias("n_samples"))
+    return (
+        count(records, staying)
+        .join(sized_for_join(sizes, n_rows), "variant_set_id", "left")
+        .fillna({"n_samples": 0})
+        .select(*records.columns, *_TALLY, "foreign")
+    )
+
+
+def _counted_in_place(records: DataFrame, staying: DataFrame) -> DataFrame:
+    """Count within each record, against a short list of the distinct samples that stay."""
+
+    def goes(sample: Column) -> Column:
+        return sample.isNull() | F.array_contains("going", sample)
+
+    def own_dosage(call: Column) -> Column:
+        return F.when(~goes(call["callset_id"]), _typed_dosage(call["genotype"]))
+
+    def occurrences(n: int) -> Column:
+        return list_length("dosages") - list_length(F.array_remove("dosages", n))
+
+    members = staying.groupBy("variant_set_id").agg(F.collect_list("callset_id").alias("members"))
+    going = F.array_compact(F.array_except("calls.callset_id", empty_if_null("members")))
+    places = F.transform("calls.callset_id", lambda sample, place: F.when(goes(sample), place))
+    lists = {"dosages": F.transform(first_calls(), own_dosage), "foreign": F.array_compact(places)}
+    return (
+        records.join(F.broadcast(members), "variant_set_id", "left")
+        .withColumns({"going": going, "n_alternates": list_length("alternate_bases")})
+        .withColumns(lists)
+        .withColumns({name: occurrences(n).cast("long") for n, name in enumerate(GENOTYPE_COUNTS)})
+    )
+
+
+def _counted_by_join(records: DataFrame, staying: DataFrame) -> DataFrame:
+    """Count for any list of samples, at the price of one shuffle of the records."""
     members = sized_for_join(staying.select(*_SAMPLE, F.lit(True).alias("stays")), staying.count())
     own_dosage = F.when(F.col("stays"), F.col("dosage"))
     counts = (
         _typed_calls(records)
         .join(members, _SAMPLE, "left")
-        .groupBy("variant_id", "variant_set_id")
+        .groupBy("variant_id")
         .agg(
             *(F.count_if(own_dosage == n).alias(name) for n, name in enumerate(GENOTYPE_COUNTS)),
             F.collect_list(F.when(F.isnull("stays"), F.col("place"))).alias("foreign"),
         )
     )
-    sizes = staying.groupBy("variant_set_id").agg(F.count("*").alias("n_samples"))
+    return attach(records, shuffled(counts), ["variant_id"])
+
+
+def _screened_variants(tallied: DataFrame, rules: ScreeningRules) -> DataFrame:
     n_typed = F.expr(" + ".join(GENOTYPE_COUNTS))
     call_rate = F.try_divide(n_typed, "n_samples")
     minor = F.try_divide(2 * F.least("n_hom_ref", "n_hom_alt") + F.col("n_het"), 2 * n_typed)
@@ -97,8 +150,7 @@ def _screened_variants(records: DataFrame, staying: DataFrame, rules: ScreeningR
         .otherwise(PASS)
     )
     return (
-        counts.join(sizes, "variant_set_id", "left")
-        .fillna({"n_samples": 0})
+        tallied.select("variant_id", "variant_set_id", *_TALLY)
         .withColumn("hwe_p", hardy_weinberg_p(*GENOTYPE_COUNTS))
         .withColumn("status", status)
     )
@@ -114,12 +166,15 @@ def _typed_calls(records: DataFrame) -> DataFrame:
         .withColumns({"by_sample": by_sample, "n_alternates": list_length("alternate_bases")})
         .select("*", F.inline_outer(F.arrays_zip("by_sample", before)).alias("call", "before"))
     )
-    genotype = F.col("call.genotype")
     is_first = ~F.col("call.callset_id").eqNullSafe(F.col("before"))
-    is_typed = is_first & (F.size(genotype) == 2) & (F.array_max(genotype) <= F.col("n_alternates"))
-    own = F.when(is_typed, dosage(genotype)).alias("dosage")
+    own = F.when(is_first, _typed_dosage(F.col("call.genotype"))).alias("dosage")
     return calls.select("variant_id", "variant_set_id", "call.callset_id", "call.place", own)
 
 
+def _typed_dosage(genotype: Column) -> Column:
+    is_typed = (F.size(genotype) == 2) & (F.array_max(genotype) <= F.col("n_alternates"))
+    return F.when(is_typed, dosage(genotype))
+
+
 def _places(values: str) -> Column:
     return F.transform(values, lambda _, place: place)

@@ -15,7 +15,7 @@ from genoframe.functions.reads import MIN_BASE_QUALITY, MIN_MAPPING_QUALITY
 from genoframe.functions.variants import is_variant_by_alternates
 from genoframe.operators import genotyping
 from genoframe.operators.association import associations
-from genoframe.operators.groups import without_copies
+from genoframe.operators.groups import without_rare_copies
 from genoframe.operators.screening import (
     DEFAULT_SCREENING_RULES,
     GENOTYPE_COUNTS,
@@ -25,7 +25,7 @@ from genoframe.operators.screening import (
 )
 from genoframe.plans.defaults import PANEL, STUDY
 from genoframe.session import run_together
-from genoframe.sources.folders import checkpointed, new_folder, stored, written
+from genoframe.sources.folders import checkpointed, new_folder, written
 from genoframe.sources.tables import Tables
 from genoframe.stores.cohort_store import cohort_tables
 from genoframe.stores.read_store import fetch_reads
@@ -70,7 +70,7 @@ def cohort_quality_control(
     tables = cohort_tables(spark, data_dir, store)
     records = tables.of_sets("variant_records", *sets)
     records = records.where(is_numbered_contig("reference_name") & is_variant_by_alternates())
-    records = stored(without_copies(records, "variant_id"), "records")
+    records = without_rare_copies(records, "variant_id")
     callsets = tables.callsets(*sets)
     screening = Screening.of(records, callsets, rules)
     stays = F.col("status") == PASS
