@@ -3,7 +3,7 @@
 This is a two-phase aggregation like Spark's own, but over short tiles of the genome instead of
 single bases, because a row per base costs far more than the counting. A `tally` is a partial
 count for one set and tile: the parallel lists `cells` (offset in the tile and letter) and
-`counts`. Each batch of reads leaves one tally per tile, so a very deep spot is reduced a
+`counts`. Each slice of reads leaves one tally per tile, so a very deep spot is reduced a
 thousandfold where it is read. Spark then gathers each tile's tallies to be added up.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from genoframe.functions.arrow import (
     flatten_bytes,
     flatten_lists,
+    in_slices,
     key_changes,
     owners,
     run_offsets,
@@ -74,7 +75,9 @@ def tally_reads(reads: DataFrame, rules: CallingRules = DEFAULT_RULES) -> DataFr
     """Tally the trusted bases of reads. Base i lies at pos + i and needs a quality to count."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_tally_batch(batch, rules.min_base_quality) for batch in filter(len, batches))
+        ordered = (batch.sort_by([(key, "ascending") for key in LOCUS]) for batch in batches)
+        for piece in in_slices(ordered, "aligned_quality"):
+            yield _tally_batch(piece, rules.min_base_quality)
 
     return (
         reads.where(is_well_mapped(rules.min_mapping_quality) & (read_length() > 0))
@@ -140,8 +143,7 @@ def base_shares(tallies: DataFrame, rules: CallingRules = DEFAULT_RULES) -> Data
 
 
 def _tally_batch(reads: pa.RecordBatch, min_quality: int) -> pa.RecordBatch:
-    """Give every trusted base one number for its place and letter, and count equal numbers."""
-    reads = reads.sort_by([(key, "ascending") for key in LOCUS])
+    """Number every trusted base of sorted reads by place and letter, and count equal numbers."""
     letters, letter_offsets = flatten_bytes(reads["aligned_sequence"])
     scores, score_offsets = flatten_lists(reads["aligned_quality"])
     if letters.max() >= _LETTERS:
@@ -183,7 +185,7 @@ def _add_up(
 ) -> Iterator[pa.RecordBatch]:
     """Merge sorted tallies into one per tile, in which every cell is split by side."""
     unfinished = []
-    for batch in filter(len, batches):
+    for batch in in_slices(batches, "cells"):
         cells, offsets = flatten_lists(batch["cells"])
         columns = {key: batch[key] for key in tile}
         sides = batch["side"].to_numpy()[owners(offsets)]
