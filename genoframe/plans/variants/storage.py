@@ -25,6 +25,9 @@ from genoframe.stores.variant_store import VariantStore
 
 log = logging.getLogger(__name__)
 
+# An export of up to this many records and calls, about 120 MB, stays plain text by default.
+MAX_PLAIN_OBJECTS = 1_000_000
+
 _PLACE = ("variant_id", "variant_set_id", "contig", "start_pos", "end_pos")
 
 
@@ -124,17 +127,28 @@ def region_extract(
 
 
 def variants_export(
-    spark: SparkSession, data_dir: str, *, sets: Sequence[str] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sets: Sequence[str] = (),
+    compression: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Write variants as JSON lines in the delivered shape, and list the lines as read back.
 
     Fails unless a checksum over all fields shows that loading the lines gives the same records.
+    Every call spells out its field names, so beyond `MAX_PLAIN_OBJECTS` the files are gzipped.
+    A `compression` such as "none" or "gzip" fixes the format whatever the size.
     """
     output = output or new_folder(spark, "export")
     sent, received = Observation(), Observation()
-    normalised = use_all_cores(Tables(spark, data_dir).variants(*sets))
+    chosen = Tables(spark, data_dir).variants(*sets)
+    if compression is None:
+        (n_objects,) = chosen.agg(F.zeroifnull(F.sum(call_count() + 1))).first()
+        compression = "gzip" if n_objects > MAX_PLAIN_OBJECTS else "none"
+    normalised = use_all_cores(chosen)
     records = normalised.withColumnRenamed("contig", "reference_name").observe(sent, *_checksums())
-    variants.write_json_lines(variants.to_delivered_shape(records), output)
+    variants.write_json_lines(variants.to_delivered_shape(records), output, compression)
 
     loaded = variants.read_json_lines(spark, output).observe(received, *_checksums())
     listing = written(_list_exported(loaded), new_folder(spark, "export-listing"))

@@ -76,10 +76,12 @@ def from_json_names(record: Column) -> Column:
     return record.cast(f"struct<{VARIANT_RECORDS}>")
 
 
-def write_json_lines(records: DataFrame, path: str) -> None:
+def write_json_lines(records: DataFrame, path: str, compression: str = "none") -> None:
     """Write records in the delivered shape to a new folder, one JSON object per line."""
     renamed = F.struct(*RECORD_COLUMNS).cast(f"struct<{VARIANT_JSON}>")
-    records.select(renamed.alias("record")).select("record.*").write.json(path)
+    writer = records.select(renamed.alias("record")).select("record.*").write
+    # The lines are mostly repeated field names, which even gzip's fastest level removes.
+    writer.option("zlib.compress.level", "BEST_SPEED").json(path, compression=compression)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
