@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoframe.functions.arrays import empty_if_null, list_length
-from genoframe.functions.arrow import replace_elements
+from genoframe.functions.arrow import in_slices, replace_elements
 from genoframe.functions.genotypes import carrier_ids, genotype_calls, is_carrier
 from genoframe.functions.variants import site_key
 from genoframe.operators.groups import number_catalog, shuffled, sized_for_join, without_copies
@@ -81,7 +81,9 @@ class SampleIndex:
 
         @F.arrow_udf("array<int>")
         def look_up(lists: pa.Array) -> pa.Array:
-            return replace_elements(lists, pc.index_in(pc.list_flatten(lists), ids))
+            pieces = (piece[0] for piece in in_slices([pa.record_batch({"ids": lists})], "ids"))
+            found = [replace_elements(own, pc.index_in(own.flatten(), ids)) for own in pieces]
+            return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks()
 
         return rows.withColumns({name: look_up(name) for name in columns})
 
