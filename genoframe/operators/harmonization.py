@@ -35,9 +35,9 @@ def harmonize(records: DataFrame) -> DataFrame:
     alleles = _split(records)
     contested = stored(_contested(alleles), "contested-alleles")
     contested = sized_for_join(contested, contested.count())
-    recoded = _recoded(alleles)
-    plain = recoded.join(contested, "allele", "left_anti").withColumn("n_records", F.lit(1))
-    merged = _merged(recoded.join(contested, "allele"))
+    plain = _recoded(alleles.join(contested, "allele", "left_anti"))
+    plain = plain.withColumn("n_records", F.lit(1))
+    merged = _merged(_recoded(alleles.join(contested, "allele")))
     count = F.create_map(F.lit(SOURCE_RECORDS), F.array(F.col("n_records").cast("string")))
     blocks = without_copies(records.where(~is_variant_by_alternates()), "variant_id")
     return (
@@ -72,6 +72,12 @@ def _contested(alleles: DataFrame) -> DataFrame:
     )
 
 
+def _is_coded() -> Column:
+    """Whether recoding would change no call, as in most records; null if a genotype is null."""
+    others = F.array_except(F.flatten("calls.genotype"), F.lit([-1, 0, 1]))
+    return (F.size("alternate_bases") == 1) & F.isnotnull("alternate") & (F.array_size(others) == 0)
+
+
 def _recoded(alleles: DataFrame) -> DataFrame:
     n_alternates = F.size("alternate_bases")
 
@@ -84,13 +90,14 @@ def _recoded(alleles: DataFrame) -> DataFrame:
         genotype = F.transform(empty_if_null(old["genotype"]), entry)
         return old.withField("genotype", genotype).withField("genotype_likelihood", likelihoods)
 
+    calls = F.when(_is_coded(), F.col("calls")).otherwise(F.transform("calls", call))
     frequencies = F.try_element_at("info", F.lit("AF"))
     own = F.slice(frequencies, F.expr("int(array_position(alternate_bases, alternate))"), 1)
     others = F.map_filter("info", lambda key, _: ~key.isin("AF", SOURCE_RECORDS))
     with_own = F.map_concat(others, F.create_map(F.lit("AF"), own))
     info = F.when(list_length(frequencies) == n_alternates, with_own).otherwise(others)
     return (
-        alleles.withColumn("calls", empty_if_null(F.transform("calls", call)))
+        alleles.withColumn("calls", empty_if_null(calls))
         .withColumn("info", F.coalesce(info, F.create_map()))
         .withColumn("alternate_bases", F.array("alternate"))
     )

@@ -2,6 +2,7 @@
 
 import pytest
 
+from genoframe.operators import harmonization
 from genoframe.plans.population.structure import population_differentiation
 from genoframe.plans.variants.cohorts import cohort_harmonization, cohort_join
 from genoframe.sources.tables import Tables
@@ -48,3 +49,19 @@ def test_fst_and_its_jackknife(spark, tables_of):
 @pytest.mark.parametrize("plan", [cohort_harmonization, population_differentiation])
 def test_without_any_broadcast(spark, awkward, as_if_large, plan):
     assert_matches_sql(plan(spark, awkward), plan.__name__, awkward)
+
+
+def test_each_record_is_recoded_on_one_path_only(spark, tables_of, monkeypatch):
+    def counting(alleles):
+        sizes.append(alleles.count())
+        return recoded(alleles)
+
+    sizes, recoded = [], harmonization._recoded
+    monkeypatch.setattr(harmonization, "_recoded", counting)
+    genotypes = [[0, 1], [-1, 1], [], None, [2, 1], [-2, 0], [None, 1]]
+    records = [record(f"v{n}", n, {"a": genotype}) for n, genotype in enumerate(genotypes)]
+    tables = Tables(spark, tables_of(variant_records=[*records, record("w", 0, {"a": [1, 1]})]))
+    written = harmonization.harmonize(tables["variant_records"])
+    expected = [[0, 1], [-1, 1], [], [], [-1, 1], [-1, 0], [-1, 1]]
+    assert [own for _, (own,) in tuples(written, "start_pos", "calls.genotype")] == expected
+    assert sorted(sizes) == [2, 6]
