@@ -7,7 +7,7 @@ from genoframe.functions.arrays import list_length
 from genoframe.functions.contigs import normalized_contig
 from genoframe.functions.genotypes import call_count, genotype_calls, is_carrier, is_complete
 from genoframe.functions.variants import is_variant_by_alternates
-from genoframe.operators.groups import without_copies
+from genoframe.operators.groups import without_rare_copies
 
 
 def audit_contig_names(records: DataFrame, contigs: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def genotype_counts(variants: DataFrame, callsets: DataFrame) -> DataFrame:
     sole_call = F.array_position("calls.callset_id", F.get("carriers", 0)) - 1
     records = variants.where(is_variant_by_alternates()).withColumn("calls", genotype_calls())
     calls = (
-        without_copies(records, "variant_id")
+        without_rare_copies(records, "variant_id")
         .withColumn("carriers", carriers)
         .select("calls", F.when(is_sole, sole_call).alias("private_index"))
         .select("private_index", F.posexplode("calls").alias("call_index", "call"))
