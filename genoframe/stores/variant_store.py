@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genoframe.functions.genotypes import call_count
-from genoframe.operators.groups import without_copies
+from genoframe.operators.groups import without_rare_copies
 from genoframe.session import run_together
 from genoframe.sources.feed import REJECTED_LINES, accepted_variants, parse_feed, rejected_lines
 from genoframe.sources.folders import Folder
@@ -31,7 +31,7 @@ class VariantStore:
 
     def load(self, delivery: str, records: DataFrame) -> None:
         """Merge a bulk delivery of records. Those on misfit contigs are dropped."""
-        variants = to_stored_shape(without_copies(records, "variant_id"))
+        variants = to_stored_shape(without_rare_copies(records, "variant_id"))
         no_line = F.lit(None).cast("long")
         self.table.merge(delivery, _versions(variants.withColumn("line_id", no_line)))
 

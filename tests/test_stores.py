@@ -79,3 +79,10 @@ def test_a_replayed_feed_changes_no_stored_column(spark, awkward, tmp_path):
     before = sorted(store.variants().toJSON().collect())
     store.apply_feed("the same lines in another file", lines.distinct())
     assert sorted(store.variants().toJSON().collect()) == before
+
+
+def test_a_load_sorts_only_its_repeated_records(spark, tables_of, sorted_for_copies):
+    records = [record(f"v{n}", n, {"a": [0, 1]}) for n in range(9)]
+    stored = variant_store_upsert(spark, tables_of(variant_records=[*records, records[0]]))
+    assert tuples(stored, "variant_id", "n_calls") == [(f"v{n}", 1) for n in range(9)]
+    assert sorted_for_copies == [2]
