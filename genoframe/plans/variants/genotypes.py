@@ -11,7 +11,7 @@ from genoframe.functions.genotypes import carrier_ids, dataset_of, is_carrier, i
 from genoframe.functions.variants import annotated_frequency, frequency_at_least
 from genoframe.operators import call_quality, frequencies, linkage, panels
 from genoframe.operators.carriers import SampleIndex, site_calls
-from genoframe.operators.groups import number_rows, without_copies
+from genoframe.operators.groups import number_rows, without_rare_copies
 from genoframe.operators.linkage import DEFAULT_LINKAGE_RULES, LinkageRules
 from genoframe.plans.defaults import CLINIC, COMMON_FREQUENCY, PANEL
 from genoframe.sources.folders import new_folder, written
@@ -92,7 +92,7 @@ def allele_frequency_refresh(
     """
     tables = cohort_tables(spark, data_dir, store)
     records = tables["variant_records"].where(is_numbered_contig("reference_name"))
-    refreshed = frequencies.refresh_annotation(without_copies(records, "variant_id"))
+    refreshed = frequencies.refresh_annotation(without_rare_copies(records, "variant_id"))
     stored = written(refreshed, output or new_folder(spark, "refreshed-records"))
     return frequencies.alternate_frequencies(stored)
 

@@ -177,3 +177,11 @@ def test_feed_lines_are_quarantined_with_payload_and_reason(spark, tables_of, tm
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert dict(quarantine.select("payload", "reason").collect()) == reasons
     assert f"2 accepted, 1 misfit, {len(reasons)} rejected" in caplog.text
+
+
+def test_a_refresh_sorts_only_repeated_records(spark, tables_of, sorted_for_copies):
+    records = [record(f"v{n}", n, {"a": [0, 1]}) for n in range(9)]
+    folder = tables_of(variant_records=[*records, records[0]])
+    refreshed = genotypes.allele_frequency_refresh(spark, folder)
+    assert tuples(refreshed, "variant_id", "af") == [(f"v{n}", 0.5) for n in range(9)]
+    assert sorted_for_copies == [2]
