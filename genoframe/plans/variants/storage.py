@@ -145,10 +145,11 @@ def variants_export(
     chosen = Tables(spark, data_dir).variants(*sets)
     if compression is None:
         (n_objects,) = chosen.agg(F.zeroifnull(F.sum(call_count() + 1))).first()
-        compression = "gzip" if n_objects > MAX_PLAIN_OBJECTS else "none"
+        compression = "gzip" if n_objects > MAX_PLAIN_OBJECTS else None
+    options = {"compression": compression} if compression else {}
     normalised = use_all_cores(chosen)
     records = normalised.withColumnRenamed("contig", "reference_name").observe(sent, *_checksums())
-    variants.write_json_lines(variants.to_delivered_shape(records), output, compression)
+    variants.write_json_lines(variants.to_delivered_shape(records), output, **options)
 
     loaded = variants.read_json_lines(spark, output).observe(received, *_checksums())
     listing = written(_list_exported(loaded), new_folder(spark, "export-listing"))
